@@ -13,7 +13,7 @@ from areacast.columns import (
     SIZE_SHARES,
 )
 from areacast.functions.statistics import largest_first, sample_deviation
-from areacast.functions.text import NUMERAL, matches
+from areacast.functions.text import NUMERAL, fits
 from areacast.operators.ordering import exact_quantile, with_position
 from areacast.operators.rows import melt, with_blank_row, with_value_range
 from areacast.preparation.scaling import Scaler
@@ -40,8 +40,9 @@ def area_means(panel: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def map_feed(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each area's mean of each measure, with the range that a map's colour scale must cover."""
-    means = area_means(panel, measures).selectExpr("feature AS measure", "zip", "value AS mean_value")
-    return with_value_range(means, "measure", "mean_value")
+    means = area_means(panel, measures)
+    named = means.selectExpr("feature AS measure", "zip", "value AS mean_value")
+    return with_value_range(named, "measure", "mean_value")
 
 
 def size_scores(master: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def estimate_industry_reach(raw_detail: DataFrame) -> DataFrame:
     """In about how many areas each industry code occurs each year, and its largest ``est``."""
     areas = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("zip").try_cast("bigint"), SKETCH_BITS))
     return (
-        raw_detail.where(F.col("naics").isNotNull() & matches(F.col("zip"), NUMERAL))
+        raw_detail.where("naics IS NOT NULL")
+        .where(fits("zip", NUMERAL))
         .groupBy("year", "naics")
         .agg(F.max("est").alias("max_est"), areas.alias("areas"))
     )

@@ -7,7 +7,8 @@ WITH sums AS (
 ), changes AS (
     SELECT own.*, own.est - earlier.est AS change_in_est
     FROM sums AS own LEFT JOIN sums AS earlier
-        ON (own.region_id, own.naics, own.year) = (earlier.region_id, earlier.naics, earlier.year + 1)
+        ON own.region_id = earlier.region_id AND own.naics = earlier.naics
+        AND own.year = earlier.year + 1
 )
 SELECT *, if(change_in_est IS NULL, NULL, rank() OVER ranking)::INT AS growth_rank
 FROM changes

@@ -1,7 +1,10 @@
 -- Quartiles and extremes of each feature's standardized area means.
 -- uses: master_values
 WITH means AS (
-    SELECT feature, avg(value) AS mean FROM master_values WHERE feature != 'year' GROUP BY feature, zip
+    SELECT feature, avg(value) AS mean
+    FROM master_values
+    WHERE feature != 'year'
+    GROUP BY feature, zip
 ), scores AS (
     SELECT *, (mean - avg(mean) OVER alike) / nullif(stddev(mean) OVER alike, 0) AS z
     FROM means

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from areacast.columns import SIZE_BANDS
 from areacast.functions.statistics import sum_or_zero
-from areacast.functions.text import NUMERAL, is_sector_code, matches, numeral, whole
+from areacast.functions.text import NUMERAL, fits, is_sector_code, numeral
 from areacast.sources.detail_files import NEW_LAYOUT_YEAR
 
 # Marks a count that is too small to publish. It is read as 0.
@@ -14,7 +14,7 @@ NOT_AVAILABLE = "N"
 
 def one_layout(detail: DataFrame) -> DataFrame:
     """Raw rows with the smallest band in ``n1_4``, whichever column their year uses."""
-    smallest = F.when(F.col("year") < NEW_LAYOUT_YEAR, F.col("n1_4")).otherwise(F.col("n_lt_5"))
+    smallest = F.expr(f"if(year < {NEW_LAYOUT_YEAR}, n1_4, n_lt_5)")
     return detail.withColumn("n1_4", smallest).drop("n_lt_5")
 
 
@@ -47,11 +47,12 @@ def unreadable_sector_rows(detail: DataFrame) -> DataFrame:
 def audit_size_bands(detail: DataFrame) -> DataFrame:
     """By year and band, how many raw cells are numbers, not available, missing or unreadable."""
     lines = one_layout(detail).select("row_id", "year", *SIZE_BANDS).distinct()
-    # Cells repeat a few texts endlessly, so each distinct text is classified only once.
-    texts = lines.unpivot("year", SIZE_BANDS, "band", "cell").groupBy("year", "band", "cell").count()
+    # Most rows share their nine cells with many others, so they are counted before unpivoting.
+    patterns = lines.groupBy("year", *SIZE_BANDS).count()
+    texts = patterns.unpivot(["year", "count"], SIZE_BANDS, "band", "cell")
     cell, count = F.coalesce("cell", F.lit("")), F.col("count")
     kind = (
-        F.when(matches(cell, NUMERAL), "numeric")
+        F.when(numeral("cell").isNotNull(), "numeric")
         .when(cell == NOT_AVAILABLE, "unavailable")
         .when(cell == "", "missing")
         .otherwise("bad")
@@ -61,13 +62,12 @@ def audit_size_bands(detail: DataFrame) -> DataFrame:
             sum_or_zero(F.when(kind == name, count)).alias(f"{name}_cells")
             for name in ("numeric", "unavailable", "missing", "bad")
         ),
-        sum_or_zero(numeral(cell) * count).alias("establishments"),
+        sum_or_zero(numeral("cell") * count).alias("establishments"),
     )
 
 
 def profile_years(detail: DataFrame) -> DataFrame:
     """Control totals of raw detail by year, to check a delivery before it is cleaned."""
-    smallest = F.col("n1_4")
     return (
         one_layout(detail)
         .groupBy("year")
@@ -76,25 +76,16 @@ def profile_years(detail: DataFrame) -> DataFrame:
             F.count_distinct("zip").alias("zips"),
             F.count_distinct("naics").alias("codes"),
             sum_or_zero("est").alias("est_sum"),
-            sum_or_zero(numeral(smallest)).alias("smallest_sum"),
-            F.count_if(smallest == NOT_AVAILABLE).alias("smallest_unavailable"),
+            sum_or_zero(numeral("n1_4")).alias("smallest_sum"),
+            F.count_if(F.col("n1_4") == NOT_AVAILABLE).alias("smallest_unavailable"),
         )
     )
 
 
 def _sector_lines(detail: DataFrame) -> DataFrame:
-    return (
-        one_layout(detail)
-        .where(is_sector_code(F.col("naics")) & matches(F.col("zip"), NUMERAL))
-        .select(
-            "row_id",
-            F.col("zip").try_cast("bigint").alias("zip"),
-            "year",
-            F.substring("naics", 1, 2).alias("naics"),
-            "est",
-            *SIZE_BANDS,
-        )
-    )
+    sectors = one_layout(detail).where(f"{is_sector_code('naics')} AND {fits('zip', NUMERAL)}")
+    keys = ["row_id", "try_cast(zip AS bigint) AS zip", "year", "left(naics, 2) AS naics"]
+    return sectors.selectExpr(*keys, "est", *SIZE_BANDS)
 
 
 def _readable(*bands: str) -> Column:
@@ -104,7 +95,7 @@ def _readable(*bands: str) -> Column:
     """
     checks = (
         f"if(octet_length({band}) = 1, {band} = '{NOT_AVAILABLE}' OR {band} BETWEEN '0' AND '9', "
-        f"{band} RLIKE r'{whole(NUMERAL)}') IS TRUE"
+        f"{fits(band, NUMERAL)}) IS TRUE"
         for band in bands
     )
     return F.expr(" AND ".join(checks))

@@ -10,14 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
-from areacast.functions.text import AREA_PREFIX, NUMERAL, amount, area_code, numeral, unindented
+from areacast.functions.text import (
+    AREA_PREFIX,
+    NUMERAL,
+    amount,
+    area_code,
+    fits,
+    numeral,
+    unindented,
+)
 from areacast.operators.rows import latest
 
 WIDE_HEADING_LINE = 1
 TALL_HEADING_LINE = 2
+_FIRST_CELL = "get(cells, 0)"
 
-# A long file meets its heading in blocks of this many lines, never all in one task.
-LINES_PER_BLOCK = 10_000
+# A large file meets its heading in blocks of about this many cells, never all in one task.
+CELLS_PER_BLOCK = 200_000
+_BLOCK = ["file_id", "block"]
 
 # Line and column labels as the reports print them.
 INCOME_LABEL = "Median income (dollars)"
@@ -38,36 +48,38 @@ AGE_BANDS = {
 
 def household_income(report: DataFrame) -> DataFrame:
     """Median household income. A newer file replaces a figure only with a readable one."""
-    header = F.col("header")
-    cells = _cells_of_line(report, _first_cell() == INCOME_LABEL)
-    estimates = cells.where(header.contains("Households") & header.contains("Estimate"))
-    incomes = estimates.withColumn("median_hh_income", numeral(F.col("cell"), ignoring="+,"))
-    return _newest_column(incomes.where(F.col("median_hh_income").isNotNull()), "median_hh_income")
+    incomes = (
+        _cells_of_line(report, F.expr(_FIRST_CELL), INCOME_LABEL)
+        .where("contains(header, 'Households') AND contains(header, 'Estimate')")
+        .withColumn("median_hh_income", numeral("cell", ignoring="+,"))
+    )
+    return _newest_column(incomes.where("median_hh_income IS NOT NULL"), "median_hh_income")
 
 
 def population(report: DataFrame) -> DataFrame:
     """Total population. The newest file decides, even where its cell holds no number."""
-    cells = _cells_of_line(report, unindented(_first_cell()) == POPULATION_LABEL)
-    estimates = cells.where(F.col("header").contains("Estimate"))
-    people = numeral(F.col("cell"), ignoring=",").cast("double")
-    return _newest_column(estimates.withColumn("total_population", people), "total_population")
+    people = (
+        _cells_of_line(report, unindented(_FIRST_CELL), POPULATION_LABEL)
+        .where("contains(header, 'Estimate')")
+        .withColumn("total_population", numeral("cell", ignoring=",").cast("double"))
+    )
+    return _newest_column(people, "total_population")
 
 
 def age_bands(report: DataFrame) -> DataFrame:
     """Residents in mid-career and of retirement age."""
-    count = {name: numeral(F.col(name)) for name in AGE_BANDS}
-    return _newest_line(
-        _age_cells(report),
-        total_midcareer_25_34=count["age_25_34"],
-        total_midcareer_35_44=count["age_35_44"],
-        total_retirement=count["age_65_74"] + count["age_75_84"] + count["age_85_up"],
+    return _newest_line(_age_cells(report), list(AGE_BANDS)).selectExpr(
+        *AREA_YEAR,
+        "age_25_34 AS total_midcareer_25_34",
+        "age_35_44 AS total_midcareer_35_44",
+        "age_65_74 + age_75_84 + age_85_up AS total_retirement",
     )
 
 
 def audit_age_cells(report: DataFrame) -> DataFrame:
     """By year and age band, how many area lines hold a number, nothing, or something else."""
     cells = _age_cells(report).distinct().unpivot("year", list(AGE_BANDS), "band", "cell")
-    is_number = numeral(F.col("cell")).isNotNull()
+    is_number = numeral("cell").isNotNull()
     is_missing = F.coalesce("cell", F.lit("")) == ""
     return cells.groupBy("year", "band").agg(
         F.count_if(is_number).alias("numeric_cells"),
@@ -78,124 +90,105 @@ def audit_age_cells(report: DataFrame) -> DataFrame:
 
 def household_counts(report: DataFrame) -> DataFrame:
     """The number of households."""
-    lines = _area_lines(report, {"households": [HOUSEHOLDS_LABEL]}, era=F.lit(0))
-    return _newest_line(lines, total_households=numeral(F.col("households")))
+    labels = {"total_households": [HOUSEHOLDS_LABEL]}
+    return _newest_line(_area_lines(report, labels), list(labels))
 
 
 def unpivot_wide_report(report: DataFrame) -> DataFrame:
     """Every cell of a wide report that stands under an area, with its measure and label."""
-    lines = _under_heading(report, WIDE_HEADING_LINE, F.col("cells"), once=True)
-    cells = lines.select(
-        "file_id",
-        "line_no",
-        "year",
-        unindented(_first_cell()).alias("label"),
-        F.arrays_zip("heading", "cells").alias("columns"),
-    ).select("*", F.posexplode("columns").alias("offset", "column"))
-    header, cell = F.col("column.heading"), F.col("column.cells")
-    area_part = rf"\A{AREA_PREFIX}{NUMERAL}!!"
-    return cells.where((F.col("offset") > 0) & header.rlike(area_part)).select(
+    lines, headings = _lines_and_headings(report, WIDE_HEADING_LINE, "cells")
+    # Whole headings are a large part of a wide report, so they are never broadcast.
+    headed = lines.distinct().join(headings.hint("merge"), _BLOCK)
+    cells = _columns(headed.withColumn("label", unindented(_FIRST_CELL)))
+    under_area = fits("header", f"{AREA_PREFIX}{NUMERAL}!!(?s).*")
+    return cells.where(under_area).select(
         "file_id",
         "line_no",
-        (F.col("offset") + 1).alias("position"),
+        F.expr("offset + 1 AS position"),
         "year",
-        area_code(header).alias("zip"),
-        F.substr(header, F.instr(header, "!!") + 2).alias("measure"),
+        area_code("header").alias("zip"),
+        F.expr("substring(header, instr(header, '!!') + 2) AS measure"),
         "label",
-        cell.alias("raw"),
-        amount(cell).alias("amount"),
+        F.col("cell").alias("raw"),
+        amount("cell").alias("amount"),
     )
 
 
-def _first_cell() -> Column:
-    return F.get("cells", 0)
+def _columns(lines: DataFrame) -> DataFrame:
+    """One row per line and column but the first, with ``offset``, ``header`` and ``cell``."""
+    columns = lines.selectExpr("*", "posexplode(arrays_zip(heading, cells)) AS (offset, pair)")
+    named = columns.selectExpr("*", "pair.heading AS header", "pair.cells AS cell")
+    return named.where("offset > 0")
 
 
-def _cells_of_line(report: DataFrame, wanted: Column) -> DataFrame:
-    """The cells of each wide file's first ``wanted`` line, each beside its column's header."""
-    is_heading = F.col("line_no") == WIDE_HEADING_LINE
-    is_wanted = (F.col("line_no") > WIDE_HEADING_LINE) & wanted
-    files = (
-        report.where(is_heading | is_wanted)
+def _cells_of_line(report: DataFrame, label: Column, wanted: str) -> DataFrame:
+    """The ``_columns`` of each wide file's first line that has the ``wanted`` label."""
+    is_heading, is_below = f"line_no = {WIDE_HEADING_LINE}", f"line_no > {WIDE_HEADING_LINE}"
+    return _columns(
+        report.withColumn("label", label)
+        .where(f"{is_heading} OR ({is_below} AND label = '{wanted}')")
         .groupBy("file_id")
         .agg(
-            F.any_value(F.when(is_heading, F.col("cells")), True).alias("heading"),
-            F.min_by(F.struct("year", "cells"), F.when(~is_heading, F.col("line_no"))).alias("line"),
+            F.expr(f"any_value(cells) FILTER (WHERE {is_heading}) AS heading"),
+            F.expr(f"min_by(struct(year, cells), line_no) FILTER (WHERE {is_below}) AS line"),
         )
-        .select("file_id", "heading", "line.*")
-    )
-    columns = F.posexplode(F.arrays_zip("heading", "cells")).alias("offset", "column")
-    return (
-        files.select("file_id", "year", columns)
-        .where(F.col("offset") > 0)
-        .selectExpr("file_id", "year", "offset", "column.heading AS header", "column.cells AS cell")
+        .where("line IS NOT NULL")
+        .selectExpr("file_id", "heading", "line.*")
     )
 
 
 def _newest_column(cells: DataFrame, value: str) -> DataFrame:
     """One value per area and year: from the newest file, and there from the leftmost column."""
-    areas = cells.select(
-        area_code(F.col("header")).alias("zip"),
-        "year",
-        "file_id",
-        (-F.col("offset")).alias("leftward"),
-        value,
-    ).where(F.col("zip").isNotNull())
-    return latest(areas, AREA_YEAR, ["file_id", "leftward"]).select(*AREA_YEAR, value)
-
-
-def _under_heading(
-    report: DataFrame, heading_line: int, heading: Column, once: bool = False
-) -> DataFrame:
-    """The lines below each file's heading line, with ``heading`` as computed from that line."""
-    line_no = F.col("line_no")
-    block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+    areas = cells.withColumn("zip", area_code("header")).where("zip IS NOT NULL")
+    candidates = areas.selectExpr(*AREA_YEAR, value, "file_id", "-offset AS leftward")
+    return latest(candidates, AREA_YEAR, ["file_id", "leftward"]).drop("file_id", "leftward")
+
+
+def _lines_and_headings(report: DataFrame, line_no: int, heading: str) -> tuple[DataFrame, ...]:
+    """The lines below line ``line_no``, and what ``heading`` makes of that line, by ``_BLOCK``."""
+    lines_per_block = f"1 + {CELLS_PER_BLOCK} DIV (1 + size(cells))"
+    blocked = report.selectExpr("*", f"line_no DIV ({lines_per_block}) AS block")
     headings = (
-        report.where(line_no >= heading_line)
-        .withColumns({"block": block, "found": F.when(line_no == heading_line, heading)})
+        blocked.where(f"line_no >= {line_no}")
         .groupBy("file_id")
-        .agg(F.any_value("found", True).alias("heading"), F.collect_set("block").alias("blocks"))
-        .where(F.col("heading").isNotNull())
-        .select("file_id", F.explode("blocks").alias("block"), "heading")
+        .agg(
+            F.expr(f"any_value({heading}) FILTER (WHERE line_no = {line_no}) AS heading"),
+            F.expr("collect_set(block) AS blocks"),
+        )
+        .where("heading IS NOT NULL")
+        .selectExpr("file_id", "explode(blocks) AS block", "heading")
     )
-    lines = report.where(line_no > heading_line)
-    if once:
-        lines = lines.dropDuplicates(["file_id", "line_no"])
-    return lines.withColumn("block", block).join(headings, ["file_id", "block"]).drop("block")
+    return blocked.where(f"line_no > {line_no}"), headings
 
 
-def _area_lines(report: DataFrame, labels: dict[str, Sequence[str]], era: Column) -> DataFrame:
-    """The area lines of a tall report with the cells under the wanted labels.
+def _area_lines(report: DataFrame, labels: dict[str, list[str]], era: str = "0") -> DataFrame:
+    """The area lines of a tall report with the cells under the wanted labels, still as text.
 
-    Each output column has one label per era; ``era`` picks the one that applies to a line.
+    Each output column has one label per era; ``era`` computes which one applies to a line.
     """
-    wanted = {"geography": [GEOGRAPHY_LABEL], **labels}
-    offsets = F.struct(
-        *(
-            F.array(*(F.array_position("cells", text).cast("int") - 1 for text in texts)).alias(name)
-            for name, texts in wanted.items()
-        )
+
+    def offset(label: str) -> str:
+        return f"int(array_position(cells, '{label}')) - 1"
+
+    offsets = (f"array({', '.join(map(offset, eras))}) AS {name}" for name, eras in labels.items())
+    heading = f"struct({offset(GEOGRAPHY_LABEL)} AS geography, {', '.join(offsets)})"
+    cells = (f"get(cells, heading.{name}[{era}]) AS {name}" for name in labels)
+    lines, headings = _lines_and_headings(report, TALL_HEADING_LINE, heading)
+    return (
+        lines.join(headings, _BLOCK)
+        .withColumn("zip", area_code("get(cells, heading.geography)"))
+        .where("zip IS NOT NULL")
+        .selectExpr(*AREA_YEAR, "file_id", "line_no", *cells)
     )
-    lines = _under_heading(report, TALL_HEADING_LINE, offsets)
-    return lines.select(
-        area_code(F.get("cells", F.get("heading.geography", 0))).alias("zip"),
-        "year",
-        "file_id",
-        "line_no",
-        *(F.get("cells", F.get(f"heading.{name}", era)).alias(name) for name in labels),
-    ).where(F.col("zip").isNotNull())
 
 
 def _age_cells(report: DataFrame) -> DataFrame:
-    """Every area line of the age reports with its five age counts, still as text."""
-    labels = {
-        name: [OLD_AGE_PREFIX + band, NEW_AGE_PREFIX + band] for name, band in AGE_BANDS.items()
-    }
-    return _area_lines(report, labels, era=(F.col("year") >= NEW_AGE_PREFIX_YEAR).cast("int"))
+    labels = {name: [OLD_AGE_PREFIX + age, NEW_AGE_PREFIX + age] for name, age in AGE_BANDS.items()}
+    return _area_lines(report, labels, era=f"int(year >= {NEW_AGE_PREFIX_YEAR})")
 
 
-def _newest_line(lines: DataFrame, **values: Column) -> DataFrame:
-    """``values`` per area and year: from the newest file, and there from the last line."""
+def _newest_line(lines: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The ``counts`` of each area and year: from the newest file, and there from the last line."""
     order = ["file_id", "line_no"]
-    parsed = lines.select(*AREA_YEAR, *order, *(value.alias(name) for name, value in values.items()))
+    parsed = lines.withColumns({name: numeral(name) for name in counts})
     return latest(parsed, AREA_YEAR, order).drop(*order)

@@ -3,8 +3,8 @@
 WITH lines AS (
     SELECT line.*,
            line.cells[list_position(heading.cells, 'Geographic Area Name')] AS geography,
-           line.cells[list_position(heading.cells, 'Estimate!!HOUSEHOLDS BY TYPE!!Total households')]
-               AS cell,
+           list_position(heading.cells, 'Estimate!!HOUSEHOLDS BY TYPE!!Total households') AS place,
+           line.cells[place] AS cell,
            try_cast(regexp_extract(geography, '^ZCTA5 ([0-9]{1,15})([^0-9]|$)', 1) AS BIGINT) AS zip
     FROM household_report AS line JOIN household_report AS heading USING (file_id)
     WHERE heading.line_no = 2 AND line.line_no > 2

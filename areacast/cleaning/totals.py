@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, TOTALS_FIELDS
-from areacast.functions.text import NUMERAL, matches
+from areacast.functions.text import NUMERAL, fits
 from areacast.operators.rows import latest
 from areacast.sources.tables import read_table
 
@@ -16,9 +15,8 @@ RELEASE_ORDER = ["released_at", "row_id"]
 
 def parse_totals(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) -> DataFrame:
     """Every release of every area and year that has a readable code. Works on a stream too."""
-    readable = totals.where(matches(F.col("zip"), NUMERAL))
-    area = F.col("zip").try_cast("bigint").alias("zip")
-    return readable.select(area, "year", *RELEASE_ORDER, *fields)
+    readable = totals.where(fits("zip", NUMERAL))
+    return readable.selectExpr("try_cast(zip AS bigint) AS zip", "year", *RELEASE_ORDER, *fields)
 
 
 def current_releases(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) -> DataFrame:
@@ -33,7 +31,7 @@ def current_totals(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) ->
 
 def establishment_series(totals: DataFrame) -> DataFrame:
     """``zip``, ``year`` and ``est`` wherever the newest release states a count."""
-    return current_totals(totals, ["est"]).where(F.col("est").isNotNull())
+    return current_totals(totals, ["est"]).where("est IS NOT NULL")
 
 
 def read_establishment_series(spark: SparkSession, data_dir: str) -> DataFrame:

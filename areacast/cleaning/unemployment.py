@@ -16,7 +16,7 @@ def yearly_unemployment(series: DataFrame) -> DataFrame:
     first = F.col("rate_first")
     rates = series.distinct().select(
         "region_id",
-        F.year(calendar_date(F.col("obs_date"))).alias("year"),
+        F.year(calendar_date("obs_date")).alias("year"),
         F.when(F.abs(first) < math.inf, first).alias("rate"),
     )
     return (

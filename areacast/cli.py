@@ -22,8 +22,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of raw Parquet tables")
     source.add_argument("--downloads", help="JSON manifest of raw text files")
-    parser.add_argument("--regions", help="JSON with years and zip_codes, instead of region_configs")
-    parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="last year of the holdouts")
+    parser.add_argument("--regions", help="JSON of years and zip_codes; replaces region_configs")
+    parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="last holdout year")
     parser.add_argument("--outlook-year", type=int, help="also forecast regions through this year")
     parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
     arguments = parser.parse_args(argv)

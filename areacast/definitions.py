@@ -23,5 +23,6 @@ def _with_dependencies(name: str) -> list[str]:
 
 def definition(name: str) -> str:
     """One self-contained statement over views named after the raw tables."""
-    parts = (f"{part} AS MATERIALIZED (\n{_statements()[part]})" for part in _with_dependencies(name))
+    statements = _statements()
+    parts = (f"{part} AS MATERIALIZED (\n{statements[part]})" for part in _with_dependencies(name))
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

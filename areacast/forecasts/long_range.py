@@ -21,7 +21,9 @@ from areacast.sources.workspace import Workspace
 INPUT_YEARS = range(2012, 2015)
 HORIZON_YEAR = 2050
 
-_ROLLUP_SCHEMA = "scenario string, region_id bigint, year int, kind string, areas bigint, est double"
+_ROLLUP_SCHEMA = (
+    "scenario string, region_id bigint, year int, kind string, areas bigint, est double"
+)
 
 
 def roll_areas(

@@ -32,16 +32,19 @@ def anchored_lines(predicted: DataFrame, regions: Regions, forecasts: dict[str,
     columns = {"actual": "est_true", **forecasts}
     sums = (F.sum(column).cast("double").alias(line) for line, column in columns.items())
     last_train_year = F.max(F.when(F.col("split") == "train", F.col("year")))
-    return (
+    totals = (
         predicted.join(regions.area_years(), AREA_YEAR)
         .groupBy("region_id", "year", "split")
-        .agg(F.count("*").alias("areas"), *sums)
+        .agg(F.count("*").alias("areas"), F.sum("est_true").alias("truth"), *sums)
         .withColumn("anchor_year", last_train_year.over(Window.partitionBy("region_id")))
-        .withColumn("truth", F.col("actual"))
-        .unpivot(["region_id", "year", "split", "areas", "anchor_year", "truth"], list(columns), "line", "sum")
+    )
+    shared = [name for name in totals.columns if name not in columns]
+    return (
+        totals.unpivot(shared, list(columns), "line", "est")
         .withColumn("is_anchor", F.expr("line != 'actual' AND year <=> anchor_year"))
         .where("line = 'actual' OR split = 'test' OR is_anchor")
-        .selectExpr("region_id", "line", "year", "is_anchor", "areas", "if(is_anchor, truth, sum) AS est")
+        .withColumn("est", F.expr("if(is_anchor, truth, est)"))
+        .select("region_id", "line", "year", "is_anchor", "areas", "est")
     )
 
 

@@ -8,5 +8,6 @@ WITH paths AS (
     WHERE year BETWEEN 2012 AND 2014
 )
 SELECT scenario, region_id, year, kind, count(*) AS areas, sum(est) AS est
-FROM paths JOIN (SELECT DISTINCT region_id, unnest(zip_codes) AS zip FROM region_configs) USING (zip)
+FROM paths
+JOIN (SELECT DISTINCT region_id, unnest(zip_codes) AS zip FROM region_configs) USING (zip)
 GROUP BY scenario, region_id, year, kind

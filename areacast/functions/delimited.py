@@ -7,7 +7,7 @@ must be rejected for the former and differ in the latter, so lines are cut with
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areacast.functions.text import matches
+from areacast.functions.text import fits
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -18,16 +18,17 @@ def split_lines(text: Column) -> Column:
     return F.split(text, r"\r?\n")
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if a quote is stray or unclosed."""
-    terminated = F.concat(line, F.lit(","))
-    return F.when(
-        matches(terminated, f"(?:(?:{_FIELD}),)++"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1),
+def split_fields(line: str) -> Column:
+    """The line's unquoted fields, empty ones being null; null if a quote is stray or unclosed."""
+    terminated = f"concat({line}, ',')"
+    return F.expr(
+        f"""CASE WHEN {fits(terminated, f"(?:(?:{_FIELD}),)++")} THEN transform(
+            regexp_extract_all({terminated}, r'({_FIELD}),', 1),
+            field -> CASE
+                WHEN field IN ('', '""') THEN NULL
+                WHEN startswith(field, '"')
+                    THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+                ELSE field
+            END)
+        END"""
     )
-
-
-def unquoted(field: Column) -> Column:
-    """The text of a field from ``split_fields``; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,6 +1,7 @@
 """Strict readers for the codes and numbers that the sources deliver as text.
 
-Nothing is trimmed, only ASCII digits count, and text that doesn't fit gives null.
+Each takes a column name or an SQL expression. Nothing is trimmed, only ASCII digits count, and
+text that doesn't fit gives null.
 """
 
 from pyspark.sql import Column
@@ -11,50 +12,49 @@ NUMERAL = "[0-9]{1,15}"
 AREA_PREFIX = "ZCTA5 "
 
 
-def whole(pattern: str) -> str:
-    """The pattern anchored at both ends. Unlike ``$``, this rejects a trailing newline."""
-    return rf"\A(?:{pattern})\z"
+def fits(text: str, pattern: str) -> str:
+    """An SQL condition that the whole text fits the pattern. ``$`` would let a newline pass."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text fits the pattern."""
-    return text.rlike(whole(pattern))
+def is_sector_code(naics: str) -> str:
+    """An SQL condition that a code names a whole sector: ``23----`` does, ``236///`` doesn't."""
+    return fits(naics, "[0-9]{2}[^0-9]*+")
 
 
-def numeral(text: Column, ignoring: str = "") -> Column:
+def numeral(text: str, ignoring: str = "") -> Column:
     """The number written in ``text`` once the characters in ``ignoring`` are taken out."""
-    digits = F.translate(text, ignoring, "") if ignoring else text
-    return F.when(matches(digits, NUMERAL), digits.try_cast("bigint"))
+    return _read(f"translate({text}, '{ignoring}', '')" if ignoring else text, NUMERAL, "bigint")
 
 
-def amount(text: Column) -> Column:
+def amount(text: str) -> Column:
     """A report figure such as ``55,698``, ``250,000+``, ``27.0%`` or ``±266`` as a double."""
-    bare = F.translate(text, ",+%±", "")
-    return F.when(matches(bare, rf"{NUMERAL}(?:\.[0-9]+)?"), bare.try_cast("double"))
+    return _read(f"translate({text}, ',+%±', '')", rf"{NUMERAL}(?:\.[0-9]+)?", "double")
 
 
-def area_code(geography: Column) -> Column:
+def calendar_date(text: str) -> Column:
+    """The date of a text written exactly as YYYY-MM-DD, if there is such a day."""
+    return _read(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
+
+
+def area_code(geography: str) -> Column:
     """The area of a geography such as ``ZCTA5 00823!!Estimate``; null for other geographies."""
-    digits = F.regexp_extract(geography, rf"\A{AREA_PREFIX}({NUMERAL})(?![0-9])", 1)
-    return F.nullif(digits, F.lit("")).cast("bigint")
+    return _extract(geography, rf"\A{AREA_PREFIX}({NUMERAL})(?![0-9])", "bigint")
 
 
-def is_sector_code(naics: Column) -> Column:
-    """Whether an industry code names a whole sector: ``23----`` does, ``236///`` doesn't."""
-    return matches(naics, "[0-9]{2}[^0-9]*+")
+def year_before(suffix: str, path: str) -> Column:
+    """The year of a path that ends in two digits and ``suffix``, as ``biz18totals.txt`` does."""
+    return _extract(path, rf"([0-9]{{2}})\Q{suffix}\E\z", "int") + 2000
 
 
-def unindented(label: Column) -> Column:
+def unindented(label: str) -> Column:
     """A report label without the no-break spaces that indent it."""
-    return F.ltrim(label, F.lit("\N{NO-BREAK SPACE}"))
+    return F.expr(f"trim(LEADING '\N{NO-BREAK SPACE}' FROM {label})")
 
 
-def calendar_date(text: Column) -> Column:
-    """The date of a text written exactly as YYYY-MM-DD, if there is such a day."""
-    return F.when(matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))
+def _read(text: str, pattern: str, kind: str) -> Column:
+    return F.expr(f"if({fits(text, pattern)}, try_cast({text} AS {kind}), NULL)")
 
 
-def year_before(suffix: str, path: Column) -> Column:
-    """The year of a path that ends in two digits and ``suffix``, as ``biz18totals.txt`` does."""
-    digits = F.regexp_extract(path, rf"([0-9]{{2}})\Q{suffix}\E\z", 1)
-    return F.nullif(digits, F.lit("")).cast("int") + 2000
+def _extract(text: str, pattern: str, kind: str) -> Column:
+    return F.expr(f"cast(nullif(regexp_extract({text}, r'{pattern}', 1), '') AS {kind})")

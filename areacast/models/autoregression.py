@@ -15,7 +15,7 @@ from areacast.sources.regions import Regions
 
 
 def year_pairs(series: DataFrame, max_horizon: int = 1) -> DataFrame:
-    """An area's ``level`` in one year and its ``change`` until ``year``, ``horizon`` years later."""
+    """An area's ``level`` in some year and its ``change`` by ``year``, ``horizon`` years later."""
     pairs = stack_lags(series, range(1, max_horizon + 1)).selectExpr(
         "zip",
         "year",

@@ -32,7 +32,11 @@ def area_errors(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         predicted.where("est_true IS NOT NULL")
         .groupBy(*by, "zip")
-        .agg(F.count("*").alias("years"), F.avg(error * error).alias("mse"), F.avg(error).alias("bias"))
+        .agg(
+            F.count("*").alias("years"),
+            F.avg(error * error).alias("mse"),
+            F.avg(error).alias("bias"),
+        )
     )
 
 

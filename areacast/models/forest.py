@@ -30,6 +30,7 @@ from areacast.runtime import scratch_folder
 # The leaves of one trunk. It bounds what is broadcast: 1.2 MB per tree.
 MAX_TRUNK_LEAVES = 16_384
 TRUNK_BINS = 128
+TRUNK_ROWS_PER_TASK = 200_000
 
 # The work that makes a task worth starting, and the most it should get, in rows times trees.
 _LEAST_PER_TASK, _MOST_PER_TASK = 10_000, 1_000_000
@@ -74,12 +75,12 @@ class Forest:
         return votes.agg(F.avg(f"depth_{depth}").alias("est_pred"))
 
     def votes(self, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """One row per model row and ``tree``, with ``depth_<d>`` as the vote of the tree cut at d."""
+        """A row per model row and ``tree``; ``depth_<d>`` is the vote of the tree cut at d."""
         spark = rows.sparkSession
         ship_package(spark)
         trunks = spark.sparkContext.broadcast(self.trunks)
 
-        def arrivals(batches: Batches, going_on: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        def arrivals(batches: Batches, going_on: bool) -> Iterator[tuple]:
             for block in map(_block, batches):
                 for tree, trunk in enumerate(trunks.value):
                     yield tree, *_route(trunk, block, going_on)
@@ -187,7 +188,10 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
 def _grow_trunks(rows: DataFrame, size: int, settings: ForestSettings) -> list[np.ndarray]:
     """Spark ML's trees as node arrays. A leaf that is still too large for a task stays a leaf."""
     spark = rows.sparkSession
-    floats = rows.selectExpr(TARGET, *(f"float({name}) AS {name}" for name in PREDICTORS))
+    # Spark ML draws by partition and position, so both must follow from the train rows alone.
+    laid_out = rows.repartition(max(size // TRUNK_ROWS_PER_TASK, 4), *AREA_YEAR)
+    ordered = laid_out.sortWithinPartitions(*AREA_YEAR)
+    floats = ordered.selectExpr(TARGET, *(f"float({name}) AS {name}" for name in PREDICTORS))
     learner = RandomForestRegressor(
         labelCol=TARGET,
         numTrees=settings.trees,
@@ -255,9 +259,12 @@ def _parcels(tree: int, block: np.ndarray, leaves: np.ndarray) -> pa.RecordBatch
 
 
 def _by_branch(
-    parcels: DataFrame, work: int, handle: Callable[[int, int, Iterator[dict]], Batches], schema: str
+    parcels: DataFrame,
+    work: int,
+    handle: Callable[[int, int, Iterator[dict]], Batches],
+    schema: str,
 ) -> DataFrame:
-    """Deal the branches out evenly and stream each one's parcels, its nodes first, to ``handle``."""
+    """Deal the branches out evenly and stream each one's parcels, nodes first, to ``handle``."""
     cores = parcels.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, work // _LEAST_PER_TASK), work // _MOST_PER_TASK, 2)
 
@@ -271,7 +278,11 @@ def _by_branch(
 
 
 def _ballots(
-    tree: int, block: np.ndarray, depths: Sequence[int], trunk: np.ndarray, branch: np.ndarray | None
+    tree: int,
+    block: np.ndarray,
+    depths: Sequence[int],
+    trunk: np.ndarray,
+    branch: np.ndarray | None,
 ) -> pa.RecordBatch:
     """One tree's votes at each depth, from its branch if the cut leaves anything of that."""
     votes = {}

@@ -1,7 +1,7 @@
 """Choosing the forest's size and depth by cross-validation over years.
 
 A smaller forest is the first trees of a larger one, and a shallower tree is the top of a deeper
-one. So one forest per fold scores the whole grid, and scenarios share the folds they have in common.
+one. So one forest per fold scores the whole grid, and scenarios share their common folds.
 """
 
 from collections.abc import Sequence
@@ -65,7 +65,9 @@ def score_grid(
 
 def best_score(scores: Sequence[GridScore]) -> GridScore | None:
     """The lowest error; among equals the shallower forest, then the smaller."""
-    return min(scores, key=lambda s: (s.cv_rmse, s.settings.max_depth, s.settings.trees), default=None)
+    return min(
+        scores, key=lambda s: (s.cv_rmse, s.settings.max_depth, s.settings.trees), default=None
+    )
 
 
 def fit_best_forest(train_rows: DataFrame, scores: Sequence[GridScore]) -> Forest | None:

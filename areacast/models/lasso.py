@@ -40,7 +40,7 @@ class LassoSearch:
 
 
 def search_lasso(train: TrainingSet) -> LassoSearch | None:
-    """Cross-validate the path over blocks of rows. None below five rows or for a constant target."""
+    """Cross-validate the path over blocks. None below five rows or for a constant target."""
     if train.size < BLOCKS or not train.overall.std[0]:
         return None
     indicators: list[int] = []
@@ -96,7 +96,7 @@ def _minimize(gram: np.ndarray, moment: np.ndarray, alpha: float, slopes: np.nda
     for _ in range(100 * len(slopes)):
         active = np.flatnonzero(signs)
         goal = np.zeros_like(slopes)
-        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (moment - alpha * signs)[active])
+        goal[active] = np.linalg.solve(gram[active][:, active], (moment - alpha * signs)[active])
         crossing = np.flatnonzero(goal * signs < 0)
         if len(crossing):
             fractions = slopes[crossing] / (slopes - goal)[crossing]
@@ -121,7 +121,10 @@ def _areas_in_need(
 ) -> list[int]:
     """The areas without an indicator whose residuals most exceed the penalty in any fit."""
     starts, width = train.block_starts, len(DESIGN_COLUMNS)
-    fits = {held: (f.rows, f.mean[:width], paths[held][:width]) for held, f in fitted_on.items()}
+    fits = {
+        held: (factor.rows, paths[held][:width], factor.mean @ paths[held])
+        for held, factor in fitted_on.items()
+    }
 
     def worst(*found: dict[int, float]) -> dict[int, float]:
         entries = (entry for excess_by_area in found for entry in excess_by_area.items())
@@ -130,9 +133,9 @@ def _areas_in_need(
     def describe(batches: Batches) -> Iterator[tuple[int, dict[int, float]]]:
         for areas in whole_areas(batches):
             blocks, unindicated = areas.blocks(starts), ~np.isin(areas.zips, indicators)
-            for held, (rows, mean, weights) in fits.items():
+            for held, (rows, weights, offsets) in fits.items():
                 zips, counts, means = areas.where(unindicated & (blocks != held)).means()
-                pull = np.abs((means - mean) @ weights) * (counts / rows)[:, None]
+                pull = np.abs(means @ weights - offsets) * (counts / rows)[:, None]
                 excess = (pull - alphas).max(axis=1)
                 over = excess > _TOLERANCE
                 yield held, worst(dict(zip(zips[over].tolist(), excess[over], strict=True)))

@@ -68,8 +68,8 @@ class LinearModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """``zip``, ``year``, ``est_true`` and ``est_pred`` for model rows."""
         matched = rows.join(self.effects, "zip", "inner" if self.known_areas_only else "left")
-        prediction = self.shared_part() + F.coalesce("effect", F.lit(0.0))
-        return matched.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), prediction.alias("est_pred"))
+        prediction = (self.shared_part() + F.coalesce("effect", F.lit(0.0))).alias("est_pred")
+        return matched.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), prediction)
 
     def standardized_slope(self, feature: str) -> float:
         """The slope in standard deviations of the target per standard deviation of the feature."""
@@ -118,8 +118,8 @@ def fit_all_indicators(train: TrainingSet) -> LinearModel | None:
     """Least squares with an intercept on all predictors and an indicator for every area."""
     if not train.overall:
         return None
-    factors = train.factors(_by_area)
-    slopes = _slopes_beside_indicators(factors["within"], factors["between"], train.overall.scale[1:])
+    factors, scale = train.factors(_by_area), train.overall.scale[1:]
+    slopes = _slopes_beside_indicators(factors["within"], factors["between"], scale)
     typical = factors["between"].mean
     intercept = float(typical[0] + (train.overall.mean - typical)[1:] @ slopes)
     model = LinearModel.of(train.spark, train.overall, slopes)
@@ -127,7 +127,7 @@ def fit_all_indicators(train: TrainingSet) -> LinearModel | None:
 
 
 def backtest_subsets(train: TrainingSet, feature_sets: Sequence[Sequence[str]]) -> list[float]:
-    """For each set, the mean RMSE of ``fit_subset`` on a year after training on all earlier ones."""
+    """Per set, the mean RMSE of ``fit_subset`` on a year after training on all earlier ones."""
     indicators = indicated_areas(name for features in feature_sets for name in features)
     years = list((train.by_year(indicators) if indicators else train.yearly).values())
     folds = [(pooled(years[:at]), years[at]) for at in range(1, len(years))]
@@ -141,7 +141,7 @@ def backtest_subsets(train: TrainingSet, feature_sets: Sequence[Sequence[str]])
 
 def backtest_all_indicators(train: TrainingSet) -> float:
     """The same score for ``fit_all_indicators``, with all folds summed up in one pass."""
-    test_years = list(train.yearly)[1:]
+    test_years, scale = list(train.yearly)[1:], train.overall.scale[1:]
 
     def pieces(areas: Areas) -> Iterator[tuple[tuple[int, str], np.ndarray]]:
         for year in test_years:
@@ -156,7 +156,7 @@ def backtest_all_indicators(train: TrainingSet) -> float:
     errors = []
     for year in test_years:
         between = factors[year, "between"]
-        slopes = _slopes_beside_indicators(factors[year, "within"], between, train.overall.scale[1:])
+        slopes = _slopes_beside_indicators(factors[year, "within"], between, scale)
         squared = sum(
             _squared_error(factors[year, part], origin, slopes)
             for part, origin in {"known": 0.0, "new": between.mean}.items()

@@ -49,7 +49,8 @@ class Network(ABC):
         return weights * self.scales()
 
     def _filled(self, value: float) -> np.ndarray:
-        return np.full(sum((rows + 1) * columns for rows, columns in self.shapes), value, np.float32)
+        size = sum((rows + 1) * columns for rows, columns in self.shapes)
+        return np.full(size, value, np.float32)
 
     def _layers(self, weights: np.ndarray) -> list[Layer]:
         """Each layer's matrix and bias, as views into the flat vector."""
@@ -165,7 +166,8 @@ class Recurrent(Network):
         terms = []
         for at, step in reversed(list(enumerate(steps))):
             if at >= first_label:
-                to_answer = to_answer + (step.answer - labels[:, at - first_label]) * 2 / labels.size
+                error = step.answer - labels[:, at - first_label]
+                to_answer = to_answer + error * (2 / labels.size)
             admit, keep, emit, proposal = step.gates
             to_hidden = to_hidden + to_answer @ output_matrix.T
             to_cell = to_cell + to_hidden * emit * (1 - np.square(step.squashed_cell))

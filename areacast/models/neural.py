@@ -153,7 +153,8 @@ class NetworkModel:
 
     def to_saved(self) -> tuple[DataFrame, dict]:
         table = small_table(self.spark, [[self.weights.tobytes()]], "weights binary")
-        return table, {"recipe": self.recipe.name, "scaler": asdict(self.scaler), "losses": self.losses}
+        about = {"recipe": self.recipe.name, "scaler": asdict(self.scaler), "losses": self.losses}
+        return table, about
 
     @classmethod
     def from_saved(cls, table: DataFrame, attributes: dict) -> "NetworkModel":

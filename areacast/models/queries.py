@@ -60,7 +60,7 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_set_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four feature sets for linear regression, scored over years. The best is refitted and saved."""
+    """Four feature sets for linear regression, scored over years; the best one is saved."""
     rows, workspace = read_model_rows(spark, data_dir), Workspace.scratch(spark)
 
     def search(scenario: Scenario) -> list[tuple]:
@@ -77,7 +77,8 @@ def feature_set_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_subset_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized coefficients of a linear model on the headline counts."""
-    rows, features = read_model_rows(spark, data_dir), linear.features_containing(HEADLINE_FRAGMENTS)
+    rows = read_model_rows(spark, data_dir)
+    features = linear.features_containing(HEADLINE_FRAGMENTS)
 
     def coefficients(scenario: Scenario) -> list[tuple]:
         model = linear.fit_subset(TrainingSet(rows, scenario), features)
@@ -144,9 +145,12 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         scores, best = grids[scenario], forest_search.best_score(grids[scenario])
         forest = forest_search.fit_best_forest(scenario.train(rows), scores)
         save_model(workspace, "rf", scenario, forest)
-        return [(s.settings.trees, s.settings.max_depth, s.folds, s.cv_rmse, s is best) for s in scores]
+        return [
+            (s.settings.trees, s.settings.max_depth, s.folds, s.cv_rmse, s is best) for s in scores
+        ]
 
-    return _report(spark, refit, "trees int, max_depth int, folds int, cv_rmse double, chosen boolean")
+    schema = "trees int, max_depth int, folds int, cv_rmse double, chosen boolean"
+    return _report(spark, refit, schema)
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Saved models. A model is one workspace table with attributes, so it is there whole or not at all."""
+"""Saved models. Each is one workspace table with attributes, so it can't be half there."""
 
 from collections.abc import Callable
 from typing import Protocol, Self, TypeVar
@@ -26,7 +26,9 @@ def model_table(name: str, scenario: Scenario) -> str:
     return f"models/{name}/{scenario.name}_{scenario.cutoff}"
 
 
-def save_model(workspace: Workspace, name: str, scenario: Scenario, model: Kind | None) -> Kind | None:
+def save_model(
+    workspace: Workspace, name: str, scenario: Scenario, model: Kind | None
+) -> Kind | None:
     """Save the model and return it as read back. None records that there was too little to fit."""
     if model is None:
         workspace.mark(model_table(name, scenario))
@@ -36,7 +38,9 @@ def save_model(workspace: Workspace, name: str, scenario: Scenario, model: Kind
     return load_model(workspace, name, scenario, type(model))
 
 
-def load_model(workspace: Workspace, name: str, scenario: Scenario, kind: type[Kind]) -> Kind | None:
+def load_model(
+    workspace: Workspace, name: str, scenario: Scenario, kind: type[Kind]
+) -> Kind | None:
     """The saved model, or None if it was saved as unfittable."""
     table = model_table(name, scenario)
     if not workspace.has(table):
@@ -49,7 +53,11 @@ def load_model(workspace: Workspace, name: str, scenario: Scenario, kind: type[K
 
 
 def fit_or_load(
-    workspace: Workspace, name: str, scenario: Scenario, kind: type[Kind], fit: Callable[[], Kind | None]
+    workspace: Workspace,
+    name: str,
+    scenario: Scenario,
+    kind: type[Kind],
+    fit: Callable[[], Kind | None],
 ) -> tuple[Kind | None, str]:
     """The saved model and "loaded", or else a newly fitted and saved one and "fitted"."""
     if workspace.has(model_table(name, scenario)):

@@ -78,7 +78,8 @@ def select_forward(train: TrainingSet, count: int = FEATURE_COUNT) -> list[Pick]
         total = np.square(blocks[held].centered[:, 0]).sum()
         if not total:
             return np.zeros(len(candidates))
-        known, unseen = others[held].centered * scale, blocks[held].around(others[held].mean) * scale
+        known = others[held].centered * scale
+        unseen = blocks[held].around(others[held].mean) * scale
         slopes = least_norm(known.T[candidates].mT, known[:, :1], others[held].rows)
         errors = unseen[:, :1] - unseen.T[candidates].mT @ slopes
         return 1 - np.square(errors).sum(axis=(1, 2)) / total
@@ -101,7 +102,11 @@ def most_important(train: TrainingSet, count: int = FEATURE_COUNT) -> list[Pick]
     return [Pick(row.feature, row.importance) for row in ranked]
 
 
-SELECTORS = {"correlation": most_correlated, "forward": select_forward, "importance": most_important}
+SELECTORS = {
+    "correlation": most_correlated,
+    "forward": select_forward,
+    "importance": most_important,
+}
 
 
 def compare_feature_sets(train: TrainingSet) -> list[FeatureSet]:

@@ -17,6 +17,7 @@ WITH lines AS (
            [a + b * x, a + b * (a + b * x), a + b * (a + b * (a + b * x))][horizon] - y
     FROM cases JOIN lines USING (origin)
 )
-SELECT model, origin, horizon, count(*) AS areas, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+SELECT model, origin, horizon, count(*) AS areas,
+       sqrt(avg(error * error)) AS rmse, avg(error) AS bias
 FROM errors
 GROUP BY model, origin, horizon

@@ -5,8 +5,8 @@ WITH labelled AS (
            if(year < carried, 'train', 'test') AS split
     FROM scenario_series
 )
-SELECT scenario, zip, year, split, lag(year) OVER area AS input_year, lag(est) OVER area AS est_pred,
-       est AS est_true
+SELECT scenario, zip, year, split, lag(year) OVER area AS input_year,
+       lag(est) OVER area AS est_pred, est AS est_true
 FROM labelled
 WHERE carried IS NOT NULL
 WINDOW area AS (PARTITION BY scenario, split, zip ORDER BY year)

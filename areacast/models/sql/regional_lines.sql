@@ -3,7 +3,8 @@
 WITH listed AS (
     SELECT * FROM year_pairs
     JOIN region_members USING (zip, year)
-    SEMI JOIN (SELECT region_id, zip, year + 1 AS year FROM region_members) USING (region_id, zip, year)
+    SEMI JOIN (SELECT region_id, zip, year + 1 AS year FROM region_members)
+        USING (region_id, zip, year)
 ), lines AS (
     SELECT scenario, region_id,
            count(*) FILTER (trains) AS train_pairs, count(*) FILTER (NOT trains) AS test_pairs,

@@ -27,7 +27,9 @@ def leaves(values: np.ndarray, depth: int) -> np.ndarray:
     return nodes
 
 
-def grow(x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth: int) -> np.ndarray:
+def grow(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth: int
+) -> np.ndarray:
     """The squared-error tree below a node at ``depth``, trying every threshold of every feature.
 
     All nodes of a level are split at once. ``order`` has a line per feature in which the rows stand
@@ -36,6 +38,7 @@ def grow(x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth
     columns = np.ascontiguousarray(x.T)
     order = np.argsort(columns, axis=1, kind="stable")
     sorted_x = np.take_along_axis(columns, order, axis=1)
+    preference = _tie_breaker(columns, y)
     levels = [leaves(np.array([weight @ y / weight.sum()]), depth)]
     node_of = np.zeros(len(y), np.intp)
     splittable = y.max() > y.min()
@@ -44,12 +47,13 @@ def grow(x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth
         parents, rows = levels[-1], order[0]
         node = node_of[rows]
         residual = weight * (y - parents["value"].take(node_of, mode="clip"))
-        split, feature, at, gain = _best_splits(order, sorted_x, node, weight, residual)
-        if not len(split):
+        at, gains = _best_cuts(order, sorted_x, node, weight, residual)
+        if not len(at):
             break
+        split, feature = node[at], (gains * preference[:, None]).argmax(axis=0)
         below, above = sorted_x[feature, at].astype(float), sorted_x[feature, at + 1]
         first_child = sum(map(len, levels))
-        parents["feature"][split], parents["gain"][split] = feature, gain
+        parents["feature"][split], parents["gain"][split] = feature, gains.max(axis=0)
         parents["threshold"][split] = (below + above) / 2
         parents["left"][split] = first_child + np.arange(len(split))
         parents["right"][split] = parents["left"][split] + len(split)
@@ -64,7 +68,7 @@ def grow(x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth
         mixed = np.bincount(child, y[rows] != means[child]) > 0
         side = np.zeros(len(y), np.int8)
         side[rows] = mixed[child] * (1 + (child >= len(split)))
-        sides = side[order]
+        sides = side.take(order)
         kept = np.hstack([np.flatnonzero(sides == s).reshape(len(order), -1) for s in (1, 2)])
         order, sorted_x, splittable = order.take(kept), sorted_x.take(kept), mixed.any()
     return np.concatenate(levels)
@@ -92,25 +96,39 @@ def _child(nodes: np.ndarray, at: np.ndarray, x: np.ndarray, rows: np.ndarray) -
     return np.where(goes_left, nodes["left"][at], nodes["right"][at])
 
 
-def _best_splits(
-    order: np.ndarray, sorted_x: np.ndarray, node: np.ndarray, weight: np.ndarray, residual: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """For each node that can be split: itself, the feature, the last position going left, the gain."""
-    opens = np.r_[True, node[1:] != node[:-1]]
+def _tie_breaker(columns: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """A factor just above 1 per feature, the larger the more it correlates with the target.
+
+    Many features set the few largest areas apart equally well, but few still do in later years.
+    """
+    centered, target = columns - columns.mean(axis=1, keepdims=True, dtype=float), y - y.mean()
+    lengths = np.linalg.norm(centered, axis=1) * np.linalg.norm(target)
+    return 1 + 1e-9 * np.abs(centered @ target) / np.where(lengths > 0, lengths, 1)
+
+
+def _best_cuts(
+    order: np.ndarray,
+    sorted_x: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    residual: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node that can be split: the last position to go left, and each feature's gain there."""
+    opens = np.diff(node, prepend=-1) != 0
     starts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
     node_weight = np.add.reduceat(weight[order[0]], starts)
 
     # Residuals sum to zero within a node, so their running sum restarts by itself.
-    gain = np.square(np.cumsum(residual[order], axis=1))
-    left_weight = np.cumsum(weight[order], axis=1)
-    left_weight -= (np.cumsum(node_weight) - node_weight)[run]
-    left_weight *= node_weight[run] - left_weight
-    gain, left_weight = gain[:, :-1], left_weight[:, :-1]
+    gain, left_weight = residual.take(order[:, :-1]), weight.take(order[:, :-1])
+    np.square(np.cumsum(gain, axis=1, out=gain), out=gain)
+    np.cumsum(left_weight, axis=1, out=left_weight)
+    left_weight -= (np.cumsum(node_weight) - node_weight)[run[:-1]]
+    left_weight *= node_weight[run[:-1]] + opens[1:] - left_weight
+    gain /= left_weight
     gain *= (sorted_x[:, :-1] < sorted_x[:, 1:]) & ~opens[1:]
-    gain /= left_weight + opens[1:]
 
     best_at = np.append(gain.max(axis=0), 0.0)
     best = np.maximum.reduceat(best_at, starts)
     winners = np.flatnonzero((best_at == best[run]) & (best_at > 0))
-    at = winners[np.unique(run[winners], return_index=True)[1]]
-    return node[at], gain[:, at].argmax(axis=0), at, best_at[at] * node_weight[run[at]]
+    at = winners[np.diff(run[winners], prepend=-1) != 0]
+    return at, gain[:, at] * node_weight[run[at]]

@@ -1,36 +1,37 @@
 """Row positions and exact quantiles without sending a whole group to one task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areacast.operators.rows import small_table
 from areacast.runtime import checkpoint
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` from 0 within its group, and the ``group_size``.
 
-    Rows are sorted into ranges and numbered inside each; only one offset per group and range is
-    exchanged. ``by`` must have few values and no nulls. ``order`` must be unique within a group,
+    Rows are sorted into ranges and numbered inside each; only one count per group and range is
+    collected. ``by`` must have few values and no nulls. ``order`` must be unique within a group,
     which also lets a run of equal values spread over several ranges.
     """
     numbering = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
     ordered = checkpoint(rows.orderBy(*by, *order).withColumns(numbering))
-    runs = ordered.groupBy(*by, "_range").agg(
-        F.count("*").alias("length"), F.min("_number").alias("first")
-    )
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("length").over(group.orderBy("_range")) - F.col("length")
-    offsets = runs.select(
-        *by,
-        "_range",
-        (rows_before - F.col("first")).alias("_offset"),
-        F.sum("length").over(group).alias("group_size"),
-    )
-    return ordered.join(F.broadcast(offsets), [*by, "_range"]).select(
-        *rows.columns, (F.col("_number") + F.col("_offset")).alias("position"), "group_size"
+    runs = ordered.groupBy(*by, "_range").agg(F.min("_number"), F.count("*")).collect()
+    sizes, starts = Counter(), []
+    for *group, part, first_number, length in sorted(runs, key=lambda run: run["_range"]):
+        starts.append((tuple(group), part, sizes[tuple(group)] - first_number))
+        sizes[tuple(group)] += length
+    key = [f"{name} {kind}" for name, kind in ordered.select(*by, "_range").dtypes]
+    offsets = small_table(
+        rows.sparkSession,
+        ((*group, part, offset, sizes[group]) for group, part, offset in starts),
+        ", ".join([*key, "_offset bigint", "group_size bigint"]),
     )
+    placed = ordered.join(F.broadcast(offsets), [*by, "_range"])
+    return placed.select(*rows.columns, F.expr("_number + _offset AS position"), "group_size")
 
 
 def exact_quantile(value: str, probability: float) -> Column:

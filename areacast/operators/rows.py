@@ -15,9 +15,9 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
     As an aggregate it runs before the shuffle too, so a hot key sends one row per task.
     """
-    others = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS winner")
+    return rows.groupBy(*key).agg(winner).selectExpr(*key, "winner.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +26,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: the ``keep`` columns, ``feature`` and a double ``value``."""
+    """A row per input row and feature: the ``keep`` columns, ``feature`` and a double ``value``."""
     doubles = rows.selectExpr(*keep, *(f"double(`{name}`) AS `{name}`" for name in features))
     return doubles.unpivot(list(keep), list(features), "feature", "value")
 

@@ -68,7 +68,7 @@ def stack_lags(panel: DataFrame, depths: Sequence[int]) -> DataFrame:
 
 
 def cut_windows(panel: DataFrame, value: Column, shapes: Sequence[WindowShape]) -> DataFrame:
-    """Every complete run of successive rows of an area, for each shape, split in inputs and labels."""
+    """For each shape, every complete run of an area's rows, split into inputs and labels."""
     series = panel.groupBy("zip").agg(
         F.sort_array(F.collect_list(F.struct("year", value.alias("value")))).alias("series")
     )

@@ -16,7 +16,13 @@ from areacast.operators.series import lag_features
 from areacast.panel.shares import business_mix
 from areacast.runtime import checkpoint
 
-PANEL_DATASETS = ("business_totals", "industry_detail", "household_income", "population", "age_bands")
+PANEL_DATASETS = (
+    "business_totals",
+    "industry_detail",
+    "household_income",
+    "population",
+    "age_bands",
+)
 
 
 def join_datasets(dataset: Callable[[str], DataFrame]) -> DataFrame:

@@ -18,7 +18,8 @@ def coverage(loader: Loader) -> DataFrame:
     keys = dict(zip(PRESENCE_FLAGS, map(loader.clean, PANEL_DATASETS), strict=True))
     keys["listed"] = loader.regions.scope()
     mentions = union_all(
-        rows.select(*AREA_YEAR, F.lit(at).alias("source")) for at, rows in enumerate(keys.values())
+        rows.select(*AREA_YEAR).distinct().withColumn("source", F.lit(at))
+        for at, rows in enumerate(keys.values())
     )
     flags = [F.bool_or(F.col("source") == at).alias(flag) for at, flag in enumerate(keys)]
     has_all = F.expr(" AND ".join(PRESENCE_FLAGS))

@@ -2,8 +2,8 @@
 -- uses: current_totals sector_rows
 WITH sums AS (
     SELECT zip, year, coalesce(sum(est), 0)::BIGINT AS sector_est,
-           sum(n1_4 + n5_9 + n10_19 + n20_49 + n50_99 + n100_249 + n250_499 + n500_999 + n1000)::BIGINT
-               AS banded_est
+           sum(n1_4 + n5_9 + n10_19 + n20_49 + n50_99 + n100_249
+               + n250_499 + n500_999 + n1000)::BIGINT AS banded_est
     FROM sector_rows
     GROUP BY zip, year
 )

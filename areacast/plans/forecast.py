@@ -29,13 +29,16 @@ def run_forecast(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
     Nothing is fitted here. A missing model stops the stage before anything is written.
     """
     short, _ = holdouts(last_year)
-    models = {name: load_model(workspace, name, short, SAVED_MODELS[name]) for name in FORECAST_TABLES}
+    models = {
+        name: load_model(workspace, name, short, SAVED_MODELS[name]) for name in PUBLISHED_NAMES
+    }
     master = workspace.read(panel_table("master"))
     rows = complete_rows(short.test(workspace.read(panel_table("lagged"))))
 
     def publish(name: str) -> DataFrame:
         predicted = predictions(models[name], master if name == "arima" else rows, short)
-        table = predicted.selectExpr(f"'{PUBLISHED_NAMES[name]}' AS model", *AREA_YEAR, "est_pred AS est")
+        label = f"'{PUBLISHED_NAMES[name]}' AS model"
+        table = predicted.selectExpr(label, *AREA_YEAR, "est_pred AS est")
         return workspace.write(FORECAST_TABLES[name], table)
 
     forecasts = union_all(concurrently(workspace.spark, publish, models).values())
@@ -49,5 +52,6 @@ def run_outlook(
     """Replace the regions' long-range totals, rolled on from the panel's first three years."""
     master = workspace.read(panel_table("master"))
     first_year = min(distinct_years(master), default=last_year)
-    totals = roll_regions_by_network(master, regions, workspace, first_year, through, holdouts(last_year))
+    scenarios = holdouts(last_year)
+    totals = roll_regions_by_network(master, regions, workspace, first_year, through, scenarios)
     return workspace.write(REGION_OUTLOOK, totals)

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areacast.models import forest_search, neural, selection
+from areacast.models import neural, selection
 from areacast.models.arima import ArimaModels
 from areacast.models.design import TrainingSet, model_rows
 from areacast.models.evaluation import Forecaster, predictions, rmse
 from areacast.models.forest import Forest
+from areacast.models.forest_search import fit_best_forest, score_grid
 from areacast.models.lasso import fit_lasso
 from areacast.models.linear import LinearModel
 from areacast.models.persistence import NoChange
@@ -53,10 +54,13 @@ def run_models(
         EVALUATIONS: compare_models(predicted, names, scenarios),
         YEARLY_TOTALS: yearly_totals(predicted, trainer.master, longest),
     }
-    return concurrently(workspace.spark, lambda to: workspace.write(to, tables[to]), tables)[EVALUATIONS]
+    stored = concurrently(workspace.spark, lambda to: workspace.write(to, tables[to]), tables)
+    return stored[EVALUATIONS]
 
 
-def compare_models(predicted: DataFrame, names: Sequence[str], scenarios: Sequence[Scenario]) -> DataFrame:
+def compare_models(
+    predicted: DataFrame, names: Sequence[str], scenarios: Sequence[Scenario]
+) -> DataFrame:
     """One row per model with an RMSE per scenario and split, null where it has no rows."""
     by_step = F.col("model").isin(*STEP_MODELS)
     counted = predicted.where(~by_step | (F.col("year") != F.col("cutoff")))
@@ -130,7 +134,11 @@ class _Trainer:
             case "lasso":
                 return self.rows, lambda scenario: fit_lasso(self.train[scenario])
             case "rf":
-                unsaved = [s for s in self.scenarios if not self.workspace.has(model_table(name, s))]
-                grids = forest_search.score_grid(self.rows, unsaved)
-                return self.rows, lambda s: forest_search.fit_best_forest(self.train[s].rows, grids[s])
+                return self.rows, self._forest_fitter()
         raise ValueError(f"Unknown model '{name}'. Choose from {', '.join(MODELS)}.")
+
+    def _forest_fitter(self) -> Callable[[Scenario], Forest | None]:
+        """Search once for all scenarios that lack a saved forest, since they share folds."""
+        unsaved = [s for s in self.scenarios if not self.workspace.has(model_table("rf", s))]
+        grids = score_grid(self.rows, unsaved)
+        return lambda scenario: fit_best_forest(scenario.train(self.rows), grids[scenario])

@@ -87,7 +87,9 @@ def own_tables(workspace: Workspace) -> list[str]:
 def count_outputs(workspace: Workspace) -> DataFrame:
     """The number of stored rows of each output of each stage."""
     counts = union_all(
-        workspace.read(table).selectExpr(f"'{stage}' AS target", f"'{output}' AS output", "count(*) AS n")
+        workspace.read(table).selectExpr(
+            f"'{stage}' AS target", f"'{output}' AS output", "count(*) AS n"
+        )
         for stage, outputs in OUTPUTS.items()
         for output, tables in outputs.items()
         for table in tables

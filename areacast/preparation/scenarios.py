@@ -45,7 +45,7 @@ def split_by_year(rows: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) ->
 
 
 def assign_folds(rows: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS) -> DataFrame:
-    """Each train row once per fold that uses it. A fold tests on a year and trains on all before."""
+    """Each train row once per fold using it. A fold tests on a year and trains on all before."""
     rows = checkpoint(rows)
     test_years = F.lit(distinct_years(rows)[1:]).cast("array<int>")
     return (

@@ -10,6 +10,8 @@ WITH vectors AS (
     SELECT scenario, zip, year AS start_year, row_number() OVER rest = 1 AS is_first,
            list(vector) OVER rest AS run
     FROM vectors
-    WINDOW rest AS (PARTITION BY scenario, zip ORDER BY year ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+    WINDOW rest AS (
+        PARTITION BY scenario, zip ORDER BY year ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING
+    )
 )
 SELECT * EXCLUDE (run), run[1:3] AS inputs, run[4:6] AS labels FROM runs WHERE len(run) = 6

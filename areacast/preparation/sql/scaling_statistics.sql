@@ -2,7 +2,10 @@
 -- uses: master_values lagged_values
 WITH repeated AS (
     SELECT unnest(['short', 'long']) AS scenario, unnest([2020, 2018]) AS cutoff, *
-    FROM (SELECT 'master' AS panel, * FROM master_values UNION ALL SELECT 'lagged', * FROM lagged_values)
+    FROM (
+        SELECT 'master' AS panel, * FROM master_values
+        UNION ALL SELECT 'lagged', * FROM lagged_values
+    )
 )
 SELECT panel, scenario, feature, count(seen) AS n, avg(seen) AS mean, stddev(seen) AS std
 FROM (SELECT *, if(year <= cutoff, value, NULL) AS seen FROM repeated)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -34,6 +35,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("areacast").config(map=merged).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, the settings that the session lacks. A stream started now keeps them."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="areacast-", ignore_cleanup_errors=True)

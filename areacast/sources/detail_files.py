@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areacast.columns import SIZE_BANDS
 from areacast.operators.rows import small_table, union_all

@@ -22,7 +22,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areacast.functions.delimited import split_fields, split_lines, unquoted
+from areacast.functions.delimited import split_fields, split_lines
 from areacast.operators.rows import small_table, union_all
 from areacast.runtime import checkpoint
 from areacast.sources import totals_files
@@ -79,8 +79,8 @@ def report_lines(files: DataFrame) -> DataFrame:
         .repartition("file_id", "line_no")
     )
     complaint = F.format_string("Stray or unclosed quote in line %d of %s.", "line_no", "path")
-    fields = F.coalesce(split_fields(F.col("line")), F.raise_error(complaint))
-    return numbered.select("file_id", "year", "line_no", F.transform(fields, unquoted).alias("cells"))
+    cells = F.coalesce(split_fields("line"), F.raise_error(complaint))
+    return numbered.select("file_id", "year", "line_no", cells.alias("cells"))
 
 
 def unemployment_series(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

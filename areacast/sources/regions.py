@@ -72,30 +72,31 @@ class Regions:
             )
         )
 
-    @cached_property
-    def fit_broadcast(self) -> bool:
-        """Whether the listed pairs, counted from the list lengths, are few enough to broadcast."""
-        pairs = F.sum(F.size("zip_codes").cast("bigint") * F.size("years"))
-        return (self.configs.agg(pairs).first()[0] or 0) <= self.broadcast_pairs
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """The listed rows of a table that has only a few rows per area and year."""
-        pairs = self._area_years().select(*AREA_YEAR)
-        listed = F.broadcast(pairs) if self.fit_broadcast else pairs.distinct().hint("merge")
-        return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
+        listed = self._area_years().select(*AREA_YEAR).distinct().hint("merge")
+        return rows.join(listed, AREA_YEAR, "left_semi")
 
     def keep_skewed(self, rows: DataFrame) -> DataFrame:
         """The listed rows of a table, unique by ``row_id``, in which one area may hold any share.
 
-        Without a broadcast, each block of row ids is looked up once and joined by itself.
+        Few enough pairs are broadcast. Otherwise each block of row ids is looked up once and joined
+        by itself.
         """
-        if self.fit_broadcast:
-            return self.keep(rows)
+        if self._listings <= self.broadcast_pairs:
+            listed = F.broadcast(_with_years(self._areas()).select(*AREA_YEAR))
+            return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
         block_key = [*AREA_YEAR, "block"]
         blocked = rows.withColumn("block", F.expr(f"row_id DIV {ROW_IDS_PER_BLOCK}"))
         listed = self.keep(blocked.select(block_key).distinct())
         return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
 
+    @cached_property
+    def _listings(self) -> int:
+        """An upper bound on the listed (zip, year) pairs, from the lengths of the lists."""
+        pairs = F.expr("sum(bigint(size(zip_codes)) * size(years))")
+        return self.configs.agg(pairs).first()[0] or 0
+
     def _areas(self, *carried: str) -> DataFrame:
         listed = self.configs.selectExpr(
             "region_id", "explode(array_distinct(zip_codes)) AS zip", "years", *carried
@@ -103,7 +104,10 @@ class Regions:
         return listed.where("zip IS NOT NULL")
 
     def _area_years(self, *carried: str) -> DataFrame:
-        listed = self._areas(*carried).selectExpr(
-            "region_id", "zip", "explode(array_distinct(years)) AS year", *carried
-        )
-        return listed.where("year IS NOT NULL")
+        # A region's list is one row, so its areas are spread before the years multiply them.
+        return _with_years(self._areas(*carried).repartition("region_id", "zip"))
+
+
+def _with_years(areas: DataFrame) -> DataFrame:
+    listed = areas.selectExpr("*", "explode(array_distinct(years)) AS year")
+    return listed.where("year IS NOT NULL").drop("years")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import BUSINESS_MEASURES, TOTALS_FIELDS
-from areacast.functions.delimited import split_fields, split_lines, unquoted
+from areacast.functions.delimited import split_fields, split_lines
 from areacast.functions.text import numeral, year_before
 from areacast.runtime import checkpoint
 from areacast.sources.workspace import Workspace
@@ -35,34 +35,29 @@ def classify_lines(files: DataFrame) -> DataFrame:
 
     A good line has its typed fields; a quarantined one has its text and the ``reason``.
     """
-    fields = _numbered_lines(files).withColumn("fields", split_fields(F.col("line")))
-    texts = fields.withColumns(
-        {name: unquoted(F.expr(f"get(fields, offsets[{at}])")) for at, name in enumerate(FIELDS)}
+    fields = _numbered_lines(files).withColumn("fields", split_fields("line"))
+    texts = fields.selectExpr(
+        "*", *(f"get(fields, offsets[{at}]) AS {name}" for at, name in enumerate(FIELDS))
     )
-    numbers = texts.withColumns({f"{name}_read": numeral(F.col(name)) for name in NUMBER_FIELDS})
-
-    is_heading = F.col("line_no") == 1
-    reason = (
-        F.when(is_heading, None)
-        .when(F.col("fields").isNull(), "stray or unclosed quote")
-        .when(F.col("width").isNull(), "unreadable heading line")
-        .when(F.array_size("fields") != F.col("width"), "wrong number of fields")
-        .when(F.col("zip_read").isNull(), "unreadable zip")
-    )
-    for name in BUSINESS_MEASURES:
-        unreadable = F.expr(f"{name} IS NOT NULL AND {name}_read IS NULL")
-        reason = reason.when(unreadable, f"unreadable {name}")
-
-    is_bad = F.col("reason").isNotNull()
-    return numbers.withColumn("reason", reason).select(
+    numbers = texts.withColumns({f"{name}_read": numeral(name) for name in NUMBER_FIELDS})
+    faults = {
+        "stray or unclosed quote": "fields IS NULL",
+        "unreadable heading line": "width IS NULL",
+        "wrong number of fields": "size(fields) != width",
+        "unreadable zip": "zip_read IS NULL",
+        **{f"unreadable {n}": f"{n} IS NOT NULL AND {n}_read IS NULL" for n in BUSINESS_MEASURES},
+    }
+    first_fault = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
+    judged = numbers.selectExpr("*", f"CASE WHEN line_no = 1 THEN NULL {first_fault} END AS reason")
+    return judged.selectExpr(
         *LINE_KEY,
         "year",
-        *(F.col(f"{name}_read").alias(name) if name in NUMBER_FIELDS else name for name in FIELDS),
+        *(f"{name}_read AS {name}" if name in NUMBER_FIELDS else name for name in FIELDS),
         "released_at",
         "path",
         "reason",
-        F.when(is_bad, F.col("line")).alias("line"),
-        F.when(is_heading, RECEIVED).when(is_bad, QUARANTINED).otherwise(GOOD).alias("outcome"),
+        "if(reason IS NULL, NULL, line) AS line",
+        f"if(line_no = 1, '{RECEIVED}', if(reason IS NULL, '{GOOD}', '{QUARANTINED}')) AS outcome",
     )
 
 
@@ -86,7 +81,7 @@ def ingest(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Lines with their file's field count and field offsets, spread evenly however long a file is."""
+    """Lines with their file's field count and offsets, spread evenly however long a file is."""
     year, content = F.col("year"), F.col("content")
     text = (
         F.when(year.isNull(), "")
@@ -96,9 +91,9 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     offsets = ", ".join(f"int(array_position(heading, '{name}')) - 1" for name in FIELDS)
     about_file = ["file_id", "year", "released_at", "path"]
     return (
-        files.withColumn("year", year_before(FILE_SUFFIX, F.col("path")))
+        files.withColumn("year", year_before(FILE_SUFFIX, "path"))
         .withColumn("lines", split_lines(text))
-        .withColumn("heading", F.transform(split_fields(F.get("lines", 0)), unquoted))
+        .withColumn("heading", split_fields("lines[0]"))
         .selectExpr("*", f"array({offsets}) AS offsets", "array_size(heading) AS width")
         .select(*about_file, "offsets", "width", F.posexplode_outer("lines").alias("at", "line"))
         .where("at = 0 OR line != ''")

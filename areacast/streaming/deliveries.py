@@ -12,7 +12,9 @@ from areacast.streaming.sinks import writer
 DELIVERED_LINES = "live/delivered_lines"
 
 
-def ingest_files(files: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    files: DataFrame, workspace: Workspace, every: str | None = None
+) -> StreamingQuery:
     """Append good lines to the ``outcome=good`` folder and bad ones to ``outcome=quarantined``.
 
     Spark's file sink commits both together, and each batch exactly once.

@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areacast.cleaning.totals import RELEASE_ORDER, parse_totals
+from areacast.cleaning.totals import parse_totals
 from areacast.columns import AREA_YEAR
 from areacast.forecasts.long_range import roll_areas
-from areacast.operators.rows import distinct_years, latest
+from areacast.operators.rows import distinct_years
 from areacast.preparation.scenarios import LAST_YEAR, LONG, Scenario
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 from areacast.streaming.sinks import for_each_batch
-from areacast.streaming.totals import with_stored
+from areacast.streaming.totals import newest_with_stored
 
 FORECASTS = "live/published_forecasts"
 TRUTHS = "live/true_counts"
 SCORES = "live/forecast_scores"
 
+# The forecasts of a large region are looked up in parts of about this many areas.
+AREAS_PER_PART = 100_000
+
 _REGION_YEAR = ["region_id", "year"]
 
 
@@ -28,11 +31,14 @@ def publish_forecasts(
     scenario: Scenario = LONG,
     last_year: int = LAST_YEAR,
 ) -> None:
-    """Store the pooled line's forecasts from the cutoff year on, once per region that lists them."""
+    """Store the pooled line's forecasts from the cutoff year on, once per region listing them."""
     cutoff_year = range(scenario.cutoff, scenario.cutoff + 1)
     forecasts = roll_areas(series, cutoff_year, last_year, [scenario])
-    listed = forecasts.join(regions.area_years(), AREA_YEAR)
-    workspace.write(FORECASTS, listed.selectExpr("region_id", *AREA_YEAR, "est AS est_pred"))
+    sized = regions.configs.selectExpr("*", f"1 + size(zip_codes) DIV {AREAS_PER_PART} AS parts")
+    listed = forecasts.join(Regions(sized).area_years("parts"), AREA_YEAR).selectExpr(
+        "region_id", *AREA_YEAR, "est AS est_pred", "parts", "pmod(hash(zip), parts) AS part"
+    )
+    workspace.write(FORECASTS, listed)
 
 
 def keep_scores_current(
@@ -45,15 +51,19 @@ def keep_scores_current(
     forecasts = workspace.read(FORECASTS)
 
     def rescore(releases: DataFrame) -> None:
-        candidates = with_stored(releases, workspace, TRUTHS, AREA_YEAR)
-        workspace.upsert(TRUTHS, latest(candidates, AREA_YEAR, RELEASE_ORDER), AREA_YEAR)
-        revised = forecasts.join(releases.select(AREA_YEAR).distinct(), AREA_YEAR, "left_semi")
-        touched = revised.select(_REGION_YEAR).distinct()
-        scores = _scores(forecasts.join(workspace.read(TRUTHS), AREA_YEAR))
-        workspace.upsert(SCORES, scores.join(touched, _REGION_YEAR, "left_semi"), _REGION_YEAR)
-
-    releases = parse_totals(raw_totals, ["est"]).where(F.col("year").isin(distinct_years(forecasts)))
-    return for_each_batch(releases, rescore, workspace, SCORES, every)
+        workspace.upsert(TRUTHS, newest_with_stored(releases, workspace, TRUTHS), AREA_YEAR)
+        touched = (
+            forecasts.join(releases.select(AREA_YEAR).distinct(), AREA_YEAR, "left_semi")
+            .select(*_REGION_YEAR, "parts")
+            .distinct()
+            .selectExpr(*_REGION_YEAR, "explode(sequence(0, parts - 1)) AS part")
+        )
+        affected = forecasts.join(touched, touched.columns, "left_semi")
+        compared = affected.join(workspace.read(TRUTHS), AREA_YEAR)
+        workspace.upsert(SCORES, _scores(compared), _REGION_YEAR)
+
+    forecast_years = raw_totals.where(F.col("year").isin(distinct_years(forecasts)))
+    return for_each_batch(parse_totals(forecast_years, ["est"]), rescore, workspace, SCORES, every)
 
 
 def forecast_scores(workspace: Workspace) -> DataFrame:

@@ -27,7 +27,11 @@ def keep_sectors_current(
     running = (
         each_row_once(rows)
         .groupBy(*AREA_YEAR)
-        .agg(F.count("*").alias("row_count"), F.sum("est").alias("est"), F.expr(f"array({sums}) AS sums"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("est").alias("est"),
+            F.expr(f"array({sums})").alias("sums"),
+        )
     )
 
     def store(changed: DataFrame) -> None:

@@ -1,13 +1,13 @@
 """Starting a stream that writes into a workspace."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from areacast.operators.summaries import Batches
+from areacast.runtime import unless_set
 from areacast.sources.workspace import Workspace
 
 # State grows with every row ever seen, so it lives in RocksDB instead of on the executors' heap.
@@ -19,8 +19,10 @@ _STATE_SETTINGS = {
 }
 
 
-def writer(rows: DataFrame, workspace: Workspace, table: str, every: str | None) -> DataStreamWriter:
-    """A writer that polls at the interval ``every``, or without one takes what is there and ends."""
+def writer(
+    rows: DataFrame, workspace: Workspace, table: str, every: str | None
+) -> DataStreamWriter:
+    """A writer that polls at the interval ``every``, or else takes what is there and ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = workspace.path(f"progress/{table}")
     return rows.writeStream.trigger(**trigger).option("checkpointLocation", progress)
@@ -38,7 +40,7 @@ def for_each_batch(
     After a crash the last batch comes again, so applying it twice must be harmless.
     """
     updates = writer(rows, workspace, table, every).outputMode("update")
-    with _unless_set(rows.sparkSession, _STATE_SETTINGS):
+    with unless_set(rows.sparkSession, _STATE_SETTINGS):
         return updates.foreachBatch(lambda batch, _: apply(batch)).start()
 
 
@@ -54,16 +56,3 @@ def each_row_once(rows: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(~batch["row_id"].to_pandas().duplicated()))
 
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["row_id"])
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A stream keeps those it was started with."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

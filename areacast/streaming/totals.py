@@ -1,5 +1,7 @@
 """Current totals and yearly changes from a stream of releases with corrections and repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,8 @@ def keep_totals_current(
 
     The stream's state decides what changed, so a batch never reads the stored table.
     """
-    newest = F.max_by(F.struct("row_id", "released_at", *BUSINESS_MEASURES), F.struct(*RELEASE_ORDER))
+    release = F.struct("row_id", "released_at", *BUSINESS_MEASURES)
+    newest = F.max_by(release, F.struct(*RELEASE_ORDER))
     current = (
         each_row_once(parse_totals(raw_totals, BUSINESS_MEASURES))
         .groupBy(*AREA_YEAR)
@@ -46,13 +49,14 @@ def keep_changes_current(
     """
 
     def revise(releases: DataFrame) -> None:
-        newest = latest(with_stored(releases, workspace, YEARLY_CHANGES, ["zip"]), AREA_YEAR, RELEASE_ORDER)
+        newest = newest_with_stored(releases, workspace, YEARLY_CHANGES, key=["zip"])
         lags = {"lag_year": F.lag("year"), "est_lag_1": F.lag("est")}
         lagged = newest.withColumns({name: lag.over(area_timeline()) for name, lag in lags.items()})
         changes = lagged.withColumn("change_in_est", F.col("est") - F.col("est_lag_1"))
         workspace.upsert(YEARLY_CHANGES, changes, AREA_YEAR)
 
-    return for_each_batch(parse_totals(raw_totals, ["est"]), revise, workspace, YEARLY_CHANGES, every)
+    parsed = parse_totals(raw_totals, ["est"])
+    return for_each_batch(parsed, revise, workspace, YEARLY_CHANGES, every)
 
 
 def yearly_changes(workspace: Workspace) -> DataFrame:
@@ -60,9 +64,12 @@ def yearly_changes(workspace: Workspace) -> DataFrame:
     return workspace.read(YEARLY_CHANGES).where("lag_year IS NOT NULL").drop(*RELEASE_ORDER)
 
 
-def with_stored(batch: DataFrame, workspace: Workspace, table: str, key: list[str]) -> DataFrame:
-    """The batch's rows, and the stored rows that share a ``key`` with any of them."""
-    if not workspace.has(table):
-        return batch
-    touched = workspace.read(table).join(batch.select(key).distinct(), key, "left_semi")
-    return batch.union(touched.select(batch.columns))
+def newest_with_stored(
+    releases: DataFrame, workspace: Workspace, table: str, key: Sequence[str] = AREA_YEAR
+) -> DataFrame:
+    """Per area and year, the newest of the releases and of the stored rows sharing their key."""
+    if workspace.has(table):
+        wanted = releases.select(*key).distinct()
+        stored = workspace.read(table).join(wanted, list(key), "left_semi")
+        releases = releases.union(stored.select(releases.columns))
+    return latest(releases, AREA_YEAR, RELEASE_ORDER)
