@@ -96,35 +96,29 @@ def household_counts(report: DataFrame) -> DataFrame:
 
 def unpivot_wide_report(report: DataFrame) -> DataFrame:
     """Every cell of a wide report that stands under an area, with its measure and label."""
-    lines, headings = _lines_and_headings(report, WIDE_HEADING_LINE, "cells")
-    # Whole headings are a large part of a wide report, so they are never broadcast.
-    headed = lines.distinct().join(headings.hint("merge"), _BLOCK)
-    cells = _columns(headed.withColumn("label", unindented(_FIRST_CELL)))
-    under_area = fits("header", f"{AREA_PREFIX}{NUMERAL}!!(?s).*")
-    return cells.where(under_area).select(
-        "file_id",
-        "line_no",
-        F.expr("offset + 1 AS position"),
-        "year",
-        area_code("header").alias("zip"),
-        F.expr("substring(header, instr(header, '!!') + 2) AS measure"),
-        "label",
-        F.col("cell").alias("raw"),
-        amount("cell").alias("amount"),
+    columns = f"""array_compact(transform(cells, (header, offset) -> CASE
+        WHEN offset > 0 AND {fits("header", f"{AREA_PREFIX}{NUMERAL}!!(?s).*")} THEN struct(
+            offset + 1 AS position,
+            bigint(substring(substring_index(header, '!!', 1), {len(AREA_PREFIX) + 1})) AS zip,
+            substring(header, instr(header, '!!') + 2) AS measure)
+        END))"""
+    lines, headings = _lines_and_headings(report, WIDE_HEADING_LINE, columns)
+    # Headings are a large part of a wide report, so they are never broadcast.
+    return (
+        lines.distinct()
+        .withColumn("label", unindented(_FIRST_CELL))
+        .join(headings.hint("merge"), _BLOCK)
+        .selectExpr("*", "inline(heading)")
+        .withColumn("raw", F.expr("get(cells, position - 1)"))
+        .select("file_id", "line_no", "position", "year", "zip", "measure", "label", "raw")
+        .withColumn("amount", amount("raw"))
     )
 
 
-def _columns(lines: DataFrame) -> DataFrame:
-    """One row per line and column but the first, with ``offset``, ``header`` and ``cell``."""
-    columns = lines.selectExpr("*", "posexplode(arrays_zip(heading, cells)) AS (offset, pair)")
-    named = columns.selectExpr("*", "pair.heading AS header", "pair.cells AS cell")
-    return named.where("offset > 0")
-
-
 def _cells_of_line(report: DataFrame, label: Column, wanted: str) -> DataFrame:
-    """The ``_columns`` of each wide file's first line that has the ``wanted`` label."""
+    """The ``header`` and ``cell`` pairs of each wide file's first line labelled ``wanted``."""
     is_heading, is_below = f"line_no = {WIDE_HEADING_LINE}", f"line_no > {WIDE_HEADING_LINE}"
-    return _columns(
+    return (
         report.withColumn("label", label)
         .where(f"{is_heading} OR ({is_below} AND label = '{wanted}')")
         .groupBy("file_id")
@@ -132,8 +126,10 @@ def _cells_of_line(report: DataFrame, label: Column, wanted: str) -> DataFrame:
             F.expr(f"any_value(cells) FILTER (WHERE {is_heading}) AS heading"),
             F.expr(f"min_by(struct(year, cells), line_no) FILTER (WHERE {is_below}) AS line"),
         )
-        .where("line IS NOT NULL")
         .selectExpr("file_id", "heading", "line.*")
+        .selectExpr("file_id", "year", "posexplode(arrays_zip(heading, cells)) AS (offset, pair)")
+        .where("offset > 0")
+        .selectExpr("file_id", "year", "offset", "pair.heading AS header", "pair.cells AS cell")
     )
 
 

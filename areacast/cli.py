@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from areacast.cleaning.datasets import Loader
 from areacast.plans.models import EVALUATIONS
-from areacast.plans.targets import TARGETS, run_targets
+from areacast.plans.targets import TARGETS, export_csv, run_targets
 from areacast.preparation.scenarios import LAST_YEAR
 from areacast.runtime import build_session
 from areacast.sources.downloads import downloaded_tables
@@ -19,16 +19,21 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser("areacast", description="Forecast establishments by area.")
     parser.add_argument("targets", nargs="+", choices=TARGETS, help="stages to run, in any order")
     parser.add_argument("--workspace", required=True, help="folder for tables and models")
-    source = parser.add_mutually_exclusive_group(required=True)
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--tables", help="folder of raw Parquet tables")
     source.add_argument("--downloads", help="JSON manifest of raw text files")
     parser.add_argument("--regions", help="JSON of years and zip_codes; replaces region_configs")
     parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="last holdout year")
     parser.add_argument("--outlook-year", type=int, help="also forecast regions through this year")
     parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    parser.add_argument("--csv", help="new folder for CSV copies of the stored outputs")
     arguments = parser.parse_args(argv)
-    if arguments.downloads and not arguments.regions:
-        parser.error("--downloads needs --regions")
+
+    loads = {"data", "all"}.intersection(arguments.targets)
+    if loads and not (arguments.tables or arguments.downloads):
+        parser.error("the data stage needs --tables or --downloads")
+    if (loads or arguments.outlook_year) and not (arguments.tables or arguments.regions):
+        parser.error("regions must come from --tables or --regions")
     return arguments
 
 
@@ -39,10 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     workspace = Workspace(spark, arguments.workspace)
-    if arguments.tables:
-        raw = parquet_tables(spark, arguments.tables)
-    else:
+    if arguments.downloads:
         raw = downloaded_tables(workspace, arguments.downloads)
+    else:
+        raw = parquet_tables(spark, arguments.tables)
     regions = Regions.from_json(spark, arguments.regions) if arguments.regions else None
     run_targets(
         arguments.targets,
@@ -52,5 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         outlook_year=arguments.outlook_year,
         resume=arguments.resume,
     )
+    if arguments.csv:
+        export_csv(workspace, arguments.csv)
     if {"models", "all"}.intersection(arguments.targets) and workspace.has(EVALUATIONS):
         workspace.read(EVALUATIONS).orderBy("model").show(truncate=False)

@@ -4,7 +4,8 @@ Spark ML spends a histogram of every feature on every node and returns all nodes
 application. That suits the top of a tree, where nodes are few and rows many, and nothing below.
 So, as in PLANET (Panda et al., 2009), it grows only the *trunks*, until a node's rows fit a task.
 Spark then shuffles each tree's bootstrap rows to their node, and tasks grow the *branches*, which
-stay a distributed table. Predicting shuffles rows to the branches in the same way.
+stay a distributed table. To predict, a shallow forest is broadcast whole; for a deep one, rows are
+shuffled to the branches in the same way.
 """
 
 import math
@@ -27,9 +28,12 @@ from areacast.operators.rows import small_table, union_all
 from areacast.operators.summaries import Batches, as_matrix, ship_package
 from areacast.runtime import scratch_folder
 
+# A forest is broadcast only if its settings allow no more nodes than this, which take 36 MB.
+BROADCAST_NODES = 1_000_000
+
 # The leaves of one trunk. It bounds what is broadcast: 1.2 MB per tree.
 MAX_TRUNK_LEAVES = 16_384
-TRUNK_BINS = 128
+TRUNK_BINS = 64
 TRUNK_ROWS_PER_TASK = 200_000
 
 # The work that makes a task worth starting, and the most it should get, in rows times trees.
@@ -43,6 +47,7 @@ _ROW = np.dtype(
     [("zip", "i8"), ("year", "i4"), ("est", "i8"), ("draws", "i1"), ("x", "f4", len(PREDICTORS))]
 )
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
+_LABEL_SCHEMA = "zip bigint, year int, est_true bigint"
 _PARCEL_SCHEMA = "tree bigint, node bigint, is_rows boolean, content binary"
 _PART_SCHEMA = "tree bigint, node bigint, nodes binary, gains array<double>"
 
@@ -71,8 +76,19 @@ class Forest:
     def predict(self, rows: DataFrame) -> DataFrame:
         """``zip``, ``year``, ``est_true`` and the trees' mean, ``est_pred``, for model rows."""
         depth = self.settings.max_depth
-        votes = self.votes(rows, [depth]).groupBy(*AREA_YEAR, "est_true")
-        return votes.agg(F.avg(f"depth_{depth}").alias("est_pred"))
+        if self.settings.trees * 2 ** (depth + 1) > BROADCAST_NODES:
+            votes = self.votes(rows, [depth]).groupBy(*AREA_YEAR, "est_true")
+            return votes.agg(F.avg(f"depth_{depth}").alias("est_pred"))
+        ship_package(rows.sparkSession)
+        whole = rows.sparkSession.sparkContext.broadcast(self._whole_trees())
+
+        def average(batches: Batches) -> Batches:
+            for block in map(_block, batches):
+                x = np.ascontiguousarray(block["x"])
+                votes = [nodes["value"][trees.descend(nodes, x, depth)] for nodes in whole.value]
+                yield pa.record_batch(_labels(block) | {"est_pred": np.mean(votes, axis=0)})
+
+        return rows.mapInArrow(average, f"{_LABEL_SCHEMA}, est_pred double")
 
     def votes(self, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
         """A row per model row and ``tree``; ``depth_<d>`` is the vote of the tree cut at d."""
@@ -102,7 +118,7 @@ class Forest:
                     branch = np.frombuffer(parcel["content"], trees.NODE)
 
         cuts = ", ".join(f"depth_{depth} double" for depth in depths)
-        schema = f"zip bigint, year int, est_true bigint, tree bigint, {cuts}"
+        schema = f"{_LABEL_SCHEMA}, tree bigint, {cuts}"
         leaf_kinds = np.concatenate([trunk["feature"] for trunk in self.trunks])
         parts = []
         if trees.LEAF in leaf_kinds:
@@ -139,6 +155,12 @@ class Forest:
         trunks = [np.frombuffer(nodes, trees.NODE) for _, nodes in saved]
         return cls(ForestSettings(**attributes), trunks, table.where(F.col("node") != _TRUNK))
 
+    def _whole_trees(self) -> list[np.ndarray]:
+        whole = list(self.trunks)
+        for tree, node, nodes in self.branches.select("tree", "node", "nodes").collect():
+            whole[tree] = trees.graft(whole[tree], node, np.frombuffer(nodes, trees.NODE))
+        return whole
+
     def _parts(self) -> DataFrame:
         trunks = (_part(tree, _TRUNK, nodes).values() for tree, nodes in enumerate(self.trunks))
         table = small_table(self.branches.sparkSession, trunks, _PART_SCHEMA)
@@ -186,18 +208,20 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
 
 
 def _grow_trunks(rows: DataFrame, size: int, settings: ForestSettings) -> list[np.ndarray]:
-    """Spark ML's trees as node arrays. A leaf that is still too large for a task stays a leaf."""
+    """The tops of the trees, grown by Spark ML on all rows and read from its saved model."""
     spark = rows.sparkSession
     # Spark ML draws by partition and position, so both must follow from the train rows alone.
     laid_out = rows.repartition(max(size // TRUNK_ROWS_PER_TASK, 4), *AREA_YEAR)
     ordered = laid_out.sortWithinPartitions(*AREA_YEAR)
     floats = ordered.selectExpr(TARGET, *(f"float({name}) AS {name}" for name in PREDICTORS))
+    # The best splits cut off the few largest areas, so one side may be far smaller than a branch.
+    smallest_side = max(settings.branch_rows // 16, math.ceil(size / MAX_TRUNK_LEAVES))
     learner = RandomForestRegressor(
         labelCol=TARGET,
         numTrees=settings.trees,
         maxDepth=min(settings.max_depth, 30),
         maxBins=TRUNK_BINS,
-        minInstancesPerNode=max(settings.branch_rows // 4, math.ceil(size / MAX_TRUNK_LEAVES)),
+        minInstancesPerNode=smallest_side,
         featureSubsetStrategy="all",
         seed=settings.seed,
     )
@@ -209,23 +233,33 @@ def _grow_trunks(rows: DataFrame, size: int, settings: ForestSettings) -> list[n
     table = saved.selectExpr(
         "treeID",
         "id",
-        f"if(leftChild >= 0, split.featureIndex, "
-        f"if(rawCount <= {settings.branch_rows}, {_GOES_ON}, {trees.LEAF})) AS feature",
+        "rawCount AS rows",
+        "split.featureIndex AS feature",
         "leftChild AS left",
         "rightChild AS right",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "prediction AS value",
-        "greatest(gain, 0D) * rawCount AS gain",
+        "gain * rawCount AS gain",
     ).toPandas()
-    trunks = []
-    for _, listed in table.assign(depth=0).sort_values("id").groupby("treeID"):
-        nodes = listed[list(trees.NODE.names)].to_records(index=False).astype(trees.NODE)
-        for parent in np.flatnonzero(nodes["feature"] >= 0):
-            children = [nodes["left"][parent], nodes["right"][parent]]
-            nodes["depth"][children] = nodes["depth"][parent] + 1
-        nodes["feature"][nodes["depth"] == settings.max_depth] = trees.LEAF
-        trunks.append(np.frombuffer(nodes.tobytes(), trees.NODE))
-    return trunks
+    return [_as_trunk(listed, settings) for _, listed in table.sort_values("id").groupby("treeID")]
+
+
+def _as_trunk(listed: pd.DataFrame, settings: ForestSettings) -> np.ndarray:
+    """A Spark ML tree cut back to the first nodes that fit a task. A larger leaf stays a leaf."""
+    nodes = np.zeros(len(listed), trees.NODE)
+    for name in listed.columns.intersection(trees.NODE.names):
+        nodes[name] = listed[name]
+    nodes["feature"][listed["rows"] <= settings.branch_rows] = _GOES_ON
+
+    reached, level, depth = np.zeros(len(nodes), bool), np.array([0]), 0
+    while len(level):
+        reached[level], nodes["depth"][level] = True, depth
+        parents = nodes[level[nodes["feature"][level] >= 0]]
+        level, depth = np.append(parents["left"], parents["right"]), depth + 1
+    nodes["feature"][nodes["depth"] == settings.max_depth] = trees.LEAF
+    new_place = np.cumsum(reached) - 1
+    nodes["left"], nodes["right"] = new_place[nodes["left"]], new_place[nodes["right"]]
+    return nodes[reached]
 
 
 def _block(batch: pa.RecordBatch) -> np.ndarray:
@@ -236,6 +270,10 @@ def _block(batch: pa.RecordBatch) -> np.ndarray:
     return block
 
 
+def _labels(block: np.ndarray) -> dict[str, np.ndarray]:
+    return {"zip": block["zip"], "year": block["year"], "est_true": block["est"]}
+
+
 def _route(trunk: np.ndarray, block: np.ndarray, going_on: bool) -> tuple[np.ndarray, np.ndarray]:
     """The rows that go on into a branch, or those that don't, ordered by leaf; and their leaves."""
     leaves = trees.descend(trunk, block["x"], trunk["depth"].max())
@@ -289,8 +327,7 @@ def _ballots(
     for depth in depths:
         nodes = branch if branch is not None and branch["depth"][0] < depth else trunk
         votes[f"depth_{depth}"] = nodes["value"][trees.descend(nodes, block["x"], depth)]
-    keys = {"zip": block["zip"], "year": block["year"], "est_true": block["est"]}
-    return pa.record_batch(keys | {"tree": np.full(len(block), tree)} | votes)
+    return pa.record_batch(_labels(block) | {"tree": np.full(len(block), tree)} | votes)
 
 
 def _part(tree: int, node: int, nodes: np.ndarray) -> dict:

@@ -21,14 +21,18 @@ from areacast.runtime import checkpoint
 
 SEED = 42
 MAX_EPOCHS = 50
-LEARNING_RATE_DECAY = 0.6
 
 # Training ends at the fourth epoch that moves the train RMSE by under 0.1 establishments.
 SETTLED_CHANGE = 0.1
 SETTLED_EPOCHS = 4
 
 # A mini-batch is a twelfth of the rows at hand, within these limits.
-_STEPS_AT_LEAST, _SMALLEST_BATCH, _LARGEST_BATCH = 12, 16, 256
+_STEPS_WANTED, _SMALLEST_BATCH, _LARGEST_BATCH = 12, 4, 64
+
+# The learning rate falls with the steps taken, but from epoch to epoch within these factors.
+_DECAY_PER_STEP, _FASTEST_DECAY, _SLOWEST_DECAY = 0.96, 0.35, 0.85
+
+_WINDOWS_PER_PREDICTION = 256
 
 
 class Trained(NamedTuple):
@@ -68,10 +72,9 @@ def train(
 
     def run(epoch: int, weights: np.ndarray) -> _Pass | None:
         shared = sharded.sparkSession.sparkContext.broadcast(weights)
-        rate = learning_rate * LEARNING_RATE_DECAY**epoch
 
         def describe(batches: Batches) -> Iterator[tuple[int, _Pass]]:
-            result = _train_shard(batches, network, shared, rate, epoch, to_establishments)
+            result = _train_shard(batches, network, shared, learning_rate, epoch, to_establishments)
             if result.labels:
                 yield epoch, result
 
@@ -113,7 +116,7 @@ def as_tensor(windows: pa.Array) -> np.ndarray:
 
 def predict(network: Network, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The network's target output per window and year, computed in pieces that fit the cache."""
-    pieces = np.array_split(inputs, math.ceil(len(inputs) / _LARGEST_BATCH))
+    pieces = np.array_split(inputs, math.ceil(len(inputs) / _WINDOWS_PER_PREDICTION))
     return np.vstack([network.predict(weights, piece)[:, :, 0] for piece in pieces]).astype(float)
 
 
@@ -121,33 +124,36 @@ def _train_shard(
     batches: Batches,
     network: Network,
     start: Broadcast,
-    rate: float,
+    learning_rate: float,
     epoch: int,
     to_establishments: Callable[[np.ndarray], np.ndarray],
 ) -> _Pass:
     rng = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-    adam = _Adam(start.value, rate * network.scales())
+    adam = _Adam(start.value)
     count, squared_error = 0, 0.0
     for batch in batches:
         inputs, labels = as_tensor(batch["inputs"]), as_tensor(batch["labels"])
         truth = to_establishments(labels[:, :, 0].astype(float))
         errors = to_establishments(predict(network, start.value, inputs)) - truth
         count, squared_error = count + errors.size, squared_error + float(np.square(errors).sum())
-        size = np.clip(len(inputs) // _STEPS_AT_LEAST, _SMALLEST_BATCH, _LARGEST_BATCH)
-        for picked in np.array_split(rng.permutation(len(inputs)), math.ceil(len(inputs) / size)):
-            adam.step(network.gradient(adam.weights, inputs[picked], labels[picked]))
+        size = np.clip(len(inputs) // _STEPS_WANTED, _SMALLEST_BATCH, _LARGEST_BATCH)
+        steps = math.ceil(len(inputs) / size)
+        decay = min(max(_DECAY_PER_STEP ** (adam.steps + steps), _FASTEST_DECAY), _SLOWEST_DECAY)
+        rates = network.scales() * (learning_rate * decay**epoch)
+        for picked in np.array_split(rng.permutation(len(inputs)), steps):
+            adam.step(network.gradient(adam.weights, inputs[picked], labels[picked]), rates)
     return _Pass(count, squared_error, adam.weights * count)
 
 
 class _Adam:
     """The optimizer of Kingma and Ba (2015), with a step size per weight."""
 
-    def __init__(self, weights: np.ndarray, rates: np.ndarray):
-        self.weights, self._rates, self._steps = weights.copy(), rates, 0
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.steps = weights.copy(), 0
         self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean += (gradient - self._mean) * (0.1 / (1 - 0.9**self._steps))
-        self._square += (np.square(gradient) - self._square) * (0.01 / (1 - 0.99**self._steps))
-        self.weights -= self._rates * self._mean / (np.sqrt(self._square) + 1e-7)
+    def step(self, gradient: np.ndarray, rates: np.ndarray) -> None:
+        self.steps += 1
+        self._mean += (gradient - self._mean) * (0.1 / (1 - 0.9**self.steps))
+        self._square += (np.square(gradient) - self._square) * (0.01 / (1 - 0.99**self.steps))
+        self.weights -= rates * self._mean / (np.sqrt(self._square) + 1e-7)

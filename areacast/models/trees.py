@@ -85,6 +85,16 @@ def descend(nodes: np.ndarray, x: np.ndarray, max_depth: int) -> np.ndarray:
     return at
 
 
+def graft(nodes: np.ndarray, leaf: int, branch: np.ndarray) -> np.ndarray:
+    """The tree with ``branch`` in place of one of its leaves."""
+    moved = branch.copy()
+    moved["left"] += len(nodes) - 1
+    moved["right"] += len(nodes) - 1
+    grown = np.concatenate([nodes, moved[1:]])
+    grown[leaf] = moved[0]
+    return grown
+
+
 def gain_by_feature(nodes: np.ndarray, features: int) -> np.ndarray:
     """How much squared error the splits on each feature remove."""
     splits = nodes[nodes["feature"] >= 0]

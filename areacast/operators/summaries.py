@@ -7,6 +7,7 @@ import io
 import math
 import pickle
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from importlib.resources import files
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areacast.runtime import scratch_folder
+from areacast.runtime import shared_folder
 from areacast.sources.filesystem import FileSystem
 
 Summary = TypeVar("Summary")
@@ -88,7 +89,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for name, source in _sources(files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        path = f"{scratch_folder(spark)}/{_PACKAGE}-tasks.zip"
+        path = f"{shared_folder(spark)}/{_PACKAGE}-{uuid.uuid4().hex}.zip"
         FileSystem(spark, path).create(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)

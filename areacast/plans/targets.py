@@ -27,14 +27,9 @@ OUTPUTS = {
 STAGES = tuple(OUTPUTS)
 TARGETS = (*STAGES, "all", "clean")
 
-_SIDE_TABLES = (
-    DETAIL_QUARANTINE,
-    totals_files.QUARANTINE,
-    features.UNBALANCED,
-    models.YEARLY_TOTALS,
-    forecast.MAP_FEED,
-    forecast.REGION_OUTLOOK,
-)
+_OUTPUT_TABLES = [table for stage in OUTPUTS.values() for held in stage.values() for table in held]
+_CHART_TABLES = [models.YEARLY_TOTALS, forecast.MAP_FEED, forecast.REGION_OUTLOOK]
+_SIDE_TABLES = [DETAIL_QUARANTINE, totals_files.QUARANTINE, features.UNBALANCED]
 
 
 def run_targets(
@@ -78,10 +73,9 @@ def run_targets(
 
 def own_tables(workspace: Workspace) -> list[str]:
     """Every table and model that the stages write. Anything else in the folder is left alone."""
-    outputs = [table for stage in OUTPUTS.values() for tables in stage.values() for table in tables]
     model_folders = (f"models/{name}" for name in (*models.SAVED_MODELS, FEEDBACK.name))
     saved_models = [table for folder in model_folders for table in workspace.names_under(folder)]
-    return [*map(_receipt, STAGES), *outputs, *_SIDE_TABLES, *saved_models]
+    return [*map(_receipt, STAGES), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES, *saved_models]
 
 
 def count_outputs(workspace: Workspace) -> DataFrame:
@@ -97,5 +91,11 @@ def count_outputs(workspace: Workspace) -> DataFrame:
     return counts.groupBy("target", "output").agg(F.sum("n").alias("row_count"))
 
 
+def export_csv(workspace: Workspace, folder: str) -> None:
+    """Copy every stored output to ``<folder>/<table>`` as CSV. Existing copies are not replaced."""
+    for table in filter(workspace.has, [*_OUTPUT_TABLES, *_CHART_TABLES]):
+        workspace.read(table).write.csv(f"{folder}/{table}", header=True, escape='"')
+
+
 def _receipt(stage: str) -> str:
     return f"finished/{stage}"

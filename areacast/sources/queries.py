@@ -8,8 +8,13 @@ from areacast.sources.tables import read_table
 from areacast.sources.workspace import Workspace
 
 
-def region_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The areas and years that the loads keep, and the regions that list each."""
+def region_scope(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
+    """The areas and years that the loads keep, and the regions that list each.
+
+    With ``json_path``, that document is the configuration instead of the ``region_configs`` table.
+    """
+    if json_path:
+        return Regions.from_json(spark, json_path).scope()
     return Regions.from_table(spark, data_dir).scope()
 
 

@@ -11,8 +11,9 @@ from areacast.sources.tables import RAW_SCHEMAS, read_table
 # At most this many (zip, year) pairs are broadcast, about 60 MB as a hash table.
 BROADCAST_PAIRS = 1_000_000
 
-# Beyond that, the rows of one area and year are joined in blocks of this many row ids.
-ROW_IDS_PER_BLOCK = 65_536
+# Beyond that, the rows of one area and year are joined in blocks of neighbouring row ids.
+ROW_IDS_PER_BLOCK = 4_096
+BLOCKS_PER_AREA_YEAR = 65_536
 
 
 class Regions:
@@ -87,7 +88,8 @@ class Regions:
             listed = F.broadcast(_with_years(self._areas()).select(*AREA_YEAR))
             return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
         block_key = [*AREA_YEAR, "block"]
-        blocked = rows.withColumn("block", F.expr(f"row_id DIV {ROW_IDS_PER_BLOCK}"))
+        block = f"pmod(row_id DIV {ROW_IDS_PER_BLOCK}, {BLOCKS_PER_AREA_YEAR}) AS block"
+        blocked = rows.selectExpr("*", block)
         listed = self.keep(blocked.select(block_key).distinct())
         return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
 

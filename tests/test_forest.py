@@ -63,6 +63,13 @@ def test_every_tree_votes_once_whether_it_ends_in_trunk_or_branch(small_rows):
     assert (leaves["depth_1"] == 2).all() and leaves["depth_3"].between(5, 8).all()
 
 
+def test_a_broadcast_forest_predicts_what_its_distributed_branches_do(small_rows):
+    forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
+    votes = forest.votes(small_rows, [WITH_TRUNKS.max_depth])
+    means = votes.groupBy("zip", "year", "est_true").avg(f"depth_{WITH_TRUNKS.max_depth}")
+    assert_same_rows(forest.predict(small_rows), means.collect())
+
+
 def test_the_forest_does_not_depend_on_how_rows_are_split(odd_rows, setting):
     settings = ForestSettings(trees=4)
     whole = fit_forest(odd_rows, settings).predict(odd_rows).collect()

@@ -108,7 +108,8 @@ def test_region_totals_sum_their_areas_paths(spark, odd_master, workspace):
     regions = made_up.regions(spark, ([0, 5, 5, 100, 105], [2012]), ([5], [2012]))
     found = roll_regions_by_network(odd_master, regions, workspace, 2012, 2020, [LONG])
     model = neural.trained(workspace, neural.FEEDBACK, odd_master, LONG)
-    paths = model.roll_forward(odd_master, 2012, 2020).toPandas().set_index("zip")["est"]
+    rolled = model.roll_forward(odd_master, 2012, 2020).collect()
+    paths = {area: np.array(est) for area, est in rolled}
 
     found = ordered(found, "region_id", "year")
     assert found["kind"].tolist() == (["actual"] * 3 + ["forecast"] * 6) * 2

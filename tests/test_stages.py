@@ -101,6 +101,20 @@ def test_resuming_redoes_the_stages_after_one_that_ran_again(copy, loader, monke
     assert ran == ["features", "models", "forecast"]
 
 
+def test_csv_copies_hold_the_stored_rows(spark, copy, tmp_path):
+    cli.main(["forecast", "--resume", "--workspace", copy.root, "--csv", f"{tmp_path}/csv"])
+    for table in (panel_table("change"), forecast.FORECAST_TABLES["arima"]):
+        stored = copy.read(table)
+        exported = spark.read.csv(f"{tmp_path}/csv/{table}", stored.schema, header=True)
+        assert_same_rows(exported, stored.collect(), tolerance=0)
+
+
+@pytest.mark.parametrize("words", [["plots"], ["data"], ["all", "--downloads", "manifest.json"]])
+def test_an_incomplete_command_line_is_refused(words):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments([*words, "--workspace", "anywhere"])
+
+
 def test_forecasting_without_a_model_says_what_to_do(copy):
     copy.clear(saving.model_table("lasso", SHORT))
     with pytest.raises(MissingOutputError, match="'lasso' model.*'models' target"):
