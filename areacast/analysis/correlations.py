@@ -67,8 +67,11 @@ class _PairMoments:
         drift = sums / np.maximum(count, 1)
 
         def extreme(pick: np.ufunc, start: float) -> np.ndarray:
-            beside = [pick.reduce(values, where=has[:, None], initial=start) for has in present.T]
-            return np.column_stack(beside)
+            overall = pick.reduce(values, initial=start)
+            beside = np.repeat(overall[:, None], len(overall), axis=1)
+            for with_gaps in np.flatnonzero(~present.all(axis=0)):
+                beside[:, with_gaps] = pick.reduce(values[present[:, with_gaps]], initial=start)
+            return beside
 
         return cls(
             count=count,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areacast.analysis import correlations, distributions, regional
 from areacast.cleaning.datasets import Loader
-from areacast.cleaning.totals import current_totals
+from areacast.cleaning.totals import current_totals, read_establishment_series
 from areacast.columns import BUSINESS_MEASURES, MEASURES, PANEL_NUMBERS, TARGET
+from areacast.models.autoregression import pairs_by_region, year_pairs
 from areacast.panel.master import master_panel, read_master_panel
+from areacast.sources.regions import Regions
 from areacast.sources.tables import read_table
 
 
@@ -29,6 +31,12 @@ def region_sector_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.sector_growth(loader.clean("industry_detail"), loader.regions)
 
 
+def region_net_births(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's net establishment births by year, over the areas counted in both years."""
+    pairs = year_pairs(read_establishment_series(spark, data_dir))
+    return regional.net_births(pairs_by_region(pairs, Regions.from_table(spark, data_dir)))
+
+
 def area_map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean establishments, employment and payrolls, ready for a map."""
     totals = current_totals(read_table(spark, data_dir, "business_totals"), BUSINESS_MEASURES)

@@ -34,18 +34,28 @@ def extend_panel(
     )
     # Rates join the one row that a region has before its areas are listed, so no region is hot.
     members = Regions(regions.configs.join(rates, "region_id", "left")).area_years("rates")
+    rated = members.withColumn("unemployment_rate", F.try_element_at("rates", "year"))
+    figures = ["est", "total_population", "total_households", "unemployment_rate"]
     return (
-        master.select(*AREA_YEAR, "est", "total_population")
-        .join(households.hint("merge"), AREA_YEAR, "left")
-        .join(members, AREA_YEAR)
-        .select(
-            "region_id",
-            *AREA_YEAR,
-            "est",
-            "total_population",
-            "total_households",
-            F.try_element_at("rates", "year").alias("unemployment_rate"),
-        )
+        master.join(households.hint("merge"), AREA_YEAR, "left")
+        .join(rated, AREA_YEAR)
+        .select("region_id", *AREA_YEAR, *figures)
+    )
+
+
+def net_births(pairs: DataFrame) -> DataFrame:
+    """Each region's yearly change of establishments, split into what areas gained and lost.
+
+    ``pairs`` has ``region_id``, ``year`` and an area's ``change`` since the calendar year before.
+    """
+    change = F.col("change").cast("bigint")
+    return pairs.groupBy("region_id", "year").agg(
+        F.count("*").alias("areas"),
+        F.count_if(change > 0).alias("growing_areas"),
+        F.count_if(change < 0).alias("shrinking_areas"),
+        F.sum(F.greatest(change, F.lit(0))).alias("gained"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("lost"),
+        F.sum(change).alias("net_births"),
     )
 
 

@@ -65,6 +65,20 @@ def beside_truth(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     return forecasts.join(series.selectExpr(*AREA_YEAR, "est AS est_true"), AREA_YEAR, "left")
 
 
+def score_by_year(compared: DataFrame) -> DataFrame:
+    """The error of ``beside_truth`` rows by scenario and year, and that of expecting no change."""
+    return (
+        compared.where("est_true IS NOT NULL")
+        .groupBy("scenario", "year")
+        .agg(
+            F.count("*").alias("areas"),
+            F.expr("sqrt(avg(pow(est_pred - est_true, 2))) AS rmse"),
+            F.expr("avg(est_pred - est_true) AS bias"),
+            F.expr("sqrt(avg(pow(last_est - est_true, 2))) AS baseline_rmse"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class ArimaModels:
     """The fitted models of all areas for one cutoff, and the year through which they forecast."""

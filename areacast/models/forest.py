@@ -9,62 +9,35 @@ shuffled to the branches in the same way.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
 from areacast.models import trees
+from areacast.models.parcels import PARCEL_SCHEMA, ROW, as_block, by_branch, pack, route
+from areacast.models.trunks import GOES_ON, ForestSettings, count_leaves, grow_trunks
 from areacast.operators.rows import small_table, union_all
-from areacast.operators.summaries import Batches, as_matrix, ship_package
-from areacast.runtime import scratch_folder
+from areacast.operators.summaries import Batches, ship_package
 
 # A forest is broadcast only if its settings allow no more nodes than this, which take 36 MB.
 BROADCAST_NODES = 1_000_000
 
-# The leaves of one trunk. It bounds what is broadcast: 1.2 MB per tree.
-MAX_TRUNK_LEAVES = 16_384
-TRUNK_BINS = 64
-TRUNK_ROWS_PER_TASK = 200_000
-
-# The work that makes a task worth starting, and the most it should get, in rows times trees.
-_LEAST_PER_TASK, _MOST_PER_TASK = 10_000, 1_000_000
+DEFAULT_FOREST = ForestSettings()
 
-# Stands for the feature of a trunk leaf in which a branch takes over.
-_GOES_ON = -2
+# The node under which a saved forest lists a trunk.
 _TRUNK = -1
 
-_ROW = np.dtype(
-    [("zip", "i8"), ("year", "i4"), ("est", "i8"), ("draws", "i1"), ("x", "f4", len(PREDICTORS))]
-)
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
 _LABEL_SCHEMA = "zip bigint, year int, est_true bigint"
-_PARCEL_SCHEMA = "tree bigint, node bigint, is_rows boolean, content binary"
 _PART_SCHEMA = "tree bigint, node bigint, nodes binary, gains array<double>"
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Every split may use every feature. ``branch_rows`` is the most that one task holds."""
-
-    trees: int = 50
-    max_depth: int = 10
-    seed: int = 42
-    branch_rows: int = 32_768
-
-
-DEFAULT_FOREST = ForestSettings()
-
-
 @dataclass(frozen=True)
 class Forest:
     """Each tree's trunk, and a table with a row for each branch."""
@@ -83,7 +56,7 @@ class Forest:
         whole = rows.sparkSession.sparkContext.broadcast(self._whole_trees())
 
         def average(batches: Batches) -> Batches:
-            for block in map(_block, batches):
+            for block in map(as_block, batches):
                 x = np.ascontiguousarray(block["x"])
                 votes = [nodes["value"][trees.descend(nodes, x, depth)] for nodes in whole.value]
                 yield pa.record_batch(_labels(block) | {"est_pred": np.mean(votes, axis=0)})
@@ -97,38 +70,37 @@ class Forest:
         trunks = spark.sparkContext.broadcast(self.trunks)
 
         def arrivals(batches: Batches, going_on: bool) -> Iterator[tuple]:
-            for block in map(_block, batches):
+            for block in map(as_block, batches):
                 for tree, trunk in enumerate(trunks.value):
-                    yield tree, *_route(trunk, block, going_on)
+                    yield tree, *route(trunk, block, going_on)
 
         def vote_in_trunks(batches: Batches) -> Batches:
             for tree, block, _ in arrivals(batches, going_on=False):
                 yield _ballots(tree, block, depths, trunks.value[tree], None)
 
         def send_to_branches(batches: Batches) -> Batches:
-            return (_parcels(*arrival) for arrival in arrivals(batches, going_on=True))
+            return (pack(*arrival) for arrival in arrivals(batches, going_on=True))
 
         def vote_in_branch(tree: int, _: int, parcels: Iterator[dict]) -> Batches:
             branch = None
             for parcel in parcels:
                 if parcel["is_rows"]:
-                    block = np.frombuffer(parcel["content"], _ROW)
+                    block = np.frombuffer(parcel["content"], ROW)
                     yield _ballots(tree, block, depths, trunks.value[tree], branch)
                 else:
                     branch = np.frombuffer(parcel["content"], trees.NODE)
 
         cuts = ", ".join(f"depth_{depth} double" for depth in depths)
         schema = f"{_LABEL_SCHEMA}, tree bigint, {cuts}"
-        leaf_kinds = np.concatenate([trunk["feature"] for trunk in self.trunks])
         parts = []
-        if trees.LEAF in leaf_kinds:
+        if count_leaves(self.trunks, trees.LEAF):
             parts.append(rows.mapInArrow(vote_in_trunks, schema))
-        if _GOES_ON in leaf_kinds:
+        if count_leaves(self.trunks, GOES_ON):
             branches = self.branches.selectExpr("tree", "node", "false", "nodes")
-            parcels = rows.mapInArrow(send_to_branches, _PARCEL_SCHEMA).union(branches)
+            parcels = rows.mapInArrow(send_to_branches, PARCEL_SCHEMA).union(branches)
             # Following a row through a tree is a tenth of the work of learning from it.
-            work = rows.count() * self.settings.trees // 10
-            parts.append(_by_branch(parcels, work, vote_in_branch, schema))
+            work = rows.count() // 10
+            parts.append(by_branch(parcels, self.trunks, work, vote_in_branch, schema))
         return union_all(parts)
 
     def importances(self) -> DataFrame:
@@ -176,25 +148,22 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
     size, mean = rows.agg(F.count("*"), F.avg(TARGET)).first()
     if size == 0:
         return None
-    if size > settings.branch_rows:
-        trunks = _grow_trunks(rows, size, settings)
-    else:
-        root = trees.leaves(np.array([mean]), depth=0)
-        root["feature"] = _GOES_ON
-        trunks = [root] * settings.trees
+    trunks = grow_trunks(rows, size, mean, settings)
+    if not count_leaves(trunks, GOES_ON):
+        return Forest(settings, trunks, small_table(spark, [], _PART_SCHEMA))
     ship_package(spark)
     shared_trunks = spark.sparkContext.broadcast(trunks)
 
     def bootstrap(batches: Batches) -> Batches:
         for batch in batches:
-            block, keys = _block(batch), batch["key"].to_numpy().view(np.uint64)
+            block, keys = as_block(batch), batch["key"].to_numpy().view(np.uint64)
             for tree, trunk in enumerate(shared_trunks.value):
                 chance = pd.util.hash_array(keys + np.uint64(tree)) / 2.0**64
                 block["draws"] = np.searchsorted(_POISSON_CDF, chance)
-                yield _parcels(tree, *_route(trunk, block.compress(block["draws"]), going_on=True))
+                yield pack(tree, *route(trunk, block.compress(block["draws"]), going_on=True))
 
     def grow_branch(tree: int, node: int, parcels: Iterator[dict]) -> Batches:
-        block = np.frombuffer(b"".join(parcel["content"] for parcel in parcels), _ROW)
+        block = np.frombuffer(b"".join(parcel["content"] for parcel in parcels), ROW)
         block = block.take(np.lexsort([block["year"], block["zip"]]))
         labels, draws = block["est"].astype(float), block["draws"].astype(float)
         depth = int(shared_trunks.value[tree]["depth"][node])
@@ -202,119 +171,14 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
         yield pa.RecordBatch.from_pylist([_part(tree, node, nodes)])
 
     keyed = rows.withColumn("key", F.xxhash64(*AREA_YEAR, F.lit(settings.seed)))
-    parcels = keyed.mapInArrow(bootstrap, _PARCEL_SCHEMA)
-    branches = _by_branch(parcels, size * settings.trees, grow_branch, _PART_SCHEMA)
-    return Forest(settings, trunks, branches)
-
-
-def _grow_trunks(rows: DataFrame, size: int, settings: ForestSettings) -> list[np.ndarray]:
-    """The tops of the trees, grown by Spark ML on all rows and read from its saved model."""
-    spark = rows.sparkSession
-    # Spark ML draws by partition and position, so both must follow from the train rows alone.
-    laid_out = rows.repartition(max(size // TRUNK_ROWS_PER_TASK, 4), *AREA_YEAR)
-    ordered = laid_out.sortWithinPartitions(*AREA_YEAR)
-    floats = ordered.selectExpr(TARGET, *(f"float({name}) AS {name}" for name in PREDICTORS))
-    # The best splits cut off the few largest areas, so one side may be far smaller than a branch.
-    smallest_side = max(settings.branch_rows // 16, math.ceil(size / MAX_TRUNK_LEAVES))
-    learner = RandomForestRegressor(
-        labelCol=TARGET,
-        numTrees=settings.trees,
-        maxDepth=min(settings.max_depth, 30),
-        maxBins=TRUNK_BINS,
-        minInstancesPerNode=smallest_side,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    )
-    folder = scratch_folder(spark)
-    assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features")
-    learner.fit(assembler.transform(floats)).save(folder)
-
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    table = saved.selectExpr(
-        "treeID",
-        "id",
-        "rawCount AS rows",
-        "split.featureIndex AS feature",
-        "leftChild AS left",
-        "rightChild AS right",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "prediction AS value",
-        "gain * rawCount AS gain",
-    ).toPandas()
-    return [_as_trunk(listed, settings) for _, listed in table.sort_values("id").groupby("treeID")]
-
-
-def _as_trunk(listed: pd.DataFrame, settings: ForestSettings) -> np.ndarray:
-    """A Spark ML tree cut back to the first nodes that fit a task. A larger leaf stays a leaf."""
-    nodes = np.zeros(len(listed), trees.NODE)
-    for name in listed.columns.intersection(trees.NODE.names):
-        nodes[name] = listed[name]
-    nodes["feature"][listed["rows"] <= settings.branch_rows] = _GOES_ON
-
-    reached, level, depth = np.zeros(len(nodes), bool), np.array([0]), 0
-    while len(level):
-        reached[level], nodes["depth"][level] = True, depth
-        parents = nodes[level[nodes["feature"][level] >= 0]]
-        level, depth = np.append(parents["left"], parents["right"]), depth + 1
-    nodes["feature"][nodes["depth"] == settings.max_depth] = trees.LEAF
-    new_place = np.cumsum(reached) - 1
-    nodes["left"], nodes["right"] = new_place[nodes["left"]], new_place[nodes["right"]]
-    return nodes[reached]
-
-
-def _block(batch: pa.RecordBatch) -> np.ndarray:
-    block = np.zeros(len(batch), _ROW)
-    for name in (*AREA_YEAR, TARGET):
-        block[name] = batch[name].to_numpy()
-    block["x"] = as_matrix(batch, PREDICTORS, np.float32)
-    return block
+    parcels = keyed.mapInArrow(bootstrap, PARCEL_SCHEMA)
+    return Forest(settings, trunks, by_branch(parcels, trunks, size, grow_branch, _PART_SCHEMA))
 
 
 def _labels(block: np.ndarray) -> dict[str, np.ndarray]:
     return {"zip": block["zip"], "year": block["year"], "est_true": block["est"]}
 
 
-def _route(trunk: np.ndarray, block: np.ndarray, going_on: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that go on into a branch, or those that don't, ordered by leaf; and their leaves."""
-    leaves = trees.descend(trunk, block["x"], trunk["depth"].max())
-    wanted = np.flatnonzero((trunk["feature"][leaves] == _GOES_ON) == going_on)
-    wanted = wanted[np.argsort(leaves[wanted], kind="stable")]
-    return block.take(wanted), leaves[wanted]
-
-
-def _parcels(tree: int, block: np.ndarray, leaves: np.ndarray) -> pa.RecordBatch:
-    """One binary value per leaf: far cheaper to shuffle than fifty copies of forty columns."""
-    nodes, starts, counts = np.unique(leaves, return_index=True, return_counts=True)
-    contents = [block[at : at + count].tobytes() for at, count in zip(starts, counts, strict=True)]
-    return pa.record_batch(
-        {
-            "tree": np.full(len(nodes), tree),
-            "node": nodes,
-            "is_rows": np.ones(len(nodes), bool),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
-
-
-def _by_branch(
-    parcels: DataFrame,
-    work: int,
-    handle: Callable[[int, int, Iterator[dict]], Batches],
-    schema: str,
-) -> DataFrame:
-    """Deal the branches out evenly and stream each one's parcels, nodes first, to ``handle``."""
-    cores = parcels.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, work // _LEAST_PER_TASK), work // _MOST_PER_TASK, 2)
-
-    def handle_all(batches: Batches) -> Batches:
-        stream = (parcel for batch in batches for parcel in batch.to_pylist())
-        for (tree, node), of_branch in groupby(stream, itemgetter("tree", "node")):
-            yield from handle(tree, node, of_branch)
-
-    dealt = parcels.repartitionById(tasks, F.expr(f"int(pmod(tree + hash(node), {tasks}))"))
-    return dealt.sortWithinPartitions("tree", "node", "is_rows").mapInArrow(handle_all, schema)
-
-
 def _ballots(
     tree: int,
     block: np.ndarray,

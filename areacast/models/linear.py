@@ -67,9 +67,11 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``zip``, ``year``, ``est_true`` and ``est_pred`` for model rows."""
-        matched = rows.join(self.effects, "zip", "inner" if self.known_areas_only else "left")
-        prediction = (self.shared_part() + F.coalesce("effect", F.lit(0.0))).alias("est_pred")
-        return matched.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), prediction)
+        narrow = rows.select(*AREA_YEAR, TARGET, self.shared_part().alias("shared"))
+        matched = narrow.join(self.effects, "zip", "inner" if self.known_areas_only else "left")
+        return matched.selectExpr(
+            *AREA_YEAR, f"{TARGET} AS est_true", "shared + coalesce(effect, 0D) AS est_pred"
+        )
 
     def standardized_slope(self, feature: str) -> float:
         """The slope in standard deviations of the target per standard deviation of the feature."""

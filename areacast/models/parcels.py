@@ -1,0 +1,79 @@
+"""Shuffling model rows to the branches of a forest, packed into one binary parcel per branch."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
+from areacast.models import trees
+from areacast.models.trunks import GOES_ON, count_leaves
+from areacast.operators.summaries import Batches, as_matrix
+
+# ``draws`` is how often a tree's bootstrap sample holds the row.
+ROW = np.dtype(
+    [("zip", "i8"), ("year", "i4"), ("est", "i8"), ("draws", "i1"), ("x", "f4", len(PREDICTORS))]
+)
+
+# The content of a parcel is rows, or else the nodes of the branch.
+PARCEL_SCHEMA = "tree bigint, node bigint, is_rows boolean, content binary"
+
+# The work that makes a task worth starting, and the most it should get, in rows times trees.
+_LEAST_PER_TASK, _MOST_PER_TASK = 10_000, 1_000_000
+
+
+def as_block(batch: pa.RecordBatch) -> np.ndarray:
+    """Model rows as an array of ``ROW``."""
+    block = np.zeros(len(batch), ROW)
+    for name in (*AREA_YEAR, TARGET):
+        block[name] = batch[name].to_numpy()
+    block["x"] = as_matrix(batch, PREDICTORS, np.float32)
+    return block
+
+
+def route(trunk: np.ndarray, block: np.ndarray, going_on: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that go on into a branch, or those that don't, ordered by leaf; and their leaves."""
+    leaves = trees.descend(trunk, block["x"], trunk["depth"].max())
+    wanted = np.flatnonzero((trunk["feature"][leaves] == GOES_ON) == going_on)
+    wanted = wanted[np.argsort(leaves[wanted], kind="stable")]
+    return block.take(wanted), leaves[wanted]
+
+
+def pack(tree: int, block: np.ndarray, leaves: np.ndarray) -> pa.RecordBatch:
+    """One binary value per leaf: far cheaper to shuffle than fifty copies of forty columns."""
+    nodes, starts, counts = np.unique(leaves, return_index=True, return_counts=True)
+    contents = [block[at : at + count].tobytes() for at, count in zip(starts, counts, strict=True)]
+    return pa.record_batch(
+        {
+            "tree": np.full(len(nodes), tree),
+            "node": nodes,
+            "is_rows": np.ones(len(nodes), bool),
+            "content": pa.array(contents, pa.binary()),
+        }
+    )
+
+
+def by_branch(
+    parcels: DataFrame,
+    trunks: Sequence[np.ndarray],
+    rows: int,
+    handle: Callable[[int, int, Iterator[dict]], Batches],
+    schema: str,
+) -> DataFrame:
+    """Deal the branches out evenly and stream each one's parcels, nodes first, to ``handle``."""
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    work = rows * len(trunks)
+    wanted = max(min(cores, work // _LEAST_PER_TASK), work // _MOST_PER_TASK, 2)
+    tasks = min(wanted, count_leaves(trunks, GOES_ON))
+
+    def handle_all(batches: Batches) -> Batches:
+        stream = (parcel for batch in batches for parcel in batch.to_pylist())
+        for (tree, node), of_branch in groupby(stream, itemgetter("tree", "node")):
+            yield from handle(tree, node, of_branch)
+
+    dealt = parcels.repartitionById(tasks, F.expr(f"int(pmod(tree + hash(node), {tasks}))"))
+    return dealt.sortWithinPartitions("tree", "node", "is_rows").mapInArrow(handle_all, schema)

@@ -171,11 +171,15 @@ def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's own ARIMA forecast for the holdout years, beside the truth."""
-    series = read_establishment_series(spark, data_dir)
-    compared = arima.beside_truth(arima.forecast(_saved_arima(series), LAST_YEAR), series)
+    compared = _arima_beside_truth(read_establishment_series(spark, data_dir))
     return compared.select("scenario", "zip", "year", "phi", "theta", "est_pred", "est_true")
 
 
+def arima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the areas' ARIMA models beat the no-change forecast in each holdout year."""
+    return arima.score_by_year(_arima_beside_truth(read_establishment_series(spark, data_dir)))
+
+
 def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's establishments from one LSTM trained on all areas' five-year windows."""
     return _network_forecast(spark, data_dir, neural.LSTM)
@@ -243,6 +247,10 @@ def _saved_arima(series: DataFrame) -> DataFrame:
     return Workspace.scratch(series.sparkSession).write(ARIMA_TABLE, parameters)
 
 
+def _arima_beside_truth(series: DataFrame) -> DataFrame:
+    return arima.beside_truth(arima.forecast(_saved_arima(series), LAST_YEAR), series)
+
+
 def _stack(spark: SparkSession, rows_of: Callable[[Scenario], DataFrame]) -> DataFrame:
     return union_all(concurrently(spark, rows_of, SCENARIOS).values())
 

@@ -1,0 +1,104 @@
+"""The tops of a forest's trees, down to the nodes whose rows fit one task."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
+from areacast.models import trees
+from areacast.runtime import scratch_folder
+
+# The leaves of one trunk. It bounds what is broadcast: 1.2 MB per tree.
+MAX_TRUNK_LEAVES = 16_384
+TRUNK_BINS = 64
+TRUNK_ROWS_PER_TASK = 200_000
+
+# Stands for the feature of a trunk leaf in which a branch takes over.
+GOES_ON = -2
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Every split may use every feature. ``branch_rows`` is the most that one task holds."""
+
+    trees: int = 50
+    max_depth: int = 10
+    seed: int = 42
+    branch_rows: int = 32_768
+
+
+def grow_trunks(
+    rows: DataFrame, size: int, mean: float, settings: ForestSettings
+) -> list[np.ndarray]:
+    """Each tree's trunk for ``size`` model rows whose target has that ``mean``."""
+    if size > settings.branch_rows:
+        return _grow_with_spark_ml(rows, size, settings)
+    root = trees.leaves(np.array([mean]), depth=0)
+    root["feature"] = GOES_ON
+    return [root] * settings.trees
+
+
+def count_leaves(trunks: Sequence[np.ndarray], kind: int) -> int:
+    """How many trunk leaves are ``GOES_ON`` or ``trees.LEAF``."""
+    return sum(int(np.count_nonzero(trunk["feature"] == kind)) for trunk in trunks)
+
+
+def _grow_with_spark_ml(rows: DataFrame, size: int, settings: ForestSettings) -> list[np.ndarray]:
+    """Trunks from all rows. Spark ML shows a tree's nodes only in its saved model."""
+    spark = rows.sparkSession
+    # Spark ML draws by partition and position, so both must follow from the train rows alone.
+    laid_out = rows.repartition(max(size // TRUNK_ROWS_PER_TASK, 4), *AREA_YEAR)
+    ordered = laid_out.sortWithinPartitions(*AREA_YEAR)
+    floats = ordered.selectExpr(TARGET, *(f"float({name}) AS {name}" for name in PREDICTORS))
+    # The best splits cut off the few largest areas, so one side may be far smaller than a branch.
+    smallest_side = max(settings.branch_rows // 16, math.ceil(size / MAX_TRUNK_LEAVES))
+    learner = RandomForestRegressor(
+        labelCol=TARGET,
+        numTrees=settings.trees,
+        maxDepth=min(settings.max_depth, 30),
+        maxBins=TRUNK_BINS,
+        minInstancesPerNode=smallest_side,
+        featureSubsetStrategy="all",
+        seed=settings.seed,
+    )
+    folder = scratch_folder(spark)
+    assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features")
+    learner.fit(assembler.transform(floats)).save(folder)
+
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    table = saved.selectExpr(
+        "treeID",
+        "id",
+        "rawCount AS rows",
+        "split.featureIndex AS feature",
+        "leftChild AS left",
+        "rightChild AS right",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "prediction AS value",
+        "gain * rawCount AS gain",
+    ).toPandas()
+    return [_as_trunk(listed, settings) for _, listed in table.sort_values("id").groupby("treeID")]
+
+
+def _as_trunk(listed: pd.DataFrame, settings: ForestSettings) -> np.ndarray:
+    """A Spark ML tree cut back to the first nodes that fit a task. A larger leaf stays a leaf."""
+    nodes = np.zeros(len(listed), trees.NODE)
+    for name in listed.columns.intersection(trees.NODE.names):
+        nodes[name] = listed[name]
+    nodes["feature"][listed["rows"] <= settings.branch_rows] = GOES_ON
+
+    reached, level, depth = np.zeros(len(nodes), bool), np.array([0]), 0
+    while len(level):
+        reached[level], nodes["depth"][level] = True, depth
+        parents = nodes[level[nodes["feature"][level] >= 0]]
+        level, depth = np.append(parents["left"], parents["right"]), depth + 1
+    nodes["feature"][nodes["depth"] == settings.max_depth] = trees.LEAF
+    new_place = np.cumsum(reached) - 1
+    nodes["left"], nodes["right"] = new_place[nodes["left"]], new_place[nodes["right"]]
+    return nodes[reached]

@@ -28,7 +28,8 @@ PANEL_DATASETS = (
 def join_datasets(dataset: Callable[[str], DataFrame]) -> DataFrame:
     """The area-years that all five processed datasets have, with the master panel's columns.
 
-    The inputs come out of aggregates on the join key, so merge joins need no further shuffle.
+    All five grow with the data, so none is broadcast. Freshly cleaned, they come out of aggregates
+    on the join key and need no further shuffle.
     """
     totals, detail, *demographics = map(dataset, PANEL_DATASETS)
     features = [business_mix(detail).drop("est"), *demographics]

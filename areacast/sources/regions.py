@@ -84,20 +84,30 @@ class Regions:
         Few enough pairs are broadcast. Otherwise each block of row ids is looked up once and joined
         by itself.
         """
-        if self._listings <= self.broadcast_pairs:
-            listed = F.broadcast(_with_years(self._areas()).select(*AREA_YEAR))
-            return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
+        if self.are_few:
+            return self.keep_early(rows)
         block_key = [*AREA_YEAR, "block"]
         block = f"pmod(row_id DIV {ROW_IDS_PER_BLOCK}, {BLOCKS_PER_AREA_YEAR}) AS block"
         blocked = rows.selectExpr("*", block)
         listed = self.keep(blocked.select(block_key).distinct())
         return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
 
+    def keep_early(self, rows: DataFrame) -> DataFrame:
+        """Before an aggregate: the listed rows if finding them takes no shuffle, else all rows."""
+        if not self.are_few:
+            return rows
+        listed = F.broadcast(_with_years(self._areas()).select(*AREA_YEAR))
+        return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
+
+    def keep_late(self, rows: DataFrame) -> DataFrame:
+        """After the aggregate: whatever ``keep_early`` has left to do."""
+        return rows if self.are_few else self.keep(rows)
+
     @cached_property
-    def _listings(self) -> int:
-        """An upper bound on the listed (zip, year) pairs, from the lengths of the lists."""
+    def are_few(self) -> bool:
+        """Whether the listed pairs, bounded by the lengths of the lists, may be broadcast."""
         pairs = F.expr("sum(bigint(size(zip_codes)) * size(years))")
-        return self.configs.agg(pairs).first()[0] or 0
+        return (self.configs.agg(pairs).first()[0] or 0) <= self.broadcast_pairs
 
     def _areas(self, *carried: str) -> DataFrame:
         listed = self.configs.selectExpr(

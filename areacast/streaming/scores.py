@@ -51,7 +51,8 @@ def keep_scores_current(
     forecasts = workspace.read(FORECASTS)
 
     def rescore(releases: DataFrame) -> None:
-        workspace.upsert(TRUTHS, newest_with_stored(releases, workspace, TRUTHS), AREA_YEAR)
+        newest = newest_with_stored(releases, workspace, TRUTHS)
+        workspace.upsert(TRUTHS, newest.where("is_new").drop("is_new"), AREA_YEAR)
         touched = (
             forecasts.join(releases.select(AREA_YEAR).distinct(), AREA_YEAR, "left_semi")
             .select(*_REGION_YEAR, "parts")

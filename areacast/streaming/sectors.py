@@ -21,11 +21,11 @@ def keep_sectors_current(
 ) -> StreamingQuery:
     """Upsert the rows, sectors, establishments and leading sector of each listed area-year."""
     rows = parse_sector_rows(raw_detail).selectExpr(
-        "row_id", *AREA_YEAR, "int(naics) AS sector", "coalesce(est, 0) AS est"
+        "row_id", *AREA_YEAR, "sector", "coalesce(est, 0) AS est"
     )
     sums = ", ".join(f"sum(if(sector = {code}, est, NULL))" for code in range(_SECTOR_CODES))
     running = (
-        each_row_once(rows)
+        each_row_once(regions.keep_early(rows))
         .groupBy(*AREA_YEAR)
         .agg(
             F.count("*").alias("row_count"),
@@ -35,7 +35,7 @@ def keep_sectors_current(
     )
 
     def store(changed: DataFrame) -> None:
-        totals = regions.keep(changed).selectExpr(
+        totals = regions.keep_late(changed).selectExpr(
             *AREA_YEAR,
             "row_count",
             "bigint(size(array_compact(sums))) AS sectors",

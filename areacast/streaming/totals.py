@@ -28,14 +28,14 @@ def keep_totals_current(
     release = F.struct("row_id", "released_at", *BUSINESS_MEASURES)
     newest = F.max_by(release, F.struct(*RELEASE_ORDER))
     current = (
-        each_row_once(parse_totals(raw_totals, BUSINESS_MEASURES))
+        each_row_once(regions.keep_early(parse_totals(raw_totals, BUSINESS_MEASURES)))
         .groupBy(*AREA_YEAR)
         .agg(newest.alias("newest"), F.count("*").alias("versions"))
         .select(*AREA_YEAR, "newest.*", "versions")
     )
 
     def store(changed: DataFrame) -> None:
-        workspace.upsert(CURRENT_TOTALS, regions.keep(changed), AREA_YEAR)
+        workspace.upsert(CURRENT_TOTALS, regions.keep_late(changed), AREA_YEAR)
 
     return for_each_batch(current, store, workspace, CURRENT_TOTALS, every)
 
@@ -50,10 +50,13 @@ def keep_changes_current(
 
     def revise(releases: DataFrame) -> None:
         newest = newest_with_stored(releases, workspace, YEARLY_CHANGES, key=["zip"])
-        lags = {"lag_year": F.lag("year"), "est_lag_1": F.lag("est")}
-        lagged = newest.withColumns({name: lag.over(area_timeline()) for name, lag in lags.items()})
-        changes = lagged.withColumn("change_in_est", F.col("est") - F.col("est_lag_1"))
-        workspace.upsert(YEARLY_CHANGES, changes, AREA_YEAR)
+        lags = {"lag_year": "year", "est_lag_1": "est", "follows_new": "is_new"}
+        changes = (
+            newest.withColumns({name: F.lag(of).over(area_timeline()) for name, of in lags.items()})
+            .where("is_new OR follows_new")
+            .withColumn("change_in_est", F.col("est") - F.col("est_lag_1"))
+        )
+        workspace.upsert(YEARLY_CHANGES, changes.drop("is_new", "follows_new"), AREA_YEAR)
 
     parsed = parse_totals(raw_totals, ["est"])
     return for_each_batch(parsed, revise, workspace, YEARLY_CHANGES, every)
@@ -67,9 +70,13 @@ def yearly_changes(workspace: Workspace) -> DataFrame:
 def newest_with_stored(
     releases: DataFrame, workspace: Workspace, table: str, key: Sequence[str] = AREA_YEAR
 ) -> DataFrame:
-    """Per area and year, the newest of the releases and of the stored rows sharing their key."""
+    """Per area and year, the newest of the releases and of the stored rows sharing their key.
+
+    ``is_new`` marks the rows that come from the releases.
+    """
+    candidates = releases.withColumn("is_new", F.lit(True))
     if workspace.has(table):
         wanted = releases.select(*key).distinct()
         stored = workspace.read(table).join(wanted, list(key), "left_semi")
-        releases = releases.union(stored.select(releases.columns))
-    return latest(releases, AREA_YEAR, RELEASE_ORDER)
+        candidates = candidates.union(stored.select(*releases.columns, F.lit(False)))
+    return latest(candidates, AREA_YEAR, RELEASE_ORDER)

@@ -23,9 +23,9 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
         assert (pairs, correlation) == (len(both), pytest.approx(expected, abs=1e-12, nan_ok=True))
 
 
-def test_estimated_quantiles_are_values_near_the_true_rank(small_master):
+def test_estimated_quantiles_are_values_near_the_true_rank(spark, small_dir, small_master):
     panel = dict(list(small_master.toPandas().groupby("year")))
-    found = distributions.estimate_yearly_quantiles(small_master, MEASURES).collect()
+    found = queries.approx_yearly_quantiles(spark, small_dir).collect()
     assert len(found) == len(panel) * len(MEASURES)
     for row in found:
         values = np.sort(panel[row.year][row.feature].dropna())

@@ -7,6 +7,7 @@ from areacast.models import arima
 from areacast.operators.rows import small_table
 from areacast.preparation.scenarios import LONG, SCENARIOS
 from tests import brute_force
+from tests.support import assert_same_rows
 
 rng = np.random.default_rng(3)
 CONSTANT, TOO_SHORT, WITH_GAP, ENDS_EARLY, JUST_ENOUGH = range(100, 105)
@@ -66,5 +67,16 @@ def test_forecasts_are_the_expectation_given_the_whole_series(series, fits):
         assert row.est_true == SERIES[row.zip].get(row.year)
 
 
+def test_the_backtest_scores_only_years_with_a_true_count(series):
+    forecasts = arima.forecast(arima.fit_parameters(series, SCENARIOS), 2021)
+    compared = arima.beside_truth(forecasts, series)
+    expected = []
+    for key, rows in compared.toPandas().dropna(subset="est_true").groupby(["scenario", "year"]):
+        errors, baseline = (rows[name] - rows["est_true"] for name in ("est_pred", "last_est"))
+        rmse, baseline_rmse = map(brute_force.root_mean_square, (errors, baseline))
+        expected.append((key[0], int(key[1]), len(rows), rmse, errors.mean(), baseline_rmse))
+    assert_same_rows(arima.score_by_year(compared), expected)
+
+
 def test_a_batch_of_only_constant_series_is_fitted(series):
     assert arima.fit_parameters(series.where(f"zip = {CONSTANT}"), [LONG]).first().sigma2 == 0

@@ -36,6 +36,7 @@ JOBS = {
     "regional_totals": analysis.region_totals,
     "regional_panel": analysis.extended_panel,
     "sector_growth": analysis.region_sector_growth,
+    "net_births": analysis.region_net_births,
     "area_means_with_range": analysis.area_map_feed,
     "establishment_correlations": analysis.label_correlation,
     "pairwise_correlations": analysis.correlation_matrix,

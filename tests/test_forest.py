@@ -63,6 +63,13 @@ def test_every_tree_votes_once_whether_it_ends_in_trunk_or_branch(small_rows):
     assert (leaves["depth_1"] == 2).all() and leaves["depth_3"].between(5, 8).all()
 
 
+def test_trunks_that_reach_the_full_depth_need_no_branches(small_rows, workspace):
+    stumps = fit_forest(LONG.train(small_rows), replace(WITH_TRUNKS, max_depth=1))
+    assert stumps.branches.isEmpty()
+    means = stumps.votes(small_rows, [1]).groupBy("zip", "year", "est_true").avg("depth_1")
+    assert_same_rows(save_model(workspace, "rf", LONG, stumps).predict(small_rows), means.collect())
+
+
 def test_a_broadcast_forest_predicts_what_its_distributed_branches_do(small_rows):
     forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
     votes = forest.votes(small_rows, [WITH_TRUNKS.max_depth])

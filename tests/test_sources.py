@@ -1,3 +1,5 @@
+"""Reading configurations and text files. The files written here are made up."""
+
 import csv
 import json
 

@@ -10,7 +10,7 @@ from areacast import cli
 from areacast.cleaning.datasets import Loader
 from areacast.models import saving
 from areacast.panel.master import panel_table
-from areacast.plans import data, forecast, models, targets
+from areacast.plans import data, forecast, models, queries, targets
 from areacast.preparation.scenarios import SCENARIOS, SHORT
 from areacast.sources.workspace import MissingOutputError, Workspace
 from tests.brute_force import root_mean_square
@@ -55,6 +55,12 @@ def test_every_output_is_stored_once(finished):
     assert set(outlook["year"]) == set(range(2012, 2031))
 
 
+def test_fresh_runs_give_the_same_counts_and_totals(spark, tiny_dir, finished):
+    counts, totals = targets.count_outputs(finished), finished.read(models.YEARLY_TOTALS)
+    assert_same_rows(queries.run_all_targets(spark, tiny_dir), counts.collect())
+    assert_same_rows(queries.model_yearly_totals(spark, tiny_dir), totals.collect(), 1e-6)
+
+
 def test_the_baseline_is_scored_by_area_and_without_the_cutoff_year(master, evaluations):
     squared = master.assign(error=master.groupby("zip")["est"].diff() ** 2)
     for name, cutoff in SCENARIOS:

@@ -135,7 +135,8 @@ def test_whole_tables_streamed_in_batches_end_as_defined(spark, awkward_dir, wor
         return stream_table(spark, f"{tmp_path}/{name}", name, maxFilesPerTrigger="1")
 
     releases, lines = in_batches("business_totals"), in_batches("industry_detail")
-    regions = Regions.from_table(spark, awkward_dir)
+    # The tests above have few enough areas to broadcast; this one takes the other way.
+    regions = Regions(read_table(spark, awkward_dir, "region_configs"), broadcast_pairs=0)
     scores.publish_forecasts(read_establishment_series(spark, awkward_dir), regions, workspace)
     running = [
         live_totals.keep_totals_current(releases, regions, workspace),

@@ -1,15 +1,19 @@
+from operator import itemgetter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from areacast.cleaning.datasets import Loader
+from areacast.definitions import definition
 from areacast.panel.master import lagged_panel, master_panel, panel_table
-from areacast.plans import data, features, new_year, totals_updates
+from areacast.plans import data, features, new_year, queries, totals_updates
 from areacast.sources import totals_files
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import MissingOutputError
-from tests import made_up
+from tests import brute_force, made_up
 from tests.made_up import totals, totals_file, totals_text
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 DELIVERIES = [
     [
@@ -43,6 +47,26 @@ def test_merges_end_alike_in_any_order_and_when_repeated(spark, workspace, order
     assert_same_rows(workspace.read(totals_files.QUARANTINE).select("file_id", "line_no"), [(1, 6)])
 
 
+def test_merging_all_files_agrees_with_replaying_their_lines_in_order(spark, awkward_dir):
+    listed = {row[:2] for row in run_sql(awkward_dir, definition("listed_area_years")).fetchall()}
+    newest = run_sql(awkward_dir, f"SELECT r FROM ({definition('newest_releases')}) AS r")
+    releases = [release for (release,) in newest.fetchall()]
+    start = {(row["zip"], row["year"]): row | {"action": "kept"} for row in releases}
+    table = dict(start)
+    files = pq.read_table(f"{awkward_dir}/totals_files.parquet").to_pylist()
+    for file in sorted(files, key=itemgetter("released_at", "file_id")):
+        (year, lines), released_at = brute_force.totals_lines(file), file["released_at"]
+        for line in filter(None, lines.values()):
+            key = (line["zip"], year)
+            if key not in table or table[key]["released_at"] <= released_at:
+                action = "updated" if key in start else "inserted"
+                table[key] = line | {"year": year, "released_at": released_at, "action": action}
+
+    found = queries.upsert_totals_files(spark, awkward_dir)
+    expected = (list(map(table[key].get, found.columns)) for key in listed.intersection(table))
+    assert_same_rows(found, expected)
+
+
 def test_a_new_year_can_bring_an_area_back_into_the_panel(spark, tiny_dir, workspace):
     given = Loader.from_tables(spark, tiny_dir)
     old, late = (row.zip for row in master_panel(given).select("zip").distinct().limit(2).collect())
