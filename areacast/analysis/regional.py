@@ -17,7 +17,7 @@ def yearly_totals(master: DataFrame, regions: Regions) -> DataFrame:
     counts = master.select(*AREA_YEAR, "est")
     whole_panel = counts.groupBy("year").agg(sum_or_zero("est").alias("panel_est"))
     return (
-        counts.join(regions.area_years(), AREA_YEAR)
+        regions.by_area_year(counts)
         .groupBy("region_id", "year")
         .agg(F.count("*").alias("areas"), sum_or_zero("est").alias("est"))
         .join(F.broadcast(whole_panel), "year")
@@ -32,15 +32,11 @@ def extend_panel(
     rates = unemployment.groupBy("region_id").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "unemployment_rate"))).alias("rates")
     )
-    # Rates join the one row that a region has before its areas are listed, so no region is hot.
-    members = Regions(regions.configs.join(rates, "region_id", "left")).area_years("rates")
-    rated = members.withColumn("unemployment_rate", F.try_element_at("rates", "year"))
+    rate = F.try_element_at("rates", "year")
+    rated = regions.listings(details=rates).withColumn("unemployment_rate", rate)
     figures = ["est", "total_population", "total_households", "unemployment_rate"]
-    return (
-        master.join(households.hint("merge"), AREA_YEAR, "left")
-        .join(rated, AREA_YEAR)
-        .select("region_id", *AREA_YEAR, *figures)
-    )
+    housed = master.join(households.hint("merge"), AREA_YEAR, "left")
+    return regions.by_area_year(housed, rated).select("region_id", *AREA_YEAR, *figures)
 
 
 def net_births(pairs: DataFrame) -> DataFrame:
@@ -61,10 +57,9 @@ def net_births(pairs: DataFrame) -> DataFrame:
 
 def sector_growth(detail: DataFrame, regions: Regions) -> DataFrame:
     """Establishments by region, year and sector, ranked by their change from the year before."""
+    by_area = detail.groupBy(*AREA_YEAR, "naics").agg(F.sum("est").alias("est"))
     by_region = (
-        detail.groupBy(*AREA_YEAR, "naics")
-        .agg(F.sum("est").alias("est"))
-        .join(regions.area_years(), AREA_YEAR)
+        regions.by_area_year(by_area)
         .groupBy("region_id", "year", "naics")
         .agg(sum_or_zero("est").alias("est"))
     )

@@ -53,23 +53,29 @@ def unreadable_sector_rows(detail: DataFrame) -> DataFrame:
 
 def audit_size_bands(detail: DataFrame) -> DataFrame:
     """By year and band, how many raw cells are numbers, not available, missing or unreadable."""
-    lines = one_layout(detail).select("row_id", "year", *SIZE_BANDS).distinct()
-    # Most rows share their nine cells with many others, so they are counted before unpivoting.
-    patterns = lines.groupBy("year", *SIZE_BANDS).count()
-    texts = patterns.unpivot(["year", "count"], SIZE_BANDS, "band", "cell")
-    cell, count = F.coalesce("cell", F.lit("")), F.col("count")
-    kind = (
-        F.when(numeral("cell").isNotNull(), "numeric")
-        .when(cell == NOT_AVAILABLE, "unavailable")
-        .when(cell == "", "missing")
-        .otherwise("bad")
+    # A cell becomes its count or one of these codes, so that rows are compared as plain numbers.
+    codes = {"unavailable": -1, "missing": -2, "bad": -3}
+    cells = (
+        f"""CASE WHEN {band} = '0' THEN 0
+            WHEN {band} = '{NOT_AVAILABLE}' THEN {codes["unavailable"]}
+            WHEN {_is_count(band)} THEN coalesce(try_cast({band} AS bigint), 0)
+            WHEN {band} != '' THEN {codes["bad"]}
+            ELSE {codes["missing"]} END AS {band}"""
+        for band in SIZE_BANDS
     )
-    return texts.groupBy("year", "band").agg(
-        *(
-            sum_or_zero(F.when(kind == name, count)).alias(f"{name}_cells")
-            for name in ("numeric", "unavailable", "missing", "bad")
-        ),
-        sum_or_zero(numeral("cell") * count).alias("establishments"),
+    return (
+        one_layout(detail)
+        .selectExpr("row_id", "year", *cells)
+        .distinct()
+        .groupBy("year", *SIZE_BANDS)
+        .count()
+        .unpivot(["year", "count"], SIZE_BANDS, "band", "cell")
+        .groupBy("year", "band")
+        .agg(
+            F.expr("sum(if(cell >= 0, count, 0)) AS numeric_cells"),
+            *(F.expr(f"sum(if(cell = {codes[kind]}, count, 0)) AS {kind}_cells") for kind in codes),
+            F.expr("sum(greatest(cell, 0) * count) AS establishments"),
+        )
     )
 
 
@@ -96,13 +102,11 @@ def _sector_lines(detail: DataFrame) -> DataFrame:
 
 
 def _readable(*bands: str) -> Column:
-    """Whether all the bands hold a count or the not-available mark; never null.
-
-    Nine cells in ten are a single character, and those are decided without a pattern match.
-    """
-    checks = (
-        f"if(octet_length({band}) = 1, {band} = '{NOT_AVAILABLE}' OR {band} BETWEEN '0' AND '9', "
-        f"{fits(band, NUMERAL)}) IS TRUE"
-        for band in bands
-    )
+    """Whether all the bands hold a count or the not-available mark; never null."""
+    checks = (f"({_is_count(band)} OR {band} = '{NOT_AVAILABLE}') IS TRUE" for band in bands)
     return F.expr(" AND ".join(checks))
+
+
+def _is_count(band: str) -> str:
+    """Nine cells in ten are a single character, and those are decided without a pattern match."""
+    return f"if(octet_length({band}) = 1, {band} BETWEEN '0' AND '9', {fits(band, NUMERAL)})"

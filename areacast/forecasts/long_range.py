@@ -51,8 +51,7 @@ def roll_regions(
     """
     sums = F.array(*(F.sum(F.col("known")[at]) for at in range(len(inputs))))
     by_region = (
-        _input_windows(series, inputs)
-        .join(regions.areas(), "zip")
+        regions.by_area(_input_windows(series, inputs))
         .groupBy("region_id")
         .agg(F.count("*").alias("areas"), sums.alias("known"))
     )
@@ -117,8 +116,7 @@ def roll_regions_by_network(
         if model is None:
             return small_table(workspace.spark, [], _ROLLUP_SCHEMA)
         return (
-            model.roll_forward(master, first_year, through)
-            .join(regions.areas(), "zip")
+            regions.by_area(model.roll_forward(master, first_year, through))
             .select("region_id", F.posexplode("est").alias("at", "est"))
             .groupBy("region_id", "at")
             .agg(F.count("*").alias("areas"), F.sum("est").alias("est"))

@@ -16,7 +16,7 @@ def worst_areas(predicted: DataFrame, regions: Regions, count: int = 5) -> DataF
     errors = area_errors(predicted.where("split = 'test'")).withColumn("rmse", F.sqrt("mse"))
     ranking = Window.partitionBy("region_id").orderBy(F.desc("rmse"), "zip")
     return (
-        errors.join(regions.areas().drop("years"), "zip")
+        regions.by_area(errors)
         .withColumn("error_rank", F.row_number().over(ranking))
         .where(F.col("error_rank") <= count)
         .select("region_id", "error_rank", "zip", "years", "rmse", "bias")
@@ -33,7 +33,7 @@ def anchored_lines(predicted: DataFrame, regions: Regions, forecasts: dict[str,
     sums = (F.sum(column).cast("double").alias(line) for line, column in columns.items())
     last_train_year = F.max(F.when(F.col("split") == "train", F.col("year")))
     totals = (
-        predicted.join(regions.area_years(), AREA_YEAR)
+        regions.by_area_year(predicted)
         .groupBy("region_id", "year", "split")
         .agg(F.count("*").alias("areas"), F.sum("est_true").alias("truth"), *sums)
         .withColumn("anchor_year", last_train_year.over(Window.partitionBy("region_id")))

@@ -28,8 +28,8 @@ def year_pairs(series: DataFrame, max_horizon: int = 1) -> DataFrame:
 
 def pairs_by_region(pairs: DataFrame, regions: Regions) -> DataFrame:
     """Each pair once for every region that lists its area and both of its years."""
-    listed = "array_contains(years, year) AND array_contains(years, year - horizon)"
-    return pairs.join(regions.areas(), "zip").where(listed).drop("years")
+    listed = "array_contains(listed_years, year) AND array_contains(listed_years, year - horizon)"
+    return regions.by_area(pairs).where(listed).drop("listed_years")
 
 
 def fit_lines(

@@ -165,7 +165,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
     def grow_branch(tree: int, node: int, parcels: Iterator[dict]) -> Batches:
         block = np.frombuffer(b"".join(parcel["content"] for parcel in parcels), ROW)
         block = block.take(np.lexsort([block["year"], block["zip"]]))
-        labels, draws = block["est"].astype(float), block["draws"].astype(float)
+        labels, draws = block["est"].astype(float), block["draws"]
         depth = int(shared_trunks.value[tree]["depth"][node])
         nodes = trees.grow(block["x"], labels, draws, depth, settings.max_depth)
         yield pa.RecordBatch.from_pylist([_part(tree, node, nodes)])

@@ -28,26 +28,28 @@ def leaves(values: np.ndarray, depth: int) -> np.ndarray:
 
 
 def grow(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, max_depth: int
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, depth: int, max_depth: int
 ) -> np.ndarray:
     """The squared-error tree below a node at ``depth``, trying every threshold of every feature.
 
+    ``draws`` is the number of times that each row counts.
+
     All nodes of a level are split at once. ``order`` has a line per feature in which the rows stand
     node by node, and within a node by that feature; splitting keeps it so without sorting again.
     """
-    columns = np.ascontiguousarray(x.T)
+    columns, draws = np.ascontiguousarray(x.T), draws.astype(np.int32)
     order = np.argsort(columns, axis=1, kind="stable")
     sorted_x = np.take_along_axis(columns, order, axis=1)
     preference = _tie_breaker(columns, y)
-    levels = [leaves(np.array([weight @ y / weight.sum()]), depth)]
+    levels = [leaves(np.array([draws @ y / draws.sum()]), depth)]
     node_of = np.zeros(len(y), np.intp)
     splittable = y.max() > y.min()
 
     while splittable and depth < max_depth:
         parents, rows = levels[-1], order[0]
         node = node_of[rows]
-        residual = weight * (y - parents["value"].take(node_of, mode="clip"))
-        at, gains = _best_cuts(order, sorted_x, node, weight, residual)
+        residual = draws * (y - parents["value"].take(node_of, mode="clip"))
+        at, gains = _best_cuts(order, sorted_x, node, draws, residual)
         if not len(at):
             break
         split, feature = node[at], (gains * preference[:, None]).argmax(axis=0)
@@ -60,7 +62,7 @@ def grow(
 
         rows = rows[parents["feature"][node] >= 0]
         child = node_of[rows] = _child(parents, node_of[rows], x, rows) - first_child
-        means = np.bincount(child, (weight * y)[rows]) / np.bincount(child, weight[rows])
+        means = np.bincount(child, (draws * y)[rows]) / np.bincount(child, draws[rows])
         depth += 1
         levels.append(leaves(means, depth))
 
@@ -70,7 +72,8 @@ def grow(
         side[rows] = mixed[child] * (1 + (child >= len(split)))
         sides = side.take(order)
         kept = np.hstack([np.flatnonzero(sides == s).reshape(len(order), -1) for s in (1, 2)])
-        order, sorted_x, splittable = order.take(kept), sorted_x.take(kept), mixed.any()
+        order, sorted_x = order.take(kept), sorted_x.take(kept)
+        splittable = mixed.any()
     return np.concatenate(levels)
 
 
@@ -120,25 +123,27 @@ def _best_cuts(
     order: np.ndarray,
     sorted_x: np.ndarray,
     node: np.ndarray,
-    weight: np.ndarray,
+    draws: np.ndarray,
     residual: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node that can be split: the last position to go left, and each feature's gain there."""
-    opens = np.diff(node, prepend=-1) != 0
-    starts, run = np.flatnonzero(opens), np.cumsum(opens) - 1
-    node_weight = np.add.reduceat(weight[order[0]], starts)
+    closes = np.diff(node, append=-1) != 0
+    run = np.cumsum(closes) - closes
+    starts = np.flatnonzero(np.roll(closes, 1))
+    node_draws = np.add.reduceat(draws[order[0]], starts)
 
     # Residuals sum to zero within a node, so their running sum restarts by itself.
-    gain, left_weight = residual.take(order[:, :-1]), weight.take(order[:, :-1])
+    gain, left = residual.take(order), draws.take(order)
     np.square(np.cumsum(gain, axis=1, out=gain), out=gain)
-    np.cumsum(left_weight, axis=1, out=left_weight)
-    left_weight -= (np.cumsum(node_weight) - node_weight)[run[:-1]]
-    left_weight *= node_weight[run[:-1]] + opens[1:] - left_weight
-    gain /= left_weight
-    gain *= (sorted_x[:, :-1] < sorted_x[:, 1:]) & ~opens[1:]
-
-    best_at = np.append(gain.max(axis=0), 0.0)
+    left[:, starts[1:]] -= node_draws[:-1]
+    left = np.cumsum(left, axis=1, out=left).astype(np.float32)
+    # A cut after a node's last row, or between equal values, is no cut.
+    left *= np.where(closes, np.inf, node_draws[run]).astype(np.float32) - left
+    gain /= left
+    gain[:, :-1] *= sorted_x[:, :-1] < sorted_x[:, 1:]
+
+    best_at = gain.max(axis=0)
     best = np.maximum.reduceat(best_at, starts)
     winners = np.flatnonzero((best_at == best[run]) & (best_at > 0))
     at = winners[np.diff(run[winners], prepend=-1) != 0]
-    return at, gain[:, at] * node_weight[run[at]]
+    return at, gain[:, at] * node_draws[run[at]]

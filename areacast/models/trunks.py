@@ -22,6 +22,9 @@ TRUNK_ROWS_PER_TASK = 200_000
 # Stands for the feature of a trunk leaf in which a branch takes over.
 GOES_ON = -2
 
+_SPARK_ML_MAX_DEPTH = 30
+_SPARE_LEVELS = 4
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -37,11 +40,20 @@ def grow_trunks(
     rows: DataFrame, size: int, mean: float, settings: ForestSettings
 ) -> list[np.ndarray]:
     """Each tree's trunk for ``size`` model rows whose target has that ``mean``."""
-    if size > settings.branch_rows:
-        return _grow_with_spark_ml(rows, size, settings)
-    root = trees.leaves(np.array([mean]), depth=0)
-    root["feature"] = GOES_ON
-    return [root] * settings.trees
+    if size <= settings.branch_rows:
+        root = trees.leaves(np.array([mean]), depth=0)
+        root["feature"] = GOES_ON
+        return [root] * settings.trees
+
+    # Spark ML can't stop at a node's size, and every level costs a pass. So it first gets the
+    # levels that halving would take, and a few more for uneven splits.
+    deepest = min(settings.max_depth, _SPARK_ML_MAX_DEPTH)
+    likely = min(math.ceil(math.log2(size / settings.branch_rows)) + _SPARE_LEVELS, deepest)
+    trunks = _grow_with_spark_ml(rows, size, settings, likely)
+    cut_short = any(trees.LEAF in trunk["feature"][trunk["depth"] == likely] for trunk in trunks)
+    if cut_short and likely < deepest:
+        return _grow_with_spark_ml(rows, size, settings, deepest)
+    return trunks
 
 
 def count_leaves(trunks: Sequence[np.ndarray], kind: int) -> int:
@@ -49,7 +61,9 @@ def count_leaves(trunks: Sequence[np.ndarray], kind: int) -> int:
     return sum(int(np.count_nonzero(trunk["feature"] == kind)) for trunk in trunks)
 
 
-def _grow_with_spark_ml(rows: DataFrame, size: int, settings: ForestSettings) -> list[np.ndarray]:
+def _grow_with_spark_ml(
+    rows: DataFrame, size: int, settings: ForestSettings, levels: int
+) -> list[np.ndarray]:
     """Trunks from all rows. Spark ML shows a tree's nodes only in its saved model."""
     spark = rows.sparkSession
     # Spark ML draws by partition and position, so both must follow from the train rows alone.
@@ -61,7 +75,7 @@ def _grow_with_spark_ml(rows: DataFrame, size: int, settings: ForestSettings) ->
     learner = RandomForestRegressor(
         labelCol=TARGET,
         numTrees=settings.trees,
-        maxDepth=min(settings.max_depth, 30),
+        maxDepth=levels,
         maxBins=TRUNK_BINS,
         minInstancesPerNode=smallest_side,
         featureSubsetStrategy="all",

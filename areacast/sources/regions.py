@@ -1,5 +1,6 @@
 """Region configurations: which areas and years the jobs cover, and who belongs where."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from areacast.columns import AREA_YEAR
 from areacast.sources.tables import RAW_SCHEMAS, read_table
 
-# At most this many (zip, year) pairs are broadcast, about 60 MB as a hash table.
+# At most this many listings of an area and year are broadcast, about 70 MB as a hash table.
 BROADCAST_PAIRS = 1_000_000
 
-# Beyond that, the rows of one area and year are joined in blocks of neighbouring row ids.
-ROW_IDS_PER_BLOCK = 4_096
-BLOCKS_PER_AREA_YEAR = 65_536
+# Beyond that, the rows of one hot key are joined in blocks of neighbouring row or region ids.
+IDS_PER_BLOCK = 4_096
+BLOCKS_PER_KEY = 65_536
 
 
 class Regions:
@@ -54,18 +55,20 @@ class Regions:
         years = F.filter("years", lambda year: year <= last_year)
         return Regions(self.configs.withColumn("years", years), self.broadcast_pairs)
 
-    def areas(self) -> DataFrame:
-        """One row per ``region_id`` and ``zip``, with the list of the region's ``years``."""
-        return self._areas().hint("merge")
+    def listings(self, details: DataFrame | None = None) -> DataFrame:
+        """One row per ``region_id``, ``zip`` and ``year``, with the region's row of ``details``.
 
-    def area_years(self, *carried: str) -> DataFrame:
-        """One row per ``region_id``, ``zip`` and ``year``, with the ``carried`` region columns."""
-        return self._area_years(*carried).hint("merge")
+        Details join the one row that a region has, and its areas are spread over tasks before the
+        years multiply them. So a region may hold any share of all areas.
+        """
+        carried = [] if details is None else details.drop("region_id").columns
+        configs = self.configs.join(details, "region_id", "left") if carried else self.configs
+        return _with_years(_areas(configs, carried).repartition("region_id", "zip"))
 
     def scope(self) -> DataFrame:
         """Every listed (zip, year), with the number and ids of the regions that list it."""
         return (
-            self._area_years()
+            self.listings()
             .groupBy(*AREA_YEAR)
             .agg(
                 F.count("*").alias("regions"),
@@ -73,22 +76,24 @@ class Regions:
             )
         )
 
+    def by_area(self, rows: DataFrame) -> DataFrame:
+        """Each row once per region that holds its area, with ``region_id`` and ``listed_years``."""
+        return self._attach(rows, _areas(self.configs), ["zip"])
+
+    def by_area_year(self, rows: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+        """Each row once per region that lists its area and year, with its row of ``listings``."""
+        return self._attach(rows, self.listings() if listings is None else listings, AREA_YEAR)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The listed rows of a table that has only a few rows per area and year."""
-        listed = self._area_years().select(*AREA_YEAR).distinct().hint("merge")
-        return rows.join(listed, AREA_YEAR, "left_semi")
+        listed = self.listings().select(*AREA_YEAR).distinct()
+        return rows.join(listed.hint("merge"), AREA_YEAR, "left_semi")
 
     def keep_skewed(self, rows: DataFrame) -> DataFrame:
-        """The listed rows of a table, unique by ``row_id``, in which one area may hold any share.
-
-        Few enough pairs are broadcast. Otherwise each block of row ids is looked up once and joined
-        by itself.
-        """
+        """The listed rows of a table, unique by ``row_id``, where one area may hold any share."""
         if self.are_few:
             return self.keep_early(rows)
-        block_key = [*AREA_YEAR, "block"]
-        block = f"pmod(row_id DIV {ROW_IDS_PER_BLOCK}, {BLOCKS_PER_AREA_YEAR}) AS block"
-        blocked = rows.selectExpr("*", block)
+        block_key, blocked = [*AREA_YEAR, "block"], _in_blocks(rows, "row_id")
         listed = self.keep(blocked.select(block_key).distinct())
         return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
 
@@ -96,7 +101,7 @@ class Regions:
         """Before an aggregate: the listed rows if finding them takes no shuffle, else all rows."""
         if not self.are_few:
             return rows
-        listed = F.broadcast(_with_years(self._areas()).select(*AREA_YEAR))
+        listed = F.broadcast(_with_years(_areas(self.configs)).select(*AREA_YEAR))
         return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
 
     def keep_late(self, rows: DataFrame) -> DataFrame:
@@ -105,21 +110,30 @@ class Regions:
 
     @cached_property
     def are_few(self) -> bool:
-        """Whether the listed pairs, bounded by the lengths of the lists, may be broadcast."""
-        pairs = F.expr("sum(bigint(size(zip_codes)) * size(years))")
+        """Whether the listings, bounded by the lengths of the lists, may be broadcast."""
+        pairs = F.expr("sum(bigint(size(zip_codes)) * greatest(size(years), 1))")
         return (self.configs.agg(pairs).first()[0] or 0) <= self.broadcast_pairs
 
-    def _areas(self, *carried: str) -> DataFrame:
-        listed = self.configs.selectExpr(
-            "region_id", "explode(array_distinct(zip_codes)) AS zip", "years", *carried
-        )
-        return listed.where("zip IS NOT NULL")
+    def _attach(self, rows: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
+        """Join rows, of which a key has few, with members, of which a key may have any share."""
+        if self.are_few:
+            return rows.join(F.broadcast(members), key)
+        block_key, blocked = [*key, "block"], _in_blocks(members, "region_id")
+        copies = rows.join(blocked.select(block_key).distinct().hint("merge"), key)
+        return copies.join(blocked.hint("merge"), block_key).drop("block")
+
 
-    def _area_years(self, *carried: str) -> DataFrame:
-        # A region's list is one row, so its areas are spread before the years multiply them.
-        return _with_years(self._areas(*carried).repartition("region_id", "zip"))
+def _areas(configs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    codes = "explode(array_distinct(zip_codes)) AS zip"
+    listed = configs.selectExpr("region_id", codes, "years AS listed_years", *carried)
+    return listed.where("zip IS NOT NULL")
 
 
 def _with_years(areas: DataFrame) -> DataFrame:
-    listed = areas.selectExpr("*", "explode(array_distinct(years)) AS year")
-    return listed.where("year IS NOT NULL").drop("years")
+    listed = areas.selectExpr("*", "explode(array_distinct(listed_years)) AS year")
+    return listed.where("year IS NOT NULL").drop("listed_years")
+
+
+def _in_blocks(rows: DataFrame, identifier: str) -> DataFrame:
+    block = f"pmod({identifier} DIV {IDS_PER_BLOCK}, {BLOCKS_PER_KEY}) AS block"
+    return rows.selectExpr("*", block)

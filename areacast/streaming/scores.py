@@ -34,8 +34,9 @@ def publish_forecasts(
     """Store the pooled line's forecasts from the cutoff year on, once per region listing them."""
     cutoff_year = range(scenario.cutoff, scenario.cutoff + 1)
     forecasts = roll_areas(series, cutoff_year, last_year, [scenario])
-    sized = regions.configs.selectExpr("*", f"1 + size(zip_codes) DIV {AREAS_PER_PART} AS parts")
-    listed = forecasts.join(Regions(sized).area_years("parts"), AREA_YEAR).selectExpr(
+    parts = f"1 + size(zip_codes) DIV {AREAS_PER_PART} AS parts"
+    listings = regions.listings(details=regions.configs.selectExpr("region_id", parts))
+    listed = regions.by_area_year(forecasts, listings).selectExpr(
         "region_id", *AREA_YEAR, "est AS est_pred", "parts", "pmod(hash(zip), parts) AS part"
     )
     workspace.write(FORECASTS, listed)

@@ -11,6 +11,7 @@ from areacast.panel import queries as panel
 from areacast.plans import queries as plans
 from areacast.preparation import queries as preparation
 from areacast.sources import queries as sources
+from areacast.sources.regions import Regions
 from tests.support import assert_matches_sql
 
 JOBS = {
@@ -67,3 +68,9 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_definition(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, definition(name))
+
+
+@pytest.mark.parametrize("name", ["regional_panel", "sector_growth", "regional_lines"])
+def test_regions_too_many_to_broadcast_give_the_same(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(Regions, "are_few", False)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, definition(name))

@@ -5,7 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from areacast.columns import PREDICTORS, SECTOR_SHARES
-from areacast.models import forest_search, trees
+from areacast.models import forest_search, trees, trunks
 from areacast.models.forest import ForestSettings, fit_forest
 from areacast.models.saving import save_model
 from areacast.preparation.scenarios import LONG, Scenario
@@ -70,6 +70,12 @@ def test_trunks_that_reach_the_full_depth_need_no_branches(small_rows, workspace
     assert_same_rows(save_model(workspace, "rf", LONG, stumps).predict(small_rows), means.collect())
 
 
+def test_trunks_grow_deeper_when_the_first_guess_falls_short(small_rows, monkeypatch):
+    monkeypatch.setattr(trunks, "_SPARE_LEVELS", 0)
+    forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
+    assert trunks.count_leaves(forest.trunks, trees.LEAF) == 0
+
+
 def test_a_broadcast_forest_predicts_what_its_distributed_branches_do(small_rows):
     forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
     votes = forest.votes(small_rows, [WITH_TRUNKS.max_depth])

@@ -54,6 +54,18 @@ def test_one_area_with_all_detail_rows_is_spread_over_tasks(spark):
     assert largest_task_share(regions.keep_skewed(detail.sector_rows(raw))) < 0.25
 
 
+@pytest.mark.usefixtures("in_pieces")
+def test_one_area_in_all_regions_is_spread_over_tasks(spark):
+    configs = spark.range(300_000).selectExpr(
+        "id AS region_id", "array(2016) AS years", "array(7L, 7L) AS zip_codes"
+    )
+    facts = spark.range(6, 8).selectExpr("id AS zip", "2016 AS year")
+    regions = Regions(configs, broadcast_pairs=0)
+    for joined in (regions.by_area(facts), regions.by_area_year(facts)):
+        assert joined.select("region_id").distinct().count() == joined.count() == 300_000
+        assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.usefixtures("in_pieces")
 def test_one_report_file_with_all_lines_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(reports, "CELLS_PER_BLOCK", 30)
@@ -68,4 +80,4 @@ def test_one_long_totals_file_or_region_is_spread_over_tasks(spark):
     files = made_up.raw_table(spark, "totals_files", [made_up.totals_file(1, "19totals.txt", text)])
     assert largest_task_share(totals_files.classify_lines(files)) < 0.25
     regions = made_up.regions(spark, (list(range(2000)), made_up.YEARS))
-    assert largest_task_share(regions.area_years()) < 0.25
+    assert largest_task_share(regions.listings()) < 0.25
