@@ -1,4 +1,4 @@
-"""What keeps the jobs viable on large, skewed data: pruned scans and evenly spread work."""
+"""What keeps the jobs viable on large, skewed data: pruned scans, even work and safe retries."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +8,13 @@ from areacast.cleaning.totals import read_establishment_series
 from areacast.columns import SIZE_BANDS
 from areacast.forecasts import queries as forecasts
 from areacast.models import queries as models
+from areacast.models.forest import ForestSettings, fit_forest
 from areacast.preparation import queries as preparation
+from areacast.preparation.encoding import encode_areas
 from areacast.sources import totals_files
 from areacast.sources.regions import Regions
 from tests import made_up
+from tests.support import assert_same_rows
 
 
 def plan_of(rows) -> str:
@@ -81,3 +84,15 @@ def test_one_long_totals_file_or_region_is_spread_over_tasks(spark):
     assert largest_task_share(totals_files.classify_lines(files)) < 0.25
     regions = made_up.regions(spark, (list(range(2000)), made_up.YEARS))
     assert largest_task_share(regions.listings()) < 0.25
+
+
+def test_results_come_out_alike_after_all_shuffle_output_is_lost(spark, odd_master, odd_rows):
+    deep_forest = fit_forest(odd_rows, ForestSettings(trees=4, max_depth=40))
+    results = [deep_forest.predict(odd_rows), encode_areas(odd_master)]
+    before = [result.collect() for result in results]
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    for result, rows in zip(results, before, strict=True):
+        assert_same_rows(result, rows)
