@@ -87,10 +87,24 @@ def mention_pattern(names: Column) -> Column:
 
 
 def identifier_kind(mention: Column) -> Column:
-    """The key of ``IDENTIFIERS`` that a mention matched, or null for a name."""
-    return F.coalesce(
-        *(F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in IDENTIFIERS.items())
-    )
+    """The key of ``IDENTIFIERS`` that a mention matched.
+
+    It is null for a name, and for a serial number that looks like a card but fails its check.
+    """
+    tests = {kind: mention.rlike(f"^(?:{pattern})$") for kind, pattern in IDENTIFIERS.items()}
+    tests["card"] &= luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0
+    return F.coalesce(*(F.when(test, kind) for kind, test in tests.items()))
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The checksum of card numbers, which is a multiple of 10 for a valid one."""
+
+    def term(digit: Column, place: Column) -> Column:
+        weighted = digit.try_cast("int") * (1 + place % 2)
+        return F.when(weighted > 9, weighted - 9).otherwise(weighted)
+
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    return F.aggregate(terms, F.lit(0), lambda so_far, more: so_far + more)
 
 
 def kept_prefix(mention: Column, kind: Column) -> Column:

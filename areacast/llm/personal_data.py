@@ -38,19 +38,21 @@ def replace_personal_data(
     if not secret:
         raise ValueError("Surrogates need a secret.")
     mentions = stored(_mentions(docs.select(*row_key(), "text")))
-    assigned = mentions.join(_assign_surrogates(mentions, secret), _ENTITY)
+    surrogates = _assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
+    assigned = mentions.join(surrogates, _ENTITY, "left")
     spelled = spelled_like(F.col("surrogate"), F.col("body"), F.col("kind"))
-    edit = F.struct("place", F.concat("prefix", spelled).alias("replacement")).alias("edit")
-    name = F.when(F.col("gender").isNotNull(), F.col("value")).alias("name")
-    by_row = assigned.select(*ROW_KEY, edit, name).groupBy(ROW_KEY)
-    edits = by_row.agg(
-        F.sort_array(F.collect_set("edit")).alias("edits"), F.collect_set("name").alias("names")
+    replacement = F.concat("prefix", F.coalesce(spelled, "body")).alias("replacement")
+    name = F.when(F.col("gender").isNotNull(), F.col("value"))
+    edits = assigned.groupBy(ROW_KEY).agg(
+        F.sort_array(F.collect_set(F.struct("place", replacement))).alias("edits"),
+        F.collect_set(name).alias("names"),
+        F.size(F.collect_set(F.when(spelled.isNotNull(), F.col("place")))).alias("replaced"),
     )
 
     gaps = F.split("row.text", entities.mention_pattern(F.col("names")))
     rewritten = F.when(F.col("edits").isNotNull(), interleaved(gaps, F.col("edits.replacement")))
     rows = docs.drop(count_as) if count_as else docs
-    counted = [F.coalesce(F.array_size("edits"), F.lit(0)).alias(count_as)] if count_as else []
+    counted = [F.coalesce("replaced", F.lit(0)).alias(count_as)] if count_as else []
     return (
         rows.select(*row_key(), whole_row())
         .join(stored(edits), ROW_KEY, "left")
@@ -60,7 +62,7 @@ def replace_personal_data(
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Every mention in the order of its text, and the entity that it refers to."""
+    """Every match in the order of its text, and the entity that it refers to if it has a kind."""
     named = texts.withColumn("names", entities.names_in(F.col("text")))
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names.name")), 0)
     found = named.select(*ROW_KEY, "names", F.posexplode(matches).alias("place", "mention"))

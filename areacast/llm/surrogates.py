@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areacast.llm.entities import NUMBER_KINDS
+from areacast.llm.entities import NUMBER_KINDS, luhn_sum
 from areacast.llm.names import SCRIPTS
 
 # After this many failed attempts a format counts as full, and surrogates grow by a symbol or name.
@@ -90,16 +90,10 @@ def _email(seed: Column, address: Column) -> Column:
 
 def _card(seed: Column, digits: Column) -> Column:
     """A number of the same network that passes the Luhn check."""
-
-    def luhn_term(digit: Column, place: Column) -> Column:
-        term = digit.cast("int") * (2 - place % 2)
-        return F.when(term > 9, term - 9).otherwise(term)
-
     account = _scrambled(seed, F.substring(digits, 2, F.length(digits) - 2))
     payload = F.concat(F.substring(digits, 1, 1), account)
-    terms = F.transform(F.split(F.reverse(payload), ""), luhn_term)
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
+    check_digit = F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
+    return F.concat(payload, check_digit.cast("string"))
 
 
 def _ip_address(seed: Column, address: Column, growth: Column) -> Column:
