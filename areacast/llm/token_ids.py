@@ -1,7 +1,9 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import os
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, filterfalse, pairwise
+from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,34 +33,64 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[at for text, at in vocabulary.items() if text.endswith(suffix)]] = True
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        return [self._ids(text).tobytes() for text in texts]
 
     def by_word(self, texts: list[bytes]) -> list[bytes]:
         if self.known_bytes > _CACHE_BYTES:
             self.known, self.known_bytes = {}, 0
-        return [self._from_words(text.split()) for text in texts]
-
-    def _from_words(self, words: list[bytes]) -> bytes:
-        for new in batched(set(filterfalse(self.known.__contains__, words)), _WORDS_PER_CALL):
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
+        split = [text.split() for text in texts]
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """A word that ends a clause is put together from the bare word and its mark."""
+        marked = [word for word in words if word[-1] in b".," and word[-2:-1].isalpha()]
+        parts = words.difference(marked).union(*((word[:-1], word[-1:]) for word in marked))
+        new = parts.difference(self.known)
+        letters = [word for word in new if word.decode(errors="replace").isalpha()]
+        for some in batched(letters, _WORDS_PER_CALL):
+            self._remember(some, self._by_word_ends(some) or self._by_alignment(some))
+        for some in batched(new.difference(letters), _WORDS_PER_CALL):
+            self._remember(some, self._by_alignment(some))
+        self._remember(marked, [self.known[word[:-1]] + self.known[word[-1:]] for word in marked])
+
+    def _remember(self, words: Sequence[bytes], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids, strict=True))
+        self.known_bytes += sum(map(len, chain(words, ids))) + _BYTES_PER_ENTRY * len(words)
+
+    def _by_word_ends(self, words: Sequence[bytes]) -> list[bytes] | None:
+        """Twice as fast as alignment, but only if exactly one token of each word marks its end."""
+        ids = self._ids(b" ".join(words))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return _cut(ids, ends) if len(ends) == len(words) else None
+
+    def _by_alignment(self, words: Sequence[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        for word, (start, end) in zip(words, pairwise(bounds.tolist()), strict=True):
-            self.known[word] = ids[start:end]
-        self.known_bytes += len(ids) + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+        return _cut(np.array(encoding.ids, ID_TYPE), ends)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = [text.decode(errors="replace")]
+        (encoding,) = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    content = ids.tobytes()
+    return [content[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
+    """A worker's encoder, which outlives its tasks. Spark has given the worker only one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
 
 
