@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areacast.llm import entities
 from areacast.llm.surrogates import interleaved, spelled_like, surrogate
-from areacast.llm.tables import ROW_KEY, row_key, stored, whole_row
+from areacast.llm.tables import ROW_KEY, never_broadcast, row_key, stored, whole_row
 from areacast.operators.rows import union_all
 
 _ENTITY = ["scope", "value"]
@@ -39,7 +39,7 @@ def replace_personal_data(
         raise ValueError("Surrogates need a secret.")
     mentions = stored(_mentions(docs.select(*row_key(), "text")))
     surrogates = _assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
-    assigned = mentions.join(surrogates, _ENTITY, "left")
+    assigned = mentions.join(never_broadcast(surrogates), _ENTITY, "left")
     spelled = spelled_like(F.col("surrogate"), F.col("body"), F.col("kind"))
     replacement = F.concat("prefix", F.coalesce(spelled, "body")).alias("replacement")
     name = F.when(F.col("gender").isNotNull(), F.col("value"))
@@ -55,14 +55,14 @@ def replace_personal_data(
     counted = [F.coalesce("replaced", F.lit(0)).alias(count_as)] if count_as else []
     return (
         rows.select(*row_key(), whole_row())
-        .join(stored(edits), ROW_KEY, "left")
+        .join(never_broadcast(stored(edits)), ROW_KEY, "left")
         .withColumn("row", F.col("row").withField("text", F.coalesce(rewritten, "row.text")))
         .select("row.*", *counted)
     )
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Every match in the order of its text, and the entity that it refers to if it has a kind."""
+    """Every match in the order of its text, and, if it has a kind, its entity."""
     named = texts.withColumn("names", entities.names_in(F.col("text")))
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names.name")), 0)
     found = named.select(*ROW_KEY, "names", F.posexplode(matches).alias("place", "mention"))
@@ -92,12 +92,12 @@ def _assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
     for last in count(0, _ATTEMPTS_PER_RETRY):
         attempts = F.sequence(F.lit(max(last - _ATTEMPTS_PER_RETRY + 1, 0)), F.lit(last))
         offers = waiting.withColumn("attempt", F.explode(attempts)).withColumn("surrogate", drawn)
-        free = stored(offers).join(taken, ["scope", "surrogate"], "left_anti")
+        free = stored(offers).join(never_broadcast(taken), ["scope", "surrogate"], "left_anti")
         first_claim = F.min(F.struct("attempt", "value")).alias("by")
         claims = free.groupBy("scope", "surrogate").agg(first_claim)
         earliest = F.min_by("surrogate", "by.attempt").alias("surrogate")
         settled.append(stored(claims.groupBy("scope", "by.value").agg(earliest)))
-        waiting = stored(waiting.join(settled[-1], _ENTITY, "left_anti"))
+        waiting = stored(waiting.join(never_broadcast(settled[-1]), _ENTITY, "left_anti"))
         if waiting.isEmpty():
             return union_all(settled)
         taken = taken.union(settled[-1].select("scope", "surrogate"))

@@ -35,6 +35,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. Its compressed size says little of its own."""
+    return rows.hint("merge")
+
+
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns. They tell documents apart even if ids repeat or are null."""
     return [
@@ -53,6 +58,16 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """An aggregate to be joined back on a ``key`` that may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Deriving the key
+    anew hides the aggregate's partitioning, so that it gets such a shuffle.
+    """
+    grouped = rows.groupBy(F.col(key).alias("grouping_key"))
+    return grouped.agg(F.min(key).alias(key), *aggregates).drop("grouping_key")
+
+
 def ranked(rows: DataFrame, group: Column, *order: Column) -> DataFrame:
     """Each ``row`` with its ``group`` and its ``position`` there, gapless from 0.
 
