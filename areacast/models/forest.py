@@ -1,115 +1,85 @@
-"""A random forest whose trees are too deep and too large for Spark ML alone.
-
-Spark ML spends a histogram of every feature on every node and returns all nodes to the
-application. That suits the top of a tree, where nodes are few and rows many, and nothing below.
-So, as in PLANET (Panda et al., 2009), it grows only the *trunks*, until a node's rows fit a task.
-Spark then shuffles each tree's bootstrap rows to their node, and tasks grow the *branches*, which
-stay a distributed table. To predict, a shallow forest is broadcast whole; for a deep one, rows are
-shuffled to the branches in the same way.
+"""A random forest grown level by level from histograms, and kept as a table of splits.
+
+Spark ML's forest gathers every node in the application, which rules out deep trees on many rows.
+Here the rows are binned once and drawn once per tree. For each level, tasks sum up histograms of
+the rows where they lie, Spark merges those by node, and a join moves each row to its child.
+
+For a node of few rows the histogram would be larger than the rows. So those rows are brought
+together instead, once, and the same rule splits them from there on. That choice changes the plan
+but no tree: the splits are the same for any ``gathered_draws``, partitioning and batch size.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import accumulate, product
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
-from areacast.models import trees
-from areacast.models.parcels import PARCEL_SCHEMA, ROW, as_block, by_branch, pack, route
-from areacast.models.trunks import GOES_ON, ForestSettings, count_leaves, grow_trunks
+from areacast.columns import AREA_YEAR, TARGET
+from areacast.models import splits
+from areacast.models.binning import Scale, binned, fit_scales
 from areacast.operators.rows import small_table, union_all
-from areacast.operators.summaries import Batches, ship_package
+from areacast.operators.summaries import FAN_IN, Batches, ship_package
+from areacast.runtime import checkpoint
 
-# A forest is broadcast only if its settings allow no more nodes than this, which take 36 MB.
-BROADCAST_NODES = 1_000_000
+# At most this many splits are broadcast, about 50 MB. More are joined by a shuffle.
+BROADCAST_SPLITS = 1_000_000
 
-DEFAULT_FOREST = ForestSettings()
+_NODE = ["tree", "node"]
+_LABELS = [*AREA_YEAR, "est_true"]
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
+_GOES_RIGHT = "bins[int(feature)] > last_left"
+_SAMPLES_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Every split may use every feature. A node of up to ``gathered_draws`` ends in one task."""
+
+    trees: int = 50
+    max_depth: int = 10
+    seed: int = 42
+    gathered_draws: int = 8_192
 
-# The node under which a saved forest lists a trunk.
-_TRUNK = -1
+    def __post_init__(self):
+        if not 1 <= self.max_depth <= 62:
+            raise ValueError("Nodes are numbered in 64 bits, which allows depths from 1 to 62.")
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
-_LABEL_SCHEMA = "zip bigint, year int, est_true bigint"
-_PART_SCHEMA = "tree bigint, node bigint, nodes binary, gains array<double>"
+
+DEFAULT_FOREST = ForestSettings()
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree's trunk, and a table with a row for each branch."""
+    """The features' bins, and a row of ``splits.SPLIT_SCHEMA`` for each split."""
 
     settings: ForestSettings
-    trunks: list[np.ndarray]
-    branches: DataFrame
+    scales: list[Scale]
+    splits: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``zip``, ``year``, ``est_true`` and the trees' mean, ``est_pred``, for model rows."""
-        depth = self.settings.max_depth
-        if self.settings.trees * 2 ** (depth + 1) > BROADCAST_NODES:
-            votes = self.votes(rows, [depth]).groupBy(*AREA_YEAR, "est_true")
-            return votes.agg(F.avg(f"depth_{depth}").alias("est_pred"))
-        ship_package(rows.sparkSession)
-        whole = rows.sparkSession.sparkContext.broadcast(self._whole_trees())
-
-        def average(batches: Batches) -> Batches:
-            for block in map(as_block, batches):
-                x = np.ascontiguousarray(block["x"])
-                votes = [nodes["value"][trees.descend(nodes, x, depth)] for nodes in whole.value]
-                yield pa.record_batch(_labels(block) | {"est_pred": np.mean(votes, axis=0)})
-
-        return rows.mapInArrow(average, f"{_LABEL_SCHEMA}, est_pred double")
-
-    def votes(self, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """A row per model row and ``tree``; ``depth_<d>`` is the vote of the tree cut at d."""
-        spark = rows.sparkSession
-        ship_package(spark)
-        trunks = spark.sparkContext.broadcast(self.trunks)
-
-        def arrivals(batches: Batches, going_on: bool) -> Iterator[tuple]:
-            for block in map(as_block, batches):
-                for tree, trunk in enumerate(trunks.value):
-                    yield tree, *route(trunk, block, going_on)
-
-        def vote_in_trunks(batches: Batches) -> Batches:
-            for tree, block, _ in arrivals(batches, going_on=False):
-                yield _ballots(tree, block, depths, trunks.value[tree], None)
-
-        def send_to_branches(batches: Batches) -> Batches:
-            return (pack(*arrival) for arrival in arrivals(batches, going_on=True))
-
-        def vote_in_branch(tree: int, _: int, parcels: Iterator[dict]) -> Batches:
-            branch = None
-            for parcel in parcels:
-                if parcel["is_rows"]:
-                    block = np.frombuffer(parcel["content"], ROW)
-                    yield _ballots(tree, block, depths, trunks.value[tree], branch)
-                else:
-                    branch = np.frombuffer(parcel["content"], trees.NODE)
-
-        cuts = ", ".join(f"depth_{depth} double" for depth in depths)
-        schema = f"{_LABEL_SCHEMA}, tree bigint, {cuts}"
-        parts = []
-        if count_leaves(self.trunks, trees.LEAF):
-            parts.append(rows.mapInArrow(vote_in_trunks, schema))
-        if count_leaves(self.trunks, GOES_ON):
-            branches = self.branches.selectExpr("tree", "node", "false", "nodes")
-            parcels = rows.mapInArrow(send_to_branches, PARCEL_SCHEMA).union(branches)
-            # Following a row through a tree is a tenth of the work of learning from it.
-            work = rows.count() // 10
-            parts.append(by_branch(parcels, self.trunks, work, vote_in_branch, schema))
-        return union_all(parts)
+        return self.predict_as(rows, [self.settings]).selectExpr(*_LABELS, "means[0] AS est_pred")
+
+    def predict_as(self, rows: DataFrame, smaller: Sequence[ForestSettings]) -> DataFrame:
+        """In ``means``, what the forest predicts with only the trees and depth of each setting."""
+        inputs = rows.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), binned(self.scales))
+        follow = _follow_broadcast if self.splits.count() <= BROADCAST_SPLITS else _follow_by_joins
+        return follow(inputs, self.splits.drop("gain", "left_draws", "right_draws"), smaller)
 
     def importances(self) -> DataFrame:
         """Each predictor's share of a tree's gain: mean and spread over trees, largest first."""
+        names = [scale.feature for scale in self.scales]
+        cells = product(range(self.settings.trees), range(len(names)), [0.0])
+        zeros = small_table(self.splits.sparkSession, cells, "tree long, feature long, gain double")
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
         return (
-            self._parts()
-            .select("tree", F.posexplode("gains").alias("at", "gain"))
-            .groupBy("tree", F.lit(PREDICTORS)[F.col("at")].alias("feature"))
+            zeros.union(self.splits.select(zeros.columns))
+            .groupBy("tree", F.lit(names)[F.col("feature").cast("int")].alias("feature"))
             .agg(F.sum("gain").alias("gain"))
             .withColumn("share", share)
             .groupBy("feature")
@@ -119,81 +89,140 @@ class Forest:
         )
 
     def to_saved(self) -> tuple[DataFrame, dict]:
-        return self._parts(), asdict(self.settings)
+        return self.splits, {"settings": asdict(self.settings), "scales": self.scales}
 
     @classmethod
     def from_saved(cls, table: DataFrame, attributes: dict) -> "Forest":
-        saved = sorted(table.where(F.col("node") == _TRUNK).select("tree", "nodes").collect())
-        trunks = [np.frombuffer(nodes, trees.NODE) for _, nodes in saved]
-        return cls(ForestSettings(**attributes), trunks, table.where(F.col("node") != _TRUNK))
-
-    def _whole_trees(self) -> list[np.ndarray]:
-        whole = list(self.trunks)
-        for tree, node, nodes in self.branches.select("tree", "node", "nodes").collect():
-            whole[tree] = trees.graft(whole[tree], node, np.frombuffer(nodes, trees.NODE))
-        return whole
-
-    def _parts(self) -> DataFrame:
-        trunks = (_part(tree, _TRUNK, nodes).values() for tree, nodes in enumerate(self.trunks))
-        table = small_table(self.branches.sparkSession, trunks, _PART_SCHEMA)
-        return self.branches.union(table.coalesce(1))
+        scales = [Scale(*scale) for scale in attributes["scales"]]
+        return cls(ForestSettings(**attributes["settings"]), scales, table)
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
-    """A forest on model rows; None without any. Its branches grow when first used or saved.
-
-    Bootstrap draws depend only on a row's key and the seed, so a repeated task draws alike.
-    """
-    spark = rows.sparkSession
-    size, mean = rows.agg(F.count("*"), F.avg(TARGET)).first()
-    if size == 0:
+    """A forest on model rows; None without any."""
+    scales = fit_scales(rows)
+    if not scales:
         return None
-    trunks = grow_trunks(rows, size, mean, settings)
-    if not count_leaves(trunks, GOES_ON):
-        return Forest(settings, trunks, small_table(spark, [], _PART_SCHEMA))
-    ship_package(spark)
-    shared_trunks = spark.sparkContext.broadcast(trunks)
-
-    def bootstrap(batches: Batches) -> Batches:
+    ship_package(rows.sparkSession)
+    key = F.xxhash64(*AREA_YEAR, F.lit(settings.seed)).alias("key")
+    inputs = checkpoint(rows.select(key, F.col(TARGET).alias("est"), binned(scales)))
+    samples, partitions = _bootstrap(inputs, settings.trees), inputs.rdd.getNumPartitions()
+
+    levels, total_draws = [], 0
+    for depth in range(1, settings.max_depth + 1):
+        levels.append(checkpoint(_split_level(samples.where("is_large"), partitions)))
+        made = levels[-1].where("gain > 0")
+        count, draws, largest = made.selectExpr(
+            "count(*)", "sum(left_draws + right_draws)", "max(greatest(left_draws, right_draws))"
+        ).first()
+        if not count or depth == settings.max_depth:
+            break
+        total_draws = total_draws or draws
+        samples = _descend(samples, made, count <= BROADCAST_SPLITS // settings.max_depth, settings)
+        if largest <= settings.gathered_draws:
+            break
+
+    if total_draws:
+        # A sample is few bytes but much work, so the tasks are not sized by bytes.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        small = samples.where("NOT is_large")
+        gathered = small.repartition(max(total_draws // _SAMPLES_PER_TASK, cores), *_NODE)
+        finish = partial(splits.subtree_splits, settings.max_depth)
+        levels.append(gathered.sortWithinPartitions(_NODE).mapInArrow(finish, splits.SPLIT_SCHEMA))
+    return Forest(settings, scales, checkpoint(union_all(levels).where("gain > 0 OR node = 1")))
+
+
+def _bootstrap(inputs: DataFrame, trees: int) -> DataFrame:
+    """Poisson draws that depend only on a row's key and the tree, so a retry draws alike."""
+    draws = " + ".join(f"bigint(chance > {limit!r}D)" for limit in _POISSON_CDF)
+    return (
+        inputs.selectExpr("*", f"explode(sequence(0L, {trees - 1}L)) AS tree")
+        .selectExpr("*", "shiftrightunsigned(xxhash64(key, tree), 11) / pow(2, 53) AS chance")
+        .selectExpr("tree", "1L AS node", "true AS is_large", "bins", "est", f"{draws} AS draws")
+        .where("draws > 0")
+    )
+
+
+def _split_level(samples: DataFrame, partitions: int) -> DataFrame:
+    """The split of each node. The histograms of many partitions are merged in two steps."""
+    partials = samples.mapInArrow(splits.partial_histograms, splits.HISTOGRAM_SCHEMA)
+    if partitions > FAN_IN:
+        salted = partials.withColumn("salt", F.spark_partition_id() % math.isqrt(partitions))
+        merge = salted.groupBy(*_NODE, "salt").applyInArrow
+        partials = merge(splits.merged_histogram, splits.HISTOGRAM_SCHEMA)
+    return partials.groupBy(_NODE).applyInArrow(splits.split_of_node, splits.SPLIT_SCHEMA)
+
+
+def _descend(samples: DataFrame, made: DataFrame, few: bool, settings: ForestSettings) -> DataFrame:
+    """Move the samples of large nodes to a child. Where there is no split, they are done."""
+    joined = samples.join(F.broadcast(made) if few else made.hint("merge"), _NODE, "left")
+    child_draws = f"if({_GOES_RIGHT}, right_draws, left_draws)"
+    moved = joined.where("NOT is_large OR gain IS NOT NULL").selectExpr(
+        "tree",
+        f"nvl(2 * node + bigint({_GOES_RIGHT}), node) AS node",
+        f"nvl({child_draws} > {settings.gathered_draws}, false) AS is_large",
+        "bins",
+        "est",
+        "draws",
+    )
+    return moved if few else checkpoint(moved)
+
+
+def _follow_broadcast(
+    inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
+) -> DataFrame:
+    ship_package(inputs.sparkSession)
+    table = made.toArrow().sort_by([(name, "ascending") for name in _NODE])
+    shared = inputs.sparkSession.sparkContext.broadcast(table.combine_chunks())
+    depths = sorted({settings.max_depth for settings in smaller})
+
+    def average(batches: Batches) -> Batches:
+        tree, *columns = (column.to_numpy() for column in shared.value.columns)
+        numbers, starts = np.unique(tree, return_index=True)
+        trees = list(zip(*(np.split(column, starts[1:]) for column in columns), strict=True))
         for batch in batches:
-            block, keys = as_block(batch), batch["key"].to_numpy().view(np.uint64)
-            for tree, trunk in enumerate(shared_trunks.value):
-                chance = pd.util.hash_array(keys + np.uint64(tree)) / 2.0**64
-                block["draws"] = np.searchsorted(_POISSON_CDF, chance)
-                yield pack(tree, *route(trunk, block.compress(block["draws"]), going_on=True))
-
-    def grow_branch(tree: int, node: int, parcels: Iterator[dict]) -> Batches:
-        block = np.frombuffer(b"".join(parcel["content"] for parcel in parcels), ROW)
-        block = block.take(np.lexsort([block["year"], block["zip"]]))
-        labels, draws = block["est"].astype(float), block["draws"]
-        depth = int(shared_trunks.value[tree]["depth"][node])
-        nodes = trees.grow(block["x"], labels, draws, depth, settings.max_depth)
-        yield pa.RecordBatch.from_pylist([_part(tree, node, nodes)])
-
-    keyed = rows.withColumn("key", F.xxhash64(*AREA_YEAR, F.lit(settings.seed)))
-    parcels = keyed.mapInArrow(bootstrap, PARCEL_SCHEMA)
-    return Forest(settings, trunks, by_branch(parcels, trunks, size, grow_branch, _PART_SCHEMA))
-
-
-def _labels(block: np.ndarray) -> dict[str, np.ndarray]:
-    return {"zip": block["zip"], "year": block["year"], "est_true": block["est"]}
-
-
-def _ballots(
-    tree: int,
-    block: np.ndarray,
-    depths: Sequence[int],
-    trunk: np.ndarray,
-    branch: np.ndarray | None,
-) -> pa.RecordBatch:
-    """One tree's votes at each depth, from its branch if the cut leaves anything of that."""
-    votes = {}
-    for depth in depths:
-        nodes = branch if branch is not None and branch["depth"][0] < depth else trunk
-        votes[f"depth_{depth}"] = nodes["value"][trees.descend(nodes, block["x"], depth)]
-    return pa.record_batch(_labels(block) | {"tree": np.full(len(block), tree)} | votes)
-
-
-def _part(tree: int, node: int, nodes: np.ndarray) -> dict:
-    gains = trees.gain_by_feature(nodes, len(PREDICTORS)).tolist()
-    return {"tree": tree, "node": node, "nodes": nodes.tobytes(), "gains": gains}
+            bins = batch["bins"].flatten().to_numpy().reshape(len(batch), -1)
+            votes = np.array([_votes(bins, depths, *one) for one in trees])
+            means = [votes[numbers < s.trees, depths.index(s.max_depth)].mean(0) for s in smaller]
+            yield batch.drop_columns("bins").append_column("means", list(np.column_stack(means)))
+
+    return inputs.mapInArrow(average, "zip bigint, year int, est_true bigint, means array<double>")
+
+
+def _votes(bins, depths, nodes, feature, last_left, left_mean, right_mean) -> np.ndarray:
+    """What one tree, given by the columns of its splits, predicts when cut at each depth."""
+    votes = np.zeros((len(depths), len(bins)))
+    rows, at = np.arange(len(bins)), np.zeros(len(bins), np.intp)
+    for depth in range(1, depths[-1] + 1):
+        goes_right = bins[rows, feature[at]] > last_left[at]
+        means = np.where(goes_right, right_mean[at], left_mean[at])
+        votes[np.searchsorted(depths, depth) :, rows] = means
+        children = 2 * nodes[at] + goes_right
+        at = np.searchsorted(nodes, children)
+        is_split = nodes.take(at, mode="clip") == children
+        if not is_split.any():
+            break
+        rows, at = rows[is_split], at[is_split]
+    return votes
+
+
+def _follow_by_joins(
+    inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
+) -> DataFrame:
+    """One join per level. Rows that have reached a leaf take no part in the later ones."""
+    trees, depths = max(s.trees for s in smaller), sorted({s.max_depth for s in smaller})
+    each_tree = f"explode(sequence(0L, {trees - 1}L)) AS tree"
+    no_votes = (f"double(NULL) AS vote_{depth}" for depth in depths)
+    walking, arrived = inputs.selectExpr("*", each_tree, "1L AS node", *no_votes), []
+    for depth in range(1, depths[-1] + 1):
+        level = made.where(F.col("node").between(2 ** (depth - 1), 2**depth - 1))
+        mean = F.expr(f"if({_GOES_RIGHT}, right_mean, left_mean)")
+        step = {f"vote_{cut}": F.coalesce(mean, f"vote_{cut}") for cut in depths if cut >= depth}
+        step["node"] = F.expr(f"2 * node + bigint({_GOES_RIGHT})")
+        joined = walking.join(level, _NODE, "left")
+        moved = checkpoint(joined.withColumns(step).select(walking.columns))
+        walking = moved.where("node IS NOT NULL")
+        arrived.append(moved.where("node IS NULL"))
+        if walking.isEmpty():
+            break
+    means = (F.expr(f"avg(vote_{s.max_depth}) FILTER (WHERE tree < {s.trees})") for s in smaller)
+    return union_all([*arrived, walking]).groupBy(_LABELS).agg(F.array(*means).alias("means"))

@@ -43,13 +43,9 @@ def score_grid(
 
     def fold_errors(year: int) -> Sequence[float]:
         forest = fit_forest(rows.where(F.col("year") < year), largest)
-        votes = forest.votes(rows.where(F.col("year") == year), depths)
-        means = (
-            F.expr(f"sum(if(tree < {s.trees}, depth_{s.max_depth}, 0D)) / {s.trees} AS mean_{at}")
-            for at, s in enumerate(grid)
-        )
-        errors = (f"sqrt(avg(pow(mean_{at} - est_true, 2)))" for at in range(len(grid)))
-        return votes.groupBy("zip", "est_true").agg(*means).selectExpr(*errors).first()
+        predicted = forest.predict_as(rows.where(F.col("year") == year), grid)
+        errors = (f"sqrt(avg(pow(means[{at}] - est_true, 2)))" for at in range(len(grid)))
+        return predicted.selectExpr(*errors).first()
 
     test_years = [y for y in distinct_years(rows)[1:] if any(y <= s.cutoff for s in scenarios)]
     by_year = concurrently(rows.sparkSession, fold_errors, reversed(test_years))

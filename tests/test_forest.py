@@ -3,47 +3,63 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from areacast.columns import PREDICTORS, SECTOR_SHARES
-from areacast.models import forest_search, trees, trunks
+from areacast.models import forest as forests
+from areacast.models import forest_search
+from areacast.models.binning import BINS, binned, fit_scales
 from areacast.models.forest import ForestSettings, fit_forest
 from areacast.models.saving import save_model
 from areacast.preparation.scenarios import LONG, Scenario
 from tests import brute_force
 from tests.support import assert_same_rows, ordered
 
-# Tasks hold so few rows here that Spark ML must grow trunks, as it does on a large panel.
-WITH_TRUNKS = ForestSettings(trees=6, branch_rows=200)
+# Few rows are gathered here, so several levels are grown from merged histograms.
+MANY_LEVELS = ForestSettings(trees=6, gathered_draws=200)
 
 
 @pytest.mark.parametrize("depth", [1, 3, 50])
-def test_a_tree_makes_the_best_split_at_every_node(depth):
-    rng = np.random.default_rng(depth)
-    x = np.column_stack([rng.integers(0, 6, (70, 3)), np.ones(70)]).astype(np.float32)
-    y, weight = rng.integers(0, 10_000, 70).astype(float), rng.integers(1, 4, 70).astype(float)
-    nodes = trees.grow(x, y, weight, 0, depth)
-    fitted = nodes["value"][trees.descend(nodes, x, depth)]
-
+def test_a_tree_makes_the_best_split_at_every_node(odd_rows, depth):
+    rows = odd_rows.where("year < 2017").withColumn("est", F.expr("abs(hash(zip, year)) % 99991L"))
+    forest = fit_forest(rows, ForestSettings(trees=1, max_depth=depth, gathered_draws=60))
+    keyed = rows.select(F.xxhash64("zip", "year", F.lit(42)).alias("key"), "*")
+    drawn = ordered(forests._bootstrap(keyed.select("*", binned(forest.scales)), 1), "est")
+    x, y, weight = np.stack(drawn["bins"]), drawn["est"].to_numpy(float), drawn["draws"].to_numpy()
+    fitted = forest.predict(rows).toPandas().set_index("est_true")["est_pred"][drawn["est"]]
+
+    assert 0.5 < len(drawn) / rows.count() < 0.75
     assert_allclose(fitted, brute_force.tree_fit(x, y, weight, depth))
     explained = weight @ np.square(fitted - np.average(y, weights=weight))
-    assert trees.gain_by_feature(nodes, 4).sum() == pytest.approx(explained)
-    assert trees.gain_by_feature(nodes, 4)[3] == 0
+    assert forest.splits.agg(F.sum("gain")).first()[0] == pytest.approx(explained)
+
+
+def test_bins_keep_the_order_of_values_and_tell_large_ones_apart(spark):
+    values = [-50.0, 0.0, 1.0, 2.0, 900.0, 1000.0]
+    rows = spark.range(1).select(F.explode(F.lit(values)).alias("est"))
+    rows = rows.withColumns(dict.fromkeys(PREDICTORS, F.col("est")))
+    scales = fit_scales(rows.where("est >= 0"))
+    bins = [row.bins[0] for row in rows.select(binned(scales)).collect()]
+    assert bins[:3] == [0, 0, 1] and 1 < bins[3] < bins[4] < bins[5] == BINS - 1
+    with_negatives = [row.bins[0] for row in rows.select(binned(fit_scales(rows))).collect()]
+    assert with_negatives == sorted(with_negatives) and with_negatives[1] > 0
 
 
-@pytest.mark.parametrize(("x", "y"), [([1], [5]), ([1, 1], [4, 6]), ([1, 2], [5, 5])])
-def test_rows_that_cannot_be_told_apart_make_a_leaf(x, y):
-    nodes = trees.grow(np.float32(x)[:, None], np.float64(y), np.ones(len(y)), 0, 10)
-    assert nodes["value"].tolist() == [5.0]
+@pytest.mark.parametrize("constant", [["est"], PREDICTORS], ids=["target", "features"])
+def test_rows_that_cannot_be_told_apart_make_a_leaf(odd_rows, constant):
+    rows = odd_rows.withColumns({name: 0 * F.col(name) + 5 for name in constant})
+    forest = fit_forest(rows, ForestSettings(trees=3))
+    assert [(row.node, row.gain) for row in forest.splits.collect()] == [(1, 0.0)] * 3
+    assert {row.importance for row in forest.importances().collect()} == {0.0}
 
 
-@pytest.mark.parametrize("settings", [ForestSettings(), WITH_TRUNKS], ids=["whole", "trunks"])
+@pytest.mark.parametrize("settings", [ForestSettings(), MANY_LEVELS], ids=["default", "levels"])
 def test_a_saved_forest_predicts_held_out_years(small_rows, workspace, settings):
     forest = save_model(workspace, "rf", LONG, fit_forest(LONG.train(small_rows), settings))
     table = ordered(small_rows, "zip", "year")
     found = ordered(forest.predict(small_rows), "zip", "year")
     test = table["year"] > LONG.cutoff
 
-    assert (len(forest.trunks[0]) > 1) == (settings == WITH_TRUNKS)
     assert found["est_true"].tolist() == table["est"].tolist()
     assert found["est_pred"].between(*table["est"][~test].agg(["min", "max"])).all()
     error = brute_force.root_mean_square((found["est_pred"] - table["est"])[test])
@@ -55,32 +71,23 @@ def test_a_saved_forest_predicts_held_out_years(small_rows, workspace, settings)
     assert importances["feature"][0] == "est_lag_1"
 
 
-def test_every_tree_votes_once_whether_it_ends_in_trunk_or_branch(small_rows):
-    forest = fit_forest(LONG.train(small_rows), replace(WITH_TRUNKS, max_depth=3))
-    votes = forest.votes(small_rows, [1, 3]).toPandas()
-    assert len(votes) == len(votes.groupby(["zip", "year", "tree"])) == 6 * small_rows.count()
-    leaves = votes.groupby("tree")[["depth_1", "depth_3"]].nunique()
-    assert (leaves["depth_1"] == 2).all() and leaves["depth_3"].between(5, 8).all()
-
-
-def test_trunks_that_reach_the_full_depth_need_no_branches(small_rows, workspace):
-    stumps = fit_forest(LONG.train(small_rows), replace(WITH_TRUNKS, max_depth=1))
-    assert stumps.branches.isEmpty()
-    means = stumps.votes(small_rows, [1]).groupBy("zip", "year", "est_true").avg("depth_1")
-    assert_same_rows(save_model(workspace, "rf", LONG, stumps).predict(small_rows), means.collect())
-
+def test_the_trees_are_the_same_wherever_their_nodes_are_split(odd_rows):
+    def grown(rows, gathered_draws):
+        settings = ForestSettings(trees=3, max_depth=6, gathered_draws=gathered_draws)
+        return sorted(fit_forest(rows, settings).splits.collect())
 
-def test_trunks_grow_deeper_when_the_first_guess_falls_short(small_rows, monkeypatch):
-    monkeypatch.setattr(trunks, "_SPARE_LEVELS", 0)
-    forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
-    assert trunks.count_leaves(forest.trunks, trees.LEAF) == 0
+    expected = grown(odd_rows, 10**9)
+    assert max(split.node for split in expected) >= 2**5
+    assert grown(odd_rows, 0) == expected
+    assert grown(odd_rows.repartition(17), 70) == expected
 
 
-def test_a_broadcast_forest_predicts_what_its_distributed_branches_do(small_rows):
-    forest = fit_forest(LONG.train(small_rows), WITH_TRUNKS)
-    votes = forest.votes(small_rows, [WITH_TRUNKS.max_depth])
-    means = votes.groupBy("zip", "year", "est_true").avg(f"depth_{WITH_TRUNKS.max_depth}")
-    assert_same_rows(forest.predict(small_rows), means.collect())
+def test_splits_too_many_to_broadcast_give_the_same_forecasts(odd_rows, monkeypatch):
+    settings = ForestSettings(trees=4, max_depth=7, gathered_draws=70)
+    grid = [settings, replace(settings, trees=2, max_depth=2)]
+    broadcast = fit_forest(odd_rows, settings).predict_as(odd_rows, grid).collect()
+    monkeypatch.setattr(forests, "BROADCAST_SPLITS", 0)
+    assert_same_rows(fit_forest(odd_rows, settings).predict_as(odd_rows, grid), broadcast)
 
 
 def test_the_forest_does_not_depend_on_how_rows_are_split(odd_rows, setting):
@@ -92,7 +99,9 @@ def test_the_forest_does_not_depend_on_how_rows_are_split(odd_rows, setting):
 
 def test_importances_are_the_mean_and_spread_of_each_trees_shares(odd_rows):
     forest = fit_forest(odd_rows, ForestSettings(trees=5))
-    gains = np.array([row.gains for row in forest.branches.collect()])
+    gains = np.zeros((5, len(PREDICTORS)))
+    for split in forest.splits.collect():
+        gains[split.tree, PREDICTORS.index(forest.scales[split.feature].feature)] += split.gain
     shares = gains / gains.sum(axis=1, keepdims=True)
     found = forest.importances().collect()
     assert_same_rows(found, zip(PREDICTORS, shares.mean(axis=0), shares.std(axis=0), strict=True))
