@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from areacast.cleaning import detail, reports, totals, unemployment
-from areacast.runtime import concurrently
+from areacast.runtime import checkpoint, concurrently
 from areacast.sources.regions import Regions
 from areacast.sources.tables import RawTables, parquet_tables
 from areacast.sources.workspace import Workspace
@@ -20,7 +20,7 @@ class Dataset:
     """A raw table, its cleaning, and the measure by which a load is summed up."""
 
     source: str
-    clean: Callable[[DataFrame], DataFrame]
+    clean: Callable[..., DataFrame]
     measure: str
 
 
@@ -53,22 +53,26 @@ class Loader:
         return self._regions or Regions(self.raw("region_configs"))
 
     def clean(self, name: str) -> DataFrame:
-        """A dataset for all areas and years, listed or not."""
-        dataset = DATASETS[name]
-        return dataset.clean(self.raw(dataset.source))
+        """A dataset after ``Regions.keep_early``. Unemployment is by region and stays whole."""
+        scope = {} if name == "unemployment" else {"keep": self.regions.keep_early}
+        return DATASETS[name].clean(self.raw(DATASETS[name].source), **scope)
 
     def load(self, name: str) -> DataFrame:
-        """A dataset for the listed areas and years. Unemployment is by region and stays whole."""
+        """A dataset for exactly the listed areas and years."""
         rows = self.clean(name)
         if name == "unemployment":
             return rows
         if name == "industry_detail":
             return self.regions.keep_skewed(rows)
-        return self.regions.keep(rows)
+        return self.regions.keep_late(rows)
 
-    def quarantined_detail(self) -> DataFrame:
-        """The listed detail rows that ``load`` leaves out only for unreadable size bands."""
-        return self.regions.keep_skewed(detail.unreadable_sector_rows(self.raw("industry_detail")))
+    def outputs(self, name: str) -> dict[str, DataFrame]:
+        """The tables that a load stores. The detail and its quarantine share one scan."""
+        if name != "industry_detail":
+            return {processed_table(name): self.load(name)}
+        classified = detail.classify_sector_rows(self.raw(name), self.regions.keep_early)
+        good, bad = detail.split_by_outcome(checkpoint(self.regions.keep_skewed(classified)))
+        return {processed_table(name): good, DETAIL_QUARANTINE: bad}
 
 
 def processed_table(name: str) -> str:
@@ -82,12 +86,10 @@ def store_dataset(loader: Loader, workspace: Workspace, name: str) -> DataFrame:
     The industry detail is by far the largest, so it is stored by year. Its quarantine is replaced
     along with it.
     """
-    table = processed_table(name)
-    if name != "industry_detail":
-        return workspace.write(table, loader.load(name))
-    writes = {
-        table: (loader.load(name), ["year"]),
-        DETAIL_QUARANTINE: (loader.quarantined_detail(), []),
-    }
-    stored = concurrently(workspace.spark, lambda to: workspace.write(to, *writes[to]), writes)
-    return stored[table]
+    table, outputs = processed_table(name), loader.outputs(name)
+
+    def store(to: str) -> DataFrame:
+        by_year = to == processed_table("industry_detail")
+        return workspace.write(to, outputs[to], ["year"] if by_year else [])
+
+    return concurrently(workspace.spark, store, outputs)[table]

@@ -6,11 +6,25 @@ from pyspark.sql import functions as F
 from areacast.columns import SIZE_BANDS
 from areacast.functions.statistics import sum_or_zero
 from areacast.functions.text import NUMERAL, fits, is_sector_code, numeral
+from areacast.operators.rows import Keep, keep_all
 from areacast.sources.detail_files import NEW_LAYOUT_YEAR
 
 # Marks a count that is too small to publish. It is read as 0.
 NOT_AVAILABLE = "N"
 
+_AS_NUMBERS = [
+    "row_id",
+    "zip",
+    "year",
+    "coalesce(try_cast(left(naics, 2) AS int), 0) AS sector",
+    "est",
+    *(
+        f"coalesce(if({band} IN ('0', '{NOT_AVAILABLE}'), 0, try_cast({band} AS bigint)), 0) {band}"
+        for band in SIZE_BANDS
+    ),
+]
+_CLEANED = ["row_id", "zip", "year", "lpad(string(sector), 2, '0') AS naics", "est", *SIZE_BANDS]
+
 
 def one_layout(detail: DataFrame) -> DataFrame:
     """Raw rows with the smallest band in ``n1_4``, whichever column their year uses."""
@@ -24,31 +38,32 @@ def parse_sector_rows(detail: DataFrame) -> DataFrame:
     Each ``coalesce`` only tells Spark that no null can occur. Rows of plain numbers are compared
     and shuffled a third faster, and this table is most of every job's work.
     """
-    bands = [
-        f"coalesce(if({band} IN ('0', '{NOT_AVAILABLE}'), 0, try_cast({band} AS bigint)), 0) {band}"
-        for band in SIZE_BANDS
-    ]
-    sector = "coalesce(try_cast(left(naics, 2) AS int), 0) AS sector"
-    readable = _sector_lines(detail).where(_readable(*SIZE_BANDS))
-    return readable.selectExpr("row_id", "zip", "year", sector, "est", *bands)
+    return _sector_lines(detail).where(_readable(*SIZE_BANDS)).selectExpr(*_AS_NUMBERS)
 
 
-def sector_rows(detail: DataFrame) -> DataFrame:
+def sector_rows(detail: DataFrame, keep: Keep = keep_all) -> DataFrame:
     """Readable sector rows, each ``row_id`` once, with the sector's two digits as ``naics``.
 
     Rows with the same id are copies, so comparing whole rows is enough. That spreads the rows of
     a hot area over all tasks, and drops most copies before the shuffle.
     """
-    naics = "lpad(string(sector), 2, '0') AS naics"
-    once = parse_sector_rows(detail).distinct()
-    return once.selectExpr("row_id", "zip", "year", naics, "est", *SIZE_BANDS)
+    return keep(parse_sector_rows(detail)).distinct().selectExpr(*_CLEANED)
+
+
+def classify_sector_rows(detail: DataFrame, keep: Keep = keep_all) -> DataFrame:
+    """All sector rows, each once. One with an unreadable band keeps its text as ``rejected``."""
+    rejected = F.when(~_readable(*SIZE_BANDS), F.struct("naics", *SIZE_BANDS)).alias("rejected")
+    return keep(_sector_lines(detail)).select(*map(F.expr, _AS_NUMBERS), rejected).distinct()
 
 
-def unreadable_sector_rows(detail: DataFrame) -> DataFrame:
-    """The sector rows that are left out only for their size bands, with their text as delivered."""
-    at_fault = [F.when(~_readable(band), band) for band in SIZE_BANDS]
-    unreadable = _sector_lines(detail).where(~_readable(*SIZE_BANDS)).distinct()
-    return unreadable.withColumn("unreadable_bands", F.array_compact(F.array(*at_fault)))
+def split_by_outcome(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``sector_rows``, and the rows left out only for their size bands, as delivered."""
+    at_fault = F.array_compact(F.array(*(F.when(~_readable(band), band) for band in SIZE_BANDS)))
+    bands = (f"rejected.{band}" for band in SIZE_BANDS)
+    bad = classified.where("rejected IS NOT NULL")
+    bad = bad.select("row_id", "zip", "year", "rejected.naics", "est", *bands)
+    good = classified.where("rejected IS NULL").selectExpr(*_CLEANED)
+    return good, bad.withColumn("unreadable_bands", at_fault)
 
 
 def audit_size_bands(detail: DataFrame) -> DataFrame:

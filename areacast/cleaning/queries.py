@@ -1,6 +1,6 @@
 """Jobs that clean one source from a folder of raw tables.
 
-Each load stores its table in a new workspace and returns it as read back.
+Each load replaces its table in ``workspace``, or else in a new one, and returns it as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,39 +11,53 @@ from areacast.sources.tables import read_table
 from areacast.sources.workspace import Workspace
 
 
-def load_industry_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_industry_detail(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Sector rows with numeric size bands; rows with unreadable bands are quarantined."""
-    return _load(spark, data_dir, "industry_detail")
+    return _load(spark, data_dir, workspace, "industry_detail")
 
 
-def load_business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_business_totals(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The newest release of the totals for each configured area and year."""
-    return _load(spark, data_dir, "business_totals")
+    return _load(spark, data_dir, workspace, "business_totals")
 
 
-def load_household_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_household_income(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Median household income for each configured area and year."""
-    return _load(spark, data_dir, "household_income")
+    return _load(spark, data_dir, workspace, "household_income")
 
 
-def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_population(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Total population for each configured area and year."""
-    return _load(spark, data_dir, "population")
+    return _load(spark, data_dir, workspace, "population")
 
 
-def load_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_age_bands(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Mid-career and retirement-age residents for each configured area and year."""
-    return _load(spark, data_dir, "age_bands")
+    return _load(spark, data_dir, workspace, "age_bands")
 
 
-def load_household_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_household_counts(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The number of households for each configured area and year."""
-    return _load(spark, data_dir, "household_counts")
+    return _load(spark, data_dir, workspace, "household_counts")
 
 
-def load_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_unemployment(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Each region's mean unemployment rate by year."""
-    return _load(spark, data_dir, "unemployment")
+    return _load(spark, data_dir, workspace, "unemployment")
 
 
 def unpivot_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +75,6 @@ def age_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.audit_age_cells(read_table(spark, data_dir, "age_report"))
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return store_dataset(Loader.from_tables(spark, data_dir), Workspace.scratch(spark), name)
+def _load(spark: SparkSession, data_dir: str, workspace: Workspace | None, name: str) -> DataFrame:
+    workspace = workspace or Workspace.scratch(spark)
+    return store_dataset(Loader.from_tables(spark, data_dir), workspace, name)

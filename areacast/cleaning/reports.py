@@ -19,7 +19,7 @@ from areacast.functions.text import (
     numeral,
     unindented,
 )
-from areacast.operators.rows import latest
+from areacast.operators.rows import Keep, keep_all, latest
 
 WIDE_HEADING_LINE = 1
 TALL_HEADING_LINE = 2
@@ -46,29 +46,29 @@ AGE_BANDS = {
 }
 
 
-def household_income(report: DataFrame) -> DataFrame:
+def household_income(report: DataFrame, keep: Keep = keep_all) -> DataFrame:
     """Median household income. A newer file replaces a figure only with a readable one."""
     incomes = (
         _cells_of_line(report, F.expr(_FIRST_CELL), INCOME_LABEL)
         .where("contains(header, 'Households') AND contains(header, 'Estimate')")
         .withColumn("median_hh_income", numeral("cell", ignoring="+,"))
     )
-    return _newest_column(incomes.where("median_hh_income IS NOT NULL"), "median_hh_income")
+    return _newest_column(keep(incomes.where("median_hh_income IS NOT NULL")), "median_hh_income")
 
 
-def population(report: DataFrame) -> DataFrame:
+def population(report: DataFrame, keep: Keep = keep_all) -> DataFrame:
     """Total population. The newest file decides, even where its cell holds no number."""
     people = (
         _cells_of_line(report, unindented(_FIRST_CELL), POPULATION_LABEL)
         .where("contains(header, 'Estimate')")
         .withColumn("total_population", numeral("cell", ignoring=",").cast("double"))
     )
-    return _newest_column(people, "total_population")
+    return _newest_column(keep(people), "total_population")
 
 
-def age_bands(report: DataFrame) -> DataFrame:
+def age_bands(report: DataFrame, keep: Keep = keep_all) -> DataFrame:
     """Residents in mid-career and of retirement age."""
-    return _newest_line(_age_cells(report), list(AGE_BANDS)).selectExpr(
+    return _newest_line(keep(_age_cells(report)), list(AGE_BANDS)).selectExpr(
         *AREA_YEAR,
         "age_25_34 AS total_midcareer_25_34",
         "age_35_44 AS total_midcareer_35_44",
@@ -88,10 +88,10 @@ def audit_age_cells(report: DataFrame) -> DataFrame:
     )
 
 
-def household_counts(report: DataFrame) -> DataFrame:
+def household_counts(report: DataFrame, keep: Keep = keep_all) -> DataFrame:
     """The number of households."""
     labels = {"total_households": [HOUSEHOLDS_LABEL]}
-    return _newest_line(_area_lines(report, labels), list(labels))
+    return _newest_line(keep(_area_lines(report, labels)), list(labels))
 
 
 def unpivot_wide_report(report: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def unpivot_wide_report(report: DataFrame) -> DataFrame:
 
 
 def _cells_of_line(report: DataFrame, label: Column, wanted: str) -> DataFrame:
-    """The ``header`` and ``cell`` pairs of each wide file's first line labelled ``wanted``."""
+    """Each ``header``, ``zip`` and ``cell`` of a wide file's first line labelled ``wanted``."""
     is_heading, is_below = f"line_no = {WIDE_HEADING_LINE}", f"line_no > {WIDE_HEADING_LINE}"
     return (
         report.withColumn("label", label)
@@ -130,12 +130,13 @@ def _cells_of_line(report: DataFrame, label: Column, wanted: str) -> DataFrame:
         .selectExpr("file_id", "year", "posexplode(arrays_zip(heading, cells)) AS (offset, pair)")
         .where("offset > 0")
         .selectExpr("file_id", "year", "offset", "pair.heading AS header", "pair.cells AS cell")
+        .withColumn("zip", area_code("header"))
     )
 
 
 def _newest_column(cells: DataFrame, value: str) -> DataFrame:
     """One value per area and year: from the newest file, and there from the leftmost column."""
-    areas = cells.withColumn("zip", area_code("header")).where("zip IS NOT NULL")
+    areas = cells.where("zip IS NOT NULL")
     candidates = areas.selectExpr(*AREA_YEAR, value, "file_id", "-offset AS leftward")
     return latest(candidates, AREA_YEAR, ["file_id", "leftward"]).drop("file_id", "leftward")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areacast.columns import AREA_YEAR, TOTALS_FIELDS
 from areacast.functions.text import NUMERAL, fits
-from areacast.operators.rows import latest
+from areacast.operators.rows import Keep, keep_all, latest
 from areacast.sources.tables import read_table
 
 # A later release corrects an earlier one; within a release the later source line does.
@@ -19,14 +19,18 @@ def parse_totals(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) -> Da
     return readable.selectExpr("try_cast(zip AS bigint) AS zip", "year", *RELEASE_ORDER, *fields)
 
 
-def current_releases(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) -> DataFrame:
+def current_releases(
+    totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS, keep: Keep = keep_all
+) -> DataFrame:
     """The newest release of each area and year. Older ones never fill in its nulls."""
-    return latest(parse_totals(totals, fields), AREA_YEAR, RELEASE_ORDER)
+    return latest(keep(parse_totals(totals, fields)), AREA_YEAR, RELEASE_ORDER)
 
 
-def current_totals(totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS) -> DataFrame:
+def current_totals(
+    totals: DataFrame, fields: Sequence[str] = TOTALS_FIELDS, keep: Keep = keep_all
+) -> DataFrame:
     """``zip``, ``year`` and the fields of the newest release."""
-    return current_releases(totals, fields).drop(*RELEASE_ORDER)
+    return current_releases(totals, fields, keep).drop(*RELEASE_ORDER)
 
 
 def establishment_series(totals: DataFrame) -> DataFrame:

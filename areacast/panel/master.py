@@ -49,8 +49,8 @@ def balance(counted: DataFrame) -> DataFrame:
 
 def master_panel(loader: Loader) -> DataFrame:
     """The balanced panel straight from the raw tables, without storing the datasets between."""
-    # The joins are inner, so the regions need to be looked up only once.
-    joined = loader.regions.keep(join_datasets(loader.clean))
+    # The joins are inner, so regions that take a shuffle need to be looked up only once.
+    joined = loader.regions.keep_late(join_datasets(loader.clean))
     return balance(checkpoint(count_years(joined)))
 
 

@@ -11,22 +11,28 @@ from areacast.sources.tables import read_table
 from areacast.sources.workspace import Workspace
 
 
-def build_master_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_master_panel(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Store the balanced panel of totals, business mix and residents; return it as read back."""
     master = read_master_panel(spark, data_dir)
-    return Workspace.scratch(spark).write(panel_table("master"), master)
+    return (workspace or Workspace.scratch(spark)).write(panel_table("master"), master)
 
 
-def build_lagged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_lagged_panel(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Store each year's establishments beside the features of the year before."""
     lagged = lagged_panel(read_master_panel(spark, data_dir))
-    return Workspace.scratch(spark).write(panel_table("lagged"), lagged)
+    return (workspace or Workspace.scratch(spark)).write(panel_table("lagged"), lagged)
 
 
-def build_change_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_change_panel(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Store each year's net establishment births beside the features of the year before."""
     change = change_panel(lagged_panel(read_master_panel(spark, data_dir)))
-    return Workspace.scratch(spark).write(panel_table("change"), change)
+    return (workspace or Workspace.scratch(spark)).write(panel_table("change"), change)
 
 
 def industry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def industry_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area-year's share of establishments in each of the nine size bands."""
     loader = Loader.from_tables(spark, data_dir)
-    return loader.regions.keep(shares.size_mix(loader.clean("industry_detail")))
+    return loader.regions.keep_late(shares.size_mix(loader.clean("industry_detail")))
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def reconcile_detail_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector detail checked against the published totals."""
     loader = Loader.from_tables(spark, data_dir)
     compared = quality.reconcile(loader.clean("business_totals"), loader.clean("industry_detail"))
-    return loader.regions.keep(compared)
+    return loader.regions.keep_late(compared)
 
 
 def multi_year_lags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areacast.cleaning.datasets import DATASETS, DETAIL_QUARANTINE, Loader, processed_table
+from areacast.cleaning.datasets import DATASETS, Loader, processed_table
 from areacast.panel.master import join_datasets, panel_table
 from areacast.plans import features
 from areacast.runtime import concurrently
@@ -21,12 +21,12 @@ def add_year(loader: Loader, workspace: Workspace, year: int) -> DataFrame:
     fresh = Loader(_delivered_for(year, loader.raw), loader.regions)
 
     def store(name: str) -> DataFrame:
-        if name == DETAIL_QUARANTINE:
-            return workspace.write_year(name, fresh.quarantined_detail(), year)
-        return workspace.write_year(processed_table(name), fresh.load(name), year)
+        outputs = fresh.outputs(name)
+        written = {table: workspace.write_year(table, outputs[table], year) for table in outputs}
+        return written[processed_table(name)]
 
     in_use = [name for name in DATASETS if workspace.has(processed_table(name))]
-    stored = concurrently(workspace.spark, store, [*in_use, DETAIL_QUARANTINE])
+    stored = concurrently(workspace.spark, store, in_use)
     workspace.write_year(features.UNBALANCED, join_datasets(stored.get), year)
     master = features.rebalance(workspace)
     if workspace.has(panel_table("lagged")):

@@ -26,10 +26,13 @@ def train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standardize_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_panel(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The lagged panel in z-scores of the train years. The statistics are stored to undo them."""
     lagged = checkpoint(lagged_panel(read_master_panel(spark, data_dir)))
-    statistics = Workspace.scratch(spark).write(STATISTICS_TABLE, scaling.train_statistics(lagged))
+    workspace = workspace or Workspace.scratch(spark)
+    statistics = workspace.write(STATISTICS_TABLE, scaling.train_statistics(lagged))
     return scaling.standardize(lagged, scaling.scalers_of(statistics))
 
 

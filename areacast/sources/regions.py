@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
@@ -86,33 +86,46 @@ class Regions:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The listed rows of a table that has only a few rows per area and year."""
-        listed = self.listings().select(*AREA_YEAR).distinct()
-        return rows.join(listed.hint("merge"), AREA_YEAR, "left_semi")
-
-    def keep_skewed(self, rows: DataFrame) -> DataFrame:
-        """The listed rows of a table, unique by ``row_id``, where one area may hold any share."""
-        if self.are_few:
-            return self.keep_early(rows)
-        block_key, blocked = [*AREA_YEAR, "block"], _in_blocks(rows, "row_id")
-        listed = self.keep(blocked.select(block_key).distinct())
-        return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
+        return self.keep_late(self.keep_early(rows))
 
     def keep_early(self, rows: DataFrame) -> DataFrame:
-        """Before an aggregate: the listed rows if finding them takes no shuffle, else all rows."""
+        """The rows less those that can be found unlisted without a shuffle.
+
+        Spark moves both steps below aggregates by area and year, and the years into the scan.
+        """
+        in_years = rows.where(F.col("year").between(self._extent.first, self._extent.last))
         if not self.are_few:
-            return rows
+            return in_years
         listed = F.broadcast(_with_years(_areas(self.configs)).select(*AREA_YEAR))
-        return rows.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
+        return in_years.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
 
     def keep_late(self, rows: DataFrame) -> DataFrame:
-        """After the aggregate: whatever ``keep_early`` has left to do."""
-        return rows if self.are_few else self.keep(rows)
+        """What ``keep_early`` has left to do, once an area and year has only a few rows."""
+        if self.are_few:
+            return rows
+        listed = self.listings().select(*AREA_YEAR).distinct()
+        return rows.join(listed.hint("merge"), AREA_YEAR, "left_semi").select(rows.columns)
 
-    @cached_property
+    def keep_skewed(self, rows: DataFrame) -> DataFrame:
+        """``keep_late`` for a table, unique by ``row_id``, where one area may hold any share."""
+        if self.are_few:
+            return rows
+        block_key, blocked = [*AREA_YEAR, "block"], _in_blocks(rows, "row_id")
+        listed = self.keep_late(blocked.select(block_key).distinct())
+        return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
+
+    @property
     def are_few(self) -> bool:
         """Whether the listings, bounded by the lengths of the lists, may be broadcast."""
-        pairs = F.expr("sum(bigint(size(zip_codes)) * greatest(size(years), 1))")
-        return (self.configs.agg(pairs).first()[0] or 0) <= self.broadcast_pairs
+        return (self._extent.pairs or 0) <= self.broadcast_pairs
+
+    @cached_property
+    def _extent(self) -> Row:
+        return self.configs.selectExpr(
+            "sum(bigint(size(zip_codes)) * greatest(size(years), 1)) AS pairs",
+            "min(array_min(years)) AS first",
+            "max(array_max(years)) AS last",
+        ).first()
 
     def _attach(self, rows: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
         """Join rows, of which a key has few, with members, of which a key may have any share."""

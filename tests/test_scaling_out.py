@@ -4,15 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from areacast.cleaning import detail, reports
+from areacast.cleaning.datasets import Loader, store_dataset
 from areacast.cleaning.totals import read_establishment_series
 from areacast.columns import SIZE_BANDS
 from areacast.forecasts import queries as forecasts
 from areacast.models import queries as models
 from areacast.models.forest import ForestSettings, fit_forest
+from areacast.panel.master import PANEL_DATASETS
 from areacast.preparation import queries as preparation
 from areacast.preparation.encoding import encode_areas
 from areacast.sources import totals_files
 from areacast.sources.regions import Regions
+from areacast.sources.tables import parquet_tables
 from tests import made_up
 from tests.support import assert_same_rows
 
@@ -31,6 +34,32 @@ def test_the_series_reads_only_the_columns_it_needs(spark, tiny_dir):
     assert f"ReadSchema: {read}" in plan_of(read_establishment_series(spark, tiny_dir))
 
 
+@pytest.mark.parametrize("dataset", PANEL_DATASETS)
+def test_unlisted_areas_are_dropped_before_a_dataset_is_shuffled(spark, tiny_dir, dataset, setting):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    loader = Loader(parquet_tables(spark, tiny_dir), made_up.regions(spark, ([7], [2015, 2016])))
+    plan = plan_of(loader.clean(dataset))
+    below_the_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "BroadcastHashJoin" in below_the_shuffle and "LeftSemi" in below_the_shuffle
+    if dataset in ("industry_detail", "business_totals"):
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "GreaterThanOrEqual(year,2015), LessThanOrEqual(year,2016)" in plan
+
+
+def test_the_detail_and_its_quarantine_come_from_one_scan(spark, tiny_dir, workspace):
+    raw, rows_read = parquet_tables(spark, tiny_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lines, regions = raw("industry_detail"), Regions(raw("region_configs"))
+    loader = Loader(lambda _: lines.mapInArrow(counted, lines.schema), regions)
+    store_dataset(loader, workspace, "industry_detail")
+    assert rows_read.value == lines.count()
+
+
 @pytest.mark.parametrize(
     "job",
     [
