@@ -101,10 +101,13 @@ class Workspace:
         return self.read(name).where(F.col("year") == year)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace ``rows``, which are unique by ``key``. Doing it twice is harmless."""
-        self._publish(name, rows, key=list(key))
+        """Insert or replace ``rows``, which are unique by ``key``. Doing it twice is harmless.
+
+        Files are kept in key order, so that a filter on the key reads few of their pages.
+        """
+        self._publish(name, rows.sortWithinPartitions(*key), key=list(key))
         if len(self._current(name)) > UPSERTS_BETWEEN_REWRITES:
-            self.write(name, self.read(name), attributes=self.attributes(name))
+            self.write(name, self.read(name).orderBy(*key), attributes=self.attributes(name))
 
     def mark(self, name: str) -> None:
         """Record a table without rows or columns, whose only meaning is that it is there."""

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from areacast.cleaning.totals import parse_totals
+from areacast.cleaning.totals import RELEASE_ORDER, parse_totals
 from areacast.columns import AREA_YEAR
 from areacast.forecasts.long_range import roll_areas
-from areacast.operators.rows import distinct_years
+from areacast.operators.rows import distinct_years, latest
 from areacast.preparation.scenarios import LAST_YEAR, LONG, Scenario
+from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
-from areacast.streaming.sinks import for_each_batch
-from areacast.streaming.totals import newest_with_stored
+from areacast.streaming.sinks import for_each_batch, look_up
 
 FORECASTS = "live/published_forecasts"
-TRUTHS = "live/true_counts"
+COMPARED = "live/forecasts_beside_truths"
 SCORES = "live/forecast_scores"
 
 # The forecasts of a large region are looked up in parts of about this many areas.
@@ -39,33 +39,31 @@ def publish_forecasts(
     listed = regions.by_area_year(forecasts, listings).selectExpr(
         "region_id", *AREA_YEAR, "est AS est_pred", "parts", "pmod(hash(zip), parts) AS part"
     )
-    workspace.write(FORECASTS, listed)
+    workspace.write(FORECASTS, listed.orderBy(*AREA_YEAR, "region_id"))
 
 
 def keep_scores_current(
     raw_totals: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
-    """Store the newest true counts, and score again the region-years that a batch touches.
+    """Set each new true count beside its forecasts, and score those region-years again.
 
-    A correction replaces the earlier truth, and one without a count withdraws it.
+    A correction replaces the earlier truth, and one without a count withdraws it. The stream's
+    state holds the truths, and of the stored tables a batch looks up only its own keys.
     """
     forecasts = workspace.read(FORECASTS)
-
-    def rescore(releases: DataFrame) -> None:
-        newest = newest_with_stored(releases, workspace, TRUTHS)
-        workspace.upsert(TRUTHS, newest.where("is_new").drop("is_new"), AREA_YEAR)
-        touched = (
-            forecasts.join(releases.select(AREA_YEAR).distinct(), AREA_YEAR, "left_semi")
-            .select(*_REGION_YEAR, "parts")
-            .distinct()
-            .selectExpr(*_REGION_YEAR, "explode(sequence(0, parts - 1)) AS part")
-        )
-        affected = forecasts.join(touched, touched.columns, "left_semi")
-        compared = affected.join(workspace.read(TRUTHS), AREA_YEAR)
-        workspace.upsert(SCORES, _scores(compared), _REGION_YEAR)
-
-    forecast_years = raw_totals.where(F.col("year").isin(distinct_years(forecasts)))
-    return for_each_batch(parse_totals(forecast_years, ["est"]), rescore, workspace, SCORES, every)
+    releases = raw_totals.where(F.col("year").isin(distinct_years(forecasts)))
+    truths = latest(parse_totals(releases, ["est"]), AREA_YEAR, RELEASE_ORDER).drop(*RELEASE_ORDER)
+
+    def rescore(changed: DataFrame) -> None:
+        changed = checkpoint(changed)
+        affected = look_up(forecasts, changed.select(AREA_YEAR))
+        compared = checkpoint(affected.join(changed, AREA_YEAR))
+        workspace.upsert(COMPARED, compared, [*_REGION_YEAR, "zip"])
+        touched = compared.select(*_REGION_YEAR, "parts").distinct()
+        parts = touched.selectExpr(*_REGION_YEAR, "explode(sequence(0, parts - 1)) AS part")
+        workspace.upsert(SCORES, _scores(look_up(workspace.read(COMPARED), parts)), _REGION_YEAR)
+
+    return for_each_batch(truths, rescore, workspace, SCORES, every)
 
 
 def forecast_scores(workspace: Workspace) -> DataFrame:

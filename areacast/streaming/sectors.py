@@ -1,48 +1,59 @@
 """Each area's establishments and leading sector from a stream of industry detail."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areacast.cleaning.detail import parse_sector_rows
 from areacast.columns import AREA_YEAR
+from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
-from areacast.streaming.sinks import each_row_once, for_each_batch
+from areacast.streaming.sinks import for_each_batch, look_up
 
+SECTOR_SUMS = "live/sector_sums"
 SECTOR_TOTALS = "live/sector_totals"
 
-# A sector code has two digits, so an area-year's state is this many sums, however many rows it has.
-_SECTOR_CODES = 100
+# An entry of the state holds an area-year's rows among this many consecutive ids.
+IDS_PER_BLOCK = 16_384
 
 
 def keep_sectors_current(
     raw_detail: DataFrame, regions: Regions, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the rows, sectors, establishments and leading sector of each listed area-year."""
-    rows = parse_sector_rows(raw_detail).selectExpr(
-        "row_id", *AREA_YEAR, "sector", "coalesce(est, 0) AS est"
-    )
-    sums = ", ".join(f"sum(if(sector = {code}, est, NULL))" for code in range(_SECTOR_CODES))
-    running = (
-        each_row_once(regions.keep_early(rows))
-        .groupBy(*AREA_YEAR)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("est").alias("est"),
-            F.expr(f"array({sums})").alias("sums"),
-        )
-    )
+    """Upsert the rows, sectors, establishments and leading sector of each listed area-year.
+
+    Gathering rows in sets drops their repeats, before the shuffle too, and the blocks spread a hot
+    area over tasks. Each changed block is summed by sector, and its area-year is rolled up again.
+    Unlisted areas are summed too, so an area that is listed later has its whole history.
+    """
+    row = F.expr("struct(row_id, sector, coalesce(est, 0) AS est)")
+    block = F.expr(f"row_id DIV {IDS_PER_BLOCK} AS block")
+    blocks = parse_sector_rows(raw_detail).groupBy(*AREA_YEAR, block)
+    key = [*AREA_YEAR, "block", "sector"]
 
     def store(changed: DataFrame) -> None:
-        totals = regions.keep_late(changed).selectExpr(
-            *AREA_YEAR,
-            "row_count",
-            "bigint(size(array_compact(sums))) AS sectors",
-            "est",
-            "lpad(string(array_position(sums, array_max(sums)) - 1), 2, '0') AS top_naics",
-            "coalesce(try_divide(array_max(sums), est), 0D) AS top_share",
-        )
-        workspace.upsert(SECTOR_TOTALS, totals, AREA_YEAR)
-
-    return for_each_batch(running, store, workspace, SECTOR_TOTALS, every)
+        rows = changed.selectExpr(*AREA_YEAR, "block", "inline(rows)")
+        sums = checkpoint(rows.groupBy(key).agg(F.count("*").alias("row_count"), _summed("est")))
+        workspace.upsert(SECTOR_SUMS, sums, key)
+        touched = look_up(workspace.read(SECTOR_SUMS), sums.select(AREA_YEAR))
+        workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(touched)), AREA_YEAR)
+
+    gathered = blocks.agg(F.collect_set(row).alias("rows"))
+    return for_each_batch(gathered, store, workspace, SECTOR_TOTALS, every)
+
+
+def _rolled_up(sums: DataFrame) -> DataFrame:
+    by_sector = sums.groupBy(*AREA_YEAR, "sector").agg(_summed("row_count"), _summed("est"))
+    leader = "max_by(sector, (est, -sector))"
+    return by_sector.groupBy(AREA_YEAR).agg(
+        _summed("row_count"),
+        F.count("*").alias("sectors"),
+        _summed("est"),
+        F.expr(f"lpad(string({leader}), 2, '0') AS top_naics"),
+        F.expr("coalesce(try_divide(max(est), sum(est)), 0D) AS top_share"),
+    )
+
+
+def _summed(name: str) -> Column:
+    return F.sum(name).alias(name)

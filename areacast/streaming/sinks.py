@@ -4,12 +4,16 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from areacast.operators.summaries import Batches
 from areacast.runtime import unless_set
 from areacast.sources.workspace import Workspace
 
+# Up to this many keys of a batch become a filter in the scan of a stored table.
+PUSHED_KEYS = 1_000
+
 # State grows with every row ever seen, so it lives in RocksDB instead of on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +49,18 @@ def for_each_batch(
         return updates.foreachBatch(lambda batch, _: apply(batch)).start()
 
 
+def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of the keys. Files should be ordered by the first column.
+
+    For a small batch, Parquet then skips all pages but those of its keys.
+    """
+    leading = keys.columns[0]
+    values = [value for (value,) in keys.select(leading).distinct().take(PUSHED_KEYS + 1)]
+    if len(values) <= PUSHED_KEYS:
+        stored = stored.where(F.col(leading).isin(values))
+    return stored.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def each_row_once(rows: DataFrame) -> DataFrame:
     """A stream without the repeats of a ``row_id``, however far apart they arrive.
 

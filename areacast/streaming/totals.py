@@ -1,15 +1,18 @@
 """Current totals and yearly changes from a stream of releases with corrections and repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from areacast.cleaning.totals import RELEASE_ORDER, parse_totals
 from areacast.columns import AREA_YEAR, BUSINESS_MEASURES
-from areacast.operators.rows import latest
 from areacast.operators.series import area_timeline
+from areacast.operators.summaries import Batches, ship_package
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 from areacast.streaming.sinks import each_row_once, for_each_batch
@@ -17,25 +20,35 @@ from areacast.streaming.sinks import each_row_once, for_each_batch
 CURRENT_TOTALS = "live/current_totals"
 YEARLY_CHANGES = "live/yearly_changes"
 
+# A release as whole numbers, which sort a year's newest last. An area's state has one per year.
+_RELEASE = {
+    "year": "bigint(year)",
+    "released": "unix_micros(released_at)",
+    "row_id": "row_id",
+    "has_est": "bigint(est IS NOT NULL)",
+    "est": "nvl(est, 0)",
+}
+
 
 def keep_totals_current(
     raw_totals: DataFrame, regions: Regions, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each listed area-year's newest release, and its number of ``versions``.
 
-    The stream's state decides what changed, so a batch never reads the stored table.
+    The stream's state decides what changed, so a batch never reads the stored table. It covers
+    unlisted areas too, so an area that is listed later has its whole history.
     """
     release = F.struct("row_id", "released_at", *BUSINESS_MEASURES)
     newest = F.max_by(release, F.struct(*RELEASE_ORDER))
     current = (
-        each_row_once(regions.keep_early(parse_totals(raw_totals, BUSINESS_MEASURES)))
+        each_row_once(parse_totals(raw_totals, BUSINESS_MEASURES))
         .groupBy(*AREA_YEAR)
         .agg(newest.alias("newest"), F.count("*").alias("versions"))
         .select(*AREA_YEAR, "newest.*", "versions")
     )
 
     def store(changed: DataFrame) -> None:
-        workspace.upsert(CURRENT_TOTALS, regions.keep_late(changed), AREA_YEAR)
+        workspace.upsert(CURRENT_TOTALS, regions.keep(changed), AREA_YEAR)
 
     return for_each_batch(current, store, workspace, CURRENT_TOTALS, every)
 
@@ -45,38 +58,58 @@ def keep_changes_current(
 ) -> StreamingQuery:
     """Revise the yearly changes of the areas that a batch touches.
 
-    A late or corrected year alters both its own change and that of the area's next year.
+    A late or corrected year alters both its own change and that of the area's next year. The
+    stream's state holds each area's newest releases, so a batch never reads the stored table.
     """
+    ship_package(workspace.spark)
+    fields = (f"{value} AS {name}" for name, value in _RELEASE.items())
+    releases = parse_totals(raw_totals, ["est"]).selectExpr("zip", *fields)
+    timelines = (
+        releases.mapInArrow(_newest_in_batch, releases.schema)
+        .groupBy("zip")
+        .applyInPandasWithState(
+            _revise_timeline,
+            f"{releases.schema.toDDL()}, is_new boolean",
+            "releases array<array<bigint>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .selectExpr("zip", "int(year) AS year", "if(has_est = 1, est, NULL) AS est", "is_new")
+    )
 
-    def revise(releases: DataFrame) -> None:
-        newest = newest_with_stored(releases, workspace, YEARLY_CHANGES, key=["zip"])
+    def store(revised: DataFrame) -> None:
         lags = {"lag_year": "year", "est_lag_1": "est", "follows_new": "is_new"}
         changes = (
-            newest.withColumns({name: F.lag(of).over(area_timeline()) for name, of in lags.items()})
+            revised.withColumns({to: F.lag(of).over(area_timeline()) for to, of in lags.items()})
             .where("is_new OR follows_new")
             .withColumn("change_in_est", F.col("est") - F.col("est_lag_1"))
         )
         workspace.upsert(YEARLY_CHANGES, changes.drop("is_new", "follows_new"), AREA_YEAR)
 
-    parsed = parse_totals(raw_totals, ["est"])
-    return for_each_batch(parsed, revise, workspace, YEARLY_CHANGES, every)
+    return for_each_batch(timelines, store, workspace, YEARLY_CHANGES, every)
 
 
 def yearly_changes(workspace: Workspace) -> DataFrame:
     """Each area's years but the earliest, with the change from its nearest earlier year."""
-    return workspace.read(YEARLY_CHANGES).where("lag_year IS NOT NULL").drop(*RELEASE_ORDER)
-
-
-def newest_with_stored(
-    releases: DataFrame, workspace: Workspace, table: str, key: Sequence[str] = AREA_YEAR
-) -> DataFrame:
-    """Per area and year, the newest of the releases and of the stored rows sharing their key.
-
-    ``is_new`` marks the rows that come from the releases.
-    """
-    candidates = releases.withColumn("is_new", F.lit(True))
-    if workspace.has(table):
-        wanted = releases.select(*key).distinct()
-        stored = workspace.read(table).join(wanted, list(key), "left_semi")
-        candidates = candidates.union(stored.select(*releases.columns, F.lit(False)))
-    return latest(candidates, AREA_YEAR, RELEASE_ORDER)
+    return workspace.read(YEARLY_CHANGES).where("lag_year IS NOT NULL")
+
+
+def _newest_in_batch(batches: Batches) -> Batches:
+    """The step before the shuffle, without which a flood for one area would all reach one task."""
+    for batch in batches:
+        ordered = batch.to_pandas().sort_values(["released", "row_id"])
+        yield batch.take(pa.array(ordered.drop_duplicates(AREA_YEAR, keep="last").index))
+
+
+def _revise_timeline(
+    key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If anything newer arrives for an area: its newest release of each year, and which are new."""
+    known = {release[0]: list(release) for release in state.get[0]} if state.exists else {}
+    newest = dict(known)
+    for _, *release in (row for rows in arrivals for row in rows.to_numpy().tolist()):
+        newest[release[0]] = max(release, newest.get(release[0], release))
+    if newest != known:
+        state.update((list(newest.values()),))
+        rows = [(*key, *release, release != known.get(year)) for year, release in newest.items()]
+        yield pd.DataFrame(rows, columns=["zip", *_RELEASE, "is_new"])

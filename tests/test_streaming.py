@@ -11,6 +11,7 @@ from areacast.sources.tables import read_table, stream_table
 from areacast.sources.totals_files import bad_lines
 from areacast.streaming import deliveries, scores, sectors
 from areacast.streaming import totals as live_totals
+from areacast.streaming.sinks import look_up
 from tests import brute_force, made_up
 from tests.made_up import detail, totals
 from tests.support import assert_matches_sql, assert_same_rows
@@ -73,6 +74,42 @@ def test_an_older_release_never_replaces_a_newer_one(spark, workspace):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("broadcast_pairs", [0, 100])
+def test_an_area_listed_after_a_restart_has_its_whole_history(spark, workspace, broadcast_pairs):
+    def start(rows):
+        regions = Regions(made_up.regions(spark, (listed, [2019])).configs, broadcast_pairs)
+        return live_totals.keep_totals_current(rows, regions, workspace)
+
+    listed, feed = [1], Feed(workspace, "business_totals", start)
+    feed.deliver(totals(5, "2", 2019, 200, released=2024))
+    assert workspace.read(live_totals.CURRENT_TOTALS).isEmpty()
+    listed.append(2)
+    feed.deliver(totals(6, "2", 2019, 100))
+    stored = workspace.read(live_totals.CURRENT_TOTALS).select("zip", "est", "versions")
+    assert_same_rows(stored, [(2, 200, 2)])
+
+
+def test_a_batch_of_changes_reads_no_stored_table(workspace):
+    feed = Feed(
+        workspace, "business_totals", lambda rows: live_totals.keep_changes_current(rows, workspace)
+    )
+    feed.deliver(totals(1, "1", 2012, 10), totals(2, "2", 2012, 1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "read", None)
+        feed.deliver(totals(3, "1", 2013, 12))
+    assert_same_rows(live_totals.yearly_changes(workspace), [(1, 2013, 12, 2012, 10, 2)])
+
+
+def test_looking_up_one_area_reads_a_small_part_of_a_stored_table(spark, workspace, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    shuffled = spark.range(0, 1_000_000, 1, 2).selectExpr("id * 7919 % 1000000 AS zip")
+    workspace.upsert("large", shuffled, ["zip"])
+    found = look_up(workspace.read("large"), small_table(spark, [[654_321]], "zip bigint"))
+    assert_same_rows(found, [[654_321]])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_a_late_year_revises_the_next_years_change(workspace):
     feed = Feed(
         workspace, "business_totals", lambda rows: live_totals.keep_changes_current(rows, workspace)
