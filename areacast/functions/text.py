@@ -32,6 +32,11 @@ def amount(text: str) -> Column:
     return _read(f"translate({text}, ',+%±', '')", rf"{NUMERAL}(?:\.[0-9]+)?", "double")
 
 
+def rate(text: str) -> Column:
+    """A rate such as ``4`` or ``4.5`` as a double; null for ``.``, ``NaN`` and ``4,5``."""
+    return _read(text, rf"{NUMERAL}(?:\.{NUMERAL})?", "double")
+
+
 def calendar_date(text: str) -> Column:
     """The date of a text written exactly as YYYY-MM-DD, if there is such a day."""
     return _read(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
@@ -47,6 +52,11 @@ def year_before(suffix: str, path: str) -> Column:
     return _extract(path, rf"([0-9]{{2}})\Q{suffix}\E\z", "int") + 2000
 
 
+def file_name_part(path: str, pattern: str, group: int, kind: str) -> Column:
+    """A group of the pattern, if all of the path after its last slash fits that."""
+    return _extract(path, rf"(?:\A|/){pattern}\z", kind, group)
+
+
 def unindented(label: str) -> Column:
     """A report label without the no-break spaces that indent it."""
     return F.expr(f"trim(LEADING '\N{NO-BREAK SPACE}' FROM {label})")
@@ -56,5 +66,5 @@ def _read(text: str, pattern: str, kind: str) -> Column:
     return F.expr(f"if({fits(text, pattern)}, try_cast({text} AS {kind}), NULL)")
 
 
-def _extract(text: str, pattern: str, kind: str) -> Column:
-    return F.expr(f"cast(nullif(regexp_extract({text}, r'{pattern}', 1), '') AS {kind})")
+def _extract(text: str, pattern: str, kind: str, group: int = 1) -> Column:
+    return F.expr(f"cast(nullif(regexp_extract({text}, r'{pattern}', {group}), '') AS {kind})")

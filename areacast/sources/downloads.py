@@ -12,21 +12,20 @@ A manifest names the files of each raw table by a ``find_yearly_files`` pattern:
       "unemployment_series": {"1": "raw/unemployment.csv"}
     }
 
-The unemployment files are listed by region id. Each has a heading line and three columns: the
-date, the rate as first published and the revised rate.
+The unemployment files are listed by region id. Their layout and that of the reports is described
+in ``download_files``.
 """
 
 import json
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areacast.functions.delimited import split_fields, split_lines
-from areacast.operators.rows import small_table, union_all
+from areacast.operators.rows import small_table
 from areacast.runtime import checkpoint
 from areacast.sources import totals_files
 from areacast.sources.detail_files import scan_detail_files
+from areacast.sources.download_files import report_lines, series_lines, set_aside_bad_lines
 from areacast.sources.filesystem import FileSystem
 from areacast.sources.tables import REPORT_TABLES, RawTables
 from areacast.sources.workspace import Workspace
@@ -34,7 +33,7 @@ from areacast.sources.yearly_files import find_yearly_files
 
 
 def downloaded_tables(workspace: Workspace, manifest_path: str) -> RawTables:
-    """The raw tables of a manifest. Unreadable lines of totals go to the workspace's quarantine."""
+    """The raw tables of a manifest. Unreadable lines go to the workspace's quarantine."""
     spark = workspace.spark
     manifest = json.loads(FileSystem(spark, manifest_path).read(manifest_path))
 
@@ -42,58 +41,60 @@ def downloaded_tables(workspace: Workspace, manifest_path: str) -> RawTables:
         if name not in manifest:
             raise ValueError(f"{manifest_path} names no files for '{name}'.")
         if name in REPORT_TABLES:
-            return report_lines(whole_files(spark, manifest[name]))
+            lines = text_lines(spark, _require_files(spark, manifest[name]), "year int")
+            return set_aside_bad_lines(report_lines(lines.drop("released_at")), workspace, name)
         if name == "business_totals":
-            lines = totals_files.ingest(whole_files(spark, manifest[name]), workspace)
+            is_latin_1 = f"year >= {totals_files.LATIN_1_FROM_YEAR}"
+            lines = text_lines(spark, _require_files(spark, manifest[name]), "year int", is_latin_1)
+            lines = totals_files.ingest_lines(lines, workspace)
             return lines.withColumn("row_id", F.shiftleft("file_id", 32) + F.col("line_no"))
         if name == "industry_detail":
             _require_files(spark, manifest[name])
             lines = scan_detail_files(spark, manifest[name], other_columns=True)
             # The ids depend on how the files were split, so they are fixed before any use.
             return checkpoint(lines.withColumn("row_id", F.monotonically_increasing_id()))
-        return unemployment_series(spark, manifest[name])
+        files = [(FileSystem(spark, at).qualified(at), int(n)) for n, at in manifest[name].items()]
+        lines = series_lines(text_lines(spark, files, "region_id bigint"))
+        return set_aside_bad_lines(lines, workspace, name).drop("file_id", "line_no")
 
     return table
 
 
-def whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per file with its ``year`` and ``content``. A later name has a higher ``file_id``."""
-    by_year = _require_files(spark, pattern)
-    found = [(path, year) for year, paths in by_year.items() for path in sorted(paths)]
-    listing = small_table(
-        spark,
-        ((file_id, *entry) for file_id, entry in enumerate(found, start=1)),
-        "file_id bigint, path string, year int",
+def text_lines(
+    spark: SparkSession, files: list[tuple[str, int]], label: str, is_latin_1: str = "false"
+) -> DataFrame:
+    """The non-empty lines of files, each given as its path and the value of ``label``.
+
+    A later file has a higher ``file_id``. Files are UTF-8 unless ``is_latin_1`` holds for them.
+    One scan reads all files, and a large one in many splits. A line's number is its place in its
+    split plus the lines of the splits before.
+    """
+    scanned = spark.read.text(sorted({path for path, _ in files}), lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_modification_time AS released_at",
+        "value AS line",
     )
-    contents = spark.read.format("binaryFile").load([path for path, _ in found])
-    return contents.join(listing, "path").withColumnRenamed("modificationTime", "released_at")
-
-
-def report_lines(files: DataFrame) -> DataFrame:
-    """UTF-8 report files as one row per line, with the line's fields in ``cells``."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    lines = split_lines(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")))
-    numbered = (
-        files.select("file_id", "year", "path", F.posexplode(lines).alias("at", "line"))
-        .withColumn("line_no", F.col("at") + 1)
-        .repartition("file_id", "line_no")
-    )
-    complaint = F.format_string("Stray or unclosed quote in line %d of %s.", "line_no", "path")
-    cells = F.coalesce(split_fields("line"), F.raise_error(complaint))
-    return numbered.select("file_id", "year", "line_no", cells.alias("cells"))
+    filled = scanned.where(~F.col("line").isin("", "\r"))
+    lines = checkpoint(filled.withColumn("at", F.monotonically_increasing_id()))
+    splits = lines.groupBy("path", "split").agg(F.max("at").alias("last"), F.count("*").alias("n"))
+    through = F.sum("n").over(Window.partitionBy("path").orderBy("split"))
+    offsets = splits.select("path", "split", (through - F.col("last")).alias("offset"))
+    # One row per split, of which the application has just planned the scan.
+    listed = F.broadcast(offsets.join(_listing(spark, files, label), "path"))
+    text = F.expr(f"if({is_latin_1}, decode(binary(line), 'ISO-8859-1'), make_valid_utf8(line))")
+    numbered = {"line_no": F.expr("int(at + offset)"), "line": F.regexp_replace(text, r"\r\z", "")}
+    return lines.join(listed, ["path", "split"]).withColumns(numbered).drop("split", "at", "offset")
 
 
-def unemployment_series(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The series files of all regions as one table. A rate that isn't a number is null."""
-    schema = "obs_date string, rate_first double, rate_revised double"
-    return union_all(
-        spark.read.csv(path, schema, header=True).selectExpr(f"{int(region)}L AS region_id", "*")
-        for region, path in paths.items()
-    )
+def _listing(spark: SparkSession, files: list[tuple[str, int]], label: str) -> DataFrame:
+    numbered = ((file_id, *entry) for file_id, entry in enumerate(files, start=1))
+    return small_table(spark, numbered, f"file_id bigint, path string, {label}")
 
 
-def _require_files(spark: SparkSession, pattern: str) -> dict[int, list[str]]:
+def _require_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Each file that fits, with its year."""
     by_year = find_yearly_files(spark, pattern)
     if not by_year:
         raise FileNotFoundError(f"No file fits {pattern}.")
-    return by_year
+    return [(path, year) for year, paths in by_year.items() for path in sorted(paths)]

@@ -1,8 +1,12 @@
-"""Jobs that read configurations and deliveries from a folder of raw tables."""
+"""Jobs that read configurations and deliveries from a folder of raw tables.
+
+What they store goes to ``workspace``, or else to a new one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areacast.sources import totals_files
+from areacast.operators.rows import union_all
+from areacast.sources import download_files, totals_files
 from areacast.sources.regions import Regions
 from areacast.sources.tables import read_table
 from areacast.sources.workspace import Workspace
@@ -18,14 +22,38 @@ def region_scope(spark: SparkSession, data_dir: str, json_path: str | None = Non
     return Regions.from_table(spark, data_dir).scope()
 
 
-def read_totals_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_totals_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The readable lines of all delivered totals files; the others are quarantined."""
     files = read_table(spark, data_dir, "totals_files")
-    return totals_files.ingest(files, Workspace.scratch(spark)).drop("released_at")
+    return totals_files.ingest(files, workspace or Workspace.scratch(spark)).drop("released_at")
 
 
-def rejected_totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_totals_lines(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The quarantined lines of the totals files with their reasons, to send back to the source."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     totals_files.ingest(read_table(spark, data_dir, "totals_files"), workspace)
     return workspace.read(totals_files.QUARANTINE)
+
+
+def read_report_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The readable lines of the four downloaded reports, as stored; the others are quarantined."""
+    files = read_table(spark, data_dir, "download_files")
+    reports = download_files.ingest_reports(files, workspace or Workspace.scratch(spark))
+    return union_all(
+        lines.selectExpr(f"'{name.removesuffix('_report')}' AS report", "*")
+        for name, lines in reports.items()
+    )
+
+
+def read_unemployment_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """All regions' downloaded unemployment rates, as stored; unreadable lines are quarantined."""
+    files = read_table(spark, data_dir, "download_files")
+    return download_files.ingest_series(files, workspace or Workspace.scratch(spark))

@@ -25,6 +25,7 @@ RAW_SCHEMAS = {
         "est bigint, city string, stabbr string, cty_name string"
     ),
     "totals_files": "file_id bigint, path string, released_at timestamp, content binary",
+    "download_files": "file_id bigint, path string, content binary",
     "unemployment_series": (
         "region_id bigint, obs_date string, rate_first double, rate_revised double"
     ),

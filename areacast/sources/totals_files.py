@@ -29,13 +29,20 @@ CLASSIFIED_SCHEMA = ", ".join(
     ]
 )
 
+_OFFSETS = ", ".join(f"int(array_position(heading, '{name}')) - 1" for name in FIELDS)
+_LAYOUT = [f"array({_OFFSETS}) AS offsets", "array_size(heading) AS width"]
+
 
 def classify_lines(files: DataFrame) -> DataFrame:
     """One row per file and per non-empty data line, with its ``outcome``. Works on a stream too.
 
     A good line has its typed fields; a quarantined one has its text and the ``reason``.
     """
-    fields = _numbered_lines(files).withColumn("fields", split_fields("line"))
+    return _classified(_numbered_lines(files))
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    fields = lines.withColumn("fields", split_fields("line"))
     texts = fields.selectExpr(
         "*", *(f"get(fields, offsets[{at}]) AS {name}" for at, name in enumerate(FIELDS))
     )
@@ -75,7 +82,18 @@ def bad_lines(classified: DataFrame) -> DataFrame:
 
 def ingest(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Parse the files once, add their bad lines to the quarantine and return the good ones."""
-    classified = checkpoint(classify_lines(files))
+    return _set_aside(classify_lines(files), workspace)
+
+
+def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """``ingest`` for files that have already been read as numbered lines."""
+    headings = lines.where("line_no = 1").select("file_id", split_fields("line").alias("heading"))
+    laid_out = lines.join(headings.selectExpr("file_id", *_LAYOUT), "file_id")
+    return _set_aside(_classified(laid_out), workspace)
+
+
+def _set_aside(classified: DataFrame, workspace: Workspace) -> DataFrame:
+    classified = checkpoint(classified)
     workspace.upsert(QUARANTINE, bad_lines(classified), LINE_KEY)
     return good_lines(classified)
 
@@ -88,13 +106,12 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         .when(year >= LATIN_1_FROM_YEAR, F.decode(content, "ISO-8859-1"))
         .otherwise(F.make_valid_utf8(content.cast("string")))
     )
-    offsets = ", ".join(f"int(array_position(heading, '{name}')) - 1" for name in FIELDS)
     about_file = ["file_id", "year", "released_at", "path"]
     return (
         files.withColumn("year", year_before(FILE_SUFFIX, "path"))
         .withColumn("lines", split_lines(text))
         .withColumn("heading", split_fields("lines[0]"))
-        .selectExpr("*", f"array({offsets}) AS offsets", "array_size(heading) AS width")
+        .selectExpr("*", *_LAYOUT)
         .select(*about_file, "offsets", "width", F.posexplode_outer("lines").alias("at", "line"))
         .where("at = 0 OR line != ''")
         .withColumn("line_no", F.col("at") + 1)

@@ -98,6 +98,29 @@ def awkward_files() -> list[dict]:
     ]
 
 
+def awkward_downloads() -> list[dict]:
+    mark = "\N{BYTE ORDER MARK}".encode()
+    editions = b"B_20230101,DATE,A_20200101,DATE,C_20200101,x_202301011\r\n"
+    files = {
+        "age_1999.csv": mark * 2 + b'a,"",\\\r\n\r\n\n "b"\n"c\nd"\n"e"",",\r\r\n ,\r',
+        "x/income_1999.csv": b"\xe9,\xe2\x80,\xf0\x9f\x99\n\xc0\xaf,\xff\xfe,caf\xe9\xa0x\xe2",
+        "x/household_1999.csv": mark,
+        "x/population_1999.csv": b"",
+        "x/Age_1999.csv": b"ignored",
+        "x/my_age_1999.csv": b"ignored",
+        "age_1999.csv/notes.txt": b"ignored",
+        "age_1999.csv\n": b"ignored",
+        "unemployment_0901.csv": editions + b'4.5,d,"3",x,9,9\n.,,"4,5",,,\n1,2\n4.,d,NaN,,,\n"\n',
+        "unemployment_902.csv": b"A_20200101\n7.25\n7.25\n-1",
+        "unemployment_903.csv": b'DATE,"A_20200101\n2016-01-01,1',
+        "unemployment_1234567890123456.csv": b"DATE\nignored",
+    }
+    return [
+        {"file_id": -number, "path": path, "content": content}
+        for number, (path, content) in enumerate(files.items(), start=1)
+    ]
+
+
 def awkward_rows() -> dict[str, list[dict]]:
     """Odd rows for each raw table, about the areas 7, 8, 9 and ``LONG_ZIP``."""
     income, people = reports.INCOME_LABEL, "\N{NO-BREAK SPACE}" * 4 + reports.POPULATION_LABEL
@@ -183,6 +206,7 @@ def awkward_rows() -> dict[str, list[dict]]:
             *report(901, 2017, ["ZCTA5 8", "1", " 2"], first_line=reports.CELLS_PER_BLOCK),
             *report(902, 2016, [], [name], ["ZCTA5 9", "1"]),
         ],
+        "download_files": awkward_downloads(),
         "unemployment_series": [
             {"region_id": 901, "obs_date": date, "rate_first": first, "rate_revised": revised}
             for date, first, revised in rates

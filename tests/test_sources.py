@@ -125,7 +125,7 @@ def test_downloaded_text_files_load_like_raw_tables(spark, tmp_path, workspace):
         encoding = "utf-8-sig" if table.endswith("report") else "latin-1"
         write_csv(folder / table / "biz18totals.txt", rows, encoding)
         manifest[table] = f"{folder}/{table}/biz{{yy}}totals.txt"
-    rates = [["DATE", "FIRST", "REVISED"], ["2018-01-01", 3, 9], ["2018-02-01", ".", 9]]
+    rates = [["DATE", "U_20200101", "U_20230101"], ["2018-01-01", 3, 9], ["2018-02-01", ".", 9]]
     write_csv(folder / "rate.csv", rates)
     manifest["unemployment_series"] = {"1": f"{folder}/rate.csv"}
     (folder / "manifest.json").write_text(json.dumps(manifest))
