@@ -1,6 +1,6 @@
 """How the features are spread over areas and years."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from areacast.functions.text import NUMERAL, fits
 from areacast.operators.ordering import exact_quantile, with_position
 from areacast.operators.rows import melt, with_blank_row, with_value_range
 from areacast.preparation.scaling import Scaler
+from areacast.preparation.selector import names_like
 from areacast.runtime import checkpoint
 
-# Businesses count as big from 500 employees, which are the last two size bands.
-SIZE_CLASSES = {"small": SIZE_SHARES[:-2], "big": SIZE_SHARES[-2:]}
+# Businesses count as big from 500 employees. Each class is a pattern of its size shares' names.
+SIZE_CLASSES = {"small": r"^n(?!500_)\d+_\d+_pct$", "big": r"^n(500_999|1000)_pct$"}
 
 VIOLIN_QUANTILES = {"z_min": 0.0, "z_q1": 0.25, "z_median": 0.5, "z_q3": 0.75, "z_max": 1.0}
 YEARLY_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -45,15 +46,16 @@ def map_feed(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
     return with_value_range(named, "measure", "mean_value")
 
 
-def size_scores(master: DataFrame) -> DataFrame:
+def size_scores(master: DataFrame, classes: Mapping[str, str] = SIZE_CLASSES) -> DataFrame:
     """Each area's mean shares of small and of big businesses, and their z-scores among areas."""
+    columns = {size: names_like([pattern], master.columns) for size, pattern in classes.items()}
     means = [
         F.expr(f"avg({' + '.join(f'coalesce({band}, 0D)' for band in bands)}) AS {size}_share")
-        for size, bands in SIZE_CLASSES.items()
+        for size, bands in columns.items()
     ]
     areas = checkpoint(master.groupBy("zip").agg(*means))
-    scaler = Scaler.fit(areas, [f"{size}_share" for size in SIZE_CLASSES])
-    return areas.withColumns({f"{size}_z": scaler.score(f"{size}_share") for size in SIZE_CLASSES})
+    scaler = Scaler.fit(areas, [f"{size}_share" for size in classes])
+    return areas.withColumns({f"{size}_z": scaler.score(f"{size}_share") for size in classes})
 
 
 def standardized_quantiles(panel: DataFrame, features: Sequence[str]) -> DataFrame:

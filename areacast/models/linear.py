@@ -4,6 +4,7 @@ An indicator per area would make the design as wide as there are areas. Subtract
 own means gives the same slopes from forty columns, and the effects follow as one aggregate.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -23,6 +24,7 @@ from areacast.models.evaluation import predictions
 from areacast.models.least_squares import Factor, free_directions, least_norm, pooled
 from areacast.operators.rows import small_table
 from areacast.preparation.scenarios import Scenario
+from areacast.preparation.selector import names_like
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class LinearModel:
 
 def features_containing(fragments: Sequence[str]) -> list[str]:
     """The predictors whose name contains any of the fragments."""
-    return [name for name in PREDICTORS if any(fragment in name for fragment in fragments)]
+    return names_like([re.escape(fragment) for fragment in fragments], PREDICTORS)
 
 
 def fit_subset(train: TrainingSet, features: Sequence[str]) -> LinearModel | None:

@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from areacast.operators.ordering import exact_quantile, with_position
 from areacast.operators.rows import latest, numeric_features, small_table, union_all
 from areacast.operators.series import MULTI, SINGLE, cut_windows, lag_features
 from areacast.operators.summaries import FAN_IN, summarize
+from areacast.preparation.selector import ColumnSelector
 from tests.support import assert_same_rows
 
 
@@ -67,3 +69,11 @@ def test_summaries_merge_in_partition_order_through_a_tree(spark):
         lambda earlier, later: earlier + later,
     )
     assert merged == {"ids": list(range(200))}
+
+
+def test_a_saved_pipeline_selects_columns_by_pattern(odd_master, tmp_path):
+    selector = ColumnSelector(["^zip$", r"^naics_2\d"])
+    Pipeline(stages=[selector]).fit(odd_master).save(f"{tmp_path}/pipeline")
+    selected = PipelineModel.load(f"{tmp_path}/pipeline").transform(odd_master)
+    assert selected.columns == ["zip", "naics_21_pct", "naics_22_pct", "naics_23_pct"]
+    assert selector.transform(odd_master, {selector.patterns: ["^est"]}).columns == ["est"]
