@@ -5,12 +5,12 @@ A *sample* is a train row in one tree: its ``tree``, ``node``, ``bins``, bootstr
 whole numbers, so a split doesn't depend on where or in what order they were summed.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from areacast.columns import PREDICTORS
 from areacast.models.binning import BINS
 from areacast.operators.summaries import Batches
 
@@ -25,14 +25,15 @@ SPLIT_SCHEMA = (
     "left_draws bigint, right_draws bigint, left_mean double, right_mean double"
 )
 
+_BIN_BITS = (BINS - 1).bit_length()
+_CELL_BITS = (len(PREDICTORS) * BINS - 1).bit_length()
 _SAMPLES_PER_HISTOGRAM = 1 << 19
 _SAMPLES_PER_SUBTREE_STEP = 1 << 11
 
 
 class Histograms(NamedTuple):
-    """The occupied cells of some nodes, by node and cell. A cell is ``feature * BINS + bin``."""
+    """The occupied cells of some nodes in order. A cell's bits tell its node, feature and bin."""
 
-    owners: np.ndarray
     cells: np.ndarray
     draws: np.ndarray
     sums: np.ndarray
@@ -40,27 +41,27 @@ class Histograms(NamedTuple):
 
 def best_splits(found: Histograms) -> dict[str, np.ndarray]:
     """Each node's split. Ties go to the first feature, then to the lowest bin."""
-    features = found.cells // BINS
-    is_first = np.append(True, (features[1:] != features[:-1]) | (np.diff(found.owners) != 0))
-    firsts = np.flatnonzero(is_first)
+    features = found.cells >> _BIN_BITS
+    firsts = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
+    starts = firsts[:: len(PREDICTORS)]
+    sizes = np.diff(starts, append=len(features))
 
     def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         totals, restarting = np.add.reduceat(values, firsts), values.copy()
         restarting[firsts[1:]] -= totals[:-1]
         left = np.cumsum(restarting, out=restarting)
-        return left, np.repeat(totals, np.diff(firsts, append=len(values))) - left
+        return left, totals[:: len(PREDICTORS)].repeat(sizes) - left
 
     (left, right), (left_sums, right_sums) = sides(found.draws), sides(found.sums)
     left_means, right_means = left_sums / left, right_sums / np.maximum(right, 1)
     scores = np.square(left_means - right_means) * np.multiply(left, right, dtype=float)
 
-    starts = firsts[np.diff(found.owners[firsts], prepend=-1) != 0]
-    winners = np.flatnonzero(scores == np.maximum.reduceat(scores, starts)[found.owners])
+    winners = np.flatnonzero(scores == np.maximum.reduceat(scores, starts).repeat(sizes))
     at = winners[np.searchsorted(winners, starts)]
     middle = (found.cells[at] + found.cells.take(at + 1, mode="clip") - 1) // 2 % BINS
     return {
-        "feature": features[at].astype(np.int64),
-        "last_left": np.where(scores[at] > 0, middle, BINS - 1).astype(np.int64),
+        "feature": features[at] - features[starts],
+        "last_left": np.where(scores[at] > 0, middle, BINS - 1),
         "gain": scores[at] / (left[at] + right[at]),
         "left_draws": left[at],
         "right_draws": right[at],
@@ -83,16 +84,14 @@ def partial_histograms(batches: Batches) -> Batches:
 
 def split_of_node(partials: pa.Table) -> pa.Table:
     """The split of one node, from its partial histograms."""
-    values = (np.concatenate(partials[name].to_numpy()) for name in ("cells", "draws", "sums"))
     keys = {name: partials[name][:1] for name in ("tree", "node")}
-    return pa.table(keys | best_splits(_summed(*values)))
+    return pa.table(keys | best_splits(_merged(partials)))
 
 
 def merged_histogram(partials: pa.Table) -> pa.Table:
     """Some partial histograms of one node as one."""
-    values = (np.concatenate(partials[name].to_numpy()) for name in ("cells", "draws", "sums"))
     tree, node = (partials[name][0].as_py() for name in ("tree", "node"))
-    return pa.table(_histogram_row(tree, node, _summed(*values)))
+    return pa.table(_histogram_row(tree, node, _merged(partials)))
 
 
 def subtree_splits(max_depth: int, batches: Batches) -> Batches:
@@ -139,35 +138,43 @@ def _whole_nodes(batches: Batches) -> Batches:
 
 
 def _histograms(owners: np.ndarray, bins: np.ndarray, *addends: np.ndarray) -> Histograms:
-    """Sum samples by node and cell. A sort key holds the node, the cell and the sample's place."""
-    place_bits, cell_bits = len(owners).bit_length(), (bins.shape[1] * BINS).bit_length()
-    keys = (bins + BINS * np.arange(bins.shape[1])) << place_bits
-    keys |= (owners << cell_bits + place_bits | np.arange(len(owners)))[:, None]
-    keys = np.sort(keys, axis=None)
-    places, keys = keys & (1 << place_bits) - 1, keys >> place_bits
-    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-    totals = (np.diff(np.cumsum(values[places])[lasts], prepend=0) for values in addends)
-    return Histograms(keys[lasts] >> cell_bits, keys[lasts] & (1 << cell_bits) - 1, *totals)
+    """Sum samples by node and cell: in a full table, or by sorting where that would be sparse."""
+    cells = bins + BINS * np.arange(bins.shape[1]) | (owners << _CELL_BITS)[:, None]
+    if (owners[-1] + 1) << _CELL_BITS <= 2 * cells.size:
+        return _summed(cells.ravel(), *(values.repeat(bins.shape[1]) for values in addends))
+    place_bits = len(owners).bit_length()
+    keys = (cells << place_bits | np.arange(len(owners))[:, None]).ravel()
+    keys.sort()
+    places, cells = keys & (1 << place_bits) - 1, keys >> place_bits
+    is_first = np.append(True, cells[1:] != cells[:-1])
+    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    totals = [values[places[firsts]] for values in addends]
+    for total, values in zip(totals, addends, strict=True):
+        np.add.at(total, others - np.arange(1, len(others) + 1), values[places[others]])
+    return Histograms(cells[firsts], *totals)
 
 
 def _summed(cells: np.ndarray, draws: np.ndarray, sums: np.ndarray) -> Histograms:
-    """The histogram of one node, from entries that may repeat a cell."""
-    totals = np.zeros((2, cells.max() + 1), np.int64)
-    np.add.at(totals[0], cells, draws)
-    np.add.at(totals[1], cells, sums)
-    occupied = np.flatnonzero(totals[0])
-    return Histograms(np.zeros_like(occupied), occupied, *totals[:, occupied])
+    """Histograms from entries that may repeat a cell."""
+    all_draws, all_sums = np.zeros((2, cells.max() + 1), np.int64)
+    np.add.at(all_draws, cells, draws)
+    np.add.at(all_sums, cells, sums)
+    occupied = np.flatnonzero(all_draws > 0)
+    return Histograms(occupied, all_draws[occupied], all_sums[occupied])
 
 
-def _node_histograms(samples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _merged(partials: pa.Table) -> Histograms:
+    return _summed(*(np.concatenate(partials[name].to_numpy()) for name in Histograms._fields))
+
+
+def _node_histograms(samples: pa.RecordBatch) -> Batches:
     tree, node, bins, draws, est = _arrays(samples)
-    order, width = np.lexsort((node, tree)), bins.shape[1]
+    order = np.lexsort((node, tree))
     for own in np.split(order, _node_starts(tree[order], node[order])[1:]):
-        cells = (bins[own] + BINS * np.arange(width)).ravel()
-        found = _summed(cells, draws[own].repeat(width), (draws[own] * est[own]).repeat(width))
+        found = _histograms(np.zeros_like(own), bins[own], draws[own], draws[own] * est[own])
         yield _histogram_row(tree[own[0]], node[own[0]], found)
 
 
 def _histogram_row(tree: int, node: int, found: Histograms) -> pa.RecordBatch:
     row = {"tree": tree, "node": node} | found._asdict()
-    return pa.record_batch({name: [value] for name, value in row.items() if name != "owners"})
+    return pa.record_batch({name: [value] for name, value in row.items()})
