@@ -27,18 +27,25 @@ _AREAS_AT_ONCE = 64
 _FIT_FIELDS = ["phi", "theta", "sigma2", "loglik", "next_change"]
 
 
+def train_levels(series: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+    """Per scenario, the ``levels`` of each area with enough gapless years up to the cutoff."""
+    history = series.groupBy("zip").agg(F.expr("sort_array(collect_list((year, est))) AS history"))
+    return (
+        per_scenario(history, scenarios)
+        .withColumn("levels", F.expr("filter(history, entry -> entry.year <= cutoff).est"))
+        .where(f"size(levels) >= {MIN_YEARS} AND size(levels) = cutoff - history[0].year + 1")
+    )
+
+
 def fit_parameters(series: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """A row of parameters per scenario and area whose train years are gapless up to the cutoff.
+    """A row of parameters per row of ``train_levels``.
 
     ``next_change`` is the expected change in the first year after the cutoff.
     """
     ship_package(series.sparkSession)
-    history = series.groupBy("zip").agg(F.expr("sort_array(collect_list((year, est))) AS history"))
     fit = F.pandas_udf(_fit_batch, ", ".join(f"{name} double" for name in _FIT_FIELDS))
     return (
-        per_scenario(history, scenarios)
-        .withColumn("levels", F.expr("filter(history, entry -> entry.year <= cutoff).est"))
-        .where(f"size(levels) >= {MIN_YEARS} AND size(levels) = cutoff - history[0].year + 1")
+        train_levels(series, scenarios)
         .withColumn("fit", fit("levels"))
         .selectExpr(
             "scenario",

@@ -1,9 +1,11 @@
+from functools import cache
 from itertools import product
 
 import numpy as np
 import pytest
 
 from areacast.models import arima
+from areacast.models.arima_orders import search_orders
 from areacast.operators.rows import small_table
 from areacast.preparation.scenarios import LONG, SCENARIOS
 from tests import brute_force
@@ -80,3 +82,64 @@ def test_the_backtest_scores_only_years_with_a_true_count(series):
 
 def test_a_batch_of_only_constant_series_is_fitted(series):
     assert arima.fit_parameters(series.where(f"zip = {CONSTANT}"), [LONG]).first().sigma2 == 0
+
+
+@cache
+def covariance(ar, ma, size):
+    """From the process's response to one shock."""
+    response = np.zeros(4000)
+    response[: len(ma) + 1] = [1, *ma]
+    for at in range(1, len(response) if ar else 0):
+        response[at] += sum(ar[lag] * response[at - lag - 1] for lag in range(min(len(ar), at)))
+    by_lag = np.array([response[lag:] @ response[: len(response) - lag] for lag in range(size)])
+    return by_lag[np.abs(np.subtract.outer(np.arange(size), np.arange(size)))]
+
+
+def likelihood(x, matrix):
+    sigma2 = x @ np.linalg.solve(matrix, x) / len(x)
+    return sigma2, -(len(x) * (np.log(2 * np.pi * sigma2) + 1) + np.linalg.slogdet(matrix)[1]) / 2
+
+
+@cache
+def tenths(degree, sign):
+    found = product(np.arange(-19, 20) / 10, repeat=degree)
+    return [c for c in found if all(abs(np.roots([1, *(sign * v for v in c)])) <= 0.99)]
+
+
+@pytest.fixture(scope="module")
+def searched(series):
+    fits = search_orders(series, [LONG], 2021).collect()
+    return fits + search_orders(series, [LONG], 2021, [(2, 3, 1), (0, 3, 3), (0, 7, 0)]).collect()
+
+
+def train_levels(fit):
+    return np.array([est for year, est in SERIES[fit.zip].items() if year <= 2018], float)
+
+
+def test_every_order_has_its_exact_likelihood_and_forecasts(searched):
+    assert len(searched) == 12 * 20
+    for fit in searched:
+        x = np.diff(train_levels(fit), fit.d) - fit.mu
+        assert (fit.n, len(fit.ar), len(fit.ma)) == (len(x), fit.p, fit.q)
+        matrix = covariance(tuple(fit.ar), tuple(fit.ma), fit.n + 3)
+        known = matrix[: fit.n, : fit.n]
+        ahead = np.diff(np.append(train_levels(fit), fit.forecasts), fit.d)[-3:] - fit.mu
+        expected = matrix[fit.n :, : fit.n] @ np.linalg.solve(known, x)
+        assert ahead == pytest.approx(expected, abs=1e-7 * train_levels(fit).max())
+        if x.any():
+            assert (fit.sigma2, fit.loglik) == pytest.approx(likelihood(x, known))
+            assert fit.aic == pytest.approx(2 * (fit.p + fit.q + 1 + (fit.d == 0) - fit.loglik))
+        else:
+            assert not any([*fit.ar, *fit.ma, fit.sigma2]) and fit.loglik is fit.aic is None
+
+
+def test_no_multiples_of_a_tenth_are_likelier_and_the_lowest_criterion_is_chosen(searched):
+    for fit in searched:
+        rivals = [other for other in searched if (other.zip, other.d) == (fit.zip, fit.d)]
+        assert fit.chosen == (fit is min(rivals, key=lambda r: (r.aic or 0, r.p, r.q)))
+    for fit in (fit for fit in searched if fit.zip < 2 and fit.d < 3):
+        values, ones = np.diff(train_levels(fit), fit.d), np.ones(fit.n)
+        for ar, ma in product(tenths(fit.p, -1), tenths(fit.q, 1)):
+            matrix = covariance(ar, ma, 7)[: fit.n, : fit.n]
+            mu = 0 if fit.d else np.average(values, weights=np.linalg.solve(matrix, ones))
+            assert likelihood(values - mu, matrix)[1] <= fit.loglik + 1e-9
