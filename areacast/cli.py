@@ -5,10 +5,13 @@ import logging
 from collections.abc import Sequence
 
 from areacast.cleaning.datasets import Loader
+from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
+from areacast.plans.forecast import OutlookSettings
 from areacast.plans.models import EVALUATIONS
 from areacast.plans.targets import TARGETS, export_csv, run_targets
 from areacast.preparation.scenarios import LAST_YEAR
 from areacast.runtime import build_session
+from areacast.sources.download_files import with_download_files
 from areacast.sources.downloads import downloaded_tables
 from areacast.sources.regions import Regions
 from areacast.sources.tables import parquet_tables
@@ -22,9 +25,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--tables", help="folder of raw Parquet tables")
     source.add_argument("--downloads", help="JSON manifest of raw text files")
+    parser.add_argument("--report-files", action="store_true", help="read table download_files")
     parser.add_argument("--regions", help="JSON of years and zip_codes; replaces region_configs")
     parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="last holdout year")
-    parser.add_argument("--outlook-year", type=int, help="also forecast regions through this year")
+    parser.add_argument("--first-year", type=int, default=INPUT_YEARS[0], help="outlook's start")
+    parser.add_argument("--outlook-year", type=int, default=HORIZON_YEAR, help="outlook's end")
+    parser.add_argument("--by-region", action="store_true", help="add an outlook for each region")
     parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
     parser.add_argument("--csv", help="new folder for CSV copies of the stored outputs")
     arguments = parser.parse_args(argv)
@@ -32,8 +38,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     loads = {"data", "all"}.intersection(arguments.targets)
     if loads and not (arguments.tables or arguments.downloads):
         parser.error("the data stage needs --tables or --downloads")
-    if (loads or arguments.outlook_year) and not (arguments.tables or arguments.regions):
+    if (loads or arguments.by_region) and not (arguments.tables or arguments.regions):
         parser.error("regions must come from --tables or --regions")
+    if arguments.report_files and not arguments.tables:
+        parser.error("--report-files needs --tables")
+    if arguments.outlook_year < arguments.first_year + len(INPUT_YEARS):
+        parser.error("the outlook must end after its three input years")
     return arguments
 
 
@@ -48,13 +58,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         raw = downloaded_tables(workspace, arguments.downloads)
     else:
         raw = parquet_tables(spark, arguments.tables)
+    if arguments.report_files:
+        raw = with_download_files(raw, workspace)
     regions = Regions.from_json(spark, arguments.regions) if arguments.regions else None
     run_targets(
         arguments.targets,
         Loader(raw, regions),
         workspace,
         last_year=arguments.last_year,
-        outlook_year=arguments.outlook_year,
+        outlook=OutlookSettings(arguments.first_year, arguments.outlook_year, arguments.by_region),
         resume=arguments.resume,
     )
     if arguments.csv:

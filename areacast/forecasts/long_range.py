@@ -8,23 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import MEASURES
-from areacast.models import autoregression, neural
+from areacast.models import autoregression
 from areacast.models.least_squares import Factor, least_norm
-from areacast.operators.rows import small_table, union_all, without_nulls
+from areacast.operators.rows import small_table, without_nulls
 from areacast.operators.series import stack_lags
 from areacast.operators.summaries import Batches, summarize
 from areacast.preparation.scenarios import SCENARIOS, Scenario, per_scenario
-from areacast.runtime import checkpoint, concurrently
+from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
-from areacast.sources.workspace import Workspace
 
 INPUT_YEARS = range(2012, 2015)
 HORIZON_YEAR = 2050
 
-_ROLLUP_SCHEMA = (
-    "scenario string, region_id bigint, year int, kind string, areas bigint, est double"
-)
-
 
 def roll_areas(
     series: DataFrame,
@@ -100,39 +95,6 @@ def roll_all_features(
     return states.where(F.col("year") == start_year).mapInArrow(roll, schema)
 
 
-def roll_regions_by_network(
-    master: DataFrame,
-    regions: Regions,
-    workspace: Workspace,
-    first_year: int = INPUT_YEARS[0],
-    through: int = HORIZON_YEAR,
-    scenarios: Sequence[Scenario] = SCENARIOS,
-) -> DataFrame:
-    """Like ``roll_regions``, by each scenario's feedback LSTM, which is loaded or else trained."""
-    recipe = neural.FEEDBACK
-
-    def outlook(scenario: Scenario) -> DataFrame:
-        model = neural.trained(workspace, recipe, master, scenario)
-        if model is None:
-            return small_table(workspace.spark, [], _ROLLUP_SCHEMA)
-        return (
-            regions.by_area(model.roll_forward(master, first_year, through))
-            .select("region_id", F.posexplode("est").alias("at", "est"))
-            .groupBy("region_id", "at")
-            .agg(F.count("*").alias("areas"), F.sum("est").alias("est"))
-            .select(
-                F.lit(scenario.name).alias("scenario"),
-                "region_id",
-                (F.col("at") + first_year).alias("year"),
-                F.expr(f"if(at < {recipe.shape.input_width}, 'actual', 'forecast') AS kind"),
-                "areas",
-                "est",
-            )
-        )
-
-    return union_all(concurrently(workspace.spark, outlook, scenarios).values())
-
-
 def _input_windows(series: DataFrame, inputs: range) -> DataFrame:
     """The areas that have a count in every input year, with those counts as ``known``."""
     known = F.array(*(F.expr(f"max(if(year = {year}, double(est), NULL))") for year in inputs))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areacast.cleaning.totals import read_establishment_series
 from areacast.columns import AREA_YEAR
-from areacast.forecasts import long_range, reports
+from areacast.forecasts import long_range, outlook, reports
 from areacast.models.design import read_model_rows
 from areacast.models.linear import area_intercept_forecast
 from areacast.models.queries import linear_forecast
@@ -54,11 +54,22 @@ def recursive_multi_feature_forecast(spark: SparkSession, data_dir: str) -> Data
     return long_range.roll_all_features(read_master_panel(spark, data_dir), LONG, shown)
 
 
-def feedback_lstm_region_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_lstm_region_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Region totals to 2050 from a feedback LSTM that rolls every panel area on from 2012-2014.
 
     One row per scenario, region and year. ``kind`` is "actual" for the three input years and
-    "forecast" after them, ``areas`` counts the region's areas and ``est`` sums them.
+    "forecast" after them, ``areas`` counts the region's areas and ``est`` sums them. Actual rows
+    sum true counts only; ``filled_areas`` counts the areas whose missing count had to be filled in.
     """
     master, regions = read_master_panel(spark, data_dir), Regions.from_table(spark, data_dir)
-    return long_range.roll_regions_by_network(master, regions, Workspace.scratch(spark))
+    return outlook.region_outlook(master, regions, workspace or Workspace.scratch(spark))
+
+
+def feedback_lstm_backtest(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The feedback LSTM's region totals for the holdout years, against truth and no change."""
+    master, regions = read_master_panel(spark, data_dir), Regions.from_table(spark, data_dir)
+    return outlook.backtest_regions(master, regions, workspace or Workspace.scratch(spark))

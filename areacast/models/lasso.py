@@ -74,6 +74,20 @@ def fit_lasso(train: TrainingSet) -> LinearModel | None:
     return search.model if search else None
 
 
+def refit_lasso(train: TrainingSet, alpha: float) -> LinearModel:
+    """The lasso at a penalty that was chosen before, on fewer rows."""
+    indicators, alphas = [], np.array([alpha])
+    while True:
+        rows = pooled(train.by_year(indicators).values())
+        scale = np.append(train.overall.scale, np.ones(len(indicators)))
+        path = _residual_weights(rows, scale, alphas)
+        fits = {_ALL_BLOCKS: rows}, {_ALL_BLOCKS: path}
+        if not (missing := _areas_in_need(train, indicators, *fits, alphas)):
+            model = LinearModel.of(train.spark, rows, -path[1:, 0] / scale[0], indicators)
+            return replace(model, settings={"alpha": alpha})
+        indicators = sorted(indicators + missing)
+
+
 def _gram(factor: Factor, scale: np.ndarray) -> np.ndarray:
     standardized = factor.centered * scale
     return standardized.T @ standardized / factor.rows

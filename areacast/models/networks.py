@@ -1,16 +1,17 @@
-"""The networks' arithmetic on one mini-batch. Spark runs the training; see ``training``.
+"""The networks' arithmetic on one block of windows. Spark runs the training; see ``training``.
 
-Inputs are ``(window, year, feature)`` arrays. All weights of a network live in one flat vector,
-so that it can be broadcast, stepped and averaged as a whole.
+Inputs are ``(window, year, feature)`` arrays, and the outputs are their first features a year
+later. All weights of a network live in one flat vector, so that it can be broadcast and stepped as
+a whole.
 
-The first feature is the target's own current value, which explains nearly all of its next one.
-Each weight has a scale that sets its initial spread and its step size. The scales favour that
-feature, so that a few epochs find it among the many that merely correlate with it.
+A network's linear output is added to the current values, in units of their usual yearly change,
+``strides``. Errors are squared in the same units. So an untrained network is the no-change
+forecast, and no feature needs a scale or a step size of its own.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,39 +19,37 @@ import numpy as np
 
 Layer = tuple[np.ndarray, np.ndarray]
 
-_OTHER_FEATURES_SCALE = 0.02
-
 
+@dataclass(frozen=True)
 class Network(ABC):
-    """Layers of given shapes, with a prediction and the gradient of its mean squared error."""
+    """Layers of given shapes, with a prediction and the gradient of its squared error."""
+
+    strides: tuple[float, ...] = field(default=(1.0,), kw_only=True)
 
     @property
     @abstractmethod
     def shapes(self) -> list[tuple[int, int]]:
         """The inputs and outputs of each layer."""
 
-    @abstractmethod
-    def scales(self) -> np.ndarray:
-        """The scale of each weight."""
-
     @abstractmethod
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The outputs as a ``(window, year, output)`` array."""
 
     @abstractmethod
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean squared error, laid out like the weights."""
+    def gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The outputs, and the gradient of their ``squared_error``, laid out like the weights."""
+
+    def squared_error(self, outputs: np.ndarray, labels: np.ndarray) -> float:
+        return float(np.square((outputs - labels) / np.array(self.strides)).sum())
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
-        """Scaled Glorot-uniform hidden layers. Biases and the output layer start at zero."""
-        weights = self._filled(0.0)
+        """Glorot-uniform hidden layers. Biases and the output layer start at zero."""
+        weights = np.zeros(sum((rows + 1) * columns for rows, columns in self.shapes), np.float32)
         for matrix, _ in self._layers(weights)[:-1]:
             matrix[:] = rng.uniform(-1, 1, matrix.shape) * np.sqrt(6 / sum(matrix.shape))
-        return weights * self.scales()
-
-    def _filled(self, value: float) -> np.ndarray:
-        size = sum((rows + 1) * columns for rows, columns in self.shapes)
-        return np.full(size, value, np.float32)
+        return weights
 
     def _layers(self, weights: np.ndarray) -> list[Layer]:
         """Each layer's matrix and bias, as views into the flat vector."""
@@ -75,32 +74,28 @@ class FeedForward(Network):
     def shapes(self) -> list[tuple[int, int]]:
         return list(pairwise(self.sizes))
 
-    def scales(self) -> np.ndarray:
-        scales = self._filled(0.3)
-        first_matrix, _ = self._layers(scales)[0]
-        first_matrix[:] = 3.0
-        first_matrix[1:] *= _OTHER_FEATURES_SCALE
-        return scales
-
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         return self._activations(weights, inputs)[-1].reshape(*inputs.shape[:2], self.sizes[-1])
 
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         *activations, outputs = self._activations(weights, inputs)
-        signal = (outputs - labels.reshape(outputs.shape)) * (2 / labels.size)
+        signal = 2 * (outputs - labels.reshape(outputs.shape)) / np.float32(self.strides)
         pieces = []
         for matrix, _ in reversed(self._layers(weights)):
             below = activations.pop()
             pieces[:0] = [(below.T @ signal).ravel(), signal.sum(axis=0)]
             signal = (signal @ matrix.T) * (below > 0)
-        return np.concatenate(pieces)
+        return outputs.reshape(labels.shape), np.concatenate(pieces)
 
     def _activations(self, weights: np.ndarray, inputs: np.ndarray) -> list[np.ndarray]:
         *hidden, (output_matrix, output_bias) = self._layers(weights)
         activations = [inputs.reshape(-1, self.sizes[0])]
         for matrix, bias in hidden:
             activations.append(np.maximum(activations[-1] @ matrix + bias, 0))
-        return [*activations, activations[-1] @ output_matrix + output_bias]
+        changes = (activations[-1] @ output_matrix + output_bias) * np.float32(self.strides)
+        return [*activations, activations[0][:, : self.sizes[-1]] + changes]
 
 
 class _Step(NamedTuple):
@@ -119,8 +114,7 @@ class Recurrent(Network):
     """An LSTM with a linear output.
 
     Without ``ahead`` it predicts the target after every input year. With it, it reads the inputs
-    and then predicts all features for that many years, each from its own last prediction. The
-    output is then added to that prediction, so an unsure network keeps an area as it is.
+    and then predicts all features for that many years, each from its own last prediction.
     """
 
     features: int
@@ -132,44 +126,24 @@ class Recurrent(Network):
         outputs = self.features if self.ahead else 1
         return [(self.features + self.units, 4 * self.units), (self.units, outputs)]
 
-    def scales(self) -> np.ndarray:
-        scales = self._filled(1.0)
-        (gate_matrix, _), (output_matrix, output_bias) = self._layers(scales)
-        if self.ahead:
-            # The target moves far less from year to year than the shares do.
-            output_matrix[:, 0] = output_bias[0] = 0.3
-        else:
-            # Small gate inputs keep the cells linear up to the largest areas; the output makes up.
-            gate_matrix[: self.features] = 0.3
-            gate_matrix[1 : self.features] *= _OTHER_FEATURES_SCALE
-            gate_matrix[self.features :] = 0.003
-            output_matrix[:] = 10.0
-        return scales
-
-    def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
-        weights = super().initial_weights(rng)
-        if not self.ahead:
-            # Starting with a short memory makes one input year as good a basis as five.
-            _, gate_bias = self._layers(weights)[0]
-            gate_bias[self.units : 2 * self.units] = -4.0
-        return weights
-
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         answers = [step.answer for step in self._steps(weights, inputs)]
         return np.stack(answers[-self.ahead :], axis=1)
 
-    def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         (gate_matrix, _), (output_matrix, _) = self._layers(weights)
-        steps = list(self._steps(weights, inputs))
+        steps, strides = list(self._steps(weights, inputs)), np.float32(self.strides)
         first_label = len(steps) - labels.shape[1]
         to_answer, to_hidden, to_cell = np.zeros_like(steps[0].answer), 0.0, 0.0
         terms = []
         for at, step in reversed(list(enumerate(steps))):
             if at >= first_label:
                 error = step.answer - labels[:, at - first_label]
-                to_answer = to_answer + error * (2 / labels.size)
+                to_answer = to_answer + 2 * error / np.square(strides)
             admit, keep, emit, proposal = step.gates
-            to_hidden = to_hidden + to_answer @ output_matrix.T
+            to_hidden = to_hidden + (to_answer * strides) @ output_matrix.T
             to_cell = to_cell + to_hidden * emit * (1 - np.square(step.squashed_cell))
             to_gates = np.hstack(
                 [
@@ -179,15 +153,16 @@ class Recurrent(Network):
                     to_cell * admit * (1 - np.square(proposal)),
                 ]
             )
-            terms.append((step.joined, to_gates, step.hidden, to_answer))
+            terms.append((step.joined, to_gates, step.hidden, to_answer * strides))
             if at > 0:
                 to_input, to_hidden = np.hsplit(to_gates @ gate_matrix.T, [self.features])
                 was_fed_back = at >= inputs.shape[1]
                 to_answer = to_answer + to_input if was_fed_back else np.zeros_like(to_answer)
                 to_cell = to_cell * keep
-        joined, to_gates, hidden, to_answer = map(np.vstack, zip(*terms, strict=True))
-        pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_answer, to_answer.sum(0)]
-        return np.concatenate([piece.ravel() for piece in pieces])
+        joined, to_gates, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
+        pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_output, to_output.sum(0)]
+        outputs = np.stack([step.answer for step in steps[first_label:]], axis=1)
+        return outputs, np.concatenate([piece.ravel() for piece in pieces])
 
     def _steps(self, weights: np.ndarray, inputs: np.ndarray) -> Iterator[_Step]:
         (gate_matrix, gate_bias), (output_matrix, output_bias) = self._layers(weights)
@@ -202,5 +177,6 @@ class Recurrent(Network):
             cell_before, cell = cell, keep * cell + admit * proposal
             squashed_cell = np.tanh(cell)
             hidden = emit * squashed_cell
-            answer = hidden @ output_matrix + output_bias + (current if self.ahead else 0)
+            changes = (hidden @ output_matrix + output_bias) * np.float32(self.strides)
+            answer = current[:, : len(output_bias)] + changes
             yield _Step(joined, gates, cell_before, squashed_cell, hidden, answer)

@@ -30,39 +30,48 @@ from areacast.sources.workspace import Workspace
 
 LSTM_UNITS = 256
 
+# In standard deviations. A feature that never changes still needs a unit for its errors.
+_SMALLEST_STRIDE = 1e-3
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """A network, its windows and its features, of which the target is the first."""
+    """A network, its windows and its features, of which the target is the first.
+
+    ``by_rates`` puts the counts on a log-like scale, so that small areas grow by rates too.
+    """
 
     name: str
     network: Network
     shape: WindowShape
     features: tuple[str, ...]
-    learning_rate: float
-    feeds_back: bool = False
+    weight_decay: float = 0.0
+    by_rates: bool = False
+
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return self.features[: self.network.shapes[-1][1]]
 
 
 def _target_first(features: Sequence[str]) -> tuple[str, ...]:
     return (TARGET, *(name for name in features if name != TARGET))
 
 
+def _feedback(name: str, features: tuple[str, ...], by_rates: bool) -> Recipe:
+    """Without decay, what a network learns by heart in three years runs wild in thirty."""
+    network = Recurrent(len(features), LSTM_UNITS, ahead=MULTI.label_width)
+    return Recipe(name, network, MULTI, features, weight_decay=0.03, by_rates=by_rates)
+
+
 _INPUTS = _target_first(PANEL_NUMBERS)
-# The year isn't fed back: it would soon lie far outside anything seen in training.
-_STATE = _target_first(MEASURES)
-
-LINEAR = Recipe("linear_network", FeedForward((len(_INPUTS), 1)), SINGLE, _INPUTS, 0.03)
-DENSE = Recipe("dense_network", FeedForward((len(_INPUTS), 256, 128, 1)), SINGLE, _INPUTS, 0.01)
-LSTM = Recipe("lstm", Recurrent(len(_INPUTS), LSTM_UNITS), WIDE, _INPUTS, 0.015)
-FEEDBACK = Recipe(
-    "feedback_lstm",
-    Recurrent(len(_STATE), LSTM_UNITS, ahead=MULTI.label_width),
-    MULTI,
-    _STATE,
-    learning_rate=0.0005,
-    feeds_back=True,
-)
-RECIPES = {recipe.name: recipe for recipe in (LINEAR, DENSE, LSTM, FEEDBACK)}
+
+LINEAR = Recipe("linear_network", FeedForward((len(_INPUTS), 1)), SINGLE, _INPUTS)
+DENSE = Recipe("dense_network", FeedForward((len(_INPUTS), 256, 128, 1)), SINGLE, _INPUTS)
+LSTM = Recipe("lstm", Recurrent(len(_INPUTS), LSTM_UNITS), WIDE, _INPUTS)
+# The first suits totals, in which large areas count most. The second suits small regions.
+FEEDBACK = _feedback("feedback_lstm", _INPUTS, by_rates=False)
+FEEDBACK_RATES = _feedback("feedback_lstm_rates", _target_first(MEASURES), by_rates=True)
+RECIPES = {recipe.name: recipe for recipe in (LINEAR, DENSE, LSTM, FEEDBACK, FEEDBACK_RATES)}
 
 
 def complete_areas(master: DataFrame) -> DataFrame:
@@ -74,11 +83,12 @@ def complete_areas(master: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """Trained weights with the scaler of their inputs and the loss after each epoch."""
+    """Trained weights with the units of their inputs and outputs, and the loss of each epoch."""
 
     spark: SparkSession
     recipe: Recipe
     scaler: Scaler
+    strides: list[float]
     weights: np.ndarray
     losses: list[float]
 
@@ -86,22 +96,23 @@ class NetworkModel:
     def fit(cls, recipe: Recipe, panel: DataFrame, scenario: Scenario) -> "NetworkModel | None":
         """Train on every window of the train years that has no null. None without train rows."""
         rows = _transformed(scenario.train(panel), recipe)
-        size = rows.where(f"{TARGET} IS NOT NULL").count()
-        if size == 0:
-            return None
         scaler = Scaler.fit(rows, recipe.features)
-        windows = cut_windows(rows, _vector(recipe, scaler), [recipe.shape]).where(
-            "forall(flatten(concat(inputs, labels)), value -> value IS NOT NULL)"
+        if scaler.mean.get(TARGET) is None:
+            return None
+        labels = F.expr(f"transform(labels, vector -> slice(vector, 1, {len(recipe.outputs)}))")
+        windows = (
+            cut_windows(rows, _vector(recipe, scaler), [recipe.shape])
+            .where("forall(flatten(concat(inputs, labels)), value -> value IS NOT NULL)")
+            .withColumn("labels", labels)
         )
-        if not recipe.feeds_back:
-            windows = windows.withColumn("labels", F.expr("transform(labels, v -> slice(v, 1, 1))"))
-        restore, shards = _restorer(recipe, scaler), training.shards_for(size)
-        trained = training.train(recipe.network, windows, recipe.learning_rate, restore, shards)
-        return cls(panel.sparkSession, recipe, scaler, *trained)
+        strides = _strides(rows, recipe, scaler)
+        network = replace(recipe.network, strides=tuple(strides))
+        trained = training.train(network, windows, _restorer(recipe, scaler), recipe.weight_decay)
+        return cls(panel.sparkSession, recipe, scaler, strides, *trained)
 
     def predict(self, panel: DataFrame) -> DataFrame:
         """``est_true`` and ``est_pred`` for each row of ``complete_areas``, from the row before."""
-        run = self._runner(self.recipe.network)
+        run = self._runner()
 
         def next_year(batches: Batches) -> Batches:
             for batch in batches:
@@ -114,27 +125,23 @@ class NetworkModel:
         return pairs.where("inputs IS NOT NULL").mapInArrow(next_year, schema)
 
     def roll_forward(self, panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
-        """Per area, ``est`` as an array from ``first_year`` on: the input years, then forecasts.
+        """Per area, the true ``counts`` of the input years, and then the ``forecasts``.
 
-        A null input is filled with the area's mean over its input years, or else with the train
-        mean. Only an area without any count in those years, or without all their rows, is left out.
+        For the network alone, a null input is filled with the area's mean over its input years, or
+        else with the train mean. Only an area that lacks a row in those years is left out.
         """
         width = self.recipe.shape.input_width
         ahead = last_year - first_year + 1 - width
         if ahead < 1:
             raise ValueError(f"The forecast must end after {first_year + width - 1}.")
-        run = self._runner(replace(self.recipe.network, ahead=ahead))
-        restore = _restorer(self.recipe, self.scaler)
+        run = self._runner(ahead=ahead)
 
         def roll(batches: Batches) -> Batches:
             for batch in batches:
                 given = np.ma.masked_invalid(training.as_tensor(batch["inputs"]))
                 usual = given.mean(axis=1, keepdims=True).filled(0.0).astype(given.dtype)
-                inputs = np.where(given.mask, usual, given.data)
-                counts = batch["counts"].flatten().to_numpy(False).reshape(-1, width)
-                known = np.where(np.isnan(counts), restore(inputs[:, :, 0]), counts)
-                paths = pa.array(list(np.hstack([known, run(inputs)])))
-                yield pa.record_batch({"zip": batch["zip"], "est": paths})
+                paths = pa.array(list(run(np.where(given.mask, usual, given.data))))
+                yield batch.drop_columns("inputs").append_column("forecasts", paths)
 
         window = panel.where(F.col("year").between(first_year, first_year + width - 1))
         rows = _transformed(window.withColumn("count", F.col(TARGET)), self.recipe)
@@ -146,25 +153,27 @@ class NetworkModel:
             .repartition(tasks, "zip")
             .groupBy("zip")
             .agg(F.sort_array(F.collect_list("entry")).alias("years"))
-            .where(f"size(years) = {width} AND array_max(years.count) IS NOT NULL")
+            .where(f"size(years) = {width}")
             .selectExpr("zip", "years.count AS counts", "years.vector AS inputs")
-            .mapInArrow(roll, "zip bigint, est array<double>")
+            .mapInArrow(roll, "zip bigint, counts array<bigint>, forecasts array<double>")
         )
 
     def to_saved(self) -> tuple[DataFrame, dict]:
         table = small_table(self.spark, [[self.weights.tobytes()]], "weights binary")
         about = {"recipe": self.recipe.name, "scaler": asdict(self.scaler), "losses": self.losses}
-        return table, about
+        return table, about | {"strides": self.strides}
 
     @classmethod
     def from_saved(cls, table: DataFrame, attributes: dict) -> "NetworkModel":
         weights = np.frombuffer(table.first().weights, np.float32)
         recipe, scaler = RECIPES[attributes["recipe"]], Scaler(**attributes["scaler"])
-        return cls(table.sparkSession, recipe, scaler, weights, attributes["losses"])
+        strides, losses = attributes["strides"], attributes["losses"]
+        return cls(table.sparkSession, recipe, scaler, strides, weights, losses)
 
-    def _runner(self, network: Network) -> Callable[[np.ndarray], np.ndarray]:
+    def _runner(self, **changes) -> Callable[[np.ndarray], np.ndarray]:
         """For use in tasks: from input windows to establishments per window and year."""
         ship_package(self.spark)
+        network = replace(self.recipe.network, strides=tuple(self.strides), **changes)
         weights = self.spark.sparkContext.broadcast(self.weights)
         restore = _restorer(self.recipe, self.scaler)
         return lambda inputs: restore(training.predict(network, weights.value, inputs))
@@ -179,11 +188,19 @@ def trained(
 
 
 def _transformed(panel: DataFrame, recipe: Recipe) -> DataFrame:
-    """Counts that are fed back go on a log-like scale, so that small areas grow by rates too."""
-    counts = [*BUSINESS_MEASURES, *RESIDENT_MEASURES] if recipe.feeds_back else []
+    counts = [*BUSINESS_MEASURES, *RESIDENT_MEASURES] if recipe.by_rates else []
     return panel.withColumns({name: F.asinh(name) for name in counts})
 
 
+def _strides(rows: DataFrame, recipe: Recipe, scaler: Scaler) -> list[float]:
+    """The root mean square of each output's change from row to row, in standard deviations."""
+    changes = (F.col(name) - F.lag(name).over(area_timeline()) for name in recipe.outputs)
+    by_output = rows.select(F.array(*changes).alias("all")).select(F.posexplode("all"))
+    usual = dict(by_output.groupBy("pos").agg(F.expr("nvl(sqrt(avg(pow(col, 2))), 0)")).collect())
+    strides = (usual[at] / (scaler.std[name] or 1.0) for at, name in enumerate(recipe.outputs))
+    return [max(float(np.float32(stride)), _SMALLEST_STRIDE) for stride in strides]
+
+
 def _vector(recipe: Recipe, scaler: Scaler) -> Column:
     return scaler.vector(recipe.features).cast("array<float>")
 
@@ -191,5 +208,5 @@ def _vector(recipe: Recipe, scaler: Scaler) -> Column:
 def _restorer(recipe: Recipe, scaler: Scaler) -> Callable[[np.ndarray], np.ndarray]:
     """From the target as the network sees it to establishments."""
     mean, std = scaler.mean[TARGET], scaler.std[TARGET] or 0.0
-    untransform = np.sinh if recipe.feeds_back else np.asarray
+    untransform = np.sinh if recipe.by_rates else np.asarray
     return lambda scores: untransform(scores * std + mean)

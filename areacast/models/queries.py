@@ -1,15 +1,17 @@
 """Jobs that select, fit and score models from a folder of raw tables.
 
-Scenario "short" trains through 2020 and "long" through 2018. Models are saved in a new workspace.
+Scenario "short" trains through 2020 and "long" through 2018. Models are saved in ``workspace``,
+or else in a new one.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.cleaning.totals import read_establishment_series
 from areacast.models import arima, autoregression, forest_search, linear, neural, selection
+from areacast.models.arima_orders import SMALL_ORDERS, search_orders
 from areacast.models.design import TrainingSet, read_model_rows
 from areacast.models.evaluation import predictions, rmse
 from areacast.models.forest import fit_forest
@@ -59,9 +61,11 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, _numbered(top), schema)
 
 
-def feature_set_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_set_search(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Four feature sets for linear regression, scored over years; the best one is saved."""
-    rows, workspace = read_model_rows(spark, data_dir), Workspace.scratch(spark)
+    rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
 
     def search(scenario: Scenario) -> list[tuple]:
         train = TrainingSet(rows, scenario)
@@ -124,9 +128,11 @@ def lasso_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, path, "step int, alpha double, cv_mse double, chosen boolean")
 
 
-def lasso_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Establishments predicted by a sparse linear model whose penalty is cross-validated."""
-    rows, workspace = read_model_rows(spark, data_dir), Workspace.scratch(spark)
+    rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
 
     def forecast(scenario: Scenario) -> DataFrame:
         model = save_model(workspace, "lasso", scenario, fit_lasso(TrainingSet(rows, scenario)))
@@ -136,9 +142,11 @@ def lasso_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(spark, forecast)
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Five forest sizes by five depths, scored over years. The best is refitted and saved."""
-    rows, workspace = read_model_rows(spark, data_dir), Workspace.scratch(spark)
+    rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
     grids = forest_search.score_grid(rows, SCENARIOS)
 
     def refit(scenario: Scenario) -> list[tuple]:
@@ -153,41 +161,62 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, refit, schema)
 
 
-def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Establishments predicted by a random forest on last year's features."""
-    rows, workspace = read_model_rows(spark, data_dir), Workspace.scratch(spark)
+    rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
 
     def forecast(scenario: Scenario) -> DataFrame:
-        forest = save_model(workspace, "rf", scenario, fit_forest(scenario.train(rows)))
+        forest = save_model(workspace, "default_rf", scenario, fit_forest(scenario.train(rows)))
         return predictions(forest, rows, scenario)
 
     return _stack(spark, forecast)
 
 
-def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_fit(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The saved ARIMA(1,1,1) parameters of every area that has a long enough series."""
-    return _saved_arima(read_establishment_series(spark, data_dir)).drop("cutoff", "next_change")
+    series = read_establishment_series(spark, data_dir)
+    return _saved_arima(series, workspace).drop("cutoff", "next_change")
 
 
-def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Each area's own ARIMA forecast for the holdout years, beside the truth."""
-    compared = _arima_beside_truth(read_establishment_series(spark, data_dir))
+    compared = _arima_beside_truth(read_establishment_series(spark, data_dir), workspace)
     return compared.select("scenario", "zip", "year", "phi", "theta", "est_pred", "est_true")
 
 
-def arima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_backtest(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Whether the areas' ARIMA models beat the no-change forecast in each holdout year."""
-    return arima.score_by_year(_arima_beside_truth(read_establishment_series(spark, data_dir)))
+    series = read_establishment_series(spark, data_dir)
+    return arima.score_by_year(_arima_beside_truth(series, workspace))
+
+
+def arima_order_search(
+    spark: SparkSession, data_dir: str, orders: Sequence[tuple[int, int, int]] = SMALL_ORDERS
+) -> DataFrame:
+    """Every order's fit and holdout forecasts for every area, and the best per differencing."""
+    return search_orders(read_establishment_series(spark, data_dir), SCENARIOS, LAST_YEAR, orders)
 
 
-def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def lstm_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Next year's establishments from one LSTM trained on all areas' five-year windows."""
-    return _network_forecast(spark, data_dir, neural.LSTM)
+    return _network_forecast(spark, data_dir, workspace, neural.LSTM)
 
 
-def dense_network_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_network_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Next year's establishments from a feed-forward network trained on year-to-year pairs."""
-    return _network_forecast(spark, data_dir, neural.DENSE)
+    return _network_forecast(spark, data_dir, workspace, neural.DENSE)
 
 
 def linear_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +261,11 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return autoregression.rolling_backtest(series, BACKTEST_ORIGINS, BACKTEST_HORIZON)
 
 
-def _network_forecast(spark: SparkSession, data_dir: str, recipe: neural.Recipe) -> DataFrame:
+def _network_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, recipe: neural.Recipe
+) -> DataFrame:
     panel = neural.complete_areas(read_master_panel(spark, data_dir))
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
 
     def forecast(scenario: Scenario) -> DataFrame:
         return predictions(neural.trained(workspace, recipe, panel, scenario), panel, scenario)
@@ -242,13 +273,13 @@ def _network_forecast(spark: SparkSession, data_dir: str, recipe: neural.Recipe)
     return _stack(spark, forecast)
 
 
-def _saved_arima(series: DataFrame) -> DataFrame:
+def _saved_arima(series: DataFrame, workspace: Workspace | None) -> DataFrame:
     parameters = arima.fit_parameters(series, SCENARIOS)
-    return Workspace.scratch(series.sparkSession).write(ARIMA_TABLE, parameters)
+    return (workspace or Workspace.scratch(series.sparkSession)).write(ARIMA_TABLE, parameters)
 
 
-def _arima_beside_truth(series: DataFrame) -> DataFrame:
-    return arima.beside_truth(arima.forecast(_saved_arima(series), LAST_YEAR), series)
+def _arima_beside_truth(series: DataFrame, workspace: Workspace | None) -> DataFrame:
+    return arima.beside_truth(arima.forecast(_saved_arima(series, workspace), LAST_YEAR), series)
 
 
 def _stack(spark: SparkSession, rows_of: Callable[[Scenario], DataFrame]) -> DataFrame:

@@ -132,7 +132,7 @@ def fit_feature_set(train: TrainingSet, chosen: FeatureSet | None) -> linear.Lin
         model = linear.fit_all_indicators(train)
     else:
         model = linear.fit_subset(train, chosen.features)
-    return replace(model, settings={"feature_set": chosen.name})
+    return replace(model, settings=chosen._asdict())
 
 
 def fit_best_linear(train: TrainingSet) -> linear.LinearModel | None:

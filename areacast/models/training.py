@@ -1,17 +1,18 @@
-"""Data-parallel training of a network, with one Spark job per epoch.
+"""Data-parallel training of a network by L-BFGS, with one Spark job per pass.
 
-Each shard of the windows starts from the shared weights and makes one pass of Adam steps over its
-own mini-batches. The shards' weights are then averaged, each counting by its size. Shards, their
-order and all random choices follow from the data, so a rerun or a retried task gives the same.
+The windows are dealt into small blocks by a hash of their keys. Tasks work out each block's
+gradient at the shared weights, and Spark adds those up. Every step therefore sees all windows, more
+executors shorten it, and the result doesn't depend on partitions or batch sizes. Step lengths come
+from a line search, so there is no learning rate to pick or to decay.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +27,12 @@ MAX_EPOCHS = 50
 SETTLED_CHANGE = 0.1
 SETTLED_EPOCHS = 4
 
-# A mini-batch is a twelfth of the rows at hand, within these limits.
-_STEPS_WANTED, _SMALLEST_BATCH, _LARGEST_BATCH = 12, 4, 64
+WINDOWS_PER_BLOCK = 256
 
-# The learning rate falls with the steps taken, but from epoch to epoch within these factors.
-_DECAY_PER_STEP, _FASTEST_DECAY, _SLOWEST_DECAY = 0.96, 0.35, 0.85
-
-_WINDOWS_PER_PREDICTION = 256
+_BLOCKS_PER_TASK = 256
+_REMEMBERED_STEPS = 10
+_TRIALS_PER_STEP = 8
+_SUFFICIENT_DECREASE = 1e-4
 
 
 class Trained(NamedTuple):
@@ -42,55 +42,47 @@ class Trained(NamedTuple):
     losses: list[float]
 
 
-class _Pass(NamedTuple):
-    """Sums over the labels of some shards: their number, the error before, the weights after."""
+class _Point(NamedTuple):
+    """Weights with their objective, its gradient, and the target's RMSE in establishments."""
 
-    labels: int
-    squared_error: float
     weights: np.ndarray
-
-    def merge(self, other: "_Pass") -> "_Pass":
-        return _Pass(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
+    objective: float
+    gradient: np.ndarray
+    rmse: float
 
 
 def train(
     network: Network,
     windows: DataFrame,
-    learning_rate: float,
     to_establishments: Callable[[np.ndarray], np.ndarray],
-    shards: int,
+    weight_decay: float = 0.0,
+    partitions: int | None = None,
 ) -> Trained:
     """Train on the ``inputs`` and ``labels`` of ``cut_windows`` rows until the loss has settled.
 
-    The first output is the target, which ``to_establishments`` brings back to its own unit.
+    The objective is the mean squared error, plus ``weight_decay`` times the squared distance from
+    the initial weights. The first output is the target, which ``to_establishments`` brings back to
+    its own unit.
     """
-    sharded = checkpoint(
-        windows.repartition(shards, "zip")
-        .sortWithinPartitions(F.xxhash64("zip", "start_year"))
-        .select("inputs", "labels")
-    )
-
-    def run(epoch: int, weights: np.ndarray) -> _Pass | None:
-        shared = sharded.sparkSession.sparkContext.broadcast(weights)
-
-        def describe(batches: Batches) -> Iterator[tuple[int, _Pass]]:
-            result = _train_shard(batches, network, shared, learning_rate, epoch, to_establishments)
-            if result.labels:
-                yield epoch, result
-
-        try:
-            return summarize(sharded, describe, _Pass.merge).get(epoch)
-        finally:
-            shared.destroy()
-
-    # A pass scores the weights it starts from, so an epoch's loss costs no job of its own.
-    weights, losses = network.initial_weights(np.random.default_rng(SEED)), []
-    result = run(0, weights)
-    while result and not is_finished(losses):
-        weights = result.weights / result.labels
-        result = run(len(losses) + 1, weights)
-        losses.append(math.sqrt(result.squared_error / result.labels))
-    return Trained(weights, losses)
+    start = network.initial_weights(np.random.default_rng(SEED))
+    blocks = _in_blocks(windows, partitions)
+    if blocks is None:
+        return Trained(start, [])
+
+    def evaluate(weights: np.ndarray) -> _Point:
+        error, gradient, rmse = _one_pass(blocks, network, weights, to_establishments)
+        moved = weights - start
+        penalty = weight_decay * _dot(moved, moved)
+        return _Point(weights, error + penalty, gradient + 2 * weight_decay * moved, rmse)
+
+    point, history, losses = evaluate(start.astype(float)), deque(maxlen=_REMEMBERED_STEPS), []
+    while not is_finished(losses):
+        before, point = point, _line_search(evaluate, point, _direction(point.gradient, history))
+        step, turn = point.weights - before.weights, point.gradient - before.gradient
+        if (curvature := _dot(step, turn)) > 0:
+            history.append((step, turn, curvature))
+        losses.append(point.rmse)
+    return Trained(point.weights.astype(np.float32), losses)
 
 
 def is_finished(losses: list[float]) -> bool:
@@ -99,14 +91,6 @@ def is_finished(losses: list[float]) -> bool:
     return len(losses) >= MAX_EPOCHS or settled >= SETTLED_EPOCHS
 
 
-def shards_for(rows: int) -> int:
-    """How many shards suit that many train rows.
-
-    More shards share the work but leave each fewer steps, so both grow as the root of the rows.
-    """
-    return 2 ** max(round(math.log2(math.sqrt(max(rows, 1)) / 16)), 1)
-
-
 def as_tensor(windows: pa.Array) -> np.ndarray:
     """A column of arrays of vectors as a ``(window, year, feature)`` array, with NaN for null."""
     vectors = windows.flatten()
@@ -116,44 +100,86 @@ def as_tensor(windows: pa.Array) -> np.ndarray:
 
 def predict(network: Network, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """The network's target output per window and year, computed in pieces that fit the cache."""
-    pieces = np.array_split(inputs, math.ceil(len(inputs) / _WINDOWS_PER_PREDICTION))
+    pieces = np.array_split(inputs, math.ceil(len(inputs) / WINDOWS_PER_BLOCK))
     return np.vstack([network.predict(weights, piece)[:, :, 0] for piece in pieces]).astype(float)
 
 
-def _train_shard(
-    batches: Batches,
+def _in_blocks(windows: DataFrame, partitions: int | None) -> DataFrame | None:
+    """A row per block with its windows in key order; None without windows."""
+    windows = checkpoint(windows.select("zip", "start_year", "inputs", "labels"))
+    count = math.ceil(windows.count() / WINDOWS_PER_BLOCK)
+    if not count:
+        return None
+    # A block is few bytes but much work, so the tasks are not sized by bytes.
+    cores = windows.sparkSession.sparkContext.defaultParallelism
+    partitions = partitions or max(count // _BLOCKS_PER_TASK, min(math.ceil(count / 4), cores))
+    return checkpoint(
+        windows.withColumn("block", F.pmod(F.xxhash64("zip", "start_year"), F.lit(count)))
+        .repartitionByRange(partitions, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct(*windows.columns))).alias("windows"))
+        .select("windows.inputs", "windows.labels")
+    )
+
+
+def _one_pass(
+    blocks: DataFrame,
     network: Network,
-    start: Broadcast,
-    learning_rate: float,
-    epoch: int,
+    weights: np.ndarray,
     to_establishments: Callable[[np.ndarray], np.ndarray],
-) -> _Pass:
-    rng = np.random.default_rng([SEED, epoch, TaskContext.get().partitionId()])
-    adam = _Adam(start.value)
-    count, squared_error = 0, 0.0
-    for batch in batches:
-        inputs, labels = as_tensor(batch["inputs"]), as_tensor(batch["labels"])
-        truth = to_establishments(labels[:, :, 0].astype(float))
-        errors = to_establishments(predict(network, start.value, inputs)) - truth
-        count, squared_error = count + errors.size, squared_error + float(np.square(errors).sum())
-        size = np.clip(len(inputs) // _STEPS_WANTED, _SMALLEST_BATCH, _LARGEST_BATCH)
-        steps = math.ceil(len(inputs) / size)
-        decay = min(max(_DECAY_PER_STEP ** (adam.steps + steps), _FASTEST_DECAY), _SLOWEST_DECAY)
-        rates = network.scales() * (learning_rate * decay**epoch)
-        for picked in np.array_split(rng.permutation(len(inputs)), steps):
-            adam.step(network.gradient(adam.weights, inputs[picked], labels[picked]), rates)
-    return _Pass(count, squared_error, adam.weights * count)
-
-
-class _Adam:
-    """The optimizer of Kingma and Ba (2015), with a step size per weight."""
-
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.steps = weights.copy(), 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
-
-    def step(self, gradient: np.ndarray, rates: np.ndarray) -> None:
-        self.steps += 1
-        self._mean += (gradient - self._mean) * (0.1 / (1 - 0.9**self.steps))
-        self._square += (np.square(gradient) - self._square) * (0.01 / (1 - 0.99**self.steps))
-        self.weights -= rates * self._mean / (np.sqrt(self._square) + 1e-7)
+) -> tuple[float, np.ndarray, float]:
+    """The mean squared error of all windows, its gradient, and the target's RMSE."""
+    shared = blocks.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+    def describe(batches: Batches) -> Iterator[tuple[str, np.ndarray | float]]:
+        for batch in batches:
+            for block in zip(batch["inputs"], batch["labels"], strict=True):
+                inputs, labels = (as_tensor(windows.values) for windows in block)
+                outputs, gradient = network.gradient(shared.value, inputs, labels)
+                found, truth = to_establishments(np.array([outputs[..., 0], labels[..., 0]], float))
+                yield "gradient", gradient.astype(float)
+                yield "error", network.squared_error(outputs, labels)
+                yield "labels", labels.size
+                yield "target_error", np.square(found - truth).sum()
+                yield "targets", truth.size
+
+    try:
+        sums = summarize(blocks, describe, np.add)
+    finally:
+        shared.destroy()
+    rmse = math.sqrt(sums["target_error"] / sums["targets"])
+    return sums["error"] / sums["labels"], sums["gradient"] / sums["labels"], rmse
+
+
+def _direction(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The next step by Nocedal's two-loop recursion. The first goes downhill by at most 1."""
+    if not history:
+        return -gradient / max(math.sqrt(_dot(gradient, gradient)), 1)
+    direction, shares = -gradient, []
+    for step, turn, curvature in reversed(history):
+        shares.append(_dot(step, direction) / curvature)
+        direction -= shares[-1] * turn
+    _, turn, curvature = history[-1]
+    direction *= curvature / _dot(turn, turn)
+    for step, turn, curvature in history:
+        direction += (shares.pop() - _dot(turn, direction) / curvature) * step
+    return direction
+
+
+def _line_search(evaluate: Callable[..., _Point], start: _Point, direction: np.ndarray) -> _Point:
+    """The first point that lowers the objective enough; the start if there is none."""
+    for _ in range(_TRIALS_PER_STEP):
+        promised = -_dot(start.gradient, direction)
+        if promised <= np.finfo(np.float32).eps * start.objective:
+            break
+        trial = evaluate(start.weights + direction)
+        gained = start.objective - trial.objective
+        if gained >= _SUFFICIENT_DECREASE * promised:
+            return trial
+        direction = direction * min(max(0.01, promised / (2 * (promised - gained))), 0.5)
+    return start
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this adds up in the same order whatever the number of threads."""
+    return float(np.einsum("i,i", left, right))

@@ -1,28 +1,40 @@
-"""The forecast stage: publish what the saved one-year models predict for each area."""
+"""The forecast stage: publish the saved one-year models' area forecasts, and the outlook."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from areacast.cleaning.datasets import Loader
 from areacast.columns import AREA_YEAR
-from areacast.forecasts.long_range import roll_regions_by_network
+from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
+from areacast.forecasts.outlook import panel_outlook, region_outlook
 from areacast.forecasts.reports import final_year_map
 from areacast.models.design import complete_rows
 from areacast.models.evaluation import predictions
 from areacast.models.saving import load_model
-from areacast.operators.rows import distinct_years, union_all
+from areacast.operators.rows import union_all
 from areacast.panel.master import panel_table
 from areacast.plans.models import SAVED_MODELS
 from areacast.preparation.scenarios import LAST_YEAR, holdouts
 from areacast.runtime import concurrently
-from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 
 # The name under which each saved model is published.
 PUBLISHED_NAMES = {"lr": "lin_reg", "lasso": "lasso", "rf": "random_forest", "arima": "arima"}
 FORECAST_TABLES = {name: f"forecasts/{published}" for name, published in PUBLISHED_NAMES.items()}
 MAP_FEED = "forecasts/map_feed"
+OUTLOOK = "forecasts/outlook"
 REGION_OUTLOOK = "forecasts/region_outlook"
 
 
+class OutlookSettings(NamedTuple):
+    """The outlook runs from three true years at ``first_year``. ``by_region`` adds regions' own."""
+
+    first_year: int = INPUT_YEARS[0]
+    through: int = HORIZON_YEAR
+    by_region: bool = False
+
+
 def run_forecast(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
     """Replace each model's forecast table and the map feed, and return the forecasts.
 
@@ -47,11 +59,17 @@ def run_forecast(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
 
 
 def run_outlook(
-    workspace: Workspace, regions: Regions, through: int, last_year: int = LAST_YEAR
+    loader: Loader, workspace: Workspace, settings: OutlookSettings, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Replace the regions' long-range totals, rolled on from the panel's first three years."""
+    """Replace the long-range totals. Their networks are loaded, or else trained and saved."""
     master = workspace.read(panel_table("master"))
-    first_year = min(distinct_years(master), default=last_year)
-    scenarios = holdouts(last_year)
-    totals = roll_regions_by_network(master, regions, workspace, first_year, through, scenarios)
-    return workspace.write(REGION_OUTLOOK, totals)
+    span = settings.first_year, settings.through, holdouts(last_year)
+    if settings.by_region:
+        workspace.write(REGION_OUTLOOK, region_outlook(master, loader.regions, workspace, *span))
+    totals = panel_outlook(master, workspace, *span)
+    return workspace.write(OUTLOOK, totals, attributes=settings._asdict())
+
+
+def has_outlook(workspace: Workspace, settings: OutlookSettings) -> bool:
+    """Whether the stored outlook was made with these settings."""
+    return workspace.has(OUTLOOK) and workspace.attributes(OUTLOOK) == settings._asdict()

@@ -33,6 +33,7 @@ SAVED_MODELS = {
     "arima": ArimaModels,
 }
 MODELS = ("baseline", *SAVED_MODELS)
+ACTUAL = "actual"
 
 # These predict each year from the one before, and are scored with every area weighing the same.
 # The cutoff year is their first test input, so it doesn't count as a train prediction.
@@ -52,7 +53,7 @@ def run_models(
     longest = min(scenarios, key=lambda scenario: scenario.cutoff)
     tables = {
         EVALUATIONS: compare_models(predicted, names, scenarios),
-        YEARLY_TOTALS: yearly_totals(predicted, trainer.master, longest),
+        YEARLY_TOTALS: yearly_totals(predicted, trainer.master, longest, names),
     }
     stored = concurrently(workspace.spark, lambda to: workspace.write(to, tables[to]), tables)
     return stored[EVALUATIONS]
@@ -74,25 +75,39 @@ def compare_models(
     return union_all([errors, everyone]).groupBy("model").pivot("measure", measures).max("rmse")
 
 
-def yearly_totals(predicted: DataFrame, master: DataFrame, scenario: Scenario) -> DataFrame:
-    """Each model's total ``est`` by test year, beside the true total of the same rows.
+def yearly_totals(
+    predicted: DataFrame, master: DataFrame, scenario: Scenario, names: Sequence[str] = MODELS
+) -> DataFrame:
+    """The panel's true total by year as model "actual", and each model's line through the tests.
 
-    Models cover different areas, so each line is anchored on the true cutoff-year total of its own.
+    All lines start from the true total of the cutoff year. Models cover different areas, so
+    ``areas`` and ``est_true`` tell what each ``est`` sums. ``est_all_areas`` makes up for that by
+    carrying the cutoff year's count forward for the areas that a model leaves out.
     """
-    tests = predicted.where((F.col("scenario") == scenario.name) & (F.col("split") == "test"))
-    at_cutoff = master.where(F.col("year") == scenario.cutoff).selectExpr(
-        "zip", "year", "est AS est_true", "double(est) AS est_pred"
+    actual = master.groupBy("year").agg(
+        F.count("est").alias("areas"),
+        F.expr("double(sum(est)) AS est"),
+        F.sum("est").alias("est_true"),
+        F.expr("double(sum(est)) AS est_all_areas"),
     )
-    anchors = tests.select("model", "zip").distinct().join(at_cutoff, "zip")
-    return (
-        union_all([anchors, tests])
-        .groupBy("model", "year", (F.col("year") == scenario.cutoff).alias("is_anchor"))
+    anchor = actual.where(F.col("year") == scenario.cutoff)
+    anchor_total = F.lit(anchor.agg(F.max("est")).first()[0])
+    at_cutoff = master.where(F.col("year") == scenario.cutoff).selectExpr("zip", "est AS est_then")
+    tests = predicted.where((F.col("scenario") == scenario.name) & (F.col("split") == "test"))
+    forecasts = (
+        tests.join(at_cutoff, "zip", "left")
+        .groupBy("model", "year")
         .agg(
             F.count("est_pred").alias("areas"),
             F.sum("est_pred").alias("est"),
             F.sum("est_true").alias("est_true"),
+            (anchor_total + F.expr("sum(est_pred - nvl(est_then, 0))")).alias("est_all_areas"),
         )
     )
+    anchors = anchor.withColumn("model", F.explode(F.lit(list(names))))
+    lines = union_all([actual.withColumn("model", F.lit(ACTUAL)), anchors, forecasts])
+    is_anchor = F.expr(f"model != '{ACTUAL}' AND year = {scenario.cutoff} AS is_anchor")
+    return lines.select("model", "year", is_anchor, *actual.drop("year").columns)
 
 
 class _Trainer:

@@ -1,75 +1,121 @@
-"""The batch jobs, each run from a folder of raw tables into a new workspace."""
+"""The batch jobs, each run from a folder of raw tables into ``workspace``, or else a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from areacast.cleaning.datasets import Loader
+from areacast.forecasts.long_range import HORIZON_YEAR
 from areacast.panel.master import PANEL_DATASETS, lagged_panel, panel_table, read_master_panel
 from areacast.plans import data, features, forecast, models, new_year, targets, totals_updates
+from areacast.plans.next_year import publish_next_year
 from areacast.preparation.scenarios import LAST_YEAR, LONG, SHORT
 from areacast.runtime import concurrently
+from areacast.sources.download_files import with_download_files
+from areacast.sources.tables import parquet_tables
 from areacast.sources.workspace import Workspace
 
 
-def run_data_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_data_stage(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Clean and store all seven sources; return their control totals by year."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     data.run_data(Loader.from_tables(spark, data_dir), workspace)
     return data.dataset_totals(workspace)
 
 
-def run_features_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_features_stage(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Store the five processed tables, build the panels from them, and return control totals."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     data.run_data(Loader.from_tables(spark, data_dir), workspace, PANEL_DATASETS)
     features.run_features(workspace)
     return features.panel_totals(workspace)
 
 
-def run_models_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_models_stage(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Train and save six models on both holdouts; return their train and test errors."""
-    return models.run_models(_workspace_with_panels(spark, data_dir))
+    return models.run_models(_with_panels(spark, data_dir, workspace))
 
 
-def model_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six models' totals over the three-year holdout, each starting from the true total."""
-    workspace = _workspace_with_panels(spark, data_dir)
+def model_yearly_totals(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The true yearly totals, and all six models' lines from there over the three-year holdout."""
+    workspace = _with_panels(spark, data_dir, workspace)
     models.run_models(workspace, scenarios=[LONG])
     return workspace.read(models.YEARLY_TOTALS)
 
 
-def run_forecast_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_stage(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Save the four one-year models, then load them and publish a forecast per model and area."""
-    workspace = _workspace_with_panels(spark, data_dir)
+    workspace = _with_panels(spark, data_dir, workspace)
     models.run_models(workspace, names=list(forecast.PUBLISHED_NAMES), scenarios=[SHORT])
     return forecast.run_forecast(workspace)
 
 
-def run_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_targets(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Run all four stages with a stop after the second; return the row count of every output."""
-    folder = Workspace.scratch(spark).root
+    folder = (workspace or Workspace.scratch(spark)).root
     for wanted in (["data", "features"], ["models", "forecast"]):
         targets.run_targets(wanted, Loader.from_tables(spark, data_dir), Workspace(spark, folder))
     return targets.count_outputs(Workspace(spark, folder))
 
 
-def upsert_totals_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_downloads_to_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    through: int = HORIZON_YEAR,
+) -> DataFrame:
+    """Run all stages from downloaded report files; return the true totals beside the outlook.
+
+    On a workspace that has been used before, it goes on where the last run stopped.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    loader = Loader(with_download_files(parquet_tables(spark, data_dir), workspace))
+    outlook = forecast.OutlookSettings(through=through)
+    targets.run_targets(["all"], loader, workspace, outlook=outlook, resume=True)
+    return workspace.read(forecast.OUTLOOK)
+
+
+def publish_next_year_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Compare the four one-year models, refit the best on all years, and forecast the next one."""
+    workspace = _with_panels(spark, data_dir, workspace)
+    models.run_models(workspace, names=list(forecast.PUBLISHED_NAMES), scenarios=[SHORT])
+    return publish_next_year(workspace)
+
+
+def upsert_totals_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Store the current totals, merge the delivered files into them, and return the result."""
-    loader, workspace = Loader.from_tables(spark, data_dir), Workspace.scratch(spark)
+    loader, workspace = Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark)
     totals_updates.start_table(loader.raw("business_totals"), loader.regions, workspace)
     return totals_updates.merge_files(loader.raw("totals_files"), loader.regions, workspace)
 
 
-def append_panel_year(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
+def append_panel_year(
+    spark: SparkSession, data_dir: str, year: int = LAST_YEAR, workspace: Workspace | None = None
+) -> DataFrame:
     """Store the panel of the years before ``year``, add that year, and report on each area."""
-    loader, workspace = Loader.from_tables(spark, data_dir), Workspace.scratch(spark)
+    loader, workspace = Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark)
     data.run_data(Loader(loader.raw, loader.regions.through(year - 1)), workspace, PANEL_DATASETS)
     before = features.store_master(workspace)
     return new_year.compare_panels(before, new_year.add_year(loader, workspace, year), year)
 
 
-def _workspace_with_panels(spark: SparkSession, data_dir: str) -> Workspace:
-    """A new workspace that holds the two panels from which the models stage starts."""
-    workspace, master = Workspace.scratch(spark), read_master_panel(spark, data_dir)
+def _with_panels(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> Workspace:
+    """The workspace, after storing the two panels from which the models stage starts."""
+    workspace, master = workspace or Workspace.scratch(spark), read_master_panel(spark, data_dir)
     panels = {"master": master, "lagged": lagged_panel(master)}
     concurrently(spark, lambda name: workspace.write(panel_table(name), panels[name]), panels)
     return workspace

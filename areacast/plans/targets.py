@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.cleaning.datasets import DATASETS, DETAIL_QUARANTINE, Loader, processed_table
-from areacast.models.neural import FEEDBACK
+from areacast.models.neural import FEEDBACK, FEEDBACK_RATES
 from areacast.operators.rows import union_all
 from areacast.panel.master import panel_table
-from areacast.plans import data, features, forecast, models
+from areacast.plans import data, features, forecast, models, next_year
+from areacast.plans.forecast import OutlookSettings
 from areacast.preparation.scenarios import LAST_YEAR
-from areacast.sources import totals_files
+from areacast.sources import download_files, totals_files
+from areacast.sources.tables import REPORT_TABLES
 from areacast.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -25,11 +27,27 @@ OUTPUTS = {
     "forecast": {"area_forecasts": list(forecast.FORECAST_TABLES.values())},
 }
 STAGES = tuple(OUTPUTS)
-TARGETS = (*STAGES, "all", "clean")
+TARGETS = (*STAGES, "all", "next_year", "clean")
 
 _OUTPUT_TABLES = [table for stage in OUTPUTS.values() for held in stage.values() for table in held]
-_CHART_TABLES = [models.YEARLY_TOTALS, forecast.MAP_FEED, forecast.REGION_OUTLOOK]
-_SIDE_TABLES = [DETAIL_QUARANTINE, totals_files.QUARANTINE, features.UNBALANCED]
+_CHART_TABLES = [
+    models.YEARLY_TOTALS,
+    forecast.MAP_FEED,
+    forecast.OUTLOOK,
+    forecast.REGION_OUTLOOK,
+    next_year.NEXT_YEAR,
+]
+_DOWNLOADED = (*REPORT_TABLES, download_files.SERIES)
+_SIDE_TABLES = [
+    DETAIL_QUARANTINE,
+    totals_files.QUARANTINE,
+    features.UNBALANCED,
+    *map(download_files.parsed_table, _DOWNLOADED),
+    *map(download_files.quarantine_table, (*_DOWNLOADED, download_files.REPORTS)),
+]
+
+# What leaves a receipt. Running one step voids its own and those of the later ones.
+_STEPS = (*STAGES, "outlook")
 
 
 def run_targets(
@@ -37,13 +55,14 @@ def run_targets(
     loader: Loader,
     workspace: Workspace,
     last_year: int = LAST_YEAR,
-    outlook_year: int | None = None,
+    outlook: OutlookSettings = OutlookSettings(),
     resume: bool = False,
 ) -> None:
     """Run the named stages in their own order; "all" names the four, and "clean" comes last.
 
     Saved models are always reused. With ``resume``, so is every stage that has run to its end since
-    the stage before it did. With ``outlook_year``, "forecast" adds long-range region totals.
+    the stage before it did. "forecast" includes the long-range outlook. "next_year" refits the
+    best model on all years and forecasts the year after them.
     """
     targets = set(targets)
     if unknown := targets.difference(TARGETS):
@@ -60,12 +79,17 @@ def run_targets(
             logger.info("Stage '%s' is already finished.", stage)
             continue
         logger.info("Running stage '%s'.", stage)
-        for outdated in STAGES[STAGES.index(stage) :]:
+        for outdated in _STEPS[_STEPS.index(stage) :]:
             workspace.clear(_receipt(outdated))
         runs[stage]()
         workspace.mark(_receipt(stage))
-    if outlook_year and "forecast" in stages:
-        forecast.run_outlook(workspace, loader.regions, outlook_year, last_year)
+    has_outlook = workspace.has(_receipt("outlook")) and forecast.has_outlook(workspace, outlook)
+    if "forecast" in stages and not has_outlook:
+        logger.info("Rolling the outlook forward to %d.", outlook.through)
+        forecast.run_outlook(loader, workspace, outlook, last_year)
+        workspace.mark(_receipt("outlook"))
+    if "next_year" in targets:
+        next_year.publish_next_year(workspace, last_year)
     if "clean" in targets:
         for table in own_tables(workspace):
             workspace.clear(table)
@@ -73,9 +97,9 @@ def run_targets(
 
 def own_tables(workspace: Workspace) -> list[str]:
     """Every table and model that the stages write. Anything else in the folder is left alone."""
-    model_folders = (f"models/{name}" for name in (*models.SAVED_MODELS, FEEDBACK.name))
-    saved_models = [table for folder in model_folders for table in workspace.names_under(folder)]
-    return [*map(_receipt, STAGES), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES, *saved_models]
+    names = (*models.SAVED_MODELS, FEEDBACK.name, FEEDBACK_RATES.name)
+    saved_models = [table for name in names for table in workspace.names_under(f"models/{name}")]
+    return [*map(_receipt, _STEPS), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES, *saved_models]
 
 
 def count_outputs(workspace: Workspace) -> DataFrame:

@@ -8,11 +8,12 @@ from areacast.columns import PREDICTORS
 from areacast.definitions import definition
 from areacast.forecasts import queries as forecasts
 from areacast.models import queries as models
+from areacast.models import training
 from areacast.plans import queries as plans
 from areacast.preparation.scenarios import LONG, SCENARIOS
 from tests import brute_force
 from tests.brute_force import root_mean_square
-from tests.support import ordered, run_sql
+from tests.support import assert_same_rows, ordered, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +141,48 @@ def test_separate_runs_of_the_stages_agree_and_are_accurate(run, table, small_ma
     errors = (published["est"] - published["truth"]).groupby(published["model"])
     expected = evaluations.loc[["arima", "lasso", "lr", "rf"], "short_test_rmse"]
     assert_allclose(errors.apply(root_mean_square), expected)
+
+    next_year = run(plans.publish_next_year_forecast, "zip")
+    assert set(next_year["model"]) == {expected.idxmin()}
+    assert_allclose(next_year["holdout_rmse"], expected.min())
+    assert root_mean_square(next_year["net_births"].dropna()) < 0.1 * next_year["last_est"].std()
+
+
+def test_the_feedback_network_is_accurate_for_regions_in_held_out_years(run):
+    found = run(forecasts.feedback_lstm_backtest, "year")
+    for scenario in SCENARIOS:
+        rows = found[(found["scenario"] == scenario.name) & (found["origin"] == scenario.cutoff)]
+        assert set(rows["year"]) == set(range(scenario.cutoff + 1, 2022))
+        error = root_mean_square(rows["error"] / rows["areas"])
+        assert error < 2 * root_mean_square(rows["baseline_error"] / rows["areas"])
+
+
+def test_the_outlook_from_downloads_starts_near_the_truth_and_is_kept(spark, small_dir, workspace):
+    found = ordered(plans.run_downloads_to_outlook(spark, small_dir, workspace), "scenario", "year")
+    assert found["year"].tolist() == list(range(2012, 2051)) * 2
+    assert (found["est_pred"].notna() == (found["year"] > 2014)).all()
+    assert (found["est_true"].notna() == (found["year"] < 2022)).all()
+    first = found.query("year == 2015")
+    assert_allclose(first.eval("est_pred / areas"), first.eval("est_true / true_areas"), rtol=0.05)
+
+    again = plans.run_downloads_to_outlook(spark, "nowhere", workspace)
+    assert ordered(again, "scenario", "year").equals(found)
+
+
+def test_a_second_lstm_forecast_on_one_workspace_trains_nothing(spark, tiny_dir, workspace):
+    first = models.lstm_forecast(spark, tiny_dir, workspace).collect()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "train", pytest.fail)
+        assert_same_rows(models.lstm_forecast(spark, tiny_dir, workspace), first, 1e-6)
+
+
+def test_arima_fits_their_backtest_and_the_order_search_agree(run):
+    fits = run(models.arima_fit, "scenario", "zip")
+    orders = run(models.arima_order_search, "scenario", "zip")
+    assert len(orders) == 18 * len(fits) and orders["chosen"].sum() == 3 * len(fits)
+    assert_allclose(orders.query("p == d == q == 1")["loglik"], fits["loglik"], atol=0.5)
+
+    compared = run(models.arima_forecast, "zip").dropna(subset="est_true").merge(fits)
+    errors = compared.eval("est_pred - est_true").groupby([compared["scenario"], compared["year"]])
+    backtest = run(models.arima_backtest, "scenario", "year")
+    assert_allclose(backtest["rmse"], errors.apply(root_mean_square))

@@ -1,17 +1,19 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from areacast.columns import PANEL_NUMBERS
-from areacast.forecasts.long_range import roll_regions_by_network
+from areacast.forecasts import outlook
 from areacast.models import neural, training
 from areacast.models.networks import FeedForward, Recurrent
 from areacast.models.neural import NetworkModel
 from areacast.preparation.scenarios import LONG, Scenario
 from tests import brute_force, made_up
 from tests.brute_force import root_mean_square
-from tests.support import ordered
+from tests.support import assert_same_rows, ordered
 
 
 @pytest.fixture(scope="module")
@@ -21,20 +23,26 @@ def panel(small_master):
 
 @pytest.mark.parametrize(
     "network",
-    [FeedForward((3, 1)), FeedForward((3, 5, 4, 1)), Recurrent(3, 4), Recurrent(3, 4, ahead=3)],
+    [
+        FeedForward((3, 1)),
+        FeedForward((3, 5, 4, 1), strides=(0.5,)),
+        Recurrent(3, 4, strides=(2.0,)),
+        Recurrent(3, 4, ahead=3, strides=(0.5, 1.0, 2.0)),
+    ],
     ids=["linear", "dense", "lstm", "feedback"],
 )
 def test_gradients_match_finite_differences(network):
     rng = np.random.default_rng(0)
-    weights, inputs = rng.normal(0, 0.5, len(network.scales())), rng.normal(size=(6, 4, 3))
+    weights = rng.normal(0, 0.5, len(network.initial_weights(rng)))
+    inputs = rng.normal(size=(6, 4, 3))
     labels = rng.normal(size=network.predict(weights, inputs).shape)
 
     def loss(at):
-        return np.square(network.predict(at, inputs) - labels).mean()
+        return network.squared_error(network.predict(at, inputs), labels)
 
     nudges = 1e-6 * np.eye(len(weights))
     expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
-    assert_allclose(network.gradient(weights, inputs, labels), expected, atol=1e-7)
+    assert_allclose(network.gradient(weights, inputs, labels)[1], expected, atol=1e-7)
 
 
 def test_training_ends_at_the_fourth_settled_epoch_or_the_fiftieth():
@@ -55,7 +63,7 @@ def test_a_network_comes_close_to_the_no_change_forecast(panel, workspace, recip
     assert len(found) == len(change)
     test = found["year"] > LONG.cutoff
     error = root_mean_square((found["est_pred"] - found["est_true"])[test])
-    assert error < 2.5 * root_mean_square(change[test])
+    assert error < 1.5 * root_mean_square(change[test])
 
 
 def test_the_last_loss_is_that_of_the_final_weights(panel):
@@ -82,37 +90,80 @@ def test_later_years_never_affect_the_weights(odd_master):
     assert_array_equal(first.weights, second.weights)
 
 
-def test_without_windows_a_network_predicts_the_train_mean(odd_master):
+def test_the_loss_curve_depends_on_neither_partitions_nor_batches(panel, setting, monkeypatch):
+    monkeypatch.setattr(training, "WINDOWS_PER_BLOCK", 8)
+    monkeypatch.setattr(training, "MAX_EPOCHS", 8)
+    train, curves = training.train, []
+    for partitions, batch in [(2, 50), (16, 10_000)]:
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+        monkeypatch.setattr(training, "train", partial(train, partitions=partitions))
+        curves.append(NetworkModel.fit(neural.DENSE, panel.repartition(partitions), LONG).losses)
+    assert curves[0][-1] < curves[0][0]
+    assert_allclose(*curves, rtol=1e-6)
+
+
+def test_without_windows_a_network_predicts_no_change(odd_master):
     complete, two_years = neural.complete_areas(odd_master), Scenario("two_years", 2013)
     model = NetworkModel.fit(neural.LSTM, complete, two_years)
     assert model.losses == []
-    mean = two_years.train(complete).agg(F.avg("est")).first()[0]
-    assert_allclose(model.predict(complete).toPandas()["est_pred"], mean)
+    before = ordered(complete, "zip", "year").groupby("zip")["est"].shift().dropna()
+    assert_allclose(ordered(model.predict(complete), "zip", "year")["est_pred"], before, rtol=1e-6)
     assert NetworkModel.fit(neural.LSTM, complete, Scenario("none", 2000)) is None
 
 
 def test_the_feedback_network_beats_no_change_on_held_out_years(small_master):
-    model = NetworkModel.fit(neural.FEEDBACK, small_master, LONG)
-    paths = np.stack(ordered(model.roll_forward(small_master, 2012, 2050), "zip")["est"])
+    model = NetworkModel.fit(neural.FEEDBACK_RATES, small_master, LONG)
+    rolled = ordered(model.roll_forward(small_master, 2012, 2050), "zip")
     truth = small_master.toPandas().pivot(index="zip", columns="year", values="est").to_numpy(float)
 
-    assert paths.shape == (len(truth), 39) and (paths > 0).all()
-    growth = paths[:, -1] / paths[:, 2]
+    assert_array_equal(np.stack(rolled["counts"]).astype(float), truth[:, :3])
+    paths, start = np.stack(rolled["forecasts"]), truth[:, [2]]
+    assert paths.shape == (len(truth), 36) and (paths > 0).all()
+    growth = paths[:, -1] / np.nanmean(truth[:, :3], axis=1)
     assert growth.min() > 0.1 and growth.max() < 10
-    error = np.nanmean(np.square(paths[:, 7:10] - truth[:, 7:]))
-    assert error < np.nanmean(np.square(paths[:, [2]] - truth[:, 7:]))
+    error = np.nanmean(np.square(paths[:, 4:7] - truth[:, 7:]))
+    assert error < np.nanmean(np.square(start - truth[:, 7:]))
 
 
 def test_region_totals_sum_their_areas_paths(spark, odd_master, workspace):
     # Area 5 lacks a feature and area 105 a count in its input years. Area 100 opens too late.
     regions = made_up.regions(spark, ([0, 5, 5, 100, 105], [2012]), ([5], [2012]))
-    found = roll_regions_by_network(odd_master, regions, workspace, 2012, 2020, [LONG])
-    model = neural.trained(workspace, neural.FEEDBACK, odd_master, LONG)
+    found = outlook.region_outlook(odd_master, regions, workspace, 2012, 2020, [LONG])
+    model = neural.trained(workspace, neural.FEEDBACK_RATES, odd_master, LONG)
+    counts = made_up.odd_panel().query("year <= 2014").fillna(0).groupby("zip")["est"].agg(list)
     rolled = model.roll_forward(odd_master, 2012, 2020).collect()
-    paths = {area: np.array(est) for area, est in rolled}
+    paths = {row.zip: np.array(counts[row.zip] + row.forecasts) for row in rolled}
 
     found = ordered(found, "region_id", "year")
     assert found["kind"].tolist() == (["actual"] * 3 + ["forecast"] * 6) * 2
     assert found["areas"].tolist() == [3] * 9 + [1] * 9
+    assert found["filled_areas"].tolist() == [0, 1, 0] + [1] * 6 + [0] * 9
     assert_allclose(found["est"], np.r_[paths[0] + paths[5] + paths[105], paths[5]], rtol=1e-6)
-    assert_array_equal(paths[5][:3], made_up.odd_panel().query("zip == 5")["est"][:3])
+
+
+def test_the_panels_outlook_and_the_backtest_sum_one_networks_paths(spark, odd_master, workspace):
+    truth = made_up.odd_panel().pivot(index="zip", columns="year", values="est")
+    model = neural.trained(workspace, neural.FEEDBACK, odd_master, LONG)
+    rolled = {year + 2: model.roll_forward(odd_master, year, 2023) for year in (2012, 2016)}
+    paths = {origin: dict(rows.drop("counts").collect()) for origin, rows in rolled.items()}
+
+    found = ordered(outlook.panel_outlook(odd_master, workspace, 2012, 2023, [LONG]), "year")
+    assert found["areas"].tolist() == [22] * 12
+    assert found["true_areas"].tolist() == [*truth.count(), 0, 0]
+    assert_array_equal(found["est_true"], [*truth.sum(), np.nan, np.nan])
+    assert_allclose(found["est_pred"], [np.nan] * 3 + [*np.sum([*paths[2014].values()], axis=0)])
+
+    # Only areas 0 and 104 have every year and no null.
+    regions = made_up.regions(spark, ([0, 0, 5, 100, 102, 104], []), ([105], [2019]))
+    expected, totals = [], truth.loc[[0, 104]].sum().astype(int).to_dict()
+    for origin, year in ((origin, year) for origin in paths for year in (2019, 2020, 2021)):
+        predicted = sum(paths[origin][area][year - origin - 1] for area in (0, 104))
+        sums = (totals[year], predicted, totals[origin])
+        expected.append(("long", origin, 1, year, 2, *sums, *(s - sums[0] for s in sums[1:])))
+    backtest = outlook.backtest_regions(odd_master, regions, workspace, scenarios=[LONG])
+    assert_same_rows(backtest, expected, tolerance=1e-6)
+
+
+def test_without_windows_the_outlook_has_only_true_totals(odd_master, workspace):
+    found = outlook.panel_outlook(odd_master, workspace, scenarios=[Scenario("early", 2015)])
+    assert found.selectExpr("count(*)", "count(est_true)", "count(est_pred)").first() == (39, 10, 0)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from areacast import cli
 from areacast.cleaning.datasets import Loader
 from areacast.models import saving
 from areacast.panel.master import panel_table
-from areacast.plans import data, forecast, models, queries, targets
+from areacast.plans import data, forecast, models, next_year, queries, targets
+from areacast.plans.forecast import OutlookSettings
 from areacast.preparation.scenarios import SCENARIOS, SHORT
 from areacast.sources.workspace import MissingOutputError, Workspace
 from tests.brute_force import root_mean_square
@@ -22,7 +24,7 @@ def finished(spark, tiny_dir, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("stages"))
     places = ["--tables", tiny_dir, "--workspace", root]
     cli.main(["features", "data", *places])
-    cli.main(["all", "--resume", "--outlook-year", "2030", *places])
+    cli.main(["all", "--resume", "--outlook-year", "2030", "--by-region", *places])
     return Workspace(spark, root)
 
 
@@ -51,8 +53,8 @@ def test_every_output_is_stored_once(finished):
     assert len(counts) == 12 and all(counts.values())
     assert counts["lagged"] == counts["change"] and counts["model_evaluations"] == 6
     assert finished.superseded(panel_table("master")) == []
-    outlook = finished.read(forecast.REGION_OUTLOOK).toPandas()
-    assert set(outlook["year"]) == set(range(2012, 2031))
+    for table in (forecast.OUTLOOK, forecast.REGION_OUTLOOK):
+        assert set(finished.read(table).toPandas()["year"]) == set(range(2012, 2031))
 
 
 def test_fresh_runs_give_the_same_counts_and_totals(spark, tiny_dir, finished):
@@ -81,12 +83,46 @@ def test_each_forecast_table_holds_its_own_models_predictions(finished, master,
         assert feed[forecast.PUBLISHED_NAMES[name]] == published.max()
 
 
-def test_yearly_totals_start_from_the_true_total(finished, master):
+def test_every_models_yearly_totals_start_from_the_true_total(finished, master):
     totals = ordered(finished.read(models.YEARLY_TOTALS), "model", "year")
-    assert totals["year"].tolist() == [2018, 2019, 2020, 2021] * 6
-    anchors = totals[totals["is_anchor"]].set_index("model")
-    assert (anchors["year"] == 2018).all() and (anchors["est"] == anchors["est_true"]).all()
-    assert anchors.loc["baseline", "est"] == master.query("year == 2018")["est"].sum()
+    truth = master.groupby("year")["est"].sum()
+    assert totals.query("model == 'actual'")["est"].tolist() == truth.tolist()
+    assert totals.query("model != 'actual'")["year"].tolist() == [2018, 2019, 2020, 2021] * 6
+    anchors = totals[totals["is_anchor"]]
+    assert set(anchors["model"]) == set(models.MODELS) and (anchors["year"] == 2018).all()
+    assert (anchors[["est", "est_true", "est_all_areas"]] == truth[2018]).all(axis=None)
+
+
+def test_a_stored_outlook_is_reused_unless_its_settings_change(copy, loader, monkeypatch):
+    monkeypatch.setattr(saving, "save_model", pytest.fail)
+    same = OutlookSettings(through=2030, by_region=True)
+    targets.run_targets(["all"], loader, copy, outlook=same, resume=True)
+    assert copy.superseded(forecast.OUTLOOK) == []
+    targets.run_targets(["all"], loader, copy, resume=True)
+    assert copy.read(forecast.OUTLOOK).agg(F.max("year")).first()[0] == 2050
+
+
+@pytest.mark.parametrize("winner", forecast.PUBLISHED_NAMES)
+def test_the_holdouts_winner_is_refitted_for_the_next_year(copy, loader, master, winner):
+    # The winner ties with the models after it, and beats those before it.
+    ahead = list(forecast.PUBLISHED_NAMES)[: list(forecast.PUBLISHED_NAMES).index(winner)]
+    errors = F.when(F.col("model").isin(ahead), 2.0).otherwise(1.0)
+    scores = copy.read(models.EVALUATIONS).withColumn("short_test_rmse", errors)
+    copy.write(models.EVALUATIONS, scores)
+    targets.run_targets(["next_year"], loader, copy)
+
+    found = ordered(copy.read(next_year.NEXT_YEAR), "zip")
+    last = master.query("year == 2021").dropna(subset="est")
+    assert found["last_est"].tolist() == last["est"].tolist()
+    assert (found[["year", "model", "holdout_rmse"]] == [2022, winner, 1.0]).all(axis=None)
+    assert found["est_pred"].count() > 0.8 * len(found)
+    assert root_mean_square(found["net_births"].dropna()) < 0.25 * found["last_est"].std()
+    assert copy.superseded(saving.model_table(winner, SHORT)) == []
+
+
+def test_without_a_scored_model_no_next_year_is_published(copy):
+    copy.write(models.EVALUATIONS, copy.read(models.EVALUATIONS).where("model = 'baseline'"))
+    assert next_year.publish_next_year(copy).isEmpty()
 
 
 def test_a_second_run_fits_nothing_and_gives_the_same(finished, copy, loader, monkeypatch):
