@@ -6,7 +6,7 @@ Every step is a minimum by node and an equi-join, so no task ever gathers a node
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areacast.llm.tables import stored
+from areacast.llm.tables import per_key, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return per_key(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

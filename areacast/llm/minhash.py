@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from areacast.llm.blocks import scramble, split_words, window_hashes
@@ -14,6 +15,7 @@ SKETCH_SCHEMA = "n_shingles bigint, digest binary, bands array<bigint>, signatur
 
 # An estimate this many standard deviations below the threshold rules a pair out: 1 error in 10^6.
 _SAFETY_DEVIATIONS = 5
+_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class MinHash:
 
     def sketch(self, texts: list[bytes]) -> dict[str, pa.Array]:
         """The columns of ``SKETCH_SCHEMA``. Equal sets have equal digests."""
-        sets = self._hashed_sets(texts)
+        sets = self.hashed_sets(texts)
         minima = scramble(self._minima(sets) + (np.arange(self.hashes, dtype=np.uint64) << 32))
         bands = self.hashes // self.band_rows
         by_band = minima[:, : bands * self.band_rows].reshape(len(texts), bands, self.band_rows)
@@ -74,14 +76,24 @@ class MinHash:
         return set(zip(*shifted, strict=False))
 
     def are_linked(self, left: set, right: set) -> bool:
-        shared = len(left & right)
-        return shared > 0 and 100 * shared >= self.min_percent * (len(left) + len(right) - shared)
-
-    @property
-    def _chance(self) -> float:
-        return 0.5**self.bits
-
-    def _hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        return bool(left) and self.suffices(len(left & right), len(left), len(right))
+
+    def suffices(self, shared, left, right):
+        """Whether sets of these sizes are linked. It takes numbers, arrays or columns."""
+        return 100 * shared >= self.min_percent * (left + right - shared)
+
+    def parities(self, texts: list[bytes]) -> list[bytes]:
+        """For each set a bitmap, of a power of two bytes, in which every shingle flips one bit."""
+        bitmaps = []
+        for hashes in self.hashed_sets(texts):
+            mixed, size = scramble(hashes), max(1 << len(hashes).bit_length(), 8)
+            bitmap = np.zeros(size, np.uint8)
+            np.bitwise_xor.at(bitmap, mixed % size, (1 << (mixed >> 61)).astype(np.uint8))
+            bitmaps.append(bitmap.tobytes())
+        return bitmaps
+
+    def hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's set as sorted 64-bit hashes."""
         words, width = split_words([text.lower() for text in texts]), self.shingle_words
         windows, sets = window_hashes(words.hashes, width), []
         for first, end in pairwise(words.bounds.tolist()):
@@ -92,6 +104,10 @@ class MinHash:
                 sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
         return sets
 
+    @property
+    def _chance(self) -> float:
+        return 0.5**self.bits
+
     def _minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """A column per permutation, which multiplies mixed 32-bit hashes by an odd number."""
         filled = [hashes if len(hashes) else np.zeros(1, np.uint64) for hashes in sets]
@@ -101,3 +117,21 @@ class MinHash:
         buffer = np.empty_like(values)
         minima = [np.minimum.reduceat(np.multiply(values, by, buffer), starts) for by in factors]
         return np.column_stack(minima).astype(np.uint64)
+
+
+def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of rows, a certain lower bound on the shingles that only one of the two has.
+
+    Shared shingles flip the same bit of both bitmaps, once the longer is folded onto the shorter.
+    """
+    words = np.asarray(pc.binary_length(parities)) // 8
+    shorter, found = np.minimum(words[left], words[right]), np.zeros(len(left), np.int64)
+    for length in np.unique(shorter).tolist():
+        pairs = np.flatnonzero(shorter == length)
+        rows = np.union1d(left[pairs], right[pairs])
+        bitmaps = (np.frombuffer(bitmap, np.uint64) for bitmap in parities.take(rows).to_pylist())
+        folded = np.array([np.bitwise_xor.reduce(bitmap.reshape(-1, length)) for bitmap in bitmaps])
+        for some in np.array_split(pairs, len(pairs) * length // _WORDS_AT_ONCE + 1):
+            one, other = folded[np.searchsorted(rows, [left[some], right[some]])]
+            found[some] = np.bitwise_count(one ^ other).sum(axis=1)
+    return found

@@ -4,9 +4,10 @@ Equal shingle sets are first folded into one node. Nodes that agree in a band sh
 their packed signatures are compared by bit counts, in tiles of a bounded size, and the likely pairs
 are confirmed on the full sets.
 
-A bucket's pairs are never all listed. Each node first proposes only its closest neighbours in its
+A bucket's pairs are never all listed. Each node first proposes only its closest neighbour in its
 tile, which ties a group of near copies together with work linear in its size. A last pass then
 tries what can still change the result: the pairs of a bucket that lie in different components.
+Most of those just miss the threshold, and two certain bounds rule them out before any text moves.
 """
 
 from collections.abc import Iterator
@@ -19,15 +20,25 @@ from pyspark.sql import functions as F
 
 from areacast.llm.blocks import expand_ranges, row_blocks, whole_groups, with_arrays
 from areacast.llm.components import connected_components
-from areacast.llm.minhash import SKETCH_SCHEMA, MinHash
-from areacast.llm.tables import ROW_KEY, row_key, stored, text_bytes, whole_row
+from areacast.llm.minhash import SKETCH_SCHEMA, MinHash, least_differences
+from areacast.llm.tables import (
+    ROW_KEY,
+    never_broadcast,
+    per_key,
+    row_key,
+    stored,
+    text_bytes,
+    whole_row,
+)
 from areacast.operators.summaries import Batches, ship_package
 
-# A bucket is dealt by hash into blocks of about this many nodes. A tile compares two blocks.
-BLOCK_NODES = 128
+# A bucket is dealt by hash into blocks of about this many nodes. A tile compares two blocks, and in
+# the passes that only look for a closest neighbour, a quarter of a block with itself.
+BLOCK_NODES = 512
 
-_CLOSEST_PARTNERS = 2
-_ASKERS_AT_ONCE = 1024
+_ASKERS_AT_ONCE = 512
+_INVOLVED_SCHEMA = "node bigint, n_shingles bigint, signature binary, text binary, parities binary"
+_PAIR_SCHEMA = "a bigint, b bigint"
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -43,10 +54,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row for each document that ``near_duplicate_groups`` keeps, with all its columns."""
+    """One row for each document that ``near_duplicate_groups`` keeps, with all its columns.
+
+    Of rows equal in id and text, any one stays.
+    """
     dropped = stored(_groups(docs, minhash).where("NOT kept").select(ROW_KEY))
     distinct = docs.select(*row_key(), whole_row()).dropDuplicates(ROW_KEY)
-    return distinct.join(dropped, ROW_KEY, "left_anti").select("row.*")
+    return distinct.join(never_broadcast(dropped), ROW_KEY, "left_anti").select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -66,7 +80,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     rooted = _with_root(nodes.select("node", "digest", "first"), _roots(nodes, texts, minhash))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    leaders = per_key(rooted, "root", F.min("first").alias("leader"))
     leader_by_digest = rooted.join(leaders, "root").select("digest", "leader")
     columns = ["doc_id", *ROW_KEY, "n_shingles", "digest", "rank"]
     linked = with_words.select(columns).distinct().join(stored(leader_by_digest), "digest")
@@ -82,27 +96,39 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the nodes, as ``connected_components`` gives them."""
+
+    def add_parities(batches: Batches) -> Batches:
+        for rows, block in row_blocks(batches):
+            yield with_arrays(rows, text=block, parities=minhash.parities(block))
+
     members = stored(_shared_buckets(nodes))
-    involved = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    involved = involved.select("node", "n_shingles", "signature", "first.row_id", "first.row_hash")
-    involved = stored(involved.join(texts.dropDuplicates(ROW_KEY), ROW_KEY))
-    signatures = involved.select("node", "n_shingles", "signature")
+    involved = stored(
+        nodes.join(never_broadcast(members.select("node").distinct()), "node", "left_semi")
+        .select("node", "n_shingles", "signature", "first.row_id", "first.row_hash")
+        .join(never_broadcast(texts.dropDuplicates(ROW_KEY)), ROW_KEY)
+        .select("node", "n_shingles", "signature", "text")
+        .mapInArrow(add_parities, _INVOLVED_SCHEMA)
+    )
 
-    def link(tiles: DataFrame, partners: int | None) -> DataFrame:
-        pairs = _likely_pairs(tiles.join(signatures, "node"), minhash, partners)
-        return stored(_confirmed(pairs, involved.select("node", "text"), minhash))
+    def extended(roots: DataFrame, members: DataFrame, last: bool) -> DataFrame:
+        sketches = involved.select("node", "n_shingles", "signature", *["parities"] * last)
+        sketched = members.join(never_broadcast(sketches), "node")
+        tiles = (_outsider_tiles if last else _own_tiles)(sketched).repartition("tile")
+        compare = partial(_compare_tiles, minhash, last)
+        pairs = tiles.sortWithinPartitions("tile").mapInArrow(compare, _PAIR_SCHEMA).distinct()
+        links = stored(_confirmed(pairs, involved.select("node", "text"), minhash))
+        return roots if links.isEmpty() else connected_components(roots.union(links))
 
+    # The comparisons per member that the last pass would take choose the plan, not the result.
     unsettled = members.withColumn("root", F.col("node"))
     roots, work_before = unsettled.select("node", "root").limit(0), float("inf")
     while True:
-        roots = connected_components(roots.union(link(_own_tiles(unsettled), _CLOSEST_PARTNERS)))
-        unsettled = stored(_unsettled(_with_root(unsettled.select("bucket", "node"), roots)))
-        count, work = unsettled.selectExpr("count(*)", "sum(double(outsiders))").first()
-        if not count:
-            return roots
-        # Another cheap pass pays only while the last pass would be dear and is getting cheaper.
-        if work <= BLOCK_NODES * count or work > work_before / 2:
-            return connected_components(roots.union(link(_outsider_tiles(unsettled), None)))
+        roots = extended(roots, unsettled, last=False)
+        unsettled, work = _unsettled(_with_root(unsettled.select("bucket", "node"), roots))
+        if work > BLOCK_NODES:
+            unsettled, work = _unsettled(_able_to_link(unsettled, involved, minhash))
+        if work <= BLOCK_NODES or work > work_before / 2:
+            return extended(roots, unsettled, last=True) if work else roots
         work_before = work
 
 
@@ -123,73 +149,101 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(chosen.select("bucket", "size"), "bucket")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span components; ``outsiders`` are not in the ``main`` one."""
+def _unsettled(members: DataFrame) -> tuple[DataFrame, float]:
+    """The members of buckets that span components, and the mean of their ``outsiders``.
+
+    Those are the nodes of a bucket that are not in its ``main`` component.
+    """
     parts = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"))
-    buckets = parts.groupBy("bucket").agg(
+    buckets = per_key(
+        parts,
+        "bucket",
         F.sum("nodes").alias("size"),
         (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         F.max(F.struct("nodes", "root")).root.alias("main"),
     )
-    return members.join(buckets.where("outsiders > 0"), "bucket")
+    spanning = stored(members.join(buckets.where("outsiders > 0"), "bucket"))
+    return spanning, spanning.agg(F.avg("outsiders")).first()[0] or 0.0
+
 
+def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that can share enough with another component to link with anything there.
 
-def _blocks(count: str) -> Column:
-    return F.ceil(F.col(count) / BLOCK_NODES)
+    They can share only shingles that occur in several components. Counting those takes no pairs,
+    and clears a bucket of pages that have nothing in common but their template.
+    """
+
+    def hash_shingles(batches: Batches) -> Batches:
+        for rows, block in row_blocks(batches):
+            sets = [hashes.view(np.int64) for hashes in minhash.hashed_sets(block)]
+            yield with_arrays(rows, shingles=sets)
+
+    rooted = members.select("node", "root").distinct().join(texts.select("node", "text"), "node")
+    sets = stored(rooted.mapInArrow(hash_shingles, "node long, root long, shingles array<long>"))
+    shingles = sets.selectExpr("node", "root", "bigint(size(shingles)) n", "explode(shingles) hash")
+    spread = per_key(shingles, "hash", (F.min("root") < F.max("root")).alias("spans"))
+    shareable = shingles.join(spread.where("spans"), "hash", "left_semi").groupBy("node", "n")
+    counted = members.join(stored(shareable.agg(F.count("*").alias("shareable"))), "node")
+
+    smallest = per_key(counted, "bucket", F.min("n").alias("smallest"))
+    able = minhash.suffices(F.col("shareable"), F.col("n"), F.greatest("smallest", "shareable"))
+    return stored(counted.join(smallest, "bucket").where(able).select("bucket", "node", "root"))
 
 
-def _block(count: str) -> Column:
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / BLOCK_NODES)
+
+
+def _block(count: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), _blocks(count))
 
 
 def _tile_rows(rows: DataFrame, *blocks: Column | str, asks: bool, answers: bool) -> DataFrame:
-    tile = F.xxhash64("bucket", *blocks).alias("tile")
-    roles = {"asks": F.lit(asks), "answers": F.lit(answers)}
-    return rows.select(tile, "node", "root").withColumns(roles)
+    tile = {"tile": F.xxhash64("bucket", *blocks), "asks": F.lit(asks), "answers": F.lit(answers)}
+    return rows.withColumns(tile).drop("bucket", "size", "outsiders", "main", "block")
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a bucket against itself."""
-    return _tile_rows(members, _block("size"), asks=True, answers=True)
+    """Each small block of a bucket against itself."""
+    return _tile_rows(members, _block(4 * F.col("size")), asks=True, answers=True)
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:
     """Each block of a bucket's outsiders against each block of the whole bucket."""
 
-    def for_each_block(rows: DataFrame, count: str) -> DataFrame:
+    def for_each_block(rows: DataFrame, count: Column) -> DataFrame:
         return rows.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks(count) - 1)))
 
-    outsiders = for_each_block(members.where("root != main"), "size")
-    everyone = for_each_block(members, "outsiders")
-    asking = _tile_rows(outsiders, _block("outsiders"), "block", asks=True, answers=False)
-    return asking.union(_tile_rows(everyone, "block", _block("size"), asks=False, answers=True))
-
-
-def _likely_pairs(tiles: DataFrame, minhash: MinHash, partners: int | None) -> DataFrame:
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
-    compare = partial(_compare_tiles, minhash, partners)
-    return ordered.mapInArrow(compare, "a bigint, b bigint").distinct()
+    size, outsiders = F.col("size"), F.col("outsiders")
+    asking = for_each_block(members.where("root != main"), size)
+    asking = _tile_rows(asking, _block(outsiders), "block", asks=True, answers=False)
+    answering = for_each_block(members, outsiders)
+    return asking.union(_tile_rows(answering, "block", _block(size), asks=False, answers=True))
 
 
-def _compare_tiles(minhash: MinHash, partners: int | None, batches: Batches) -> Batches:
-    """Each asking node's likely partners in other components: the closest few, or all of them."""
+def _compare_tiles(minhash: MinHash, last: bool, batches: Batches) -> Batches:
+    """Each asking node's closest likely partner in another component, or in the last pass all."""
     for rows in whole_groups(batches, "tile"):
         names = ("tile", "node", "root", "asks", "answers", "n_shingles")
         tile, node, root, asks, answers, size = (np.asarray(rows[name]) for name in names)
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64)
         signatures = signatures.reshape(len(tile), -1)
         for left, right in _tile_mates(tile, np.flatnonzero(asks)):
-            sizes = np.sort([size[left], size[right]], axis=0)
-            possible = 100 * sizes[0] >= minhash.min_percent * sizes[1]
+            shared = np.minimum(size[left], size[right])
+            possible = minhash.suffices(shared, size[left], size[right])
             possible &= answers[right] & (root[left] != root[right])
             left, right = left[possible], right[possible]
             estimates = minhash.estimate(signatures[left], signatures[right])
-            likely = np.flatnonzero(estimates >= minhash.min_estimate)
-            if partners is not None:
-                likely = likely[np.lexsort((node[right[likely]], -estimates[likely], left[likely]))]
-                places = np.arange(len(likely)) - np.searchsorted(left[likely], left[likely])
-                likely = likely[places < partners]
-            low, high = np.sort([node[left[likely]], node[right[likely]]], axis=0)
+            likely = estimates >= minhash.min_estimate
+            left, right, estimates = left[likely], right[likely], estimates[likely]
+            if last:
+                apart = least_differences(rows["parities"], left, right)
+                shared = (size[left] + size[right] - apart) // 2
+                chosen = minhash.suffices(shared, size[left], size[right])
+            else:
+                ranking = np.lexsort((node[right], -estimates, left))
+                chosen = ranking[np.diff(left[ranking], prepend=-1) > 0]
+            low, high = np.sort([node[left[chosen]], node[right[chosen]]], axis=0)
             yield pa.record_batch({"a": low, "b": high})
 
 
@@ -212,4 +266,4 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return with_texts.mapInArrow(confirm, "a bigint, b bigint")
+    return with_texts.mapInArrow(confirm, _PAIR_SCHEMA)

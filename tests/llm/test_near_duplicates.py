@@ -4,11 +4,12 @@ import string
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from areacast.llm import near_duplicates, queries
 from areacast.llm.components import connected_components
-from areacast.llm.minhash import MinHash
+from areacast.llm.minhash import MinHash, least_differences
 from areacast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from areacast.llm.tables import read_corpus_table
 from areacast.operators.rows import small_table
@@ -46,12 +47,14 @@ def test_given_documents_group_as_all_pairs_do(spark, tiny_dir):
 
 
 def test_chains_crowds_and_borderline_pairs_group_as_all_pairs_do(spark, in_pieces, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
     chain = [" ".join(words(400, 1)[start : start + 104]) for start in range(0, 290, 14)]
     crowd = [edited(prose(150, 2), 1 + seed % 6, seed) for seed in range(150)]
     around_the_threshold = [edited(prose(150, 3), 3, seed) for seed in range(60)]
     borderline = [prose(104, 4), prose(79, 4), prose(104, 5), prose(78, 5)]
-    texts = chain + crowd + around_the_threshold + borderline + ["same"] * 50 + ODD_TEXTS * 2
+    one_template = [f"{prose(100, 6)} {prose(14 + seed % 9, 100 + seed)}" for seed in range(80)]
+    texts = chain + crowd + around_the_threshold + borderline + one_template
+    texts += ["same"] * 50 + ODD_TEXTS * 2
     random.Random(1).shuffle(texts)
     assert by_id(near_duplicate_groups(documents(spark, texts))) == all_pairs(texts)
 
@@ -85,6 +88,17 @@ def test_estimates_are_unbiased_and_as_exact_as_theory_says(bits, shared):
     assert estimates.std() < 1.2 * (agreement * (1 - agreement) / 256) ** 0.5 / (1 - chance)
 
 
+def test_parities_never_overstate_a_difference_and_nearly_reach_a_small_one():
+    minhash = MinHash()
+    texts = [edited(prose(230 + seed, 1), seed % 7, seed) for seed in range(60)] + ["one", "two"]
+    left, right = np.triu_indices(len(texts))
+    sets = list(map(shingles, texts))
+    exact = np.array([len(sets[a] ^ sets[b]) for a, b in zip(left, right, strict=True)])
+    found = least_differences(pa.array(minhash.parities([t.encode() for t in texts])), left, right)
+    assert (found <= exact).all()
+    assert found[right < 60].sum() > 0.95 * exact[right < 60].sum()
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((200, leaf) for leaf in range(100, 150))]
