@@ -36,7 +36,7 @@ from areacast.operators.summaries import Batches, ship_package
 # the passes that only look for a closest neighbour, a quarter of a block with itself.
 BLOCK_NODES = 512
 
-_ASKERS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 1 << 15
 _INVOLVED_SCHEMA = "node bigint, n_shingles bigint, signature binary, text binary, parities binary"
 _PAIR_SCHEMA = "a bigint, b bigint"
 
@@ -248,11 +248,12 @@ def _compare_tiles(minhash: MinHash, last: bool, batches: Batches) -> Batches:
 
 
 def _tile_mates(tile: np.ndarray, askers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(askers), _ASKERS_AT_ONCE):
-        some = askers[start : start + _ASKERS_AT_ONCE]
-        first, end = (np.searchsorted(tile, tile[some], side) for side in ("left", "right"))
-        owners, mates = expand_ranges(first, end - first)
-        yield some[owners], mates
+    """The askers' rows beside all rows of their tiles, about ``_PAIRS_AT_ONCE`` at a time."""
+    first, end = (np.searchsorted(tile, tile[askers], side) for side in ("left", "right"))
+    portion = np.cumsum(end - first) // _PAIRS_AT_ONCE
+    for some in np.split(np.arange(len(askers)), np.flatnonzero(np.diff(portion)) + 1):
+        owners, mates = expand_ranges(first[some], end[some] - first[some])
+        yield askers[some[owners]], mates
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

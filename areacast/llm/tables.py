@@ -15,7 +15,11 @@ CORPUS_SCHEMAS = {
 
 ROW_KEY = ["row_id", "row_hash"]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of texts are held outside the heap, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +34,7 @@ def stored(rows: DataFrame) -> DataFrame:
     needs the shuffles behind it any more, so Spark is told to release them.
     """
     spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
-    with unless_set(spark, _RELEASE_SHUFFLES):
+    with unless_set(spark, _WHILE_STORING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
