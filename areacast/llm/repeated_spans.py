@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from areacast.llm.anchors import MAX_WIDTH, RUN_SCHEMA, anchor_runs
 from areacast.llm.blocks import expand_ranges, row_blocks, whole_groups, with_arrays
 from areacast.llm.difference_cover import repeated_prefixes
-from areacast.llm.tables import ROW_KEY, row_key, stored, text_bytes, whole_row
+from areacast.llm.tables import ROW_KEY, never_broadcast, row_key, stored, text_bytes, whole_row
 from areacast.operators.rows import union_all
 from areacast.operators.summaries import Batches, ship_package
 
 # The most text that one bucket may bring to a task.
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES = 1 << 17
 
 _SORTED_AT_ONCE = 1 << 16
 _KEY_SCHEMA = "row_id bigint, row_hash bigint"
@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     by_row = spans.groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = docs.drop("removed_spans", "kept_bytes").select(*row_key(), whole_row())
     cut = F.arrow_udf(_cut_spans, _CUT_TYPE)(F.col("row.text").cast("binary"), "spans")
-    return rows.join(stored(by_row), ROW_KEY, "left").select(
+    return rows.join(never_broadcast(stored(by_row)), ROW_KEY, "left").select(
         "row.*", cut.spans.alias("removed_spans"), cut.kept.alias("kept_bytes")
     )
 
@@ -69,7 +69,7 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
         one_place = F.min(F.struct(*ROW_KEY, "start")).alias("place")
         distinct = stored(crowded.groupBy("text").agg(one_place, F.count("*").alias("copies")))
         copied = crowded.join(distinct.where("copies > 1"), "text", "left_semi")
-        found.append(copied.selectExpr(*ROW_KEY, "start", "start + length(text) AS end"))
+        found.append(stored(copied.selectExpr(*ROW_KEY, "start", "start + length(text) AS end")))
         if choices == 1:
             return union_all(found)
         choices = max(choices // 6, 1)
@@ -104,7 +104,7 @@ def _shared_stretches(texts: DataFrame, width: int, choices: int) -> DataFrame:
     run = F.struct("anchor", "start", "size", "crowded")
     wanted = stored(_in_shared_buckets(runs).groupBy(ROW_KEY).agg(F.collect_set(run).alias("runs")))
     schema = f"anchor bigint, start bigint, size int, crowded boolean, {_KEY_SCHEMA}, text binary"
-    return texts.join(wanted, ROW_KEY).mapInArrow(fetch, schema)
+    return texts.join(never_broadcast(wanted), ROW_KEY).mapInArrow(fetch, schema)
 
 
 def _dealt_again(stretches: DataFrame, width: int, choices: int) -> DataFrame:
