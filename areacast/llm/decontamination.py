@@ -5,20 +5,24 @@ all items whose fingerprints lie within a Hamming radius of a window's, and the
 similarity of their shingles confirms the leak. Windows that have too few benchmark shingles to be
 confirmed are not fingerprinted, which changes no result.
 
-The benchmark goes to the documents, in portions of a bounded size; the search shuffles no text.
+The benchmark goes to the documents, so no text is shuffled. One that is too large for that is
+searched for in several passes, and only their findings are joined.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areacast.llm.blocks import row_blocks, window_hashes, with_arrays
+from areacast.llm.blocks import per_text, row_blocks, window_hashes, with_arrays
 from areacast.llm.item_search import ItemSearch, LeakRules, plain_words
-from areacast.llm.tables import ROW_KEY, row_key, stored, text_bytes, whole_row
+from areacast.llm.tables import ROW_KEY, never_broadcast, row_key, stored, text_bytes, whole_row
 from areacast.operators.rows import union_all
 from areacast.operators.summaries import Batches, ship_package
 
@@ -27,9 +31,8 @@ ITEMS_PER_PASS = 16_000
 WORDS_PER_PASS = 1_000_000
 
 _ITEM_SCHEMA = "item_id bigint, width bigint, words array<bigint>, hashes array<bigint>"
-_LEAK_SCHEMA = (
-    "row_id bigint, row_hash bigint, item_id bigint, similarity double, start_word bigint"
-)
+_LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "start_word": pa.int64()})
+_LEAKS_TYPE = "array<struct<item_id bigint, similarity double, start_word bigint>>"
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -44,19 +47,13 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     searched whole, whatever its ``doc_id``, and keeps its other columns. Without items all rows
     are clean. No rows give no rows.
     """
-    closest = F.min(F.struct(-F.col("similarity"), "start_word", "item_id", "similarity"))
-    found = ("item_id", "similarity", "start_word")
-    by_row = (
-        _leaks(docs, benchmark, rules)
-        .groupBy(ROW_KEY)
-        .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            *(closest[name].alias(name) for name in found),
-        )
-    )
-    rows = docs.drop("contaminated", "n_items", *found).select(*row_key(), whole_row())
-    return rows.join(by_row, ROW_KEY, "left").selectExpr(
-        "row.*", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", *found
+    rows = _with_found(docs.drop("contaminated", "n_items", *_LEAK.names), benchmark, rules)
+    closest = "array_min(transform(found, x -> (-x.similarity, x.start_word, x AS leak))).leak"
+    return rows.selectExpr(
+        "row.*",
+        "size(found) > 0 AS contaminated",
+        "size(array_distinct(found.item_id)) AS n_items",
+        *(f"{closest}.{name} AS {name}" for name in _LEAK.names),
     )
 
 
@@ -64,17 +61,52 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows that ``with_leaks`` finds clean, with their columns unchanged."""
-    leaking = stored(_leaks(docs, benchmark, rules).select(ROW_KEY).distinct())
-    return docs.select(*row_key(), whole_row()).join(leaking, ROW_KEY, "left_anti").select("row.*")
+    return _with_found(docs, benchmark, rules).where("size(found) = 0").select("row.*")
+
+
+@dataclass
+class _Portion:
+    """Items as they are broadcast. Each worker builds their index once."""
+
+    items: pa.Table
+    rules: LeakRules
+
+    @cached_property
+    def searches(self) -> list[ItemSearch]:
+        widths = pc.unique(self.items["width"]).to_pylist()
+        alike = {width: self.items.filter(pc.field("width") == width) for width in widths}
+        return [ItemSearch(pa.concat_batches(alike[n].to_batches()), n, self.rules) for n in widths]
+
+    def leaks(self, texts: list[bytes]) -> pa.Array:
+        words, found = plain_words(texts), [[] for _ in texts]
+        for owners, leaks in (some for search in self.searches for some in search.leaks(words)):
+            for owner, leak in zip(owners, pa.table(leaks).to_pylist(), strict=True):
+                found[owner].append(leak)
+        return pa.array(found, pa.list_(_LEAK))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    ship_package(docs.sparkSession)
-    texts = docs.select(*row_key(), text_bytes())
-    return union_all(_search(texts, items, rules) for items in _portions(benchmark, rules))
+def _with_found(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``row`` with the leaks ``found`` in its text."""
+    spark, earlier = docs.sparkSession, []
+    *others, last = _portions(benchmark, rules)
+    for items in others:
+        portion = spark.sparkContext.broadcast(_Portion(items.toArrow(), rules))
+        earlier.append(stored(docs.select(*row_key(), F.explode(_search(spark, portion)))))
+        portion.destroy()
+    portion = spark.sparkContext.broadcast(_Portion(last.toArrow(), rules))
+    rows = docs.select(*row_key(), whole_row(), _search(spark, portion).alias("found"))
+    if not earlier:
+        return rows
+    more = stored(union_all(earlier).groupBy(ROW_KEY).agg(F.collect_set("col").alias("more")))
+    joined = rows.join(never_broadcast(more), ROW_KEY, "left")
+    return joined.withColumn("found", F.expr("concat(found, nvl(more, array()))"))
 
 
-def _portions(benchmark: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
+def _search(spark: SparkSession, portion: Broadcast) -> Column:
+    return per_text(spark, lambda texts: portion.value.leaks(texts), _LEAKS_TYPE)
+
+
+def _portions(benchmark: DataFrame, rules: LeakRules) -> Iterator[DataFrame]:
     """The distinct items with their weighted shingles, dealt by hash into bounded portions.
 
     A shingle weighs less the more items have it, so a template that they share proves little.
@@ -92,6 +124,7 @@ def _portions(benchmark: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
                 hashes=[hashes.view(np.int64) for hashes in map(window_hashes, items, widths)],
             )
 
+    ship_package(benchmark.sparkSession)
     texts = benchmark.select(F.col("item_id").cast("bigint"), text_bytes())
     items = texts.mapInArrow(describe, _ITEM_SCHEMA).where("size(words) > 0")
     items = items.groupBy("words", "width", "hashes").agg(F.min("item_id").alias("item_id"))
@@ -107,22 +140,4 @@ def _portions(benchmark: DataFrame, rules: LeakRules) -> Iterator[pa.Table]:
     count, words = items.selectExpr("count(*)", "nvl(sum(size(words)), 0)").first()
     passes = max(count // ITEMS_PER_PASS, words // WORDS_PER_PASS) + 1
     for portion in range(passes):
-        yield weighted.where(F.pmod("item", F.lit(passes)) == portion).toArrow()
-
-
-def _search(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
-
-    def search(batches: Batches) -> Batches:
-        searches = []
-        for width in pc.unique(shared.value["width"]).to_pylist():
-            alike = shared.value.filter(pc.field("width") == width)
-            searches.append(ItemSearch(pa.concat_batches(alike.to_batches()), width, rules))
-        for rows, block in row_blocks(batches):
-            words = plain_words(block)
-            for owners, leaks in (found for each in searches for found in each.leaks(words)):
-                yield with_arrays(rows.take(owners), **leaks)
-
-    found = stored(texts.mapInArrow(search, _LEAK_SCHEMA))
-    shared.destroy()
-    return found
+        yield weighted.where(F.pmod("item", F.lit(passes)) == portion)
