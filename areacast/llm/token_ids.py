@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, chain, filterfalse, pairwise
 from pathlib import Path
 
@@ -87,11 +88,17 @@ def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [content[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """A worker's encoder, which outlives its tasks. Spark has given the worker only one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)
+@dataclass
+class _Definition:
+    """A tokenizer as it is broadcast. A worker keeps its encoder as long as its tasks use that."""
+
+    content: str
+
+    @cached_property
+    def encoder(self) -> _Encoder:
+        # Spark has given the worker only one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return _Encoder(self.content)
 
 
 def token_pieces(
@@ -111,11 +118,11 @@ def token_pieces(
         raise ValueError("capacity must be at least 1.")
     ship_package(docs.sparkSession)
     content = Path(tokenizer_path).read_text(encoding="utf-8")
-    definition = docs.sparkSession.sparkContext.broadcast(content)
+    definition = docs.sparkSession.sparkContext.broadcast(_Definition(content))
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Batches) -> Batches:
-        encoder = _encoder(definition.value)
+        encoder = definition.value.encoder
         encode = encoder.by_word if by_word else encoder.whole
         for rows, texts in row_blocks(batches):
             pieces = [
