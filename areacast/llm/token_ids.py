@@ -1,7 +1,8 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain, filterfalse, pairwise
@@ -20,10 +21,13 @@ from areacast.operators.summaries import Batches, ship_package
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_CACHE_BYTES = 160 << 20
+_CACHE_BYTES = 288 << 20
 _BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 256
 
+# Latin-1 letters in UTF-8, which stay letters when they are normalised; then ASCII punctuation.
+_MARKED = re.compile(rb"((?:[A-Za-z]++|\xc3[^\x97\xb7])++)([!-/:-@\[-`{-~]+)")
+
 
 class _Encoder:
     """Encodes texts. By word, it runs the tokenizer only on words that it hasn't met lately."""
@@ -50,18 +54,17 @@ class _Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[bytes]) -> None:
-        """A word that ends a clause is put together from the bare word and its mark."""
-        marked = [word for word in words if word[-1] in b".," and word[-2:-1].isalpha()]
-        parts = words.difference(marked).union(*((word[:-1], word[-1:]) for word in marked))
-        new = parts.difference(self.known)
+        """Letters followed by punctuation are put together from the bare word and its marks."""
+        marked = {found[0]: found.groups() for found in map(_MARKED.fullmatch, words) if found}
+        new = words.difference(marked).union(*marked.values()).difference(self.known)
         letters = [word for word in new if word.decode(errors="replace").isalpha()]
         for some in batched(letters, _WORDS_PER_CALL):
             self._remember(some, self._by_word_ends(some) or self._by_alignment(some))
         for some in batched(new.difference(letters), _WORDS_PER_CALL):
             self._remember(some, self._by_alignment(some))
-        self._remember(marked, [self.known[word[:-1]] + self.known[word[-1:]] for word in marked])
+        self._remember(marked, [self.known[a] + self.known[b] for a, b in marked.values()])
 
-    def _remember(self, words: Sequence[bytes], ids: list[bytes]) -> None:
+    def _remember(self, words: Collection[bytes], ids: list[bytes]) -> None:
         self.known.update(zip(words, ids, strict=True))
         self.known_bytes += sum(map(len, chain(words, ids))) + _BYTES_PER_ENTRY * len(words)
 
@@ -111,8 +114,9 @@ def token_pieces(
     empty text is ``end_id`` alone. Every row gets its own pieces, also if its ``doc_id`` is null
     or repeated. No rows give no rows.
 
-    ``by_word`` is several times as fast. It gives the same ids if the tokenizer splits at white
-    space and drops it. The tokenizer's file is read here and sent to the executors.
+    ``by_word`` is several times as fast. It gives the same ids if the tokenizer drops white
+    space, and splits there and between letters and punctuation. The tokenizer's file is read here
+    and sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
