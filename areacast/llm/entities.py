@@ -41,7 +41,7 @@ _KEPT_PREFIXES = {
 _FEMALE_NAMES = [name for script in SCRIPTS for name in script.female_names]
 _MALE_NAMES = [name for script in SCRIPTS for name in script.male_names]
 _TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? "
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_NAME = f"(?!{_TITLE})" + r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _GIVEN_NAME = f"(?:{'|'.join(_FEMALE_NAMES + _MALE_NAMES)}) "
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"

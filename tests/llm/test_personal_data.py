@@ -40,6 +40,7 @@ FORMATS = {
         rf"({any_of(LATIN.female_names)}) ({any_of(LATIN.female_surnames)}) left\. \2, or \1, .*"
     ),
     "Mr. Zed O'Hare-Fox": rf"Mr\. {any_of(LATIN.male_names)} {any_of(LATIN.male_surnames)}",
+    "To Mr Quill Mrs Oak": rf"To Mr {any_of(LATIN.male_surnames)} Mrs (?!Oak)\w+",
     "Ольга Белова": f"{any_of(CYRILLIC.female_names)} {any_of(CYRILLIC.female_surnames)}",
     "Νίκος Ζερβός": f"{any_of(GREEK.male_names)} {any_of(GREEK.male_surnames)}",
 }
