@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from areacast.llm import queries
 from areacast.llm.quality_classifier import fit_discriminant, with_quality_score, with_statistics
 from areacast.llm.quality_rules import drop_low_quality, with_quality_verdict
-from areacast.llm.tables import read_corpus_table
+from areacast.llm.tables import read_corpus_table, stored
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -87,7 +87,7 @@ def labelled(spark):
     junk = [mark.join(words(30 + seed, seed)) for seed in range(10) for mark in (" | ", "$$$ ")]
     label = F.when(F.col("doc_id") < 40, 1).when(F.col("doc_id") < 60, 0)
     docs = documents(spark, good + junk + ODD_TEXTS).withColumn("good", label)
-    return with_statistics(with_clashes(docs, "statistics", "score", "label")).cache()
+    return stored(with_statistics(with_clashes(docs, "statistics", "score", "label")))
 
 
 def test_scores_match_dense_gaussian_densities(labelled):
