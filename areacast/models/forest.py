@@ -4,8 +4,8 @@ Spark ML's forest gathers every node in the application, which rules out deep tr
 Here the rows are binned once and drawn once per tree. For each level, tasks sum up histograms of
 the rows where they lie, Spark merges those by node, and a join moves each row to its child.
 
-For a node of few rows the histogram would be larger than the rows. So those rows are brought
-together instead, once, and the same rule splits them from there on. That choice changes the plan
+For a node of few rows, the tasks' histograms would be larger than the rows. So those rows are
+brought together instead, once, and the same rule splits them from there on. That changes the plan
 but no tree: the splits are the same for any ``gathered_draws``, partitioning and batch size.
 """
 
@@ -29,6 +29,10 @@ from areacast.runtime import checkpoint
 # At most this many splits are broadcast, about 50 MB. More are joined by a shuffle.
 BROADCAST_SPLITS = 1_000_000
 
+# Once a task's samples scatter over more splits, it can't hold the children's histograms. The next
+# join is then a shuffle, which clusters them by node for the levels below.
+SPLITS_PER_CLUSTER = splits.HELD_NODES // 2
+
 _NODE = ["tree", "node"]
 _LABELS = [*AREA_YEAR, "est_true"]
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
@@ -43,7 +47,7 @@ class ForestSettings:
     trees: int = 50
     max_depth: int = 10
     seed: int = 42
-    gathered_draws: int = 8_192
+    gathered_draws: int = 16_384
 
     def __post_init__(self):
         if not 1 <= self.max_depth <= 62:
@@ -107,7 +111,7 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
     inputs = checkpoint(rows.select(key, F.col(TARGET).alias("est"), binned(scales)))
     samples, partitions = _bootstrap(inputs, settings.trees), inputs.rdd.getNumPartitions()
 
-    levels, total_draws = [], 0
+    levels, total_draws, clusters = [], 0, 1
     for depth in range(1, settings.max_depth + 1):
         levels.append(checkpoint(_split_level(samples.where("is_large"), partitions)))
         made = levels[-1].where("gain > 0")
@@ -117,7 +121,8 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
         if not count or depth == settings.max_depth:
             break
         total_draws = total_draws or draws
-        samples = _descend(samples, made, count <= BROADCAST_SPLITS // settings.max_depth, settings)
+        few = count <= min(SPLITS_PER_CLUSTER * clusters, BROADCAST_SPLITS // settings.max_depth)
+        samples, clusters = _descend(samples, made, few, settings), clusters if few else count
         if largest <= settings.gathered_draws:
             break
 

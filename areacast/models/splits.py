@@ -5,6 +5,8 @@ A *sample* is a train row in one tree: its ``tree``, ``node``, ``bins``, bootstr
 whole numbers, so a split doesn't depend on where or in what order they were summed.
 """
 
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +27,12 @@ SPLIT_SCHEMA = (
     "left_draws bigint, right_draws bigint, left_mean double, right_mean double"
 )
 
+# A task goes on adding to the histograms of this many nodes, which take up to 120 MB.
+HELD_NODES = 512
+
 _BIN_BITS = (BINS - 1).bit_length()
 _CELL_BITS = (len(PREDICTORS) * BINS - 1).bit_length()
-_SAMPLES_PER_HISTOGRAM = 1 << 19
+_BATCHES_AT_ONCE = 50
 _SAMPLES_PER_SUBTREE_STEP = 1 << 11
 
 
@@ -71,15 +76,17 @@ def best_splits(found: Histograms) -> dict[str, np.ndarray]:
 
 
 def partial_histograms(batches: Batches) -> Batches:
-    """From a partition's samples in any order, rows of ``HISTOGRAM_SCHEMA``."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _SAMPLES_PER_HISTOGRAM:
-            yield from _node_histograms(pa.concat_batches(held))
-            held = []
-    if held:
-        yield from _node_histograms(pa.concat_batches(held))
+    """A partition's samples, in any order, as rows of ``HISTOGRAM_SCHEMA``; mostly one per node."""
+    held: dict[tuple[int, int], Histograms] = {}
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        for key, found in _node_histograms(pa.concat_batches(some)):
+            if key in held:
+                found = _summed(*map(np.concatenate, zip(held[key], found, strict=True)))
+            held[key] = found
+            if len(held) > HELD_NODES:
+                oldest = next(iter(held))
+                yield _histogram_row(*oldest, held.pop(oldest))
+    yield from (_histogram_row(*key, found) for key, found in held.items())
 
 
 def split_of_node(partials: pa.Table) -> pa.Table:
@@ -167,12 +174,12 @@ def _merged(partials: pa.Table) -> Histograms:
     return _summed(*(np.concatenate(partials[name].to_numpy()) for name in Histograms._fields))
 
 
-def _node_histograms(samples: pa.RecordBatch) -> Batches:
+def _node_histograms(samples: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], Histograms]]:
     tree, node, bins, draws, est = _arrays(samples)
     order = np.lexsort((node, tree))
     for own in np.split(order, _node_starts(tree[order], node[order])[1:]):
         found = _histograms(np.zeros_like(own), bins[own], draws[own], draws[own] * est[own])
-        yield _histogram_row(tree[own[0]], node[own[0]], found)
+        yield (tree[own[0]], node[own[0]]), found
 
 
 def _histogram_row(tree: int, node: int, found: Histograms) -> pa.RecordBatch:
