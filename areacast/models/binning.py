@@ -3,6 +3,8 @@
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from areacast.columns import PREDICTORS, TARGET
 from areacast.functions.statistics import correlation
 from areacast.operators.rows import melt
 
+# A bin takes one byte.
 BINS = 256
 
 
@@ -51,11 +54,17 @@ def fit_scales(rows: DataFrame) -> list[Scale]:
 
 
 def binned(scales: list[Scale]) -> Column:
-    """A row's ``bins``, in the order of the scales. Values beyond a scale take its outer bins."""
+    """A row's ``bins``, a byte for each scale. Values beyond a scale take its outer bins."""
     bins = (
         f"""if({s.feature} > {s.floor!r}D, least(greatest(
             1.5D + (ln({s.feature} - ({s.floor!r}D)) - ({s.log_least!r}D)) / {s.log_step!r}D,
             1D), {BINS - 1}D), 0D)"""
         for s in scales
     )
-    return F.expr(f"cast(array({', '.join(bins)}) AS array<smallint>) AS bins")
+    digits = f"transform(array({', '.join(bins)}), bin -> lpad(hex(bigint(bin)), 2, '0'))"
+    return F.expr(f"unhex(array_join({digits}, '')) AS bins")
+
+
+def bin_matrix(bins: pa.Array) -> np.ndarray:
+    """A column of ``bins`` as a matrix with a column per scale."""
+    return np.frombuffer(b"".join(bins.to_numpy(False)), np.uint8).reshape(len(bins), -1)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, TARGET
 from areacast.models import splits
-from areacast.models.binning import Scale, binned, fit_scales
+from areacast.models.binning import Scale, bin_matrix, binned, fit_scales
 from areacast.operators.rows import small_table, union_all
 from areacast.operators.summaries import FAN_IN, Batches, ship_package
 from areacast.runtime import checkpoint
@@ -36,7 +36,7 @@ SPLITS_PER_CLUSTER = splits.HELD_NODES // 2
 _NODE = ["tree", "node"]
 _LABELS = [*AREA_YEAR, "est_true"]
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
-_GOES_RIGHT = "bins[int(feature)] > last_left"
+_GOES_RIGHT = "substring(bins, int(feature) + 1, 1) > unhex(hex(last_left))"
 _SAMPLES_PER_TASK = 500_000
 
 
@@ -127,12 +127,9 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
             break
 
     if total_draws:
-        # A sample is few bytes but much work, so the tasks are not sized by bytes.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        small = samples.where("NOT is_large")
-        gathered = small.repartition(max(total_draws // _SAMPLES_PER_TASK, cores), *_NODE)
+        gathered = _gathered(samples.where("NOT is_large"), total_draws)
         finish = partial(splits.subtree_splits, settings.max_depth)
-        levels.append(gathered.sortWithinPartitions(_NODE).mapInArrow(finish, splits.SPLIT_SCHEMA))
+        levels.append(gathered.mapInArrow(finish, splits.SPLIT_SCHEMA))
     return Forest(settings, scales, checkpoint(union_all(levels).where("gain > 0 OR node = 1")))
 
 
@@ -172,6 +169,16 @@ def _descend(samples: DataFrame, made: DataFrame, few: bool, settings: ForestSet
     return moved if few else checkpoint(moved)
 
 
+def _gathered(samples: DataFrame, draws: int) -> DataFrame:
+    """Whole nodes in order. A sample is few bytes but much work, so draws size the tasks.
+
+    A node is about as large in every tree, so dealing its trees in turn keeps the tasks even.
+    """
+    tasks = max(draws // _SAMPLES_PER_TASK, samples.sparkSession.sparkContext.defaultParallelism)
+    task = F.expr(f"int(pmod(hash(node) + tree, {tasks}))")
+    return samples.repartitionById(tasks, task).sortWithinPartitions(_NODE)
+
+
 def _follow_broadcast(
     inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:
@@ -185,7 +192,7 @@ def _follow_broadcast(
         numbers, starts = np.unique(tree, return_index=True)
         trees = list(zip(*(np.split(column, starts[1:]) for column in columns), strict=True))
         for batch in batches:
-            bins = batch["bins"].flatten().to_numpy().reshape(len(batch), -1)
+            bins = bin_matrix(batch["bins"])
             votes = np.array([_votes(bins, depths, *one) for one in trees])
             means = [votes[numbers < s.trees, depths.index(s.max_depth)].mean(0) for s in smaller]
             yield batch.drop_columns("bins").append_column("means", list(np.column_stack(means)))

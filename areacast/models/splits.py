@@ -5,17 +5,17 @@ A *sample* is a train row in one tree: its ``tree``, ``node``, ``bins``, bootstr
 whole numbers, so a split doesn't depend on where or in what order they were summed.
 """
 
-from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from areacast.columns import PREDICTORS
-from areacast.models.binning import BINS
+from areacast.models.binning import BINS, bin_matrix
 from areacast.operators.summaries import Batches
 
+# ``cells`` lists the occupied pairs of feature and bin, as ``feature * BINS + bin``.
 HISTOGRAM_SCHEMA = (
     "tree bigint, node bigint, cells array<bigint>, draws array<bigint>, sums array<bigint>"
 )
@@ -27,72 +27,83 @@ SPLIT_SCHEMA = (
     "left_draws bigint, right_draws bigint, left_mean double, right_mean double"
 )
 
-# A task goes on adding to the histograms of this many nodes, which take up to 120 MB.
+# A task goes on adding to the histograms of this many nodes, which take 80 MB.
 HELD_NODES = 512
 
-_BIN_BITS = (BINS - 1).bit_length()
-_CELL_BITS = (len(PREDICTORS) * BINS - 1).bit_length()
 _BATCHES_AT_ONCE = 50
-_SAMPLES_PER_SUBTREE_STEP = 1 << 11
+_SAMPLES_AT_ONCE = 1 << 15
+# With so many slots for every feature, the working arrays stay in the CPU's cache.
+_SLOTS_AT_ONCE = 1 << 10
 
 
 class Histograms(NamedTuple):
-    """The occupied cells of some nodes in order. A cell's bits tell its node, feature and bin."""
+    """Matrices with a row of slots per feature. Each node's slots begin at one of ``starts``.
 
-    cells: np.ndarray
+    Within a node the slots' ``bins`` never fall. Several slots may share a bin, and then add up.
+    """
+
+    starts: np.ndarray
+    bins: np.ndarray
     draws: np.ndarray
     sums: np.ndarray
 
 
 def best_splits(found: Histograms) -> dict[str, np.ndarray]:
-    """Each node's split. Ties go to the first feature, then to the lowest bin."""
-    features = found.cells >> _BIN_BITS
-    firsts = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
-    starts = firsts[:: len(PREDICTORS)]
-    sizes = np.diff(starts, append=len(features))
-
-    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        totals, restarting = np.add.reduceat(values, firsts), values.copy()
-        restarting[firsts[1:]] -= totals[:-1]
-        left = np.cumsum(restarting, out=restarting)
-        return left, totals[:: len(PREDICTORS)].repeat(sizes) - left
-
-    (left, right), (left_sums, right_sums) = sides(found.draws), sides(found.sums)
-    left_means, right_means = left_sums / left, right_sums / np.maximum(right, 1)
-    scores = np.square(left_means - right_means) * np.multiply(left, right, dtype=float)
-
-    winners = np.flatnonzero(scores == np.maximum.reduceat(scores, starts).repeat(sizes))
-    at = winners[np.searchsorted(winners, starts)]
-    middle = (found.cells[at] + found.cells.take(at + 1, mode="clip") - 1) // 2 % BINS
+    """Each node's split, using the histograms up. Ties go to the first feature, then lowest bin."""
+    starts, bins, slots = found.starts, found.bins, found.bins.shape[1]
+    sizes = np.diff(starts, append=slots)
+
+    def running_and_total(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.add.reduceat(values[0], starts)
+        values[:, starts[1:]] -= totals[:-1]
+        return np.cumsum(values, axis=1, out=values).astype(float), totals.astype(float)
+
+    (left, draws), (left_sums, sums) = map(running_and_total, (found.draws, found.sums))
+    scores = left_sums * draws.repeat(sizes)
+    scores -= left * sums.repeat(sizes)
+    scores *= scores
+    scores /= np.maximum((draws.repeat(sizes) - left) * left, 1)
+    scores.ravel()[:-1] *= bins.ravel()[:-1] < bins.ravel()[1:]
+
+    by_slot = scores.max(axis=0)
+    best = np.maximum.reduceat(by_slot, starts)
+    tied = np.flatnonzero(by_slot == best.repeat(sizes))
+    places = scores[:, tied].argmax(axis=0) * slots + tied
+    first = np.minimum.reduceat(places, np.searchsorted(tied, starts))
+    at = np.where(best > 0, first, starts + sizes - 1)
+    middle = (bins.take(at).astype(np.int64) + bins.take(at + 1, mode="clip") - 1) // 2
+    left, left_sums = left.take(at), left_sums.take(at)
     return {
-        "feature": features[at] - features[starts],
-        "last_left": np.where(scores[at] > 0, middle, BINS - 1),
-        "gain": scores[at] / (left[at] + right[at]),
-        "left_draws": left[at],
-        "right_draws": right[at],
-        "left_mean": left_means[at],
-        "right_mean": right_means[at],
+        "feature": at // slots,
+        "last_left": np.where(best > 0, middle, BINS - 1),
+        "gain": best / draws,
+        "left_draws": left.astype(np.int64),
+        "right_draws": (draws - left).astype(np.int64),
+        "left_mean": left_sums / left,
+        "right_mean": (sums - left_sums) / np.maximum(draws - left, 1),
     }
 
 
 def partial_histograms(batches: Batches) -> Batches:
     """A partition's samples, in any order, as rows of ``HISTOGRAM_SCHEMA``; mostly one per node."""
-    held: dict[tuple[int, int], Histograms] = {}
+    held: dict[tuple[int, int], np.ndarray] = {}
     for some in batched(batches, _BATCHES_AT_ONCE):
-        for key, found in _node_histograms(pa.concat_batches(some)):
-            if key in held:
-                found = _summed(*map(np.concatenate, zip(held[key], found, strict=True)))
-            held[key] = found
+        tree, node, bins, draws, est = _arrays(pa.concat_batches(some))
+        order = np.lexsort((node, tree))
+        for own in np.split(order, _node_starts(tree[order], node[order])[1:]):
+            key = tree[own[0]], node[own[0]]
+            table = _tabulated(np.zeros_like(own), bins[own], draws[own], est[own])
+            held[key] = held.get(key, 0) + table
             if len(held) > HELD_NODES:
                 oldest = next(iter(held))
                 yield _histogram_row(*oldest, held.pop(oldest))
-    yield from (_histogram_row(*key, found) for key, found in held.items())
+    yield from (_histogram_row(*key, table) for key, table in held.items())
 
 
 def split_of_node(partials: pa.Table) -> pa.Table:
     """The split of one node, from its partial histograms."""
     keys = {name: partials[name][:1] for name in ("tree", "node")}
-    return pa.table(keys | best_splits(_merged(partials)))
+    return pa.table(keys | best_splits(_slot_per_bin(_merged(partials))))
 
 
 def merged_histogram(partials: pa.Table) -> pa.Table:
@@ -108,7 +119,7 @@ def subtree_splits(max_depth: int, batches: Batches) -> Batches:
         while len(node):
             starts = _node_starts(tree, node)
             owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(node)))
-            splits = best_splits(_histograms(owners, bins, draws, draws * est))
+            splits = _splits_of_samples(owners, bins, draws, est)
             keys = {"tree": tree[starts], "node": node[starts]}
             yield pa.record_batch(keys | splits).filter(splits["gain"] > 0)
 
@@ -118,14 +129,15 @@ def subtree_splits(max_depth: int, batches: Batches) -> Batches:
             means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
             is_mixed = np.bincount(child, est != means[child]) > 0
             may_split = (splits["gain"][owners] > 0) & (node < 2**max_depth)
-            goes_on = np.flatnonzero(is_mixed[child] & may_split)
-            goes_on = goes_on[np.argsort(child[goes_on])]
-            tree, node, bins, draws, est = (v[goes_on] for v in (tree, node, bins, draws, est))
+            on = np.flatnonzero(is_mixed[child] & may_split)
+            # Nodes of like size come together, so that one kind of slot suits them all.
+            on = on[np.argsort((np.bincount(child)[child] * len(means) + child)[on])]
+            tree, node, bins, draws, est = (v.take(on, 0) for v in (tree, node, bins, draws, est))
 
 
 def _arrays(samples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     tree, node, draws, est = (samples[name].to_numpy() for name in ("tree", "node", "draws", "est"))
-    return tree, node, samples["bins"].flatten().to_numpy().reshape(len(node), -1), draws, est
+    return tree, node, bin_matrix(samples["bins"]), draws, est
 
 
 def _node_starts(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -137,51 +149,66 @@ def _whole_nodes(batches: Batches) -> Batches:
     for batch in batches:
         samples, done = pa.concat_batches([*held, batch]), 0
         for start in _node_starts(samples["tree"].to_numpy(), samples["node"].to_numpy()):
-            if start - done >= _SAMPLES_PER_SUBTREE_STEP:
+            if start - done >= _SAMPLES_AT_ONCE:
                 yield samples[done:start]
                 done = start
         held = [samples[done:]]
     yield from held
 
 
-def _histograms(owners: np.ndarray, bins: np.ndarray, *addends: np.ndarray) -> Histograms:
-    """Sum samples by node and cell: in a full table, or by sorting where that would be sparse."""
-    cells = bins + BINS * np.arange(bins.shape[1]) | (owners << _CELL_BITS)[:, None]
-    if (owners[-1] + 1) << _CELL_BITS <= 2 * cells.size:
-        return _summed(cells.ravel(), *(values.repeat(bins.shape[1]) for values in addends))
-    place_bits = len(owners).bit_length()
-    keys = (cells << place_bits | np.arange(len(owners))[:, None]).ravel()
-    keys.sort()
-    places, cells = keys & (1 << place_bits) - 1, keys >> place_bits
-    is_first = np.append(True, cells[1:] != cells[:-1])
-    firsts, others = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-    totals = [values[places[firsts]] for values in addends]
-    for total, values in zip(totals, addends, strict=True):
-        np.add.at(total, others - np.arange(1, len(others) + 1), values[places[others]])
-    return Histograms(cells[firsts], *totals)
-
+def _splits_of_samples(owners: np.ndarray, *samples: np.ndarray) -> dict[str, np.ndarray]:
+    """The splits of nodes numbered from 0, with a slot per bin, or per sample if that is less."""
+    portions = np.cumsum(np.minimum(np.bincount(owners), BINS)) // _SLOTS_AT_ONCE
+    edges = np.searchsorted(owners, np.flatnonzero(np.diff(portions, prepend=-1)))
+    found = []
+    for first, end in pairwise([*edges, len(owners)]):
+        nodes, some = owners[first:end] - owners[first], [values[first:end] for values in samples]
+        if (nodes[-1] + 1) * BINS <= end - first:
+            found.append(best_splits(_slot_per_bin(_tabulated(nodes, *some))))
+        else:
+            found.append(best_splits(_slot_per_sample(nodes, *some)))
+    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
 
-def _summed(cells: np.ndarray, draws: np.ndarray, sums: np.ndarray) -> Histograms:
-    """Histograms from entries that may repeat a cell."""
-    all_draws, all_sums = np.zeros((2, cells.max() + 1), np.int64)
-    np.add.at(all_draws, cells, draws)
-    np.add.at(all_sums, cells, sums)
-    occupied = np.flatnonzero(all_draws > 0)
-    return Histograms(occupied, all_draws[occupied], all_sums[occupied])
 
+def _tabulated(owners, bins, draws, est) -> np.ndarray:
+    """The draws and the sums, each with a row per feature and a column per node and bin."""
+    features, slots = len(PREDICTORS), (owners[-1] + 1) * BINS
+    cells = (bins + slots * np.arange(features) + (owners * BINS)[:, None]).ravel()
+    table = np.zeros((2, features * slots), np.int64)
+    np.add.at(table[0], cells, draws.repeat(features))
+    np.add.at(table[1], cells, (draws * est).repeat(features))
+    return table.reshape(2, features, slots)
 
-def _merged(partials: pa.Table) -> Histograms:
-    return _summed(*(np.concatenate(partials[name].to_numpy()) for name in Histograms._fields))
 
+def _slot_per_bin(table: np.ndarray) -> Histograms:
+    """An empty slot takes the bin of the next occupied one, so that no cut follows it."""
+    own = np.where(table[0].reshape(-1, BINS) > 0, np.arange(BINS, dtype=np.uint8), BINS - 1)
+    bins = np.minimum.accumulate(own[:, ::-1], axis=1)[:, ::-1].copy()
+    return Histograms(np.arange(0, table.shape[2], BINS), bins.reshape(table[0].shape), *table)
 
-def _node_histograms(samples: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], Histograms]]:
-    tree, node, bins, draws, est = _arrays(samples)
-    order = np.lexsort((node, tree))
-    for own in np.split(order, _node_starts(tree[order], node[order])[1:]):
-        found = _histograms(np.zeros_like(own), bins[own], draws[own], draws[own] * est[own])
-        yield (tree[own[0]], node[own[0]]), found
 
-
-def _histogram_row(tree: int, node: int, found: Histograms) -> pa.RecordBatch:
-    row = {"tree": tree, "node": node} | found._asdict()
+def _slot_per_sample(owners, bins, draws, est) -> Histograms:
+    place_bits = len(owners).bit_length()
+    own = owners * BINS << place_bits | np.arange(len(owners))
+    key_type = np.uint32 if own[-1] + (BINS << place_bits) < 2**32 else np.uint64
+    keys = bins.T.astype(key_type, order="C") << place_bits | own.astype(key_type)
+    keys.sort(axis=1)
+    places = (keys & (1 << place_bits) - 1).astype(np.intp)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    in_order = (keys >> place_bits).astype(np.uint8)
+    return Histograms(starts, in_order, draws.take(places), (draws * est).take(places))
+
+
+def _merged(partials: pa.Table) -> np.ndarray:
+    cells, *addends = (np.concatenate(partials[n].to_numpy()) for n in ("cells", "draws", "sums"))
+    table = np.zeros((2, len(PREDICTORS) * BINS), np.int64)
+    for totals, values in zip(table, addends, strict=True):
+        np.add.at(totals, cells, values)
+    return table.reshape(2, -1, BINS)
+
+
+def _histogram_row(tree: int, node: int, table: np.ndarray) -> pa.RecordBatch:
+    cells = np.flatnonzero(table[0])
+    draws, sums = table.reshape(2, -1)[:, cells]
+    row = {"tree": tree, "node": node, "cells": cells, "draws": draws, "sums": sums}
     return pa.record_batch({name: [value] for name, value in row.items()})

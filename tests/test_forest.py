@@ -25,7 +25,8 @@ def test_a_tree_makes_the_best_split_at_every_node(odd_rows, depth):
     forest = fit_forest(rows, ForestSettings(trees=1, max_depth=depth, gathered_draws=60))
     keyed = rows.select(F.xxhash64("zip", "year", F.lit(42)).alias("key"), "*")
     drawn = ordered(forests._bootstrap(keyed.select("*", binned(forest.scales)), 1), "est")
-    x, y, weight = np.stack(drawn["bins"]), drawn["est"].to_numpy(float), drawn["draws"].to_numpy()
+    x = np.array([list(bins) for bins in drawn["bins"]])
+    y, weight = drawn["est"].to_numpy(float), drawn["draws"].to_numpy()
     fitted = forest.predict(rows).toPandas().set_index("est_true")["est_pred"][drawn["est"]]
 
     assert 0.5 < len(drawn) / rows.count() < 0.75
