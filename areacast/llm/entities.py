@@ -13,6 +13,29 @@ _LABEL = r"[\p{L}\p{N}-]{1,63}"
 _SECRET_NAME = r"(?i:api[_-]?key|password|passwd|secret|token)[\"']? {0,3}[=:] {0,3}[\"']?"
 _SECRET_BRAND = r"AKIA|gh[opsu]_|sk-|xox[abp]-"
 _SECRET_SYMBOL = r"[A-Za-z0-9_+/=-]"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}"
+
+# The lengths of European bank account numbers (IBAN), and the countries that use each.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+_IBANS = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # What each kind of identifier looks like. Where several match, the first one listed wins.
 IDENTIFIERS = {
@@ -21,6 +44,14 @@ IDENTIFIERS = {
         rf"{_SECRET_NAME}(?:(?<=[\"'])|(?={_SECRET_SYMBOL}{{0,64}}\d)){_SECRET_SYMBOL}{{8,}}+"
         rf"|(?:{_SECRET_BRAND})[A-Za-z0-9_-]{{16,}}+"
     ),
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBANS})",
+    "ipv6_address": (
+        rf"[23Ff]\p{{XDigit}}{{3}}(?:(?::{_HEX_GROUP}){{7}}"
+        rf"|(?=[:\p{{XDigit}}]{{0,34}}\d)(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})"
+    ),
+    "mac_address": (
+        rf"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?=-[\d-]{{0,13}}[A-Fa-f])(?:-{_HEX_PAIR}){{5}})"
+    ),
     "card": (
         rf"{_NO_FRACTION}(?:[2-6]\d{{3}}(?:[ -]?\d{{4}}){{3}}|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}})"
     ),
@@ -30,7 +61,14 @@ IDENTIFIERS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}"
     ),
 }
-NUMBER_KINDS = ("card", "national_id", "phone")
+_NUMBER_KINDS = ("card", "national_id", "ip_address", "phone")
+
+# The kinds whose spellings may differ in their separators, and in their case.
+SEPARATED_KINDS = ("iban", "mac_address", "card", "national_id", "phone")
+CASELESS_KINDS = ("email", "ipv6_address", "mac_address")
+
+# In capitals, a shorter name can't be told from an abbreviation.
+_SHORTEST_CAPITALISED = 4
 
 # The beginnings that identify nobody and stay: a secret's label, and a country's calling code.
 _KEPT_PREFIXES = {
@@ -78,10 +116,12 @@ def names_in(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """Matches identifiers, and these names wherever they stand, even alone."""
-    numbers = "|".join(IDENTIFIERS[kind] for kind in IDENTIFIERS if kind not in ("email", "secret"))
-    identifiers = rf"{IDENTIFIERS['email']}|{IDENTIFIERS['secret']}|(?=[\d+(])(?:{numbers})"
-    longest_first = F.sort_array(F.array_distinct(names), asc=False)
+    """Matches identifiers, and these names wherever they stand, even alone or in capitals."""
+    numbers = "|".join(IDENTIFIERS[kind] for kind in _NUMBER_KINDS)
+    others = "|".join(IDENTIFIERS[kind] for kind in IDENTIFIERS if kind not in _NUMBER_KINDS)
+    identifiers = rf"{others}|(?=[\d+(])(?:{numbers})"
+    long_names = F.filter(names, lambda name: F.length(name) >= _SHORTEST_CAPITALISED)
+    longest_first = F.sort_array(F.array_union(names, F.transform(long_names, F.upper)), asc=False)
     choices = F.concat_ws("|", F.lit(identifiers), longest_first)
     return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
 
@@ -89,10 +129,11 @@ def mention_pattern(names: Column) -> Column:
 def identifier_kind(mention: Column) -> Column:
     """The key of ``IDENTIFIERS`` that a mention matched.
 
-    It is null for a name, and for a serial number that looks like a card but fails its check.
+    It is null for a name, and for what looks like a card or an account but fails its check.
     """
     tests = {kind: mention.rlike(f"^(?:{pattern})$") for kind, pattern in IDENTIFIERS.items()}
     tests["card"] &= luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0
+    tests["iban"] &= iban_remainder(F.replace(mention, F.lit(" "))) == 1
     return F.coalesce(*(F.when(test, kind) for kind, test in tests.items()))
 
 
@@ -107,6 +148,16 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda so_far, more: so_far + more)
 
 
+def iban_remainder(account: Column) -> Column:
+    """The checksum of an IBAN without spaces, which is 1 for a valid one. A to Z are 10 to 35."""
+
+    def append(so_far: Column, symbol: Column) -> Column:
+        return F.concat(so_far.cast("string"), F.conv(symbol, 36, 10)).try_cast("int") % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(rotated, ""), F.lit(0), append)
+
+
 def kept_prefix(mention: Column, kind: Column) -> Column:
     found = (
         F.when(kind == name, F.regexp_extract(mention, pattern, 0))
@@ -116,9 +167,7 @@ def kept_prefix(mention: Column, kind: Column) -> Column:
 
 
 def canonical(body: Column, kind: Column) -> Column:
-    """What all spellings of an entity share: a number's digits, or an address in lower case."""
-    return (
-        F.when(kind.isin(*NUMBER_KINDS), F.regexp_replace(body, r"\D", ""))
-        .when(kind == "email", F.lower(body))
-        .otherwise(body)
-    )
+    """What all spellings of an identifier share."""
+    bare = F.regexp_replace(body, r"\P{Alnum}", "")
+    symbols = F.when(kind.isin(*SEPARATED_KINDS), bare).otherwise(body)
+    return F.when(kind.isin(*CASELESS_KINDS), F.lower(symbols)).otherwise(symbols)

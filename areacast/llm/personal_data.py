@@ -27,11 +27,13 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add or replace the column ``count_as`` with the number of mentions.
 
-    It finds e-mail and IPv4 addresses, phone, card and social security numbers, credentials, and
-    people's names. The same corpus and ``secret`` always give the same result. A text without
-    personal data, null and empty ones included, stays as it is. Texts of any length are read
-    whole. Rows with null or repeated ids are treated like all others, and other columns are
-    carried along. No rows give no rows.
+    It finds e-mail, IP and MAC addresses, phone, card, bank account and social security numbers,
+    credentials, and people's names. An IPv6 address written with and without its zeros counts as
+    two. The same corpus and ``secret`` always give the same result.
+
+    A text without personal data, null and empty ones included, stays as it is. Texts of any length
+    are read whole. Rows with null or repeated ids are treated like all others, and other columns
+    are carried along. No rows give no rows.
 
     The working tables in the shared folder hold the real values; protect them like the corpus.
     """
@@ -42,7 +44,7 @@ def replace_personal_data(
     assigned = mentions.join(never_broadcast(surrogates), _ENTITY, "left")
     spelled = spelled_like(F.col("surrogate"), F.col("body"), F.col("kind"))
     replacement = F.concat("prefix", F.coalesce(spelled, "body")).alias("replacement")
-    name = F.when(F.col("gender").isNotNull(), F.col("value"))
+    name = F.when(F.col("gender").isNotNull(), F.col("body"))
     edits = assigned.groupBy(ROW_KEY).agg(
         F.sort_array(F.collect_set(F.struct("place", replacement))).alias("edits"),
         F.collect_set(name).alias("names"),
@@ -68,14 +70,14 @@ def _mentions(texts: DataFrame) -> DataFrame:
     found = named.select(*ROW_KEY, "names", F.posexplode(matches).alias("place", "mention"))
 
     mention, kind = F.col("mention"), F.col("kind")
-    as_name = F.get(F.filter("names", lambda known: known["name"] == mention), 0)
+    as_name = F.get(F.filter("names", lambda known: F.upper(known["name"]) == F.upper(mention)), 0)
     in_document = F.when(F.col("gender").isNotNull(), F.concat_ws(":", *ROW_KEY))
     return (
         found.withColumn("gender", as_name.gender)
         .withColumn("kind", F.coalesce(as_name.kind, entities.identifier_kind(mention)))
         .withColumn("prefix", entities.kept_prefix(mention, kind))
         .withColumn("body", F.substr(mention, F.length("prefix") + 1))
-        .withColumn("value", entities.canonical(F.col("body"), kind))
+        .withColumn("value", F.coalesce(as_name["name"], entities.canonical(F.col("body"), kind)))
         .withColumn("scope", F.coalesce(in_document, kind))
         .drop("names", "mention")
     )

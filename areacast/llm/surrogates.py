@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areacast.llm.entities import NUMBER_KINDS, luhn_sum
+from areacast.llm.entities import CASELESS_KINDS, SEPARATED_KINDS, iban_remainder, luhn_sum
 from areacast.llm.names import SCRIPTS
 
 # After this many failed attempts a format counts as full, and surrogates grow by a symbol or name.
@@ -27,6 +27,7 @@ def surrogate(secret: str, kind: Column, value: Column, gender: Column, attempt:
         return (
             F.when(kind == "email", _email(seed, F.concat(F.repeat(F.lit("a"), growth), value)))
             .when(kind == "card", _card(seed, grown))
+            .when(kind == "iban", _iban(seed, grown))
             .when(kind == "ip_address", _ip_address(seed, value, growth))
             .when(kind.isin("given_name", "surname"), _name(seed, kind, value, gender, growth))
             .otherwise(_scrambled(seed, grown))
@@ -38,11 +39,9 @@ def surrogate(secret: str, kind: Column, value: Column, gender: Column, attempt:
 
 def spelled_like(stand_in: Column, body: Column, kind: Column) -> Column:
     """A canonical surrogate with the separators or the capitals of the mention it replaces."""
-    return (
-        F.when(kind.isin(*NUMBER_KINDS), interleaved(F.split(body, r"\d"), F.split(stand_in, "")))
-        .when((kind == "email") & (body == F.upper(body)), F.upper(stand_in))
-        .otherwise(stand_in)
-    )
+    cased = F.when(body == F.upper(body), F.upper(stand_in)).otherwise(stand_in)
+    separated = interleaved(F.split(body, r"\p{Alnum}"), F.split(cased, ""))
+    return F.when(kind.isin(*SEPARATED_KINDS), separated).otherwise(cased)
 
 
 def interleaved(gaps: Column, fillings: Column) -> Column:
@@ -59,6 +58,19 @@ def _one_of(seed: Column, place: Column, choices: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(choices)), " ")[_draw(seed, place, len(choices))]
 
 
+def _redrawn(seed: Column, value: Column, alphabets: dict[str, str]) -> Column:
+    """Each symbol drawn anew from the alphabet of the first pattern that it matches, if any."""
+
+    def redraw(symbol: Column, place: Column) -> Column:
+        drawn = (
+            F.when(symbol.rlike(pattern), _one_of(seed, place, alphabet))
+            for pattern, alphabet in alphabets.items()
+        )
+        return F.coalesce(*drawn, symbol)
+
+    return F.array_join(F.transform(F.split(value, ""), redraw), "")
+
+
 def _scrambled(seed: Column, value: Column) -> Column:
     """Digits for digits, and letters for letters of the same script and case."""
     alphabets = {r"\p{N}": string.digits}
@@ -69,17 +81,9 @@ def _scrambled(seed: Column, value: Column) -> Column:
     alphabets |= {r"\p{Lu}": latin.upper(), r"\p{Ll}": latin, r"\p{L}": _IDEOGRAPHS}
     hexadecimal = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 
-    def redrawn(by_pattern: dict[str, str]) -> Column:
-        def redraw(symbol: Column, place: Column) -> Column:
-            drawn = (
-                F.when(symbol.rlike(pattern), _one_of(seed, place, alphabet))
-                for pattern, alphabet in by_pattern.items()
-            )
-            return F.coalesce(*drawn, symbol)
-
-        return F.array_join(F.transform(F.split(value, ""), redraw), "")
-
-    return F.when(value.rlike(r"^\p{XDigit}+$"), redrawn(hexadecimal)).otherwise(redrawn(alphabets))
+    is_hexadecimal = value.rlike(r"^[\p{XDigit}:]+$")
+    as_hexadecimal = _redrawn(seed, value, hexadecimal)
+    return F.when(is_hexadecimal, as_hexadecimal).otherwise(_redrawn(seed, value, alphabets))
 
 
 def _email(seed: Column, address: Column) -> Column:
@@ -90,12 +94,21 @@ def _email(seed: Column, address: Column) -> Column:
 
 def _card(seed: Column, digits: Column) -> Column:
     """A number of the same network that passes the Luhn check."""
-    account = _scrambled(seed, F.substring(digits, 2, F.length(digits) - 2))
+    account = _redrawn(seed, F.substring(digits, 2, F.length(digits) - 2), {r"\d": string.digits})
     payload = F.concat(F.substring(digits, 1, 1), account)
     check_digit = F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
     return F.concat(payload, check_digit.cast("string"))
 
 
+def _iban(seed: Column, number: Column) -> Column:
+    """An account of the same country with valid check digits."""
+    alphabets = {r"\d": string.digits, "[A-Z]": string.ascii_uppercase}
+    country = F.substring(number, 1, 2)
+    account = _redrawn(seed, F.substr(number, F.lit(5)), alphabets)
+    check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _ip_address(seed: Column, address: Column, growth: Column) -> Column:
     """Octets keep their widths until that format is full. A fifth comes only after all others."""
 

@@ -22,6 +22,10 @@ def is_card(digits):
     return digits[0] in "23456" and sum(map(int, doubled)) % 10 == 0
 
 
+def is_iban(account):
+    return int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
+
+
 # A text, and the pattern that it must fit afterwards.
 FORMATS = {
     "mail jo.doe7@mail.example.org.": r"mail [a-z]{2}\.[a-z]{3}\d@[a-z]{4}\.[a-z]{7}\.org\.",
@@ -43,11 +47,22 @@ FORMATS = {
     "To Mr Quill Mrs Oak": rf"To Mr {any_of(LATIN.male_surnames)} Mrs (?!Oak)\w+",
     "Ольга Белова": f"{any_of(CYRILLIC.female_names)} {any_of(CYRILLIC.female_surnames)}",
     "Νίκος Ζερβός": f"{any_of(GREEK.male_names)} {any_of(GREEK.male_surnames)}",
+    "MARY QUILL WINS. Mary Quill won.": r"(?!MARY)([A-Z]+) (?!QUILL)([A-Z]+) WINS\. (?i:\1 \2) .*",
+    "Mr DeLuca, or Mr Deluca, at 192.0.2.9": r"Mr (\w+), or Mr \1, at \d{3}(\.\d){3}",
+    "Mr Li sells LI batteries": rf"Mr {any_of(LATIN.male_surnames)} sells LI batteries",
+    "GB82 WEST 1234 5698 7654 32 EUR": r"GB\d\d (?!WEST)[A-Z]{4}( \d{4}){3} \d\d EUR",
+    "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}",
+    "2001:db8::8a2e:7334 or 2001:DB8::8A2E:7334.": r"(\d{4}:[a-f]{2}\d::\w{4}:\d{4}) or (?i:\1)\.",
+    "[2001:db8:0:1:1:1:1:1]:443": r"\[\d{4}:[a-f]{2}\d(:\d){6}\]:443",
+    "00:00:5e:00:53:af": r"\d\d:\d\d:\d[a-f]:\d\d:\d\d:[a-f]{2}",
+    "00-00-5E-00-53-AF": r"\d\d-\d\d-\d[A-F]-\d\d-\d\d-[A-F]{2}",
 }
 CLEAN = [
     "Licensed under CC BY-NC 4.0, version 1.2.3.4.5 of 2021-03-04, for 1,234,567.89 euros.",
     "The secret: patience. Pi is 3.4159265358979323 in New York, said Mary. Then 999.1.1.1 came.",
     "Order 4000123456789010 has the length of a card number, but not its check digit.",
+    "Part GB83 WEST 1234 5698 7654 32 has the length of an account, but not its check digits.",
+    "At 12:30:45 on 21-03-04-10-15-30, Face::add called std::fill with x[2000::step].",
     *ODD_TEXTS,
 ]
 
@@ -81,6 +96,13 @@ def test_all_spellings_of_an_entity_share_a_surrogate_across_documents(results):
     assert is_card(card[5:])
 
 
+def test_accounts_stay_valid_and_they_and_devices_ignore_separators(results):
+    account = results["GB82WEST12345698765432"]
+    assert is_iban(account)
+    assert results["GB82 WEST 1234 5698 7654 32 EUR"].replace(" ", "") == f"{account}EUR"
+    assert results["00-00-5E-00-53-AF"] == results["00:00:5e:00:53:af"].upper().replace(":", "-")
+
+
 def test_the_secret_decides_and_the_layout_does_not(spark, results, in_pieces):
     texts = list(FORMATS)[:12]
     assert replaced(spark, texts[::-1])[::-1] == [results[text] for text in texts]
