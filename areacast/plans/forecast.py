@@ -1,5 +1,6 @@
 """The forecast stage: publish the saved one-year models' area forecasts, and the outlook."""
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from areacast.columns import AREA_YEAR
 from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
 from areacast.forecasts.outlook import panel_outlook, region_outlook
 from areacast.forecasts.reports import final_year_map
+from areacast.models import neural
 from areacast.models.design import complete_rows
 from areacast.models.evaluation import predictions
 from areacast.models.saving import load_model
 from areacast.operators.rows import union_all
 from areacast.panel.master import panel_table
 from areacast.plans.models import SAVED_MODELS
-from areacast.preparation.scenarios import LAST_YEAR, holdouts
+from areacast.preparation.scenarios import LAST_YEAR, Scenario, holdouts
 from areacast.runtime import concurrently
 from areacast.sources.workspace import Workspace
 
@@ -58,6 +60,20 @@ def run_forecast(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
     return forecasts
 
 
+def train_outlook_networks(
+    workspace: Workspace, settings: OutlookSettings, last_year: int = LAST_YEAR
+) -> None:
+    """Train and save, ahead of time, the networks that ``run_outlook`` would find missing."""
+    master = workspace.read(panel_table("master"))
+    recipes = [neural.FEEDBACK, neural.FEEDBACK_RATES] if settings.by_region else [neural.FEEDBACK]
+
+    def train(job: tuple[neural.Recipe, Scenario]) -> None:
+        recipe, scenario = job
+        neural.trained(workspace, recipe, master, scenario)
+
+    concurrently(workspace.spark, train, product(recipes, holdouts(last_year)))
+
+
 def run_outlook(
     loader: Loader, workspace: Workspace, settings: OutlookSettings, last_year: int = LAST_YEAR
 ) -> DataFrame:

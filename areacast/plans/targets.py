@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Iterable
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from areacast.panel.master import panel_table
 from areacast.plans import data, features, forecast, models, next_year
 from areacast.plans.forecast import OutlookSettings
 from areacast.preparation.scenarios import LAST_YEAR
+from areacast.runtime import concurrently
 from areacast.sources import download_files, totals_files
 from areacast.sources.tables import REPORT_TABLES
 from areacast.sources.workspace import Workspace
@@ -67,13 +70,17 @@ def run_targets(
     targets = set(targets)
     if unknown := targets.difference(TARGETS):
         raise ValueError(f"Unknown target {sorted(unknown)}. Choose from {', '.join(TARGETS)}.")
+    stages = [stage for stage in STAGES if targets & {stage, "all"}]
+    fits = [partial(models.run_models, workspace, last_year)]
+    if "forecast" in stages:
+        # A network's many short jobs leave most of a cluster idle, so they run beside the models.
+        fits.append(partial(forecast.train_outlook_networks, workspace, outlook, last_year))
     runs = {
         "data": lambda: data.run_data(loader, workspace),
         "features": lambda: features.run_features(workspace),
-        "models": lambda: models.run_models(workspace, last_year),
+        "models": lambda: concurrently(workspace.spark, call, fits),
         "forecast": lambda: forecast.run_forecast(workspace, last_year),
     }
-    stages = [stage for stage in STAGES if targets & {stage, "all"}]
     for stage in stages:
         if resume and workspace.has(_receipt(stage)):
             logger.info("Stage '%s' is already finished.", stage)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from areacast import cli
 from areacast.cleaning.datasets import Loader
-from areacast.models import saving
+from areacast.models import neural, saving
 from areacast.panel.master import panel_table
 from areacast.plans import data, forecast, models, next_year, queries, targets
 from areacast.plans.forecast import OutlookSettings
@@ -57,6 +57,12 @@ def test_every_output_is_stored_once(finished):
         assert set(finished.read(table).toPandas()["year"]) == set(range(2012, 2031))
 
 
+@pytest.mark.parametrize("name", [neural.FEEDBACK.name, neural.FEEDBACK_RATES.name])
+def test_the_outlook_reuses_the_networks_trained_beside_the_models(finished, name):
+    for table in (saving.model_table(name, scenario) for scenario in SCENARIOS):
+        assert finished.has(table) and finished.superseded(table) == []
+
+
 def test_fresh_runs_give_the_same_counts_and_totals(spark, tiny_dir, finished):
     counts, totals = targets.count_outputs(finished), finished.read(models.YEARLY_TOTALS)
     assert_same_rows(queries.run_all_targets(spark, tiny_dir), counts.collect())
