@@ -11,10 +11,13 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
 ROW_KEY = ["row_id", "row_hash"]
 
+_POSITIONS_PER_BLOCK = 1 << 18
+
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches of texts are held outside the heap, several times over.
@@ -80,3 +83,18 @@ def ranked(rows: DataFrame, group: Column, *order: Column) -> DataFrame:
     keyed = rows.select(whole_row(), group.alias("group"), F.struct(*order).alias("sort_key"))
     placed = with_position(checkpoint(keyed), ["group"], ["sort_key"])
     return placed.select("row", "group", "position")
+
+
+def with_runs(placed: DataFrame, key: str) -> DataFrame:
+    """Add the ``first`` position and the ``length`` of each row's run of an equal ``key``.
+
+    Rows have a gapless ``position`` in key order. Null is a key like any other. Runs are joined by
+    blocks of positions, so a run of any length is spread over tasks.
+    """
+    block = f"DIV {_POSITIONS_PER_BLOCK}"
+    # Joins match structs even where their fields are null.
+    keyed = placed.selectExpr("*", f"struct({key}) AS run", f"position {block} AS block")
+    runs = keyed.groupBy("run").agg(F.min("position").alias("first"), F.count("*").alias("length"))
+    blocks = f"explode(sequence(first {block}, (first + length - 1) {block})) AS block"
+    joined = keyed.join(never_broadcast(runs.selectExpr("*", blocks)), ["run", "block"])
+    return joined.drop("run", "block")
