@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from areacast.llm.chat import rotate_perspectives
 from areacast.llm.decontamination import with_leaks
+from areacast.llm.mixing import cyclic_weights, mix_sources, word_count
 from areacast.llm.near_duplicates import near_duplicate_groups
 from areacast.llm.packing import pack
 from areacast.llm.personal_data import replace_personal_data
@@ -27,6 +28,11 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+SOURCE_WEIGHTS = (5, 2, 1)
+# In multiples of the corpus: two mixes for trial runs, and the full one that holds both.
+MIX_BUDGETS = (0.15, 0.5, 1.5)
+MAX_PASSES = 2
+
 # Whoever knows the secret can test guesses of the real values, so set your own for real data.
 SECRET_SETTING = "spark.areacast.surrogate.secret"
 EXAMPLE_SECRET = "example secret, for trial runs only"
@@ -107,6 +113,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(digests, SHARDS).withColumn("grown_shard", grown)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words the weighted mix takes, and each smaller mix inside it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count().alias("size")))
+    mixed = mix_sources(sized, cyclic_weights(sized, SOURCE_WEIGHTS), MIX_BUDGETS, MAX_PASSES)
+    return mixed.selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "element_at(targets, -1) AS target",
+        "element_at(copies, -1) * size AS taken",
+        "source",
+        "transform(copies, times -> times * size) AS taken_by_budget",
+    )
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack the documents. A checksum stands for each piece's ids."""
     tokenizer = _tokenizer_path(tokenizer_dir, TRAINING_TOKENIZER)
