@@ -1,5 +1,6 @@
 """Region configurations: which areas and years the jobs cover, and who belongs where."""
 
+import threading
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
+from areacast.operators.bloom import BloomFilter
 from areacast.sources.tables import RAW_SCHEMAS, read_table
 
 # At most this many listings of an area and year are broadcast, about 70 MB as a hash table.
@@ -27,6 +29,7 @@ class Regions:
     def __init__(self, configs: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS):
         self.configs = configs
         self.broadcast_pairs = broadcast_pairs
+        self._building_filter = threading.Lock()
 
     @classmethod
     def from_table(cls, spark: SparkSession, data_dir: str) -> "Regions":
@@ -91,11 +94,13 @@ class Regions:
     def keep_early(self, rows: DataFrame) -> DataFrame:
         """The rows less those that can be found unlisted without a shuffle.
 
-        Spark moves both steps below aggregates by area and year, and the years into the scan.
+        The years go into the scan. Listings that are too many to broadcast are stood in for by a
+        Bloom filter of their areas, and ``keep_late`` drops the few rows that it lets through.
         """
         in_years = rows.where(F.col("year").between(self._extent.first, self._extent.last))
         if not self.are_few:
-            return in_years
+            with self._building_filter:
+                return self._listed_areas.keep(in_years)
         listed = F.broadcast(_with_years(_areas(self.configs)).select(*AREA_YEAR))
         return in_years.join(listed, AREA_YEAR, "left_semi").select(rows.columns)
 
@@ -123,10 +128,15 @@ class Regions:
     def _extent(self) -> Row:
         return self.configs.selectExpr(
             "sum(bigint(size(zip_codes)) * greatest(size(years), 1)) AS pairs",
+            "sum(size(zip_codes)) AS areas",
             "min(array_min(years)) AS first",
             "max(array_max(years)) AS last",
         ).first()
 
+    @cached_property
+    def _listed_areas(self) -> BloomFilter:
+        return BloomFilter.of(_areas(self.configs).select("zip"), self._extent.areas or 0)
+
     def _attach(self, rows: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
         """Join rows, of which a key has few, with members, of which a key may have any share."""
         if self.are_few:

@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from areacast.sources.tables import RAW_SCHEMAS
 
@@ -41,6 +43,27 @@ def ordered(result: DataFrame, *key: str) -> pd.DataFrame:
     return result.toPandas().sort_values(list(key), ignore_index=True)
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffled(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    """What all the jobs of ``work`` write to shuffles, by the application's own counters."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker = context.statusTracker()
+    context.setJobGroup(group, "measured")
+    work()
+    context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages = map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+    written = ((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages)
+    return Shuffled(*map(sum, zip(*written, strict=True)))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return int(value.timestamp())
