@@ -1,104 +1,109 @@
 """A random forest grown level by level from histograms, and kept as a table of splits.
 
 Spark ML's forest gathers every node in the application, which rules out deep trees on many rows.
-Here the rows are binned once and drawn once per tree. For each level, tasks sum up histograms of
-the rows where they lie, Spark merges those by node, and a join moves each row to its child.
+Here each row is binned and stored once for all trees, and stays where it is. For each level, tasks
+sum up their rows by node, and Spark merges those sums; see ``levels``.
 
-For a node of few rows, the tasks' histograms would be larger than the rows. So those rows are
-brought together instead, once, and the same rule splits them from there on. That changes the plan
-but no tree: the splits are the same for any ``gathered_draws``, partitioning and batch size.
+A node of few rows is brought together instead, once, and the same rule splits it from there on. So
+what is shuffled follows the number of nodes. That changes the plan but no tree: the splits are the
+same for any ``gathered_draws``, partitioning and batch size.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from itertools import accumulate, product
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, TARGET
-from areacast.models import splits
+from areacast.models import levels
 from areacast.models.binning import Scale, bin_matrix, binned, fit_scales
+from areacast.models.design import INDICATOR_PREFIX
+from areacast.models.splits import SPLIT_SCHEMA
+from areacast.models.trees import AREA, NO_AREA, ForestSettings, by_tree, mean_votes
 from areacast.operators.rows import small_table, union_all
 from areacast.operators.summaries import FAN_IN, Batches, ship_package
 from areacast.runtime import checkpoint
 
-# At most this many splits are broadcast, about 50 MB. More are joined by a shuffle.
+# At most this many splits are broadcast at once, about 60 MB.
 BROADCAST_SPLITS = 1_000_000
 
-# Once a task's samples scatter over more splits, it can't hold the children's histograms. The next
-# join is then a shuffle, which clusters them by node for the levels below.
-SPLITS_PER_CLUSTER = splits.HELD_NODES // 2
+DEFAULT_FOREST = ForestSettings()
 
 _NODE = ["tree", "node"]
+_IN_ORDER = [(name, "ascending") for name in _NODE]
 _LABELS = [*AREA_YEAR, "est_true"]
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
-_GOES_RIGHT = "substring(bins, int(feature) + 1, 1) > unhex(hex(last_left))"
+_GOES_RIGHT = f"""if(feature = {AREA}, area = last_left,
+    substring(bins, int(feature) + 1, 1) > unhex(hex(last_left)))"""
+_ROWS_PER_TASK = 2_000_000
 _SAMPLES_PER_TASK = 500_000
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Every split may use every feature. A node of up to ``gathered_draws`` ends in one task."""
-
-    trees: int = 50
-    max_depth: int = 10
-    seed: int = 42
-    gathered_draws: int = 16_384
-
-    def __post_init__(self):
-        if not 1 <= self.max_depth <= 62:
-            raise ValueError("Nodes are numbered in 64 bits, which allows depths from 1 to 62.")
-
-
-DEFAULT_FOREST = ForestSettings()
-
-
 @dataclass(frozen=True)
 class Forest:
-    """The features' bins, and a row of ``splits.SPLIT_SCHEMA`` for each split."""
+    """The features' bins, a row of ``SPLIT_SCHEMA`` per split, and the areas with an indicator."""
 
     settings: ForestSettings
     scales: list[Scale]
     splits: DataFrame
+    areas: DataFrame | None = None
+
+    def predict(self, rows: DataFrame, anonymous: bool = False) -> DataFrame:
+        """``zip``, ``year``, ``est_true`` and the trees' mean, ``est_pred``, for model rows.
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """``zip``, ``year``, ``est_true`` and the trees' mean, ``est_pred``, for model rows."""
-        return self.predict_as(rows, [self.settings]).selectExpr(*_LABELS, "means[0] AS est_pred")
+        ``anonymous`` sets all area indicators to 0, as they are for an area without train rows.
+        """
+        predicted = self.predict_as(rows, [self.settings], anonymous)
+        return predicted.selectExpr(*_LABELS, "means[0] AS est_pred")
 
-    def predict_as(self, rows: DataFrame, smaller: Sequence[ForestSettings]) -> DataFrame:
+    def predict_as(
+        self, rows: DataFrame, smaller: Sequence[ForestSettings], anonymous: bool = False
+    ) -> DataFrame:
         """In ``means``, what the forest predicts with only the trees and depth of each setting."""
-        inputs = rows.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), binned(self.scales))
+        area = F.expr(f"bigint({NO_AREA if anonymous else 'zip'}) AS area")
+        inputs = rows.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), area, binned(self.scales))
         follow = _follow_broadcast if self.splits.count() <= BROADCAST_SPLITS else _follow_by_joins
         return follow(inputs, self.splits.drop("gain", "left_draws", "right_draws"), smaller)
 
     def importances(self) -> DataFrame:
-        """Each predictor's share of a tree's gain: mean and spread over trees, largest first."""
-        names = [scale.feature for scale in self.scales]
-        cells = product(range(self.settings.trees), range(len(names)), [0.0])
-        zeros = small_table(self.splits.sparkSession, cells, "tree long, feature long, gain double")
-        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree")))
+        """Each feature's share of a tree's gain: mean and spread over trees, largest first."""
+        names, made = [scale.feature for scale in self.scales], self.splits.where("gain > 0")
+        totals = dict(made.groupBy("tree").sum("gain").collect())
+        of_tree = F.lit([totals.get(tree, 0.0) for tree in range(self.settings.trees)])
+        indicator = F.when(F.col("feature") == AREA, _indicator_name("last_left"))
+        feature = F.coalesce(indicator, F.get(F.lit(names), F.col("feature").cast("int")))
+        shares = made.groupBy("tree", feature.alias("feature")).agg(
+            (F.sum("gain") / of_tree[F.col("tree").cast("int")]).alias("share")
+        )
+        features = [small_table(made.sparkSession, zip(names), "feature string")]
+        if self.areas is not None:
+            features.append(self.areas.select(_indicator_name("zip").alias("feature")))
+        # The trees that don't use a feature count with a share of 0.
+        used = f"(count(share) / {max(len(totals), 1)})"
+        variance = f"{used} * (var_pop(share) + (1 - {used}) * pow(avg(share), 2))"
         return (
-            zeros.union(self.splits.select(zeros.columns))
-            .groupBy("tree", F.lit(names)[F.col("feature").cast("int")].alias("feature"))
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", share)
+            union_all([shares, *features])
             .groupBy("feature")
-            .agg(F.avg("share").alias("importance"), F.stddev_pop("share").alias("spread"))
+            .agg(F.expr(f"{used} * avg(share) AS importance"), F.expr(f"sqrt({variance}) spread"))
             .fillna(0.0)
             .orderBy(F.desc("importance"), "feature")
         )
 
     def to_saved(self) -> tuple[DataFrame, dict]:
-        return self.splits, {"settings": asdict(self.settings), "scales": self.scales}
+        table = self.splits if self.areas is None else union_all([self.splits, self.areas])
+        return table, {"settings": asdict(self.settings), "scales": self.scales}
 
     @classmethod
     def from_saved(cls, table: DataFrame, attributes: dict) -> "Forest":
         scales = [Scale(*scale) for scale in attributes["scales"]]
-        return cls(ForestSettings(**attributes["settings"]), scales, table)
+        forest = cls(ForestSettings(**attributes["settings"]), scales, table)
+        if not forest.settings.area_indicators:
+            return forest
+        areas = table.where("zip IS NOT NULL").select("zip")
+        return replace(forest, splits=table.where("zip IS NULL").drop("zip"), areas=areas)
 
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
@@ -107,116 +112,115 @@ def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Fo
     if not scales:
         return None
     ship_package(rows.sparkSession)
-    key = F.xxhash64(*AREA_YEAR, F.lit(settings.seed)).alias("key")
-    inputs = checkpoint(rows.select(key, F.col(TARGET).alias("est"), binned(scales)))
-    samples, partitions = _bootstrap(inputs, settings.trees), inputs.rdd.getNumPartitions()
+    inputs = rows.select("zip", bootstrap_seed(settings), TARGET, binned(scales))
+    if settings.area_indicators:
+        inputs = inputs.repartition("zip").sortWithinPartitions("zip")
+    inputs = checkpoint(inputs)
+    splits = union_all(_grow(_Rows(inputs, settings))).where("gain > 0 OR node = 1")
+    areas = inputs.select("zip").distinct() if settings.area_indicators else None
+    return Forest(settings, scales, checkpoint(splits), areas)
+
+
+def bootstrap_seed(settings: ForestSettings) -> Column:
+    """A row's ``seed``, from which its draws in all trees follow."""
+    return F.xxhash64(F.xxhash64(*AREA_YEAR, F.lit(settings.seed))).alias("seed")
 
-    levels, total_draws, clusters = [], 0, 1
+
+@dataclass(frozen=True)
+class _Rows:
+    """The stored train rows, and the splits ``made`` since, which tasks apply as they read them."""
+
+    stored: DataFrame
+    settings: ForestSettings
+    made: pa.Table = field(default_factory=lambda: pa.table({"tree": [], "node": []}))
+
+    def map(self, task: Callable[..., Batches], schema: str) -> DataFrame:
+        settings, made = self.settings, self.stored.sparkSession.sparkContext.broadcast(self.made)
+        return self.stored.mapInArrow(lambda batches: task(settings, made.value, batches), schema)
+
+    def after(self, splits: DataFrame, count: int) -> "_Rows":
+        """One level on. Before the splits outgrow a broadcast, rows are stored with their nodes."""
+        rows, portions = self, math.ceil(count / BROADCAST_SPLITS)
+        splits = splits.drop("gain", "left_mean", "right_mean", "cells")
+        for portion in range(portions):
+            more = splits.where(f"pmod(hash(tree, node), {portions}) = {portion}").toArrow()
+            if len(rows.made) + len(more) > BROADCAST_SPLITS:
+                placed = checkpoint(rows.map(levels.placed_rows, levels.PLACED_SCHEMA))
+                rows = _Rows(placed, self.settings)
+            made = pa.concat_tables([rows.made, more]) if len(rows.made) else more
+            rows = replace(rows, made=made.sort_by(_IN_ORDER))
+        return rows
+
+
+def _grow(rows: _Rows) -> list[DataFrame]:
+    """The splits of each level of large nodes, and those in and below the small nodes."""
+    settings, cores = rows.settings, rows.stored.sparkSession.sparkContext.defaultParallelism
+    has_large_child = f"greatest(left_draws, right_draws) > {settings.gathered_draws}"
+    small = (f"if({n} > {settings.gathered_draws}, 0, {n})" for n in ("left_draws", "right_draws"))
+    sizes = "sum(left_draws + right_draws)", f"sum({' + '.join(small)})", f"any({has_large_child})"
+
+    found, parents, small_draws = [], [], 0
     for depth in range(1, settings.max_depth + 1):
-        levels.append(checkpoint(_split_level(samples.where("is_large"), partitions)))
-        made = levels[-1].where("gain > 0")
-        count, draws, largest = made.selectExpr(
-            "count(*)", "sum(left_draws + right_draws)", "max(greatest(left_draws, right_draws))"
-        ).first()
+        level = checkpoint(_split_level(rows, depth, parents))
+        found.append(level.drop("cells"))
+        made = level.where("gain > 0")
+        count, draws, newly_small, goes_on = made.selectExpr("count(*)", *sizes).first()
         if not count or depth == settings.max_depth:
             break
-        total_draws = total_draws or draws
-        few = count <= min(SPLITS_PER_CLUSTER * clusters, BROADCAST_SPLITS // settings.max_depth)
-        samples, clusters = _descend(samples, made, few, settings), clusters if few else count
-        if largest <= settings.gathered_draws:
+        if depth == 1:
+            tasks = max(math.ceil(draws / count / _ROWS_PER_TASK), cores)
+            rows = replace(rows, stored=rows.stored.coalesce(tasks))
+        rows, small_draws = rows.after(made, count), small_draws + newly_small
+        if not goes_on:
             break
+        parents = [made.where(has_large_child).selectExpr(*_NODE, "cells", "node AS family")]
+    if small_draws:
+        found.append(_split_small_nodes(rows, max(small_draws // _SAMPLES_PER_TASK, cores)))
+    return found
+
+
+def _split_level(rows: _Rows, depth: int, parents: Sequence[DataFrame]) -> DataFrame:
+    """The split of each large node. The parts of many tasks are merged in two steps."""
+    parts = rows.map(partial(levels.level_parts, depth), levels.PART_SCHEMA)
+    if (tasks := rows.stored.rdd.getNumPartitions()) > FAN_IN:
+        salted = parts.withColumn("salt", F.spark_partition_id() % math.isqrt(tasks))
+        ordered = salted.repartition(*_NODE, "salt").sortWithinPartitions(_NODE)
+        parts = ordered.mapInArrow(levels.merged_parts, levels.PART_SCHEMA)
+    families = union_all([parts.withColumn("family", F.expr("node DIV 2")), *parents])
+    ordered = families.repartition("tree", "family").sortWithinPartitions("tree", "family", "node")
+    return ordered.mapInArrow(partial(levels.level_splits, rows.settings), levels.LEVEL_SCHEMA)
+
 
-    if total_draws:
-        gathered = _gathered(samples.where("NOT is_large"), total_draws)
-        finish = partial(splits.subtree_splits, settings.max_depth)
-        levels.append(gathered.mapInArrow(finish, splits.SPLIT_SCHEMA))
-    return Forest(settings, scales, checkpoint(union_all(levels).where("gain > 0 OR node = 1")))
-
-
-def _bootstrap(inputs: DataFrame, trees: int) -> DataFrame:
-    """Poisson draws that depend only on a row's key and the tree, so a retry draws alike."""
-    draws = " + ".join(f"bigint(chance > {limit!r}D)" for limit in _POISSON_CDF)
-    return (
-        inputs.selectExpr("*", f"explode(sequence(0L, {trees - 1}L)) AS tree")
-        .selectExpr("*", "shiftrightunsigned(xxhash64(key, tree), 11) / pow(2, 53) AS chance")
-        .selectExpr("tree", "1L AS node", "true AS is_large", "bins", "est", f"{draws} AS draws")
-        .where("draws > 0")
-    )
-
-
-def _split_level(samples: DataFrame, partitions: int) -> DataFrame:
-    """The split of each node. The histograms of many partitions are merged in two steps."""
-    partials = samples.mapInArrow(splits.partial_histograms, splits.HISTOGRAM_SCHEMA)
-    if partitions > FAN_IN:
-        salted = partials.withColumn("salt", F.spark_partition_id() % math.isqrt(partitions))
-        merge = salted.groupBy(*_NODE, "salt").applyInArrow
-        partials = merge(splits.merged_histogram, splits.HISTOGRAM_SCHEMA)
-    return partials.groupBy(_NODE).applyInArrow(splits.split_of_node, splits.SPLIT_SCHEMA)
-
-
-def _descend(samples: DataFrame, made: DataFrame, few: bool, settings: ForestSettings) -> DataFrame:
-    """Move the samples of large nodes to a child. Where there is no split, they are done."""
-    joined = samples.join(F.broadcast(made) if few else made.hint("merge"), _NODE, "left")
-    child_draws = f"if({_GOES_RIGHT}, right_draws, left_draws)"
-    moved = joined.where("NOT is_large OR gain IS NOT NULL").selectExpr(
-        "tree",
-        f"nvl(2 * node + bigint({_GOES_RIGHT}), node) AS node",
-        f"nvl({child_draws} > {settings.gathered_draws}, false) AS is_large",
-        "bins",
-        "est",
-        "draws",
-    )
-    return moved if few else checkpoint(moved)
-
-
-def _gathered(samples: DataFrame, draws: int) -> DataFrame:
-    """Whole nodes in order. A sample is few bytes but much work, so draws size the tasks.
+def _split_small_nodes(rows: _Rows, tasks: int) -> DataFrame:
+    """A sample is few bytes but much work, so draws size these tasks.
 
     A node is about as large in every tree, so dealing its trees in turn keeps the tasks even.
     """
-    tasks = max(draws // _SAMPLES_PER_TASK, samples.sparkSession.sparkContext.defaultParallelism)
+    parts = rows.map(levels.small_nodes, "tree bigint, node bigint, samples binary")
     task = F.expr(f"int(pmod(hash(node) + tree, {tasks}))")
-    return samples.repartitionById(tasks, task).sortWithinPartitions(_NODE)
+    whole_nodes = parts.repartitionById(tasks, task).sortWithinPartitions(_NODE)
+    return whole_nodes.mapInArrow(partial(levels.finished_subtrees, rows.settings), SPLIT_SCHEMA)
+
+
+def _indicator_name(area: str) -> Column:
+    return F.concat(F.lit(INDICATOR_PREFIX), area)
 
 
 def _follow_broadcast(
     inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:
     ship_package(inputs.sparkSession)
-    table = made.toArrow().sort_by([(name, "ascending") for name in _NODE])
-    shared = inputs.sparkSession.sparkContext.broadcast(table.combine_chunks())
-    depths = sorted({settings.max_depth for settings in smaller})
+    shared = inputs.sparkSession.sparkContext.broadcast(made.toArrow().sort_by(_IN_ORDER))
 
     def average(batches: Batches) -> Batches:
-        tree, *columns = (column.to_numpy() for column in shared.value.columns)
-        numbers, starts = np.unique(tree, return_index=True)
-        trees = list(zip(*(np.split(column, starts[1:]) for column in columns), strict=True))
+        trees = by_tree(shared.value)
         for batch in batches:
-            bins = bin_matrix(batch["bins"])
-            votes = np.array([_votes(bins, depths, *one) for one in trees])
-            means = [votes[numbers < s.trees, depths.index(s.max_depth)].mean(0) for s in smaller]
-            yield batch.drop_columns("bins").append_column("means", list(np.column_stack(means)))
+            means = mean_votes(trees, bin_matrix(batch["bins"]), batch["area"].to_numpy(), smaller)
+            yield batch.select(_LABELS).append_column("means", list(means))
 
     return inputs.mapInArrow(average, "zip bigint, year int, est_true bigint, means array<double>")
 
 
-def _votes(bins, depths, nodes, feature, last_left, left_mean, right_mean) -> np.ndarray:
-    """What one tree, given by the columns of its splits, predicts when cut at each depth."""
-    votes = np.zeros((len(depths), len(bins)))
-    rows, at = np.arange(len(bins)), np.zeros(len(bins), np.intp)
-    for depth in range(1, depths[-1] + 1):
-        goes_right = bins[rows, feature[at]] > last_left[at]
-        means = np.where(goes_right, right_mean[at], left_mean[at])
-        votes[np.searchsorted(depths, depth) :, rows] = means
-        children = 2 * nodes[at] + goes_right
-        at = np.searchsorted(nodes, children)
-        is_split = nodes.take(at, mode="clip") == children
-        if not is_split.any():
-            break
-        rows, at = rows[is_split], at[is_split]
-    return votes
-
-
 def _follow_by_joins(
     inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:

@@ -1,25 +1,20 @@
-"""The forest's one split rule: the cut of a node's histogram that removes most squared error.
+"""The forest's one split rule: the cut of a node that removes most squared error.
 
-A *sample* is a train row in one tree: its ``tree``, ``node``, ``bins``, bootstrap ``draws`` and
-``est``. The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``. Histograms hold
-whole numbers, so a split doesn't depend on where or in what order they were summed.
+Histograms and areas' sums hold whole numbers, so a split doesn't depend on where or in what order
+they were summed.
 """
 
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from areacast.columns import PREDICTORS
-from areacast.models.binning import BINS, bin_matrix
+from areacast.models.binning import BINS
+from areacast.models.trees import AREA, ForestSettings
 from areacast.operators.summaries import Batches
 
-# ``cells`` lists the occupied pairs of feature and bin, as ``feature * BINS + bin``.
-HISTOGRAM_SCHEMA = (
-    "tree bigint, node bigint, cells array<bigint>, draws array<bigint>, sums array<bigint>"
-)
-
 # Rows go left if their bin of the feature is at most ``last_left``. ``gain`` is the fall in summed
 # squared error. A node that can't be split has no gain and sends all rows left.
 SPLIT_SCHEMA = (
@@ -27,11 +22,9 @@ SPLIT_SCHEMA = (
     "left_draws bigint, right_draws bigint, left_mean double, right_mean double"
 )
 
-# A task goes on adding to the histograms of this many nodes, which take 80 MB.
-HELD_NODES = 512
+# All samples of one area in the node numbered ``owner``.
+AREA_SUM = np.dtype([(name, np.int64) for name in ("owner", "zip", "draws", "sum")])
 
-_BATCHES_AT_ONCE = 50
-_SAMPLES_AT_ONCE = 1 << 15
 # With so many slots for every feature, the working arrays stay in the CPU's cache.
 _SLOTS_AT_ONCE = 1 << 10
 
@@ -48,8 +41,11 @@ class Histograms(NamedTuple):
     sums: np.ndarray
 
 
-def best_splits(found: Histograms) -> dict[str, np.ndarray]:
-    """Each node's split, using the histograms up. Ties go to the first feature, then lowest bin."""
+def best_splits(found: Histograms, areas: np.ndarray | None) -> dict[str, np.ndarray]:
+    """Each node's split, using the histograms up. It may also send one of ``areas`` to the right.
+
+    Ties go to the first feature, then to the lowest bin, and only then to the lowest area.
+    """
     starts, bins, slots = found.starts, found.bins, found.bins.shape[1]
     sizes = np.diff(starts, append=slots)
 
@@ -59,10 +55,7 @@ def best_splits(found: Histograms) -> dict[str, np.ndarray]:
         return np.cumsum(values, axis=1, out=values).astype(float), totals.astype(float)
 
     (left, draws), (left_sums, sums) = map(running_and_total, (found.draws, found.sums))
-    scores = left_sums * draws.repeat(sizes)
-    scores -= left * sums.repeat(sizes)
-    scores *= scores
-    scores /= np.maximum((draws.repeat(sizes) - left) * left, 1)
+    scores = _scores(left, left_sums, draws.repeat(sizes), sums.repeat(sizes))
     scores.ravel()[:-1] *= bins.ravel()[:-1] < bins.ravel()[1:]
 
     by_slot = scores.max(axis=0)
@@ -72,11 +65,16 @@ def best_splits(found: Histograms) -> dict[str, np.ndarray]:
     first = np.minimum.reduceat(places, np.searchsorted(tied, starts))
     at = np.where(best > 0, first, starts + sizes - 1)
     middle = (bins.take(at).astype(np.int64) + bins.take(at + 1, mode="clip") - 1) // 2
-    left, left_sums = left.take(at), left_sums.take(at)
+    cut = at // slots, np.where(best > 0, middle, BINS - 1), best, left.take(at), left_sums.take(at)
+    if areas is not None:
+        area, score = _best_areas(areas, draws, sums)
+        apart = AREA, area["zip"], score, draws - area["draws"], sums - area["sum"]
+        cut = (np.where(score > best, *choices) for choices in zip(apart, cut, strict=True))
+    feature, last_left, score, left, left_sums = cut
     return {
-        "feature": at // slots,
-        "last_left": np.where(best > 0, middle, BINS - 1),
-        "gain": best / draws,
+        "feature": feature,
+        "last_left": last_left,
+        "gain": score / draws,
         "left_draws": left.astype(np.int64),
         "right_draws": (draws - left).astype(np.int64),
         "left_mean": left_sums / left,
@@ -84,89 +82,103 @@ def best_splits(found: Histograms) -> dict[str, np.ndarray]:
     }
 
 
-def partial_histograms(batches: Batches) -> Batches:
-    """A partition's samples, in any order, as rows of ``HISTOGRAM_SCHEMA``; mostly one per node."""
-    held: dict[tuple[int, int], np.ndarray] = {}
-    for some in batched(batches, _BATCHES_AT_ONCE):
-        tree, node, bins, draws, est = _arrays(pa.concat_batches(some))
-        order = np.lexsort((node, tree))
-        for own in np.split(order, _node_starts(tree[order], node[order])[1:]):
-            key = tree[own[0]], node[own[0]]
-            table = _tabulated(np.zeros_like(own), bins[own], draws[own], est[own])
-            held[key] = held.get(key, 0) + table
-            if len(held) > HELD_NODES:
-                oldest = next(iter(held))
-                yield _histogram_row(*oldest, held.pop(oldest))
-    yield from (_histogram_row(*key, table) for key, table in held.items())
-
-
-def split_of_node(partials: pa.Table) -> pa.Table:
-    """The split of one node, from its partial histograms."""
-    keys = {name: partials[name][:1] for name in ("tree", "node")}
-    return pa.table(keys | best_splits(_slot_per_bin(_merged(partials))))
-
-
-def merged_histogram(partials: pa.Table) -> pa.Table:
-    """Some partial histograms of one node as one."""
-    tree, node = (partials[name][0].as_py() for name in ("tree", "node"))
-    return pa.table(_histogram_row(tree, node, _merged(partials)))
-
-
-def subtree_splits(max_depth: int, batches: Batches) -> Batches:
-    """All splits in and below nodes whose samples come whole and sorted by tree and node."""
-    for samples in _whole_nodes(batches):
-        tree, node, bins, draws, est = _arrays(samples)
-        while len(node):
-            starts = _node_starts(tree, node)
-            owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(node)))
-            splits = _splits_of_samples(owners, bins, draws, est)
-            keys = {"tree": tree[starts], "node": node[starts]}
-            yield pa.record_batch(keys | splits).filter(splits["gain"] > 0)
-
-            deciding_bins = bins[np.arange(len(node)), splits["feature"][owners]]
-            goes_right = deciding_bins > splits["last_left"][owners]
-            node, child = 2 * node + goes_right, 2 * owners + goes_right
-            means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
-            is_mixed = np.bincount(child, est != means[child]) > 0
-            may_split = (splits["gain"][owners] > 0) & (node < 2**max_depth)
-            on = np.flatnonzero(is_mixed[child] & may_split)
-            # Nodes of like size come together, so that one kind of slot suits them all.
-            on = on[np.argsort((np.bincount(child)[child] * len(means) + child)[on])]
-            tree, node, bins, draws, est = (v.take(on, 0) for v in (tree, node, bins, draws, est))
-
-
-def _arrays(samples: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    tree, node, draws, est = (samples[name].to_numpy() for name in ("tree", "node", "draws", "est"))
-    return tree, node, bin_matrix(samples["bins"]), draws, est
-
-
-def _node_starts(tree: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, (np.diff(tree) != 0) | (np.diff(node) != 0)))
-
-
-def _whole_nodes(batches: Batches) -> Batches:
-    held = []
-    for batch in batches:
-        samples, done = pa.concat_batches([*held, batch]), 0
-        for start in _node_starts(samples["tree"].to_numpy(), samples["node"].to_numpy()):
-            if start - done >= _SAMPLES_AT_ONCE:
-                yield samples[done:start]
-                done = start
-        held = [samples[done:]]
-    yield from held
-
-
-def _splits_of_samples(owners: np.ndarray, *samples: np.ndarray) -> dict[str, np.ndarray]:
+def histogram(samples: np.ndarray) -> np.ndarray:
+    """The draws and the sums of one node's samples, each by feature and bin."""
+    owners, draws = np.zeros(len(samples), np.int64), samples["draws"].astype(np.int64)
+    return _tabulated(owners, samples["bins"], draws, samples["est"])
+
+
+def split_of_histogram(table: np.ndarray, areas: np.ndarray | None) -> dict[str, np.ndarray]:
+    return best_splits(_slot_per_bin(table.copy()), areas)
+
+
+def area_sums(samples: np.ndarray) -> np.ndarray:
+    """An ``AREA_SUM`` for each area in one node. An area's samples must be neighbours."""
+    owners, draws = np.zeros(len(samples), np.int64), samples["draws"].astype(np.int64)
+    return _area_sums(owners, draws, samples["est"], samples["zip"])
+
+
+def contenders(areas: np.ndarray) -> np.ndarray:
+    """The areas that can be a node's best: for each number of draws, the extreme sums."""
+    picked = []
+    for sums in (areas["sum"], -areas["sum"]):
+        order = np.lexsort((areas["zip"], sums, areas["draws"]))
+        picked.append(order[np.diff(areas["draws"][order], prepend=0) > 0])
+    return areas[np.union1d(*picked)]
+
+
+def subtree_splits(nodes: dict[tuple[int, int], np.ndarray], settings: ForestSettings) -> Batches:
+    """All splits in and below some nodes, given by tree and number with all their samples."""
+    if not nodes:
+        return
+    samples = np.concatenate(list(nodes.values()))
+    tree, node = np.repeat(list(nodes), list(map(len, nodes.values())), axis=0).T
+    bins, est, zips = (samples[name].copy() for name in ("bins", "est", "zip"))
+    draws, by_area = samples["draws"].astype(np.int64), settings.area_indicators
+    while len(node):
+        starts = _run_starts(tree, node)
+        owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(node)))
+        splits = _splits_of_samples(owners, bins, draws, est, zips if by_area else None)
+        keys = {"tree": tree[starts], "node": node[starts]}
+        yield pa.record_batch(keys | splits).filter((splits["gain"] > 0) | (keys["node"] == 1))
+
+        feature, last_left = splits["feature"][owners], splits["last_left"][owners]
+        goes_right = bins[np.arange(len(node)), feature] > last_left
+        if by_area:
+            goes_right = np.where(feature == AREA, zips == last_left, goes_right)
+        node, child = 2 * node + goes_right, 2 * owners + goes_right
+        means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
+        is_mixed = np.bincount(child, est != means[child]) > 0
+        may_split = (splits["gain"][owners] > 0) & (node < 2**settings.max_depth)
+        on = np.flatnonzero(is_mixed[child] & may_split)
+        # Nodes of like size come together, so that one kind of slot suits them all.
+        on = on[np.argsort((np.bincount(child)[child] * len(means) + child)[on], stable=by_area)]
+        remaining = (values.take(on, 0) for values in (tree, node, bins, draws, est, zips))
+        tree, node, bins, draws, est, zips = remaining
+
+
+def _scores(side: np.ndarray, side_sums: np.ndarray, draws: np.ndarray, sums: np.ndarray):
+    """The gain of setting one side of a node apart, times the node's draws."""
+    scores = side_sums * draws
+    scores -= side * sums
+    scores *= scores
+    scores /= np.maximum((draws - side) * side, 1)
+    return scores
+
+
+def _run_starts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(second) != 0)))
+
+
+def _area_sums(owners, draws, est, zips) -> np.ndarray:
+    starts = _run_starts(owners, zips)
+    totals = (np.add.reduceat(values, starts) for values in (draws, draws * est))
+    return np.column_stack([owners[starts], zips[starts], *totals]).view(AREA_SUM)[:, 0]
+
+
+def _best_areas(areas: np.ndarray, draws: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each node, the area whose indicator scores best, and that score."""
+    owners, zips = areas["owner"], areas["zip"]
+    starts = np.searchsorted(owners, np.arange(len(draws)))
+    scores = _scores(areas["draws"], areas["sum"], draws[owners], sums[owners])
+    best = np.maximum.reduceat(scores, starts)
+    lowest = np.minimum.reduceat(np.where(scores == best[owners], zips, zips.max()), starts)
+    return areas[zips == lowest[owners]], best
+
+
+def _splits_of_samples(owners, bins, draws, est, zips) -> dict[str, np.ndarray]:
     """The splits of nodes numbered from 0, with a slot per bin, or per sample if that is less."""
     portions = np.cumsum(np.minimum(np.bincount(owners), BINS)) // _SLOTS_AT_ONCE
     edges = np.searchsorted(owners, np.flatnonzero(np.diff(portions, prepend=-1)))
     found = []
-    for first, end in pairwise([*edges, len(owners)]):
-        nodes, some = owners[first:end] - owners[first], [values[first:end] for values in samples]
-        if (nodes[-1] + 1) * BINS <= end - first:
-            found.append(best_splits(_slot_per_bin(_tabulated(nodes, *some))))
+    for some in (slice(*ends) for ends in pairwise([*edges, len(owners)])):
+        nodes, weights = owners[some] - owners[some.start], (draws[some], est[some])
+        areas = None if zips is None else _area_sums(nodes, *weights, zips[some])
+        if (nodes[-1] + 1) * BINS <= len(nodes):
+            slots = _slot_per_bin(_tabulated(nodes, bins[some], *weights))
         else:
-            found.append(best_splits(_slot_per_sample(nodes, *some)))
+            slots = _slot_per_sample(nodes, bins[some], *weights)
+        found.append(best_splits(slots, areas))
     return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
 
 
@@ -197,18 +209,3 @@ def _slot_per_sample(owners, bins, draws, est) -> Histograms:
     starts = np.flatnonzero(np.diff(owners, prepend=-1))
     in_order = (keys >> place_bits).astype(np.uint8)
     return Histograms(starts, in_order, draws.take(places), (draws * est).take(places))
-
-
-def _merged(partials: pa.Table) -> np.ndarray:
-    cells, *addends = (np.concatenate(partials[n].to_numpy()) for n in ("cells", "draws", "sums"))
-    table = np.zeros((2, len(PREDICTORS) * BINS), np.int64)
-    for totals, values in zip(table, addends, strict=True):
-        np.add.at(totals, cells, values)
-    return table.reshape(2, -1, BINS)
-
-
-def _histogram_row(tree: int, node: int, table: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(table[0])
-    draws, sums = table.reshape(2, -1)[:, cells]
-    row = {"tree": tree, "node": node, "cells": cells, "draws": draws, "sums": sums}
-    return pa.record_batch({name: [value] for name, value in row.items()})

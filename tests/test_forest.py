@@ -1,6 +1,8 @@
+import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from areacast.models import forest_search
 from areacast.models.binning import BINS, binned, fit_scales
 from areacast.models.forest import ForestSettings, fit_forest
 from areacast.models.saving import save_model
+from areacast.models.trees import AREA
 from areacast.preparation.scenarios import LONG, Scenario
 from tests import brute_force
 from tests.support import assert_same_rows, ordered
@@ -19,13 +22,23 @@ from tests.support import assert_same_rows, ordered
 MANY_LEVELS = ForestSettings(trees=6, gathered_draws=200)
 
 
-@pytest.mark.parametrize("depth", [1, 3, 50])
-def test_a_tree_makes_the_best_split_at_every_node(odd_rows, depth):
-    rows = odd_rows.where("year < 2017").withColumn("est", F.expr("abs(hash(zip, year)) % 99991L"))
-    forest = fit_forest(rows, ForestSettings(trees=1, max_depth=depth, gathered_draws=60))
-    keyed = rows.select(F.xxhash64("zip", "year", F.lit(42)).alias("key"), "*")
-    drawn = ordered(forests._bootstrap(keyed.select("*", binned(forest.scales)), 1), "est")
+def drawn_for_the_first_tree(rows, forest):
+    """The rows with their bins and their Poisson ``draws``, from Spark's own hash."""
+    hashed = "xxhash64(xxhash64(zip, year, 42), 0L)"
+    chance = F.expr(f"shiftrightunsigned({hashed}, 11) / pow(2, 53) AS chance")
+    table = ordered(rows.select("zip", "est", chance, binned(forest.scales)), "est")
+    limits = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+    return table.assign(draws=np.searchsorted(limits, table["chance"])).query("draws > 0")
+
+
+@pytest.mark.parametrize("depth, indicators", [(1, False), (3, False), (50, False), (4, True)])
+def test_a_tree_makes_the_best_split_at_every_node(odd_rows, depth, indicators):
+    est = f"abs(hash(zip, year)) % 99991L + if({indicators}, abs(hash(zip)) % 999983, 0)"
+    rows = odd_rows.where("year < 2017").withColumn("est", F.expr(est))
+    forest = fit_forest(rows, ForestSettings(1, depth, 42, 60, area_indicators=indicators))
+    drawn = drawn_for_the_first_tree(rows, forest)
     x = np.array([list(bins) for bins in drawn["bins"]])
+    x = np.hstack([x, pd.get_dummies(drawn["zip"])]) if indicators else x
     y, weight = drawn["est"].to_numpy(float), drawn["draws"].to_numpy()
     fitted = forest.predict(rows).toPandas().set_index("est_true")["est_pred"][drawn["est"]]
 
@@ -33,6 +46,7 @@ def test_a_tree_makes_the_best_split_at_every_node(odd_rows, depth):
     assert_allclose(fitted, brute_force.tree_fit(x, y, weight, depth))
     explained = weight @ np.square(fitted - np.average(y, weights=weight))
     assert forest.splits.agg(F.sum("gain")).first()[0] == pytest.approx(explained)
+    assert forest.splits.where(F.col("feature") == AREA).isEmpty() != indicators
 
 
 def test_bins_keep_the_order_of_values_and_tell_large_ones_apart(spark):
@@ -72,9 +86,10 @@ def test_a_saved_forest_predicts_held_out_years(small_rows, workspace, settings)
     assert importances["feature"][0] == "est_lag_1"
 
 
-def test_the_trees_are_the_same_wherever_their_nodes_are_split(odd_rows):
+@pytest.mark.parametrize("indicators", [False, True])
+def test_the_trees_are_the_same_wherever_their_nodes_are_split(odd_rows, indicators):
     def grown(rows, gathered_draws):
-        settings = ForestSettings(trees=3, max_depth=6, gathered_draws=gathered_draws)
+        settings = ForestSettings(3, 6, gathered_draws=gathered_draws, area_indicators=indicators)
         return sorted(fit_forest(rows, settings).splits.collect())
 
     expected = grown(odd_rows, 10**9)
@@ -83,11 +98,21 @@ def test_the_trees_are_the_same_wherever_their_nodes_are_split(odd_rows):
     assert grown(odd_rows.repartition(17), 70) == expected
 
 
+def test_subtracted_histograms_give_the_splits_of_the_rows_themselves(small_rows):
+    copies = small_rows.selectExpr("*", "explode(sequence(0, 9)) AS copy").coalesce(2)
+    rows = copies.withColumns({"zip": F.expr("10 * zip + copy"), "est": F.expr("est + copy")})
+    from_histograms, from_rows = (
+        sorted(fit_forest(rows, ForestSettings(2, 5, gathered_draws=draws)).splits.collect())
+        for draws in (500, 10**9)
+    )
+    assert from_histograms == from_rows
+
+
 def test_splits_too_many_to_broadcast_give_the_same_forecasts(odd_rows, monkeypatch):
-    settings = ForestSettings(trees=4, max_depth=7, gathered_draws=70)
+    settings = ForestSettings(trees=4, max_depth=7, gathered_draws=70, area_indicators=True)
     grid = [settings, replace(settings, trees=2, max_depth=2)]
     broadcast = fit_forest(odd_rows, settings).predict_as(odd_rows, grid).collect()
-    monkeypatch.setattr(forests, "BROADCAST_SPLITS", 0)
+    monkeypatch.setattr(forests, "BROADCAST_SPLITS", 5)
     assert_same_rows(fit_forest(odd_rows, settings).predict_as(odd_rows, grid), broadcast)
 
 
