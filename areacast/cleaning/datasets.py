@@ -80,16 +80,19 @@ def processed_table(name: str) -> str:
     return f"processed/{name}"
 
 
-def store_dataset(loader: Loader, workspace: Workspace, name: str) -> DataFrame:
+def store_dataset(
+    loader: Loader, workspace: Workspace, name: str, for_joins: bool = False
+) -> DataFrame:
     """Load one dataset, replace its stored table and return it as read back.
 
     The industry detail is by far the largest, so it is stored by year. Its quarantine is replaced
-    along with it.
+    along with it. ``for_joins`` stores a dataset with one row per area and year in buckets by area.
     """
     table, outputs = processed_table(name), loader.outputs(name)
+    bucket_by = "zip" if for_joins and name not in ("industry_detail", "unemployment") else None
 
     def store(to: str) -> DataFrame:
         by_year = to == processed_table("industry_detail")
-        return workspace.write(to, outputs[to], ["year"] if by_year else [])
+        return workspace.write(to, outputs[to], ["year"] if by_year else [], bucket_by=bucket_by)
 
     return concurrently(workspace.spark, store, outputs)[table]

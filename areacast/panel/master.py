@@ -32,7 +32,12 @@ def join_datasets(dataset: Callable[[str], DataFrame]) -> DataFrame:
     on the join key and need no further shuffle.
     """
     totals, detail, *demographics = map(dataset, PANEL_DATASETS)
-    features = [business_mix(detail).drop("est"), *demographics]
+    return join_features(totals, business_mix(detail), *demographics)
+
+
+def join_features(totals: DataFrame, mix: DataFrame, *demographics: DataFrame) -> DataFrame:
+    """``join_datasets`` once the industry detail has been summed up as the ``business_mix``."""
+    features = [mix.drop("est"), *demographics]
     return reduce(lambda panel, more: panel.join(more.hint("merge"), AREA_YEAR), features, totals)
 
 

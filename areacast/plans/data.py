@@ -1,6 +1,7 @@
 """The data stage: clean the raw sources and store them as processed tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from areacast.sources.workspace import Workspace
 
 def run_data(loader: Loader, workspace: Workspace, names: Iterable[str] = DATASETS) -> None:
     """Replace the processed tables, all seven unless ``names`` says otherwise."""
-    concurrently(workspace.spark, lambda name: store_dataset(loader, workspace, name), names)
+    concurrently(workspace.spark, partial(store_dataset, loader, workspace, for_joins=True), names)
 
 
 def dataset_totals(workspace: Workspace) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The features stage: from the processed tables to the master, lagged and change panels."""
+"""The features stage: from the processed tables to the master, lagged and change panels.
+
+Only the sums of the industry detail are shuffled. All else is stored in the same buckets by area,
+so the join, the balance rule and the lags work within those.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +10,15 @@ from pyspark.sql import functions as F
 from areacast.cleaning.datasets import processed_table
 from areacast.operators.rows import union_all
 from areacast.panel.master import (
+    PANEL_DATASETS,
     balance,
     change_panel,
     count_years,
-    join_datasets,
+    join_features,
     lagged_panel,
     panel_table,
 )
+from areacast.panel.shares import business_mix
 from areacast.sources.workspace import Workspace
 
 # Each panel and the column that models predict from it.
@@ -21,6 +27,9 @@ PANEL_TARGETS = {"master": "est", "lagged": "est", "change": "change_in_est"}
 # All joined area-years. A later year can make an area complete that the balance rule drops today.
 UNBALANCED = panel_table("unbalanced")
 
+# The industry detail by area and year. The detail itself has hot areas, so it isn't bucketed.
+BUSINESS_MIX = panel_table("business_mix")
+
 
 def run_features(workspace: Workspace) -> None:
     """Replace the three panels."""
@@ -30,19 +39,33 @@ def run_features(workspace: Workspace) -> None:
 
 def store_master(workspace: Workspace) -> DataFrame:
     """Join the stored processed tables, and replace the master panel."""
-    workspace.write(UNBALANCED, join_datasets(lambda name: workspace.read(processed_table(name))))
+    detail = workspace.read(processed_table("industry_detail"))
+    workspace.write(BUSINESS_MIX, business_mix(detail), bucket_by="zip")
+    return rejoin(workspace)
+
+
+def joined_tables(workspace: Workspace) -> DataFrame:
+    """The area-years that all stored datasets have, without reading the detail again."""
+    totals, _, *demographics = map(processed_table, PANEL_DATASETS)
+    return join_features(*map(workspace.read, [totals, BUSINESS_MIX, *demographics]))
+
+
+def rejoin(workspace: Workspace) -> DataFrame:
+    """Replace the master panel after a change to any processed table but the detail."""
+    workspace.write(UNBALANCED, joined_tables(workspace), bucket_by="zip")
     return rebalance(workspace)
 
 
 def rebalance(workspace: Workspace) -> DataFrame:
     """Replace the master panel by the complete areas among the stored joined rows."""
-    return workspace.write(panel_table("master"), balance(count_years(workspace.read(UNBALANCED))))
+    complete = balance(count_years(workspace.read(UNBALANCED)))
+    return workspace.write(panel_table("master"), complete, bucket_by="zip")
 
 
 def store_derived_panels(workspace: Workspace) -> None:
     """Replace the lagged and the change panel by those of the stored master panel."""
     master = workspace.read(panel_table("master"))
-    lagged = workspace.write(panel_table("lagged"), lagged_panel(master))
+    lagged = workspace.write(panel_table("lagged"), lagged_panel(master), bucket_by="zip")
     workspace.write(panel_table("change"), change_panel(lagged))
 
 

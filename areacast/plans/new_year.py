@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.cleaning.datasets import DATASETS, Loader, processed_table
-from areacast.panel.master import join_datasets, panel_table
+from areacast.panel.master import panel_table
+from areacast.panel.shares import business_mix
 from areacast.plans import features
 from areacast.runtime import concurrently
 from areacast.sources.tables import REPORT_TABLES, RawTables
@@ -27,7 +28,8 @@ def add_year(loader: Loader, workspace: Workspace, year: int) -> DataFrame:
 
     in_use = [name for name in DATASETS if workspace.has(processed_table(name))]
     stored = concurrently(workspace.spark, store, in_use)
-    workspace.write_year(features.UNBALANCED, join_datasets(stored.get), year)
+    workspace.write_year(features.BUSINESS_MIX, business_mix(stored["industry_detail"]), year)
+    workspace.write_year(features.UNBALANCED, features.joined_tables(workspace), year)
     master = features.rebalance(workspace)
     if workspace.has(panel_table("lagged")):
         features.store_derived_panels(workspace)

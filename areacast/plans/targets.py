@@ -45,6 +45,7 @@ _SIDE_TABLES = [
     DETAIL_QUARANTINE,
     totals_files.QUARANTINE,
     features.UNBALANCED,
+    features.BUSINESS_MIX,
     *map(download_files.parsed_table, _DOWNLOADED),
     *map(download_files.quarantine_table, (*_DOWNLOADED, download_files.REPORTS)),
 ]

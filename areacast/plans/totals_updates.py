@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from areacast.cleaning.totals import current_releases
 from areacast.columns import AREA_YEAR, TOTALS_FIELDS
 from areacast.operators.rows import latest
+from areacast.runtime import checkpoint
 from areacast.sources import totals_files
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
@@ -27,7 +28,7 @@ def start_table(raw_totals: DataFrame, regions: Regions, workspace: Workspace) -
         "int(NULL) AS line_no",
         "'kept' AS action",
     )
-    workspace.write(MERGED_TOTALS, rows)
+    workspace.write_keyed(MERGED_TOTALS, rows, AREA_YEAR)
 
 
 def merge_files(files: DataFrame, regions: Regions, workspace: Workspace) -> DataFrame:
@@ -36,8 +37,8 @@ def merge_files(files: DataFrame, regions: Regions, workspace: Workspace) -> Dat
     A line replaces the whole row. ``action`` tells how a row relates to the starting table.
     """
     lines = totals_files.ingest(files, workspace).select(*AREA_YEAR, *TOTALS_FIELDS, *_PRECEDENCE)
-    offers = regions.keep(latest(lines, AREA_YEAR, _PRECEDENCE))
-    held = workspace.read(MERGED_TOTALS).select(
+    offers = checkpoint(regions.keep(latest(lines, AREA_YEAR, _PRECEDENCE)))
+    held = workspace.read(MERGED_TOTALS, touched_by=offers).select(
         *AREA_YEAR, F.struct(*_PRECEDENCE).alias("held"), "action"
     )
     winners = (

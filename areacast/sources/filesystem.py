@@ -1,5 +1,8 @@
 """Small files on any file system that Spark can write to: local, HDFS or an object store."""
 
+import re
+from collections import Counter
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +28,14 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return [entry.getPath().toString() for entry in found or []]
 
+    def folder_sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of Parquet files in each subfolder, by its name."""
+        sizes = Counter()
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        for entry in self._hadoop.globStatus(self._path(f"{literal}/*/*.parquet")) or []:
+            sizes[entry.getPath().getParent().getName()] += entry.getLen()
+        return dict(sizes)
+
     def qualified(self, path: str) -> str:
         """The path as ``glob`` would write it: absolute and with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()

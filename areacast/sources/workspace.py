@@ -7,21 +7,23 @@ folders that a retention job may remove. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from areacast.operators.rows import latest, union_all
+from areacast.operators.rows import union_all
 from areacast.runtime import scratch_folder
+from areacast.sources.buckets import read_buckets, write_buckets
 from areacast.sources.filesystem import FileSystem
+from areacast.sources.keyed import PARTITION, Layout
 
 FINISHED = "_FINISHED.json"
 
-# An upsert stores only its own rows. After this many, the table is rewritten in one piece.
-UPSERTS_BETWEEN_REWRITES = 16
+# How many buckets a bucketed table gets; by default one per core. 0 writes plain tables instead.
+BUCKETS_SETTING = "spark.areacast.buckets"
 
 
 class MissingOutputError(LookupError):
@@ -30,12 +32,13 @@ class MissingOutputError(LookupError):
 
 @dataclass(frozen=True)
 class _Version:
-    """One finished write: a whole table, one year of it, or rows upserted by key."""
+    """One finished write: a whole table, one year of it, or a keyed table's new ``layout``."""
 
     number: int
     schema: dict | None = None
     year: int | None = None
-    key: list[str] | None = None
+    buckets: tuple[str, int] | None = None
+    layout: dict | None = None
     attributes: dict = field(default_factory=dict)
 
 
@@ -46,6 +49,8 @@ class Workspace:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        cores = spark.sparkContext.defaultParallelism
+        self._bucket_count = int(spark.conf.get(BUCKETS_SETTING, str(cores)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -62,23 +67,17 @@ class Workspace:
     def has(self, name: str) -> bool:
         return bool(self._current(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of now, with the schema it was written with."""
-        versions = self._require(name)
+    def read(self, name: str, touched_by: DataFrame | None = None) -> DataFrame:
+        """The table as of now, with the schema it was written with.
+
+        Of a keyed table, ``touched_by`` leaves out the partitions that hold none of these keys.
+        """
         parts = []
-        for version in versions:
+        for version in self._require(name):
             if version.year is not None:
                 parts = [part.where(F.col("year") != version.year) for part in parts]
-            schema = StructType.fromJson(version.schema)
-            stored = self.spark.read.schema(schema).parquet(self._folder(name, version.number))
-            parts.append(stored.select(schema.names))
-        key = next((version.key for version in versions[1:] if version.key), None)
-        if key is None:
-            return union_all(parts)
-        base, *later = parts
-        changes = union_all(part.withColumn("_write", F.lit(at)) for at, part in enumerate(later))
-        newest = latest(changes, key, ["_write"]) if len(later) > 1 else changes
-        return union_all([base.join(changes, key, "left_anti"), newest]).select(base.columns)
+            parts.append(self._scan(name, version, touched_by))
+        return union_all(parts)
 
     def attributes(self, name: str) -> dict:
         """The small values, such as a model's coefficients, that were written with a table."""
@@ -90,28 +89,57 @@ class Workspace:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         attributes: dict | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
-        """Replace the table with ``rows`` and return it as read back."""
-        self._publish(name, rows, partition_by, attributes=attributes or {})
+        """Replace the table with ``rows`` and return it as read back.
+
+        ``bucket_by`` names a column of which no value is hot; readers get the rows grouped by it.
+        """
+        if partition_by and bucket_by:
+            raise ValueError("A table is either partitioned or bucketed.")
+        buckets = (bucket_by, self._bucket_count) if bucket_by and self._bucket_count else None
+        self._publish(name, rows, partition_by, buckets=buckets, attributes=attributes or {})
         return self.read(name)
 
     def write_year(self, name: str, rows: DataFrame, year: int) -> DataFrame:
         """Replace one year of the table, rewriting no other, and return that year as read back."""
-        self._publish(name, rows.where(F.col("year") == year), year=year)
+        buckets = next((version.buckets for version in self._current(name)), None)
+        self._publish(name, rows.where(F.col("year") == year), year=year, buckets=buckets)
         return self.read(name).where(F.col("year") == year)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def write_keyed(
+        self, name: str, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()
+    ) -> None:
+        """Replace the table by one that is partitioned by a hash of ``spread_by``, or the key."""
+        self._add_layer(name, rows, Layout(list(key), list(spread_by or key)))
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()
+    ) -> None:
         """Insert or replace ``rows``, which are unique by ``key``. Doing it twice is harmless.
 
-        Files are kept in key order, so that a filter on the key reads few of their pages.
+        Only the partitions that the rows touch are read or written. A plain table becomes a keyed
+        one first.
         """
-        self._publish(name, rows.sortWithinPartitions(*key), key=list(key))
-        if len(self._current(name)) > UPSERTS_BETWEEN_REWRITES:
-            self.write(name, self.read(name).orderBy(*key), attributes=self.attributes(name))
+        if not (current := self._current(name)):
+            return self.write_keyed(name, rows, key, spread_by)
+        if not current[-1].layout:
+            self.write_keyed(name, self.read(name), key, spread_by)
+        self._add_layer(name, rows, Layout(**self._require(name)[-1].layout))
+
+    def write_files(self, name: str, save: Callable[[str], None], attributes: dict) -> None:
+        """Replace the table by what ``save`` puts at the unused path that it is given."""
+        version = _Version(self._next_number(name), StructType().jsonValue(), attributes=attributes)
+        save(f"{self._folder(name, version.number)}/files")
+        self._finish(name, version)
 
-    def mark(self, name: str) -> None:
+    def files(self, name: str) -> str:
+        """The path that the last finished ``write_files`` saved to."""
+        return f"{self._folder(name, self._require(name)[0].number)}/files"
+
+    def mark(self, name: str, attributes: dict | None = None) -> None:
         """Record a table without rows or columns, whose only meaning is that it is there."""
-        self._finish(name, _Version(self._next_number(name), StructType().jsonValue()))
+        self.write_files(name, lambda _: None, attributes or {})
 
     def clear(self, name: str) -> None:
         """Withdraw the table, so that it counts as never written."""
@@ -120,17 +148,43 @@ class Workspace:
 
     def superseded(self, name: str) -> list[str]:
         """The table's folders that no reader needs any more."""
-        needed = self._since_last_replacement(name)
-        oldest = needed[0].number if needed else 0
-        return [self._folder(name, number) for number in self._numbers(name) if number < oldest]
+        oldest = next(iter(self._since_last_replacement(name)), _Version(0))
+        layers = Layout(**oldest.layout).versions if oldest.layout else set()
+        unused = (n for n in self._numbers(name) if n < oldest.number and n not in layers)
+        return [self._folder(name, number) for number in unused]
+
+    def _scan(self, name: str, version: _Version, touched_by: DataFrame | None) -> DataFrame:
+        schema, folder = StructType.fromJson(version.schema), self._folder(name, version.number)
+        if version.layout:
+            layout = Layout(**version.layout)
+            layout = layout if touched_by is None else layout.touched_by(touched_by)
+            return layout.read(self.spark, schema, lambda number: self._folder(name, number))
+        if version.buckets:
+            return read_buckets(self.spark, schema, self._files.qualified(folder), *version.buckets)
+        return self.spark.read.schema(schema).parquet(folder).select(schema.names)
 
     def _publish(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **details
     ) -> None:
         version = _Version(self._next_number(name), rows.schema.jsonValue(), **details)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(name, version.number))
+        folder = self._folder(name, version.number)
+        if version.buckets:
+            write_buckets(rows, self._files.qualified(folder), *version.buckets)
+        else:
+            rows.write.partitionBy(*partition_by).parquet(folder)
         self._finish(name, version)
 
+    def _add_layer(self, name: str, rows: DataFrame, layout: Layout, tidy: bool = True) -> None:
+        number = self._next_number(name)
+        folder = self._folder(name, number)
+        layout.arranged(rows, number).write.partitionBy(PARTITION).parquet(folder)
+        layout = layout.after(number, self._files.folder_sizes(folder))
+        self._finish(name, _Version(number, rows.schema.jsonValue(), layout=asdict(layout)))
+        due, rest = layout.due_for_rewrite()
+        if tidy and due.layers:
+            merged = due.read(self.spark, rows.schema, lambda older: self._folder(name, older))
+            self._add_layer(name, merged, rest, tidy=False)
+
     def _finish(self, name: str, version: _Version) -> None:
         marker = f"{self._folder(name, version.number)}/{FINISHED}"
         self._files.create(marker, json.dumps(asdict(version)).encode())
@@ -150,8 +204,9 @@ class Workspace:
         for number in reversed(self._numbers(name)):
             marker = f"{self._folder(name, number)}/{FINISHED}"
             if self._files.exists(marker):
-                versions.insert(0, _Version(**json.loads(self._files.read(marker))))
-                if versions[0].year is None and versions[0].key is None:
+                details = json.loads(self._files.read(marker)).items()
+                versions.insert(0, _Version(**{k: v for k, v in details if v is not None}))
+                if versions[0].year is None:
                     break
         return versions
 

@@ -39,7 +39,7 @@ def publish_forecasts(
     listed = regions.by_area_year(forecasts, listings).selectExpr(
         "region_id", *AREA_YEAR, "est AS est_pred", "parts", "pmod(hash(zip), parts) AS part"
     )
-    workspace.write(FORECASTS, listed.orderBy(*AREA_YEAR, "region_id"))
+    workspace.write_keyed(FORECASTS, listed, [*AREA_YEAR, "region_id"], AREA_YEAR)
 
 
 def keep_scores_current(
@@ -50,18 +50,17 @@ def keep_scores_current(
     A correction replaces the earlier truth, and one without a count withdraws it. The stream's
     state holds the truths, and of the stored tables a batch looks up only its own keys.
     """
-    forecasts = workspace.read(FORECASTS)
-    releases = raw_totals.where(F.col("year").isin(distinct_years(forecasts)))
+    releases = raw_totals.where(F.col("year").isin(distinct_years(workspace.read(FORECASTS))))
     truths = latest(parse_totals(releases, ["est"]), AREA_YEAR, RELEASE_ORDER).drop(*RELEASE_ORDER)
 
     def rescore(changed: DataFrame) -> None:
         changed = checkpoint(changed)
-        affected = look_up(forecasts, changed.select(AREA_YEAR))
+        affected = look_up(workspace, FORECASTS, changed.select(AREA_YEAR))
         compared = checkpoint(affected.join(changed, AREA_YEAR))
-        workspace.upsert(COMPARED, compared, [*_REGION_YEAR, "zip"])
+        workspace.upsert(COMPARED, compared, [*_REGION_YEAR, "zip"], [*_REGION_YEAR, "part"])
         touched = compared.select(*_REGION_YEAR, "parts").distinct()
         parts = touched.selectExpr(*_REGION_YEAR, "explode(sequence(0, parts - 1)) AS part")
-        workspace.upsert(SCORES, _scores(look_up(workspace.read(COMPARED), parts)), _REGION_YEAR)
+        workspace.upsert(SCORES, _scores(look_up(workspace, COMPARED, parts)), _REGION_YEAR)
 
     return for_each_batch(truths, rescore, workspace, SCORES, every)
 

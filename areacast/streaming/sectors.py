@@ -35,8 +35,8 @@ def keep_sectors_current(
     def store(changed: DataFrame) -> None:
         rows = changed.selectExpr(*AREA_YEAR, "block", "inline(rows)")
         sums = checkpoint(rows.groupBy(key).agg(F.count("*").alias("row_count"), _summed("est")))
-        workspace.upsert(SECTOR_SUMS, sums, key)
-        touched = look_up(workspace.read(SECTOR_SUMS), sums.select(AREA_YEAR))
+        workspace.upsert(SECTOR_SUMS, sums, key, AREA_YEAR)
+        touched = look_up(workspace, SECTOR_SUMS, sums.select(AREA_YEAR))
         workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(touched)), AREA_YEAR)
 
     gathered = blocks.agg(F.collect_set(row).alias("rows"))

@@ -49,12 +49,12 @@ def for_each_batch(
         return updates.foreachBatch(lambda batch, _: apply(batch)).start()
 
 
-def look_up(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that have one of the keys. Files should be ordered by the first column.
+def look_up(workspace: Workspace, table: str, keys: DataFrame) -> DataFrame:
+    """The rows of a keyed table that have one of the values by which it is spread.
 
-    For a small batch, Parquet then skips all pages but those of its keys.
+    Only their partitions are opened. For a small batch, Parquet also skips all pages but theirs.
     """
-    leading = keys.columns[0]
+    stored, leading = workspace.read(table, touched_by=keys), keys.columns[0]
     values = [value for (value,) in keys.select(leading).distinct().take(PUSHED_KEYS + 1)]
     if len(values) <= PUSHED_KEYS:
         stored = stored.where(F.col(leading).isin(values))

@@ -4,20 +4,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from areacast.cleaning import detail, reports
-from areacast.cleaning.datasets import Loader, store_dataset
+from areacast.cleaning.datasets import DATASETS, Loader, store_dataset
 from areacast.cleaning.totals import read_establishment_series
-from areacast.columns import SIZE_BANDS
+from areacast.columns import PREDICTORS, SIZE_BANDS
 from areacast.forecasts import queries as forecasts
 from areacast.models import queries as models
 from areacast.models.forest import ForestSettings, fit_forest
-from areacast.panel.master import PANEL_DATASETS
+from areacast.operators import bloom
+from areacast.panel.master import (
+    PANEL_DATASETS,
+    count_years,
+    lagged_panel,
+    master_panel,
+    panel_table,
+)
+from areacast.plans import data, features
 from areacast.preparation import queries as preparation
 from areacast.preparation.encoding import encode_areas
 from areacast.sources import totals_files
+from areacast.sources.buckets import joining_in_buckets
 from areacast.sources.regions import Regions
 from areacast.sources.tables import parquet_tables
+from areacast.sources.workspace import Workspace
 from tests import made_up
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 
 def plan_of(rows) -> str:
@@ -46,6 +56,58 @@ def test_unlisted_areas_are_dropped_before_a_dataset_is_shuffled(spark, tiny_dir
         assert "GreaterThanOrEqual(year,2015), LessThanOrEqual(year,2016)" in plan
 
 
+@pytest.mark.parametrize("max_blocks, most_others", [(bloom.MAX_BLOCKS, 300), (256, 100_000)])
+def test_a_bloom_filter_keeps_its_keys_and_few_others(spark, monkeypatch, max_blocks, most_others):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    members = bloom.BloomFilter.of(spark.range(0, 128_000, 4).toDF("zip"), 32_000)
+    rows = spark.range(128_000).selectExpr("int(id) AS zip", "id % 4 = 0 AS listed")
+    kept = dict(members.keep(rows).groupBy("listed").count().collect())
+    assert kept[True] == 32_000 and kept[False] < most_others
+    assert members.drop(rows).groupBy("listed").count().collect() == [(False, 96_000 - kept[False])]
+    assert members.blocks.count() <= max_blocks
+
+
+@pytest.mark.parametrize("dataset", ["industry_detail", "business_totals"])
+def test_lists_too_long_to_broadcast_still_thin_out_the_first_shuffle(spark, small_dir, dataset):
+    raw = parquet_tables(spark, small_dir)
+    narrow = raw("region_configs").where("size(zip_codes) < 6")
+    filtered, exact = (Loader(raw, Regions(narrow, pairs)) for pairs in (0, 1_000_000))
+    everything = shuffled(spark, DATASETS[dataset].clean(raw(dataset)).collect)
+    assert 0 < shuffled(spark, filtered.clean(dataset).collect).rows < 0.2 * everything.rows
+    assert_same_rows(filtered.load(dataset), exact.load(dataset).collect())
+
+
+def test_stored_tables_are_joined_counted_and_lagged_without_a_shuffle(spark, tiny_dir, workspace):
+    loader = Loader.from_tables(spark, tiny_dir)
+    data.run_data(loader, workspace, PANEL_DATASETS)
+    features.run_features(workspace)
+    reopened = Workspace(spark, workspace.root)
+    with joining_in_buckets(spark):
+        plan = plan_of(lagged_panel(count_years(features.joined_tables(reopened))))
+    assert plan.count("Bucketed: true") == 5 and "Exchange" not in plan
+
+    def rebuild():
+        features.rejoin(reopened)
+        features.store_derived_panels(reopened)
+
+    # All that moves is each task's greatest number of years.
+    assert shuffled(spark, rebuild).rows <= spark.sparkContext.defaultParallelism
+    expected = lagged_panel(master_panel(loader)).collect()
+    assert_same_rows(reopened.read(panel_table("lagged")), expected)
+
+
+def test_a_forests_shuffle_follows_its_nodes_and_not_its_rows(spark):
+    def moved(count):
+        values = (f"double(pmod(xxhash64(id, '{name}'), 40)) AS {name}" for name in PREDICTORS[1:])
+        rows = spark.range(0, count, 1, 2).selectExpr("id AS zip", "2015 AS year", *values)
+        rows = rows.withColumn("est", F.expr("bigint(emp + ap + est_lag_1)"))
+        settings = ForestSettings(trees=4, max_depth=3, gathered_draws=100)
+        return shuffled(spark, lambda: fit_forest(rows, settings))
+
+    few, many = moved(40_000), moved(160_000)
+    assert many.rows == few.rows < 200 and many.bytes < 1.3 * few.bytes
+
+
 def test_the_detail_and_its_quarantine_come_from_one_scan(spark, tiny_dir, workspace):
     raw, rows_read = parquet_tables(spark, tiny_dir), spark.sparkContext.accumulator(0)
 

@@ -104,7 +104,7 @@ def test_looking_up_one_area_reads_a_small_part_of_a_stored_table(spark, workspa
     setting("spark.sql.adaptive.enabled", "false")
     shuffled = spark.range(0, 1_000_000, 1, 2).selectExpr("id * 7919 % 1000000 AS zip")
     workspace.upsert("large", shuffled, ["zip"])
-    found = look_up(workspace.read("large"), small_table(spark, [[654_321]], "zip bigint"))
+    found = look_up(workspace, "large", small_table(spark, [[654_321]], "zip bigint"))
     assert_same_rows(found, [[654_321]])
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000

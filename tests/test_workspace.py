@@ -5,8 +5,8 @@ import pytest
 
 from areacast import runtime
 from areacast.operators.rows import small_table
-from areacast.sources import workspace as workspace_module
-from areacast.sources.workspace import MissingOutputError
+from areacast.sources import keyed
+from areacast.sources.workspace import BUCKETS_SETTING, MissingOutputError, Workspace
 from tests.support import assert_same_rows
 
 
@@ -43,12 +43,74 @@ def test_writing_a_year_replaces_only_that_year(spark, workspace):
 
 
 def test_upserts_replace_by_key_across_rewrites(spark, workspace, monkeypatch):
-    monkeypatch.setattr(workspace_module, "UPSERTS_BETWEEN_REWRITES", 3)
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 3)
+    workspace.write("t", table(spark, (2012, 0, 0), (2012, 9, 9)))
     for step in range(1, 6):
         workspace.upsert("t", table(spark, (2012, 0, step), (2012, step, None)), ["zip", "year"])
-    expected = [(2012, 0, 5), *((2012, step, None) for step in range(1, 6))]
+    expected = [(2012, 0, 5), (2012, 9, 9), *((2012, step, None) for step in range(1, 6))]
     assert_same_rows(workspace.read("t"), expected)
-    assert len(workspace.superseded("t")) == 4
+    in_use = {Path(file).parts[-3] for file in workspace.read("t").inputFiles()}
+    written = {folder.name for folder in Path(workspace.path("t")).iterdir()}
+    assert {Path(folder).name for folder in workspace.superseded("t")} == written - in_use != set()
+
+
+def many_areas(spark):
+    return spark.range(200_000).selectExpr("2012 AS year", "id AS zip", "xxhash64(id) AS est")
+
+
+def stored_files(workspace):
+    return set(Path(workspace.root).rglob("*.parquet"))
+
+
+def test_batches_read_and_rewrite_only_their_own_partition(spark, workspace, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    workspace.write_keyed("t", many_areas(spark), ["zip"])
+    before = stored_files(workspace)
+    for step in range(4):
+        workspace.upsert("t", table(spark, (2012, 7, step)), ["zip"])
+
+    added = stored_files(workspace) - before
+    assert len(added) > 4 and len({file.parent.name for file in added}) == 1
+    assert sum(f.stat().st_size for f in added) < 0.1 * min(f.stat().st_size for f in before)
+    near = workspace.read("t", touched_by=spark.range(7, 8).selectExpr("int(id) AS zip"))
+    assert {Path(file).parent.name for file in near.inputFiles()} == {added.pop().parent.name}
+    assert_same_rows(near.where("zip = 7"), [(2012, 7, 3)])
+    assert workspace.read("t").count() == 200_000
+
+
+def test_a_growing_table_gets_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "PARTITION_BYTES", 250_000)
+    workspace = Workspace(spark, f"{tmp_path}/it's a=b")
+    workspace.upsert("t", table(spark, (2012, -1, 1), (2012, 7, 1)), ["zip"])
+    workspace.upsert("t", many_areas(spark), ["zip"])
+    workspace.upsert("t", table(spark, (2012, 7, 2)), ["zip"])
+    near = workspace.read("t", touched_by=table(spark, (2012, 7, 0)))
+    assert near.count() < 200_000 / 20 and workspace.read("t").count() == 200_001
+    assert_same_rows(near.where("zip = 7"), [(2012, 7, 2)])
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1], ids=["upsert", "merge"])
+def test_a_crash_in_an_upsert_loses_nothing(spark, workspace, monkeypatch, finished_writes):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 1)
+    workspace.upsert("t", table(spark, (2012, 1, 0), (2012, 2, 0)), ["zip"])
+    finishes = [workspace._finish] * finished_writes
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(workspace, "_finish", lambda *version: finishes.pop()(*version))
+        workspace.upsert("t", table(spark, (2012, 1, 1)), ["zip"])
+    assert_same_rows(workspace.read("t"), [(2012, 1, finished_writes), (2012, 2, 0)])
+    workspace.upsert("t", table(spark, (2012, 1, 1)), ["zip"])
+    assert_same_rows(workspace.read("t"), [(2012, 1, 1), (2012, 2, 0)])
+
+
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_buckets_keep_their_rows_and_leave_the_catalog_as_it_was(spark, tmp_path, setting, buckets):
+    setting(BUCKETS_SETTING, str(buckets))
+    workspace = Workspace(spark, f"{tmp_path}/it's a=b")
+    assert workspace.write("t", table(spark), bucket_by="zip").dtypes == table(spark).dtypes
+    workspace.write("t", table(spark, (2012, 1, 1), (2013, None, None)), bucket_by="zip")
+    workspace.write_year("t", table(spark, (2012, 2, 2)), 2012)
+    assert_same_rows(workspace.read("t"), [(2012, 2, 2), (2013, None, None)])
+    assert spark.catalog.listTables() == []
 
 
 def test_a_cleared_table_counts_as_never_written(spark, workspace):
