@@ -30,8 +30,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--last-year", type=int, default=LAST_YEAR, help="last holdout year")
     parser.add_argument("--first-year", type=int, default=INPUT_YEARS[0], help="outlook's start")
     parser.add_argument("--outlook-year", type=int, default=HORIZON_YEAR, help="outlook's end")
-    parser.add_argument("--by-region", action="store_true", help="add an outlook for each region")
+    parser.add_argument("--by-region", action="store_true", help="add region and area outlooks")
     parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    parser.add_argument("--refit-stale", action="store_true", help="refit models of changed rows")
     parser.add_argument("--csv", help="new folder for CSV copies of the stored outputs")
     arguments = parser.parse_args(argv)
 
@@ -68,6 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         last_year=arguments.last_year,
         outlook=OutlookSettings(arguments.first_year, arguments.outlook_year, arguments.by_region),
         resume=arguments.resume,
+        refit_stale=arguments.refit_stale,
     )
     if arguments.csv:
         export_csv(workspace, arguments.csv)

@@ -1,7 +1,8 @@
-"""Long-range totals from the feedback networks, and a backtest of them.
+"""Long-range paths from the feedback network, their totals, and a backtest of them.
 
-Each scenario's network is loaded from the workspace, or else trained and saved. True totals are
-always sums of true counts: what is filled in for a network's input is never published.
+A scenario has one network, which is loaded from the workspace, or else trained and saved. Every
+total is a plain sum of that network's area paths, so areas, regions and the panel always agree.
+True totals are sums of true counts: what is filled in for the network's input is never published.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,48 @@ from areacast.models import neural
 from areacast.operators.rows import small_table, union_all
 from areacast.operators.series import MULTI
 from areacast.preparation.scenarios import LAST_YEAR, SCENARIOS, Scenario
-from areacast.runtime import concurrently
+from areacast.runtime import checkpoint, concurrently
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 
+AREA_OUTLOOK = "forecasts/area_outlook"
+
 _KNOWN_YEARS = MULTI.input_width
-_PATH_SCHEMA = "zip bigint, counts array<bigint>, forecasts array<double>"
+_PATH_SCHEMA = "zip bigint, counts array<bigint>, forecasts array<double>, origin int"
+_TRUTH_BY_YEAR = "map_from_entries(collect_list((year, est))) AS truth"
+
+
+def outlook_by_level(
+    master: DataFrame,
+    regions: Regions,
+    workspace: Workspace,
+    first_year: int = INPUT_YEARS[0],
+    through: int = HORIZON_YEAR,
+    scenarios: Sequence[Scenario] = SCENARIOS,
+) -> DataFrame:
+    """Each area's path, each region's total and the panel's, by ``level`` and ``id``.
+
+    Paths start from two origins, the panel's third year and the scenario's cutoff. They cover the
+    areas that have the three years up to there; ``est_true`` sums those areas' known counts.
+    """
+    truths = master.groupBy("zip").agg(F.expr(_TRUTH_BY_YEAR))
+
+    def rolled(scenario: Scenario) -> DataFrame:
+        paths = _from_both_origins(master, workspace, scenario, first_year, through)
+        return checkpoint(paths.join(truths, "zip"))
+
+    def yearly(paths: DataFrame, level: str, identifier: str) -> DataFrame:
+        return _by_year(paths).selectExpr(
+            *("scenario", "origin", f"'{level}' AS level", f"bigint({identifier}) AS id", "year"),
+            *("1L AS areas", "truth[year] AS est_true", "est_pred"),
+        )
+
+    paths = union_all(concurrently(workspace.spark, rolled, scenarios).values())
+    by_region = yearly(regions.by_area(paths), "region", "region_id")
+    members = by_region.union(yearly(paths, "panel", "0"))
+    sums = (F.sum(name).alias(name) for name in ("areas", "est_true", "est_pred"))
+    totals = members.groupBy("scenario", "origin", "level", "id", "year").agg(*sums)
+    return yearly(paths, "area", "zip").union(totals)
 
 
 def region_outlook(
@@ -36,7 +73,7 @@ def region_outlook(
     """
 
     def totals(scenario: Scenario) -> DataFrame:
-        model = neural.trained(workspace, neural.FEEDBACK_RATES, master, scenario)
+        model = neural.trained(workspace, neural.FEEDBACK, master, scenario)
         paths = regions.by_area(_paths(model, master, first_year, through))
         is_actual = f"at < {_KNOWN_YEARS}"
         is_filled = f"if({is_actual}, est IS NULL, exists(counts, count -> count IS NULL))"
@@ -73,7 +110,7 @@ def panel_outlook(
 
     def totals(scenario: Scenario) -> DataFrame:
         model = neural.trained(workspace, neural.FEEDBACK, master, scenario)
-        predicted = _by_year(_paths(model, master, first_year, through), first_year)
+        predicted = _by_year(_paths(model, master, first_year, through))
         by_year = union_all([calendar, truths, predicted.select("year", "est_pred")]).groupBy(
             F.lit(scenario.name).alias("scenario"), "year", F.expr(f"{areas}L AS areas")
         )
@@ -103,15 +140,13 @@ def backtest_regions(
         neural.complete_areas(master)
         .where(F.col("year").between(first_year, last_year))
         .groupBy("zip")
-        .agg(F.expr("map_from_entries(collect_list((year, est))) AS truth"))
+        .agg(F.expr(_TRUTH_BY_YEAR))
         .where(F.size("truth") == last_year - first_year + 1)
     )
 
     def tested(scenario: Scenario) -> DataFrame:
-        model = neural.trained(workspace, neural.FEEDBACK, master, scenario)
-        starts = {first_year, scenario.cutoff - _KNOWN_YEARS + 1}
-        rolled = (_by_year(_paths(model, master, start, last_year), start) for start in starts)
-        return scenario.test(union_all(rolled)).withColumn("scenario", F.lit(scenario.name))
+        paths = _from_both_origins(master, workspace, scenario, first_year, last_year)
+        return scenario.test(_by_year(paths))
 
     predicted = union_all(concurrently(workspace.spark, tested, scenarios).values())
     return (
@@ -128,16 +163,25 @@ def backtest_regions(
     )
 
 
+def _from_both_origins(
+    master: DataFrame, workspace: Workspace, scenario: Scenario, first_year: int, through: int
+) -> DataFrame:
+    model = neural.trained(workspace, neural.FEEDBACK, master, scenario)
+    starts = {first_year, scenario.cutoff - _KNOWN_YEARS + 1}
+    paths = union_all(_paths(model, master, start, through) for start in starts)
+    return paths.withColumn("scenario", F.lit(scenario.name))
+
+
 def _paths(
     model: neural.NetworkModel | None, master: DataFrame, first_year: int, through: int
 ) -> DataFrame:
-    """The areas rolled forward; none if the network had no window to learn from."""
-    if model is None or not model.losses:
+    """The areas rolled on from their ``origin``; none without a later year or a train window."""
+    origin = first_year + _KNOWN_YEARS - 1
+    if model is None or not model.losses or through <= origin:
         return small_table(master.sparkSession, [], _PATH_SCHEMA)
-    return model.roll_forward(master, first_year, through)
+    return model.roll_forward(master, first_year, through).withColumn("origin", F.lit(origin))
 
 
-def _by_year(paths: DataFrame, first_year: int) -> DataFrame:
-    origin = first_year + _KNOWN_YEARS - 1
-    ahead = paths.selectExpr("zip", "posexplode(forecasts) AS (at, est_pred)")
-    return ahead.selectExpr("zip", f"{origin} AS origin", f"{origin + 1} + at AS year", "est_pred")
+def _by_year(paths: DataFrame) -> DataFrame:
+    ahead = paths.selectExpr("*", "posexplode(forecasts) AS (at, est_pred)")
+    return ahead.withColumn("year", F.expr("origin + 1 + at")).drop("counts", "forecasts", "at")

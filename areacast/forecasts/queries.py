@@ -73,3 +73,16 @@ def feedback_lstm_backtest(
     """The feedback LSTM's region totals for the holdout years, against truth and no change."""
     master, regions = read_master_panel(spark, data_dir), Regions.from_table(spark, data_dir)
     return outlook.backtest_regions(master, regions, workspace or Workspace.scratch(spark))
+
+
+def publish_area_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    through: int = long_range.HORIZON_YEAR,
+) -> DataFrame:
+    """Store every area's long-range path, with the region and panel totals that they add up to."""
+    master, regions = read_master_panel(spark, data_dir), Regions.from_table(spark, data_dir)
+    workspace = workspace or Workspace.scratch(spark)
+    levels = outlook.outlook_by_level(master, regions, workspace, through=through)
+    return workspace.write(outlook.AREA_OUTLOOK, levels, ["level"])

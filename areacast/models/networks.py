@@ -10,7 +10,7 @@ forecast, and no feature needs a scale or a step size of its own.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -106,6 +106,8 @@ class _Step(NamedTuple):
     cell_before: np.ndarray
     squashed_cell: np.ndarray
     hidden: np.ndarray
+    output: np.ndarray
+    output_unit: np.ndarray
     answer: np.ndarray
 
 
@@ -115,11 +117,17 @@ class Recurrent(Network):
 
     Without ``ahead`` it predicts the target after every input year. With it, it reads the inputs
     and then predicts all features for that many years, each from its own last prediction.
+
+    An output's unit is its stride times ``base + slope * current``, by its entry of ``sizing``. If
+    that is proportional to a count, the count changes by rates and so doesn't pass through zero.
+    ``offsets``, a row per window, are added to the gates: the weights of the area's indicator.
     """
 
     features: int
     units: int
     ahead: int = 0
+    sizing: Sequence[Sequence[float]] = ((1.0, 0.0),)
+    offsets: np.ndarray | float = field(default=0.0, compare=False)
 
     @property
     def shapes(self) -> list[tuple[int, int]]:
@@ -133,9 +141,25 @@ class Recurrent(Network):
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
+        outputs, terms = self._backward(weights, inputs, labels)
+        joined, to_gates, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
+        pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_output, to_output.sum(0)]
+        return outputs, np.concatenate([piece.ravel() for piece in pieces])
+
+    def offset_gradients(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The outputs, and the gradient of each window's error by its own ``offsets``."""
+        outputs, terms = self._backward(weights, inputs, labels)
+        return outputs, sum(to_gates for _, to_gates, _, _ in terms)
+
+    def _backward(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The outputs, and for each year both layers' inputs and the signals that reach them."""
         (gate_matrix, _), (output_matrix, _) = self._layers(weights)
         steps, strides = list(self._steps(weights, inputs)), np.float32(self.strides)
-        first_label = len(steps) - labels.shape[1]
+        first_label, (_, slopes) = len(steps) - labels.shape[1], self._unit_terms
         to_answer, to_hidden, to_cell = np.zeros_like(steps[0].answer), 0.0, 0.0
         terms = []
         for at, step in reversed(list(enumerate(steps))):
@@ -143,7 +167,8 @@ class Recurrent(Network):
                 error = step.answer - labels[:, at - first_label]
                 to_answer = to_answer + 2 * error / np.square(strides)
             admit, keep, emit, proposal = step.gates
-            to_hidden = to_hidden + (to_answer * strides) @ output_matrix.T
+            to_output = to_answer * step.output_unit
+            to_hidden = to_hidden + to_output @ output_matrix.T
             to_cell = to_cell + to_hidden * emit * (1 - np.square(step.squashed_cell))
             to_gates = np.hstack(
                 [
@@ -153,19 +178,18 @@ class Recurrent(Network):
                     to_cell * admit * (1 - np.square(proposal)),
                 ]
             )
-            terms.append((step.joined, to_gates, step.hidden, to_answer * strides))
+            terms.append((step.joined, to_gates, step.hidden, to_output))
             if at > 0:
                 to_input, to_hidden = np.hsplit(to_gates @ gate_matrix.T, [self.features])
+                carried = to_answer * (1 + step.output * slopes)
                 was_fed_back = at >= inputs.shape[1]
-                to_answer = to_answer + to_input if was_fed_back else np.zeros_like(to_answer)
+                to_answer = carried + to_input if was_fed_back else np.zeros_like(to_answer)
                 to_cell = to_cell * keep
-        joined, to_gates, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
-        pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_output, to_output.sum(0)]
-        outputs = np.stack([step.answer for step in steps[first_label:]], axis=1)
-        return outputs, np.concatenate([piece.ravel() for piece in pieces])
+        return np.stack([step.answer for step in steps[first_label:]], axis=1), terms
 
     def _steps(self, weights: np.ndarray, inputs: np.ndarray) -> Iterator[_Step]:
         (gate_matrix, gate_bias), (output_matrix, output_bias) = self._layers(weights)
+        gate_bias, (bases, slopes) = gate_bias + self.offsets, self._unit_terms
         hidden = cell = np.zeros((len(inputs), self.units), inputs.dtype)
         known, answer = inputs.shape[1], None
         for at in range(known + max(self.ahead - 1, 0)):
@@ -177,6 +201,11 @@ class Recurrent(Network):
             cell_before, cell = cell, keep * cell + admit * proposal
             squashed_cell = np.tanh(cell)
             hidden = emit * squashed_cell
-            changes = (hidden @ output_matrix + output_bias) * np.float32(self.strides)
-            answer = current[:, : len(output_bias)] + changes
-            yield _Step(joined, gates, cell_before, squashed_cell, hidden, answer)
+            levels = current[:, : len(output_bias)]
+            output, unit = hidden @ output_matrix + output_bias, bases + slopes * levels
+            answer = levels + output * unit
+            yield _Step(joined, gates, cell_before, squashed_cell, hidden, output, unit, answer)
+
+    @property
+    def _unit_terms(self) -> np.ndarray:
+        return np.float32(self.sizing).T * np.float32(self.strides)

@@ -1,5 +1,6 @@
 """The neural forecasters: what each is fed from the master panel, and what it predicts."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -18,8 +19,9 @@ from areacast.columns import (
     TARGET,
 )
 from areacast.models import training
+from areacast.models.area_weights import as_offsets
 from areacast.models.networks import FeedForward, Network, Recurrent
-from areacast.models.saving import fit_or_load
+from areacast.models.saving import fingerprint, fit_or_load
 from areacast.operators.rows import small_table
 from areacast.operators.series import MULTI, SINGLE, WIDE, WindowShape, area_timeline, cut_windows
 from areacast.operators.summaries import Batches, ship_package
@@ -33,12 +35,15 @@ LSTM_UNITS = 256
 # In standard deviations. A feature that never changes still needs a unit for its errors.
 _SMALLEST_STRIDE = 1e-3
 
+_LABEL_SCHEMA = "zip bigint, year int, est_true bigint"
+
 
 @dataclass(frozen=True)
 class Recipe:
     """A network, its windows and its features, of which the target is the first.
 
-    ``by_rates`` puts the counts on a log-like scale, so that small areas grow by rates too.
+    With ``by_rates``, counts change in proportion to their size. Over decades, changes of a fixed
+    size would take small areas below zero.
     """
 
     name: str
@@ -47,6 +52,7 @@ class Recipe:
     features: tuple[str, ...]
     weight_decay: float = 0.0
     by_rates: bool = False
+    area_indicators: bool = False
 
     @property
     def outputs(self) -> tuple[str, ...]:
@@ -57,21 +63,22 @@ def _target_first(features: Sequence[str]) -> tuple[str, ...]:
     return (TARGET, *(name for name in features if name != TARGET))
 
 
-def _feedback(name: str, features: tuple[str, ...], by_rates: bool) -> Recipe:
-    """Without decay, what a network learns by heart in three years runs wild in thirty."""
-    network = Recurrent(len(features), LSTM_UNITS, ahead=MULTI.label_width)
-    return Recipe(name, network, MULTI, features, weight_decay=0.03, by_rates=by_rates)
-
-
 _INPUTS = _target_first(PANEL_NUMBERS)
 
 LINEAR = Recipe("linear_network", FeedForward((len(_INPUTS), 1)), SINGLE, _INPUTS)
 DENSE = Recipe("dense_network", FeedForward((len(_INPUTS), 256, 128, 1)), SINGLE, _INPUTS)
 LSTM = Recipe("lstm", Recurrent(len(_INPUTS), LSTM_UNITS), WIDE, _INPUTS)
-# The first suits totals, in which large areas count most. The second suits small regions.
-FEEDBACK = _feedback("feedback_lstm", _INPUTS, by_rates=False)
-FEEDBACK_RATES = _feedback("feedback_lstm_rates", _target_first(MEASURES), by_rates=True)
-RECIPES = {recipe.name: recipe for recipe in (LINEAR, DENSE, LSTM, FEEDBACK, FEEDBACK_RATES)}
+LSTM_WITH_AREAS = replace(LSTM, name="lstm_with_areas", area_indicators=True)
+# Without decay, what a network learns by heart in three years runs wild in thirty.
+FEEDBACK = Recipe(
+    "feedback_lstm",
+    Recurrent(len(_INPUTS), LSTM_UNITS, ahead=MULTI.label_width),
+    MULTI,
+    _INPUTS,
+    weight_decay=0.03,
+    by_rates=True,
+)
+RECIPES = {recipe.name: recipe for recipe in (LINEAR, DENSE, LSTM, LSTM_WITH_AREAS, FEEDBACK)}
 
 
 def complete_areas(master: DataFrame) -> DataFrame:
@@ -83,19 +90,23 @@ def complete_areas(master: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """Trained weights with the units of their inputs and outputs, and the loss of each epoch."""
+    """Trained weights with the units of their inputs and outputs, and the loss of each epoch.
+
+    ``area_weights`` has a row for each area whose indicator was trained.
+    """
 
     spark: SparkSession
     recipe: Recipe
     scaler: Scaler
-    strides: list[float]
+    output_units: dict[str, list]
     weights: np.ndarray
     losses: list[float]
+    area_weights: DataFrame | None = None
 
     @classmethod
     def fit(cls, recipe: Recipe, panel: DataFrame, scenario: Scenario) -> "NetworkModel | None":
         """Train on every window of the train years that has no null. None without train rows."""
-        rows = _transformed(scenario.train(panel), recipe)
+        rows = scenario.train(panel)
         scaler = Scaler.fit(rows, recipe.features)
         if scaler.mean.get(TARGET) is None:
             return None
@@ -105,13 +116,22 @@ class NetworkModel:
             .where("forall(flatten(concat(inputs, labels)), value -> value IS NOT NULL)")
             .withColumn("labels", labels)
         )
-        strides = _strides(rows, recipe, scaler)
-        network = replace(recipe.network, strides=tuple(strides))
-        trained = training.train(network, windows, _restorer(recipe, scaler), recipe.weight_decay)
-        return cls(panel.sparkSession, recipe, scaler, strides, *trained)
+        units = {"strides": _strides(rows, recipe, scaler)}
+        if recipe.by_rates:
+            units["sizing"] = [_sizing(name, scaler) for name in recipe.outputs]
+        trained = training.train(
+            replace(recipe.network, **units),
+            windows,
+            _restorer(scaler),
+            recipe.weight_decay,
+            recipe.area_indicators,
+        )
+        return cls(panel.sparkSession, recipe, scaler, units, *trained)
 
     def predict(self, panel: DataFrame) -> DataFrame:
-        """``est_true`` and ``est_pred`` for each row of ``complete_areas``, from the row before."""
+        """``est_true`` and ``est_pred`` for each counted row, from a complete row before it."""
+        if self.area_weights is not None:
+            return self.predict_with_areas(panel).drop("seen", "est_anonymous")
         run = self._runner()
 
         def next_year(batches: Batches) -> Batches:
@@ -119,10 +139,26 @@ class NetworkModel:
                 est_pred = run(training.as_tensor(batch["inputs"]))[:, 0]
                 yield batch.drop_columns("inputs").append_column("est_pred", pa.array(est_pred))
 
-        before = F.lag(F.array(_vector(self.recipe, self.scaler))).over(area_timeline())
-        pairs = panel.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), before.alias("inputs"))
-        schema = "zip bigint, year int, est_true bigint, est_pred double"
-        return pairs.where("inputs IS NOT NULL").mapInArrow(next_year, schema)
+        return self._pairs(panel).mapInArrow(next_year, f"{_LABEL_SCHEMA}, est_pred double")
+
+    def predict_with_areas(self, panel: DataFrame) -> DataFrame:
+        """``predict``, whether the area was ``seen``, and ``est_anonymous`` with no indicator."""
+        run, network = self._runner(), self.recipe.network
+
+        def next_year(batches: Batches) -> Batches:
+            size = training.WINDOWS_PER_BLOCK
+            for rows in (b.slice(at, size) for b in batches for at in range(0, len(b), size)):
+                inputs, weights = training.as_tensor(rows["inputs"]), rows["weights"]
+                scores = {
+                    "est_pred": run(inputs, offsets=as_offsets(weights, network))[:, 0],
+                    "est_anonymous": run(inputs)[:, 0],
+                    "seen": weights.is_valid(),
+                }
+                yield pa.record_batch({n: rows[n] for n in (*AREA_YEAR, "est_true")} | scores)
+
+        schema = f"{_LABEL_SCHEMA}, est_pred double, est_anonymous double, seen boolean"
+        pairs = self._pairs(panel).join(self.area_weights.hint("merge"), "zip", "left")
+        return pairs.mapInArrow(next_year, schema)
 
     def roll_forward(self, panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
         """Per area, the true ``counts`` of the input years, and then the ``forecasts``.
@@ -134,17 +170,17 @@ class NetworkModel:
         ahead = last_year - first_year + 1 - width
         if ahead < 1:
             raise ValueError(f"The forecast must end after {first_year + width - 1}.")
-        run = self._runner(ahead=ahead)
+        run = self._runner()
 
         def roll(batches: Batches) -> Batches:
             for batch in batches:
                 given = np.ma.masked_invalid(training.as_tensor(batch["inputs"]))
                 usual = given.mean(axis=1, keepdims=True).filled(0.0).astype(given.dtype)
-                paths = pa.array(list(run(np.where(given.mask, usual, given.data))))
+                paths = pa.array(list(run(np.where(given.mask, usual, given.data), ahead=ahead)))
                 yield batch.drop_columns("inputs").append_column("forecasts", paths)
 
         window = panel.where(F.col("year").between(first_year, first_year + width - 1))
-        rows = _transformed(window.withColumn("count", F.col(TARGET)), self.recipe)
+        rows = window.withColumn("count", F.col(TARGET))
         entry = F.struct("year", "count", _vector(self.recipe, self.scaler).alias("vector"))
         # An area is few bytes but much work, so the tasks are not sized by bytes.
         tasks = max(self.spark.sparkContext.defaultParallelism, panel.rdd.getNumPartitions())
@@ -159,37 +195,57 @@ class NetworkModel:
         )
 
     def to_saved(self) -> tuple[DataFrame, dict]:
-        table = small_table(self.spark, [[self.weights.tobytes()]], "weights binary")
+        """The shared weights are the row without an area."""
+        shared = [(None, self.weights.tobytes())]
+        table = small_table(self.spark, shared, "zip bigint, weights binary")
+        table = table if self.area_weights is None else table.union(self.area_weights)
         about = {"recipe": self.recipe.name, "scaler": asdict(self.scaler), "losses": self.losses}
-        return table, about | {"strides": self.strides}
+        return table, about | self.output_units
 
     @classmethod
     def from_saved(cls, table: DataFrame, attributes: dict) -> "NetworkModel":
-        weights = np.frombuffer(table.first().weights, np.float32)
+        weights = np.frombuffer(table.where("zip IS NULL").first().weights, np.float32)
         recipe, scaler = RECIPES[attributes["recipe"]], Scaler(**attributes["scaler"])
-        strides, losses = attributes["strides"], attributes["losses"]
-        return cls(table.sparkSession, recipe, scaler, strides, weights, losses)
+        units = {name: attributes[name] for name in ("strides", "sizing") if name in attributes}
+        areas = table.where("zip IS NOT NULL") if recipe.area_indicators else None
+        return cls(table.sparkSession, recipe, scaler, units, weights, attributes["losses"], areas)
 
-    def _runner(self, **changes) -> Callable[[np.ndarray], np.ndarray]:
-        """For use in tasks: from input windows to establishments per window and year."""
+    def _pairs(self, panel: DataFrame) -> DataFrame:
+        before = F.lag(F.array(_vector(self.recipe, self.scaler))).over(area_timeline())
+        pairs = panel.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), before.alias("inputs"))
+        return pairs.where("est_true IS NOT NULL AND forall(inputs[0], value -> value IS NOT NULL)")
+
+    def _runner(self) -> Callable[..., np.ndarray]:
+        """For tasks: from input windows, and changes to the network, to establishments by year."""
         ship_package(self.spark)
-        network = replace(self.recipe.network, strides=tuple(self.strides), **changes)
-        weights = self.spark.sparkContext.broadcast(self.weights)
-        restore = _restorer(self.recipe, self.scaler)
-        return lambda inputs: restore(training.predict(network, weights.value, inputs))
+        network = replace(self.recipe.network, **self.output_units)
+        weights, restore = self.spark.sparkContext.broadcast(self.weights), _restorer(self.scaler)
+
+        def run(inputs: np.ndarray, **changes) -> np.ndarray:
+            return restore(training.predict(replace(network, **changes), weights.value, inputs))
+
+        return run
 
 
 def trained(
-    workspace: Workspace, recipe: Recipe, panel: DataFrame, scenario: Scenario
+    workspace: Workspace,
+    recipe: Recipe,
+    panel: DataFrame,
+    scenario: Scenario,
+    refit_stale: bool = False,
 ) -> NetworkModel | None:
     """The network with its saved weights if there are any; else it is trained and saved."""
     fit = partial(NetworkModel.fit, recipe, panel, scenario)
-    return fit_or_load(workspace, recipe.name, scenario, NetworkModel, fit)[0]
+    rows = fingerprint(scenario.train(panel).select("zip", *recipe.features))
+    return fit_or_load(workspace, recipe.name, scenario, NetworkModel, fit, rows, refit_stale)[0]
 
 
-def _transformed(panel: DataFrame, recipe: Recipe) -> DataFrame:
-    counts = [*BUSINESS_MEASURES, *RESIDENT_MEASURES] if recipe.by_rates else []
-    return panel.withColumns({name: F.asinh(name) for name in counts})
+def _sizing(feature: str, scaler: Scaler) -> tuple[float, float]:
+    """The base and slope that turn a count's z-score into its ratio to the root mean square."""
+    mean, std = scaler.mean[feature], scaler.std[feature]
+    if feature not in (*BUSINESS_MEASURES, *RESIDENT_MEASURES) or not std:
+        return 1.0, 0.0
+    return mean / math.hypot(mean, std), std / math.hypot(mean, std)
 
 
 def _strides(rows: DataFrame, recipe: Recipe, scaler: Scaler) -> list[float]:
@@ -205,8 +261,7 @@ def _vector(recipe: Recipe, scaler: Scaler) -> Column:
     return scaler.vector(recipe.features).cast("array<float>")
 
 
-def _restorer(recipe: Recipe, scaler: Scaler) -> Callable[[np.ndarray], np.ndarray]:
+def _restorer(scaler: Scaler) -> Callable[[np.ndarray], np.ndarray]:
     """From the target as the network sees it to establishments."""
     mean, std = scaler.mean[TARGET], scaler.std[TARGET] or 0.0
-    untransform = np.sinh if recipe.by_rates else np.asarray
-    return lambda scores: untransform(scores * std + mean)
+    return lambda scores: scores * std + mean

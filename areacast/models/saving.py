@@ -1,13 +1,23 @@
-"""Saved models. Each is one workspace table with attributes, so it can't be half there."""
+"""Saved models. Each is one workspace table with attributes, so it can't be half there.
 
+A model is saved with a fingerprint of its train rows. It is *stale* once those have changed.
+"""
+
+import logging
 from collections.abc import Callable
 from typing import Protocol, Self, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from areacast.preparation.scenarios import Scenario
 from areacast.sources.workspace import MissingOutputError, Workspace
 
+logger = logging.getLogger(__name__)
+
+_TRAINED_ON = "trained_on"
+
 
 class Model(Protocol):
     """Parts that grow with the data go in the table; the rest goes in the attributes."""
@@ -26,14 +36,45 @@ def model_table(name: str, scenario: Scenario) -> str:
     return f"models/{name}/{scenario.name}_{scenario.cutoff}"
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark's hash skips nulls, so their places are hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'isnull(`{n}`), `{n}`' for n in sorted(rows.columns))})")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """Changes with any value of any row, but not with the order of rows, columns or partitions."""
+    count, total = rows.agg(F.count("*"), F.sum(row_digest(rows).cast("decimal(38)"))).first()
+    return f"{count}:{total}"
+
+
+def is_stale(workspace: Workspace, name: str, scenario: Scenario, trained_on: str | None) -> bool:
+    """Whether the saved model learned from other rows than those with this fingerprint."""
+    saved = workspace.attributes(model_table(name, scenario)).get(_TRAINED_ON)
+    return trained_on is not None and trained_on != saved
+
+
+def needs_fit(
+    workspace: Workspace, name: str, scenario: Scenario, trained_on: str | None, refit_stale: bool
+) -> bool:
+    """Whether ``fit_or_load`` would fit."""
+    if not workspace.has(model_table(name, scenario)):
+        return True
+    return refit_stale and is_stale(workspace, name, scenario, trained_on)
+
+
 def save_model(
-    workspace: Workspace, name: str, scenario: Scenario, model: Kind | None
+    workspace: Workspace,
+    name: str,
+    scenario: Scenario,
+    model: Kind | None,
+    trained_on: str | None = None,
 ) -> Kind | None:
     """Save the model and return it as read back. None records that there was too little to fit."""
     if model is None:
-        workspace.mark(model_table(name, scenario))
+        workspace.mark(model_table(name, scenario), {_TRAINED_ON: trained_on})
         return None
     table, attributes = model.to_saved()
+    attributes[_TRAINED_ON] = trained_on
     workspace.write(model_table(name, scenario), table, attributes=attributes)
     return load_model(workspace, name, scenario, type(model))
 
@@ -49,6 +90,7 @@ def load_model(
             f"{workspace.root}. Run the 'models' target first."
         )
     attributes = workspace.attributes(table)
+    attributes.pop(_TRAINED_ON, None)
     return kind.from_saved(workspace.read(table), attributes) if attributes else None
 
 
@@ -58,8 +100,41 @@ def fit_or_load(
     scenario: Scenario,
     kind: type[Kind],
     fit: Callable[[], Kind | None],
+    trained_on: str | None = None,
+    refit_stale: bool = False,
 ) -> tuple[Kind | None, str]:
-    """The saved model and "loaded", or else a newly fitted and saved one and "fitted"."""
-    if workspace.has(model_table(name, scenario)):
-        return load_model(workspace, name, scenario, kind), "loaded"
-    return save_model(workspace, name, scenario, fit()), "fitted"
+    """The saved model and "loaded", or else a newly fitted and saved one and "fitted".
+
+    ``trained_on`` is the fingerprint of the rows that ``fit`` would learn from. A saved model of
+    other rows is still loaded, with a warning and as "stale", unless ``refit_stale`` is set.
+    """
+    if needs_fit(workspace, name, scenario, trained_on, refit_stale):
+        return save_model(workspace, name, scenario, fit(), trained_on), "fitted"
+    origin = _origin_of_saved(workspace, name, scenario, trained_on)
+    return load_model(workspace, name, scenario, kind), origin
+
+
+def fit_or_load_pipeline(
+    workspace: Workspace,
+    name: str,
+    scenario: Scenario,
+    fit: Callable[[], PipelineModel],
+    trained_on: str | None = None,
+    refit_stale: bool = False,
+) -> tuple[PipelineModel, str]:
+    """``fit_or_load`` for a Spark ML pipeline, which is kept in Spark's own format."""
+    table, origin = model_table(name, scenario), "fitted"
+    if needs_fit(workspace, name, scenario, trained_on, refit_stale):
+        workspace.write_files(table, fit().save, {_TRAINED_ON: trained_on})
+    else:
+        origin = _origin_of_saved(workspace, name, scenario, trained_on)
+    return PipelineModel.load(workspace.files(table)), origin
+
+
+def _origin_of_saved(
+    workspace: Workspace, name: str, scenario: Scenario, trained_on: str | None
+) -> str:
+    if not is_stale(workspace, name, scenario, trained_on):
+        return "loaded"
+    logger.warning("'%s' is stale: its train rows have changed.", model_table(name, scenario))
+    return "stale"

@@ -4,11 +4,15 @@ The windows are dealt into small blocks by a hash of their keys. Tasks work out
 gradient at the shared weights, and Spark adds those up. Every step therefore sees all windows, more
 executors shorten it, and the result doesn't depend on partitions or batch sizes. Step lengths come
 from a line search, so there is no learning rate to pick or to decay.
+
+With area indicators, a block holds whole areas and their own weights. Every few epochs those take a
+step in place, and the shared weights go on from there.
 """
 
 import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areacast.models.area_weights import as_offsets, stepped
 from areacast.models.networks import Network
 from areacast.operators.summaries import Batches, summarize
 from areacast.runtime import checkpoint
@@ -28,6 +33,7 @@ SETTLED_CHANGE = 0.1
 SETTLED_EPOCHS = 4
 
 WINDOWS_PER_BLOCK = 256
+EPOCHS_PER_AREA_STEP = 4
 
 _BLOCKS_PER_TASK = 256
 _REMEMBERED_STEPS = 10
@@ -36,10 +42,11 @@ _SUFFICIENT_DECREASE = 1e-4
 
 
 class Trained(NamedTuple):
-    """The final weights, and the train RMSE in establishments after each epoch."""
+    """The final weights, the train RMSE in establishments by epoch, and each area's weights."""
 
     weights: np.ndarray
     losses: list[float]
+    area_weights: DataFrame | None = None
 
 
 class _Point(NamedTuple):
@@ -56,6 +63,7 @@ def train(
     windows: DataFrame,
     to_establishments: Callable[[np.ndarray], np.ndarray],
     weight_decay: float = 0.0,
+    area_indicators: bool = False,
     partitions: int | None = None,
 ) -> Trained:
     """Train on the ``inputs`` and ``labels`` of ``cut_windows`` rows until the loss has settled.
@@ -65,7 +73,7 @@ def train(
     its own unit.
     """
     start = network.initial_weights(np.random.default_rng(SEED))
-    blocks = _in_blocks(windows, partitions)
+    blocks = _in_blocks(windows, partitions, area_indicators)
     if blocks is None:
         return Trained(start, [])
 
@@ -77,12 +85,16 @@ def train(
 
     point, history, losses = evaluate(start.astype(float)), deque(maxlen=_REMEMBERED_STEPS), []
     while not is_finished(losses):
-        before, point = point, _line_search(evaluate, point, _direction(point.gradient, history))
-        step, turn = point.weights - before.weights, point.gradient - before.gradient
-        if (curvature := _dot(step, turn)) > 0:
-            history.append((step, turn, curvature))
+        point = _next_point(evaluate, point, history)
+        if area_indicators and (len(losses) + 1) % EPOCHS_PER_AREA_STEP == 0:
+            blocks = _step_areas(blocks, network, point.weights)
+            point = evaluate(point.weights)
         losses.append(point.rmse)
-    return Trained(point.weights.astype(np.float32), losses)
+    trained = Trained(point.weights.astype(np.float32), losses)
+    if not area_indicators:
+        return trained
+    by_area = blocks.selectExpr("inline(arrays_zip(array_distinct(zips), area_weights))")
+    return trained._replace(area_weights=by_area.toDF("zip", "weights"))
 
 
 def is_finished(losses: list[float]) -> bool:
@@ -104,7 +116,7 @@ def predict(network: Network, weights: np.ndarray, inputs: np.ndarray) -> np.nda
     return np.vstack([network.predict(weights, piece)[:, :, 0] for piece in pieces]).astype(float)
 
 
-def _in_blocks(windows: DataFrame, partitions: int | None) -> DataFrame | None:
+def _in_blocks(windows: DataFrame, partitions: int | None, by_area: bool) -> DataFrame | None:
     """A row per block with its windows in key order; None without windows."""
     windows = checkpoint(windows.select("zip", "start_year", "inputs", "labels"))
     count = math.ceil(windows.count() / WINDOWS_PER_BLOCK)
@@ -113,15 +125,41 @@ def _in_blocks(windows: DataFrame, partitions: int | None) -> DataFrame | None:
     # A block is few bytes but much work, so the tasks are not sized by bytes.
     cores = windows.sparkSession.sparkContext.defaultParallelism
     partitions = partitions or max(count // _BLOCKS_PER_TASK, min(math.ceil(count / 4), cores))
+    key, columns = ["zip", "start_year"], ["windows.inputs", "windows.labels"]
+    if by_area:
+        untrained = "transform(array_distinct(windows.zip), zip -> binary(NULL)) AS area_weights"
+        key, columns = ["zip"], [*columns, "windows.zip AS zips", untrained]
     return checkpoint(
-        windows.withColumn("block", F.pmod(F.xxhash64("zip", "start_year"), F.lit(count)))
+        windows.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(count)))
         .repartitionByRange(partitions, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct(*windows.columns))).alias("windows"))
-        .select("windows.inputs", "windows.labels")
+        .selectExpr(*columns)
     )
 
 
+def _blocks_of(batch: pa.RecordBatch, network: Network) -> Iterator[tuple]:
+    """Each block's offsets by area and each window's area, if any, and its inputs and labels."""
+    for block in batch.to_struct_array():
+        offsets = owners = None
+        if "zips" in batch.schema.names:
+            offsets = as_offsets(block["area_weights"].values, network)
+            owners = np.unique(block["zips"].values, return_inverse=True)[1]
+        yield offsets, owners, as_tensor(block["inputs"].values), as_tensor(block["labels"].values)
+
+
+def _step_areas(blocks: DataFrame, network: Network, weights: np.ndarray) -> DataFrame:
+    shared = blocks.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+    def step(batches: Batches) -> Batches:
+        for batch in batches:
+            moved = (stepped(network, shared.value, *block) for block in _blocks_of(batch, network))
+            packed = pa.array([[area.tobytes() for area in offsets] for offsets in moved])
+            yield batch.drop_columns("area_weights").append_column("area_weights", packed)
+
+    return checkpoint(blocks.mapInArrow(step, blocks.schema))
+
+
 def _one_pass(
     blocks: DataFrame,
     network: Network,
@@ -133,9 +171,9 @@ def _one_pass(
 
     def describe(batches: Batches) -> Iterator[tuple[str, np.ndarray | float]]:
         for batch in batches:
-            for block in zip(batch["inputs"], batch["labels"], strict=True):
-                inputs, labels = (as_tensor(windows.values) for windows in block)
-                outputs, gradient = network.gradient(shared.value, inputs, labels)
+            for offsets, owners, inputs, labels in _blocks_of(batch, network):
+                own = network if offsets is None else replace(network, offsets=offsets[owners])
+                outputs, gradient = own.gradient(shared.value, inputs, labels)
                 found, truth = to_establishments(np.array([outputs[..., 0], labels[..., 0]], float))
                 yield "gradient", gradient.astype(float)
                 yield "error", network.squared_error(outputs, labels)
@@ -151,6 +189,18 @@ def _one_pass(
     return sums["error"] / sums["labels"], sums["gradient"] / sums["labels"], rmse
 
 
+def _next_point(evaluate: Callable[..., _Point], start: _Point, history: deque) -> _Point:
+    """One step, which joins the history. If the history leads nowhere, it is dropped."""
+    point = _line_search(evaluate, start, _direction(start.gradient, history))
+    if point is start and history:
+        history.clear()
+        point = _line_search(evaluate, start, _direction(start.gradient, history))
+    step, turn = point.weights - start.weights, point.gradient - start.gradient
+    if (curvature := _dot(step, turn)) > 0:
+        history.append((step, turn, curvature))
+    return point
+
+
 def _direction(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The next step by Nocedal's two-loop recursion. The first goes downhill by at most 1."""
     if not history:

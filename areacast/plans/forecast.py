@@ -1,6 +1,5 @@
 """The forecast stage: publish the saved one-year models' area forecasts, and the outlook."""
 
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from areacast.cleaning.datasets import Loader
 from areacast.columns import AREA_YEAR
 from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
-from areacast.forecasts.outlook import panel_outlook, region_outlook
+from areacast.forecasts.outlook import AREA_OUTLOOK, outlook_by_level, panel_outlook, region_outlook
 from areacast.forecasts.reports import final_year_map
 from areacast.models import neural
 from areacast.models.design import complete_rows
@@ -30,7 +29,7 @@ REGION_OUTLOOK = "forecasts/region_outlook"
 
 
 class OutlookSettings(NamedTuple):
-    """The outlook runs from three true years at ``first_year``. ``by_region`` adds regions' own."""
+    """The outlook runs from three true years at ``first_year``. ``by_region`` adds finer levels."""
 
     first_year: int = INPUT_YEARS[0]
     through: int = HORIZON_YEAR
@@ -61,17 +60,15 @@ def run_forecast(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
 
 
 def train_outlook_networks(
-    workspace: Workspace, settings: OutlookSettings, last_year: int = LAST_YEAR
+    workspace: Workspace, last_year: int = LAST_YEAR, refit_stale: bool = False
 ) -> None:
     """Train and save, ahead of time, the networks that ``run_outlook`` would find missing."""
     master = workspace.read(panel_table("master"))
-    recipes = [neural.FEEDBACK, neural.FEEDBACK_RATES] if settings.by_region else [neural.FEEDBACK]
 
-    def train(job: tuple[neural.Recipe, Scenario]) -> None:
-        recipe, scenario = job
-        neural.trained(workspace, recipe, master, scenario)
+    def train(scenario: Scenario) -> None:
+        neural.trained(workspace, neural.FEEDBACK, master, scenario, refit_stale)
 
-    concurrently(workspace.spark, train, product(recipes, holdouts(last_year)))
+    concurrently(workspace.spark, train, holdouts(last_year))
 
 
 def run_outlook(
@@ -82,6 +79,8 @@ def run_outlook(
     span = settings.first_year, settings.through, holdouts(last_year)
     if settings.by_region:
         workspace.write(REGION_OUTLOOK, region_outlook(master, loader.regions, workspace, *span))
+        levels = outlook_by_level(master, loader.regions, workspace, *span)
+        workspace.write(AREA_OUTLOOK, levels, ["level"])
     totals = panel_outlook(master, workspace, *span)
     return workspace.write(OUTLOOK, totals, attributes=settings._asdict())
 

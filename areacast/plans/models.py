@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areacast.columns import AREA_YEAR, TARGET
 from areacast.models import neural, selection
 from areacast.models.arima import ArimaModels
 from areacast.models.design import TrainingSet, model_rows
@@ -15,7 +16,7 @@ from areacast.models.forest_search import fit_best_forest, score_grid
 from areacast.models.lasso import fit_lasso
 from areacast.models.linear import LinearModel
 from areacast.models.persistence import NoChange
-from areacast.models.saving import fit_or_load, model_table
+from areacast.models.saving import fingerprint, fit_or_load, needs_fit
 from areacast.operators.rows import small_table, union_all
 from areacast.panel.master import panel_table
 from areacast.preparation.scenarios import LAST_YEAR, Scenario, holdouts
@@ -25,6 +26,9 @@ from areacast.sources.workspace import Workspace
 EVALUATIONS = "evaluation/model_evaluations"
 YEARLY_TOTALS = "evaluation/yearly_totals"
 
+# For each saved model, whether the last run "fitted" it, "loaded" it, or loaded it though "stale".
+MODEL_ORIGINS = "evaluation/model_origins"
+
 SAVED_MODELS = {
     "lstm": neural.NetworkModel,
     "lr": LinearModel,
@@ -45,15 +49,19 @@ def run_models(
     last_year: int = LAST_YEAR,
     names: Sequence[str] = MODELS,
     scenarios: Sequence[Scenario] | None = None,
+    refit_stale: bool = False,
 ) -> DataFrame:
     """Load or else fit each model, replace the evaluation tables, and return the RMSE table."""
     scenarios = scenarios or holdouts(last_year)
-    trainer = _Trainer(workspace, scenarios, last_year)
+    trainer = Trainer(workspace, scenarios, last_year, refit_stale)
     predicted = union_all(concurrently(workspace.spark, trainer.predictions, names).values())
     longest = min(scenarios, key=lambda scenario: scenario.cutoff)
     tables = {
         EVALUATIONS: compare_models(predicted, names, scenarios),
         YEARLY_TOTALS: yearly_totals(predicted, trainer.master, longest, names),
+        MODEL_ORIGINS: small_table(
+            workspace.spark, sorted(trainer.origins), "model string, scenario string, origin string"
+        ).coalesce(1),
     }
     stored = concurrently(workspace.spark, lambda to: workspace.write(to, tables[to]), tables)
     return stored[EVALUATIONS]
@@ -63,18 +71,21 @@ def compare_models(
     predicted: DataFrame, names: Sequence[str], scenarios: Sequence[Scenario]
 ) -> DataFrame:
     """One row per model with an RMSE per scenario and split, null where it has no rows."""
-    by_step = F.col("model").isin(*STEP_MODELS)
-    counted = predicted.where(~by_step | (F.col("year") != F.col("cutoff")))
-    errors = rmse(counted, ["model", "scenario", "split"]).select(
-        "model",
-        F.format_string("%s_%s_rmse", "scenario", "split").alias("measure"),
-        F.when(by_step, F.col("macro_rmse")).otherwise(F.col("pooled_rmse")).alias("rmse"),
-    )
+    measure = F.format_string("%s_%s_rmse", "scenario", "split").alias("measure")
+    errors = model_errors(predicted).select("model", measure, "rmse")
     everyone = small_table(predicted.sparkSession, ([name] for name in names), "model string")
     measures = [f"{s.name}_{split}_rmse" for s in scenarios for split in ("train", "test")]
     return union_all([errors, everyone]).groupBy("model").pivot("measure", measures).max("rmse")
 
 
+def model_errors(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``rmse`` of each model, scenario and split, measured as suits that kind of model."""
+    by_step, key = F.col("model").isin(*STEP_MODELS), [*by, "model", "scenario", "split"]
+    counted = predicted.where(~by_step | (F.col("year") != F.col("cutoff")))
+    error = F.when(by_step, F.col("macro_rmse")).otherwise(F.col("pooled_rmse"))
+    return rmse(counted, key).select(*key, error.alias("rmse"))
+
+
 def yearly_totals(
     predicted: DataFrame, master: DataFrame, scenario: Scenario, names: Sequence[str] = MODELS
 ) -> DataFrame:
@@ -110,11 +121,19 @@ def yearly_totals(
     return lines.select("model", "year", is_anchor, *actual.drop("year").columns)
 
 
-class _Trainer:
+class Trainer:
     """The stored panels in the forms that the models take, and how each model is fitted."""
 
-    def __init__(self, workspace: Workspace, scenarios: Sequence[Scenario], last_year: int):
+    def __init__(
+        self,
+        workspace: Workspace,
+        scenarios: Sequence[Scenario],
+        last_year: int,
+        refit_stale: bool = False,
+    ):
         self.workspace, self.scenarios, self.last_year = workspace, scenarios, last_year
+        self.refit_stale = refit_stale
+        self.origins: list[tuple[str, str, str]] = []
         self.master = workspace.read(panel_table("master"))
         self.rows = model_rows(workspace.read(panel_table("lagged")))
         self.train = {scenario: TrainingSet(self.rows, scenario) for scenario in scenarios}
@@ -125,8 +144,10 @@ class _Trainer:
 
         def predict(scenario: Scenario) -> DataFrame:
             if name in SAVED_MODELS:
-                fit_now = partial(fit, scenario)
-                model, _ = fit_or_load(self.workspace, name, scenario, SAVED_MODELS[name], fit_now)
+                saved = self.workspace, name, scenario, SAVED_MODELS[name]
+                rows = fingerprint(scenario.train(inputs))
+                model, origin = fit_or_load(*saved, partial(fit, scenario), rows, self.refit_stale)
+                self.origins.append((name, scenario.name, origin))
             else:
                 model = fit(scenario)
             labels = {"model": F.lit(name), "cutoff": F.lit(scenario.cutoff)}
@@ -140,7 +161,8 @@ class _Trainer:
             case "baseline":
                 return self.master, lambda _: NoChange()
             case "arima":
-                return self.master, partial(ArimaModels.fit, self.master, last_year=self.last_year)
+                series = self.master.select(*AREA_YEAR, TARGET)
+                return series, partial(ArimaModels.fit, series, last_year=self.last_year)
             case "lstm":
                 complete = neural.complete_areas(self.master)
                 return complete, partial(neural.NetworkModel.fit, neural.LSTM, complete)
@@ -153,7 +175,11 @@ class _Trainer:
         raise ValueError(f"Unknown model '{name}'. Choose from {', '.join(MODELS)}.")
 
     def _forest_fitter(self) -> Callable[[Scenario], Forest | None]:
-        """Search once for all scenarios that lack a saved forest, since they share folds."""
-        unsaved = [s for s in self.scenarios if not self.workspace.has(model_table("rf", s))]
-        grids = score_grid(self.rows, unsaved)
+        """Search once for all scenarios that need a new forest, since they share folds."""
+
+        def is_due(scenario: Scenario) -> bool:
+            rows = fingerprint(scenario.train(self.rows)) if self.refit_stale else None
+            return needs_fit(self.workspace, "rf", scenario, rows, self.refit_stale)
+
+        grids = score_grid(self.rows, list(filter(is_due, self.scenarios)))
         return lambda scenario: fit_best_forest(scenario.train(self.rows), grids[scenario])

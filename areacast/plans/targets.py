@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.cleaning.datasets import DATASETS, DETAIL_QUARANTINE, Loader, processed_table
-from areacast.models.neural import FEEDBACK, FEEDBACK_RATES
+from areacast.models.neural import FEEDBACK
 from areacast.operators.rows import union_all
 from areacast.panel.master import panel_table
 from areacast.plans import data, features, forecast, models, next_year
@@ -38,6 +38,7 @@ _CHART_TABLES = [
     forecast.MAP_FEED,
     forecast.OUTLOOK,
     forecast.REGION_OUTLOOK,
+    forecast.AREA_OUTLOOK,
     next_year.NEXT_YEAR,
 ]
 _DOWNLOADED = (*REPORT_TABLES, download_files.SERIES)
@@ -46,6 +47,7 @@ _SIDE_TABLES = [
     totals_files.QUARANTINE,
     features.UNBALANCED,
     features.BUSINESS_MIX,
+    models.MODEL_ORIGINS,
     *map(download_files.parsed_table, _DOWNLOADED),
     *map(download_files.quarantine_table, (*_DOWNLOADED, download_files.REPORTS)),
 ]
@@ -61,21 +63,23 @@ def run_targets(
     last_year: int = LAST_YEAR,
     outlook: OutlookSettings = OutlookSettings(),
     resume: bool = False,
+    refit_stale: bool = False,
 ) -> None:
     """Run the named stages in their own order; "all" names the four, and "clean" comes last.
 
-    Saved models are always reused. With ``resume``, so is every stage that has run to its end since
-    the stage before it did. "forecast" includes the long-range outlook. "next_year" refits the
-    best model on all years and forecasts the year after them.
+    Saved models are reused; with ``refit_stale``, only those whose train rows are unchanged. With
+    ``resume``, so is every stage that has run to its end since the stage before it did. "forecast"
+    includes the long-range outlook. "next_year" refits the best model on all years and forecasts
+    the year after them.
     """
     targets = set(targets)
     if unknown := targets.difference(TARGETS):
         raise ValueError(f"Unknown target {sorted(unknown)}. Choose from {', '.join(TARGETS)}.")
     stages = [stage for stage in STAGES if targets & {stage, "all"}]
-    fits = [partial(models.run_models, workspace, last_year)]
-    if "forecast" in stages:
+    fits = [partial(models.run_models, workspace, last_year, refit_stale=refit_stale)]
+    if "forecast" in stages or refit_stale:
         # A network's many short jobs leave most of a cluster idle, so they run beside the models.
-        fits.append(partial(forecast.train_outlook_networks, workspace, outlook, last_year))
+        fits.append(partial(forecast.train_outlook_networks, workspace, last_year, refit_stale))
     runs = {
         "data": lambda: data.run_data(loader, workspace),
         "features": lambda: features.run_features(workspace),
@@ -105,7 +109,7 @@ def run_targets(
 
 def own_tables(workspace: Workspace) -> list[str]:
     """Every table and model that the stages write. Anything else in the folder is left alone."""
-    names = (*models.SAVED_MODELS, FEEDBACK.name, FEEDBACK_RATES.name)
+    names = (*models.SAVED_MODELS, FEEDBACK.name)
     saved_models = [table for name in names for table in workspace.names_under(f"models/{name}")]
     return [*map(_receipt, _STEPS), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES, *saved_models]
 

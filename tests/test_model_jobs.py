@@ -130,6 +130,15 @@ def test_long_range_forecasts_reach_2050(run):
     assert np.isfinite(areas).all(axis=None) and (regions["est"] > 0).all()
 
 
+def test_the_published_area_paths_start_near_the_truth_and_stay_positive(run):
+    areas = run(forecasts.publish_area_outlook, "year").query("level == 'area'")
+    assert areas["year"].max() == 2050 and areas["est_pred"].between(0, 1e5).all()
+    first = areas.query("year == origin + 1").dropna().groupby(["scenario", "origin"])
+    assert list(first.groups) == [("long", 2014), ("long", 2018), ("short", 2014), ("short", 2020)]
+    for _, rows in first:
+        assert root_mean_square(rows["est_pred"] - rows["est_true"]) < 0.1 * rows["est_true"].std()
+
+
 def test_separate_runs_of_the_stages_agree_and_are_accurate(run, table, small_master):
     evaluations = run(plans.run_models_stage, "model").set_index("model")
     for scenario in SCENARIOS:

@@ -1,3 +1,5 @@
+from collections import deque
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -28,8 +30,9 @@ def panel(small_master):
         FeedForward((3, 5, 4, 1), strides=(0.5,)),
         Recurrent(3, 4, strides=(2.0,)),
         Recurrent(3, 4, ahead=3, strides=(0.5, 1.0, 2.0)),
+        Recurrent(3, 4, 3, ((0.5, 0.75), (1.0, 0.0), (0.25, 0.5)), strides=(0.5, 1.0, 2.0)),
     ],
-    ids=["linear", "dense", "lstm", "feedback"],
+    ids=["linear", "dense", "lstm", "feedback", "by rates"],
 )
 def test_gradients_match_finite_differences(network):
     rng = np.random.default_rng(0)
@@ -45,6 +48,27 @@ def test_gradients_match_finite_differences(network):
     assert_allclose(network.gradient(weights, inputs, labels)[1], expected, atol=1e-7)
 
 
+def test_an_areas_offsets_act_and_learn_as_the_weights_of_an_indicator_column():
+    rng, narrow, wide = np.random.default_rng(1), Recurrent(3, 4), Recurrent(4, 4)
+    weights = rng.normal(0, 0.5, len(wide.initial_weights(rng)))
+    inputs, labels = rng.normal(size=(6, 5, 4)), rng.normal(size=(6, 5, 1))
+    inputs[:, :, 3] = indicator = np.array([[1], [1], [0], [0], [1], [0]])
+    own, expected = slice(3 * 16, 4 * 16), wide.gradient(weights, inputs, labels)
+
+    network = replace(narrow, offsets=indicator * weights[own])
+    found = network.offset_gradients(np.delete(weights, own), inputs[:, :, :3], labels)
+    assert_allclose(found[0], expected[0])
+    assert_allclose((indicator * found[1]).sum(axis=0), expected[1][own])
+
+
+def test_a_misleading_history_is_dropped_for_the_plain_gradient():
+    def bowl(weights):
+        return training._Point(weights, float(weights @ weights), 2 * weights, 0.0)
+
+    history = deque([(np.array([1e-12]), np.array([1.0]), 1e-12)])
+    assert training._next_point(bowl, bowl(np.array([3.0])), history).objective == 4
+
+
 def test_training_ends_at_the_fourth_settled_epoch_or_the_fiftieth():
     losses = [9.0, 9.0, 5.0, 5.05, 3.0, 3.0, 2.0, 1.95]
     assert [training.is_finished(losses[:n]) for n in range(9)] == [False] * 8 + [True]
@@ -112,7 +136,7 @@ def test_without_windows_a_network_predicts_no_change(odd_master):
 
 
 def test_the_feedback_network_beats_no_change_on_held_out_years(small_master):
-    model = NetworkModel.fit(neural.FEEDBACK_RATES, small_master, LONG)
+    model = NetworkModel.fit(neural.FEEDBACK, small_master, LONG)
     rolled = ordered(model.roll_forward(small_master, 2012, 2050), "zip")
     truth = small_master.toPandas().pivot(index="zip", columns="year", values="est").to_numpy(float)
 
@@ -129,7 +153,7 @@ def test_region_totals_sum_their_areas_paths(spark, odd_master, workspace):
     # Area 5 lacks a feature and area 105 a count in its input years. Area 100 opens too late.
     regions = made_up.regions(spark, ([0, 5, 5, 100, 105], [2012]), ([5], [2012]))
     found = outlook.region_outlook(odd_master, regions, workspace, 2012, 2020, [LONG])
-    model = neural.trained(workspace, neural.FEEDBACK_RATES, odd_master, LONG)
+    model = neural.trained(workspace, neural.FEEDBACK, odd_master, LONG)
     counts = made_up.odd_panel().query("year <= 2014").fillna(0).groupby("zip")["est"].agg(list)
     rolled = model.roll_forward(odd_master, 2012, 2020).collect()
     paths = {row.zip: np.array(counts[row.zip] + row.forecasts) for row in rolled}
@@ -164,6 +188,35 @@ def test_the_panels_outlook_and_the_backtest_sum_one_networks_paths(spark, odd_m
     assert_same_rows(backtest, expected, tolerance=1e-6)
 
 
+def test_all_levels_of_the_outlook_add_up_from_the_backtested_paths(spark, odd_master, workspace):
+    truth = made_up.odd_panel().set_index(["zip", "year"])["est"]
+    everyone, pair = truth.index.unique("zip").tolist(), [0, 104]
+    regions = made_up.regions(spark, (everyone * 2, []), (pair, [2012]), ([100], []), ([7], []))
+    levels = outlook.outlook_by_level(odd_master, regions, workspace, 2012, 2030, [LONG])
+    found = levels.toPandas().set_index(["level", "id", "origin", "year"]).sort_index()
+    areas, values = found.loc["area"], ["areas", "est_true", "est_pred"]
+
+    # Areas 100 and 101 open late, and area 102 lacks 2016.
+    assert areas.groupby("origin").size().to_dict() == {2014: 22 * 16, 2018: 22 * 12}
+    assert (areas["est_pred"] > 0).all() and set(found.loc["region"].index.unique("id")) == {1, 2}
+    assert_array_equal(areas["est_true"], truth.reindex(areas.index.droplevel("origin")))
+    members = {("panel", 0): areas, ("region", 1): areas, ("region", 2): areas.loc[pair]}
+    for level, own in members.items():
+        sums = own.groupby(["origin", "year"])[values].sum(min_count=1)
+        assert_allclose(found.loc[level][values], sums)
+
+    panel = ordered(outlook.panel_outlook(odd_master, workspace, 2012, 2030, [LONG]), "year")
+    assert_allclose(found.loc["region", 1, 2014]["est_pred"], panel["est_pred"][3:])
+    backtest = outlook.backtest_regions(odd_master, regions, workspace, scenarios=[LONG])
+    scored = ordered(backtest.where("region_id = 2"), "origin", "year")
+    published = found.loc["region", 2].query("2019 <= year <= 2021")
+    assert_allclose(published["est_pred"], scored["est_pred"])
+    assert workspace.names_under("models") == ["models/feedback_lstm"]
+
+    early = outlook.outlook_by_level(odd_master, regions, workspace, 2012, 2016, [LONG])
+    assert set(early.select("origin", "year").collect()) == {(2014, 2015), (2014, 2016)}
+
+
 def test_without_windows_the_outlook_has_only_true_totals(odd_master, workspace):
     found = outlook.panel_outlook(odd_master, workspace, scenarios=[Scenario("early", 2015)])
     assert found.selectExpr("count(*)", "count(est_true)", "count(est_pred)").first() == (39, 10, 0)

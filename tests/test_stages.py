@@ -57,10 +57,23 @@ def test_every_output_is_stored_once(finished):
         assert set(finished.read(table).toPandas()["year"]) == set(range(2012, 2031))
 
 
-@pytest.mark.parametrize("name", [neural.FEEDBACK.name, neural.FEEDBACK_RATES.name])
-def test_the_outlook_reuses_the_networks_trained_beside_the_models(finished, name):
-    for table in (saving.model_table(name, scenario) for scenario in SCENARIOS):
+def test_all_outlooks_reuse_the_networks_trained_beside_the_models(finished):
+    for table in (saving.model_table(neural.FEEDBACK.name, scenario) for scenario in SCENARIOS):
         assert finished.has(table) and finished.superseded(table) == []
+    levels = finished.read(forecast.AREA_OUTLOOK).where("level = 'panel' AND origin = 2014")
+    panel = finished.read(forecast.OUTLOOK).where("year > 2014")
+    columns = ["scenario", "year", "areas", "est_pred"]
+    assert_same_rows(levels.select(columns), panel.select(columns).collect())
+
+
+def test_one_corrected_row_marks_its_models_as_stale_until_they_are_refitted(copy, master):
+    one_row = f"zip = {master.dropna()['zip'].mode()[0]} AND year = 2020"
+    lagged = copy.read(panel_table("lagged"))
+    copy.write(panel_table("lagged"), lagged.withColumn("emp", F.expr(f"emp + int({one_row})")))
+    for refit_stale, origin in [(False, "stale"), (True, "fitted"), (True, "loaded")]:
+        models.run_models(copy, names=["arima", "lasso"], refit_stale=refit_stale)
+        origins = ordered(copy.read(models.MODEL_ORIGINS), "model", "scenario")["origin"]
+        assert origins.tolist() == ["loaded", "loaded", "loaded", origin]
 
 
 def test_fresh_runs_give_the_same_counts_and_totals(spark, tiny_dir, finished):
@@ -143,7 +156,7 @@ def test_resuming_redoes_the_stages_after_one_that_ran_again(copy, loader, monke
     ran = []
     for stage in targets.STAGES:
         module = getattr(targets, stage)
-        monkeypatch.setattr(module, f"run_{stage}", lambda *_, name=stage: ran.append(name))
+        monkeypatch.setattr(module, f"run_{stage}", lambda *_, name=stage, **__: ran.append(name))
     targets.run_targets(["features"], loader, copy)
     targets.run_targets(["all"], loader, copy, resume=True)
     assert ran == ["features", "models", "forecast"]
