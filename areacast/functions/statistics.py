@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Values that agree to fourteen digits differ only by floating-point error.
 _EQUAL_WITHIN = 1e-14
-_RANKED_DECIMALS = 9
+RANKED_DECIMALS = 9
 
 
 def varies(value: Column | str) -> Column:
@@ -31,4 +31,4 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def largest_first(score: Column) -> list[Column]:
     """Sort keys for features: by score, ignoring floating-point noise, and then by name."""
-    return [F.round(score, _RANKED_DECIMALS).desc_nulls_last(), F.col("feature").asc()]
+    return [F.round(score, RANKED_DECIMALS).desc_nulls_last(), F.col("feature").asc()]

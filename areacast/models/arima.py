@@ -27,27 +27,32 @@ _AREAS_AT_ONCE = 64
 _FIT_FIELDS = ["phi", "theta", "sigma2", "loglik", "next_change"]
 
 
-def train_levels(series: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+def train_levels(
+    series: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = ()
+) -> DataFrame:
     """Per scenario, the ``levels`` of each area with enough gapless years up to the cutoff."""
-    history = series.groupBy("zip").agg(F.expr("sort_array(collect_list((year, est))) AS history"))
+    history = F.expr("sort_array(collect_list((year, est))) AS history")
     return (
-        per_scenario(history, scenarios)
+        per_scenario(series.groupBy(*by, "zip").agg(history), scenarios)
         .withColumn("levels", F.expr("filter(history, entry -> entry.year <= cutoff).est"))
         .where(f"size(levels) >= {MIN_YEARS} AND size(levels) = cutoff - history[0].year + 1")
     )
 
 
-def fit_parameters(series: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
-    """A row of parameters per row of ``train_levels``.
+def fit_parameters(
+    series: DataFrame, scenarios: Sequence[Scenario], by: Sequence[str] = ()
+) -> DataFrame:
+    """A row of parameters per row of ``train_levels``. ``by`` tells apart several panels.
 
     ``next_change`` is the expected change in the first year after the cutoff.
     """
     ship_package(series.sparkSession)
     fit = F.pandas_udf(_fit_batch, ", ".join(f"{name} double" for name in _FIT_FIELDS))
     return (
-        train_levels(series, scenarios)
+        train_levels(series, scenarios, by)
         .withColumn("fit", fit("levels"))
         .selectExpr(
+            *by,
             "scenario",
             "cutoff",
             "zip",

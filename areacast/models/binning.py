@@ -1,6 +1,7 @@
 """The bins between which a forest's trees may cut."""
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +46,23 @@ def fit_scales(rows: DataFrame) -> list[Scale]:
             strength.alias("strength"),
         )
     )
-    ordered = sorted(extremes.collect(), key=lambda row: (-row.strength, row.feature))
+    return _scales(extremes.collect())
+
+
+def fit_held_scales(target: np.ndarray, values: np.ndarray) -> list[Scale]:
+    """``fit_scales`` for a matrix of the ``PREDICTORS`` that one task holds."""
+    varies = (np.ptp(values, axis=0) > 0) & (np.ptp(target) > 0)
+    spread = np.where(varies, values.std(axis=0) * target.std(), np.inf)
+    covariance = (target - target.mean()) @ (values - values.mean(axis=0)) / len(target)
+    least = np.abs(values).min(axis=0, where=values != 0, initial=np.inf)
+    limits = values.min(axis=0, initial=0), np.where(least < np.inf, least, 1), values.max(axis=0)
+    columns = (column.tolist() for column in (*limits, np.abs(covariance / spread).round(6)))
+    return _scales(zip(PREDICTORS, *columns, strict=True))
+
+
+def _scales(extremes: Iterable[tuple[str, float, float, float, float]]) -> list[Scale]:
     scales = []
-    for feature, floor, least, most, _ in ordered:
+    for feature, floor, least, most, _ in sorted(extremes, key=lambda row: (-row[-1], row[0])):
         span = math.log(max((most - floor) / least, 1))
         scales.append(Scale(feature, floor, math.log(least), span / (BINS - 2) or 1.0))
     return scales
@@ -65,6 +80,14 @@ def binned(scales: list[Scale]) -> Column:
     return F.expr(f"unhex(array_join({digits}, '')) AS bins")
 
 
+def held_bins(scales: list[Scale], values: np.ndarray) -> np.ndarray:
+    """``binned`` for a matrix of the ``PREDICTORS``."""
+    features, floor, log_least, log_step = zip(*scales, strict=True)
+    above = values[:, list(map(PREDICTORS.index, features))] - floor
+    bins = 1.5 + (np.log(np.where(above > 0, above, 1)) - log_least) / log_step
+    return (np.clip(bins, 1, BINS - 1) * (above > 0)).astype(np.uint8)
+
+
 def bin_matrix(bins: pa.Array) -> np.ndarray:
     """A column of ``bins`` as a matrix with a column per scale."""
     return np.frombuffer(b"".join(bins.to_numpy(False)), np.uint8).reshape(len(bins), -1)

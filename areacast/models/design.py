@@ -2,18 +2,18 @@
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
 from areacast.models.least_squares import Factor, pooled
 from areacast.operators.ordering import with_position
-from areacast.operators.rows import without_nulls
-from areacast.operators.summaries import Batches, as_matrix, summarize
+from areacast.operators.rows import small_table, without_nulls
+from areacast.operators.summaries import Batches, as_matrix, fold, summarize
 from areacast.panel.master import lagged_panel, read_master_panel
 from areacast.preparation.scenarios import Scenario
 from areacast.runtime import checkpoint
@@ -21,6 +21,7 @@ from areacast.runtime import checkpoint
 # The columns of every factor, in order. Area indicators, if asked for, follow them.
 DESIGN_COLUMNS = [TARGET, *PREDICTORS]
 INDICATOR_PREFIX = "zip_"
+EFFECT_SCHEMA = "zip bigint, effect double"
 
 # Rows ordered by area and year are cut into this many blocks for cross-validation.
 BLOCKS = 5
@@ -48,6 +49,10 @@ class Areas(NamedTuple):
     years: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Areas":
+        return cls(*(rows[name].to_numpy() for name in AREA_YEAR), as_matrix(rows, DESIGN_COLUMNS))
+
     def where(self, wanted: np.ndarray) -> "Areas":
         return Areas(self.zips[wanted], self.years[wanted], self.values[wanted])
 
@@ -67,13 +72,19 @@ class Areas(NamedTuple):
         return sum(reached, np.zeros(len(self.zips), int))
 
 
-def whole_areas(batches: Batches) -> Iterator[Areas]:
-    """A partition of ``model_rows`` in chunks that never cut an area in two."""
+Describe = Callable[[Areas], Iterable[tuple[Hashable, Any]]]
+
+
+class Plane(Protocol):
+    """A linear prediction without area effects, as a column and for the ``values`` of rows."""
+
+    def shared_part(self) -> Column: ...
 
-    def areas(batch: pa.RecordBatch) -> Areas:
-        keys = (batch[name].to_numpy() for name in AREA_YEAR)
-        return Areas(*keys, as_matrix(batch, DESIGN_COLUMNS))
+    def shared_values(self, values: np.ndarray) -> np.ndarray: ...
 
+
+def whole_areas(batches: Batches) -> Iterator[Areas]:
+    """A partition of ``model_rows`` in chunks that never cut an area in two."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
@@ -81,27 +92,43 @@ def whole_areas(batches: Batches) -> Iterator[Areas]:
         last_area_start = int(np.argmax(zips == zips[-1]))
         unfinished = [rows[last_area_start:]]
         if last_area_start:
-            yield areas(rows[:last_area_start])
-    yield from map(areas, unfinished)
+            yield Areas.of(rows[:last_area_start])
+    yield from map(Areas.of, unfinished)
 
 
 class TrainingSet:
-    """A scenario's train years of ``model_rows``. What several models need is computed once."""
+    """The ``model_rows`` to learn from, or a scenario's. What models share is computed once."""
 
-    def __init__(self, rows: DataFrame, scenario: Scenario):
+    def __init__(self, rows: DataFrame, scenario: Scenario | None = None):
         self.spark = rows.sparkSession
-        self.rows = scenario.train(rows)
+        self.rows = scenario.train(rows) if scenario else rows
+
+    def summarize(self, describe: Describe, merge: Callable) -> dict:
+        """In one pass, what ``describe`` yields for chunks of whole areas, merged by key."""
+
+        def describe_all(batches: Batches) -> Iterator[tuple[Hashable, Any]]:
+            return (entry for areas in whole_areas(batches) for entry in describe(areas))
+
+        return summarize(self.rows, describe_all, merge)
+
+    def effects(self, known: Iterable[tuple[int, float]]) -> DataFrame:
+        """A few areas' effects as a table."""
+        return small_table(self.spark, known, EFFECT_SCHEMA)
+
+    def mean_residuals(self, plane: Plane) -> DataFrame:
+        """Every area's effect: how far its rows lie above the plane on average."""
+        residual = F.col(TARGET) - plane.shared_part()
+        return self.rows.groupBy("zip").agg(F.avg(residual).alias("effect"))
 
     def factors(
         self, pieces: Callable[[Areas], Iterable[tuple[Hashable, np.ndarray]]]
     ) -> dict[Hashable, Factor]:
         """In one pass, a factor per key of the rows that ``pieces`` derives from whole areas."""
 
-        def describe(batches: Batches) -> Iterator[tuple[Hashable, Factor]]:
-            for areas in whole_areas(batches):
-                yield from ((key, Factor.of(rows)) for key, rows in pieces(areas) if len(rows))
+        def describe(areas: Areas) -> Iterator[tuple[Hashable, Factor]]:
+            return ((key, Factor.of(rows)) for key, rows in pieces(areas) if len(rows))
 
-        return summarize(self.rows, describe, Factor.merge)
+        return self.summarize(describe, Factor.merge)
 
     def by_year(self, indicators: Sequence[int] = ()) -> dict[int, Factor]:
         """A factor per year, ascending."""
@@ -129,7 +156,9 @@ class TrainingSet:
     def block_starts(self) -> list[tuple[int, int]]:
         """The first (zip, year) of each later block. Sizes differ by at most one, larger first."""
         size, larger = divmod(self.size, BLOCKS)
-        positions = [block * size + min(block, larger) for block in range(1, BLOCKS)]
+        return self._keys_at([block * size + min(block, larger) for block in range(1, BLOCKS)])
+
+    def _keys_at(self, positions: list[int]) -> list[tuple[int, int]]:
         numbered = with_position(self.rows.select(*AREA_YEAR), by=[], order=AREA_YEAR)
         firsts = numbered.where(F.col("position").isin(positions)).select(*AREA_YEAR)
         return sorted(map(tuple, firsts.collect()))
@@ -144,6 +173,27 @@ class TrainingSet:
         return dict(sorted(self.factors(pieces).items()))
 
 
+class HeldTrainingSet(TrainingSet):
+    """Rows, ordered by area and year, that one task holds. Area effects are a ``dict`` here."""
+
+    def __init__(self, areas: Areas):
+        self.areas = areas
+
+    def summarize(self, describe: Describe, merge: Callable) -> dict:
+        return fold(describe(self.areas), merge) if len(self.areas.zips) else {}
+
+    def effects(self, known: Iterable[tuple[int, float]]) -> dict[int, float]:
+        return dict(known)
+
+    def mean_residuals(self, plane: Plane) -> dict[int, float]:
+        zips, _, means = self.areas.means()
+        residuals = means[:, 0] - plane.shared_values(means)
+        return dict(zip(zips.tolist(), residuals.tolist(), strict=True))
+
+    def _keys_at(self, positions: list[int]) -> list[tuple[int, int]]:
+        return list(zip(self.areas.zips[positions], self.areas.years[positions], strict=True))
+
+
 def leave_one_out(blocks: dict[int, Factor]) -> dict[int, Factor]:
     """For each block, the factor of all other blocks."""
     return {held: pooled(blocks[key] for key in blocks if key != held) for held in blocks}

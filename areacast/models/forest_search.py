@@ -38,25 +38,36 @@ def score_grid(
     base: ForestSettings = DEFAULT_FOREST,
 ) -> dict[Scenario, list[GridScore]]:
     """Score every setting on each train year but the first, after training on the years before."""
-    grid = [replace(base, trees=n, max_depth=depth) for depth, n in product(depths, tree_counts)]
-    largest = replace(base, trees=max(tree_counts), max_depth=max(depths))
+    grid = grid_of(tree_counts, depths, base)
 
     def fold_errors(year: int) -> Sequence[float]:
-        forest = fit_forest(rows.where(F.col("year") < year), largest)
+        forest = fit_forest(rows.where(F.col("year") < year), grid[-1])
         predicted = forest.predict_as(rows.where(F.col("year") == year), grid)
         errors = (f"sqrt(avg(pow(means[{at}] - est_true, 2)))" for at in range(len(grid)))
         return predicted.selectExpr(*errors).first()
 
     test_years = [y for y in distinct_years(rows)[1:] if any(y <= s.cutoff for s in scenarios)]
     by_year = concurrently(rows.sparkSession, fold_errors, reversed(test_years))
-    scores = {}
-    for scenario in scenarios:
-        folds = [errors for year, errors in by_year.items() if year <= scenario.cutoff]
-        scores[scenario] = [
-            GridScore(settings, len(folds), fmean(errors))
-            for settings, errors in zip(grid, zip(*folds, strict=True), strict=False)
-        ]
-    return scores
+    return {scenario: grid_scores(grid, by_year, scenario) for scenario in scenarios}
+
+
+def grid_of(
+    tree_counts: Sequence[int] = TREE_COUNTS,
+    depths: Sequence[int] = DEPTHS,
+    base: ForestSettings = DEFAULT_FOREST,
+) -> list[ForestSettings]:
+    """Every size with every depth. The last is the largest, which holds all the others."""
+    pairs = product(sorted(depths), sorted(tree_counts))
+    return [replace(base, trees=trees, max_depth=depth) for depth, trees in pairs]
+
+
+def grid_scores(
+    grid: Sequence[ForestSettings], by_year: dict[int, Sequence[float]], scenario: Scenario
+) -> list[GridScore]:
+    """From each year's errors to their means over a scenario's folds; none without folds."""
+    folds = [errors for year, errors in by_year.items() if year <= scenario.cutoff]
+    by_setting = zip(grid, zip(*folds, strict=True), strict=False)
+    return [GridScore(settings, len(folds), fmean(errors)) for settings, errors in by_setting]
 
 
 def best_score(scores: Sequence[GridScore]) -> GridScore | None:

@@ -12,10 +12,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from areacast.models.design import BLOCKS, DESIGN_COLUMNS, TrainingSet, leave_one_out, whole_areas
+from areacast.models.design import BLOCKS, DESIGN_COLUMNS, Areas, TrainingSet, leave_one_out
 from areacast.models.least_squares import Factor, pooled
 from areacast.models.linear import LinearModel
-from areacast.operators.summaries import Batches, summarize
 
 PATH_STEPS = 100
 SMALLEST_ALPHA_RATIO = 1e-3
@@ -63,7 +62,7 @@ def search_lasso(train: TrainingSet) -> LassoSearch | None:
     cv_mse = np.mean(errors, axis=0)
     chosen = int(cv_mse.argmin())
     slopes = -paths[_ALL_BLOCKS][1:, chosen] / scale[0]
-    model = LinearModel.of(train.spark, fitted_on[_ALL_BLOCKS], slopes, indicators)
+    model = LinearModel.of(train, fitted_on[_ALL_BLOCKS], slopes, indicators)
     model = replace(model, settings={"alpha": float(alphas[chosen])})
     return LassoSearch(alphas.tolist(), cv_mse.tolist(), chosen, model)
 
@@ -83,7 +82,7 @@ def refit_lasso(train: TrainingSet, alpha: float) -> LinearModel:
         path = _residual_weights(rows, scale, alphas)
         fits = {_ALL_BLOCKS: rows}, {_ALL_BLOCKS: path}
         if not (missing := _areas_in_need(train, indicators, *fits, alphas)):
-            model = LinearModel.of(train.spark, rows, -path[1:, 0] / scale[0], indicators)
+            model = LinearModel.of(train, rows, -path[1:, 0] / scale[0], indicators)
             return replace(model, settings={"alpha": alpha})
         indicators = sorted(indicators + missing)
 
@@ -144,14 +143,13 @@ def _areas_in_need(
         entries = (entry for excess_by_area in found for entry in excess_by_area.items())
         return dict(heapq.nlargest(AREAS_PER_CHECK, entries, key=lambda entry: entry[::-1]))
 
-    def describe(batches: Batches) -> Iterator[tuple[int, dict[int, float]]]:
-        for areas in whole_areas(batches):
-            blocks, unindicated = areas.blocks(starts), ~np.isin(areas.zips, indicators)
-            for held, (rows, weights, offsets) in fits.items():
-                zips, counts, means = areas.where(unindicated & (blocks != held)).means()
-                pull = np.abs(means @ weights - offsets) * (counts / rows)[:, None]
-                excess = (pull - alphas).max(axis=1)
-                over = excess > _TOLERANCE
-                yield held, worst(dict(zip(zips[over].tolist(), excess[over], strict=True)))
-
-    return sorted(set().union(*summarize(train.rows, describe, worst).values()))
+    def describe(areas: Areas) -> Iterator[tuple[int, dict[int, float]]]:
+        blocks, unindicated = areas.blocks(starts), ~np.isin(areas.zips, indicators)
+        for held, (rows, weights, offsets) in fits.items():
+            zips, counts, means = areas.where(unindicated & (blocks != held)).means()
+            pull = np.abs(means @ weights - offsets) * (counts / rows)[:, None]
+            excess = (pull - alphas).max(axis=1)
+            over = excess > _TOLERANCE
+            yield held, worst(dict(zip(zips[over].tolist(), excess[over], strict=True)))
+
+    return sorted(set().union(*train.summarize(describe, worst).values()))

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, PREDICTORS, TARGET
@@ -22,7 +22,6 @@ from areacast.models.design import (
 )
 from areacast.models.evaluation import predictions
 from areacast.models.least_squares import Factor, free_directions, least_norm, pooled
-from areacast.operators.rows import small_table
 from areacast.preparation.scenarios import Scenario
 from areacast.preparation.selector import names_like
 
@@ -39,34 +38,39 @@ class LinearModel:
     slopes: dict[str, float]
     mean: dict[str, float]
     std: dict[str, float]
-    effects: DataFrame
+    effects: DataFrame | dict[int, float]
     known_areas_only: bool = False
     settings: dict = field(default_factory=dict)
 
     @classmethod
     def of(
-        cls, spark: SparkSession, train: Factor, slopes: np.ndarray, indicators: Sequence[int] = ()
+        cls, train: TrainingSet, rows: Factor, slopes: np.ndarray, indicators: Sequence[int] = ()
     ) -> "LinearModel":
-        """The model through the train mean, with a slope for each predictor and indicator."""
+        """The model through the rows' mean, with a slope for each predictor and indicator."""
         numeric, effects = np.split(slopes, [len(PREDICTORS)])
         nonzero = [entry for entry in zip(indicators, effects.tolist(), strict=True) if entry[1]]
         return cls(
-            intercept=float(train.mean[0] - train.mean[len(DESIGN_COLUMNS) :] @ effects),
+            intercept=float(rows.mean[0] - rows.mean[len(DESIGN_COLUMNS) :] @ effects),
             slopes=dict(zip(PREDICTORS, numeric.tolist(), strict=True)),
-            mean=dict(zip(DESIGN_COLUMNS, train.mean.tolist(), strict=False)),
-            std=dict(zip(DESIGN_COLUMNS, train.std.tolist(), strict=False)),
-            effects=small_table(spark, nonzero, "zip bigint, effect double"),
+            mean=dict(zip(DESIGN_COLUMNS, rows.mean.tolist(), strict=False)),
+            std=dict(zip(DESIGN_COLUMNS, rows.std.tolist(), strict=False)),
+            effects=train.effects(nonzero),
         )
 
-    def shared_part(self) -> Column:
-        """The prediction without the area's effect."""
+    def shared_part(self, prefix: str = "") -> Column:
+        """The prediction without the area's effect, from the columns with this prefix."""
         terms = (
-            f"{slope!r}D * ({name} - ({self.mean[name]!r}D))"
+            f"{slope!r}D * ({prefix}{name} - ({self.mean[name]!r}D))"
             for name, slope in self.slopes.items()
             if slope
         )
         return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
 
+    def shared_values(self, values: np.ndarray) -> np.ndarray:
+        """The same within a task, for a matrix of the ``DESIGN_COLUMNS``."""
+        mean, slopes = ([of[name] for name in PREDICTORS] for of in (self.mean, self.slopes))
+        return self.intercept + (values[:, 1:] - mean) @ slopes
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """``zip``, ``year``, ``est_true`` and ``est_pred`` for model rows."""
         narrow = rows.select(*AREA_YEAR, TARGET, self.shared_part().alias("shared"))
@@ -100,7 +104,7 @@ def fit_subset(train: TrainingSet, features: Sequence[str]) -> LinearModel | Non
     indicators = indicated_areas(features)
     factor = pooled(train.by_year(indicators).values()) if indicators else train.overall
     slopes = _subset_slopes(factor, _scale_of(train, features, indicators))
-    return LinearModel.of(train.spark, factor, slopes, indicators)
+    return LinearModel.of(train, factor, slopes, indicators)
 
 
 def fit_area_intercepts(train: TrainingSet) -> LinearModel | None:
@@ -109,7 +113,7 @@ def fit_area_intercepts(train: TrainingSet) -> LinearModel | None:
     if not factors:
         return None
     slopes = _subset_slopes(factors["within"], factors["all"].scale[1:])
-    model = LinearModel.of(train.spark, factors["all"], slopes)
+    model = LinearModel.of(train, factors["all"], slopes)
     return _with_area_effects(replace(model, known_areas_only=True), train)
 
 
@@ -126,7 +130,7 @@ def fit_all_indicators(train: TrainingSet) -> LinearModel | None:
     slopes = _slopes_beside_indicators(factors["within"], factors["between"], scale)
     typical = factors["between"].mean
     intercept = float(typical[0] + (train.overall.mean - typical)[1:] @ slopes)
-    model = LinearModel.of(train.spark, train.overall, slopes)
+    model = LinearModel.of(train, train.overall, slopes)
     return _with_area_effects(replace(model, intercept=intercept), train)
 
 
@@ -209,5 +213,4 @@ def _squared_error(test: Factor, origin: np.ndarray | float, slopes: np.ndarray)
 
 
 def _with_area_effects(model: LinearModel, train: TrainingSet) -> LinearModel:
-    residual = F.col(TARGET) - model.shared_part()
-    return replace(model, effects=train.rows.groupBy("zip").agg(F.avg(residual).alias("effect")))
+    return replace(model, effects=train.mean_residuals(model))

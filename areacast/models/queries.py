@@ -5,23 +5,35 @@ or else in a new one.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
+from pyspark.ml import Pipeline
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areacast.cleaning.datasets import Loader
 from areacast.cleaning.totals import read_establishment_series
 from areacast.models import arima, autoregression, forest_search, linear, neural, selection
 from areacast.models.arima_orders import SMALL_ORDERS, search_orders
 from areacast.models.design import TrainingSet, read_model_rows
+from areacast.models.estimators import (
+    BUILT_IN_SETS,
+    Candidate,
+    FeatureSelector,
+    FeatureSetSearch,
+    LeastSquares,
+)
 from areacast.models.evaluation import predictions, rmse
 from areacast.models.forest import fit_forest
+from areacast.models.identity import identity_effects
 from areacast.models.lasso import fit_lasso, search_lasso
 from areacast.models.neural import NetworkModel
 from areacast.models.persistence import no_change_by_split
-from areacast.models.saving import fit_or_load, save_model
-from areacast.operators.rows import small_table, union_all, with_blank_row
-from areacast.panel.master import read_master_panel
-from areacast.preparation.scenarios import LAST_YEAR, LONG, SCENARIOS, Scenario
+from areacast.models.saving import fingerprint, fit_or_load, fit_or_load_pipeline, save_model
+from areacast.operators.rows import distinct_years, small_table, union_all, with_blank_row
+from areacast.panel.master import balance, read_master_panel, unbalanced_panel
+from areacast.preparation.scenarios import LAST_YEAR, LONG, SCENARIOS, Scenario, split_by_year
 from areacast.runtime import concurrently
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
@@ -31,6 +43,12 @@ HEADLINE_FRAGMENTS = ("est", "emp", "income", "total_")
 BACKTEST_ORIGINS = range(2013, LAST_YEAR)
 BACKTEST_HORIZON = 3
 ARIMA_TABLE = "models/arima/parameters"
+TUNED_PIPELINE = "tuned_selector"
+
+_TUNED_SCHEMA = (
+    "scenario string, zip bigint, year int, split string, feature_set string, "
+    "features array<string>, cv_rmse double, est_true bigint, est_pred double"
+)
 
 
 def correlation_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +89,8 @@ def feature_set_search(
         train = TrainingSet(rows, scenario)
         candidates = selection.compare_feature_sets(train)
         chosen = selection.best_of(candidates)
-        save_model(workspace, "lr", scenario, selection.fit_feature_set(train, chosen))
+        model = selection.fit_feature_set(train, chosen)
+        save_model(workspace, "lr", scenario, model, fingerprint(train.rows))
         return [(*candidate, candidate is chosen) for candidate in candidates]
 
     return _report(
@@ -79,6 +98,41 @@ def feature_set_search(
     )
 
 
+def tuned_selector_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    candidates: Sequence[Candidate | str] = BUILT_IN_SETS,
+) -> DataFrame:
+    """Forecasts from a saved pipeline of selector and regression, tuned over the feature sets.
+
+    A pipeline that is already saved is loaded and not tuned again.
+    """
+    rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
+    selector, folds = FeatureSelector(), distinct_years(rows)[1:]
+    grid = ParamGridBuilder().addGrid(selector.featureSet, list(candidates)).build()
+    search = FeatureSetSearch(Pipeline(stages=[selector, LeastSquares()]), grid)
+    nothing = small_table(spark, [], _TUNED_SCHEMA)
+
+    def forecast(scenario: Scenario) -> DataFrame:
+        if not any(year <= scenario.cutoff for year in folds):
+            return nothing
+        train = scenario.train(rows)
+        fit, trained_on = partial(search.fit, train), fingerprint(train)
+        model, _ = fit_or_load_pipeline(workspace, TUNED_PIPELINE, scenario, fit, trained_on)
+        selected = model.stages[0]
+        chosen = {
+            "feature_set": F.lit(selected.getOrDefault("label")),
+            "features": F.lit(selected.listed).cast("array<string>"),
+            "cv_rmse": F.lit(selected.getOrDefault("cvRmse")),
+            "est_true": F.col("est"),
+        }
+        scored = split_by_year(model.transform(rows), [scenario]).withColumns(chosen)
+        return scored.select(nothing.columns)
+
+    return _stack(spark, forecast)
+
+
 def feature_subset_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized coefficients of a linear model on the headline counts."""
     rows = read_model_rows(spark, data_dir)
@@ -135,7 +189,8 @@ def lasso_forecast(
     rows, workspace = read_model_rows(spark, data_dir), workspace or Workspace.scratch(spark)
 
     def forecast(scenario: Scenario) -> DataFrame:
-        model = save_model(workspace, "lasso", scenario, fit_lasso(TrainingSet(rows, scenario)))
+        train = TrainingSet(rows, scenario)
+        model = save_model(workspace, "lasso", scenario, fit_lasso(train), fingerprint(train.rows))
         alpha = F.lit(model.settings["alpha"] if model else None).cast("double")
         return predictions(model, rows, scenario).withColumn("alpha", alpha)
 
@@ -152,7 +207,7 @@ def forest_grid_search(
     def refit(scenario: Scenario) -> list[tuple]:
         scores, best = grids[scenario], forest_search.best_score(grids[scenario])
         forest = forest_search.fit_best_forest(scenario.train(rows), scores)
-        save_model(workspace, "rf", scenario, forest)
+        save_model(workspace, "rf", scenario, forest, fingerprint(scenario.train(rows)))
         return [
             (s.settings.trees, s.settings.max_depth, s.folds, s.cv_rmse, s is best) for s in scores
         ]
@@ -174,6 +229,15 @@ def forest_forecast(
     return _stack(spark, forecast)
 
 
+def area_identity_effects(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The forest's and the LSTM's forecasts for all areas, with and without knowing the area."""
+    everyone = unbalanced_panel(Loader.from_tables(spark, data_dir))
+    workspace = workspace or Workspace.scratch(spark)
+    return identity_effects(balance(everyone), everyone.drop("years"), workspace)
+
+
 def arima_fit(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

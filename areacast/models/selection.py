@@ -1,21 +1,24 @@
 """Three ways to pick features for the linear model, and the search among their results."""
 
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from areacast.columns import PREDICTORS, TARGET
-from areacast.functions.statistics import largest_first
+from areacast.columns import PREDICTORS
+from areacast.functions.statistics import RANKED_DECIMALS
 from areacast.models import linear
-from areacast.models.design import BLOCKS, INDICATOR_PREFIX, TrainingSet, leave_one_out
+from areacast.models.design import BLOCKS, INDICATOR_PREFIX, Areas, TrainingSet, leave_one_out
 from areacast.models.forest import fit_forest
 from areacast.models.least_squares import least_norm
-from areacast.operators.rows import small_table
 from areacast.runtime import concurrently
 
 FEATURE_COUNT = 30
+ALL_FEATURES = "all"
 
 # Scores this close are equal, and the earlier column wins, so that reruns pick alike.
 _SAME_SCORE = 1e-11
@@ -45,23 +48,26 @@ def most_correlated(train: TrainingSet, count: int = FEATURE_COUNT) -> list[Pick
     if not factor or not factor.std[0]:
         return []
     unit = factor.centered * factor.scale / np.sqrt(factor.rows - 1)
-    scored = zip(PREDICTORS, (unit[:, 0] @ unit[:, 1:]).tolist(), factor.std[1:], strict=True)
-    varying = ((name, score) for name, score, std in scored if std)
-    predictors = small_table(train.spark, varying, "feature string, score double")
-
-    rows, spread = F.col("rows"), float(np.linalg.norm(factor.centered[:, 0]))
-    lift = (F.col("mean") - float(factor.mean[0])) / spread
-    indicators = (
-        train.rows.groupBy("zip")
-        .agg(F.count("*").alias("rows"), F.avg(TARGET).alias("mean"))
-        .where(rows < factor.rows)
-        .select(
-            F.concat(F.lit(INDICATOR_PREFIX), "zip").alias("feature"),
-            (lift * F.sqrt(rows / (1 - rows / factor.rows))).alias("score"),
-        )
+    predictors = map(Pick, PREDICTORS, (unit[:, 0] @ unit[:, 1:]).tolist())
+    spread = np.linalg.norm(factor.centered[:, 0])
+
+    def describe(areas: Areas) -> Iterator[tuple[str, list[tuple[str, float]]]]:
+        zips, rows, means = areas.means()
+        varies = rows < factor.rows
+        zips, rows, lift = zips[varies], rows[varies], (means[varies, 0] - factor.mean[0]) / spread
+        scores = lift * np.sqrt(rows / (1 - rows / factor.rows))
+        names = (f"{INDICATOR_PREFIX}{area}" for area in zips)
+        yield "areas", _strongest(count, zip(names, scores.tolist(), strict=True))
+
+    indicators = train.summarize(describe, partial(_strongest, count))["areas"]
+    varying = compress(predictors, factor.std[1:])
+    return [Pick(*pick) for pick in _strongest(count, varying, indicators)]
+
+
+def _strongest(count: int, *picks: Iterable[tuple[str, float]]) -> list[tuple[str, float]]:
+    return heapq.nsmallest(
+        count, chain(*picks), key=lambda pick: (-round(abs(pick[1]), RANKED_DECIMALS), pick[0])
     )
-    strongest = predictors.union(indicators).orderBy(largest_first(F.abs("score"))).limit(count)
-    return [Pick(*row) for row in strongest.collect()]
 
 
 def select_forward(train: TrainingSet, count: int = FEATURE_COUNT) -> list[Pick]:
@@ -114,9 +120,25 @@ def compare_feature_sets(train: TrainingSet) -> list[FeatureSet]:
     if len(train.yearly) < 2:
         return []
     picks = concurrently(train.spark, lambda name: SELECTORS[name](train), SELECTORS)
-    features = [sorted(pick.feature for pick in picked) for picked in picks.values()]
-    subsets = map(FeatureSet, SELECTORS, features, linear.backtest_subsets(train, features))
-    return [*subsets, FeatureSet("all", None, linear.backtest_all_indicators(train))]
+    return compare_picks(train, picks.values())
+
+
+def compare_picks(train: TrainingSet, picks: Iterable[list[Pick]]) -> list[FeatureSet]:
+    """``compare_feature_sets``, given what each of the ``SELECTORS`` has picked."""
+    sets = [*(sorted(pick.feature for pick in picked) for picked in picks), None]
+    return list(map(FeatureSet, [*SELECTORS, ALL_FEATURES], sets, backtest(train, sets)))
+
+
+def backtest(train: TrainingSet, sets: Sequence[list[str] | None]) -> list[float]:
+    """Each set's mean RMSE over the yearly folds. None stands for all predictors and areas."""
+    subsets = iter(linear.backtest_subsets(train, [names for names in sets if names is not None]))
+    everything = linear.backtest_all_indicators(train) if None in sets else None
+    return [everything if names is None else next(subsets) for names in sets]
+
+
+def fit_features(train: TrainingSet, names: list[str] | None) -> linear.LinearModel | None:
+    """The linear model on the named features, or on all predictors and areas."""
+    return linear.fit_all_indicators(train) if names is None else linear.fit_subset(train, names)
 
 
 def best_of(candidates: list[FeatureSet]) -> FeatureSet | None:
@@ -128,11 +150,7 @@ def fit_feature_set(train: TrainingSet, chosen: FeatureSet | None) -> linear.Lin
     """The linear model on the chosen features, fitted on all train rows."""
     if chosen is None:
         return None
-    if chosen.features is None:
-        model = linear.fit_all_indicators(train)
-    else:
-        model = linear.fit_subset(train, chosen.features)
-    return replace(model, settings=chosen._asdict())
+    return replace(fit_features(train, chosen.features), settings=chosen._asdict())
 
 
 def fit_best_linear(train: TrainingSet) -> linear.LinearModel | None:

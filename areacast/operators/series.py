@@ -26,24 +26,29 @@ WIDE = WindowShape("wide", 5, 5, 1)
 MULTI = WindowShape("multi", 3, 3, 3)
 
 
-def area_timeline() -> WindowSpec:
-    """An area's rows in year order."""
-    return Window.partitionBy("zip").orderBy("year")
+def area_timeline(by: Sequence[str] = ()) -> WindowSpec:
+    """An area's rows in year order. ``by`` tells apart several panels in one table."""
+    return Window.partitionBy(*by, "zip").orderBy("year")
 
 
 def lag_features(
-    panel: DataFrame, current: Sequence[str], rows_back: int = 1, suffix: str = ""
+    panel: DataFrame,
+    current: Sequence[str],
+    rows_back: int = 1,
+    suffix: str = "",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace every column but the key and ``current`` by its value ``rows_back`` rows earlier.
 
     The ``current`` columns get their earlier value as ``<name>_lag_<rows_back>``. An area's first
     rows have nothing to look back on and are dropped; a null value never drops a row.
     """
-    values = [name for name in panel.columns if name not in AREA_YEAR]
-    earlier = F.lag(F.struct(*values), rows_back).over(area_timeline())
-    paired = panel.select(*AREA_YEAR, *current, earlier.alias("earlier"))
+    key = [*by, *AREA_YEAR]
+    values = [name for name in panel.columns if name not in key]
+    earlier = F.lag(F.struct(*values), rows_back).over(area_timeline(by))
+    paired = panel.select(*key, *current, earlier.alias("earlier"))
     return paired.where(F.col("earlier").isNotNull()).selectExpr(
-        *AREA_YEAR,
+        *key,
         *(f"`{n}`" if n in current else f"earlier.`{n}` AS `{n}{suffix}`" for n in values),
         *(f"earlier.`{name}` AS `{name}_lag_{rows_back}`" for name in current),
     )

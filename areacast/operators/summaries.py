@@ -48,17 +48,12 @@ def summarize(
     """
     ship_package(rows.sparkSession)
 
-    def fold(entries: Iterable[tuple[Hashable, Summary]]) -> dict[Hashable, Summary]:
-        merged = {}
-        for key, summary in entries:
-            merged[key] = merge(merged[key], summary) if key in merged else summary
-        return merged
-
     def fold_partials(partials: Iterable[tuple[int, bytes]]) -> dict[Hashable, Summary]:
-        return fold(entry for _, blob in sorted(partials) for entry in pickle.loads(blob).items())
+        entries = (entry for _, blob in sorted(partials) for entry in pickle.loads(blob).items())
+        return fold(entries, merge)
 
     def describe_partition(batches: Batches) -> Batches:
-        yield _partial(TaskContext.get().partitionId(), fold(describe(batches)))
+        yield _partial(TaskContext.get().partitionId(), fold(describe(batches), merge))
 
     def merge_group(group: pa.Table) -> pa.Table:
         slots, blobs = group["slot"].to_pylist(), group["summaries"].to_pylist()
@@ -74,6 +69,16 @@ def summarize(
     return fold_partials(partials.collect())
 
 
+def fold(
+    entries: Iterable[tuple[Hashable, Summary]], merge: Callable[[Summary, Summary], Summary]
+) -> dict[Hashable, Summary]:
+    """The summaries of each key, merged in their order."""
+    merged = {}
+    for key, summary in entries:
+        merged[key] = merge(merged[key], summary) if key in merged else summary
+    return merged
+
+
 def as_matrix(batch: pa.RecordBatch, names: Iterable[str], dtype: type = np.float64) -> np.ndarray:
     """The named columns side by side, with NaN for null."""
     columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]

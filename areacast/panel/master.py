@@ -52,11 +52,15 @@ def balance(counted: DataFrame) -> DataFrame:
     return counted.where(F.col("years") == most).drop("years")
 
 
-def master_panel(loader: Loader) -> DataFrame:
-    """The balanced panel straight from the raw tables, without storing the datasets between."""
+def unbalanced_panel(loader: Loader) -> DataFrame:
+    """The ``count_years`` rows straight from the raw tables, without storing the datasets."""
     # The joins are inner, so regions that take a shuffle need to be looked up only once.
-    joined = loader.regions.keep_late(join_datasets(loader.clean))
-    return balance(checkpoint(count_years(joined)))
+    return checkpoint(count_years(loader.regions.keep_late(join_datasets(loader.clean))))
+
+
+def master_panel(loader: Loader) -> DataFrame:
+    """The balanced panel straight from the raw tables."""
+    return balance(unbalanced_panel(loader))
 
 
 def read_master_panel(spark: SparkSession, data_dir: str) -> DataFrame:
