@@ -4,13 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areacast.cleaning.datasets import Loader
 from areacast.forecasts.long_range import HORIZON_YEAR
+from areacast.functions.text import year_before
+from areacast.operators.rows import union_all
 from areacast.panel.master import PANEL_DATASETS, lagged_panel, panel_table, read_master_panel
-from areacast.plans import data, features, forecast, models, new_year, targets, totals_updates
+from areacast.plans import (
+    data,
+    features,
+    forecast,
+    models,
+    new_year,
+    refresh,
+    targets,
+    totals_updates,
+)
+from areacast.plans.each_region import study_regions
 from areacast.plans.next_year import publish_next_year
 from areacast.preparation.scenarios import LAST_YEAR, LONG, SHORT
 from areacast.runtime import concurrently
 from areacast.sources.download_files import with_download_files
 from areacast.sources.tables import parquet_tables
+from areacast.sources.totals_files import FILE_SUFFIX
 from areacast.sources.workspace import Workspace
 
 
@@ -103,6 +116,27 @@ def upsert_totals_files(
     return totals_updates.merge_files(loader.raw("totals_files"), loader.regions, workspace)
 
 
+def refresh_after_corrections(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """How the totals files of the holdout years, and then all files, revise linear forecasts."""
+    loader, workspace = Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark)
+    refresh.start(loader, workspace)
+    files = loader.raw("totals_files")
+    recent = files.where(year_before(FILE_SUFFIX, "path") > LONG.cutoff)
+    return union_all(
+        refresh.apply_delivery(number, delivery, loader.regions, Workspace(spark, workspace.root))
+        for number, delivery in enumerate([recent, files], start=1)
+    )
+
+
+def run_each_region(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Study every region as if it were the only one; return its models' errors and settings."""
+    return study_regions(Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark))
+
+
 def append_panel_year(
     spark: SparkSession, data_dir: str, year: int = LAST_YEAR, workspace: Workspace | None = None
 ) -> DataFrame:
