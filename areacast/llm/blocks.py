@@ -1,5 +1,6 @@
 """Working on texts inside a task: blocks of a bounded size, their words, and hashes of those."""
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,8 +21,11 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Masks for the first 0 to 8 bytes of a little-endian 64-bit number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 _LONG_WORD = 32
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_GAP = re.compile(rb"\s")
 
 
 class Words(NamedTuple):
@@ -44,6 +48,15 @@ def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield block
 
 
+def slices(text: bytes) -> Iterator[bytes]:
+    """A text in one or more slices of about ``BLOCK_BYTES``, cut only at white space."""
+    start = 0
+    while gap := _GAP.search(text, start + BLOCK_BYTES):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def row_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Blocks of the binary column ``text``, each with the other columns of its rows."""
     for batch in batches:
@@ -100,7 +113,7 @@ def split_words(texts: list[bytes]) -> Words:
     eight_bytes = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
     def chunk(words: np.ndarray | slice, offset: int) -> np.ndarray:
-        mask = _FIRST_BYTES[np.minimum(lengths[words] - offset, 8)]
+        mask = FIRST_BYTES[np.minimum(lengths[words] - offset, 8)]
         return eight_bytes[starts[words] + offset] & mask
 
     hashes = scramble(chunk(slice(None), 0) + lengths.astype(np.uint64) * ODD_MULTIPLIER)

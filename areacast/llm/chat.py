@@ -2,80 +2,122 @@
 
 A dialogue of ``n`` participants yields ``n`` training examples. In each, one participant is the
 assistant, the others are users with their names, and the loss covers only the assistant's turns.
+
+Every example holds its whole dialogue. So that no row is unbounded, it is stored as a run of
+segments, nearly always just one. Their borders and offsets are worked out from lengths alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areacast.llm.tables import ranked, stored
+from areacast.llm.tables import never_broadcast, stored
 
 # The ChatML markers around a turn.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
+ASSISTANT, UNKNOWN_SPEAKER = "assistant", "unknown"
+FIXED_ROLES = ("system", "tool")
+
+# Towards a segment's size, a turn counts this much more than its text. That bounds its turns too.
+TURN_OVERHEAD = 256
+
+_MESSAGE = ["conversation", "order"]
+_SEGMENT = ["conversation", "part"]
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", max_turns: int = 1024
+    turns: DataFrame,
+    speaker: str = "role",
+    fixed_roles: Sequence[str] = FIXED_ROLES,
+    segment_size: int = 1 << 20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``text`` and a speaker once for each participant.
 
-    An example has ``conv_id``, the ``assistant``'s name, ``part``, ``n_turns``, ``text``,
-    ``turn_mask`` (which turns are the assistant's) and ``loss_spans`` (their content and end
-    markers, as character offsets ``start`` and ``end``). A conversation of more than ``max_turns``
-    continues in further parts, so that no row or task holds an unbounded one; no turn is dropped.
+    A row has ``conv_id``, the ``assistant``'s name, ``segment`` from 0, ``start``, ``n_turns``,
+    ``text``, ``turn_mask`` (which turns are the assistant's) and ``loss_spans`` (their content and
+    end markers). Offsets count characters of the whole example, which is its segments' texts joined
+    in order and is the same for any ``segment_size``. A turn of any length is never cut.
 
-    The speaker ``system`` keeps its role and has no perspective. A null speaker is ``unknown``, a
-    null text is empty, and null ids form one conversation. Repeated rows count once. Turns are
-    ordered by number, nulls first, and ties by speaker and text. Markers inside a text are
-    defused, and a name keeps only letters, digits, ``.`` and ``-`` in its header. Other columns are
-    ignored. No rows, or no participants, give no rows.
+    Speakers among the ``fixed_roles`` keep their role and have no perspective. A null speaker is
+    ``unknown``, a null text is empty, and null ids form one conversation. Repeated rows count once.
+    Turns are ordered by number, nulls first; ties by speaker, the text's start and its hash.
+    Markers inside a text are defused. In a header, a name's unusual characters are percent-encoded,
+    so names stay distinct. Other columns are ignored. No rows, or no participants, give no rows.
     """
-    message = F.struct(
-        "turn",
-        F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    if segment_size < 1:
+        raise ValueError("segment_size must be at least 1.")
+    text = F.coalesce("text", F.lit(""))
+    name = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker")
+    order = F.struct("turn", name, F.left(text, F.lit(16)), F.unhex(F.md5(text))).alias("order")
     # Joins match structs even where their fields are null.
-    messages = turns.select(F.struct("conv_id").alias("conversation"), message.alias("message"))
-    sizes = messages.groupBy("conversation").count()
-    long_ones = stored(sizes.where(F.col("count") > max_turns).select("conversation"))
-    views = _whole(messages.join(long_ones, "conversation", "left_anti"))
-    if not long_ones.isEmpty():
-        long_messages = messages.join(long_ones, "conversation", "left_semi")
-        views = views.unionByName(_in_parts(long_messages, max_turns))
-    return _rendered(views.where(F.col("assistant") != SYSTEM))
-
+    messages = turns.select(F.struct("conv_id").alias("conversation"), order, text.alias("text"))
+
+    outline = _outline(messages, segment_size)
+    later = stored(outline.where("part > 0").select(*_MESSAGE, "part"))
+    entry = F.struct("order", "order.speaker", "text")
+    segments = (
+        messages.join(later, _MESSAGE, "left")
+        .groupBy("conversation", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("messages"))
+    )
+    views = never_broadcast(_views(outline, fixed_roles))
+    return _rendered(segments.join(views, _SEGMENT), fixed_roles)
+
+
+def _outline(messages: DataFrame, segment_size: int) -> DataFrame:
+    """Each distinct message's ``length`` and ``part``, by running sums within sorted ranges."""
+    lengths = messages.select(*_MESSAGE, F.length("text").cast("bigint").alias("length"))
+    in_order = lengths.distinct().orderBy(_MESSAGE)
+    ranges = stored(in_order.withColumn("range", F.spark_partition_id()))
+    size, key = F.col("length") + TURN_OVERHEAD, ["conversation", "range"]
+    earlier = _sum_before(F.sum(size), ["conversation"], "range").alias("earlier")
+    before = F.col("earlier") + _sum_before(size, key, "order")
+    placed = ranges.join(never_broadcast(ranges.groupBy(key).agg(earlier)), key)
+    parts = placed.withColumn("before", before)
+    return stored(parts.selectExpr(*_MESSAGE, "length", f"before DIV {segment_size} AS part"))
+
+
+def _views(outline: DataFrame, fixed_roles: Sequence[str]) -> DataFrame:
+    """For each participant and part of a conversation, its ``segment`` number and its ``start``."""
+    speaker = F.col("order.speaker")
+    role_length = F.length(_role_of_other(speaker, fixed_roles))
+    frame = len(f"{TURN_START}\n{TURN_END}\n") + role_length
+    parts = outline.groupBy(_SEGMENT).agg(F.sum(F.col("length") + frame).alias("as_others"))
+    own = outline.where(~speaker.isin(*fixed_roles)).groupBy(*_SEGMENT, speaker.alias(ASSISTANT))
+    own = own.agg(F.sum(role_length - len(ASSISTANT)).alias("shorter"))
+
+    example = ["conversation", ASSISTANT]
+    length = F.col("as_others") - F.coalesce("shorter", F.lit(0))
+    return (
+        parts.join(never_broadcast(own.select(example).distinct()), "conversation")
+        .join(never_broadcast(own), [*_SEGMENT, ASSISTANT], "left")
+        .withColumn("segment", _sum_before(F.lit(1), example, "part"))
+        .withColumn("start", _sum_before(length, example, "part"))
+    )
 
-def _in_order() -> Column:
-    return F.sort_array(F.collect_set("message")).alias("messages")
 
+def _sum_before(value: Column, group: Sequence[str], order: str) -> Column:
+    return F.sum(value).over(Window.partitionBy(*group).orderBy(order)) - value
 
-def _whole(messages: DataFrame) -> DataFrame:
-    dialogues = messages.groupBy("conversation").agg(_in_order())
-    assistant = F.explode(F.array_distinct("messages.speaker")).alias("assistant")
-    return dialogues.select("*", F.lit(0).cast("bigint").alias("part"), assistant)
 
+def _role_of_other(speaker: Column, fixed_roles: Sequence[str]) -> Column:
+    def encoded(symbol: Column) -> Column:
+        as_bytes = F.regexp_replace(F.hex(symbol), "..", "%$0")
+        return F.when(symbol.rlike(unusual), as_bytes).otherwise(symbol)
 
-def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    numbered = ranked(messages.distinct(), F.lit(0), F.col("conversation"), F.col("message"))
-    numbered = numbered.select("row.*", "position")
-    firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
-    part = F.expr(f"(position - first) DIV {max_turns}").alias("part")
-    parts = numbered.join(firsts, "conversation").groupBy("conversation", part).agg(_in_order())
-    speakers = numbered.select("conversation", F.col("message.speaker").alias("assistant"))
-    return parts.join(speakers.distinct(), "conversation")
+    unusual = r"[^\p{L}\p{N}._-]"
+    symbols = F.regexp_extract_all(speaker, F.lit("(?s)."), 0)
+    name = F.when(speaker.rlike(unusual), F.array_join(F.transform(symbols, encoded), ""))
+    as_user = F.concat(F.lit("user name="), F.coalesce(name, speaker))
+    return F.when(speaker.isin(*fixed_roles), speaker).otherwise(as_user)
 
 
-def _rendered(views: DataFrame) -> DataFrame:
+def _rendered(views: DataFrame, fixed_roles: Sequence[str]) -> DataFrame:
     def framed(message: Column) -> Column:
-        is_own = message.speaker == F.col("assistant")
-        name = F.regexp_replace(message.speaker, r"[^\p{L}\p{N}.-]", "_")
-        role = (
-            F.when(is_own, "assistant")
-            .when(message.speaker == SYSTEM, SYSTEM)
-            .otherwise(F.concat(F.lit("user name="), name))
-        )
+        is_own = message.speaker == F.col(ASSISTANT)
+        role = F.when(is_own, ASSISTANT).otherwise(_role_of_other(message.speaker, fixed_roles))
         content = message.text
         for marker in (TURN_START, TURN_END):
             content = F.replace(content, F.lit(marker), F.lit(marker.replace("|", "¦")))
@@ -93,12 +135,13 @@ def _rendered(views: DataFrame) -> DataFrame:
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start bigint, end bigint>>")
-    nothing = F.struct(F.lit(0).cast("bigint").alias("length"), no_spans.alias("spans"))
+    nothing = F.struct(F.col("start").alias("length"), no_spans.alias("spans"))
     lines = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))
     return views.withColumn("turns", F.transform("messages", framed)).select(
         "conversation.conv_id",
-        "assistant",
-        "part",
+        ASSISTANT,
+        "segment",
+        "start",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("text"),
         F.col("turns.is_own").alias("turn_mask"),

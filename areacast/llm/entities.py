@@ -1,18 +1,31 @@
 """Finding personal data in text, with regular expressions in SQL functions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areacast.llm.names import SCRIPTS, TITLES
+from areacast.llm import names as lists
+from areacast.llm.names import HAN, SCRIPTS, TITLES
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai and East Asian scripts have no spaces, so their characters don't continue a word.
+_SPACED = r"&&[^\u0E00-\u0E7F\u2E80-\uD7FF]"
+_LETTER, _SYMBOL = rf"[\p{{L}}{_SPACED}]", rf"[\p{{L}}\p{{N}}{_SPACED}]"
+_START, _END = f"(?<!{_SYMBOL})", f"(?!{_SYMBOL})"
 _NO_FRACTION, _NO_DECIMALS = r"(?<!\d\.)", r"(?!\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_MAILBOX = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+"
-_LABEL = r"[\p{L}\p{N}-]{1,63}"
-_SECRET_NAME = r"(?i:api[_-]?key|password|passwd|secret|token)[\"']? {0,3}[=:] {0,3}[\"']?"
+_MAILBOX = rf"{_SYMBOL}[{_SYMBOL}._%+-]{{0,63}}+"
+_LABEL = rf"[{_SYMBOL}-]{{1,63}}"
+_SECRET_NAME = (
+    r"(?:(?i:(?:api|access|secret)[_-]?key|pass(?:word|wd|phrase)|secret|token)"
+    r"[\"']? {0,3}[=:] {0,3}[\"']?|Bearer )"
+)
 _SECRET_BRAND = r"AKIA|gh[opsu]_|sk-|xox[abp]-"
-_SECRET_SYMBOL = r"[A-Za-z0-9_+/=-]"
+# All that stands in quotes, or else a word with a digit or an odd symbol inside.
+_SECRET_VALUE = (
+    r"(?<=\")[^\"\n]{6,}+(?=\"|$)|(?<=')[^'\n]{6,}+(?='|$)"
+    r"|(?=[\w+/=.-]{0,64}(?:\d|[!#$%&*?@^~]++\w))[!-~&&[^\"']]{6,}(?<![.,;:)])"
+)
 _HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}"
 
 # The lengths of European bank account numbers (IBAN), and the countries that use each.
@@ -39,11 +52,8 @@ _IBANS = "|".join(
 
 # What each kind of identifier looks like. Where several match, the first one listed wins.
 IDENTIFIERS = {
-    "email": rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
-    "secret": (
-        rf"{_SECRET_NAME}(?:(?<=[\"'])|(?={_SECRET_SYMBOL}{{0,64}}\d)){_SECRET_SYMBOL}{{8,}}+"
-        rf"|(?:{_SECRET_BRAND})[A-Za-z0-9_-]{{16,}}+"
-    ),
+    "email": rf"{_MAILBOX}@(?:{_LABEL}\.){{1,8}}{_LETTER}{{2,24}}",
+    "secret": rf"{_SECRET_NAME}(?:{_SECRET_VALUE})|(?:{_SECRET_BRAND})[A-Za-z0-9_-]{{16,}}+",
     "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBANS})",
     "ipv6_address": (
         rf"[23Ff]\p{{XDigit}}{{3}}(?:(?::{_HEX_GROUP}){{7}}"
@@ -59,6 +69,7 @@ IDENTIFIERS = {
     "ip_address": rf"{_NO_FRACTION}{_OCTET}(?:\.{_OCTET}){{3}}{_NO_DECIMALS}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){8,14}"
+        r"|(?<!\d[ .-])0[1-9](?:\d{1,3}[ -]\d{3,4}[ -]\d{3,4}|(?:[ .]\d\d){4})(?![ .-]\d)"
     ),
 }
 _NUMBER_KINDS = ("card", "national_id", "ip_address", "phone")
@@ -76,54 +87,111 @@ _KEPT_PREFIXES = {
     "phone": r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)",
 }
 
-_FEMALE_NAMES = [name for script in SCRIPTS for name in script.female_names]
-_MALE_NAMES = [name for script in SCRIPTS for name in script.male_names]
-_TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? "
-_NAME = f"(?!{_TITLE})" + r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_GIVEN_NAME = f"(?:{'|'.join(_FEMALE_NAMES + _MALE_NAMES)}) "
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+_GIVEN_NAMES = {
+    "female": [name for script in (*SCRIPTS, HAN) for name in script.female_names],
+    "male": [name for script in (*SCRIPTS, HAN) for name in script.male_names],
+}
+_KNOWN = _any_of(name for script in SCRIPTS for name in script.female_names + script.male_names)
+_TITLE = _any_of(title for titles in TITLES.values() for title in titles) + r"\.? "
+_OPENER = _any_of(lists.OPENERS) + ",? "
+_PARTICLES = f"(?:{_any_of(lists.PARTICLES)}[ -]){{0,2}}"
+_INITIAL = r"\p{Lu}\. "
+_NAME = rf"(?!{_TITLE})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?+"
+_MORE = f" (?:{_INITIAL}){{0,2}}{_PARTICLES}"
+_NAME_LIKE = (
+    f"(?!{_OPENER}|{_any_of(lists.NOT_PEOPLE)}{_END}){_NAME}(?<!{_any_of(lists.NOT_NAME_ENDINGS)})"
+)
+_NO_WORD_BEFORE, _NO_WORD_AFTER = r"(?<!\p{Lu}\p{Ll}{1,30} )", r"(?! \p{Lu}\p{Ll})"
+
+# How a person's name is told. The first of these that matches wins.
+_PEOPLE = {
+    "after a title": f"(?:{_TITLE}){{1,2}}(?:{_INITIAL}){{0,2}}{_NAME}(?:{_MORE}{_NAME}){{0,2}}",
+    "by a known given name": f"{_KNOWN}{_MORE}{_NAME}(?:{_MORE}{_NAME_LIKE}){{0,2}}",
+    "surname first": f"{_NO_WORD_BEFORE}{_NAME_LIKE}, {_KNOWN}{_END}(?!{_MORE}{_NAME})",
+    "after initials": f"(?:{_INITIAL}){{2,3}}{_NAME_LIKE}",
+    "by shape": (
+        rf"{_NO_WORD_BEFORE}(?:{_OPENER}){{0,2}}(?<first>{_NAME_LIKE})(?! \k<first>{_END})"
+        f"(?:{_MORE}{_NAME_LIKE}){{1,2}}+{_NO_WORD_AFTER}"
+    ),
+}
+_TWO_CAPITALS = r"(?=\p{Lu}[\p{L}'’-]{0,64}+[.,]? (?:\p{Ll}{2,3}[ -]){0,2}\p{Lu})"
+_ARABIC_PERSON = rf"{_KNOWN}(?: (?:بن )?(?:{_KNOWN}|ال\p{{IsArabic}}{{2,20}}){_END}){{1,2}}"
+_HAN_PERSON = (
+    f"[{''.join(HAN.male_surnames)}](?:\\p{{IsHan}}{{1,2}}(?={_any_of(lists.HAN_TITLES)})"
+    f"|[{''.join(HAN.female_names + HAN.male_names)}]{{1,2}})"
+)
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:(?:{_TITLE}){{1,2}}(?:{_NAME} )?|(?:{_GIVEN_NAME}){{1,2}}){_NAME}{_END}"
+    f"{_TWO_CAPITALS}{_START}{_any_of(_PEOPLE.values())}{_END}"
+    rf"|(?=[\u0600-\u9FFF])(?:{_START}{_ARABIC_PERSON}|{_HAN_PERSON})"
 )
+_PART = rf"{_NAME}|\p{{Lu}}(?=\.)|(?<!\S)(?!بن )\p{{Lo}}+"
 
 
 def names_in(text: Column) -> Column:
     """Each ``name`` that is part of a person's name, with its ``kind`` and ``gender``.
 
-    A person is a form of address or a known given name, followed by a capitalised surname.
+    Besides titles and known given names, two or three capitalised words in a row count as a person
+    unless one of them is a word for a place, a body or a thing. That errs towards replacing.
     """
 
     def parts(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
-        title = F.regexp_extract(person, r"^\p{L}+", 0)
-        gender = (
-            F.when(title.isin(TITLES["female"]), "female")
-            .when(title.isin(TITLES["male"]) | words[0].isin(_MALE_NAMES), "male")
-            .when(words[0].isin(_FEMALE_NAMES), "female")
-            .otherwise("unknown")
-        )
-        return F.transform(
-            words,
-            lambda word, place: F.struct(
-                word.alias("name"),
-                gender.alias("gender"),
-                F.when(place == F.size(words) - 1, "surname").otherwise("given_name").alias("kind"),
-            ),
-        )
+        bare = F.regexp_replace(person, f"^(?:{_TITLE}|{_OPENER})+", "")
+        words, title = F.regexp_extract_all(bare, F.lit(_PART), 0), F.split(person, "[. ]")[0]
+        given = F.when(_is_han(bare), F.right(bare, F.lit(1)))
+        given = given.when(bare.contains(","), F.get(words, 1)).otherwise(F.get(words, 0))
+        hints = [
+            *((title.isin(TITLES[sex]), sex) for sex in _GIVEN_NAMES),
+            *((given.isin(_GIVEN_NAMES[sex]), sex) for sex in _GIVEN_NAMES),
+            *((bare.rlike(f"{_any_of(lists.ENDINGS[sex])}$"), sex) for sex in _GIVEN_NAMES),
+        ]
+        gender = F.coalesce(*(F.when(*hint) for hint in hints), F.lit("unknown")).alias("gender")
+        surname_place = F.when(bare.contains(","), 0).otherwise(F.size(words) - 1)
+
+        def described(word: Column, place: Column) -> Column:
+            kind = F.when(F.length(word) == 1, "initial").when(_is_han(word), "han_name")
+            kind = kind.when(place == surname_place, "surname").otherwise("given_name")
+            return F.struct(word.alias("name"), gender, kind.alias("kind"))
+
+        return F.transform(words, described)
 
     people = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-    return F.sort_array(F.flatten(F.transform(people, parts)))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(people, parts))))
 
 
 def mention_pattern(names: Column) -> Column:
-    """Matches identifiers, and these names wherever they stand, even alone or in capitals."""
+    """Matches identifiers, and these names wherever they stand, even alone or in capitals.
+
+    Initials and names that are ordinary words match only next to a title or another of the names.
+    """
     numbers = "|".join(IDENTIFIERS[kind] for kind in _NUMBER_KINDS)
     others = "|".join(IDENTIFIERS[kind] for kind in IDENTIFIERS if kind not in _NUMBER_KINDS)
     identifiers = rf"{others}|(?=[\d+(])(?:{numbers})"
-    long_names = F.filter(names, lambda name: F.length(name) >= _SHORTEST_CAPITALISED)
-    longest_first = F.sort_array(F.array_union(names, F.transform(long_names, F.upper)), asc=False)
-    choices = F.concat_ws("|", F.lit(identifiers), longest_first)
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+
+    def needs_company(name: Column) -> Column:
+        return (F.length(name) == 1) | name.isin(lists.ORDINARY_WORDS)
+
+    def choices(some: Column) -> Column:
+        long_ones = F.filter(some, lambda name: F.length(name) >= _SHORTEST_CAPITALISED)
+        return F.sort_array(F.array_union(some, F.transform(long_ones, F.upper)), asc=False)
+
+    bound = F.filter(names, needs_company)
+    in_company = F.format_string(
+        rf"(?=%1$s)(?:(?<={_TITLE}|{_INITIAL}|(?:%2$s),? )(?:%1$s)"
+        rf"|(?:%1$s)(?=(?:,|(?<=\p{{Lu}})\.)? {_PARTICLES}(?:%2$s){_END}))",
+        *(F.array_join(choices(some), "|") for some in (bound, names)),
+    )
+    free = choices(F.array_except(names, bound))
+    either = F.concat_ws("|", F.lit(identifiers), free, F.when(F.size(bound) > 0, in_company))
+    return F.concat(F.lit(f"{_START}(?:"), either, F.lit(f"){_END}"))
+
+
+def _is_han(name: Column) -> Column:
+    return name.rlike(r"^\p{IsHan}")
 
 
 def identifier_kind(mention: Column) -> Column:

@@ -30,11 +30,12 @@ _SHINGLES_AT_ONCE = 1 << 19
 class LeakRules:
     """A leak is a window within ``radius`` bits of an item, and at least this similar to it.
 
-    Similarity is the weighted Jaccard index of their shingles, counted with their repeats.
+    Similarity is the weighted Jaccard index of their shingles, counted with their repeats. With
+    the defaults, an item of eleven words is still similar enough with one word replaced.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.75
+    shingle_words: int = 3
+    min_similarity: float = 0.5
     radius: int = 14
 
     def __post_init__(self):

@@ -1,21 +1,43 @@
 """b-bit MinHash of word shingles (Li and König, 2010): what one task does with its texts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from areacast.llm.blocks import scramble, split_words, window_hashes
+from areacast.llm.blocks import Words, scramble, slices, split_words, window_hashes
 
 SKETCH_SCHEMA = "n_shingles bigint, digest binary, bands array<bigint>, signature binary"
 
 # An estimate this many standard deviations below the threshold rules a pair out: 1 error in 10^6.
 _SAFETY_DEVIATIONS = 5
 _WORDS_AT_ONCE = 1 << 16
+_SHINGLES_AT_ONCE = 1 << 18
+
+
+class Shingles(NamedTuple):
+    """A text's words with one space around each, where those spaces are, and a shingle's words."""
+
+    spaced: bytes
+    gaps: np.ndarray
+    width: int
+
+    def sets(self, classes: int) -> Iterator[set[bytes]]:
+        """The shingles, dealt by their hashes into so many sets."""
+        starts, ends, owners = self.gaps[: -self.width], self.gaps[self.width :], 0
+        if classes > 1:
+            owners = window_hashes(_lowered_words([self.spaced]).hashes, self.width) % classes
+            owners = owners.astype(np.min_scalar_type(classes))
+        for number in range(classes):
+            own = np.broadcast_to(owners == number, starts.shape)
+            edges = zip(starts[own].tolist(), ends[own].tolist(), strict=True)
+            yield {self.spaced[start:end] for start, end in edges}
 
 
 @dataclass(frozen=True)
@@ -69,14 +91,20 @@ class MinHash:
         deviation = (agreement * (1 - agreement) / self.hashes) ** 0.5 / (1 - self._chance)
         return threshold - _SAFETY_DEVIATIONS * deviation
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+    def shingles(self, text: bytes) -> Shingles:
         """The full set, of words and not of hashes."""
-        words = text.lower().split()
-        shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
-        return set(zip(*shifted, strict=False))
-
-    def are_linked(self, left: set, right: set) -> bool:
-        return bool(left) and self.suffices(len(left & right), len(left), len(right))
+        words = (b" ".join([*part.lower().split(), b""]) for part in slices(text))
+        spaced = b"".join([b" ", *words])
+        gaps = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")).astype(np.uint32)
+        return Shingles(spaced, gaps, max(min(self.shingle_words, len(gaps) - 1), 1))
+
+    def are_linked(self, left: Shingles, right: Shingles) -> bool:
+        """Exact. Long texts are compared a class of hashes at a time, which bounds the memory."""
+        classes = (len(left.gaps) + len(right.gaps)) // _SHINGLES_AT_ONCE + 1
+        sizes = np.zeros(3, np.int64)
+        for one, other in zip(left.sets(classes), right.sets(classes), strict=True):
+            sizes += len(one & other), len(one), len(other)
+        return bool(sizes[0] and self.suffices(*sizes))
 
     def suffices(self, shared, left, right):
         """Whether sets of these sizes are linked. It takes numbers, arrays or columns."""
@@ -94,7 +122,7 @@ class MinHash:
 
     def hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's set as sorted 64-bit hashes."""
-        words, width = split_words([text.lower() for text in texts]), self.shingle_words
+        words, width = _lowered_words(texts), self.shingle_words
         windows, sets = window_hashes(words.hashes, width), []
         for first, end in pairwise(words.bounds.tolist()):
             if end - first < width:
@@ -135,3 +163,11 @@ def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -
             one, other = folded[np.searchsorted(rows, [left[some], right[some]])]
             found[some] = np.bitwise_count(one ^ other).sum(axis=1)
     return found
+
+
+def _lowered_words(texts: list[bytes]) -> Words:
+    """Only a block's last text can be longer than a block, so that one is split in slices."""
+    last = map(bytes.lower, slices(texts[-1]))
+    first = split_words([*map(bytes.lower, texts[:-1]), next(last)])
+    hashes = np.concatenate([first.hashes, *(split_words([more]).hashes for more in last)])
+    return Words(hashes, np.append(first.bounds[:-1], len(hashes)))

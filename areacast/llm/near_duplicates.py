@@ -8,10 +8,12 @@ A bucket's pairs are never all listed. Each node first proposes only its closest
 tile, which ties a group of near copies together with work linear in its size. A last pass then
 tries what can still change the result: the pairs of a bucket that lie in different components.
 Most of those just miss the threshold, and two certain bounds rule them out before any text moves.
+Pages of one template crowd the bands' buckets, so they are dealt anew by their rarest shingles.
 """
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from areacast.llm.tables import (
     ROW_KEY,
     never_broadcast,
     per_key,
+    row_filter,
     row_key,
     stored,
     text_bytes,
@@ -50,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     different documents, and a hash of the text settles their tie. A null id ranks after all
     others. Other columns are ignored. No rows give no rows.
     """
-    return _groups(docs, minhash).drop(*ROW_KEY)
+    return _groups(docs, minhash).drop(*ROW_KEY, "repeats")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -58,9 +61,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows equal in id and text, any one stays.
     """
-    dropped = stored(_groups(docs, minhash).where("NOT kept").select(ROW_KEY))
-    distinct = docs.select(*row_key(), whole_row()).dropDuplicates(ROW_KEY)
-    return distinct.join(never_broadcast(dropped), ROW_KEY, "left_anti").select("row.*")
+    affected = stored(_groups(docs, minhash).where("repeats OR NOT kept").select(*ROW_KEY, "kept"))
+    rows, suspects = docs.select(*row_key(), whole_row()), row_filter(affected)
+    dropped = never_broadcast(affected.where("NOT kept"))
+    cleared = suspects.keep(rows).dropDuplicates(ROW_KEY).join(dropped, ROW_KEY, "left_anti")
+    return suspects.drop(rows).unionByName(cleared).select("row.*")
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -83,13 +88,14 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     leaders = per_key(rooted, "root", F.min("first").alias("leader"))
     leader_by_digest = rooted.join(leaders, "root").select("digest", "leader")
     columns = ["doc_id", *ROW_KEY, "n_shingles", "digest", "rank"]
-    linked = with_words.select(columns).distinct().join(stored(leader_by_digest), "digest")
-    blank = sketches.where("n_shingles = 0").select(columns).distinct()
+    linked = with_words.groupBy(columns).count().join(stored(leader_by_digest), "digest")
+    blank = sketches.where("n_shingles = 0").groupBy(columns).count()
     return linked.unionByName(blank.withColumn("leader", F.col("rank"))).selectExpr(
         "doc_id",
         "n_shingles",
         "if(leader.unnamed, NULL, leader.row_id) AS component_id",
         "rank = leader AS kept",
+        "count > 1 AS repeats",
         *ROW_KEY,
     )
 
@@ -101,11 +107,14 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         for rows, block in row_blocks(batches):
             yield with_arrays(rows, text=block, parities=minhash.parities(block))
 
-    members = stored(_shared_buckets(nodes))
+    members = stored(_shared(nodes.selectExpr("node", "explode(bands) AS bucket", "true AS leads")))
+    wanted = nodes.join(never_broadcast(members.select("node").distinct()), "node", "left_semi")
+    wanted = stored(wanted.select("node", "n_shingles", "signature", "first.*"))
     involved = stored(
-        nodes.join(never_broadcast(members.select("node").distinct()), "node", "left_semi")
-        .select("node", "n_shingles", "signature", "first.row_id", "first.row_hash")
-        .join(never_broadcast(texts.dropDuplicates(ROW_KEY)), ROW_KEY)
+        row_filter(wanted)
+        .keep(texts)
+        .dropDuplicates(ROW_KEY)
+        .join(never_broadcast(wanted), ROW_KEY)
         .select("node", "n_shingles", "signature", "text")
         .mapInArrow(add_parities, _INVOLVED_SCHEMA)
     )
@@ -113,64 +122,83 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     def extended(roots: DataFrame, members: DataFrame, last: bool) -> DataFrame:
         sketches = involved.select("node", "n_shingles", "signature", *["parities"] * last)
         sketched = members.join(never_broadcast(sketches), "node")
-        tiles = (_outsider_tiles if last else _own_tiles)(sketched).repartition("tile")
+        tiles = (_asker_tiles if last else _own_tiles)(sketched).repartition("tile")
         compare = partial(_compare_tiles, minhash, last)
         pairs = tiles.sortWithinPartitions("tile").mapInArrow(compare, _PAIR_SCHEMA).distinct()
         links = stored(_confirmed(pairs, involved.select("node", "text"), minhash))
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
-    # The comparisons per member that the last pass would take choose the plan, not the result.
-    unsettled = members.withColumn("root", F.col("node"))
-    roots, work_before = unsettled.select("node", "root").limit(0), float("inf")
+    # The comparisons that the last pass would take choose the plan, not the result.
+    members = members.withColumn("root", F.col("node"))
+    roots, work_before = members.select("node", "root").limit(0), float("inf")
     while True:
-        roots = extended(roots, unsettled, last=False)
-        unsettled, work = _unsettled(_with_root(unsettled.select("bucket", "node"), roots))
-        if work > BLOCK_NODES:
-            unsettled, work = _unsettled(_able_to_link(unsettled, involved, minhash))
-        if work <= BLOCK_NODES or work > work_before / 2:
-            return extended(roots, unsettled, last=True) if work else roots
-        work_before = work
+        roots = extended(roots, members, last=False)
+        left = _unsettled(_with_root(members.select("bucket", "node", "leads"), roots))
+        if left.is_crowded:
+            anew = _unsettled(_with_root(_rare_buckets(left.members, involved, minhash), roots))
+            left = anew if anew.work < left.work else left
+        if not left.is_crowded or left.work > work_before / 2:
+            return extended(roots, left.members, last=True) if left.work else roots
+        members, work_before = left.members, left.work
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of buckets with several nodes. Of buckets with the same nodes, one is enough."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of buckets with several nodes. Of buckets with the same nodes, one is enough.
+
+    A bucket stands only for the pairs in which a member ``leads``. In a band's bucket, all do.
+    """
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.min("node").alias("lowest"),
-        F.bit_xor(F.xxhash64("node")).alias("makeup"),
+        F.min(F.when(F.col("leads"), F.col("node"))).alias("lowest"),
+        F.bit_xor(F.xxhash64("node", "leads")).alias("makeup"),
     )
-    alike = buckets.where("size > 1").groupBy("size", "lowest", "makeup")
+    alike = buckets.where("size > 1 AND lowest IS NOT NULL").groupBy("size", "lowest", "makeup")
     chosen = alike.agg(F.min("bucket").alias("bucket"))
     return members.join(chosen.select("bucket", "size"), "bucket")
 
 
-def _unsettled(members: DataFrame) -> tuple[DataFrame, float]:
-    """The members of buckets that span components, and the mean of their ``outsiders``.
+class _Unsettled(NamedTuple):
+    members: DataFrame
+    work: float
+    is_crowded: bool
+
 
-    Those are the nodes of a bucket that are not in its ``main`` component.
+def _unsettled(members: DataFrame) -> _Unsettled:
+    """The members of buckets that span components, and the comparisons that they need.
+
+    Every pair that matters has a node outside the bucket's main component, and one that leads. The
+    kind that is rarer in the bucket ``asks``.
     """
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("nodes"))
+    counts = F.count("*").alias("nodes"), F.count_if("leads").alias("leaders")
     buckets = per_key(
-        parts,
+        members.groupBy("bucket", "root").agg(*counts),
         "bucket",
         F.sum("nodes").alias("size"),
+        F.sum("leaders").alias("leaders"),
         (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         F.max(F.struct("nodes", "root")).root.alias("main"),
     )
-    spanning = stored(members.join(buckets.where("outsiders > 0"), "bucket"))
-    return spanning, spanning.agg(F.avg("outsiders")).first()[0] or 0.0
+    spanning = stored(
+        members.join(buckets.where("outsiders > 0"), "bucket").selectExpr(
+            *("bucket", "node", "root", "leads", "size"),
+            "least(leaders, outsiders) AS askers",
+            "if(leaders < outsiders, leads, root != main) AS asks",
+        )
+    )
+    work, count = spanning.selectExpr("nvl(sum(double(askers)), 0)", "count(*)").first()
+    return _Unsettled(spanning, work, work > BLOCK_NODES * count)
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that can share enough with another component to link with anything there.
+def _rare_buckets(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members in new buckets by their rarest shingles, which loses no link between components.
 
-    They can share only shingles that occur in several components. Counting those takes no pairs,
-    and clears a bucket of pages that have nothing in common but their template.
+    Two linked sets meet at the rarest shingle that they share. From there on, each has at least as
+    many shingles as they must share. The smaller set has enough even for a set of its own size, and
+    so ``leads``. Shingles of only one component can't be shared and don't count.
     """
 
     def hash_shingles(batches: Batches) -> Batches:
@@ -178,16 +206,21 @@ def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
             sets = [hashes.view(np.int64) for hashes in minhash.hashed_sets(block)]
             yield with_arrays(rows, shingles=sets)
 
-    rooted = members.select("node", "root").distinct().join(texts.select("node", "text"), "node")
+    rooted = members.select("node", "root").distinct()
+    rooted = rooted.join(never_broadcast(texts.select("node", "text")), "node")
     sets = stored(rooted.mapInArrow(hash_shingles, "node long, root long, shingles array<long>"))
-    shingles = sets.selectExpr("node", "root", "bigint(size(shingles)) n", "explode(shingles) hash")
-    spread = per_key(shingles, "hash", (F.min("root") < F.max("root")).alias("spans"))
-    shareable = shingles.join(spread.where("spans"), "hash", "left_semi").groupBy("node", "n")
-    counted = members.join(stored(shareable.agg(F.count("*").alias("shareable"))), "node")
+    held = sets.selectExpr("node", "root", "bigint(size(shingles)) n", "explode(shingles) bucket")
+    spans = (F.min("root") < F.max("root")).alias("spans")
+    shareable = per_key(held, "bucket", F.count("*").alias("holders"), spans).where("spans")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    ranked = held.join(shareable, "bucket").withColumn("rest", F.row_number().over(commonest_first))
 
-    smallest = per_key(counted, "bucket", F.min("n").alias("smallest"))
-    able = minhash.suffices(F.col("shareable"), F.col("n"), F.greatest("smallest", "shareable"))
-    return stored(counted.join(smallest, "bucket").where(able).select("bucket", "node", "root"))
+    n, rest = F.col("n"), F.col("rest").cast("bigint")
+    rare = stored(ranked.where(minhash.suffices(rest, n, rest)).select("bucket", "node", n, rest))
+    beside = rare.join(per_key(rare, "bucket", F.min(n).alias("smallest")), "bucket")
+    able = beside.where(minhash.suffices(rest, n, F.greatest("smallest", rest)))
+    able = stored(able.select("bucket", "node", minhash.suffices(rest, n, n).alias("leads")))
+    return stored(_shared(able).drop("size"))
 
 
 def _blocks(count: Column) -> Column:
@@ -200,7 +233,7 @@ def _block(count: Column) -> Column:
 
 def _tile_rows(rows: DataFrame, *blocks: Column | str, asks: bool, answers: bool) -> DataFrame:
     tile = {"tile": F.xxhash64("bucket", *blocks), "asks": F.lit(asks), "answers": F.lit(answers)}
-    return rows.withColumns(tile).drop("bucket", "size", "outsiders", "main", "block")
+    return rows.withColumns(tile).drop("bucket", "size", "askers", "leads", "block")
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
@@ -208,16 +241,16 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return _tile_rows(members, _block(4 * F.col("size")), asks=True, answers=True)
 
 
-def _outsider_tiles(members: DataFrame) -> DataFrame:
-    """Each block of a bucket's outsiders against each block of the whole bucket."""
+def _asker_tiles(members: DataFrame) -> DataFrame:
+    """Each block of a bucket's askers against each block of the whole bucket."""
 
     def for_each_block(rows: DataFrame, count: Column) -> DataFrame:
         return rows.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks(count) - 1)))
 
-    size, outsiders = F.col("size"), F.col("outsiders")
-    asking = for_each_block(members.where("root != main"), size)
-    asking = _tile_rows(asking, _block(outsiders), "block", asks=True, answers=False)
-    answering = for_each_block(members, outsiders)
+    size, askers = F.col("size"), F.col("askers")
+    asking = for_each_block(members.where("asks"), size)
+    asking = _tile_rows(asking, _block(askers), "block", asks=True, answers=False)
+    answering = for_each_block(members, askers)
     return asking.union(_tile_rows(answering, "block", _block(size), asks=False, answers=True))
 
 
@@ -260,11 +293,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     """The pairs whose full sets are linked."""
 
     def confirm(batches: Batches) -> Batches:
-        shingles = lru_cache(maxsize=4)(minhash.shingles)
+        shingles = lru_cache(maxsize=2)(minhash.shingles)
         for batch in batches:
             both = zip(batch["text_a"], batch["text_b"], strict=True)
             linked = [minhash.are_linked(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return with_texts.mapInArrow(confirm, _PAIR_SCHEMA)
+    for side in ("a", "b"):
+        pairs = pairs.join(never_broadcast(texts.toDF(side, f"text_{side}")), side)
+    return pairs.mapInArrow(confirm, _PAIR_SCHEMA)

@@ -106,3 +106,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         "first_sequence + (position - first) DIV per_sequence AS sequence_id",
         "first_offset + (position - first) % per_sequence * size AS offset",
     )
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """From packed pieces with their binary ``ids``, a row for each sequence.
+
+    It has ``sequence_id``, all its ``ids`` in order, and its pieces' ``doc_ids`` and ``offsets``.
+    Pieces without a place are left out. No rows give no rows.
+    """
+    pieces = F.expr("sort_array(collect_list((offset, doc_id, ids))) AS pieces")
+    by_sequence = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces)
+    return by_sequence.selectExpr(
+        "sequence_id",
+        "aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more)) AS ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+    )

@@ -5,21 +5,25 @@ each entity gets a keyed stand-in that looks like it. All mentions of an entity
 different entities get different ones, and no stand-in is itself a real entity of the corpus.
 
 Identifiers are entities across the whole corpus. A name points to a person only within its
-document, so that is where names are kept apart.
+document, so that is where names are kept apart. Names are settled first, and an e-mail address
+that spells a name is then built from that name's stand-in.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.llm import entities
-from areacast.llm.surrogates import interleaved, spelled_like, surrogate
-from areacast.llm.tables import ROW_KEY, never_broadcast, row_key, stored, whole_row
+from areacast.llm.surrogates import interleaved, keyed_seed, spelled_like, surrogate
+from areacast.llm.tables import ROW_KEY, never_broadcast, row_filter, row_key, stored, whole_row
 from areacast.operators.rows import union_all
 
 _ENTITY = ["scope", "value"]
-_ATTEMPTS_PER_RETRY = 8
+_FORMAT = ["scope", "format"]
+_RETRY_FACTOR = 8
+
+# A format is full once its values have come up this often on average, and all of them were taken.
+# A free value is then overlooked once in 500 million times.
+_DRAWS_PER_VALUE = 20
 
 
 def replace_personal_data(
@@ -40,38 +44,37 @@ def replace_personal_data(
     if not secret:
         raise ValueError("Surrogates need a secret.")
     mentions = stored(_mentions(docs.select(*row_key(), "text")))
-    surrogates = _assign_surrogates(mentions.where("kind IS NOT NULL"), secret)
-    assigned = mentions.join(never_broadcast(surrogates), _ENTITY, "left")
+    assigned = mentions.join(never_broadcast(_surrogates(mentions, secret)), _ENTITY, "left")
     spelled = spelled_like(F.col("surrogate"), F.col("body"), F.col("kind"))
     replacement = F.concat("prefix", F.coalesce(spelled, "body")).alias("replacement")
-    name = F.when(F.col("gender").isNotNull(), F.col("body"))
-    edits = assigned.groupBy(ROW_KEY).agg(
-        F.sort_array(F.collect_set(F.struct("place", replacement))).alias("edits"),
-        F.collect_set(name).alias("names"),
-        F.size(F.collect_set(F.when(spelled.isNotNull(), F.col("place")))).alias("replaced"),
+    edits = stored(
+        assigned.groupBy(ROW_KEY).agg(
+            F.sort_array(F.collect_set(F.struct("place", replacement))).alias("edits"),
+            F.max("names").alias("names"),
+            F.size(F.collect_set(F.when(spelled.isNotNull(), F.col("place")))).alias("replaced"),
+        )
     )
 
+    rows = (docs.drop(count_as) if count_as else docs).select(*row_key(), whole_row())
+    suspects = row_filter(edits)
     gaps = F.split("row.text", entities.mention_pattern(F.col("names")))
     rewritten = F.when(F.col("edits").isNotNull(), interleaved(gaps, F.col("edits.replacement")))
-    rows = docs.drop(count_as) if count_as else docs
+    new_row = F.col("row").withField("text", F.coalesce(rewritten, "row.text")).alias("row")
+    edited = suspects.keep(rows).join(never_broadcast(edits), ROW_KEY, "left")
     counted = [F.coalesce("replaced", F.lit(0)).alias(count_as)] if count_as else []
-    return (
-        rows.select(*row_key(), whole_row())
-        .join(never_broadcast(stored(edits)), ROW_KEY, "left")
-        .withColumn("row", F.col("row").withField("text", F.coalesce(rewritten, "row.text")))
-        .select("row.*", *counted)
-    )
+    both = union_all([suspects.drop(rows).select("row"), edited.select(new_row, "replaced")])
+    return both.select("row.*", *counted)
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Every match in the order of its text, and, if it has a kind, its entity."""
+    """Every match in order, with its entity if it has a kind. A text's first has its ``names``."""
     named = texts.withColumn("names", entities.names_in(F.col("text")))
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names.name")), 0)
     found = named.select(*ROW_KEY, "names", F.posexplode(matches).alias("place", "mention"))
 
     mention, kind = F.col("mention"), F.col("kind")
     as_name = F.get(F.filter("names", lambda known: F.upper(known["name"]) == F.upper(mention)), 0)
-    in_document = F.when(F.col("gender").isNotNull(), F.concat_ws(":", *ROW_KEY))
+    in_document = F.when(F.col("gender").isNotNull(), _document())
     return (
         found.withColumn("gender", as_name.gender)
         .withColumn("kind", F.coalesce(as_name.kind, entities.identifier_kind(mention)))
@@ -79,27 +82,82 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .withColumn("body", F.substr(mention, F.length("prefix") + 1))
         .withColumn("value", F.coalesce(as_name["name"], entities.canonical(F.col("body"), kind)))
         .withColumn("scope", F.coalesce(in_document, kind))
-        .drop("names", "mention")
+        .withColumn("names", F.when(F.col("place") == 0, F.col("names.name")))
+        .drop("mention")
     )
 
 
-def _assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
+def _document() -> Column:
+    return F.concat_ws(":", *ROW_KEY)
+
+
+def _surrogates(mentions: DataFrame, secret: str) -> DataFrame:
+    """The ``surrogate`` of each entity."""
+    real = stored(mentions.where("kind IS NOT NULL").select(*_ENTITY, "kind", "gender").distinct())
+    plain, drawn = real.withColumn("mailbox_names", F.lit(None).cast("array<string>")), surrogate()
+    if real.where("gender IS NOT NULL").isEmpty():
+        return _assign(plain, secret, drawn)
+    names = _assign(plain.where("gender IS NOT NULL"), secret, drawn)
+    mailboxes = never_broadcast(_mailbox_names(mentions, names))
+    identifiers = stored(real.where("gender IS NULL").join(mailboxes, _ENTITY, "left"))
+    return names.union(_assign(identifiers, secret, drawn))
+
+
+def _mailbox_names(mentions: DataFrame, names: DataFrame) -> DataFrame:
+    """For each word of an address's mailbox, the stand-in of the name that it spells, if any."""
+    pairs = F.expr("collect_list((lower(value) AS real, lower(surrogate) AS made_up)) AS people")
+    by_document = never_broadcast(names.groupBy(F.col("scope").alias("document")).agg(pairs))
+    words = F.regexp_extract_all(F.substring_index("value", "@", 1), F.lit(r"\p{L}+"), 0)
+
+    def stand_in(word: Column) -> Column:
+        return F.array_min(F.filter("people", lambda name: name.real == word)).made_up
+
+    addresses = mentions.where("kind = 'email'").withColumn("document", _document())
+    named = addresses.join(by_document, "document").withColumn("own", F.transform(words, stand_in))
+    fullest = F.expr("max((size(array_compact(own)), own)).own AS mailbox_names")
+    return named.groupBy(_ENTITY).agg(fullest)
+
+
+def _assign(real: DataFrame, secret: str, drawn: Column) -> DataFrame:
     """A ``surrogate`` for each entity that is neither a real value nor another's in its scope.
 
-    Of the entities that draw the same free value the smallest gets it, and the others draw again.
+    Of the entities that draw the same free value the earliest attempt gets it, then the smallest.
+    The others draw again, and more often. They leave their format only once it has proved full.
     """
-    real = stored(mentions.select(*_ENTITY, "kind", "gender").distinct())
-    drawn = surrogate(secret, F.col("kind"), F.col("value"), F.col("gender"), F.col("attempt"))
-    waiting, taken, settled = real, real.selectExpr("scope", "value AS surrogate"), []
-    for last in count(0, _ATTEMPTS_PER_RETRY):
-        attempts = F.sequence(F.lit(max(last - _ATTEMPTS_PER_RETRY + 1, 0)), F.lit(last))
-        offers = waiting.withColumn("attempt", F.explode(attempts)).withColumn("surrogate", drawn)
-        free = stored(offers).join(never_broadcast(taken), ["scope", "surrogate"], "left_anti")
+    waiting = real.selectExpr("*", "0L AS attempt", "1L AS tries", "0 AS growth", "value AS format")
+    taken, settled = real.selectExpr("scope", "value AS surrogate"), []
+
+    def still_free(offers: DataFrame) -> DataFrame:
+        return offers.join(never_broadcast(taken), ["scope", "surrogate"], "left_anti")
+
+    while True:
+        each_try = F.expr("explode(sequence(attempt, attempt + tries - 1))")
+        seeded = waiting.withColumn("attempt", each_try).withColumn("seed", keyed_seed(secret))
+        offers = stored(seeded.select(*_ENTITY, "attempt", "format", drawn.alias("surrogate")))
         first_claim = F.min(F.struct("attempt", "value")).alias("by")
-        claims = free.groupBy("scope", "surrogate").agg(first_claim)
+        claims = still_free(offers).groupBy("scope", "surrogate").agg(first_claim)
         earliest = F.min_by("surrogate", "by.attempt").alias("surrogate")
         settled.append(stored(claims.groupBy("scope", "by.value").agg(earliest)))
         waiting = stored(waiting.join(never_broadcast(settled[-1]), _ENTITY, "left_anti"))
         if waiting.isEmpty():
             return union_all(settled)
         taken = taken.union(settled[-1].select("scope", "surrogate"))
+        waiting = stored(_next_tries(waiting, _full_formats(offers, still_free(offers)), drawn))
+
+
+def _full_formats(offers: DataFrame, free: DataFrame) -> DataFrame:
+    coverage = F.count("*") / F.count_distinct("surrogate")
+    formats = offers.groupBy(_FORMAT).agg((coverage >= _DRAWS_PER_VALUE).alias("is_full"))
+    return formats.join(never_broadcast(free.select(_FORMAT).distinct()), _FORMAT, "left_anti")
+
+
+def _next_tries(waiting: DataFrame, full: DataFrame, drawn: Column) -> DataFrame:
+    """Entities share a ``format`` if one fixed seed gives them the same stand-in."""
+    steps = {
+        "attempt": F.expr("attempt + tries"),
+        "tries": F.expr(f"{_RETRY_FACTOR} * if(is_full, 1, tries)"),
+        "growth": F.expr("growth + if(is_full, 1, 0)"),
+        "seed": F.lit(""),
+    }
+    moved = waiting.join(never_broadcast(stored(full)), _FORMAT, "left").withColumns(steps)
+    return moved.withColumn("format", drawn).select(waiting.columns)

@@ -1,5 +1,6 @@
 """Each operator applied, with its production settings, to the corpus tables of a folder."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from areacast.llm.chat import rotate_perspectives
 from areacast.llm.decontamination import with_leaks
 from areacast.llm.mixing import cyclic_weights, mix_sources, word_count
 from areacast.llm.near_duplicates import near_duplicate_groups
-from areacast.llm.packing import pack
+from areacast.llm.packing import pack, sequences
 from areacast.llm.personal_data import replace_personal_data
 from areacast.llm.quality_classifier import fit_discriminant, with_quality_score, with_statistics
 from areacast.llm.quality_rules import with_quality_verdict
@@ -19,6 +20,8 @@ from areacast.llm.tables import read_corpus_table, stored, text_bytes
 from areacast.llm.token_counts import read_pieces, with_token_counts
 from areacast.llm.token_ids import token_pieces
 
+logger = logging.getLogger(__name__)
+
 MIN_GOOD_SCORE = 0.7
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -39,7 +42,10 @@ EXAMPLE_SECRET = "example secret, for trial runs only"
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, learned without the labels of a held-out quarter."""
+    """Every document's chance of being good, learned without the labels of a held-out quarter.
+
+    A row with a null id is scored too, but has no label and a null ``held_out``.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     measured = with_statistics(_documents(spark, data_dir))
     rows = stored(measured.select("doc_id", held_out.alias("held_out"), "statistics"))
@@ -129,15 +135,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack the documents. A checksum stands for each piece's ids."""
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, sequences_path: str | None = None
+) -> DataFrame:
+    """Tokenize and pack the documents. A checksum stands for each piece's ids.
+
+    The sequences themselves are written to ``sequences_path``, if given, as a new Parquet table.
+    """
     tokenizer = _tokenizer_path(tokenizer_dir, TRAINING_TOKENIZER)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if sequences_path is None:
+        return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    packed = pack(pieces, SEQUENCE_TOKENS)
+    sequences(packed).write.parquet(sequences_path)
+    return packed.drop("ids")
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    """The session's secret. Only a trial on one machine may fall back on the public example."""
+    if secret := spark.conf.get(SECRET_SETTING, None):
+        return secret
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {SECRET_SETTING} to a secret of your own.")
+    logger.warning("%s is not set, so surrogates use a public example secret.", SECRET_SETTING)
+    return EXAMPLE_SECRET
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,52 @@
 """Making up values of the same kind, script, gender and format as real ones, in SQL functions."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from areacast.llm.entities import CASELESS_KINDS, SEPARATED_KINDS, iban_remainder, luhn_sum
-from areacast.llm.names import SCRIPTS
+from areacast.llm.entities import SEPARATED_KINDS, iban_remainder, luhn_sum
+from areacast.llm.names import HAN, SCRIPTS, Script
 
-# After this many failed attempts a format counts as full, and surrogates grow by a symbol or name.
-ATTEMPTS_PER_FORMAT = 16
+# So many attempts draw a name from the lists. Later ones coin a name, and those don't run out.
+LISTED_NAME_ATTEMPTS = 4
 
-# Numerals, which stand in for the letters of scripts that have no case.
-_IDEOGRAPHS = "一二三四五六七八九十"
+_ODD_SYMBOLS = "!#$%&*?^~"
 
 
-def surrogate(secret: str, kind: Column, value: Column, gender: Column, attempt: Column) -> Column:
-    """A stand-in for a canonical value. It can't be predicted or checked without ``secret``."""
-    inner = F.sha2(F.concat_ws("\x00", F.lit(secret), kind, attempt.cast("string"), value), 256)
-    seeds = F.array(F.sha2(F.concat(F.lit(secret), inner), 256))
-    growth = F.floor(attempt / ATTEMPTS_PER_FORMAT).cast("int")
+def keyed_seed(secret: str) -> Column:
+    """The seed of an entity's ``attempt``. It can't be predicted or checked without ``secret``."""
+    parts = F.lit(secret), "kind", F.col("attempt").cast("string"), "value"
+    return F.sha2(F.concat(F.lit(secret), F.sha2(F.concat_ws("\x00", *parts), 256)), 256)
+
+
+def surrogate() -> Column:
+    """The stand-in that a row's ``seed`` gives for its canonical ``value``.
+
+    It follows the row's ``kind``, ``gender`` and ``attempt``, and for an e-mail address the made-up
+    ``mailbox_names``. Each step of ``growth`` leads to a larger format.
+    """
+    kind, value, growth = F.col("kind"), F.col("value"), F.col("growth")
+    digits = F.repeat(F.lit("0"), growth)
 
     def from_seed(seed: Column) -> Column:
-        grown = F.concat(value, F.repeat(F.lit("0"), growth))
+        grown = F.concat(value, digits)
+        address = F.replace(value, F.lit("@"), F.concat(digits, F.lit("@")))
         return (
-            F.when(kind == "email", _email(seed, F.concat(F.repeat(F.lit("a"), growth), value)))
+            F.when(kind == "email", _email(seed, address, F.col("mailbox_names")))
             .when(kind == "card", _card(seed, grown))
             .when(kind == "iban", _iban(seed, grown))
             .when(kind == "ip_address", _ip_address(seed, value, growth))
-            .when(kind.isin("given_name", "surname"), _name(seed, kind, value, gender, growth))
+            .when(kind == "han_name", _han_name(seed, F.length(value) + growth))
+            .when(kind.isin("given_name", "surname"), _name(seed, kind, value, growth))
+            .when(kind == "initial", _scrambled(seed, F.repeat(value, growth + 1)))
             .otherwise(_scrambled(seed, grown))
         )
 
     # As a lambda's argument the seed is computed once, however often it is used.
-    return F.transform(seeds, from_seed)[0]
+    return F.transform(F.array("seed"), from_seed)[0]
 
 
 def spelled_like(stand_in: Column, body: Column, kind: Column) -> Column:
@@ -78,7 +90,8 @@ def _scrambled(seed: Column, value: Column) -> Column:
         alphabets[rf"[\p{{Is{script.name}}}&&\p{{Lu}}]"] = script.letters.upper()
         alphabets[rf"\p{{Is{script.name}}}"] = script.letters
     latin = SCRIPTS[0].letters
-    alphabets |= {r"\p{Lu}": latin.upper(), r"\p{Ll}": latin, r"\p{L}": _IDEOGRAPHS}
+    alphabets |= {r"\p{Lu}": latin.upper(), r"\p{Ll}": latin, r"\p{L}": HAN.letters}
+    alphabets[f"[{_ODD_SYMBOLS}]"] = _ODD_SYMBOLS
     hexadecimal = {r"\d": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 
     is_hexadecimal = value.rlike(r"^[\p{XDigit}:]+$")
@@ -86,10 +99,16 @@ def _scrambled(seed: Column, value: Column) -> Column:
     return F.when(is_hexadecimal, as_hexadecimal).otherwise(_redrawn(seed, value, alphabets))
 
 
-def _email(seed: Column, address: Column) -> Column:
-    """Only the top-level domain stays."""
+def _email(seed: Column, address: Column, names: Column) -> Column:
+    """Only the top-level domain stays. ``names`` that aren't null become the mailbox's words."""
     rest = _scrambled(seed, F.regexp_replace(address, r"[^.]+$", ""))
-    return F.concat(rest, F.substring_index(address, ".", -1))
+
+    def named(drawn: Column) -> Column:
+        words = F.regexp_extract_all(drawn, F.lit(r"\p{L}+"), 0)
+        chosen = F.transform(words, lambda word, place: F.coalesce(F.get(names, place), word))
+        return interleaved(F.split(drawn, r"\p{L}+"), chosen)
+
+    return F.concat(F.transform(F.array(rest), named)[0], F.substring_index(address, ".", -1))
 
 
 def _card(seed: Column, digits: Column) -> Column:
@@ -121,26 +140,46 @@ def _ip_address(seed: Column, address: Column, growth: Column) -> Column:
         )
         return drawn.cast("string")
 
-    grown = F.concat(address, F.repeat(F.lit(".0"), growth - 8))
+    grown = F.concat(address, F.repeat(F.lit(".0"), growth - 1))
     return F.array_join(F.transform(F.split(grown, r"\."), octet), ".")
 
 
-def _name(seed: Column, kind: Column, name: Column, gender: Column, growth: Column) -> Column:
-    """A name of the same kind, script and gender; double-barrelled once single ones run out."""
-
-    def draw(place: Column) -> Column:
-        female = (gender == "female") | ((gender == "unknown") & (_draw(seed, F.lit(-1), 2) == 0))
-        drawn = [
-            F.when((kind == "given_name") & female, _one_of(seed, place, script.female_names))
-            .when(kind == "given_name", _one_of(seed, place, script.male_names))
-            .when(female, _one_of(seed, place, script.female_surnames))
-            .otherwise(_one_of(seed, place, script.male_surnames))
-            for script in SCRIPTS
-        ]
-        in_own_script = (
-            F.when(name.rlike(rf"^\p{{Is{script.name}}}"), choice)
-            for script, choice in zip(SCRIPTS[1:], drawn[1:], strict=True)
-        )
-        return F.coalesce(*in_own_script, drawn[0])
+def _is_female(seed: Column) -> Column:
+    gender = F.col("gender")
+    return (gender == "female") | ((gender == "unknown") & (_draw(seed, F.lit(-1), 2) == 0))
+
+
+def _name(seed: Column, kind: Column, name: Column, growth: Column) -> Column:
+    """A name of the same kind, script and gender: a listed one, or syllables with its ending."""
+
+    def from_script(field: Callable[[Script], Sequence[str]]) -> Column:
+        own = (F.when(name.rlike(rf"^\p{{Is{s.name}}}"), " ".join(field(s))) for s in SCRIPTS[1:])
+        return F.split(F.coalesce(*own, F.lit(" ".join(field(SCRIPTS[0])))), " ")
+
+    def pick(choices: Column, place: Column) -> Column:
+        return choices[_draw(seed, place, F.size(choices))]
+
+    is_given, is_female = kind == "given_name", _is_female(seed)
+    listed = pick(
+        F.when(is_given & is_female, from_script(attrgetter("female_names")))
+        .when(is_given, from_script(attrgetter("male_names")))
+        .when(is_female, from_script(attrgetter("female_surnames")))
+        .otherwise(from_script(attrgetter("male_surnames"))),
+        F.lit(0),
+    )
+    consonants, vowels = map(from_script, map(attrgetter, ("consonants", "vowels")))
+    syllables = F.transform(
+        F.sequence(F.lit(1), growth + 2),
+        lambda place: F.concat(pick(consonants, 2 * place), pick(vowels, 2 * place + 1)),
+    )
+    coined = F.initcap(F.concat(F.array_join(syllables, ""), F.right(listed, F.lit(3))))
+    return F.when(F.col("attempt") < LISTED_NAME_ATTEMPTS, listed).otherwise(coined)
+
+
+def _han_name(seed: Column, length: Column) -> Column:
+    def character(place: Column) -> Column:
+        female, male = (_one_of(seed, place, some) for some in (HAN.female_names, HAN.male_names))
+        surname = F.when(place == 1, _one_of(seed, place, HAN.male_surnames))
+        return surname.when(_is_female(seed), female).otherwise(male)
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), growth), draw), "-")
+    return F.array_join(F.transform(F.sequence(F.lit(1), length), character), "")

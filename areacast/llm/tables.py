@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areacast.operators.bloom import BloomFilter
 from areacast.operators.ordering import with_position
 from areacast.runtime import checkpoint, scratch_folder, unless_set
 
@@ -55,6 +56,11 @@ def row_key() -> list[Column]:
     ]
 
 
+def row_filter(affected: DataFrame) -> BloomFilter:
+    """A filter of a stored table's ``ROW_KEY``, so that other documents can bypass its join."""
+    return BloomFilter.of(affected.select(ROW_KEY), affected.count())
+
+
 def text_bytes() -> Column:
     """The text in UTF-8, as ``text``. A null text is empty."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")

@@ -1,11 +1,10 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import os
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -14,20 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from areacast.llm.blocks import row_blocks, with_arrays
+from areacast.llm.blocks import expand_ranges, row_blocks, slices, with_arrays
 from areacast.llm.tables import text_bytes
+from areacast.llm.word_cache import WordCache
 from areacast.operators.summaries import Batches, ship_package
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_CACHE_BYTES = 288 << 20
-_BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 256
 
-# Latin-1 letters in UTF-8, which stay letters when they are normalised; then ASCII punctuation.
-_MARKED = re.compile(rb"((?:[A-Za-z]++|\xc3[^\x97\xb7])++)([!-/:-@\[-`{-~]+)")
-
 
 class _Encoder:
     """Encodes texts. By word, it runs the tokenizer only on words that it hasn't met lately."""
@@ -36,49 +31,45 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
             self.ends_word[[at for text, at in vocabulary.items() if text.endswith(suffix)]] = True
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        return [self._ids(text).tobytes() for text in texts]
-
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        if self.known_bytes > _CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        split = [text.split() for text in texts]
-        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Letters followed by punctuation are put together from the bare word and its marks."""
-        marked = {found[0]: found.groups() for found in map(_MARKED.fullmatch, words) if found}
-        new = words.difference(marked).union(*marked.values()).difference(self.known)
-        letters = [word for word in new if word.decode(errors="replace").isalpha()]
-        for some in batched(letters, _WORDS_PER_CALL):
-            self._remember(some, self._by_word_ends(some) or self._by_alignment(some))
-        for some in batched(new.difference(letters), _WORDS_PER_CALL):
-            self._remember(some, self._by_alignment(some))
-        self._remember(marked, [self.known[a] + self.known[b] for a, b in marked.values()])
-
-    def _remember(self, words: Collection[bytes], ids: list[bytes]) -> None:
-        self.known.update(zip(words, ids, strict=True))
-        self.known_bytes += sum(map(len, chain(words, ids))) + _BYTES_PER_ENTRY * len(words)
-
-    def _by_word_ends(self, words: Sequence[bytes]) -> list[bytes] | None:
+        self.cache = WordCache(self._encode_words, np.min_scalar_type(len(self.ends_word)))
+
+    def whole(self, texts: list[bytes]) -> list[np.ndarray]:
+        return list(map(self._ids, texts))
+
+    def by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Only a block's last text can be longer than a block, so that one goes in slices."""
+        last = slices(texts[-1])
+        *others, first = self.cache.ids_of([*texts[:-1], next(last)])
+        return [*others, np.concatenate([first, *(self.cache.ids_of([more])[0] for more in last)])]
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        is_letters = np.array([word.decode(errors="replace").isalpha() for word in words], bool)
+        found, (firsts, counts) = [np.zeros(0, ID_TYPE)], np.zeros((2, len(words)), np.int64)
+        for only_letters in (True, False):
+            places = np.flatnonzero(is_letters == only_letters).tolist()
+            for some in map(list, batched(places, _WORDS_PER_CALL)):
+                own = [words[place] for place in some]
+                ids, ends = (only_letters and self._by_word_ends(own)) or self._by_alignment(own)
+                counts[some] = np.diff(ends, prepend=0)
+                firsts[some] = sum(map(len, found)) + ends - counts[some]
+                found.append(ids)
+        return np.concatenate(found)[expand_ranges(firsts, counts)[1]], counts
+
+    def _by_word_ends(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
         """Twice as fast as alignment, but only if exactly one token of each word marks its end."""
         ids = self._ids(b" ".join(words))
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        return _cut(ids, ends) if len(ends) == len(words) else None
+        return (ids, ends) if len(ends) == len(words) else None
 
-    def _by_alignment(self, words: Sequence[bytes]) -> list[bytes]:
+    def _by_alignment(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
-        return _cut(np.array(encoding.ids, ID_TYPE), ends)
+        return np.array(encoding.ids, ID_TYPE), ends
 
     def _ids(self, text: bytes) -> np.ndarray:
         decoded = [text.decode(errors="replace")]
@@ -86,11 +77,6 @@ class _Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
 
-def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    content = ids.tobytes()
-    return [content[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]
-
-
 @dataclass
 class _Definition:
     """A tokenizer as it is broadcast. A worker keeps its encoder as long as its tasks use that."""
@@ -114,9 +100,9 @@ def token_pieces(
     empty text is ``end_id`` alone. Every row gets its own pieces, also if its ``doc_id`` is null
     or repeated. No rows give no rows.
 
-    ``by_word`` is several times as fast. It gives the same ids if the tokenizer drops white
-    space, and splits there and between letters and punctuation. The tokenizer's file is read here
-    and sent to the executors.
+    ``by_word`` is several times as fast, and needs little memory beside a very long text's own ids.
+    It gives the same ids if the tokenizer drops white space, and splits there and between letters
+    and punctuation. The tokenizer's file is read here and sent to the executors.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
@@ -129,9 +115,10 @@ def token_pieces(
         encoder = definition.value.encoder
         encode = encoder.by_word if by_word else encoder.whole
         for rows, texts in row_blocks(batches):
+            encoded = encode(texts)
             pieces = [
                 (row, number, ids[start : start + capacity * width])
-                for row, ids in enumerate(encoded + end for encoded in encode(texts))
+                for row, ids in enumerate(own.astype(ID_TYPE).tobytes() + end for own in encoded)
                 for number, start in enumerate(range(0, len(ids), capacity * width))
             ]
             owners, numbers, contents = zip(*pieces, strict=True)

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the stage before it kept. All but the last return the columns they were
-given. What happens to nulls, repeated rows and empty tables is stated by each stage's operator.
+Each stage takes all that the stage before it kept, and reads texts of any length whole. All but the
+last return the columns that they were given, whatever their names. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +16,50 @@ from areacast.llm.tables import read_corpus_table, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop repetitive and incompressible texts, and short, empty and null ones."""
+    """Drop repetitive and incompressible texts, and short, empty and null ones.
+
+    Each row is judged alone, so repeated rows share their fate and ids may be null.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies. Texts without words all stay."""
+    """Keep one row of each group of copies and near copies. Texts without words link with nothing.
+
+    The smallest id stays, null last; a hash of the text settles ties, and repeated rows count once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that hold an item of the folder's benchmark. Null and empty ones stay."""
+    """Drop the texts that hold an item of the folder's benchmark. Null and empty ones stay.
+
+    Each row is judged alone, so repeated rows share their fate and ids may be null.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and count ``n_chars`` anew. Every row stays."""
+    """Replace personal data by surrogates, and count ``n_chars`` anew.
+
+    Every row stays, with null and empty texts as they are. Repeated rows are rewritten alike.
+    """
     replaced = replace_personal_data(docs, surrogate_secret(spark), count_as=None)
     return replaced.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text is one end token."""
-    return packing_manifest(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give each piece of each row its place in a sequence. A null or empty text is one end token.
+
+    Repeated rows and null ids get places of their own, and a hash of the id settles ties in length.
+    Only ``doc_id`` and ``text`` are packed. See ``run`` for ``output``.
+    """
+    if output is None:
+        return packing_manifest(docs)
+    docs.write.parquet(f"{output}/documents.parquet")
+    return packing_manifest(docs, sequences_path=f"{output}/sequences.parquet")
 
 
 STAGES = [
@@ -50,9 +71,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Returns where each piece lies. If ``output`` names a folder, the documents that are kept and
+    their sequences of token ids are written there, as new tables ``documents`` and ``sequences``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, pack) = STAGES
+    for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return stored(pack(spark, docs, sf_dir, output))

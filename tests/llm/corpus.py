@@ -2,6 +2,8 @@
 
 import random
 import string
+import tracemalloc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,3 +71,12 @@ def clashes_survive(rows: list) -> bool:
 
 def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
+
+
+def peak_bytes(work: Callable[[], object]) -> tuple[object, int]:
+    """The result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

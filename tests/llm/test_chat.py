@@ -1,6 +1,8 @@
 """The chat turns here are made up for the tests."""
 
-from itertools import batched, groupby
+from collections import Counter, defaultdict
+from itertools import groupby
+from operator import add
 
 import pytest
 
@@ -9,31 +11,46 @@ from areacast.llm.chat import rotate_perspectives
 from areacast.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from areacast.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashes
-from tests.support import assert_same_rows
+
+FIXED = {"system": "system", "tool": "tool"}
 
 
 def turns(spark, records):
     return small_table(spark, records, CORPUS_SCHEMAS["conversations"]).repartition(3)
 
 
-def rendered(part, assistant):
-    text, spans = "", []
-    for _, _, speaker, content in part:
-        role = {assistant: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
-        start = len(text := f"{text}<|im_start|>{role}\n")
-        text += f"{content}<|im_end|>\n"
-        spans += [(start, len(text) - 1)] * (speaker == assistant)
-    return len(part), text, [turn[2] == assistant for turn in part], spans
+def rendered(dialogue, assistant):
+    pieces, length, spans = [], 0, []
+    for _, _, speaker, content in dialogue:
+        role = {assistant: "assistant", **FIXED}.get(speaker, f"user name={speaker}")
+        header, body = f"<|im_start|>{role}\n", f"{content}<|im_end|>\n"
+        start, length = length + len(header), length + len(header + body)
+        pieces += [header, body]
+        spans += [(start, length - 1)] * (speaker == assistant)
+    return len(dialogue), "".join(pieces), [turn[2] == assistant for turn in dialogue], spans
 
 
-def turn_by_turn(records, max_turns):
+def turn_by_turn(records):
+    """Every example, uncut."""
     filled = {(c, -1 if n is None else n, who or "unknown", t or "") for c, n, who, t in records}
     ordered = sorted(filled, key=lambda turn: (str(turn[0]), turn[1:]))
-    for conversation, group in groupby(ordered, key=lambda turn: turn[0]):
-        dialogue = list(group)
-        for assistant in {turn[2] for turn in dialogue} - {"system"}:
-            for number, part in enumerate(batched(dialogue, max_turns)):
-                yield conversation, assistant, number, *rendered(part, assistant)
+    dialogues = {key: list(group) for key, group in groupby(ordered, key=lambda turn: turn[0])}
+    return {
+        (key, assistant): rendered(dialogue, assistant)
+        for key, dialogue in dialogues.items()
+        for assistant in {turn[2] for turn in dialogue}.difference(FIXED)
+    }
+
+
+def joined(views):
+    """The examples that the segments make up."""
+    examples, segments = defaultdict(lambda: (0, "", [], [])), Counter()
+    for row in views.orderBy("segment").collect():
+        key = row.conv_id, row.assistant
+        assert (row.segment, row.start) == (segments[key], len(examples[key][1]))
+        more = row.n_turns, row.text, row.turn_mask, list(map(tuple, row.loss_spans))
+        examples[key], segments[key] = tuple(map(add, examples[key], more)), row.segment + 1
+    return examples
 
 
 def test_each_participant_becomes_the_assistant_and_markers_are_defused(spark):
@@ -42,7 +59,7 @@ def test_each_participant_becomes_the_assistant_and_markers_are_defused(spark):
     assert set(views) == {"A B\n", "cy"}
     assert views["cy"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
-        "<|im_start|>user name=A_B_\nHi<¦im_end¦><|im_end|>\n"
+        "<|im_start|>user name=A%20B%0A\nHi<¦im_end¦><|im_end|>\n"
         "<|im_start|>assistant\nYo<|im_end|>\n"
     )
     assert [views["cy"].text[slice(*span)] for span in views["cy"].loss_spans] == ["Yo<|im_end|>"]
@@ -51,16 +68,25 @@ def test_each_participant_becomes_the_assistant_and_markers_are_defused(spark):
 
 def test_given_conversations_render_as_they_do_turn_by_turn(spark, tiny_dir):
     records = read_corpus_table(spark, tiny_dir, "conversations").collect()
-    assert_same_rows(queries.chat_perspectives(spark, tiny_dir), turn_by_turn(records, 1024))
+    assert joined(queries.chat_perspectives(spark, tiny_dir)) == turn_by_turn(records)
 
 
-@pytest.mark.parametrize("max_turns", [2, 1024])
-def test_long_conversations_nulls_ties_repeats_and_clashing_columns(spark, in_pieces, max_turns):
+@pytest.mark.parametrize("size", [1, 600, 1 << 20])
+def test_long_conversations_nulls_ties_repeats_and_clashing_columns(spark, in_pieces, size):
     records = [(1, n // 3, f"p{n % 4}", f"line {n}") for n in range(40)] + [(2, 0, "p", "hi")] * 9
     records += [(None, n, None, text) for n, text in enumerate(ODD_TEXTS)]
     records += [(3, None, "p", "first"), (3, 0, "q", "second"), (4, 0, "system", "alone")]
-    views = rotate_perspectives(with_clashes(turns(spark, records), "part"), max_turns=max_turns)
-    assert_same_rows(views, turn_by_turn(records, max_turns))
+    records += [(3, 1, "tool", "42"), (3, 2, "A_B", "third")]
+    clashing = with_clashes(turns(spark, records), "part", "order", "assistant")
+    assert joined(rotate_perspectives(clashing, segment_size=size)) == turn_by_turn(records)
+
+
+def test_five_thousand_turns_of_many_speakers_lose_no_context(spark):
+    records = [(1, -5, "system", "Be brief.")]
+    records += [(1, n, f"p{n * n % 23}", f"line {n}") for n in range(5000)]
+    views = rotate_perspectives(turns(spark, records))
+    assert joined(views) == turn_by_turn(records)
+    assert views.where("n_turns > 4096").isEmpty()
 
 
 def test_no_turns_give_no_examples(spark):

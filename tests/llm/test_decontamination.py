@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -33,7 +34,7 @@ def every_window(text, items):
     """The best similarity of any window to each item that leaks, trying all of them."""
 
     def shingles(hashes):
-        return Counter(tuple(hashes[at : at + 5].tolist()) for at in range(len(hashes) - 4))
+        return Counter(tuple(hashes[at : at + 3].tolist()) for at in range(len(hashes) - 2))
 
     words, *items = (plain_words([each.encode()]).hashes for each in [text, *items])
     holders = Counter(shingle for item in items for shingle in shingles(item))
@@ -46,7 +47,7 @@ def every_window(text, items):
             if (simhash(window) ^ fingerprint).bit_count() <= 14:
                 both = (shingles(window) & wanted, shingles(window) | wanted)
                 shared, union = (sum(weights.get(s, 1) * n for s, n in c.items()) for c in both)
-                if shared >= 0.75 * union - 1e-9:
+                if shared >= 0.5 * union - 1e-9:
                     best[number] = max(best.get(number, 0), shared / union)
     return best
 
@@ -97,6 +98,17 @@ def test_exactly_the_given_documents_that_quote_an_item_are_flagged(spark, small
     assert flagged == [any(item in doc.text for item in items) for doc in docs]
 
 
+def test_given_items_are_found_with_one_word_replaced_inserted_or_deleted(spark, small_dir):
+    items, rng, texts = read_corpus_table(spark, small_dir, "benchmark"), random.Random(1), []
+    for words in (row.text.split() for row in items.collect()):
+        for added, removed in [(["edit"], 1), (["edit"], 0), ([], 1)]:
+            at = rng.randrange(len(words))
+            changed = [*words[:at], *added, *words[at + removed :]]
+            texts.append(" ".join([prose(30, at), *changed, prose(30, -at)]))
+    found = [row.contaminated for row in by_id(with_leaks(documents(spark, texts), items))]
+    assert np.reshape(found, (-1, 3)).mean(axis=0).min() >= 0.95
+
+
 def test_case_punctuation_short_items_and_very_long_texts(spark):
     item = "Où est la gare, s'il vous plaît? Tout droit."
     items = benchmark(spark, [item, item.upper(), "forty two", None, "?!"], [7, 3, None, 1, 2])

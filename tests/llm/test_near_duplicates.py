@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from areacast.llm import minhash as sketching
 from areacast.llm import near_duplicates, queries
 from areacast.llm.components import connected_components
 from areacast.llm.minhash import MinHash, least_differences
@@ -19,6 +20,7 @@ from tests.llm.corpus import (
     clashes_survive,
     documents,
     edited,
+    peak_bytes,
     prose,
     with_clashes,
     words,
@@ -59,6 +61,38 @@ def test_chains_crowds_and_borderline_pairs_group_as_all_pairs_do(spark, in_piec
     assert by_id(near_duplicate_groups(documents(spark, texts))) == all_pairs(texts)
 
 
+def test_pages_of_one_template_are_dealt_by_rare_shingles_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 64)
+    rng, phrases = random.Random(3), [prose(6, 200 + seed) for seed in range(30)]
+    texts = [" ".join([prose(110, 1), *rng.sample(phrases, rng.randint(4, 6))]) for _ in range(500)]
+    unsettled, works = near_duplicates._unsettled, []
+
+    def measured(members):
+        works.append((left := unsettled(members)).work)
+        return left
+
+    monkeypatch.setattr(near_duplicates, "_unsettled", measured)
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert found == all_pairs(texts) and 100 < sum(row.kept for row in found) < 480
+    assert works[1] < works[0] / 2
+
+
+@pytest.mark.parametrize("at_once", [16, 1 << 18])
+def test_links_are_confirmed_exactly_in_any_number_of_classes(monkeypatch, at_once):
+    monkeypatch.setattr(sketching, "_SHINGLES_AT_ONCE", at_once)
+    minhash, texts = MinHash(), [*(prose(count, 1) for count in (104, 79, 78)), *ODD_TEXTS[1:-1]]
+    for pair in combinations(texts * 2, 2):
+        linked = minhash.are_linked(*(minhash.shingles(text.encode()) for text in pair))
+        assert linked == (not all_pairs(pair)[1][-1])
+
+
+def test_two_long_texts_are_compared_in_a_few_times_their_size():
+    minhash, one = MinHash(), f"{prose(43_000, 1)} ".encode() * 20
+    other = one.upper() + b"more"
+    linked, peak = peak_bytes(lambda: minhash.are_linked(*map(minhash.shingles, (one, other))))
+    assert linked and peak < 6 * len(one + other)
+
+
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     one, other, third = prose(60, 1), prose(60, 2), prose(60, 3)
     texts, ids = [one, one, one.upper(), other, third, None, ""], [4, 4, None, 4, None, 8, 9]

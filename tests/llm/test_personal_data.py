@@ -1,16 +1,19 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import re
+from itertools import cycle, product
+from unittest.mock import Mock
 
 import pytest
 
-from areacast.llm import queries
-from areacast.llm.names import SCRIPTS
+from areacast.llm import queries, surrogates
+from areacast.llm.names import HAN, SCRIPTS
 from areacast.llm.personal_data import replace_personal_data
 from areacast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, clashes_survive, documents, with_clashes
+from tests.support import shuffled
 
-LATIN, CYRILLIC, GREEK = SCRIPTS
+LATIN, CYRILLIC, GREEK, ARABIC = SCRIPTS
 
 
 def any_of(names):
@@ -56,8 +59,31 @@ FORMATS = {
     "[2001:db8:0:1:1:1:1:1]:443": r"\[\d{4}:[a-f]{2}\d(:\d){6}\]:443",
     "00:00:5e:00:53:af": r"\d\d:\d\d:\d[a-f]:\d\d:\d\d:[a-f]{2}",
     "00-00-5E-00-53-AF": r"\d\d-\d\d-\d[A-F]-\d\d-\d\d-[A-F]{2}",
+    "Kevin Nguyen met Priya Patel, Mohammed Ali and George Miller": (
+        r"(?!.*(Kevin|Nguyen|Priya|Patel|Mohammed|Ali\b|George|Miller))"
+        r"\w+ \w+ met \w+ \w+, \w+ \w+ and \w+ \w+"
+    ),
+    "John F. Quillfeather": rf"(?!John){any_of(LATIN.male_names)} [A-EG-Z]\. (?!Quill)\w+",
+    "Peter van Quillfeather": rf"(?!Peter){any_of(LATIN.male_names)} van (?!Quill)\w+",
+    "Quillfeather, John": rf"{any_of(LATIN.male_surnames)}, (?!John){any_of(LATIN.male_names)}",
+    "Mary Ann Quillfeather": rf"({any_of(LATIN.female_names)} ){{2}}{any_of(LATIN.male_surnames)}",
+    "请找王伟。王伟在。": rf"请找(?!王伟)(.{any_of(HAN.male_names)})。\1在。",
+    "قال محمد القاسمي": rf"قال (?!محمد){any_of(ARABIC.male_names)} {any_of(ARABIC.male_surnames)}",
+    "Злата Белова": f"{any_of(CYRILLIC.female_names)} {any_of(CYRILLIC.female_surnames)}",
+    'password = "Tr0ub4dor&3horse!"': r'password = "[A-Z]\w{8}\W\d(?!horse)[a-z]{5}\W"',
+    "password: hunter2!x9Z, he said": r"password: (?!hunter)\w{7}\W(?!x9Z)\w{3}, he said",
+    "Authorization: Bearer made1.up2.token3": r"Authorization: Bearer \w{5}\.\w{3}\.(?!token)\w{6}",
+    "ring 020 7946 0123": r"ring \d{3} \d{4} \d{4}",
+    "电话555-555-0142请联系": r"电话\d{3}-\d{3}-\d{4}请联系",
+    "请联系jo@example.org": r"请联系[a-z]{2}@[a-z]{7}\.org",
+    "Mr Will Smith came. Will you come in May? Dr May will.": (
+        r"Mr (?!Will )\w+ (?!Smith)\w+ came\. Will you come in May\? Dr (?!May)\w+ will\."
+    ),
+    "Mary Quill wrote from mary.quill@example.org": r"(\w+) (\w+) wrote from (?i:\1\.\2)@\w+\.org",
 }
 CLEAN = [
+    "The General Public License applies in South Africa. However, Red River Bank says Home Page.",
+    "Annual Water Quality Report For Small Towns. Set token = tokens[0] and password: required.",
     "Licensed under CC BY-NC 4.0, version 1.2.3.4.5 of 2021-03-04, for 1,234,567.89 euros.",
     "The secret: patience. Pi is 3.4159265358979323 in New York, said Mary. Then 999.1.1.1 came.",
     "Order 4000123456789010 has the length of a card number, but not its check digit.",
@@ -116,6 +142,61 @@ def test_entities_stay_distinct_where_their_format_is_crowded(spark):
     *new_addresses, new_people = replaced(spark, [*addresses, people])
     assert len(set(new_addresses) - set(addresses)) == len(addresses)
     assert len(set(re.findall(r"Mr (\S+)", new_people)) - set(surnames)) == len(surnames)
+    assert re.fullmatch(r"Mr [A-Z][a-z]+( and Mr [A-Z][a-z]+)*", new_people)
+
+
+def test_a_format_grows_only_for_those_that_find_it_full(spark):
+    real = [f"{a}@{b}.org" for a, b in product("0123456", "0123456789")]
+    made_up = replaced(spark, real)
+    assert len(set(made_up) - set(real)) == len(real)
+    assert sorted(map(len, made_up)) == [7] * 30 + [8] * 40
+
+
+def test_a_crowded_format_is_assigned_as_a_plain_loop_does_and_never_left(spark):
+    real = [f"1.{a}.{b}.{c}" for a, b, c in product(range(1, 10), repeat=3)]
+    real += [f"{first}{address[1:]}" for first in "234" for address in real]
+    attempts = documents(spark, real).selectExpr(
+        *("text AS value", "'ip_address' AS kind", "explode(sequence(0, 72)) AS attempt"),
+        *("0 AS growth", "string(NULL) AS gender", "array('') AS mailbox_names"),
+    )
+    seeded = attempts.withColumn("seed", surrogates.keyed_seed("one"))
+    offers = sorted(seeded.select("attempt", "value", surrogates.surrogate()).collect())
+
+    expected = {}
+    for tries in (range(1), range(1, 9), range(9, 73)):
+        claimed, waiting = {*real, *expected.values()}, set(real).difference(expected)
+        for attempt, value, offer in offers:
+            if attempt in tries and value in waiting and offer not in claimed:
+                claimed.add(offer)
+                expected.setdefault(value, offer)
+    assert replaced(spark, real) == [expected[value] for value in real]
+    assert all(re.fullmatch(r"\d(\.\d){3}", address) for address in expected.values())
+
+
+def test_nearly_all_names_that_are_in_no_list_are_replaced(spark):
+    given = "Aiko Bjørn Chidi Dmitri Esther Farid Gwen Hiroshi Ingrid Jamal Keira Li Mateo".split()
+    family = "Abara Cohen D'Souza Eriksen Fleming García-Ruiz Kowalski McAllister Park West".split()
+    frames = ["{} {} signed.", "Yesterday {} {} left", "a note by {} {}, who", "Dear {} {},"]
+    frames += ["({} {})", "we met {} K. {} there", "From: {} de {}\n"]
+    people = list(product(given, family))
+    texts = [frame.format(*person) for person, frame in zip(people, cycle(frames))]
+    results = zip(people, replaced(spark, texts), strict=True)
+    gone = [not re.search(rf"\b({first}|{last})\b", text) for (first, last), text in results]
+    assert sum(gone) >= 0.9 * len(people)
+
+
+def test_only_a_trial_on_one_machine_may_use_the_example_secret(spark, caplog):
+    assert queries.surrogate_secret(spark) == queries.EXAMPLE_SECRET and "public" in caplog.text
+    cluster = Mock()
+    cluster.sparkContext.master, cluster.conf.get.return_value = "yarn", None
+    with pytest.raises(RuntimeError, match=queries.SECRET_SETTING):
+        queries.surrogate_secret(cluster)
+
+
+def test_documents_without_personal_data_are_not_shuffled(spark, small_dir):
+    docs = read_corpus_table(spark, small_dir, "documents")
+    moved = shuffled(spark, lambda: replace_personal_data(docs, "one").collect())
+    assert moved.bytes < 0.3 * docs.selectExpr("sum(octet_length(text))").first()[0]
 
 
 def test_given_documents_lose_their_identifiers_and_nothing_else(spark, small_dir):

@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert max(row.offset + row.length for row in packed) == 4096
 
 
+def test_the_delivered_sequences_hold_every_piece_at_its_place(spark, folder, tmp_path):
+    pieces = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
+    delivered = spark.read.parquet(f"{tmp_path}/sequences.parquet")
+    sequences = {row.sequence_id: row for row in delivered.collect()}
+    for piece in pieces:
+        own = sequences[piece.sequence_id]
+        assert zlib.crc32(own.ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+        assert own.doc_ids[own.offsets.index(piece.offset)] == piece.doc_id
+    assert sum(len(row.ids) for row in sequences.values()) == 4 * sum(p.length for p in pieces)
+    kept = by_id(read_corpus_table(spark, str(tmp_path), "documents"))
+    assert [row.doc_id for row in kept] == [0, 4, 6] and "someone@" not in kept[1].text
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

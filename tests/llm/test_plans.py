@@ -2,7 +2,7 @@
 
 import pytest
 
-from areacast.llm import personal_data, queries
+from areacast.llm import chat, personal_data, queries
 from areacast.llm.tables import stored
 from tests.support import assert_same_rows
 
@@ -29,6 +29,7 @@ def test_surrogates_and_chat_formatting_run_no_python(spark, tiny_dir, query, mo
         return stored(rows)
 
     monkeypatch.setattr(personal_data, "stored", recorded)
+    monkeypatch.setattr(chat, "stored", recorded)
     steps.append(query(spark, tiny_dir))
     unwanted = ("Python", "Pandas", "Arrow", "ExistingRDD", "Cartesian", "NestedLoop")
     assert not any(word in plan_of(rows) for rows in steps for word in unwanted)

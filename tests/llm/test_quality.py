@@ -1,13 +1,21 @@
+import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from areacast.llm import queries
 from areacast.llm.quality_classifier import fit_discriminant, with_quality_score, with_statistics
-from areacast.llm.quality_rules import drop_low_quality, with_quality_verdict
+from areacast.llm.quality_rules import (
+    PROSE_BANDS,
+    QualityRules,
+    drop_low_quality,
+    with_quality_verdict,
+)
 from areacast.llm.tables import read_corpus_table, stored
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -47,6 +55,39 @@ def test_base_counts_match_a_plain_count(spark, tiny_dir):
         assert not (row.kept and row.base_failed)
 
 
+def ratio_and_side(content):
+    """The compression ratio, and -1 or 1 if it lies below or above the band of its length."""
+    size = max(len(content), 1)
+    ratio = len(zstandard.compress(content, 3)) / size
+    size = min(max(size, PROSE_BANDS[0][0]), PROSE_BANDS[-1][0])
+    left, right = next(pair for pair in pairwise(PROSE_BANDS) if size <= pair[1][0])
+    share = math.log(size / left[0]) / math.log(right[0] / left[0])
+    low, high = (left[edge] + share * (right[edge] - left[edge]) for edge in (1, 2))
+    return ratio, (ratio > high) - (ratio < low)
+
+
+def test_ratios_chunks_and_verdicts_match_plain_compression(spark):
+    # Corrupted on purpose, by rising shares of noise and of numbered lines.
+    lines = [f"request {number} was served without any trouble\n" for number in range(400)]
+    texts = [prose(600, n) + noise(500 * n, n) + "".join(lines[: n * n]) for n in range(20)]
+    texts += [prose(3 * n, n) + junk for n in range(40) for junk in (noise(300, n), *lines[:1])]
+    texts += [prose(1000, 1)[:size] for size in (2048, 2049, 4096)] + ODD_TEXTS
+    for row in with_quality_verdict(documents(spark, texts)).collect():
+        content = (row.text or "").encode()
+        ends = range(2048, len(content) + 2048, 2048) if len(content) > 2048 else []
+        sides = [ratio_and_side(content[:end][-2048:])[1] for end in ends]
+        ratio, side = ratio_and_side(content)
+        assert row[-4:] == (pytest.approx(ratio), len(sides), sides.count(-1), sides.count(1))
+        is_usual = side == 0 and sum(map(abs, sides)) <= 0.3 * len(sides)
+        assert row.kept == (is_usual and not row.base_failed)
+
+
+def test_a_ratio_on_the_edge_of_its_band_lies_inside():
+    for size, low, high in PROSE_BANDS:
+        ratios = np.array([low - 1e-9, low, high, high + 1e-9])
+        assert QualityRules().side_of_band(size, ratios).tolist() == [-1, 0, 0, 1]
+
+
 def test_each_rule_rejects_its_own_kind_of_text(spark):
     # Corrupted on purpose. The numbered lines repeat no run of eight words.
     log = "".join(f"request {number} was served without any trouble\n" for number in range(300))
@@ -90,6 +131,34 @@ def labelled(spark):
     return stored(with_statistics(with_clashes(docs, "statistics", "score", "label")))
 
 
+def test_statistics_match_a_plain_count(labelled):
+    for row in labelled.collect():
+        text = row.text or ""
+        base, content = base_counts(text), text.encode()
+        count, lines = base["n_words"], sum(bool(WORD.search(line)) for line in text.split("\n"))
+        kinds = (len(re.findall(kind, text)) for kind in ("[#*$%&|<>]", "[A-Z]", "[0-9]", "[.!?]"))
+        parts = [
+            (count, len(content)),
+            *((found, base["word_chars"]) for found in kinds),
+            *((n, count) for n in (len({*WORD.findall(text)}), base["n_repeat_words"], lines)),
+            (base["n_dup_lines"], lines),
+        ]
+        shares = (part / max(whole, 1) for part, whole in parts)
+        odds = [(share + 0.02) / (1.02 - share) for share in shares]
+        ratio = len(zstandard.compress(content, 1)) / (len(content) + 9)
+        assert row.statistics == pytest.approx(np.log([count + 1, ratio, *odds]))
+
+
+@pytest.mark.parametrize("ids", [[], [1, 1, None, 2]])
+def test_scores_for_repeated_rows_null_ids_and_no_documents(spark, tmp_path, ids):
+    docs = documents(spark, [None if key == 2 else prose(40, 1) for key in ids], ids)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id = 1) quality").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = by_id(queries.quality_scores(spark, str(tmp_path)))
+    assert [row.predicted for row in rows] == [1, 1, 0, 1][: len(ids)]
+    assert [row.held_out is None for row in rows] == [row.doc_id is None for row in rows]
+
+
 def test_scores_match_dense_gaussian_densities(labelled):
     model = fit_discriminant(labelled, "good", pooling=0.3, shrinkage=0.6)
     rows = by_id(with_quality_score(labelled, model))

@@ -3,6 +3,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,13 +11,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from areacast.llm import queries
+from areacast.llm import blocks, queries, token_ids, word_cache
 from areacast.llm.packing import best_fit_decreasing, pack
 from areacast.llm.tables import read_corpus_table
 from areacast.llm.token_counts import PieceAutomaton, read_pieces, with_token_counts
 from areacast.llm.token_ids import token_pieces
 from areacast.operators.rows import small_table
-from tests.llm.corpus import ODD_TEXTS, by_id, clashes_survive, documents, noise, with_clashes
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    clashes_survive,
+    documents,
+    noise,
+    peak_bytes,
+    prose,
+    with_clashes,
+)
 
 
 def tokenizer_path(name):
@@ -79,6 +89,30 @@ def test_pieces_add_up_to_the_tokenizers_ids(spark, by_word):
     assert list(found.values()) == expected
 
 
+def new_encoder():
+    return token_ids._Encoder(Path(tokenizer_path(queries.TRAINING_TOKENIZER)).read_text())
+
+
+def test_a_full_word_cache_and_small_slices_change_no_id(monkeypatch):
+    monkeypatch.setattr(word_cache, "MAX_WORDS", 64)
+    monkeypatch.setattr(word_cache, "MAX_IDS", 200)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20)
+    encoder, rng = new_encoder(), random.Random(2)
+    symbols = [*"abZéÉß×÷İΣ漢'sd..,,;!?@[`1\0     \n", "<|endoftext|>", "\N{COMBINING TILDE}"]
+    for _ in range(3000):
+        texts = ["".join(rng.choices(symbols, k=rng.randrange(60))).encode() for _ in range(3)]
+        found, expected = encoder.by_word(texts), encoder.whole(texts)
+        assert [ids.tolist() for ids in found] == [ids.tolist() for ids in expected]
+
+
+def test_a_text_of_thirty_megabytes_takes_little_more_memory_than_its_ids():
+    encoder, part = new_encoder(), f"{prose(43_000, 1)} ".encode()
+    text = part * 100
+    (ids,), peak = peak_bytes(lambda: encoder.by_word([text]))
+    assert np.array_equal(ids, np.tile(encoder.whole([part])[0], 100))
+    assert len(text) > 30e6 and peak < 3 * len(text)
+
+
 def one_by_one(sizes, capacity):
     loads = []
     for size in sorted(sizes, reverse=True):
