@@ -9,13 +9,12 @@ from areacast.columns import AREA_YEAR
 from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
-from areacast.streaming.sinks import for_each_batch, look_up
+from areacast.streaming.sinks import each_row_once, for_each_batch, look_up
 
-SECTOR_SUMS = "live/sector_sums"
+SECTOR_SUMS = "live/sums_by_sector"
 SECTOR_TOTALS = "live/sector_totals"
 
-# An entry of the state holds an area-year's rows among this many consecutive ids.
-IDS_PER_BLOCK = 16_384
+_SECTOR = [*AREA_YEAR, "sector"]
 
 
 def keep_sectors_current(
@@ -23,30 +22,25 @@ def keep_sectors_current(
 ) -> StreamingQuery:
     """Upsert the rows, sectors, establishments and leading sector of each listed area-year.
 
-    Gathering rows in sets drops their repeats, before the shuffle too, and the blocks spread a hot
-    area over tasks. Each changed block is summed by sector, and its area-year is rolled up again.
+    The state holds the ids seen and two sums per sector, which are added up before their shuffle,
+    so a hot area crowds no task. A new row changes one sum, and its area-year is rolled up again.
     Unlisted areas are summed too, so an area that is listed later has its whole history.
     """
-    row = F.expr("struct(row_id, sector, coalesce(est, 0) AS est)")
-    block = F.expr(f"row_id DIV {IDS_PER_BLOCK} AS block")
-    blocks = parse_sector_rows(raw_detail).groupBy(*AREA_YEAR, block)
-    key = [*AREA_YEAR, "block", "sector"]
-
-    def store(changed: DataFrame) -> None:
-        rows = changed.selectExpr(*AREA_YEAR, "block", "inline(rows)")
-        sums = checkpoint(rows.groupBy(key).agg(F.count("*").alias("row_count"), _summed("est")))
-        workspace.upsert(SECTOR_SUMS, sums, key, AREA_YEAR)
-        touched = look_up(workspace, SECTOR_SUMS, sums.select(AREA_YEAR))
+    rows = parse_sector_rows(raw_detail).selectExpr("row_id", *_SECTOR, "nvl(est, 0) AS est")
+    sums = each_row_once(rows).groupBy(_SECTOR).agg(F.count("*").alias("row_count"), _summed("est"))
+
+    def store(batch: DataFrame) -> None:
+        changed = checkpoint(batch)
+        workspace.upsert(SECTOR_SUMS, changed, _SECTOR, AREA_YEAR)
+        touched = look_up(workspace, SECTOR_SUMS, changed.select(AREA_YEAR))
         workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(touched)), AREA_YEAR)
 
-    gathered = blocks.agg(F.collect_set(row).alias("rows"))
-    return for_each_batch(gathered, store, workspace, SECTOR_TOTALS, every)
+    return for_each_batch(sums, store, workspace, SECTOR_TOTALS, every)
 
 
 def _rolled_up(sums: DataFrame) -> DataFrame:
-    by_sector = sums.groupBy(*AREA_YEAR, "sector").agg(_summed("row_count"), _summed("est"))
     leader = "max_by(sector, (est, -sector))"
-    return by_sector.groupBy(AREA_YEAR).agg(
+    return sums.groupBy(AREA_YEAR).agg(
         _summed("row_count"),
         F.count("*").alias("sectors"),
         _summed("est"),
