@@ -101,21 +101,28 @@ _TITLE = _any_of(title for titles in TITLES.values() for title in titles) + r"\.
 _OPENER = _any_of(lists.OPENERS) + ",? "
 _PARTICLES = f"(?:{_any_of(lists.PARTICLES)}[ -]){{0,2}}"
 _INITIAL = r"\p{Lu}\. "
+_INITIALS = f"(?:{_INITIAL}){{2,3}}"
 _NAME = rf"(?!{_TITLE})(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-?\p{{Lu}}\p{{Ll}}{{1,30}}+)?+"
 _MORE = f" (?:{_INITIAL}){{0,2}}{_PARTICLES}"
 _NAME_LIKE = (
     f"(?!{_OPENER}|{_any_of(lists.NOT_PEOPLE)}{_END}){_NAME}(?<!{_any_of(lists.NOT_NAME_ENDINGS)})"
 )
 _NO_WORD_BEFORE, _NO_WORD_AFTER = r"(?<!\p{Lu}\p{Ll}{1,30} )", r"(?! \p{Lu}\p{Ll})"
+# Any word has a capital at the start of a sentence, so there it takes a further sign of a person.
+_MID_SENTENCE = r"(?<=[^.!?\s] |\S)"
+_DEED = rf" (?:{_any_of(lists.DEEDS)}|\p{{Ll}}{{3,20}}ed){_END}"
+_SIGN = rf"{_NAME}(?:{_MORE}{_NAME}|{_DEED}|, who|['’]s| [<(]|\R|$)"
 
 # How a person's name is told. The first of these that matches wins.
 _PEOPLE = {
     "after a title": f"(?:{_TITLE}){{1,2}}(?:{_INITIAL}){{0,2}}{_NAME}(?:{_MORE}{_NAME}){{0,2}}",
     "by a known given name": f"{_KNOWN}{_MORE}{_NAME}(?:{_MORE}{_NAME_LIKE}){{0,2}}",
     "surname first": f"{_NO_WORD_BEFORE}{_NAME_LIKE}, {_KNOWN}{_END}(?!{_MORE}{_NAME})",
-    "after initials": f"(?:{_INITIAL}){{2,3}}{_NAME_LIKE}",
+    "after initials": f"(?:{_MID_SENTENCE}|(?={_INITIALS}{_SIGN})){_INITIALS}{_NAME_LIKE}",
     "by shape": (
-        rf"{_NO_WORD_BEFORE}(?:{_OPENER}){{0,2}}(?<first>{_NAME_LIKE})(?! \k<first>{_END})"
+        f"{_NO_WORD_BEFORE}(?:{_OPENER}){{0,2}}"
+        f"(?:{_MID_SENTENCE}|(?={_NAME}(?: {_INITIAL}|{_MORE}{_SIGN})))"
+        rf"(?<first>{_NAME_LIKE})(?! \k<first>{_END})"
         f"(?:{_MORE}{_NAME_LIKE}){{1,2}}+{_NO_WORD_AFTER}"
     ),
 }
@@ -136,7 +143,8 @@ def names_in(text: Column) -> Column:
     """Each ``name`` that is part of a person's name, with its ``kind`` and ``gender``.
 
     Besides titles and known given names, two or three capitalised words in a row count as a person
-    unless one of them is a word for a place, a body or a thing. That errs towards replacing.
+    unless one of them is a word for a place, a body or a thing. Two that begin a sentence count
+    only before a verb, a possessive or the like. That errs towards replacing.
     """
 
     def parts(person: Column) -> Column:

@@ -117,6 +117,9 @@ OPENERS = (
     "President Professor Regards Senator Since So Thanks Then To Today When While With Yesterday"
 ).split()
 
+# What people do, besides the verbs that end in "ed".
+DEEDS = "began came gave led left made met said says sent spoke told took went won wrote".split()
+
 # Capitalised words that make a phrase the name of a place, a body or a thing, or a heading.
 NOT_PEOPLE = (
     "All An Any Are In Is It My No Not Of On Our That The These This We What You Your "

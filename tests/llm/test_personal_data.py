@@ -64,6 +64,7 @@ FORMATS = {
         r"\w+ \w+ met \w+ \w+, \w+ \w+ and \w+ \w+"
     ),
     "John F. Quillfeather": rf"(?!John){any_of(LATIN.male_names)} [A-EG-Z]\. (?!Quill)\w+",
+    "J. R. Quillfeather wrote": r"(?!J)[A-Z]\. (?!R)[A-Z]\. (?!Quill)\w+ wrote",
     "Peter van Quillfeather": rf"(?!Peter){any_of(LATIN.male_names)} van (?!Quill)\w+",
     "Quillfeather, John": rf"{any_of(LATIN.male_surnames)}, (?!John){any_of(LATIN.male_names)}",
     "Mary Ann Quillfeather": rf"({any_of(LATIN.female_names)} ){{2}}{any_of(LATIN.male_surnames)}",
@@ -89,6 +90,7 @@ CLEAN = [
     "Order 4000123456789010 has the length of a card number, but not its check digit.",
     "Part GB83 WEST 1234 5698 7654 32 has the length of an account, but not its check digits.",
     "At 12:30:45 on 21-03-04-10-15-30, Face::add called std::fill with x[2000::step].",
+    "Visit Paris in spring. Sunny Lisbon is warm. A. B. Trains are late.",
     *ODD_TEXTS,
 ]
 
@@ -155,20 +157,24 @@ def test_a_format_grows_only_for_those_that_find_it_full(spark):
 def test_a_crowded_format_is_assigned_as_a_plain_loop_does_and_never_left(spark):
     real = [f"1.{a}.{b}.{c}" for a, b, c in product(range(1, 10), repeat=3)]
     real += [f"{first}{address[1:]}" for first in "234" for address in real]
-    attempts = documents(spark, real).selectExpr(
-        *("text AS value", "'ip_address' AS kind", "explode(sequence(0, 72)) AS attempt"),
-        *("0 AS growth", "string(NULL) AS gender", "array('') AS mailbox_names"),
-    )
-    seeded = attempts.withColumn("seed", surrogates.keyed_seed("one"))
-    offers = sorted(seeded.select("attempt", "value", surrogates.surrogate()).collect())
-
-    expected = {}
-    for tries in (range(1), range(1, 9), range(9, 73)):
-        claimed, waiting = {*real, *expected.values()}, set(real).difference(expected)
-        for attempt, value, offer in offers:
-            if attempt in tries and value in waiting and offer not in claimed:
+
+    def offers(values, first, last):
+        attempts = documents(spark, list(values)).selectExpr(
+            *("text AS value", "'ip_address' AS kind", "0 AS growth"),
+            *("string(NULL) AS gender", "array('') AS mailbox_names"),
+            f"explode(sequence({first}, {last})) AS attempt",
+        )
+        seeded = attempts.withColumn("seed", surrogates.keyed_seed("one"))
+        return sorted(seeded.select("attempt", "value", surrogates.surrogate()).collect())
+
+    expected, first, tries = {}, 0, 1
+    while waiting := set(real).difference(expected):
+        claimed = {*real, *expected.values()}
+        for _, value, offer in offers(waiting, first, first + tries - 1):
+            if offer not in claimed:
                 claimed.add(offer)
                 expected.setdefault(value, offer)
+        first, tries = first + tries, 8 * tries
     assert replaced(spark, real) == [expected[value] for value in real]
     assert all(re.fullmatch(r"\d(\.\d){3}", address) for address in expected.values())
 
