@@ -62,9 +62,9 @@ def test_chains_crowds_and_borderline_pairs_group_as_all_pairs_do(spark, in_piec
 
 
 def test_pages_of_one_template_are_dealt_by_rare_shingles_and_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 64)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 24)
     rng, phrases = random.Random(3), [prose(6, 200 + seed) for seed in range(30)]
-    texts = [" ".join([prose(110, 1), *rng.sample(phrases, rng.randint(4, 6))]) for _ in range(500)]
+    texts = [" ".join([prose(100, 1), *rng.sample(phrases, rng.randint(4, 6))]) for _ in range(500)]
     unsettled, works = near_duplicates._unsettled, []
 
     def measured(members):
