@@ -1,0 +1,55 @@
+"""Suffix sorting across tasks with the difference cover {1, 2} modulo 3, in SQL functions.
+
+A symbol at offset ``at`` of a ``region`` stands for ``stride`` bytes, and the next one lies a
+stride further on. The recursion ends once a name covers all the bytes that are to be compared.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from areacast.llm.tables import stored
+from areacast.operators.ordering import with_position
+
+PLACE = ["region", "at"]
+
+_TRIPLE = ["s0", "s1", "s2"]
+_AFTER_ONE, _AFTER_TWO, _AT_ONCE = "array(s0, r1)", "array(s0, s1, r2)", "array(r0)"
+
+# A suffix's rank is its place beside each of the other residues, less its place among its own.
+_ORDERS = {
+    0: [(3, _AFTER_ONE, 1), (4, _AFTER_TWO, 1), (0, _AFTER_ONE, -1)],
+    1: [(3, _AFTER_ONE, 1), (5, _AT_ONCE, 1), (1, _AFTER_ONE, -1)],
+    2: [(4, _AFTER_TWO, 1), (5, _AT_ONCE, 1), (2, _AFTER_TWO, -1)],
+}
+
+
+def suffix_ranks(symbols: DataFrame, width: int, stride: int = 1) -> DataFrame:
+    """From each place's positive ``value`` to one that orders the suffixes' first ``width``."""
+    if stride >= width:
+        return symbols
+    residue = F.expr(f"at DIV {stride} % 3")
+    triples = stored(_with_next_two(symbols, stride, "s").withColumn("residue", residue))
+    sample = triples.where("residue > 0")
+    names = with_position(sample.select(_TRIPLE).distinct(), [], _TRIPLE)
+    named = stored(sample.join(names, _TRIPLE).selectExpr(*PLACE, "position + 1 AS value"))
+    ranks = _with_next_two(suffix_ranks(named, width, 3 * stride), stride, "r")
+    return stored(_merged(triples.join(ranks, PLACE, "left").fillna(0)))
+
+
+def _with_next_two(symbols: DataFrame, stride: int, prefix: str) -> DataFrame:
+    sent = symbols.selectExpr("*", "explode(array(0, 1, 2)) AS step")
+    earlier = sent.withColumn("at", F.expr(f"at - step * {stride}")).where("at >= 0")
+    values = (F.expr(f"max(if(step = {step}, value, 0)) AS {prefix}{step}") for step in range(3))
+    return earlier.groupBy(PLACE).agg(*values)
+
+
+def _merged(suffixes: DataFrame) -> DataFrame:
+    """After at most two symbols, any two suffixes both go on in the sample, where ranks decide."""
+
+    def entries(orders: list) -> str:
+        return ", ".join("({} AS list, {} AS key, {} AS sign)".format(*order) for order in orders)
+
+    cases = " ".join(f"WHEN {own} THEN array({entries(orders)})" for own, orders in _ORDERS.items())
+    listed = stored(suffixes.selectExpr(*PLACE, f"inline(CASE residue {cases} END)"))
+    placed = with_position(listed, ["list"], ["key", *PLACE])
+    return placed.groupBy(PLACE).agg(F.expr("sum(sign * position) + 1 AS value"))

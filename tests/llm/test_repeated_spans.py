@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from areacast.llm import queries, repeated_spans
+from areacast.llm import queries
 from areacast.llm.anchors import anchor_runs
 from areacast.llm.difference_cover import suffix_array
 from areacast.llm.repeated_spans import remove_repeats
@@ -75,8 +75,7 @@ def test_overlaps_boundaries_and_odd_texts(spark):
 
 
 @pytest.mark.parametrize("width", [1, 12, 60])
-def test_splitting_crowded_buckets_changes_no_result(spark, in_pieces, monkeypatch, width):
-    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 4 * width)
+def test_common_passages_and_periodic_texts(spark, in_pieces, width):
     rng, common = random.Random(width), prose(width // 6 + 1, 1)
     texts = [f"{prose(12, seed)} {common} {prose(12, -seed - 99)}" for seed in range(40)]
     texts += ["".join(rng.choices("ab", k=rng.randrange(90))) for _ in range(40)]
