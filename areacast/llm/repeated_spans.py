@@ -1,21 +1,35 @@
 """Suffix-array deduplication: removing every long string that the corpus has more than once.
 
-Minimizers rule out the text that can't repeat. Spark sorts all other suffixes together with the
-difference-cover algorithm, and compares the prefixes of neighbours.
+One sort of all suffixes across tasks shuffles hundreds of times the corpus, and only suffixes that
+begin alike need to be sorted together. So Spark deals the suffixes into buckets by an anchor within
+their first ``width`` bytes, and consecutive suffixes travel as one stretch of text. Equal stretches
+repeat in full. Each task sorts its distinct ones with the difference-cover algorithm and compares
+the prefixes of adjacent suffixes. Hashes decide only where a suffix goes; bytes decide what is cut.
+
+A stretch that is alone in its bucket has no neighbour, so its text is never moved. A bucket too
+large for a task is reduced to its distinct stretches, and those are dealt again by longer anchors.
 """
 
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.llm.anchors import MAX_WIDTH, RUN_SCHEMA, anchor_runs
-from areacast.llm.blocks import row_blocks, with_arrays
-from areacast.llm.suffix_ranks import PLACE, suffix_ranks
+from areacast.llm.blocks import expand_ranges, row_blocks, whole_groups, with_arrays
+from areacast.llm.difference_cover import repeated_prefixes
 from areacast.llm.tables import ROW_KEY, never_broadcast, row_key, stored, text_bytes, whole_row
-from areacast.operators.ordering import with_position
+from areacast.operators.rows import union_all
 from areacast.operators.summaries import Batches, ship_package
 
+# The most text that one bucket may bring to a task.
+BUCKET_BYTES = 1 << 17
+
+_SORTED_AT_ONCE = 1 << 16
 _KEY_SCHEMA = "row_id bigint, row_hash bigint"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT_TYPE = "struct<spans array<struct<start bigint, end bigint>>, kept binary>"
@@ -28,9 +42,10 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
     ``kept_bytes``, the rest of the UTF-8 text; a cut may fall inside a character. All occurrences
     go, overlapping ones and those in the same text too, but no match crosses two texts.
 
-    A null text is empty, and texts shorter than ``width`` lose nothing. Every row is an occurrence
-    of its own, whatever its ``doc_id``, so repeated rows remove each other. Other columns are
-    carried along. No rows give no rows.
+    A null text is empty, and texts shorter than ``width`` lose nothing. A very long text is read
+    whole, and its suffixes spread over many tasks. Every row is an occurrence of its own, whatever
+    its ``doc_id``, so repeated rows remove each other. Other columns are carried along. No rows
+    give no rows.
     """
     if not 1 <= width <= MAX_WIDTH:
         raise ValueError(f"width must lie between 1 and {MAX_WIDTH}.")
@@ -46,48 +61,109 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated windows."""
-    found = stored(_shared_regions(texts, width).withColumn("digest", F.unhex(F.sha2("text", 256))))
-    distinct = found.groupBy("digest").agg(F.any_value("text").alias("text"), F.count("*").alias("n"))
-    twice = distinct.selectExpr("digest", "text", "explode(sequence(1, least(n, 2))) AS copy")
-    regions = stored(twice.withColumn("region", F.monotonically_increasing_id()))
-    each_byte = regions.selectExpr("region", "text", "explode(sequence(0, length(text) - 1)) AS at")
-    value = "bigint(conv(hex(substring(text, at + 1, 1)), 16, 10)) + 1 AS value"
-    ranks = suffix_ranks(each_byte.selectExpr(*PLACE, value), width)
-
-    windows = each_byte.where(f"at + {width} <= length(text)")
-    windows = windows.selectExpr(*PLACE, f"substring(text, at + 1, {width}) AS prefix")
-    ordered = with_position(windows.join(ranks, PLACE), [], ["value", *PLACE])
-    beside = ordered.selectExpr("explode(array(position - 1, position + 1)) AS position", "prefix")
-    repeated = ordered.join(beside, ["position", "prefix"], "left_semi")
-    starts = repeated.join(regions.where("copy = 1").select("region", "digest"), "region")
-    return starts.join(found.drop("text"), "digest").selectExpr(
-        *ROW_KEY, "start + at AS start", f"start + at + {width} AS end"
+    choices, found = max(2 * width // 3, 1), []
+    stretches = stored(_shared_stretches(texts, width, choices))
+    while True:
+        found.append(_sorted_in_buckets(stretches.where("NOT crowded"), width))
+        crowded = stretches.where("crowded")
+        if crowded.isEmpty():
+            return union_all(found)
+        one_place = F.min(F.struct(*ROW_KEY, "start")).alias("place")
+        distinct = stored(crowded.groupBy("text").agg(one_place, F.count("*").alias("copies")))
+        copied = crowded.join(distinct.where("copies > 1"), "text", "left_semi")
+        found.append(stored(copied.selectExpr(*ROW_KEY, "start", "start + length(text) AS end")))
+        if choices == 1:
+            return union_all(found)
+        choices = max(choices // 6, 1)
+        stretches = stored(_dealt_again(distinct.select("place.*", "text"), width, choices))
+
+
+def _in_shared_buckets(runs: DataFrame) -> DataFrame:
+    """The runs that may hold a repeated window, and whether their bucket is ``crowded``."""
+    buckets = runs.groupBy("anchor").agg(
+        ((F.count("*") > 1) | F.max("recurs")).alias("shared"),
+        (F.sum("size") > BUCKET_BYTES).alias("crowded"),
     )
+    return runs.join(stored(buckets.where("shared").drop("shared")), "anchor").drop("recurs")
 
 
-def _shared_regions(texts: DataFrame, width: int) -> DataFrame:
-    """The maximal regions of windows whose anchor another window has too."""
+def _shared_stretches(texts: DataFrame, width: int, choices: int) -> DataFrame:
+    """Find the shared buckets from offsets alone, and only then fetch their stretches of text."""
 
     def locate(batches: Batches) -> Batches:
         for rows, block in row_blocks(batches):
-            owners, runs = anchor_runs(block, width, max(2 * width // 3, 1))
+            owners, runs = anchor_runs(block, width, choices)
             yield with_arrays(rows.take(owners), **runs)
 
     def fetch(batches: Batches) -> Batches:
         for rows, block in row_blocks(batches):
-            spans = [(n, *span) for n, runs in enumerate(rows["runs"]) for span in _merged(runs.values)]
-            owners, starts, _ = zip(*spans, strict=True)
-            text = pa.array([block[n][start:end] for n, start, end in spans], pa.binary())
-            yield with_arrays(rows.select(ROW_KEY).take(list(owners)), start=starts, text=text)
+            runs = pa.RecordBatch.from_struct_array(rows["runs"].flatten())
+            owners = np.repeat(np.arange(len(block)), rows["runs"].value_lengths())
+            keys = {name: rows[name].take(owners) for name in ROW_KEY}
+            yield with_arrays(runs, **keys, text=_slices(block, owners, runs))
 
     runs = stored(texts.mapInArrow(locate, f"{_KEY_SCHEMA}, {RUN_SCHEMA}"))
-    shared = runs.groupBy("anchor").agg(F.expr("count(*) > 1 OR max(recurs) AS shared"))
-    wanted = runs.join(stored(shared.where("shared")), "anchor").groupBy(ROW_KEY)
-    wanted = stored(wanted.agg(F.expr("collect_set((start, start + size AS end)) AS runs")))
-    schema = f"{_KEY_SCHEMA}, start bigint, text binary"
+    run = F.struct("anchor", "start", "size", "crowded")
+    wanted = stored(_in_shared_buckets(runs).groupBy(ROW_KEY).agg(F.collect_set(run).alias("runs")))
+    schema = f"anchor bigint, start bigint, size int, crowded boolean, {_KEY_SCHEMA}, text binary"
     return texts.join(never_broadcast(wanted), ROW_KEY).mapInArrow(fetch, schema)
 
 
+def _dealt_again(stretches: DataFrame, width: int, choices: int) -> DataFrame:
+    def split(batches: Batches) -> Batches:
+        for rows, block in row_blocks(batches):
+            owners, runs = anchor_runs(block, width, choices)
+            text = _slices(block, owners, runs)
+            runs["start"] += np.asarray(rows["start"])[owners]
+            yield with_arrays(rows.select(ROW_KEY).take(owners), **runs, text=text)
+
+    schema = f"{_KEY_SCHEMA}, {RUN_SCHEMA}, text binary"
+    return _in_shared_buckets(stored(stretches.mapInArrow(split, schema)))
+
+
+def _slices(texts: list[bytes], owners: np.ndarray, runs: dict | pa.RecordBatch) -> pa.Array:
+    places = np.column_stack([owners, runs["start"], runs["size"]]).tolist()
+    return pa.array([texts[row][start : start + size] for row, start, size in places], pa.binary())
+
+
+def _sorted_in_buckets(stretches: DataFrame, width: int) -> DataFrame:
+    dealt = stretches.select("anchor", *ROW_KEY, "start", "text").repartition("anchor")
+    schema = f"{_KEY_SCHEMA}, start bigint, end bigint"
+    return dealt.sortWithinPartitions("anchor").mapInArrow(partial(_sort_buckets, width), schema)
+
+
+def _sort_buckets(width: int, batches: Batches) -> Batches:
+    """Sort whole buckets together, about ``_SORTED_AT_ONCE`` bytes of them at a time."""
+    for rows in whole_groups(batches, "anchor"):
+        anchors, sizes = np.asarray(rows["anchor"]), np.asarray(pc.binary_length(rows["text"]))
+        load = (np.cumsum(sizes) - sizes)[np.searchsorted(anchors, anchors)] // _SORTED_AT_ONCE
+        for first, end in pairwise([*np.flatnonzero(np.diff(load, prepend=-1)), len(rows)]):
+            yield _spans_among(rows.slice(first, end - first), width)
+
+
+def _spans_among(stretches: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """The spans of windows that these stretches hold twice. Equal stretches are sorted once."""
+    encoded = stretches["text"].dictionary_encode()
+    distinct, kinds = encoded.dictionary.to_pylist(), np.asarray(encoded.indices)
+    sizes = np.array([len(text) for text in distinct])
+    begins = np.cumsum(sizes) - sizes
+    kind, starts = expand_ranges(begins, sizes - width + 1)
+    repeated = repeated_prefixes(np.frombuffer(b"".join(distinct), np.uint8), starts, width)
+    repeated |= (np.bincount(kinds) > 1)[kind]
+
+    kind, starts = kind[repeated], starts[repeated]
+    heads = np.flatnonzero((np.diff(kind, prepend=-1) > 0) | (np.diff(starts, prepend=0) > width))
+    tails = np.append(heads, len(starts))[1:] - 1
+    first, end = (np.searchsorted(kind[heads], kinds, side) for side in ("left", "right"))
+    rows, span = expand_ranges(first, end - first)
+    shift = np.asarray(stretches["start"])[rows] - begins[kinds[rows]]
+    return with_arrays(
+        stretches.select(ROW_KEY).take(rows),
+        start=starts[heads[span]] + shift,
+        end=starts[tails[span]] + shift + width,
+    )
+
+
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed, kept = [], []
     for text, found in zip(texts, spans, strict=True):
