@@ -53,7 +53,7 @@ def keep_scores_current(
     releases = raw_totals.where(F.col("year").isin(distinct_years(workspace.read(FORECASTS))))
     truths = latest(parse_totals(releases, ["est"]), AREA_YEAR, RELEASE_ORDER).drop(*RELEASE_ORDER)
 
-    def rescore(changed: DataFrame) -> None:
+    def rescore(changed: DataFrame, _batch: int) -> None:
         changed = checkpoint(changed)
         affected = look_up(workspace, FORECASTS, changed.select(AREA_YEAR))
         compared = checkpoint(affected.join(changed, AREA_YEAR))

@@ -1,53 +1,67 @@
 """Each area's establishments and leading sector from a stream of industry detail."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from areacast.cleaning.detail import parse_sector_rows
 from areacast.columns import AREA_YEAR
+from areacast.operators.rows import union_all
 from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
-from areacast.streaming.sinks import each_row_once, for_each_batch, look_up
+from areacast.streaming.sinks import each_numeric_row_once, for_each_batch, look_up
 
+# Per area-year its ``sums`` by sector, and the last ``batch`` that they include.
 SECTOR_SUMS = "live/sums_by_sector"
 SECTOR_TOTALS = "live/sector_totals"
 
-_SECTOR = [*AREA_YEAR, "sector"]
-
 
 def keep_sectors_current(
     raw_detail: DataFrame, regions: Regions, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the rows, sectors, establishments and leading sector of each listed area-year.
 
-    The state holds the ids seen and two sums per sector, which are added up before their shuffle,
-    so a hot area crowds no task. A new row changes one sum, and its area-year is rolled up again.
+    The stream's state holds only the ids seen. A batch's new rows are summed before their shuffle,
+    so a hot area crowds no task, and are added to the stored sums of the area-years they touch.
     Unlisted areas are summed too, so an area that is listed later has its whole history.
     """
-    rows = parse_sector_rows(raw_detail).selectExpr("row_id", *_SECTOR, "nvl(est, 0) AS est")
-    sums = each_row_once(rows).groupBy(_SECTOR).agg(F.count("*").alias("row_count"), _summed("est"))
+    columns = "row_id", *AREA_YEAR, "sector", "nvl(est, 0) AS est"
+    unseen = each_numeric_row_once(parse_sector_rows(raw_detail).selectExpr(*columns))
 
-    def store(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        workspace.upsert(SECTOR_SUMS, changed, _SECTOR, AREA_YEAR)
-        touched = look_up(workspace, SECTOR_SUMS, changed.select(AREA_YEAR))
-        workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(touched)), AREA_YEAR)
+    def store(rows: DataFrame, batch: int) -> None:
+        sums = checkpoint(_by_sector(rows.withColumn("row_count", F.lit(1))))
+        if workspace.has(SECTOR_SUMS):
+            stored = look_up(workspace, SECTOR_SUMS, sums.select(AREA_YEAR))
+            sums = checkpoint(_added_once(sums, stored, batch))
+        workspace.upsert(SECTOR_SUMS, sums.selectExpr("*", f"{batch}L AS batch"), AREA_YEAR)
+        workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(sums)), AREA_YEAR)
 
-    return for_each_batch(sums, store, workspace, SECTOR_TOTALS, every)
+    return for_each_batch(unseen, store, workspace, SECTOR_TOTALS, every)
 
 
-def _rolled_up(sums: DataFrame) -> DataFrame:
-    leader = "max_by(sector, (est, -sector))"
-    return sums.groupBy(AREA_YEAR).agg(
-        _summed("row_count"),
-        F.count("*").alias("sectors"),
-        _summed("est"),
-        F.expr(f"lpad(string({leader}), 2, '0') AS top_naics"),
-        F.expr("coalesce(try_divide(max(est), sum(est)), 0D) AS top_share"),
-    )
+def _by_sector(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "est"))
+    sectors = rows.groupBy(*AREA_YEAR, "sector").agg(*sums)
+    return sectors.groupBy(AREA_YEAR).agg(F.expr("collect_list((sector, row_count, est)) AS sums"))
+
 
+def _added_once(new: DataFrame, stored: DataFrame, batch: int) -> DataFrame:
+    """A batch that comes again after a crash may already be part of the stored sums."""
+    counted = f"any_value(sums) FILTER (WHERE batch = {batch})"
+    parts = F.expr(f"coalesce({counted}, flatten(collect_list(sums))) AS parts")
+    both = union_all([new, stored]).groupBy(AREA_YEAR).agg(parts)
+    return _by_sector(both.selectExpr(*AREA_YEAR, "inline(parts)"))
 
-def _summed(name: str) -> Column:
-    return F.sum(name).alias(name)
+
+def _rolled_up(sums: DataFrame) -> DataFrame:
+    total = "aggregate(sums, 0L, (so_far, own) -> so_far + own.{0}) AS {0}".format
+    leader = "array_max(transform(sums, own -> (own.est AS est, -own.sector AS falling))) AS top"
+    return sums.selectExpr("*", total("row_count"), total("est"), leader).selectExpr(
+        *AREA_YEAR,
+        "row_count",
+        "bigint(size(sums)) AS sectors",
+        "est",
+        "lpad(string(-top.falling), 2, '0') AS top_naics",
+        "coalesce(try_divide(top.est, est), 0D) AS top_share",
+    )

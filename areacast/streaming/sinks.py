@@ -1,11 +1,14 @@
 """Starting a stream that writes into a workspace."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from areacast.operators.summaries import Batches
 from areacast.runtime import unless_set
@@ -14,6 +17,8 @@ from areacast.sources.workspace import Workspace
 # Up to this many keys of a batch become a filter in the scan of a stored table.
 PUSHED_KEYS = 1_000
 
+_BLOCK_BITS = 14
+
 # State grows with every row ever seen, so it lives in RocksDB instead of on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,18 +40,18 @@ def writer(
 
 def for_each_batch(
     rows: DataFrame,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame, int], None],
     workspace: Workspace,
     table: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``apply``.
+    """Hand each batch's new or changed rows, and its number, to ``apply``.
 
     After a crash the last batch comes again, so applying it twice must be harmless.
     """
     updates = writer(rows, workspace, table, every).outputMode("update")
     with unless_set(rows.sparkSession, _STATE_SETTINGS):
-        return updates.foreachBatch(lambda batch, _: apply(batch)).start()
+        return updates.foreachBatch(apply).start()
 
 
 def look_up(workspace: Workspace, table: str, keys: DataFrame) -> DataFrame:
@@ -62,14 +67,38 @@ def look_up(workspace: Workspace, table: str, keys: DataFrame) -> DataFrame:
 
 
 def each_row_once(rows: DataFrame) -> DataFrame:
-    """A stream without the repeats of a ``row_id``, however far apart they arrive.
+    """A stream without the repeats of a ``row_id``, however far apart they arrive."""
+    return _thinned(rows).dropDuplicates(["row_id"])
+
 
-    Streaming ``dropDuplicates`` has no step before its shuffle, so a flood of copies of one row
-    would all reach one task. Each Arrow batch is thinned out first.
+def each_numeric_row_once(rows: DataFrame) -> DataFrame:
+    """``each_row_once`` for very many rows of numbers without nulls.
+
+    An entry of the state holds a whole block of neighbouring ids, in two bytes for each id seen.
     """
 
+    def unseen(_, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(1 << _BLOCK_BITS, bool)
+        if state.exists:
+            seen[np.frombuffer(state.get[0], "<u2")] = True
+        for some in arrivals:
+            places = some["row_id"].to_numpy() % len(seen)
+            yield some[~seen[places]].drop_duplicates("row_id")
+            seen[places] = True
+        state.update((np.flatnonzero(seen).astype("<u2").tobytes(),))
+
+    blocked = _thinned(rows).withColumn("_block", F.shiftright("row_id", _BLOCK_BITS))
+    new_rows = blocked.groupBy("_block").applyInPandasWithState(
+        unseen, blocked.schema, "ids binary", "update", GroupStateTimeout.NoTimeout
+    )
+    return new_rows.drop("_block")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Without this step before the shuffle, a flood of copies of one row would reach one task."""
+
     def thin_out(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.filter(pa.array(~batch["row_id"].to_pandas().duplicated()))
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["row_id"])
+    return rows.mapInArrow(thin_out, rows.schema)

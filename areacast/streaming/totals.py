@@ -47,7 +47,7 @@ def keep_totals_current(
         .select(*AREA_YEAR, "newest.*", "versions")
     )
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _batch: int) -> None:
         workspace.upsert(CURRENT_TOTALS, regions.keep(changed), AREA_YEAR)
 
     return for_each_batch(current, store, workspace, CURRENT_TOTALS, every)
@@ -77,7 +77,7 @@ def keep_changes_current(
         .selectExpr("zip", "int(year) AS year", "if(has_est = 1, est, NULL) AS est", "is_new")
     )
 
-    def store(revised: DataFrame) -> None:
+    def store(revised: DataFrame, _batch: int) -> None:
         lags = {"lag_year": "year", "est_lag_1": "est", "follows_new": "is_new"}
         changes = (
             revised.withColumns({to: F.lag(of).over(area_timeline()) for to, of in lags.items()})

@@ -149,6 +149,22 @@ def test_repeated_detail_rows_count_once_and_ties_go_to_the_lower_sector(spark,
     )
 
 
+def test_the_sectors_state_has_an_entry_per_block_of_ids_and_not_per_row(spark, workspace):
+    def start(rows):
+        started.append(sectors.keep_sectors_current(rows, regions, workspace))
+        return started[-1]
+
+    started, regions = [], made_up.regions(spark, ([1], [2016]))
+    ids = [-(2**63), *range(-1000, 1000), 2**63 - 2, 2**63 - 1]
+    rows = [detail(row_id, "1", 2016, "44----", 2) for row_id in ids]
+    feed = Feed(workspace, "industry_detail", start)
+    feed.deliver(*rows[::2])
+    feed.deliver(*rows)
+    counted = (1, 2016, len(ids), 1, 2 * len(ids), "44", 1.0)
+    assert_same_rows(workspace.read(sectors.SECTOR_TOTALS), [counted])
+    assert [state.numRowsUpdated for state in started[-1].lastProgress.stateOperators] == [4]
+
+
 def test_corrections_replace_and_withdraw_truths(spark, workspace):
     doubling = [(1, 2017, 1), (1, 2018, 2), (2, 2017, 2), (2, 2018, 4)]
     series = small_table(spark, doubling, "zip bigint, year int, est bigint")
