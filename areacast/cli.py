@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from areacast.cleaning.datasets import Loader
 from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
 from areacast.plans.forecast import OutlookSettings
-from areacast.plans.models import EVALUATIONS
+from areacast.plans.models import EVALUATIONS, model_status
 from areacast.plans.targets import TARGETS, export_csv, run_targets
 from areacast.preparation.scenarios import LAST_YEAR
 from areacast.runtime import build_session
@@ -36,7 +36,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--csv", help="new folder for CSV copies of the stored outputs")
     arguments = parser.parse_args(argv)
 
-    loads = {"data", "all"}.intersection(arguments.targets)
+    loads = {"data", "all", "each_region"}.intersection(arguments.targets)
     if loads and not (arguments.tables or arguments.downloads):
         parser.error("the data stage needs --tables or --downloads")
     if (loads or arguments.by_region) and not (arguments.tables or arguments.regions):
@@ -75,3 +75,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         export_csv(workspace, arguments.csv)
     if {"models", "all"}.intersection(arguments.targets) and workspace.has(EVALUATIONS):
         workspace.read(EVALUATIONS).orderBy("model").show(truncate=False)
+    if "status" in arguments.targets and "clean" not in arguments.targets:
+        model_status(workspace, arguments.last_year).show(truncate=False)

@@ -6,6 +6,7 @@ workspace of its own. Both ways give the same models, so ``held_areas`` changes
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ MODELS = (*TUNED_MODELS, "arima", "baseline")
 # One task fits a region of at most this many areas: 3 MB of rows, and about a minute of work.
 HELD_AREAS = 1_000
 
+_SAVED, _LARGE = "regions/models", "regions/large"
 _REGION = ["region_id"]
 _MODEL_KEY = ["region_id", "scenario", "model"]
 _PREDICTED = [*_MODEL_KEY, *AREA_YEAR, "est_true", "est_pred"]
@@ -58,8 +60,7 @@ def study_regions(
     region with panel rows gets a row per scenario and model, with its errors and chosen settings.
     Those are null where there is too little to fit or to score.
     """
-    scenarios, joined = holdouts(last_year), checkpoint(join_datasets(loader.clean))
-    panels = workspace.write(PANELS, region_panels(joined, loader.regions))
+    scenarios, panels = holdouts(last_year), store_region_panels(loader, workspace)
     sizes = checkpoint(panels.select("region_id", "areas").distinct())
     lagged = checkpoint(lag_features(panels, [TARGET], by=_REGION))
 
@@ -87,6 +88,12 @@ def study_regions(
     return workspace.write(EVALUATIONS, _evaluations(sizes, predicted, settings, scenarios))
 
 
+def store_region_panels(loader: Loader, workspace: Workspace) -> DataFrame:
+    """Replace the ``region_panels`` from the raw tables, and return them as read back."""
+    joined = checkpoint(join_datasets(loader.clean))
+    return workspace.write(PANELS, region_panels(joined, loader.regions))
+
+
 def region_panels(joined: DataFrame, regions: Regions) -> DataFrame:
     """Each region's own master panel, balanced within the region, with its number of ``areas``."""
     listed = regions.by_area_year(joined.select(AREA_YEAR))
@@ -99,6 +106,14 @@ def region_panels(joined: DataFrame, regions: Regions) -> DataFrame:
     return counted.where("years = most_years").select("region_id", "areas", *joined.columns)
 
 
+def own_tables(workspace: Workspace) -> list[str]:
+    """Every table and model that ``study_regions`` has written."""
+    large = workspace.names_under(_LARGE)
+    kinds = [kind for region in large for kind in workspace.names_under(f"{region}/models")]
+    folders = [_SAVED, *kinds, *(f"{region}/panels" for region in large)]
+    return [PANELS, EVALUATIONS, FORECASTS, *chain(*map(workspace.names_under, folders))]
+
+
 def _series_models(
     panels: DataFrame,
     lagged: DataFrame,
@@ -110,7 +125,7 @@ def _series_models(
     series = panels.select("region_id", *AREA_YEAR, TARGET).where("est IS NOT NULL")
     parameters = _fit_missing(
         workspace,
-        f"regions/models/arima_{last_year}",
+        f"{_SAVED}/arima_{last_year}",
         ["region_id", "scenario", "zip"],
         series,
         lambda new: arima.fit_parameters(new, scenarios, _REGION),
@@ -135,7 +150,7 @@ def _small_regions(
     def fit(new: DataFrame) -> DataFrame:
         return fit_small_panels(new, new.select(_REGION).distinct().count(), holdouts(last_year))
 
-    models = _fit_missing(workspace, f"regions/models/tuned_{last_year}", _MODEL_KEY, rows, fit)
+    models = _fit_missing(workspace, f"{_SAVED}/tuned_{last_year}", _MODEL_KEY, rows, fit)
     return checkpoint(predict_small_panels(rows, models)), models.select(*_MODEL_KEY, *SETTINGS)
 
 
@@ -143,7 +158,7 @@ def _large_region(
     region_id: int, panels: DataFrame, workspace: Workspace, last_year: int
 ) -> tuple[DataFrame, DataFrame]:
     """The same for one region whose rows stay distributed."""
-    own = Workspace(workspace.spark, workspace.path(f"regions/large/{region_id}"))
+    own = Workspace(workspace.spark, workspace.path(f"{_LARGE}/{region_id}"))
     master = panels.where(F.col("region_id") == region_id).drop("region_id", "areas")
     master = own.write(panel_table("master"), master, bucket_by="zip")
     own.write(panel_table("lagged"), lagged_panel(master))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from areacast.models.forest_search import fit_best_forest, score_grid
 from areacast.models.lasso import fit_lasso
 from areacast.models.linear import LinearModel
 from areacast.models.persistence import NoChange
-from areacast.models.saving import fingerprint, fit_or_load, needs_fit
+from areacast.models.saving import fingerprint, fit_or_load, is_stale, model_table, needs_fit
 from areacast.operators.rows import small_table, union_all
 from areacast.panel.master import panel_table
 from areacast.preparation.scenarios import LAST_YEAR, Scenario, holdouts
@@ -67,6 +68,18 @@ def run_models(
     return stored[EVALUATIONS]
 
 
+def model_status(workspace: Workspace, last_year: int = LAST_YEAR) -> DataFrame:
+    """Each model's ``status`` against the stored panels: "current", "stale" or "missing".
+
+    Only fingerprints are compared; no model is loaded or fitted.
+    """
+    trainer = Trainer(workspace, holdouts(last_year), last_year)
+    saved = product((*SAVED_MODELS, neural.FEEDBACK.name), trainer.scenarios)
+    found = concurrently(workspace.spark, lambda model: trainer.status(*model), saved)
+    records = [(name, scenario.name, status) for (name, scenario), status in found.items()]
+    return small_table(workspace.spark, records, "model string, scenario string, status string")
+
+
 def compare_models(
     predicted: DataFrame, names: Sequence[str], scenarios: Sequence[Scenario]
 ) -> DataFrame:
@@ -140,7 +153,8 @@ class Trainer:
 
     def predictions(self, name: str) -> DataFrame:
         """One model's predictions in all scenarios."""
-        inputs, fit = self._recipe(name)
+        inputs = self._inputs(name)
+        fit = self._fitter(name, inputs)
 
         def predict(scenario: Scenario) -> DataFrame:
             if name in SAVED_MODELS:
@@ -155,23 +169,40 @@ class Trainer:
 
         return union_all(concurrently(self.workspace.spark, predict, self.scenarios).values())
 
-    def _recipe(self, name: str) -> tuple[DataFrame, Callable[[Scenario], Forecaster | None]]:
-        """The rows from which a model predicts, and the function that fits it for a scenario."""
+    def status(self, name: str, scenario: Scenario) -> str:
+        """Whether the saved model learned from the train rows as they are now."""
+        if not self.workspace.has(model_table(name, scenario)):
+            return "missing"
+        rows = fingerprint(scenario.train(self._inputs(name)))
+        return "stale" if is_stale(self.workspace, name, scenario, rows) else "current"
+
+    def _inputs(self, name: str) -> DataFrame:
+        """The rows from which a model learns and predicts."""
+        match name:
+            case "baseline":
+                return self.master
+            case "arima":
+                return self.master.select(*AREA_YEAR, TARGET)
+            case "lstm":
+                return neural.complete_areas(self.master)
+            case neural.FEEDBACK.name:
+                return self.master.select("zip", *neural.FEEDBACK.features)
+        return self.rows
+
+    def _fitter(self, name: str, inputs: DataFrame) -> Callable[[Scenario], Forecaster | None]:
         match name:
             case "baseline":
-                return self.master, lambda _: NoChange()
+                return lambda _: NoChange()
             case "arima":
-                series = self.master.select(*AREA_YEAR, TARGET)
-                return series, partial(ArimaModels.fit, series, last_year=self.last_year)
+                return partial(ArimaModels.fit, inputs, last_year=self.last_year)
             case "lstm":
-                complete = neural.complete_areas(self.master)
-                return complete, partial(neural.NetworkModel.fit, neural.LSTM, complete)
+                return partial(neural.NetworkModel.fit, neural.LSTM, inputs)
             case "lr":
-                return self.rows, lambda scenario: selection.fit_best_linear(self.train[scenario])
+                return lambda scenario: selection.fit_best_linear(self.train[scenario])
             case "lasso":
-                return self.rows, lambda scenario: fit_lasso(self.train[scenario])
+                return lambda scenario: fit_lasso(self.train[scenario])
             case "rf":
-                return self.rows, self._forest_fitter()
+                return self._forest_fitter()
         raise ValueError(f"Unknown model '{name}'. Choose from {', '.join(MODELS)}.")
 
     def _forest_fitter(self) -> Callable[[Scenario], Forest | None]:

@@ -17,7 +17,7 @@ from areacast.plans import (
     targets,
     totals_updates,
 )
-from areacast.plans.each_region import study_regions
+from areacast.plans.each_region import store_region_panels, study_regions
 from areacast.plans.next_year import publish_next_year
 from areacast.preparation.scenarios import LAST_YEAR, LONG, SHORT
 from areacast.runtime import concurrently
@@ -130,6 +130,14 @@ def refresh_after_corrections(
     )
 
 
+def build_region_panels(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Store every region's own master panel, balanced over that region's areas and years."""
+    loader, workspace = Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark)
+    return store_region_panels(loader, workspace)
+
+
 def run_each_region(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from areacast.cleaning.datasets import DATASETS, DETAIL_QUARANTINE, Loader, proc
 from areacast.models.neural import FEEDBACK
 from areacast.operators.rows import union_all
 from areacast.panel.master import panel_table
-from areacast.plans import data, features, forecast, models, next_year
+from areacast.plans import data, each_region, features, forecast, models, next_year
 from areacast.plans.forecast import OutlookSettings
 from areacast.preparation.scenarios import LAST_YEAR
 from areacast.runtime import concurrently
@@ -30,7 +30,7 @@ OUTPUTS = {
     "forecast": {"area_forecasts": list(forecast.FORECAST_TABLES.values())},
 }
 STAGES = tuple(OUTPUTS)
-TARGETS = (*STAGES, "all", "next_year", "clean")
+TARGETS = (*STAGES, "all", "next_year", "each_region", "status", "clean")
 
 _OUTPUT_TABLES = [table for stage in OUTPUTS.values() for held in stage.values() for table in held]
 _CHART_TABLES = [
@@ -70,7 +70,8 @@ def run_targets(
     Saved models are reused; with ``refit_stale``, only those whose train rows are unchanged. With
     ``resume``, so is every stage that has run to its end since the stage before it did. "forecast"
     includes the long-range outlook. "next_year" refits the best model on all years and forecasts
-    the year after them.
+    the year after them. "each_region" runs the whole study for every region on its own. "status"
+    warns of each stale model, as does any forecast from models that this run hasn't looked at.
     """
     targets = set(targets)
     if unknown := targets.difference(TARGETS):
@@ -102,6 +103,10 @@ def run_targets(
         workspace.mark(_receipt("outlook"))
     if "next_year" in targets:
         next_year.publish_next_year(workspace, last_year)
+    if "each_region" in targets:
+        each_region.study_regions(loader, workspace, last_year)
+    if "status" in targets or ("models" not in stages and targets & {"forecast", "next_year"}):
+        _warn_of_stale_models(workspace, last_year)
     if "clean" in targets:
         for table in own_tables(workspace):
             workspace.clear(table)
@@ -111,7 +116,8 @@ def own_tables(workspace: Workspace) -> list[str]:
     """Every table and model that the stages write. Anything else in the folder is left alone."""
     names = (*models.SAVED_MODELS, FEEDBACK.name)
     saved_models = [table for name in names for table in workspace.names_under(f"models/{name}")]
-    return [*map(_receipt, _STEPS), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES, *saved_models]
+    tables = [*map(_receipt, _STEPS), *_OUTPUT_TABLES, *_CHART_TABLES, *_SIDE_TABLES]
+    return [*tables, *saved_models, *each_region.own_tables(workspace)]
 
 
 def count_outputs(workspace: Workspace) -> DataFrame:
@@ -133,5 +139,11 @@ def export_csv(workspace: Workspace, folder: str) -> None:
         workspace.read(table).write.csv(f"{folder}/{table}", header=True, escape='"')
 
 
+def _warn_of_stale_models(workspace: Workspace, last_year: int) -> None:
+    for model, scenario, status in models.model_status(workspace, last_year).collect():
+        if status == "stale":
+            logger.warning("'%s' (%s) is stale. Run 'models' with --refit-stale.", model, scenario)
+
+
 def _receipt(stage: str) -> str:
     return f"finished/{stage}"

@@ -62,6 +62,7 @@ JOBS = {
     "dataset_control_totals": plans.run_data_stage,
     "panel_control_totals": plans.run_features_stage,
     "areas_after_new_year": plans.append_panel_year,
+    "panels_by_region": plans.build_region_panels,
 }
 
 
@@ -70,7 +71,9 @@ def test_job_matches_its_definition(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", ["regional_panel", "sector_growth", "regional_lines"])
+@pytest.mark.parametrize(
+    "name", ["sector_rows", "regional_panel", "sector_growth", "regional_lines", "panels_by_region"]
+)
 def test_regions_too_many_to_broadcast_give_the_same(spark, awkward_dir, name, monkeypatch):
     monkeypatch.setattr(Regions, "are_few", False)
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, definition(name))

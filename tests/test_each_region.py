@@ -1,11 +1,13 @@
 """Every region's own study against the stages run for that region alone."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from areacast.cleaning.datasets import Loader
 from areacast.panel.master import lagged_panel, master_panel, panel_table
-from areacast.plans import each_region, forecast, models, queries
+from areacast.plans import each_region, forecast, models, targets, queries
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 from tests import made_up
@@ -53,6 +55,7 @@ def test_a_region_gets_what_the_distributed_stages_give_it_alone(spark, given, l
     assert_same_rows(by_model, models.run_models(alone, names=each_region.MODELS).collect(), 1e-6)
     forecasts = studied.read(each_region.FORECASTS).where("region_id = 1").drop("region_id")
     assert_same_rows(forecasts, forecast.run_forecast(alone).collect(), tolerance=1e-6)
+    assert "regions/large/1/models/rf/long_2018" in each_region.own_tables(workspace)
 
 
 def test_regions_with_too_little_data_get_nulls(studied):
@@ -91,3 +94,14 @@ def test_most_regions_forests_and_arima_models_beat_the_train_mean(spark, small_
     assert len(errors) >= 10 and errors.notna().all(axis=None)
     for name in ("rf", "arima"):
         assert (errors[name] <= (errors["baseline"] + by_mean[errors.index]) / 2).mean() >= 0.8
+
+
+def test_the_study_is_a_target_that_clean_withdraws(spark, given, lists, studied, tmp_path):
+    copy = Workspace(spark, shutil.copytree(studied.root, tmp_path / "copy"))
+    loader = Loader(given.raw, made_up.regions(spark, lists[0]))
+    targets.run_targets(["each_region"], loader, copy)
+    assert copy.read(each_region.EVALUATIONS).count() == 2 * len(each_region.MODELS)
+    tables = each_region.own_tables(copy)
+    assert len(tables) == 5 and all(map(copy.has, tables))
+    targets.run_targets(["clean"], loader, copy)
+    assert not any(map(copy.has, tables))

@@ -11,7 +11,7 @@ from areacast import cli
 from areacast.cleaning.datasets import Loader
 from areacast.models import neural, saving
 from areacast.panel.master import panel_table
-from areacast.plans import data, forecast, models, next_year, queries, targets
+from areacast.plans import data, features, forecast, models, next_year, queries, targets
 from areacast.plans.forecast import OutlookSettings
 from areacast.preparation.scenarios import SCENARIOS, SHORT
 from areacast.sources.workspace import MissingOutputError, Workspace
@@ -76,6 +76,21 @@ def test_one_corrected_row_marks_its_models_as_stale_until_they_are_refitted(cop
         assert origins.tolist() == ["loaded", "loaded", "loaded", origin]
 
 
+def test_a_forecast_from_stale_models_warns_of_exactly_those(copy, master, caplog):
+    assert {row.status for row in models.model_status(copy).collect()} == {"current"}
+    one_row = f"zip = {master.dropna()['zip'].mode()[0]} AND year = 2019"
+    corrected = copy.read(panel_table("master")).withColumn("emp", F.expr(f"emp + int({one_row})"))
+    copy.write(panel_table("master"), corrected)
+    features.store_derived_panels(copy)
+    copy.clear("models/lasso/long_2018")
+
+    stale = [(name, "short", "stale") for name in ("feedback_lstm", "lasso", "lr", "lstm", "rf")]
+    changed = models.model_status(copy).where("status != 'current'")
+    assert_same_rows(changed, [*stale, ("lasso", "long", "missing")])
+    targets.run_targets(["forecast"], None, copy, resume=True)
+    assert caplog.text.count("(short) is stale") == len(stale) and "(long)" not in caplog.text
+
+
 def test_fresh_runs_give_the_same_counts_and_totals(spark, tiny_dir, finished):
     counts, totals = targets.count_outputs(finished), finished.read(models.YEARLY_TOTALS)
     assert_same_rows(queries.run_all_targets(spark, tiny_dir), counts.collect())
