@@ -125,7 +125,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         tiles = (_asker_tiles if last else _own_tiles)(sketched).repartition("tile")
         compare = partial(_compare_tiles, minhash, last)
         pairs = tiles.sortWithinPartitions("tile").mapInArrow(compare, _PAIR_SCHEMA).distinct()
-        links = stored(_confirmed(pairs, involved.select("node", "text"), minhash))
+        links = stored(_confirmed(pairs, involved, minhash))
         return roots if links.isEmpty() else connected_components(roots.union(links))
 
     # The comparisons that the last pass would take choose the plan, not the result.
@@ -270,9 +270,7 @@ def _compare_tiles(minhash: MinHash, last: bool, batches: Batches) -> Batches:
             likely = estimates >= minhash.min_estimate
             left, right, estimates = left[likely], right[likely], estimates[likely]
             if last:
-                apart = least_differences(rows["parities"], left, right)
-                shared = (size[left] + size[right] - apart) // 2
-                chosen = minhash.suffices(shared, size[left], size[right])
+                chosen = _may_be_linked(minhash, rows, left, right)
             else:
                 ranking = np.lexsort((node[right], -estimates, left))
                 chosen = ranking[np.diff(left[ranking], prepend=-1) > 0]
@@ -289,16 +287,25 @@ def _tile_mates(tile: np.ndarray, askers: np.ndarray) -> Iterator[tuple[np.ndarr
         yield askers[some[owners]], mates
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _may_be_linked(minhash: MinHash, rows: pa.RecordBatch, left, right) -> np.ndarray:
+    """False for the pairs of rows whose parities prove that they differ too much."""
+    size, apart = np.asarray(rows["n_shingles"]), least_differences(rows["parities"], left, right)
+    return minhash.suffices((size[left] + size[right] - apart) // 2, size[left], size[right])
+
+
+def _confirmed(pairs: DataFrame, involved: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs whose full sets are linked."""
 
     def confirm(batches: Batches) -> Batches:
         shingles = lru_cache(maxsize=2)(minhash.shingles)
         for batch in batches:
-            both = zip(batch["text_a"], batch["text_b"], strict=True)
+            sides = pa.RecordBatch.from_struct_array(pa.concat_arrays(batch.columns[-2:]))
+            near = batch.filter(_may_be_linked(minhash, sides, *np.split(np.arange(len(sides)), 2)))
+            both = zip(near["of_a"].field("text"), near["of_b"].field("text"), strict=True)
             linked = [minhash.are_linked(shingles(a.as_py()), shingles(b.as_py())) for a, b in both]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield near.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    details = involved.select("node", F.struct("n_shingles", "parities", "text"))
     for side in ("a", "b"):
-        pairs = pairs.join(never_broadcast(texts.toDF(side, f"text_{side}")), side)
-    return pairs.mapInArrow(confirm, _PAIR_SCHEMA)
+        pairs = pairs.join(never_broadcast(details.toDF(side, f"of_{side}")), side)
+    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(confirm, _PAIR_SCHEMA)
