@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,7 +73,9 @@ def test_regions_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, d
     raw = parquet_tables(spark, awkward_dir)
     rows = Loader(raw, Regions(raw("region_configs"), broadcast_pairs=0)).load(dataset)
     assert_matches_sql(rows, awkward_dir, definition(expected))
-    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    # Nothing is broadcast but the Bloom filter's blocks, whose number is bounded.
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Broadcast\w+Join \[?(\w+)", plan)) == {"_block"}
 
 
 def test_only_rows_with_unreadable_bands_are_quarantined(spark, awkward_dir, workspace):
