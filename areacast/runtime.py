@@ -1,7 +1,9 @@
 """What jobs need from the Spark application: a session, a shared folder and concurrent work."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +30,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and key, how many jobs rely on a setting that ``unless_set`` has made.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -37,15 +43,25 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, the settings that the session lacks. A stream started now keeps them."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+    """Apply, for a while, the settings that the session lacks. A stream started now keeps them.
+
+    Concurrent jobs share the session, so a setting stays until the last of them is done with it.
+    """
+    with _borrowing:
+        lacking = {key for key in settings if spark.conf.get(key, None) is None}
+        for key in lacking:
+            spark.conf.set(key, settings[key])
+        borrowed = [key for key in settings if key in lacking or _borrowers[spark, key]]
+        _borrowers.update((spark, key) for key in borrowed)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 @cache
