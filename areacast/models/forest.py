@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from areacast.columns import AREA_YEAR, TARGET
 from areacast.models import levels
 from areacast.models.binning import Scale, bin_matrix, binned, fit_scales
+from areacast.models.branches import LABEL_SCHEMA, LABELS, ROUTE, tree_votes
 from areacast.models.design import INDICATOR_PREFIX
 from areacast.models.splits import SPLIT_SCHEMA
-from areacast.models.trees import AREA, NO_AREA, ForestSettings, by_tree, mean_votes
+from areacast.models.trees import AREA, IN_ORDER, NO_AREA, ForestSettings, by_tree, mean_votes
 from areacast.operators.rows import small_table, union_all
 from areacast.operators.summaries import FAN_IN, Batches, ship_package
 from areacast.runtime import checkpoint
@@ -34,10 +36,6 @@ BROADCAST_SPLITS = 1_000_000
 DEFAULT_FOREST = ForestSettings()
 
 _NODE = ["tree", "node"]
-_IN_ORDER = [(name, "ascending") for name in _NODE]
-_LABELS = [*AREA_YEAR, "est_true"]
-_GOES_RIGHT = f"""if(feature = {AREA}, area = last_left,
-    substring(bins, int(feature) + 1, 1) > unhex(hex(last_left)))"""
 _ROWS_PER_TASK = 2_000_000
 _SAMPLES_PER_TASK = 500_000
 
@@ -57,16 +55,19 @@ class Forest:
         ``anonymous`` sets all area indicators to 0, as they are for an area without train rows.
         """
         predicted = self.predict_as(rows, [self.settings], anonymous)
-        return predicted.selectExpr(*_LABELS, "means[0] AS est_pred")
+        return predicted.selectExpr(*LABELS, "means[0] AS est_pred")
 
     def predict_as(
         self, rows: DataFrame, smaller: Sequence[ForestSettings], anonymous: bool = False
     ) -> DataFrame:
         """In ``means``, what the forest predicts with only the trees and depth of each setting."""
         area = F.expr(f"bigint({NO_AREA if anonymous else 'zip'}) AS area")
-        inputs = rows.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), area, binned(self.scales))
-        follow = _follow_broadcast if self.splits.count() <= BROADCAST_SPLITS else _follow_by_joins
-        return follow(inputs, self.splits.drop("gain", "left_draws", "right_draws"), smaller)
+        return self._means(rows, smaller, area)
+
+    def out_of_bag(self, train_rows: DataFrame, smaller: Sequence[ForestSettings]) -> DataFrame:
+        """``predict_as`` by only the trees that didn't draw the row; null where all of them did."""
+        area = F.col("zip").alias("area")
+        return self._means(train_rows, smaller, area, bootstrap_seed(self.settings))
 
     def importances(self) -> DataFrame:
         """Each feature's share of a tree's gain: mean and spread over trees, largest first."""
@@ -105,6 +106,15 @@ class Forest:
         areas = table.where("zip IS NOT NULL").select("zip")
         return replace(forest, splits=table.where("zip IS NULL").drop("zip"), areas=areas)
 
+    def _means(
+        self, rows: DataFrame, smaller: Sequence[ForestSettings], *details: Column
+    ) -> DataFrame:
+        truth = F.col(TARGET).alias("est_true")
+        inputs = rows.select(*AREA_YEAR, truth, binned(self.scales), *details)
+        ship_package(rows.sparkSession)
+        follow = _follow_broadcast if self.splits.count() <= BROADCAST_SPLITS else _follow_branches
+        return follow(inputs, self.splits, smaller)
+
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
     """A forest on model rows; None without any."""
@@ -148,7 +158,7 @@ class _Rows:
                 placed = checkpoint(rows.map(levels.placed_rows, levels.PLACED_SCHEMA))
                 rows = _Rows(placed, self.settings)
             made = pa.concat_tables([rows.made, more]) if len(rows.made) else more
-            rows = replace(rows, made=made.sort_by(_IN_ORDER))
+            rows = replace(rows, made=made.sort_by(IN_ORDER))
         return rows
 
 
@@ -207,38 +217,30 @@ def _indicator_name(area: str) -> Column:
 
 
 def _follow_broadcast(
-    inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
+    inputs: DataFrame, splits: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:
-    ship_package(inputs.sparkSession)
-    shared = inputs.sparkSession.sparkContext.broadcast(made.toArrow().sort_by(_IN_ORDER))
+    made = splits.select(ROUTE).toArrow().sort_by(IN_ORDER)
+    shared = inputs.sparkSession.sparkContext.broadcast(made)
 
     def average(batches: Batches) -> Batches:
         trees = by_tree(shared.value)
         for batch in batches:
-            means = mean_votes(trees, bin_matrix(batch["bins"]), batch["area"].to_numpy(), smaller)
-            yield batch.select(_LABELS).append_column("means", list(means))
+            bins, areas = bin_matrix(batch["bins"]), batch["area"].to_numpy()
+            seeds = batch["seed"].to_numpy() if "seed" in batch.schema.names else None
+            means = pa.array(mean_votes(trees, bins, areas, smaller, seeds).ravel())
+            by_row = pa.ListArray.from_arrays(np.arange(0, len(means) + 1, len(smaller)), means)
+            yield batch.select(LABELS).append_column("means", by_row)
 
-    return inputs.mapInArrow(average, "zip bigint, year int, est_true bigint, means array<double>")
+    return inputs.mapInArrow(average, f"{LABEL_SCHEMA}, means array<double>")
 
 
-def _follow_by_joins(
-    inputs: DataFrame, made: DataFrame, smaller: Sequence[ForestSettings]
+def _follow_branches(
+    inputs: DataFrame, splits: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:
-    """One join per level. Rows that have reached a leaf take no part in the later ones."""
     trees, depths = max(s.trees for s in smaller), sorted({s.max_depth for s in smaller})
-    each_tree = f"explode(sequence(0L, {trees - 1}L)) AS tree"
-    no_votes = (f"double(NULL) AS vote_{depth}" for depth in depths)
-    walking, arrived = inputs.selectExpr("*", each_tree, "1L AS node", *no_votes), []
-    for depth in range(1, depths[-1] + 1):
-        level = made.where(F.col("node").between(2 ** (depth - 1), 2**depth - 1))
-        mean = F.expr(f"if({_GOES_RIGHT}, right_mean, left_mean)")
-        step = {f"vote_{cut}": F.coalesce(mean, f"vote_{cut}") for cut in depths if cut >= depth}
-        step["node"] = F.expr(f"2 * node + bigint({_GOES_RIGHT})")
-        joined = walking.join(level, _NODE, "left")
-        moved = checkpoint(joined.withColumns(step).select(walking.columns))
-        walking = moved.where("node IS NOT NULL")
-        arrived.append(moved.where("node IS NULL"))
-        if walking.isEmpty():
-            break
+    votes = tree_votes(inputs, splits, trees, depths, BROADCAST_SPLITS)
+    if "seed" in inputs.columns:
+        # A row that every tree drew has no vote, but keeps its place in the result.
+        votes = union_all([votes, inputs.select(LABELS)])
     means = (F.expr(f"avg(vote_{s.max_depth}) FILTER (WHERE tree < {s.trees})") for s in smaller)
-    return union_all([*arrived, walking]).groupBy(_LABELS).agg(F.array(*means).alias("means"))
+    return votes.groupBy(LABELS).agg(F.array(*means).alias("means"))

@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areacast.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
-from areacast.operators.rows import distinct_years
-from areacast.preparation.scenarios import Scenario
+from areacast.operators.rows import distinct_years, small_table, union_all
+from areacast.preparation.scenarios import Scenario, split_by_year
 from areacast.runtime import concurrently
 
 TREE_COUNTS = (10, 20, 30, 40, 50)
 DEPTHS = (10, 20, 30, 40, 50)
 
+_BAG_SCHEMA = (
+    "scenario string, trees int, max_depth int, sample string, rows bigint, "
+    "rmse double, bias double"
+)
+
 
 class GridScore(NamedTuple):
     """The mean RMSE of one setting over a scenario's folds."""
@@ -51,6 +56,36 @@ def score_grid(
     return {scenario: grid_scores(grid, by_year, scenario) for scenario in scenarios}
 
 
+def bag_errors(rows: DataFrame, scenario: Scenario, grid: Sequence[ForestSettings]) -> DataFrame:
+    """Per setting, the ``rows`` scored and their ``rmse`` and ``bias``, all from one forest.
+
+    ``sample`` "train" shows how well the forest remembers its rows, "out_of_bag" how it does on
+    other rows of the same years, and "test" how it does on later years. A sample without any
+    scored row is left out.
+    """
+    train = scenario.train(rows)
+    forest = fit_forest(train, grid[-1])
+    if forest is None:
+        return small_table(rows.sparkSession, [], _BAG_SCHEMA)
+    remembered = split_by_year(forest.predict_as(rows, grid), [scenario])
+    unseen = forest.out_of_bag(train, grid).withColumn("split", F.lit("out_of_bag"))
+    errors = ", ".join(
+        f"({s.trees} AS trees, {s.max_depth} AS max_depth, means[{at}] - est_true AS error)"
+        for at, s in enumerate(grid)
+    )
+    return (
+        union_all([remembered, unseen])
+        .selectExpr("split AS sample", f"inline(array({errors}))")
+        .where("error IS NOT NULL")
+        .groupBy(F.lit(scenario.name).alias("scenario"), "trees", "max_depth", "sample")
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+            F.avg("error").alias("bias"),
+        )
+    )
+
+
 def grid_of(
     tree_counts: Sequence[int] = TREE_COUNTS,
     depths: Sequence[int] = DEPTHS,

@@ -154,6 +154,7 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_or_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs of the long linear forecast on one folder: the first fits, the second loads."""
     rows, folder = read_model_rows(spark, data_dir), Workspace.scratch(spark).root
+    trained_on = fingerprint(LONG.train(rows))
 
     def run(number: int) -> DataFrame:
         model, origin = fit_or_load(
@@ -162,6 +163,7 @@ def fit_or_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
             LONG,
             linear.LinearModel,
             lambda: linear.fit_area_intercepts(TrainingSet(rows, LONG)),
+            trained_on,
         )
         return predictions(model, LONG.test(rows), LONG).select(
             F.lit(number).alias("run_no"), F.lit(origin).alias("origin"), "zip", "year", "est_pred"
@@ -216,6 +218,12 @@ def forest_grid_search(
     return _report(spark, refit, schema)
 
 
+def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forest size and depth's error on its train rows, out of bag, and on the test years."""
+    rows, grid = read_model_rows(spark, data_dir), forest_search.grid_of()
+    return _stack(spark, lambda scenario: forest_search.bag_errors(rows, scenario, grid))
+
+
 def forest_forecast(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

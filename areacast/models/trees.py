@@ -27,6 +27,8 @@ SAMPLE = np.dtype(
 # The columns of one tree's splits, ordered by node.
 Tree = dict[str, np.ndarray]
 
+IN_ORDER = [("tree", "ascending"), ("node", "ascending")]
+
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
 # The five primes of the XXH64 hash.
@@ -98,9 +100,16 @@ def walk(
 
 
 def mean_votes(
-    trees: dict[int, Tree], bins: np.ndarray, zips: np.ndarray, smaller: Sequence[ForestSettings]
+    trees: dict[int, Tree],
+    bins: np.ndarray,
+    zips: np.ndarray,
+    smaller: Sequence[ForestSettings],
+    seeds: np.ndarray | None = None,
 ) -> np.ndarray:
-    """A column per setting: what its first trees, cut at its depth, predict for the rows."""
+    """A column per setting: what its first trees, cut at its depth, predict for the rows.
+
+    With ``seeds``, only the trees that didn't draw a row vote on it. Without any it is masked.
+    """
     depths = sorted({settings.max_depth for settings in smaller})
     votes = np.zeros((len(trees), len(depths), len(bins)))
     for tree, own in zip(trees.values(), votes, strict=True):
@@ -108,7 +117,11 @@ def mean_votes(
         for depth, (rows, at, goes_right) in enumerate(steps, start=1):
             means = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
             own[np.searchsorted(depths, depth) :, rows] = means
+    if seeds is not None:
+        drawn = np.array([bootstrap(seeds, number) > 0 for number in trees])
+        votes = np.ma.array(votes, mask=drawn[:, None].repeat(len(depths), axis=1))
     # With few rows a tree may draw none, but the first that drew any always votes.
     counts = (max(np.searchsorted(list(trees), settings.trees), 1) for settings in smaller)
     cuts = (depths.index(settings.max_depth) for settings in smaller)
-    return np.column_stack([votes[:n, cut].mean(0) for n, cut in zip(counts, cuts, strict=True)])
+    stack = np.column_stack if seeds is None else np.ma.column_stack
+    return stack([votes[:n, cut].mean(0) for n, cut in zip(counts, cuts, strict=True)])
