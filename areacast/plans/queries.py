@@ -16,6 +16,7 @@ from areacast.plans import (
     refresh,
     targets,
     totals_updates,
+    vintages,
 )
 from areacast.plans.each_region import store_region_panels, study_regions
 from areacast.plans.next_year import publish_next_year
@@ -116,6 +117,15 @@ def upsert_totals_files(
     return totals_updates.merge_files(loader.raw("totals_files"), loader.regions, workspace)
 
 
+def totals_revisions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The totals known at each holdout's cutoff, and what later releases added or corrected."""
+    loader, workspace = Loader.from_tables(spark, data_dir), workspace or Workspace.scratch(spark)
+    releases, year_ends = loader.raw("business_totals"), [LONG.cutoff, SHORT.cutoff]
+    return vintages.store_vintages(releases, loader.regions, workspace, year_ends)
+
+
 def refresh_after_corrections(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

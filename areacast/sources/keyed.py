@@ -63,6 +63,13 @@ class Layout:
         names = {f"{PARTITION}={number}" for (number,) in numbers}
         return self._with((name, own) for name, own in self.layers.items() if name in names)
 
+    def since(self, version: int) -> "Layout":
+        """Only the layers written after that version, which hold every row upserted since."""
+        return self._with(
+            (name, [layer for layer in own if layer[0] > version])
+            for name, own in self.layers.items()
+        )
+
     def after(self, version: int, sizes: dict[str, int]) -> "Layout":
         """With a new layer in each partition that has a size."""
         grown = {name: [*self.layers.get(name, []), (version, sizes[name])] for name in sizes}

@@ -9,6 +9,7 @@ folders that a retention job may remove. A table has one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,28 @@ class Workspace:
             parts.append(self._scan(name, version, touched_by))
         return union_all(parts)
 
+    def version(self, name: str) -> int:
+        """The number of the table's last finished write, to ask for its ``changes`` later."""
+        return self._require(name)[-1].number
+
+    def changes(self, name: str, since: int | None) -> DataFrame:
+        """The rows of a keyed table that are new or differ from those of an earlier ``version``.
+
+        ``previous`` is the whole earlier row, or null for a new key. With None, all keys are new.
+        Only the layers written since are read, and the earlier partitions that they touch. So keep
+        that version's folders, even once they are ``superseded``, until its changes are taken.
+        """
+        now = self._keyed(name, self.version(name))
+        schema, layout = StructType.fromJson(now.schema), Layout(**now.layout)
+        rows = layout.since(since or 0).read(self.spark, schema, partial(self._folder, name))
+        if since is None:
+            return rows.withColumn("previous", F.lit(None).cast(rows.schema))
+        whole_row = F.struct(*schema.names)
+        earlier = self._scan(name, self._keyed(name, since), touched_by=rows)
+        earlier = earlier.select(*layout.key, whole_row.alias("previous"))
+        paired = rows.join(earlier, layout.key, "left").select(*schema.names, "previous")
+        return paired.where(~whole_row.eqNullSafe(F.col("previous")))
+
     def attributes(self, name: str) -> dict:
         """The small values, such as a model's coefficients, that were written with a table."""
         return self._require(name)[0].attributes
@@ -202,14 +225,25 @@ class Workspace:
     def _since_last_replacement(self, name: str) -> list[_Version]:
         versions = []
         for number in reversed(self._numbers(name)):
-            marker = f"{self._folder(name, number)}/{FINISHED}"
-            if self._files.exists(marker):
-                details = json.loads(self._files.read(marker)).items()
-                versions.insert(0, _Version(**{k: v for k, v in details if v is not None}))
-                if versions[0].year is None:
+            if version := self._finished(name, number):
+                versions.insert(0, version)
+                if version.year is None:
                     break
         return versions
 
+    def _finished(self, name: str, number: int) -> _Version | None:
+        marker = f"{self._folder(name, number)}/{FINISHED}"
+        if not self._files.exists(marker):
+            return None
+        details = json.loads(self._files.read(marker)).items()
+        return _Version(**{key: value for key, value in details if value is not None})
+
+    def _keyed(self, name: str, number: int) -> _Version:
+        version = self._finished(name, number)
+        if version is None or not version.layout:
+            raise MissingOutputError(f"'{name}' in {self.root} has no keyed version {number}.")
+        return version
+
     def _current(self, name: str) -> list[_Version]:
         return [version for version in self._since_last_replacement(name) if version.schema]
 

@@ -63,6 +63,7 @@ JOBS = {
     "panel_control_totals": plans.run_features_stage,
     "areas_after_new_year": plans.append_panel_year,
     "panels_by_region": plans.build_region_panels,
+    "revisions_by_vintage": plans.totals_revisions,
 }
 
 
