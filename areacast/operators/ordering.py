@@ -1,7 +1,7 @@
 """Row positions and exact quantiles without sending a whole group to one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +10,21 @@ from areacast.operators.rows import small_table
 from areacast.runtime import checkpoint
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Add each row's ``position`` from 0 within its group, and the ``group_size``.
 
     Rows are sorted into ranges and numbered inside each; only one count per group and range is
     collected. ``by`` must have few values and no nulls. ``order`` must be unique within a group,
-    which also lets a run of equal values spread over several ranges.
+    which also lets a run of equal values spread over several ranges. ``store`` keeps the numbered
+    rows, which are read twice.
     """
     numbering = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
-    ordered = checkpoint(rows.orderBy(*by, *order).withColumns(numbering))
+    ordered = store(rows.orderBy(*by, *order).withColumns(numbering))
     runs = ordered.groupBy(*by, "_range").agg(F.min("_number"), F.count("*")).collect()
     sizes, starts = Counter(), []
     for *group, part, first_number, length in sorted(runs, key=lambda run: run["_range"]):
