@@ -143,7 +143,7 @@ def repair_report(plan: DataFrame) -> DataFrame:
 def _in_order(rows: DataFrame) -> DataFrame:
     """Add ``position`` by all columns. A stored serial number spreads equal rows over tasks."""
     serial = stored(rows.withColumn("serial", F.monotonically_increasing_id()))
-    return with_position(serial, [], serial.columns).select(*rows.columns, "position")
+    return with_position(serial, [], serial.columns, stored).select(*rows.columns, "position")
 
 
 def _marks(rows: DataFrame, grammar: Grammar) -> DataFrame:
