@@ -49,6 +49,11 @@ class BloomFilter:
         others = self._beside_blocks(rows, "left").where(f"({_ALL_SET}) IS NOT TRUE")
         return others.select(rows.columns)
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column of this name that tells whether ``keep`` would keep them."""
+        kept = F.expr(f"({_ALL_SET}) IS TRUE").alias(name)
+        return self._beside_blocks(rows, "left").select(*rows.columns, kept)
+
     def _beside_blocks(self, rows: DataFrame, how: str) -> DataFrame:
         return _hashed(rows, self.key, self.size).join(F.broadcast(self.blocks), "_block", how)
 

@@ -64,6 +64,8 @@ def test_a_bloom_filter_keeps_its_keys_and_few_others(spark, monkeypatch, max_bl
     kept = dict(members.keep(rows).groupBy("listed").count().collect())
     assert kept[True] == 32_000 and kept[False] < most_others
     assert members.drop(rows).groupBy("listed").count().collect() == [(False, 96_000 - kept[False])]
+    flagged = members.flag(rows, "kept").groupBy("listed").agg(F.count_if("kept"), F.count("*"))
+    assert_same_rows(flagged, [(True, 32_000, 32_000), (False, kept[False], 96_000)])
     assert members.blocks.count() <= max_blocks
 
 
