@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from areacast.llm.path_ranking import NO_ARC, SEGMENT_STEPS, least_paths
 from areacast.llm.tables import never_broadcast, stored, with_runs
+from areacast.operators.bloom import BloomFilter
 from areacast.operators.ordering import with_position
 from areacast.operators.rows import small_table
 
 FAULTS = ("blank", "duplicate", "truncated")
 
+_SLOT = ["conv_id", "turn", "role"]
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _ARC_SCHEMA = (
@@ -97,8 +99,8 @@ def plan_repairs(
     """
     if min(costs) < 0 or costs.insert == 0:
         raise ValueError("No cost may be negative, and an insert must cost something.")
-    rows = _in_order(turns.select("conv_id", "turn", "role", "text"))
-    marks = stored(_marks(rows, grammar))
+    rows = _with_serial(turns.select(*_SLOT, "text"))
+    marks = stored(_marks(_outline(rows), grammar))
     arcs = list(_arcs(grammar, costs))
     matrices = _matrices(arcs, len(grammar.moves))
     steps = marks.selectExpr("first chain", "position - first AS index", "length", "kind step")
@@ -109,7 +111,7 @@ def plan_repairs(
     empty_turn = "role -> struct(role, '' AS text)"
     own_turn = "struct(if(new_role = '', role, new_role) AS role, text)"
     return (
-        rows.join(never_broadcast(marks.join(never_broadcast(taken), "position")), "position")
+        rows.join(never_broadcast(marks.join(never_broadcast(taken), "position")), "serial")
         .join(F.broadcast(known), ["kind", "source", "target"])
         .selectExpr(
             "conv_id",
@@ -126,7 +128,7 @@ def plan_repairs(
 def repaired_turns(plan: DataFrame) -> DataFrame:
     """The conversations after ``plan_repairs``, with ``turn`` numbered anew from 0."""
     turns = plan.selectExpr("conv_id", "index", "posexplode(repaired)")
-    placed = with_runs(_in_order(turns), "conv_id")
+    placed = with_runs(with_position(turns, [], ["conv_id", "index", "pos"], stored), "conv_id")
     return placed.selectExpr("conv_id", "position - first AS turn", "col.role", "col.text")
 
 
@@ -140,20 +142,38 @@ def repair_report(plan: DataFrame) -> DataFrame:
     )
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    """Add ``position`` by all columns. A stored serial number spreads equal rows over tasks."""
-    serial = stored(rows.withColumn("serial", F.monotonically_increasing_id()))
-    return with_position(serial, [], serial.columns, stored).select(*rows.columns, "position")
+def _with_serial(rows: DataFrame) -> DataFrame:
+    """A stored ``serial`` number tells equal rows apart, and so spreads them over tasks."""
+    return stored(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _outline(rows: DataFrame) -> DataFrame:
+    """Each row's ``position``, with the ``digest`` and the ``ending`` of its text.
+
+    A text goes through the sort only where it may have to settle a tie of turn and role.
+    """
+    slotted, content = rows.withColumn("slot", F.xxhash64(*_SLOT)), F.xxhash64("text")
+    by_slot = slotted.groupBy("slot").agg((F.min(content) < F.max(content)).alias("is_tied"))
+    tied = stored(by_slot.where("is_tied").select("slot"))
+    ending = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(_WHITE_SPACE)), F.lit(1))
+    flagged = BloomFilter.of(tied, tied.count()).flag(slotted, "may_tie")
+    outline = flagged.select(
+        *_SLOT,
+        F.when(F.col("may_tie"), F.col("text")).alias("tied_text"),
+        "serial",
+        F.unhex(F.sha2("text", 256)).alias("digest"),
+        ending.alias("ending"),
+    )
+    return with_position(outline, [], [*_SLOT, "tied_text", "serial"], stored)
 
 
 def _marks(rows: DataFrame, grammar: Grammar) -> DataFrame:
     """All that the search needs of each ``position``. ``kind`` is its place in ``_kinds``."""
-    ending = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(_WHITE_SPACE)), F.lit(1))
     initial = F.left(F.coalesce("role", F.lit("")), F.lit(1))
-    own = rows.select("conv_id", "position", ending.alias("ending"), initial.alias("initial"))
+    own = rows.select("conv_id", "position", "serial", "ending", initial.alias("initial"))
     previous = own.selectExpr("position + 1 AS position", "initial AS previous")
     originals = (
-        rows.groupBy("conv_id", "role", F.unhex(F.sha2("text", 256)))
+        rows.groupBy("conv_id", "role", "digest")
         .agg(F.min("position").alias("position"))
         .selectExpr("position", "true AS is_original")
     )
@@ -171,7 +191,7 @@ def _marks(rows: DataFrame, grammar: Grammar) -> DataFrame:
         .join(never_broadcast(originals), "position", "left")
         .join(never_broadcast(previous), "position", "left")
         .select(
-            *("position", "first", "length"),
+            *("serial", "position", "first", "length"),
             fault.alias("fault"),
             (F.expr("position > first") & ~is_legal).alias("illegal"),
             ((role_code * (len(FAULTS) + 1) + fault_code) * 2 + is_last).cast("int").alias("kind"),

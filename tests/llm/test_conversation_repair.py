@@ -12,7 +12,7 @@ from areacast.llm.path_ranking import NO_ARC, least_paths
 from areacast.operators.rows import small_table
 from tests.llm import repairs_by_hand as by_hand
 from tests.llm.corpus import with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 # All turns here are made up.
 ROLES = ["user", "assistant"] * 4 + ["system", "system", "agent", "tool", "", None]
@@ -106,3 +106,14 @@ def test_one_conversation_with_all_rows_is_spread_over_tasks(spark, setting):
     plan = repair.plan_repairs(turns)
     tasks = plan.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("cost")).collect()
     assert max(rows for _, rows, _ in tasks) < 10_000 and sum(cost for *_, cost in tasks) == 3
+
+
+def test_no_text_is_shuffled_for_the_search_unless_it_settles_a_tie(spark):
+    rng = random.Random(3)
+    long_turns = [(at, ROLES[at % 2], f"{rng.randbytes(25_000).hex()}.") for at in range(40)]
+    tied = [(None, "user", text) for text in ("C.", "B", "A.", None, "B")]
+    turns = tables.stored(table(spark, {1: long_turns, 2: tied}).select(*repair._SLOT, "text"))
+    plans = []
+    assert shuffled(spark, lambda: plans.append(repair.plan_repairs(turns))).bytes < 100_000
+    in_order = plans[0].where("conv_id = 2").orderBy("index").collect()
+    assert [row.text for row in in_order] == [None, "A.", "B", "B", "C."]
