@@ -1,9 +1,12 @@
 """What keeps the operators viable on a cluster: no needless shuffle or Python, and safe retries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from areacast.llm import chat, personal_data, queries
-from areacast.llm.tables import stored
+from areacast.llm.conversation_repair import plan_repairs
+from areacast.llm.hard_negatives import mine_hard_negatives
+from areacast.llm.tables import read_corpus_table, stored
 from tests.support import assert_same_rows
 
 
@@ -35,8 +38,25 @@ def test_surrogates_and_chat_formatting_run_no_python(spark, tiny_dir, query, mo
     assert not any(word in plan_of(rows) for rows in steps for word in unwanted)
 
 
+def triplets(spark, data_dir):
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % 20 == 0)
+
+
+def repairs(spark, data_dir):
+    return plan_repairs(read_corpus_table(spark, data_dir, "conversations"))
+
+
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicates, queries.packed_sequences, queries.document_shards]
+    "query",
+    [
+        queries.near_duplicates,
+        queries.packed_sequences,
+        queries.document_shards,
+        queries.source_mix,
+        triplets,
+        repairs,
+    ],
 )
 def test_results_come_out_alike_after_all_shuffle_output_is_lost(spark, tiny_dir, query):
     result = query(spark, tiny_dir)
