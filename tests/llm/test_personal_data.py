@@ -195,8 +195,12 @@ def test_only_a_trial_on_one_machine_may_use_the_example_secret(spark, caplog):
     assert queries.surrogate_secret(spark) == queries.EXAMPLE_SECRET and "public" in caplog.text
     cluster = Mock()
     cluster.sparkContext.master, cluster.conf.get.return_value = "yarn", None
-    with pytest.raises(RuntimeError, match=queries.SECRET_SETTING):
-        queries.surrogate_secret(cluster)
+    caplog.clear()
+    secret = queries.surrogate_secret(cluster)
+    assert re.fullmatch("[0-9a-f]{64}", secret) and secret != queries.EXAMPLE_SECRET
+    assert queries.surrogate_secret(cluster) == secret
+    assert queries.SECRET_SETTING in caplog.text and "random" in caplog.text
+    assert secret not in caplog.text
 
 
 def test_documents_without_personal_data_are_not_shuffled(spark, small_dir):

@@ -82,3 +82,11 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, name
     else:
         assert (result.count(), result.columns) == (kept, docs.columns)
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+def test_a_cluster_without_a_secret_gets_surrogates_of_its_own(spark, folder, monkeypatch):
+    docs = read_corpus_table(spark, folder, "documents").where("doc_id = 4")
+    public = corpus_pipeline.pseudonymise(spark, docs, folder).first().text
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    private = corpus_pipeline.pseudonymise(spark, docs, folder).first().text
+    assert private not in (TEXTS[4], public) and len(private) == len(TEXTS[4])
