@@ -7,12 +7,17 @@ sum up their rows by node, and Spark merges those sums; see ``levels``.
 A node of few rows is brought together instead, once, and the same rule splits it from there on. So
 what is shuffled follows the number of nodes. That changes the plan but no tree: the splits are the
 same for any ``gathered_draws``, partitioning and batch size.
+
+The large nodes make the *crown*, and the small ones its *branches*. Branches are grown in waves of
+a few trees, and each wave's shuffle is released before the next begins.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, TARGET
-from areacast.models import levels
+from areacast.models import levels, trial_votes
 from areacast.models.binning import Scale, bin_matrix, binned, fit_scales
 from areacast.models.branches import LABEL_SCHEMA, LABELS, ROUTE, tree_votes
 from areacast.models.design import INDICATOR_PREFIX
@@ -28,11 +33,16 @@ from areacast.models.splits import SPLIT_SCHEMA
 from areacast.models.trees import AREA, IN_ORDER, NO_AREA, ForestSettings, by_tree, mean_votes
 from areacast.operators.rows import small_table, union_all
 from areacast.operators.summaries import FAN_IN, Batches, ship_package
+from areacast.operators.working_tables import Store, lasting_table, working_tables
 from areacast.runtime import checkpoint
 
 # At most this many splits are broadcast at once, about 60 MB.
 BROADCAST_SPLITS = 1_000_000
 
+# A wave shuffles about this many rows and samples, but takes at least ``WAVE_TREES`` trees.
+WAVE_SAMPLES = 20_000_000
+WAVE_TREES = 5
+
 DEFAULT_FOREST = ForestSettings()
 
 _NODE = ["tree", "node"]
@@ -118,17 +128,29 @@ class Forest:
 
 def fit_forest(rows: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest | None:
     """A forest on model rows; None without any."""
-    scales = fit_scales(rows)
-    if not scales:
-        return None
-    ship_package(rows.sparkSession)
-    inputs = rows.select("zip", bootstrap_seed(settings), TARGET, binned(scales))
-    if settings.area_indicators:
-        inputs = inputs.repartition("zip").sortWithinPartitions("zip")
-    inputs = checkpoint(inputs)
-    splits = union_all(_grow(_Rows(inputs, settings))).where("gain > 0 OR node = 1")
-    areas = inputs.select("zip").distinct() if settings.area_indicators else None
-    return Forest(settings, scales, checkpoint(splits), areas)
+    with working_tables(rows.sparkSession) as store:
+        crown = _fit_crown(rows, settings, store)
+        return _finished(crown) if crown else None
+
+
+def fit_and_predict(
+    train: DataFrame, rows: DataFrame, grid: Sequence[ForestSettings], out_of_bag: bool = False
+) -> DataFrame | None:
+    """``fit_forest`` with the grid's last settings and then ``predict_as``, keeping no forest.
+
+    A deep forest is many times larger than its rows, so a large one votes while it grows. With
+    ``out_of_bag``, every row comes again with the means of ``Forest.out_of_bag``; a column of that
+    name tells the two apart. None without train rows.
+    """
+    with working_tables(rows.sparkSession) as store:
+        crown = _fit_crown(train, grid[-1], store)
+        if crown is None:
+            return None
+        if crown.size <= BROADCAST_SPLITS < crown.small_draws:
+            return lasting_table(_voted_while_growing(crown, rows, grid, out_of_bag, store))
+        forest = _finished(crown)
+    ways = {False: forest.predict_as} | ({True: forest.out_of_bag} if out_of_bag else {})
+    return union_all(ways[way](rows, grid).withColumn("out_of_bag", F.lit(way)) for way in ways)
 
 
 def bootstrap_seed(settings: ForestSettings) -> Column:
@@ -162,19 +184,44 @@ class _Rows:
         return rows
 
 
-def _grow(rows: _Rows) -> list[DataFrame]:
-    """The splits of each level of large nodes, and those in and below the small nodes."""
+class _Crown(NamedTuple):
+    """The splits of the large nodes, their number, and the draws in the small nodes below them."""
+
+    scales: list[Scale]
+    areas: DataFrame | None
+    rows: _Rows
+    splits: DataFrame
+    size: int
+    small_draws: int
+
+
+def _fit_crown(rows: DataFrame, settings: ForestSettings, store: Store) -> _Crown | None:
+    scales = fit_scales(rows)
+    if not scales:
+        return None
+    ship_package(rows.sparkSession)
+    inputs = rows.select("zip", bootstrap_seed(settings), TARGET, binned(scales))
+    if settings.area_indicators:
+        inputs = inputs.repartition("zip").sortWithinPartitions("zip")
+    inputs = checkpoint(inputs)
+    areas = inputs.select("zip").distinct() if settings.area_indicators else None
+    return _Crown(scales, areas, *_grow(_Rows(inputs, settings), store))
+
+
+def _grow(rows: _Rows, store: Store) -> tuple[_Rows, DataFrame, int, int]:
+    """Split the large nodes, level by level."""
     settings, cores = rows.settings, rows.stored.sparkSession.sparkContext.defaultParallelism
     has_large_child = f"greatest(left_draws, right_draws) > {settings.gathered_draws}"
     small = (f"if({n} > {settings.gathered_draws}, 0, {n})" for n in ("left_draws", "right_draws"))
     sizes = "sum(left_draws + right_draws)", f"sum({' + '.join(small)})", f"any({has_large_child})"
 
-    found, parents, small_draws = [], [], 0
+    found, parents, size, small_draws = [], [], 0, 0
     for depth in range(1, settings.max_depth + 1):
-        level = checkpoint(_split_level(rows, depth, parents))
+        level = store(_split_level(rows, depth, parents))
         found.append(level.drop("cells"))
         made = level.where("gain > 0")
         count, draws, newly_small, goes_on = made.selectExpr("count(*)", *sizes).first()
+        size += count
         if not count or depth == settings.max_depth:
             break
         if depth == 1:
@@ -184,9 +231,7 @@ def _grow(rows: _Rows) -> list[DataFrame]:
         if not goes_on:
             break
         parents = [made.where(has_large_child).selectExpr(*_NODE, "cells", "node AS family")]
-    if small_draws:
-        found.append(_split_small_nodes(rows, max(small_draws // _SAMPLES_PER_TASK, cores)))
-    return found
+    return rows, union_all(found).where("gain > 0 OR node = 1"), size, small_draws
 
 
 def _split_level(rows: _Rows, depth: int, parents: Sequence[DataFrame]) -> DataFrame:
@@ -201,15 +246,75 @@ def _split_level(rows: _Rows, depth: int, parents: Sequence[DataFrame]) -> DataF
     return ordered.mapInArrow(partial(levels.level_splits, rows.settings), levels.LEVEL_SCHEMA)
 
 
-def _split_small_nodes(rows: _Rows, tasks: int) -> DataFrame:
-    """A sample is few bytes but much work, so draws size these tasks.
+def _finished(crown: _Crown) -> Forest:
+    settings, branches = crown.rows.settings, []
+    for trees, tasks in _waves(crown.rows, crown.small_draws):
+        whole_nodes = _dealt(_small_nodes(crown.rows, trees), tasks).sortWithinPartitions(_NODE)
+        finish = partial(levels.finished_subtrees, settings)
+        branches.append(whole_nodes.mapInArrow(finish, SPLIT_SCHEMA))
+    tables = union_all([crown.splits, *branches[:1]]), *branches[1:]
+    return Forest(settings, crown.scales, union_all(map(lasting_table, tables)), crown.areas)
 
-    A node is about as large in every tree, so dealing its trees in turn keeps the tasks even.
-    """
-    parts = rows.map(levels.small_nodes, "tree bigint, node bigint, samples binary")
-    task = F.expr(f"int(pmod(hash(node) + tree, {tasks}))")
-    whole_nodes = parts.repartitionById(tasks, task).sortWithinPartitions(_NODE)
-    return whole_nodes.mapInArrow(partial(levels.finished_subtrees, rows.settings), SPLIT_SCHEMA)
+
+def _voted_while_growing(
+    crown: _Crown, rows: DataFrame, grid: Sequence[ForestSettings], out_of_bag: bool, store: Store
+) -> DataFrame:
+    settings, context = crown.rows.settings, rows.sparkSession.sparkContext
+    counts, depths = sorted({s.trees for s in grid}), sorted({s.max_depth for s in grid})
+    seed = [bootstrap_seed(settings)] if out_of_bag else []
+    labels = *AREA_YEAR, F.col(TARGET).alias("est_true"), F.monotonically_increasing_id().name("row")
+    scored = store(rows.select(*labels, binned(crown.scales), *seed))
+    upper = crown.splits.select(ROUTE).toArrow().sort_by(IN_ORDER)
+
+    def tally(trees: Sequence[int], tasks: int) -> DataFrame:
+        shared = context.broadcast(upper.filter(np.isin(upper["tree"], trees)))
+        parcels = scored.mapInArrow(
+            lambda batches: trial_votes.parcels(settings, depths, shared.value, batches),
+            trial_votes.PARCEL_SCHEMA,
+        )
+        ballots = (
+            _dealt(union_all([_small_nodes(crown.rows, trees), parcels]), tasks)
+            .sortWithinPartitions(*_NODE, F.col("samples").isNull())
+            .mapInArrow(partial(trial_votes.ballots, settings, depths), trial_votes.BALLOT_SCHEMA)
+        )
+        by_block = ballots.repartition(tasks, "block").sortWithinPartitions("block")
+        schema = trial_votes.tally_schema(depths)
+        return store(by_block.mapInArrow(partial(trial_votes.tallies, counts, depths), schema))
+
+    def means(unseen: bool) -> Column:
+        sums = "sum({0}) FILTER (WHERE trees <= {1} AND NOT (drawn AND {2}))".format
+        each = (
+            f"{sums(f'sum_{s.max_depth}', s.trees, unseen)} / {sums('voters', s.trees, unseen)}"
+            for s in grid
+        )
+        return F.expr(f"(array({', '.join(each)}) AS means, {unseen} AS out_of_bag)")
+
+    waves = _waves(crown.rows, crown.small_draws + scored.count() * settings.trees)
+    tallies = union_all([scored.select("row", *LABELS), *(tally(*wave) for wave in waves)])
+    ways = F.array(*map(means, {False, out_of_bag})).alias("ways")
+    by_row = tallies.repartition("row").groupBy("row")
+    return by_row.agg(*(F.max(n).alias(n) for n in LABELS), ways).select(*LABELS, F.inline("ways"))
+
+
+def _waves(rows: _Rows, samples: int) -> list[tuple[Sequence[int], int]]:
+    """Each wave's trees and tasks. A sample is few bytes but much work, so samples size these."""
+    if not samples:
+        return []
+    trees, cores = rows.settings.trees, rows.stored.sparkSession.sparkContext.defaultParallelism
+    together = max(math.ceil(trees / math.ceil(samples / WAVE_SAMPLES)), WAVE_TREES)
+    return [
+        (wave, cores * math.ceil(samples * len(wave) / (trees * cores * _SAMPLES_PER_TASK)))
+        for wave in batched(range(trees), together)
+    ]
+
+
+def _small_nodes(rows: _Rows, trees: Sequence[int]) -> DataFrame:
+    return rows.map(partial(levels.small_nodes, trees), "tree bigint, node bigint, samples binary")
+
+
+def _dealt(parts: DataFrame, tasks: int) -> DataFrame:
+    """A node is about as large in every tree, so dealing its trees in turn keeps tasks even."""
+    return parts.repartitionById(tasks, F.expr(f"int(pmod(hash(node) + tree, {tasks}))"))
 
 
 def _indicator_name(area: str) -> Column:

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areacast.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
+from areacast.models.forest import DEFAULT_FOREST, Forest, fit_and_predict, fit_forest
+from areacast.models.trees import ForestSettings
 from areacast.operators.rows import distinct_years, small_table, union_all
 from areacast.preparation.scenarios import Scenario, split_by_year
 from areacast.runtime import concurrently
@@ -46,8 +47,8 @@ def score_grid(
     grid = grid_of(tree_counts, depths, base)
 
     def fold_errors(year: int) -> Sequence[float]:
-        forest = fit_forest(rows.where(F.col("year") < year), grid[-1])
-        predicted = forest.predict_as(rows.where(F.col("year") == year), grid)
+        past, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+        predicted = fit_and_predict(past, test, grid)
         errors = (f"sqrt(avg(pow(means[{at}] - est_true, 2)))" for at in range(len(grid)))
         return predicted.selectExpr(*errors).first()
 
@@ -63,19 +64,17 @@ def bag_errors(rows: DataFrame, scenario: Scenario, grid: Sequence[ForestSetting
     other rows of the same years, and "test" how it does on later years. A sample without any
     scored row is left out.
     """
-    train = scenario.train(rows)
-    forest = fit_forest(train, grid[-1])
-    if forest is None:
+    predicted = fit_and_predict(scenario.train(rows), rows, grid, out_of_bag=True)
+    if predicted is None:
         return small_table(rows.sparkSession, [], _BAG_SCHEMA)
-    remembered = split_by_year(forest.predict_as(rows, grid), [scenario])
-    unseen = forest.out_of_bag(train, grid).withColumn("split", F.lit("out_of_bag"))
     errors = ", ".join(
         f"({s.trees} AS trees, {s.max_depth} AS max_depth, means[{at}] - est_true AS error)"
         for at, s in enumerate(grid)
     )
     return (
-        union_all([remembered, unseen])
-        .selectExpr("split AS sample", f"inline(array({errors}))")
+        split_by_year(predicted, [scenario])
+        .where("split = 'train' OR NOT out_of_bag")
+        .selectExpr("if(out_of_bag, 'out_of_bag', split) AS sample", f"inline(array({errors}))")
         .where("error IS NOT NULL")
         .groupBy(F.lit(scenario.name).alias("scenario"), "trees", "max_depth", "sample")
         .agg(

@@ -7,7 +7,7 @@ histogram is their parent's less that one.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from areacast.columns import PREDICTORS
 from areacast.models import splits
 from areacast.models.binning import BINS, bin_matrix
-from areacast.models.trees import SAMPLE, ForestSettings, bootstrap, by_tree, walk
+from areacast.models.trees import SAMPLE, ForestSettings, Tree, bootstrap, by_tree, deal, walk
 from areacast.operators.summaries import Batches
 
 ROW_SCHEMA = "zip bigint, seed bigint, est bigint, bins binary"
@@ -28,22 +28,27 @@ LEVEL_SCHEMA = f"{splits.SPLIT_SCHEMA}, cells binary"
 # A task works on so many bytes of rows at once, about two million rows. The more, the fewer parts.
 BLOCK_BYTES = 128 << 20
 
+# Small nodes are finished together once they have so many samples.
+SAMPLES_AT_ONCE = 1 << 15
+
 # A node's roles: it is split from merged histograms, and tasks send parts of it.
 _LARGE, _SENT = 1, 2
 
-_CELL = np.dtype([("cell", np.uint16), ("draws", np.int64), ("sum", np.int64)])
+_MASK_BYTES = len(PREDICTORS) * BINS // 8
 _FEW_SAMPLES = 1_000
-_SAMPLES_AT_ONCE = 1 << 15
 
 
 def level_parts(depth: int, settings: ForestSettings, made: pa.Table, batches: Batches) -> Batches:
     """The parts that the splits of this depth need."""
-    for tree, nodes, roles, samples in _drawn(settings, made, batches):
-        needed = _LARGE | _SENT if settings.area_indicators else _SENT
+    needed = _LARGE | _SENT if settings.area_indicators else _SENT
+    trees = {number: _leading_to(depth, tree) for number, tree in by_tree(made).items()}
+    for tree, groups, samples in _drawn(settings, trees, range(settings.trees), batches):
         parts = []
-        for own in _by_node(nodes, (nodes >> depth - 1 == 1) & (roles & needed > 0)):
-            some, role = samples[own], roles[own[0]]
-            part = {"tree": tree, "node": nodes[own[0]], "samples": b"", "cells": b"", "areas": b""}
+        for node, role, own in groups:
+            if node >> depth - 1 != 1 or not role & needed:
+                continue
+            some = samples.take(own)
+            part = {"tree": tree, "node": node, "samples": b"", "cells": b"", "areas": b""}
             if role & _SENT and len(some) <= _FEW_SAMPLES:
                 part["samples"] = some.tobytes()
             elif role & _SENT:
@@ -55,12 +60,18 @@ def level_parts(depth: int, settings: ForestSettings, made: pa.Table, batches: B
             yield pa.RecordBatch.from_pylist(parts)
 
 
-def small_nodes(settings: ForestSettings, made: pa.Table, batches: Batches) -> Batches:
-    """The ``samples`` of each ``tree`` and ``node`` that one task is to finish."""
-    for tree, nodes, roles, samples in _drawn(settings, made, batches):
-        if groups := _by_node(nodes, roles & _LARGE == 0):
-            keys = {"tree": [tree] * len(groups), "node": [nodes[own[0]] for own in groups]}
-            yield pa.record_batch(keys | {"samples": [samples[own].tobytes() for own in groups]})
+def small_nodes(
+    numbers: Sequence[int], settings: ForestSettings, made: pa.Table, batches: Batches
+) -> Batches:
+    """In the trees of these numbers, the ``samples`` of each node that one task is to finish."""
+    for tree, groups, samples in _drawn(settings, by_tree(made), numbers, batches):
+        parts = [
+            {"tree": tree, "node": node, "samples": samples.take(own).tobytes()}
+            for node, role, own in groups
+            if not role & _LARGE
+        ]
+        if parts:
+            yield pa.RecordBatch.from_pylist(parts)
 
 
 def placed_rows(settings: ForestSettings, made: pa.Table, batches: Batches) -> Batches:
@@ -76,7 +87,7 @@ def placed_rows(settings: ForestSettings, made: pa.Table, batches: Batches) -> B
 
 def merged_parts(batches: Batches) -> Batches:
     """Parts sorted by tree and node, with those of one node made one."""
-    for (tree, node), parts in groupby(_records(batches), itemgetter("tree", "node")):
+    for (tree, node), parts in groupby(records(batches), itemgetter("tree", "node")):
         table, areas = _merged(parts)
         part = {"samples": b"", "cells": _packed(table), "areas": areas.tobytes()}
         yield pa.RecordBatch.from_pylist([{"tree": tree, "node": node} | part])
@@ -84,7 +95,7 @@ def merged_parts(batches: Batches) -> Batches:
 
 def level_splits(settings: ForestSettings, batches: Batches) -> Batches:
     """Each large node's split and histogram. A ``family`` is a parent's part and its children's."""
-    for (tree, parent), family in groupby(_records(batches), itemgetter("tree", "family")):
+    for (tree, parent), family in groupby(records(batches), itemgetter("tree", "family")):
         nodes = defaultdict(lambda: _merged([]))
         nodes |= ((node, _merged(parts)) for node, parts in groupby(family, itemgetter("node")))
         if parent:
@@ -101,9 +112,9 @@ def level_splits(settings: ForestSettings, batches: Batches) -> Batches:
 def finished_subtrees(settings: ForestSettings, batches: Batches) -> Batches:
     """All splits in and below the ``small_nodes``, which come sorted by tree and node."""
     held, count = {}, 0
-    for key, parts in groupby(_records(batches), itemgetter("tree", "node")):
+    for key, parts in groupby(records(batches), itemgetter("tree", "node")):
         held[key] = np.frombuffer(b"".join(part["samples"] for part in parts), SAMPLE)
-        if (count := count + len(held[key])) >= _SAMPLES_AT_ONCE:
+        if (count := count + len(held[key])) >= SAMPLES_AT_ONCE:
             yield from splits.subtree_splits(held, settings)
             held, count = {}, 0
     yield from splits.subtree_splits(held, settings)
@@ -113,36 +124,59 @@ def _family(parent: int) -> tuple[int, int, int]:
     return parent, 2 * parent, 2 * parent + 1
 
 
-def _drawn(settings: ForestSettings, made: pa.Table, batches: Batches) -> Iterator[tuple]:
-    """Per block of rows and tree: its number, and the drawn rows' nodes, roles and samples."""
-    trees = by_tree(made)
-    for rows in _blocks(batches):
+def _leading_to(depth: int, tree: Tree) -> Tree | None:
+    """Only the splits on the way to the nodes that are split at this depth."""
+    parents = tree["node"][tree["node"] >> depth - 2 == 1]
+    on_the_way = np.isin(tree["node"], parents[:, None] >> np.arange(depth - 1))
+    return {name: values[on_the_way] for name, values in tree.items()} if len(parents) else None
+
+
+def _drawn(
+    settings: ForestSettings, trees: dict, numbers: Sequence[int], batches: Batches
+) -> Iterator[tuple]:
+    """Per block of rows and tree: its number, each node with its roles and rows, and samples."""
+    for rows in blocks(batches):
         samples, seeds = np.zeros(len(rows), SAMPLE), rows["seed"].to_numpy()
         samples["bins"], samples["est"] = bin_matrix(rows["bins"]), rows["est"].to_numpy()
         if settings.area_indicators:
             samples["zip"] = rows["zip"].to_numpy()
-        for tree in range(settings.trees):
-            samples["draws"] = bootstrap(seeds, tree)
-            nodes, roles = _places(settings, trees, tree, rows, samples["bins"], samples["draws"])
-            yield tree, nodes, roles, samples
-
-
-def _places(settings, trees, tree, rows, bins, draws=1) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's node in a tree and that node's roles. A row that isn't drawn is at node 0."""
+        columns = samples["bins"].T.copy()
+        for number in numbers:
+            samples["draws"] = draws = bootstrap(seeds, number)
+            tree, (nodes, roles) = trees.get(number), _stored_places(settings, number, rows)
+            groups = [
+                (node, roles[own[0]] if at is None else _roles(settings, tree, at, node % 2), own)
+                for start in _by_node(nodes, draws > 0)
+                for node, at, own in deal(tree, nodes[start[0]], start, columns, samples["zip"])
+            ]
+            yield number, groups, samples
+
+
+def _stored_places(settings, tree, rows) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's node in a tree and that node's roles, before the splits made since."""
     nodes, roles = np.ones(len(rows), np.int64), np.full(len(rows), _LARGE | _SENT, np.int8)
     if "nodes" in rows.schema.names:
         held = (rows[name].flatten().to_numpy() for name in ("nodes", "roles"))
         nodes[:], roles[:] = (values[tree :: settings.trees] for values in held)
-    nodes *= draws > 0
+    return nodes, roles
+
+
+def _places(settings, trees, tree, rows, bins) -> tuple[np.ndarray, np.ndarray]:
+    """The same after those splits."""
+    nodes, roles = _stored_places(settings, tree, rows)
     for moved, at, goes_right in walk(trees.get(tree), nodes, bins, rows["zip"].to_numpy()):
-        left, right = trees[tree]["left_draws"][at], trees[tree]["right_draws"][at]
-        is_large = np.where(goes_right, right, left) > settings.gathered_draws
-        is_sent = (goes_right == (right < left)) & (np.fmax(left, right) > settings.gathered_draws)
-        roles[moved] = is_large * _LARGE | is_sent * _SENT
+        roles[moved] = _roles(settings, trees[tree], at, goes_right)
     return nodes, roles
 
 
-def _blocks(batches: Batches) -> Batches:
+def _roles(settings, tree, at, goes_right) -> np.ndarray:
+    left, right = tree["left_draws"][at], tree["right_draws"][at]
+    is_large = np.where(goes_right, right, left) > settings.gathered_draws
+    is_sent = (goes_right == (right < left)) & (np.fmax(left, right) > settings.gathered_draws)
+    return is_large * _LARGE | is_sent * _SENT
+
+
+def blocks(batches: Batches) -> Batches:
     """Rows in blocks of about ``BLOCK_BYTES`` that don't part neighbouring rows of an area."""
     held, size = [], 0
     for batch in batches:
@@ -160,12 +194,12 @@ def _blocks(batches: Batches) -> Batches:
 
 def _by_node(nodes: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
     """The wanted rows of each node, in their own order."""
-    rows = np.flatnonzero(wanted & (nodes > 0))
+    rows = np.flatnonzero(wanted)
     rows = rows[np.argsort(nodes[rows], kind="stable")]
     return np.split(rows, np.flatnonzero(np.diff(nodes[rows], prepend=0)))[1:]
 
 
-def _records(batches: Batches) -> Iterator[dict]:
+def records(batches: Batches) -> Iterator[dict]:
     return (record for batch in batches for record in batch.to_pylist())
 
 
@@ -176,13 +210,22 @@ def _merged(parts: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
         if part["samples"]:
             table += splits.histogram(np.frombuffer(part["samples"], SAMPLE))
         if part["cells"]:
-            cells = np.frombuffer(part["cells"], _CELL)
-            table.reshape(2, -1)[:, cells["cell"]] += [cells["draws"], cells["sum"]]
+            _add_packed(table, part["cells"])
         if part["areas"]:
             areas = splits.contenders(np.append(areas, np.frombuffer(part["areas"], areas.dtype)))
     return table, areas
 
 
 def _packed(table: np.ndarray) -> bytes:
-    occupied = np.flatnonzero(table[0])
-    return np.rec.fromarrays([occupied, *table.reshape(2, -1)[:, occupied]], _CELL).tobytes()
+    """A bit for each cell, then the occupied ones' draws and sums, in four bytes if they fit."""
+    occupied = table[0].ravel() > 0
+    values = table.reshape(2, -1).compress(occupied, axis=1)
+    width = np.int32 if np.abs(values).max(initial=0) < 2**31 else np.int64
+    return np.packbits(occupied).tobytes() + values.astype(width).tobytes()
+
+
+def _add_packed(table: np.ndarray, packed: bytes) -> None:
+    cells = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, _MASK_BYTES)).view(bool))
+    width = np.int32 if len(packed) == _MASK_BYTES + 8 * len(cells) else np.int64
+    values = np.frombuffer(packed[_MASK_BYTES:], width)
+    table.ravel()[np.append(cells, cells + table[0].size)] += values

@@ -4,6 +4,7 @@ Histograms and areas' sums hold whole numbers, so a split doesn't depend on wher
 they were summed.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,71 +26,43 @@ SPLIT_SCHEMA = (
 # All samples of one area in the node numbered ``owner``.
 AREA_SUM = np.dtype([(name, np.int64) for name in ("owner", "zip", "draws", "sum")])
 
-# With so many slots for every feature, the working arrays stay in the CPU's cache.
-_SLOTS_AT_ONCE = 1 << 10
+# Small nodes, by tree and number, with all their samples.
+Nodes = dict[tuple[int, int], np.ndarray]
 
+# With so many samples for every feature, the working arrays stay in the CPU's cache.
+_SAMPLES_IN_CACHE = 768
 
-class Histograms(NamedTuple):
-    """Matrices with a row of slots per feature. Each node's slots begin at one of ``starts``.
+# Numpy takes longer to start on a row of fewer values than to sort it or add it up.
+_SHORT_ROW = 10
 
-    Within a node the slots' ``bins`` never fall. Several slots may share a bin, and then add up.
-    """
+_FEATURES = len(PREDICTORS)
+_FIRST_CELLS = np.arange(_FEATURES, dtype=np.uint16) * BINS
 
-    starts: np.ndarray
-    bins: np.ndarray
-    draws: np.ndarray
-    sums: np.ndarray
 
+class _Cuts(NamedTuple):
+    """Per node, the best cut between two occupied bins, and the draws and sum to its left."""
 
-def best_splits(found: Histograms, areas: np.ndarray | None) -> dict[str, np.ndarray]:
-    """Each node's split, using the histograms up. It may also send one of ``areas`` to the right.
-
-    Ties go to the first feature, then to the lowest bin, and only then to the lowest area.
-    """
-    starts, bins, slots = found.starts, found.bins, found.bins.shape[1]
-    sizes = np.diff(starts, append=slots)
-
-    def running_and_total(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        totals = np.add.reduceat(values[0], starts)
-        values[:, starts[1:]] -= totals[:-1]
-        return np.cumsum(values, axis=1, out=values).astype(float), totals.astype(float)
-
-    (left, draws), (left_sums, sums) = map(running_and_total, (found.draws, found.sums))
-    scores = _scores(left, left_sums, draws.repeat(sizes), sums.repeat(sizes))
-    scores.ravel()[:-1] *= bins.ravel()[:-1] < bins.ravel()[1:]
-
-    by_slot = scores.max(axis=0)
-    best = np.maximum.reduceat(by_slot, starts)
-    tied = np.flatnonzero(by_slot == best.repeat(sizes))
-    places = scores[:, tied].argmax(axis=0) * slots + tied
-    first = np.minimum.reduceat(places, np.searchsorted(tied, starts))
-    at = np.where(best > 0, first, starts + sizes - 1)
-    middle = (bins.take(at).astype(np.int64) + bins.take(at + 1, mode="clip") - 1) // 2
-    cut = at // slots, np.where(best > 0, middle, BINS - 1), best, left.take(at), left_sums.take(at)
-    if areas is not None:
-        area, score = _best_areas(areas, draws, sums)
-        apart = AREA, area["zip"], score, draws - area["draws"], sums - area["sum"]
-        cut = (np.where(score > best, *choices) for choices in zip(apart, cut, strict=True))
-    feature, last_left, score, left, left_sums = cut
-    return {
-        "feature": feature,
-        "last_left": last_left,
-        "gain": score / draws,
-        "left_draws": left.astype(np.int64),
-        "right_draws": (draws - left).astype(np.int64),
-        "left_mean": left_sums / left,
-        "right_mean": (sums - left_sums) / np.maximum(draws - left, 1),
-    }
+    feature: np.ndarray
+    bin_below: np.ndarray
+    bin_above: np.ndarray
+    score: np.ndarray
+    left: np.ndarray
+    left_sum: np.ndarray
 
 
 def histogram(samples: np.ndarray) -> np.ndarray:
     """The draws and the sums of one node's samples, each by feature and bin."""
-    owners, draws = np.zeros(len(samples), np.int64), samples["draws"].astype(np.int64)
-    return _tabulated(owners, samples["bins"], draws, samples["est"])
+    table = _tabulated(samples["bins"], _weights(samples))
+    return np.array([table.real, table.imag], np.int64)
 
 
 def split_of_histogram(table: np.ndarray, areas: np.ndarray | None) -> dict[str, np.ndarray]:
-    return best_splits(_slot_per_bin(table.copy()), areas)
+    """One node's split. It may also send one of ``areas`` to the right.
+
+    Ties go to the first feature, then to the lowest bin, and only then to the lowest area.
+    """
+    draws, sums = table[:, :1].sum(axis=2).astype(float)
+    return _described(_cuts_of_tables([table[0] + 1j * table[1]]), draws, sums, areas)
 
 
 def area_sums(samples: np.ndarray) -> np.ndarray:
@@ -107,42 +80,153 @@ def contenders(areas: np.ndarray) -> np.ndarray:
     return areas[np.union1d(*picked)]
 
 
-def subtree_splits(nodes: dict[tuple[int, int], np.ndarray], settings: ForestSettings) -> Batches:
-    """All splits in and below some nodes, given by tree and number with all their samples."""
-    if not nodes:
-        return
-    samples = np.concatenate(list(nodes.values()))
-    tree, node = np.repeat(list(nodes), list(map(len, nodes.values())), axis=0).T
-    bins, est, zips = (samples[name].copy() for name in ("bins", "est", "zip"))
-    draws, by_area = samples["draws"].astype(np.int64), settings.area_indicators
-    while len(node):
-        starts = _run_starts(tree, node)
-        owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(node)))
-        splits = _splits_of_samples(owners, bins, draws, est, zips if by_area else None)
-        keys = {"tree": tree[starts], "node": node[starts]}
+def subtree_splits(nodes: Nodes, settings: ForestSettings) -> Batches:
+    """All splits in and below some nodes."""
+    frontier = Frontier(nodes, settings) if nodes else None
+    while frontier:
+        keys, splits = {"tree": frontier.tree, "node": frontier.node}, frontier.splits()
         yield pa.record_batch(keys | splits).filter((splits["gain"] > 0) | (keys["node"] == 1))
+        frontier.descend(splits)
 
-        feature, last_left = splits["feature"][owners], splits["last_left"][owners]
-        goes_right = bins[np.arange(len(node)), feature] > last_left
-        if by_area:
-            goes_right = np.where(feature == AREA, zips == last_left, goes_right)
-        node, child = 2 * node + goes_right, 2 * owners + goes_right
+
+def children(
+    splits: dict[str, np.ndarray], owners: np.ndarray, rows: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """For the ``rows`` at these places: twice their node's place, plus 1 if they go right."""
+    feature, last_left = splits["feature"][owners], splits["last_left"][owners]
+    goes_right = rows["bins"][places, feature] > last_left
+    by_area = np.flatnonzero(feature == AREA)
+    goes_right[by_area] = rows["zip"][places[by_area]] == last_left[by_area]
+    return 2 * owners + goes_right
+
+
+class Frontier:
+    """The nodes that a task splits next, smallest first, so that like ones are split together.
+
+    A node with a sample for every bin keeps a histogram, and hands it down to its larger child.
+    The samples of the others are sorted.
+    """
+
+    def __init__(self, nodes: Nodes, settings: ForestSettings):
+        keys = sorted(nodes, key=lambda key: len(nodes[key]))
+        self.tree, self.node = np.array(keys).T
+        self._settings, self._samples = settings, np.concatenate([nodes[key] for key in keys])
+        self._bins, self._est = self._samples["bins"].copy(), self._samples["est"].copy()
+        self._draws = self._samples["draws"].astype(np.int64)
+        self._weights = _weights(self._samples)
+        self._arrange(np.arange(len(self._samples)), np.array([len(nodes[key]) for key in keys]))
+        self._tables = [self._table(self._order[self._span(at)]) for at in self._tabled]
+
+    def __len__(self) -> int:
+        return len(self.node)
+
+    def splits(self) -> dict[str, np.ndarray]:
+        """Each node's split, by the rule of ``split_of_histogram``."""
+        own, est, areas = self._draws[self._order], self._est[self._order], None
+        draws, sums = (np.add.reduceat(values, self._starts) for values in (own, own * est))
+        draws, sums = draws.astype(float), sums.astype(float)
+        cuts = list(self._sorted_cuts(own, est, draws, sums))
+        cuts += [_cuts_of_tables(self._tables)] if self._tables else []
+        if self._settings.area_indicators:
+            areas = _area_sums(self._owners, own, est, self._samples["zip"][self._order])
+        return _described(_Cuts(*map(np.concatenate, zip(*cuts, strict=True))), draws, sums, areas)
+
+    def descend(
+        self, splits: dict[str, np.ndarray], wanted: np.ndarray | bool = True
+    ) -> np.ndarray:
+        """Go on to the wanted ``children`` that may be split. Gives each child's place, or -1."""
+        child = children(splits, self._owners, self._samples, self._order)
         means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
-        is_mixed = np.bincount(child, est != means[child]) > 0
-        may_split = (splits["gain"][owners] > 0) & (node < 2**settings.max_depth)
-        on = np.flatnonzero(is_mixed[child] & may_split)
-        # Nodes of like size come together, so that one kind of slot suits them all.
-        on = on[np.argsort((np.bincount(child)[child] * len(means) + child)[on], stable=by_area)]
-        remaining = (values.take(on, 0) for values in (tree, node, bins, draws, est, zips))
-        tree, node, bins, draws, est, zips = remaining
+        sizes = np.bincount(child, minlength=len(means))
+        is_mixed = np.bincount(child, self._est[self._order] != means[child], len(means)) > 0
+        may_split = (splits["gain"] > 0) & (self.node < 2 ** (self._settings.max_depth - 1))
+        kept = np.flatnonzero(is_mixed & may_split.repeat(2) & wanted)
+        kept = kept[np.argsort(sizes[kept])]
+        self._tables = self._child_tables(child, sizes, kept[sizes[kept] >= BINS].tolist())
+
+        places = np.full(len(means), -1)
+        places[kept] = np.arange(len(kept))
+        # Unsigned, -1 sorts last. Narrow numbers are sorted by counting.
+        owners = places.astype(np.min_scalar_type(len(kept)))[child]
+        staying = np.argsort(owners, stable=True)[: sizes[kept].sum()]
+        self.tree, self.node = self.tree[kept // 2], 2 * self.node[kept // 2] + kept % 2
+        self._arrange(self._order[staying], sizes[kept])
+        return places
+
+    def _arrange(self, order: np.ndarray, sizes: np.ndarray) -> None:
+        """``order`` lists the samples node by node. They themselves never move."""
+        self._order, self._sizes, self._starts = order, sizes, np.cumsum(sizes) - sizes
+        self._owners = np.arange(len(sizes)).repeat(sizes)
+        self._tabled = range(np.searchsorted(sizes, BINS), len(sizes))
+
+    def _span(self, at: int) -> slice:
+        return slice(self._starts[at], self._starts[at] + self._sizes[at])
+
+    def _table(self, rows: np.ndarray) -> np.ndarray:
+        return _tabulated(self._bins.take(rows, 0), self._weights[rows])
+
+    def _child_tables(self, child: np.ndarray, sizes: np.ndarray, needed: list[int]) -> list:
+        """Only the smaller child is summed up. The rest of the parent's histogram is the other's."""
+        tables = dict.fromkeys(needed)
+        for parent in {one // 2 for one in needed}:
+            smaller = 2 * parent + int(sizes[2 * parent + 1] < sizes[2 * parent])
+            span, rest = self._span(parent), self._tables[parent - self._tabled.start]
+            rows, tables[smaller ^ 1] = self._order[span].compress(child[span] == smaller), rest
+            if smaller in tables:
+                tables[smaller] = self._table(rows)
+                rest -= tables[smaller]
+            else:
+                _tabulated(self._bins.take(rows, 0), -self._weights[rows], rest)
+        return [tables[one] for one in needed]
+
+    def _sorted_cuts(self, own, est, draws, sums) -> Iterator[_Cuts]:
+        """Nodes of like size are made equally long by repeating their last sample undrawn."""
+        sizes = self._sizes[: self._tabled.start]
+        portions = np.cumsum(sizes) // _SAMPLES_IN_CACHE + np.frexp(sizes - 1)[1]
+        edges = [*np.flatnonzero(np.diff(portions, prepend=-1)), len(sizes)]
+        for some in (slice(*ends) for ends in pairwise(edges)):
+            slots, last = np.arange(sizes[some.stop - 1]), sizes[some, None] - 1
+            at = self._starts[some, None] + np.minimum(slots, last)
+            bins, drawn = self._bins.take(self._order[at], 0), own[at] * (slots <= last)
+            yield _cuts_of_samples(bins, drawn, est[at], draws[some], sums[some])
+
+
+def _described(
+    cuts: _Cuts, draws: np.ndarray, sums: np.ndarray, areas: np.ndarray | None
+) -> dict[str, np.ndarray]:
+    """The splits that make these cuts, or set an area apart where that scores better."""
+    middle = (cuts.bin_below + cuts.bin_above - 1) // 2
+    best = cuts.feature, middle, cuts.score, cuts.left, cuts.left_sum
+    uncut = 0, BINS - 1, 0.0, draws, sums
+    cut = [np.where(cuts.score > 0, *choices) for choices in zip(best, uncut, strict=True)]
+    if areas is not None:
+        area, score = _best_areas(areas, draws, sums)
+        apart = AREA, area["zip"], score, draws - area["draws"], sums - area["sum"]
+        cut = [np.where(score > cuts.score, *choices) for choices in zip(apart, cut, strict=True)]
+    feature, last_left, score, left, left_sums = cut
+    return {
+        "feature": feature,
+        "last_left": last_left,
+        "gain": score / draws,
+        "left_draws": left.astype(np.int64),
+        "right_draws": (draws - left).astype(np.int64),
+        "left_mean": left_sums / left,
+        "right_mean": (sums - left_sums) / np.maximum(draws - left, 1),
+    }
 
 
 def _scores(side: np.ndarray, side_sums: np.ndarray, draws: np.ndarray, sums: np.ndarray):
     """The gain of setting one side of a node apart, times the node's draws."""
-    scores = side_sums * draws
-    scores -= side * sums
-    scores *= scores
-    scores /= np.maximum((draws - side) * side, 1)
+    excess = side_sums * draws
+    excess -= side * sums
+    return _scores_of_excess(side, excess, draws)
+
+
+def _scores_of_excess(side: np.ndarray, excess: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """``excess`` is how far a side's sum lies above its share of the node's, times the draws."""
+    scores, pairs = np.square(excess), draws - side
+    pairs *= side
+    scores /= np.maximum(pairs, 1, out=pairs)
     return scores
 
 
@@ -166,46 +250,55 @@ def _best_areas(areas: np.ndarray, draws: np.ndarray, sums: np.ndarray) -> tuple
     return areas[zips == lowest[owners]], best
 
 
-def _splits_of_samples(owners, bins, draws, est, zips) -> dict[str, np.ndarray]:
-    """The splits of nodes numbered from 0, with a slot per bin, or per sample if that is less."""
-    portions = np.cumsum(np.minimum(np.bincount(owners), BINS)) // _SLOTS_AT_ONCE
-    edges = np.searchsorted(owners, np.flatnonzero(np.diff(portions, prepend=-1)))
-    found = []
-    for some in (slice(*ends) for ends in pairwise([*edges, len(owners)])):
-        nodes, weights = owners[some] - owners[some.start], (draws[some], est[some])
-        areas = None if zips is None else _area_sums(nodes, *weights, zips[some])
-        if (nodes[-1] + 1) * BINS <= len(nodes):
-            slots = _slot_per_bin(_tabulated(nodes, bins[some], *weights))
-        else:
-            slots = _slot_per_sample(nodes, bins[some], *weights)
-        found.append(best_splits(slots, areas))
-    return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
-
-
-def _tabulated(owners, bins, draws, est) -> np.ndarray:
-    """The draws and the sums, each with a row per feature and a column per node and bin."""
-    features, slots = len(PREDICTORS), (owners[-1] + 1) * BINS
-    cells = (bins + slots * np.arange(features) + (owners * BINS)[:, None]).ravel()
-    table = np.zeros((2, features * slots), np.int64)
-    np.add.at(table[0], cells, draws.repeat(features))
-    np.add.at(table[1], cells, (draws * est).repeat(features))
-    return table.reshape(2, features, slots)
-
-
-def _slot_per_bin(table: np.ndarray) -> Histograms:
-    """An empty slot takes the bin of the next occupied one, so that no cut follows it."""
-    own = np.where(table[0].reshape(-1, BINS) > 0, np.arange(BINS, dtype=np.uint8), BINS - 1)
-    bins = np.minimum.accumulate(own[:, ::-1], axis=1)[:, ::-1].copy()
-    return Histograms(np.arange(0, table.shape[2], BINS), bins.reshape(table[0].shape), *table)
-
-
-def _slot_per_sample(owners, bins, draws, est) -> Histograms:
-    place_bits = len(owners).bit_length()
-    own = owners * BINS << place_bits | np.arange(len(owners))
-    key_type = np.uint32 if own[-1] + (BINS << place_bits) < 2**32 else np.uint64
-    keys = bins.T.astype(key_type, order="C") << place_bits | own.astype(key_type)
-    keys.sort(axis=1)
-    places = (keys & (1 << place_bits) - 1).astype(np.intp)
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    in_order = (keys >> place_bits).astype(np.uint8)
-    return Histograms(starts, in_order, draws.take(places), (draws * est).take(places))
+def _weights(samples: np.ndarray) -> np.ndarray:
+    """Draws and sums as the two parts of complex numbers, so that one pass adds up both."""
+    return samples["draws"] * (1 + 1j * samples["est"])
+
+
+def _tabulated(bins: np.ndarray, weights: np.ndarray, table: np.ndarray | None = None):
+    """The ``_weights`` by feature and bin, added to ``table`` if there is one."""
+    table = np.zeros((_FEATURES, BINS), complex) if table is None else table
+    for first in range(0, len(bins), _SAMPLES_IN_CACHE):
+        some = slice(first, first + _SAMPLES_IN_CACHE)
+        cells = (bins[some] + _FIRST_CELLS).astype(np.intp)
+        np.add.at(table.ravel(), cells.ravel(), weights[some].repeat(_FEATURES))
+    return table
+
+
+def _cuts_of_tables(tables: Sequence[np.ndarray]) -> _Cuts:
+    """An empty bin scores like the occupied one before it, and so is never the first best."""
+    cuts = []
+    for table in tables:
+        running = table.cumsum(axis=1)
+        left, total = running.real.copy(), running[0, -1]
+        scores = _scores(left, running.imag, total.real, total.imag)
+        at = feature, _ = divmod(scores.argmax(), BINS)
+        above = left[feature].searchsorted(left[at], "right")
+        cuts.append((*at, above, scores[at], left[at], running[at].imag))
+    return _Cuts(*map(np.array, zip(*cuts, strict=True)))
+
+
+def _cuts_of_samples(bins, own, est, draws, sums) -> _Cuts:
+    """From each sample's bins, ``own`` draws and target, in arrays with a row per node."""
+    count, width = own.shape
+    cells = np.ascontiguousarray((bins + _FIRST_CELLS).transpose(0, 2, 1), np.uint32)
+    cells <<= 16
+    cells |= np.arange(own.size, dtype=np.uint32).reshape(count, 1, width)
+    (cells.reshape(count, -1) if width < _SHORT_ROW else cells).sort()
+
+    weights = own * (1 + 1j * (est * draws[:, None] - sums[:, None]))
+    running = weights.take(cells & 0xFFFF, mode="clip")
+    if width < _SHORT_ROW:
+        for before, slot in pairwise(running.reshape(-1, width).T):
+            slot += before
+    else:
+        running.cumsum(axis=2, out=running)
+    running, cells = running.reshape(count, -1), cells.ravel() >> 16
+    scores = _scores_of_excess(running.real, running.imag, draws[:, None])
+    scores.ravel()[:-1] *= cells[:-1] != cells[1:]
+
+    at = scores.argmax(axis=1) + np.arange(0, scores.size, scores.shape[1])
+    feature, below = np.divmod(cells[at].astype(np.int64), BINS)
+    above = cells.take(at + 1, mode="clip") % BINS
+    left_sum = (own * est).sum(axis=1, where=bins[np.arange(count), :, feature] <= below[:, None])
+    return _Cuts(feature, below, above, scores.take(at), running.take(at).real, left_sum)

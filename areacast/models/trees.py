@@ -99,6 +99,28 @@ def walk(
         yield rows, at, goes_right
 
 
+def deal(
+    tree: Tree | None, start: int, rows: np.ndarray, columns: np.ndarray, zips: np.ndarray
+) -> Iterator[tuple[int, int | None, np.ndarray]]:
+    """``walk`` for few splits and many ``rows``, whose bins are in ``columns``, one per feature.
+
+    Gives each node where rows end, the split that led there, and those rows in their own order.
+    """
+    waiting = [(start, None, rows)] if len(rows) else []
+    while waiting:
+        node, led_by, own = waiting.pop()
+        if not tree or tree["node"].take(at := tree["node"].searchsorted(node), mode="clip") != node:
+            yield node, led_by, own
+            continue
+        feature, last_left = int(tree["feature"][at]), int(tree["last_left"][at])
+        if feature == AREA:
+            goes_right = zips[own] == last_left
+        else:
+            goes_right = columns[feature].take(own) > last_left
+        sides = (2 * node + 1, own.compress(goes_right)), (2 * node, own.compress(~goes_right))
+        waiting += ((child, at, some) for child, some in sides if len(some))
+
+
 def mean_votes(
     trees: dict[int, Tree],
     bins: np.ndarray,

@@ -57,3 +57,7 @@ class FileSystem:
             stream.close()
         if not self._hadoop.rename(pending, self._path(path)):
             raise OSError(f"Could not publish {path}.")
+
+    def remove(self, folder: str) -> None:
+        """Delete, with all that it holds, a scratch folder that the caller has made itself."""
+        self._hadoop.delete(self._path(folder), True)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from areacast.models import forest as forests
+from areacast.models import trial_votes
 from areacast.models.binning import binned
-from areacast.models.forest import ForestSettings, bootstrap_seed, fit_forest
+from areacast.models.forest import ForestSettings, bootstrap_seed, fit_and_predict, fit_forest
 from areacast.models.forest_search import bag_errors, grid_of
 from areacast.models.trees import AREA, bootstrap
 from areacast.preparation.scenarios import LONG, Scenario
@@ -80,3 +81,17 @@ def test_errors_by_sample_follow_from_the_votes(forest, odd_rows):
     found, nothing = (bag_errors(odd_rows, own, GRID) for own in (LONG, Scenario("none", 1900)))
     assert_same_rows(found, expected)
     assert nothing.collect() == [] and nothing.dtypes == found.dtypes
+
+
+@pytest.mark.parametrize("indicators, est", [(True, "est"), (False, "if(year < 2017, 5L, est)")])
+def test_a_large_forest_votes_alike_without_storing_branches(odd_rows, monkeypatch, indicators, est):
+    base = ForestSettings(gathered_draws=60, area_indicators=indicators)
+    grid, rows = grid_of((2, 5), (1, 4, 40), base), odd_rows.withColumn("est", F.expr(est))
+    forest = fit_forest(LONG.train(rows), grid[-1])
+    expected = [(*row, way) for way in (False, True) for row in by_hand(forest, rows, way)]
+    limits = {"BROADCAST_SPLITS": 100, "WAVE_SAMPLES": 1, "WAVE_TREES": 3}
+    for name, value in limits.items():
+        monkeypatch.setattr(forests, name, value)
+    monkeypatch.setattr(trial_votes, "HELD_ROWS", 40)
+    monkeypatch.delattr(forests, "_finished")
+    assert_same_rows(fit_and_predict(LONG.train(rows), rows, grid, out_of_bag=True), expected)
