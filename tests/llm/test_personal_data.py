@@ -203,6 +203,16 @@ def test_only_a_trial_on_one_machine_may_use_the_example_secret(spark, caplog):
     assert secret not in caplog.text
 
 
+def test_a_folder_is_rewritten_alike_twice_on_a_cluster_without_a_secret(
+    spark, tmp_path, monkeypatch
+):
+    documents(spark, ["call 555.555.0142"]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    first, second = (queries.pseudonymised_documents(spark, str(tmp_path)).first() for _ in "12")
+    assert first == second and first.n_replaced == 1
+    assert re.fullmatch(r"call (?!555\.555\.0142)\d{3}\.\d{3}\.\d{4}", first.text)
+
+
 def test_documents_without_personal_data_are_not_shuffled(spark, small_dir):
     docs = read_corpus_table(spark, small_dir, "documents")
     moved = shuffled(spark, lambda: replace_personal_data(docs, "one").collect())
