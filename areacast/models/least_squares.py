@@ -79,6 +79,22 @@ def least_norm(design: np.ndarray, target: np.ndarray, rows: int) -> np.ndarray:
     return right.mT @ (inverse[..., None] * (left.mT @ target))
 
 
+def least_norm_by_last_column(designs: np.ndarray, target: np.ndarray, rows: int) -> np.ndarray:
+    """``least_norm`` for one target and a stack of designs that differ only in their last column.
+
+    The shared columns are solved once, and each last one is added by Greville's update (1960).
+    """
+    shared, added = designs[0, :, :-1], np.hstack([target, designs[:, :, -1].T])
+    solved = least_norm(shared, added, rows)
+    slopes, overlap = np.hsplit(solved, [1])
+    residual, novel = np.hsplit(added - shared @ solved, [1])
+    novelty, length = np.square(novel).sum(axis=0), 1 + np.square(overlap).sum(axis=0)
+    is_new = novelty > RANK_TOLERANCE**2 * rows * length
+    last = np.where(is_new, residual.T @ novel, slopes.T @ overlap)
+    last /= np.where(is_new, novelty, length)
+    return np.vstack([slopes - overlap * last, last]).T[..., None]
+
+
 def free_directions(design: np.ndarray, rows: int) -> np.ndarray:
     """Columns spanning the changes of slopes that leave every fitted value as it is."""
     _, values, right = np.linalg.svd(design)

@@ -1,7 +1,7 @@
 """Three ways to pick features for the linear model, and the search among their results."""
 
 import heapq
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import chain, compress
@@ -14,7 +14,7 @@ from areacast.functions.statistics import RANKED_DECIMALS
 from areacast.models import linear
 from areacast.models.design import BLOCKS, INDICATOR_PREFIX, Areas, TrainingSet, leave_one_out
 from areacast.models.forest import fit_forest
-from areacast.models.least_squares import least_norm
+from areacast.models.least_squares import least_norm, least_norm_by_last_column
 from areacast.runtime import concurrently
 
 FEATURE_COUNT = 30
@@ -23,6 +23,9 @@ ALL_FEATURES = "all"
 # Scores this close are equal, and the earlier column wins, so that reruns pick alike.
 _SAME_SCORE = 1e-11
 
+# An updated fit rounds differently, so all that score this near the best are fitted afresh.
+_ROUNDING = 1e-7
+
 
 class Pick(NamedTuple):
     """A selected feature and the score that got it selected."""
@@ -79,25 +82,30 @@ def select_forward(train: TrainingSet, count: int = FEATURE_COUNT) -> list[Pick]
         return []
     blocks, scale = train.by_block(), np.append(1.0, train.overall.scale[1:])
     others = leave_one_out(blocks)
+    totals = {held: np.square(blocks[held].centered[:, 0]).sum() for held in blocks}
+    known = {held: others[held].centered * scale for held in blocks}
+    unseen = {held: blocks[held].around(others[held].mean) * scale for held in blocks}
 
-    def r_squared(held: int, candidates: np.ndarray) -> np.ndarray:
-        total = np.square(blocks[held].centered[:, 0]).sum()
-        if not total:
+    def r_squared(held: int, candidates: np.ndarray, solve: Callable) -> np.ndarray:
+        if not totals[held]:
             return np.zeros(len(candidates))
-        known = others[held].centered * scale
-        unseen = blocks[held].around(others[held].mean) * scale
-        slopes = least_norm(known.T[candidates].mT, known[:, :1], others[held].rows)
-        errors = unseen[:, :1] - unseen.T[candidates].mT @ slopes
-        return 1 - np.square(errors).sum(axis=(1, 2)) / total
+        slopes = solve(known[held].T[candidates].mT, known[held][:, :1], others[held].rows)
+        errors = unseen[held][:, :1] - unseen[held].T[candidates].mT @ slopes
+        return 1 - np.square(errors).sum(axis=(1, 2)) / totals[held]
+
+    def scored(candidates: np.ndarray, solve: Callable) -> np.ndarray:
+        return sum(r_squared(held, candidates, solve) for held in blocks) / len(blocks)
 
     taken, picks = [], []
     for _ in range(min(count, len(PREDICTORS))):
         left = [column for column in range(1, len(scale)) if column not in taken]
         candidates = np.array([[*taken, column] for column in left])
-        scores = np.mean([r_squared(held, candidates) for held in blocks], axis=0)
+        rough = scored(candidates, least_norm_by_last_column)
+        leaders = candidates[rough >= rough.max() - _ROUNDING * (1 + abs(rough.max()))]
+        scores = scored(leaders, least_norm)
         best = int(np.argmax(scores >= scores.max() - _SAME_SCORE))
-        taken.append(left[best])
-        picks.append(Pick(PREDICTORS[left[best] - 1], float(scores[best])))
+        taken.append(int(leaders[best, -1]))
+        picks.append(Pick(PREDICTORS[taken[-1] - 1], float(scores[best])))
     return picks
 
 
