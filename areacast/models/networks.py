@@ -102,7 +102,7 @@ class _Step(NamedTuple):
     """One year in the LSTM, with what the backward pass needs of it."""
 
     joined: np.ndarray
-    gates: tuple[np.ndarray, ...]
+    gates: np.ndarray
     cell_before: np.ndarray
     squashed_cell: np.ndarray
     hidden: np.ndarray
@@ -141,8 +141,9 @@ class Recurrent(Network):
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        outputs, terms = self._backward(weights, inputs, labels)
-        joined, to_gates, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
+        outputs, by_year, terms = self._backward(weights, inputs, labels)
+        joined, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
+        to_gates = by_year.reshape(len(joined), -1)
         pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_output, to_output.sum(0)]
         return outputs, np.concatenate([piece.ravel() for piece in pieces])
 
@@ -150,42 +151,40 @@ class Recurrent(Network):
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The outputs, and the gradient of each window's error by its own ``offsets``."""
-        outputs, terms = self._backward(weights, inputs, labels)
-        return outputs, sum(to_gates for _, to_gates, _, _ in terms)
+        outputs, by_year, _ = self._backward(weights, inputs, labels)
+        return outputs, by_year.sum(axis=0)
 
     def _backward(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
-    ) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The outputs, and for each year both layers' inputs and the signals that reach them."""
+    ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The outputs, and by year the gates' signals, both layers' inputs and the output's."""
         (gate_matrix, _), (output_matrix, _) = self._layers(weights)
         steps, strides = list(self._steps(weights, inputs)), np.float32(self.strides)
         first_label, (_, slopes) = len(steps) - labels.shape[1], self._unit_terms
         to_answer, to_hidden, to_cell = np.zeros_like(steps[0].answer), 0.0, 0.0
-        terms = []
-        for at, step in reversed(list(enumerate(steps))):
+        by_year, terms = np.empty((len(steps), len(inputs), 4 * self.units), to_answer.dtype), []
+        for to_gates, (at, step) in zip(by_year, reversed(list(enumerate(steps))), strict=True):
             if at >= first_label:
                 error = step.answer - labels[:, at - first_label]
                 to_answer = to_answer + 2 * error / np.square(strides)
             admit, keep, emit, proposal = step.gates
             to_output = to_answer * step.output_unit
             to_hidden = to_hidden + to_output @ output_matrix.T
-            to_cell = to_cell + to_hidden * emit * (1 - np.square(step.squashed_cell))
-            to_gates = np.hstack(
-                [
-                    to_cell * proposal * admit * (1 - admit),
-                    to_cell * step.cell_before * keep * (1 - keep),
-                    to_hidden * step.hidden * (1 - emit),
-                    to_cell * admit * (1 - np.square(proposal)),
-                ]
-            )
-            terms.append((step.joined, to_gates, step.hidden, to_output))
-            if at > 0:
+            to_cell += _product(to_hidden, emit, 1 - np.square(step.squashed_cell))
+            to_admit, to_keep, to_emit, to_proposal = np.hsplit(to_gates, 4)
+            to_admit[:] = _product(to_cell, proposal, admit, 1 - admit)
+            to_keep[:] = _product(to_cell, step.cell_before, keep, 1 - keep) if at else 0
+            to_emit[:] = _product(to_hidden, step.hidden, 1 - emit)
+            to_proposal[:] = _product(to_cell, admit, 1 - np.square(proposal))
+            terms.append((step.joined, step.hidden, to_output))
+            to_cell *= keep
+            if at >= inputs.shape[1]:
                 to_input, to_hidden = np.hsplit(to_gates @ gate_matrix.T, [self.features])
-                carried = to_answer * (1 + step.output * slopes)
-                was_fed_back = at >= inputs.shape[1]
-                to_answer = carried + to_input if was_fed_back else np.zeros_like(to_answer)
-                to_cell = to_cell * keep
-        return np.stack([step.answer for step in steps[first_label:]], axis=1), terms
+                to_answer = to_answer * (1 + step.output * slopes) + to_input
+            elif at > 0:
+                to_hidden = to_gates @ gate_matrix[self.features :].T
+                to_answer = np.zeros_like(to_answer)
+        return np.stack([step.answer for step in steps[first_label:]], axis=1), by_year, terms
 
     def _steps(self, weights: np.ndarray, inputs: np.ndarray) -> Iterator[_Step]:
         (gate_matrix, gate_bias), (output_matrix, output_bias) = self._layers(weights)
@@ -195,9 +194,10 @@ class Recurrent(Network):
         for at in range(known + max(self.ahead - 1, 0)):
             current = inputs[:, at] if at < known else answer
             joined = np.hstack([current, hidden])
-            logits, proposal = np.hsplit(joined @ gate_matrix + gate_bias, [3 * self.units])
-            gates = (*np.hsplit(np.tanh(logits / 2) / 2 + 0.5, 3), np.tanh(proposal))
-            admit, keep, emit, proposal = gates
+            # In the first year the hidden state is all zeros.
+            logits = joined @ gate_matrix if at else current @ gate_matrix[: self.features]
+            logits += gate_bias
+            admit, keep, emit, proposal = gates = _gates(logits)
             cell_before, cell = cell, keep * cell + admit * proposal
             squashed_cell = np.tanh(cell)
             hidden = emit * squashed_cell
@@ -209,3 +209,22 @@ class Recurrent(Network):
     @property
     def _unit_terms(self) -> np.ndarray:
         return np.float32(self.sizing).T * np.float32(self.strides)
+
+
+def _gates(logits: np.ndarray) -> np.ndarray:
+    """Three sigmoids and a tanh, each in one piece of memory and worked out in place."""
+    gates = logits.reshape(len(logits), 4, -1).swapaxes(0, 1).copy()
+    for gate in gates[:3]:
+        gate *= 0.5
+        np.tanh(gate, out=gate)
+        gate *= 0.5
+        gate += 0.5
+    np.tanh(gates[3], out=gates[3])
+    return gates
+
+
+def _product(first: np.ndarray, second: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    product = first * second
+    for factor in others:
+        product *= factor
+    return product

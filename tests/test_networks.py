@@ -220,3 +220,11 @@ def test_all_levels_of_the_outlook_add_up_from_the_backtested_paths(spark, odd_m
 def test_without_windows_the_outlook_has_only_true_totals(odd_master, workspace):
     found = outlook.panel_outlook(odd_master, workspace, scenarios=[Scenario("early", 2015)])
     assert found.selectExpr("count(*)", "count(est_true)", "count(est_pred)").first() == (39, 10, 0)
+
+
+def test_the_first_year_takes_no_product_with_the_recurrent_weights():
+    rng, network = np.random.default_rng(2), Recurrent(3, 4)
+    weights, inputs = rng.normal(size=len(network.initial_weights(rng))), rng.normal(size=(5, 1, 3))
+    expected = network.predict(weights, inputs)
+    weights[3 * 16 : 7 * 16] = np.nan
+    assert_array_equal(network.predict(weights, inputs), expected)
