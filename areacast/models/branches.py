@@ -1,24 +1,20 @@
-"""The votes of a forest that is too large to broadcast, in one shuffle whatever its depth.
+"""A stored forest that is too large to broadcast, cut up so that it votes at any depth.
 
 The forest's *crown*, the splits of its largest nodes, is broadcast, and rows go down it where they
 lie. Below the crown hang *branches*, each grown from few train rows. A branch's splits are sorted
-in front of the rows that reach it, so a task holds one branch while any number of rows pass by.
+in front of the rows that reach it, so a task holds few branches while any number of rows pass by.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
-from areacast.models.binning import bin_matrix
-from areacast.models.trees import IN_ORDER, Tree, bootstrap, by_tree, walk
-from areacast.operators.rows import union_all
+from areacast.models.trees import by_tree
 from areacast.operators.summaries import Batches
 
 LABELS = [*AREA_YEAR, "est_true"]
@@ -26,31 +22,21 @@ LABEL_SCHEMA = "zip bigint, year int, est_true bigint"
 
 # What it takes of a split to follow it.
 ROUTE = ["tree", "node", "feature", "last_left", "left_mean", "right_mean"]
+PACKED_SPLIT = np.dtype({"names": ROUTE[1:], "formats": 3 * [np.int64] + 2 * [float]})
 
 _SIZE_CLASS = "length(bin(left_draws + right_draws))"
 
 
-def tree_votes(
-    inputs: DataFrame, splits: DataFrame, trees: int, depths: Sequence[int], crown_splits: int
-) -> DataFrame:
-    """Per row and ``tree``, its ``vote_<depth>`` when cut at each of ``depths``.
+def in_crown(splits: DataFrame, crown_splits: int, branch_draws: int) -> Column:
+    """Picks at most ``crown_splits`` of the largest nodes, down to about ``branch_draws``."""
+    size_class = max(_largest_branch_class(splits, crown_splits), branch_draws.bit_length() - 1)
+    return F.expr(f"{_SIZE_CLASS} > {size_class}")
 
-    ``inputs`` have the ``LABELS``, ``area`` and ``bins``. If they have a ``seed``, only the trees
-    that didn't draw a row vote on it. At most ``crown_splits`` are broadcast.
-    """
-    needed = splits.where(f"tree < {trees} AND node < {1 << max(depths)}")
-    in_crown = F.expr(f"{_SIZE_CLASS} > {_largest_branch_class(needed, crown_splits)}")
-    crown = needed.where(in_crown).select(ROUTE).toArrow().sort_by(IN_ORDER)
-    shared = inputs.sparkSession.sparkContext.broadcast(crown)
 
-    below = needed.where(~in_crown).selectExpr(*ROUTE, "node AS branch")
-    below = below.mapInArrow(partial(_with_branches, shared), below.schema)
-    voted = ", ".join([LABEL_SCHEMA, "tree bigint", *(f"vote_{depth} double" for depth in depths)])
-    entering = f"{voted}, branch bigint, area bigint, bins binary"
-    rows = inputs.mapInArrow(partial(_down_the_crown, shared, trees, depths), entering)
-    together = union_all([rows, below]).repartition("tree", "branch")
-    ordered = together.sortWithinPartitions("tree", "branch", F.asc_nulls_last("node"))
-    return ordered.mapInArrow(partial(_down_the_branches, depths), voted)
+def packed_branches(below: DataFrame, crown: Broadcast) -> DataFrame:
+    """The splits below the crown, as pieces of the ``branch`` at each ``tree`` and ``node``."""
+    schema = "tree bigint, node bigint, branch binary"
+    return below.select(ROUTE).mapInArrow(partial(_by_branch, crown), schema)
 
 
 def _largest_branch_class(splits: DataFrame, crown_splits: int) -> int:
@@ -62,65 +48,22 @@ def _largest_branch_class(splits: DataFrame, crown_splits: int) -> int:
     return 0
 
 
-def _with_branches(crown: Broadcast, batches: Batches) -> Batches:
-    """A split's ``branch`` is the highest node above it that isn't part of the crown."""
+def _by_branch(crown: Broadcast, batches: Batches) -> Batches:
+    """A split's branch starts at the highest node above it that isn't part of the crown."""
     upper = {number: tree["node"] for number, tree in by_tree(crown.value).items()}
     for number, splits in (own for batch in batches for own in _of_each_tree(batch)):
-        branch, above = splits["node"].to_numpy().copy(), np.append(upper.get(number, 0), 0)
+        branch, above = splits["node"].to_numpy().copy(), np.append(0, upper.get(number, 0))
         climbing = np.arange(len(branch))
-        while len(climbing := climbing[~np.isin(branch[climbing] // 2, above)]):
+        while len(climbing):
+            parents = branch[climbing] // 2
+            climbing = climbing[above.take(above.searchsorted(parents), mode="clip") != parents]
             branch[climbing] //= 2
-        yield splits.select(ROUTE).append_column("branch", pa.array(branch))
-
-
-def _down_the_crown(
-    crown: Broadcast, trees: int, depths: Sequence[int], batches: Batches
-) -> Batches:
-    upper = by_tree(crown.value)
-    for batch in batches:
-        for number in range(trees):
-            rows = batch
-            if "seed" in batch.schema.names:
-                rows = batch.filter(bootstrap(batch["seed"].to_numpy(), number) == 0)
-            if len(rows):
-                nodes, votes = np.ones(len(rows), np.int64), np.full(len(rows), np.nan)
-                found = _voted(rows, number, upper, nodes, {cut: votes.copy() for cut in depths})
-                onward = {"branch": nodes, "area": rows["area"], "bins": rows["bins"]}
-                yield pa.record_batch(found | onward)
-
-
-def _down_the_branches(depths: Sequence[int], batches: Batches) -> Batches:
-    """Of one batch's splits, only those of its last branch can be needed by the next."""
-    carried = []
-    for batch in batches:
-        arrived = batch.filter(batch["node"].is_valid()).select([*ROUTE, "branch"])
-        held = pa.Table.from_batches([*carried, arrived])
-        if len(rows := batch.filter(batch["node"].is_null())):
-            lower = by_tree(held.sort_by(IN_ORDER))
-            for number, own in _of_each_tree(rows):
-                votes = {cut: own[f"vote_{cut}"].to_numpy(False, True) for cut in depths}
-                nodes = own["branch"].to_numpy().copy()
-                yield pa.record_batch(_voted(own, number, lower, nodes, votes))
-        same_tree, same_branch = (pc.equal(held[key], batch[key][-1]) for key in ("tree", "branch"))
-        carried = held.filter(pc.and_(same_tree, same_branch)).to_batches()
-
-
-def _voted(
-    rows: pa.RecordBatch,
-    number: int,
-    trees: dict[int, Tree],
-    nodes: np.ndarray,
-    votes: dict[int, np.ndarray],
-) -> dict[str, pa.Array | np.ndarray]:
-    """Move ``nodes`` down one tree as far as it is known, and bring the votes up to date."""
-    tree, bins = trees.get(number), bin_matrix(rows["bins"])
-    for moved, at, goes_right in walk(tree, nodes, bins, rows["area"].to_numpy()):
-        means = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
-        for depth, own in votes.items():
-            within = tree["node"][at] < 1 << depth
-            own[moved[within]] = means[within]
-    cast = {f"vote_{depth}": pa.array(own, mask=np.isnan(own)) for depth, own in votes.items()}
-    return {name: rows[name] for name in LABELS} | {"tree": np.full(len(rows), number)} | cast
+        order = np.argsort(branch)
+        columns = [splits[name].to_numpy()[order] for name in PACKED_SPLIT.names]
+        nodes, starts = np.unique(branch[order], return_index=True)
+        pieces = np.split(np.rec.fromarrays(columns, PACKED_SPLIT), starts[1:])
+        packed = [piece.tobytes() for piece in pieces]
+        yield pa.record_batch({"tree": [number] * len(nodes), "node": nodes, "branch": packed})
 
 
 def _of_each_tree(rows: pa.RecordBatch) -> list[tuple[int, pa.RecordBatch]]:

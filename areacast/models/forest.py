@@ -21,13 +21,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR, TARGET
 from areacast.models import levels, trial_votes
 from areacast.models.binning import Scale, bin_matrix, binned, fit_scales
-from areacast.models.branches import LABEL_SCHEMA, LABELS, ROUTE, tree_votes
+from areacast.models.branches import LABEL_SCHEMA, LABELS, ROUTE, in_crown, packed_branches
 from areacast.models.design import INDICATOR_PREFIX
 from areacast.models.splits import SPLIT_SCHEMA
 from areacast.models.trees import AREA, IN_ORDER, NO_AREA, ForestSettings, by_tree, mean_votes
@@ -71,13 +72,11 @@ class Forest:
         self, rows: DataFrame, smaller: Sequence[ForestSettings], anonymous: bool = False
     ) -> DataFrame:
         """In ``means``, what the forest predicts with only the trees and depth of each setting."""
-        area = F.expr(f"bigint({NO_AREA if anonymous else 'zip'}) AS area")
-        return self._means(rows, smaller, area)
+        return self._means(rows, smaller, _area(self.settings, anonymous))
 
     def out_of_bag(self, train_rows: DataFrame, smaller: Sequence[ForestSettings]) -> DataFrame:
         """``predict_as`` by only the trees that didn't draw the row; null where all of them did."""
-        area = F.col("zip").alias("area")
-        return self._means(train_rows, smaller, area, bootstrap_seed(self.settings))
+        return self._means(train_rows, smaller, _area(self.settings), bootstrap_seed(self.settings))
 
     def importances(self) -> DataFrame:
         """Each feature's share of a tree's gain: mean and spread over trees, largest first."""
@@ -119,8 +118,7 @@ class Forest:
     def _means(
         self, rows: DataFrame, smaller: Sequence[ForestSettings], *details: Column
     ) -> DataFrame:
-        truth = F.col(TARGET).alias("est_true")
-        inputs = rows.select(*AREA_YEAR, truth, binned(self.scales), *details)
+        inputs = _to_score(rows, self.scales, *details)
         ship_package(rows.sparkSession)
         follow = _follow_broadcast if self.splits.count() <= BROADCAST_SPLITS else _follow_branches
         return follow(inputs, self.splits, smaller)
@@ -147,7 +145,7 @@ def fit_and_predict(
         if crown is None:
             return None
         if crown.size <= BROADCAST_SPLITS < crown.small_draws:
-            return lasting_table(_voted_while_growing(crown, rows, grid, out_of_bag, store))
+            return _voted_while_growing(crown, rows, grid, out_of_bag, store)
         forest = _finished(crown)
     ways = {False: forest.predict_as} | ({True: forest.out_of_bag} if out_of_bag else {})
     return union_all(ways[way](rows, grid).withColumn("out_of_bag", F.lit(way)) for way in ways)
@@ -248,7 +246,7 @@ def _split_level(rows: _Rows, depth: int, parents: Sequence[DataFrame]) -> DataF
 
 def _finished(crown: _Crown) -> Forest:
     settings, branches = crown.rows.settings, []
-    for trees, tasks in _waves(crown.rows, crown.small_draws):
+    for trees, tasks in _waves(crown.splits.sparkSession, settings.trees, crown.small_draws):
         whole_nodes = _dealt(_small_nodes(crown.rows, trees), tasks).sortWithinPartitions(_NODE)
         finish = partial(levels.finished_subtrees, settings)
         branches.append(whole_nodes.mapInArrow(finish, SPLIT_SCHEMA))
@@ -259,23 +257,49 @@ def _finished(crown: _Crown) -> Forest:
 def _voted_while_growing(
     crown: _Crown, rows: DataFrame, grid: Sequence[ForestSettings], out_of_bag: bool, store: Store
 ) -> DataFrame:
-    settings, context = crown.rows.settings, rows.sparkSession.sparkContext
-    counts, depths = sorted({s.trees for s in grid}), sorted({s.max_depth for s in grid})
+    settings = crown.rows.settings
     seed = [bootstrap_seed(settings)] if out_of_bag else []
-    labels = *AREA_YEAR, F.col(TARGET).alias("est_true"), F.monotonically_increasing_id().name("row")
-    scored = store(rows.select(*labels, binned(crown.scales), *seed))
-    upper = crown.splits.select(ROUTE).toArrow().sort_by(IN_ORDER)
+    branches = _Branches(
+        crown.small_draws,
+        lambda trees, _: _small_nodes(crown.rows, trees).withColumnRenamed("samples", "branch"),
+        partial(trial_votes.growing_ballots, settings),
+    )
+    inputs = _to_score(rows, crown.scales, _area(settings), *seed)
+    return _voted_in_waves(inputs, crown.splits, branches, grid, {False, out_of_bag}, store)
+
+
+class _Branches(NamedTuple):
+    """How many samples or splits hang below a crown, those of some trees, and how they vote."""
+
+    size: int
+    packed: Callable[[Sequence[int], Broadcast], DataFrame]
+    ballots: Callable[[Sequence[int], Batches], Batches]
+
+
+def _voted_in_waves(
+    inputs: DataFrame,
+    crown: DataFrame,
+    branches: _Branches,
+    grid: Sequence[ForestSettings],
+    out_of_bag: set[bool],
+    store: Store,
+) -> DataFrame:
+    """The ``LABELS`` and ``means`` of every row, once for each value of ``out_of_bag``."""
+    spark = inputs.sparkSession
+    counts, depths = sorted({s.trees for s in grid}), sorted({s.max_depth for s in grid})
+    scored = store(inputs.withColumn("row", F.monotonically_increasing_id()))
+    upper = crown.select(ROUTE).toArrow().sort_by(IN_ORDER)
 
     def tally(trees: Sequence[int], tasks: int) -> DataFrame:
-        shared = context.broadcast(upper.filter(np.isin(upper["tree"], trees)))
+        shared = spark.sparkContext.broadcast(upper.filter(np.isin(upper["tree"], trees)))
         parcels = scored.mapInArrow(
-            lambda batches: trial_votes.parcels(settings, depths, shared.value, batches),
+            lambda batches: trial_votes.parcels(trees, depths, shared.value, batches),
             trial_votes.PARCEL_SCHEMA,
         )
         ballots = (
-            _dealt(union_all([_small_nodes(crown.rows, trees), parcels]), tasks)
-            .sortWithinPartitions(*_NODE, F.col("samples").isNull())
-            .mapInArrow(partial(trial_votes.ballots, settings, depths), trial_votes.BALLOT_SCHEMA)
+            _dealt(union_all([branches.packed(trees, shared), parcels]), tasks)
+            .sortWithinPartitions(*_NODE, F.col("branch").isNull())
+            .mapInArrow(partial(branches.ballots, depths), trial_votes.BALLOT_SCHEMA)
         )
         by_block = ballots.repartition(tasks, "block").sortWithinPartitions("block")
         schema = trial_votes.tally_schema(depths)
@@ -289,18 +313,18 @@ def _voted_while_growing(
         )
         return F.expr(f"(array({', '.join(each)}) AS means, {unseen} AS out_of_bag)")
 
-    waves = _waves(crown.rows, crown.small_draws + scored.count() * settings.trees)
+    waves = _waves(spark, counts[-1], max(branches.size + scored.count() * counts[-1], 1))
     tallies = union_all([scored.select("row", *LABELS), *(tally(*wave) for wave in waves)])
-    ways = F.array(*map(means, {False, out_of_bag})).alias("ways")
-    by_row = tallies.repartition("row").groupBy("row")
-    return by_row.agg(*(F.max(n).alias(n) for n in LABELS), ways).select(*LABELS, F.inline("ways"))
+    labels, ways = (F.max(name).alias(name) for name in LABELS), F.array(*map(means, out_of_bag))
+    by_row = tallies.repartition("row").groupBy("row").agg(*labels, ways.alias("ways"))
+    return lasting_table(by_row.select(*LABELS, F.inline("ways")))
 
 
-def _waves(rows: _Rows, samples: int) -> list[tuple[Sequence[int], int]]:
+def _waves(spark: SparkSession, trees: int, samples: int) -> list[tuple[Sequence[int], int]]:
     """Each wave's trees and tasks. A sample is few bytes but much work, so samples size these."""
     if not samples:
         return []
-    trees, cores = rows.settings.trees, rows.stored.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     together = max(math.ceil(trees / math.ceil(samples / WAVE_SAMPLES)), WAVE_TREES)
     return [
         (wave, cores * math.ceil(samples * len(wave) / (trees * cores * _SAMPLES_PER_TASK)))
@@ -317,6 +341,15 @@ def _dealt(parts: DataFrame, tasks: int) -> DataFrame:
     return parts.repartitionById(tasks, F.expr(f"int(pmod(hash(node) + tree, {tasks}))"))
 
 
+def _area(settings: ForestSettings, anonymous: bool = False) -> Column:
+    is_known = settings.area_indicators and not anonymous
+    return F.expr(f"bigint({'zip' if is_known else NO_AREA}) AS area")
+
+
+def _to_score(rows: DataFrame, scales: list[Scale], *details: Column) -> DataFrame:
+    return rows.select(*AREA_YEAR, F.col(TARGET).alias("est_true"), binned(scales), *details)
+
+
 def _indicator_name(area: str) -> Column:
     return F.concat(F.lit(INDICATOR_PREFIX), area)
 
@@ -342,10 +375,15 @@ def _follow_broadcast(
 def _follow_branches(
     inputs: DataFrame, splits: DataFrame, smaller: Sequence[ForestSettings]
 ) -> DataFrame:
-    trees, depths = max(s.trees for s in smaller), sorted({s.max_depth for s in smaller})
-    votes = tree_votes(inputs, splits, trees, depths, BROADCAST_SPLITS)
-    if "seed" in inputs.columns:
-        # A row that every tree drew has no vote, but keeps its place in the result.
-        votes = union_all([votes, inputs.select(LABELS)])
-    means = (F.expr(f"avg(vote_{s.max_depth}) FILTER (WHERE tree < {s.trees})") for s in smaller)
-    return votes.groupBy(LABELS).agg(F.array(*means).alias("means"))
+    trees, depth = max(s.trees for s in smaller), max(s.max_depth for s in smaller)
+    needed = splits.where(f"tree < {trees} AND node < {1 << depth}")
+    is_upper = in_crown(needed, BROADCAST_SPLITS, smaller[-1].gathered_draws)
+
+    def packed(wave: Sequence[int], crown: Broadcast) -> DataFrame:
+        return packed_branches(needed.where(~is_upper & F.col("tree").isin(*wave)), crown)
+
+    branches = _Branches(needed.count(), packed, trial_votes.stored_ballots)
+    crown, out_of_bag = needed.where(is_upper), {"seed" in inputs.columns}
+    with working_tables(inputs.sparkSession) as store:
+        voted = _voted_in_waves(inputs, crown, branches, smaller, out_of_bag, store)
+    return voted.drop("out_of_bag")

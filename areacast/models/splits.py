@@ -166,7 +166,7 @@ class Frontier:
         return _tabulated(self._bins.take(rows, 0), self._weights[rows])
 
     def _child_tables(self, child: np.ndarray, sizes: np.ndarray, needed: list[int]) -> list:
-        """Only the smaller child is summed up. The rest of the parent's histogram is the other's."""
+        """Only the smaller child is summed up. The other gets the rest of their parent's table."""
         tables = dict.fromkeys(needed)
         for parent in {one // 2 for one in needed}:
             smaller = 2 * parent + int(sizes[2 * parent + 1] < sizes[2 * parent])

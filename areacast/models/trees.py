@@ -109,7 +109,8 @@ def deal(
     waiting = [(start, None, rows)] if len(rows) else []
     while waiting:
         node, led_by, own = waiting.pop()
-        if not tree or tree["node"].take(at := tree["node"].searchsorted(node), mode="clip") != node:
+        at = tree["node"].searchsorted(node) if tree else None
+        if at is None or tree["node"].take(at, mode="clip") != node:
             yield node, led_by, own
             continue
         feature, last_left = int(tree["feature"][at]), int(tree["last_left"][at])

@@ -1,11 +1,12 @@
-"""What tasks do to take a forest's votes while it grows, so that its branches are never stored.
+"""What tasks do to take the votes of a large forest, whether it is stored or still growing.
 
 The rows to be scored go down the crown where they lie. They then travel, packed by node, to the
-task that grows that node's branch from its samples, and follow each split as it is made. Their
+task that has that node's branch, or that grows it from its samples and never stores it. Their
 votes come back packed by block of row numbers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -16,8 +17,9 @@ import pyarrow as pa
 from areacast.columns import PREDICTORS
 from areacast.models import levels
 from areacast.models.binning import bin_matrix
+from areacast.models.branches import PACKED_SPLIT
 from areacast.models.splits import Frontier, Nodes, children
-from areacast.models.trees import SAMPLE, ForestSettings, Tree, bootstrap, by_tree, deal
+from areacast.models.trees import SAMPLE, ForestSettings, Tree, bootstrap, by_tree, deal, walk
 from areacast.operators.summaries import Batches
 
 PARCEL_SCHEMA = "tree bigint, node bigint, scored binary, votes array<double>"
@@ -41,17 +43,15 @@ class _Parcel(NamedTuple):
 
 
 def parcels(
-    settings: ForestSettings, depths: Sequence[int], crown: pa.Table, batches: Batches
+    numbers: Sequence[int], depths: Sequence[int], crown: pa.Table, batches: Batches
 ) -> Batches:
     """The rows that leave the crown at each node. Only those with a ``seed`` count as drawn."""
     trees = by_tree(crown)
     for rows in levels.blocks(batches):
         scored = np.zeros(len(rows), _SCORED)
         scored["bins"], scored["row"] = bin_matrix(rows["bins"]), rows["row"].to_numpy()
-        if settings.area_indicators:
-            scored["zip"] = rows["zip"].to_numpy()
-        columns = scored["bins"].T.copy()
-        for number, tree in trees.items():
+        scored["zip"], columns = rows["area"].to_numpy(), scored["bins"].T.copy()
+        for number, tree in zip(numbers, map(trees.get, numbers), strict=True):
             if "seed" in rows.schema.names:
                 scored["drawn"] = bootstrap(rows["seed"].to_numpy(), number) > 0
             yield pa.RecordBatch.from_pylist(
@@ -64,16 +64,14 @@ def parcels(
             )
 
 
-def ballots(settings: ForestSettings, depths: Sequence[int], batches: Batches) -> Batches:
-    """Each tree's votes, from parcels and samples sorted by tree and node, the samples first."""
-    held = []
-    for nodes, arrived in _portions(batches):
-        held.append(_voted(nodes, arrived, settings, depths))
-        if sum(map(len, held)) >= HELD_ROWS:
-            yield _by_block(np.concatenate(held))
-            held = []
-    if held:
-        yield _by_block(np.concatenate(held))
+def growing_ballots(settings: ForestSettings, depths: Sequence[int], batches: Batches) -> Batches:
+    """Each tree's votes, from parcels sorted by tree and node behind their branch's samples."""
+    return _ballots(partial(_grow_along, settings), SAMPLE, depths, batches)
+
+
+def stored_ballots(depths: Sequence[int], batches: Batches) -> Batches:
+    """The same from parcels behind their branch's splits."""
+    return _ballots(_follow_splits, PACKED_SPLIT, depths, batches)
 
 
 def tally_schema(depths: Sequence[int]) -> str:
@@ -103,14 +101,36 @@ def _ballot(depths: Sequence[int]) -> np.dtype:
     return np.dtype([votes, ("row", np.int64), ("tree", np.int32), ("drawn", bool)], align=True)
 
 
-def _crown_votes(tree: Tree, node: int, depths: Sequence[int]) -> list[float]:
+def _ballots(follow: Callable, kind: np.dtype, depths: Sequence[int], batches: Batches) -> Batches:
+    """A tree that drew no train rows casts none."""
+    held = []
+    for nodes, arrived in _portions(kind, batches):
+        keys, pieces, votes = zip(*arrived, strict=True)
+        rows, sizes = np.concatenate(pieces), list(map(len, pieces))
+        votes = np.repeat(np.transpose(votes), sizes, axis=1)
+        if nodes:
+            follow(nodes, keys, sizes, rows, dict(zip(depths, votes, strict=True)))
+        cast = np.zeros(len(rows), _ballot(depths))
+        cast["votes"], cast["row"], cast["drawn"] = votes.T, rows["row"], rows["drawn"]
+        cast["tree"] = np.repeat([tree for tree, _ in keys], sizes)
+        held.append(cast.compress(~np.isnan(votes[0])))
+        if sum(map(len, held)) >= HELD_ROWS:
+            yield _by_block(np.concatenate(held))
+            held = []
+    if any(map(len, held)):
+        yield _by_block(np.concatenate(held))
+
+
+def _crown_votes(tree: Tree | None, node: int, depths: Sequence[int]) -> list[float]:
+    if node == 1:
+        return [np.nan] * len(depths)
     reached = node >> np.maximum(node.bit_length() - 1 - np.array(depths), 0)
     at = np.searchsorted(tree["node"], reached // 2)
     return np.where(reached % 2, tree["right_mean"][at], tree["left_mean"][at]).tolist()
 
 
-def _portions(batches: Batches) -> Iterator[tuple[Nodes, list[_Parcel]]]:
-    """Some nodes' samples and parcels at a time. A leaf of the crown has no samples."""
+def _portions(kind: np.dtype, batches: Batches) -> Iterator[tuple[Nodes, list[_Parcel]]]:
+    """Some nodes' branches and parcels at a time. A leaf of the crown has no branch."""
     nodes, arrived, samples, rows = {}, [], 0, 0
     for key, parts in groupby(levels.records(batches), itemgetter("tree", "node")):
         if samples >= levels.SAMPLES_AT_ONCE:
@@ -118,14 +138,14 @@ def _portions(batches: Batches) -> Iterator[tuple[Nodes, list[_Parcel]]]:
             nodes, arrived, samples, rows = {}, [], 0, 0
         own = []
         for part in parts:
-            if part["samples"]:
-                own.append(part["samples"])
+            if part["branch"]:
+                own.append(part["branch"])
                 continue
             if rows >= HELD_ROWS:
                 yield nodes, arrived
                 nodes, arrived, samples, rows = {}, [], 0, 0
             if own and key not in nodes:
-                nodes[key] = np.frombuffer(b"".join(own), SAMPLE)
+                nodes[key] = np.frombuffer(b"".join(own), kind)
                 samples += len(nodes[key])
             arrived.append(_Parcel(key, np.frombuffer(part["scored"], _SCORED), part["votes"]))
             rows += len(arrived[-1].rows)
@@ -133,32 +153,38 @@ def _portions(batches: Batches) -> Iterator[tuple[Nodes, list[_Parcel]]]:
         yield nodes, arrived
 
 
-def _voted(
-    nodes: Nodes, arrived: list[_Parcel], settings: ForestSettings, depths: Sequence[int]
-) -> np.ndarray:
-    """A node that no scored row reaches can't change a vote, so it isn't split."""
-    keys, pieces, votes = zip(*arrived, strict=True)
-    rows, sizes = np.concatenate(pieces), list(map(len, pieces))
-    votes = np.repeat(np.transpose(votes), sizes, axis=1)
-    if nodes:
-        frontier = Frontier(nodes, settings)
-        places = {key: at for at, key in enumerate(zip(frontier.tree, frontier.node, strict=True))}
-        owners = np.repeat([places.get(key, -1) for key in keys], sizes)
-        moving = np.arange(len(rows))
-        while frontier:
-            moving, owners, splits = moving[owners >= 0], owners[owners >= 0], frontier.splits()
-            child = children(splits, owners, rows, moving)
-            means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()[child]
-            for depth, own in zip(depths, votes, strict=True):
-                if (within := frontier.node < 1 << depth).any():
-                    counted = slice(None) if within.all() else within[owners]
-                    own[moving[counted]] = means[counted]
-            reached = np.bincount(child, minlength=2 * len(frontier)) > 0
-            owners = frontier.descend(splits, reached)[child]
-    cast = np.zeros(len(rows), _ballot(depths))
-    cast["votes"], cast["row"], cast["drawn"] = votes.T, rows["row"], rows["drawn"]
-    cast["tree"] = np.repeat([tree for tree, _ in keys], sizes)
-    return cast
+def _grow_along(settings, nodes, keys, sizes, rows, votes) -> None:
+    """Bring the ``votes`` up to date split by split. A node that no row reaches changes none."""
+    frontier = Frontier(nodes, settings)
+    places = {key: at for at, key in enumerate(zip(frontier.tree, frontier.node, strict=True))}
+    moving, owners = np.arange(len(rows)), np.repeat([places.get(key, -1) for key in keys], sizes)
+    while frontier:
+        moving, owners, splits = moving[owners >= 0], owners[owners >= 0], frontier.splits()
+        child = children(splits, owners, rows, moving)
+        means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()[child]
+        for depth, own in votes.items():
+            if (within := frontier.node < 1 << depth).any():
+                counted = slice(None) if within.all() else within[owners]
+                own[moving[counted]] = means[counted]
+        reached = np.bincount(child, minlength=2 * len(frontier)) > 0
+        owners = frontier.descend(splits, reached)[child]
+
+
+def _follow_splits(nodes, keys, sizes, rows, votes) -> None:
+    """Bring the ``votes`` up to date by sending each node's rows down its stored branch."""
+    end = 0
+    for key, parts in groupby(zip(keys, sizes, strict=True), itemgetter(0)):
+        first, end = end, end + sum(size for _, size in parts)
+        if key not in nodes:
+            continue
+        order, own = np.argsort(nodes[key]["node"]), rows[first:end]
+        tree = {name: nodes[key][name][order] for name in PACKED_SPLIT.names}
+        steps = walk(tree, np.full(len(own), key[1]), own["bins"], own["zip"])
+        for level, (moved, at, goes_right) in enumerate(steps, start=key[1].bit_length()):
+            means = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
+            for depth in votes:
+                if level <= depth:
+                    votes[depth][first + moved] = means
 
 
 def _by_block(cast: np.ndarray) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """Forests too large to broadcast, and out-of-bag votes, against rows sent down one at a time."""
 
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -84,7 +85,9 @@ def test_errors_by_sample_follow_from_the_votes(forest, odd_rows):
 
 
 @pytest.mark.parametrize("indicators, est", [(True, "est"), (False, "if(year < 2017, 5L, est)")])
-def test_a_large_forest_votes_alike_without_storing_branches(odd_rows, monkeypatch, indicators, est):
+def test_a_large_forest_votes_alike_without_storing_branches(
+    odd_rows, monkeypatch, indicators, est
+):
     base = ForestSettings(gathered_draws=60, area_indicators=indicators)
     grid, rows = grid_of((2, 5), (1, 4, 40), base), odd_rows.withColumn("est", F.expr(est))
     forest = fit_forest(LONG.train(rows), grid[-1])
@@ -95,3 +98,12 @@ def test_a_large_forest_votes_alike_without_storing_branches(odd_rows, monkeypat
     monkeypatch.setattr(trial_votes, "HELD_ROWS", 40)
     monkeypatch.delattr(forests, "_finished")
     assert_same_rows(fit_and_predict(LONG.train(rows), rows, grid, out_of_bag=True), expected)
+
+
+def test_a_stored_forests_votes_are_shuffled_in_packs(spark, forest, odd_rows, monkeypatch):
+    monkeypatch.setattr(forests, "BROADCAST_SPLITS", 25)
+    grid, found = [replace(settings, gathered_draws=8) for settings in GRID], []
+    rows = odd_rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    moved = shuffled(spark, lambda: found.extend(forest.predict_as(rows, grid).collect()))
+    assert moved.rows < len(found) * forest.settings.trees
+    assert_same_rows(found, 10 * by_hand(forest, odd_rows))
