@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
 from areacast.operators.bloom import BloomFilter
+from areacast.runtime import checkpoint
 from areacast.sources.tables import RAW_SCHEMAS, read_table
 
 # At most this many listings of an area and year are broadcast, about 70 MB as a hash table.
@@ -56,7 +57,9 @@ class Regions:
     def through(self, last_year: int) -> "Regions":
         """The same regions without the years after ``last_year``."""
         years = F.filter("years", lambda year: year <= last_year)
-        return Regions(self.configs.withColumn("years", years), self.broadcast_pairs)
+        # Spark evaluates a local table while it plans, where concurrent jobs would share the
+        # lambda's variable and overwrite each other's year.
+        return Regions(checkpoint(self.configs.withColumn("years", years)), self.broadcast_pairs)
 
     def listings(self, details: DataFrame | None = None) -> DataFrame:
         """One row per ``region_id``, ``zip`` and ``year``, with the region's row of ``details``.
