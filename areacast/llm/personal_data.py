@@ -20,6 +20,7 @@ from areacast.operators.rows import union_all
 _ENTITY = ["scope", "value"]
 _FORMAT = ["scope", "format"]
 _RETRY_FACTOR = 8
+_MOST_ATTEMPTS = 1 << 40
 
 # A format is full once its values have come up this often on average, and all of them were taken.
 # A free value is then overlooked once in 500 million times.
@@ -123,8 +124,12 @@ def _assign(real: DataFrame, secret: str, drawn: Column) -> DataFrame:
 
     Of the entities that draw the same free value the earliest attempt gets it, then the smallest.
     The others draw again, and more often. They leave their format only once it has proved full.
+
+    Each round has a wider ``span`` of attempts, of which only the first ``tries`` are made: later
+    ones can't win a value that has come up already. So a round's work follows the format's size.
     """
-    waiting = real.selectExpr("*", "0L AS attempt", "1L AS tries", "0 AS growth", "value AS format")
+    first_round = "0L AS attempt", "1L AS span", "1L AS tries"
+    waiting = real.selectExpr("*", *first_round, "0 AS growth", "value AS format")
     taken, settled = real.selectExpr("scope", "value AS surrogate"), []
 
     def still_free(offers: DataFrame) -> DataFrame:
@@ -142,22 +147,30 @@ def _assign(real: DataFrame, secret: str, drawn: Column) -> DataFrame:
         if waiting.isEmpty():
             return union_all(settled)
         taken = taken.union(settled[-1].select("scope", "surrogate"))
-        waiting = stored(_next_tries(waiting, _full_formats(offers, still_free(offers)), drawn))
+        waiting = stored(_next_tries(waiting, _coverage(offers, still_free(offers)), drawn))
 
 
-def _full_formats(offers: DataFrame, free: DataFrame) -> DataFrame:
+def _coverage(offers: DataFrame, free: DataFrame) -> DataFrame:
+    """How often each format's values have come up on average, and whether it has proved full."""
     coverage = F.count("*") / F.count_distinct("surrogate")
-    formats = offers.groupBy(_FORMAT).agg((coverage >= _DRAWS_PER_VALUE).alias("is_full"))
-    return formats.join(never_broadcast(free.select(_FORMAT).distinct()), _FORMAT, "left_anti")
+    with_room = never_broadcast(free.select(_FORMAT).distinct().withColumn("room", F.lit(True)))
+    return (
+        offers.groupBy(_FORMAT)
+        .agg(coverage.alias("coverage"))
+        .join(with_room, _FORMAT, "left")
+        .withColumn("is_full", F.expr(f"room IS NULL AND coverage >= {_DRAWS_PER_VALUE}"))
+    )
 
 
-def _next_tries(waiting: DataFrame, full: DataFrame, drawn: Column) -> DataFrame:
+def _next_tries(waiting: DataFrame, formats: DataFrame, drawn: Column) -> DataFrame:
     """Entities share a ``format`` if one fixed seed gives them the same stand-in."""
+    enough = f"least(tries, ceil(tries * {_DRAWS_PER_VALUE} / coverage))"
     steps = {
-        "attempt": F.expr("attempt + tries"),
-        "tries": F.expr(f"{_RETRY_FACTOR} * if(is_full, 1, tries)"),
+        "attempt": F.expr("attempt + span"),
+        "span": F.expr(f"least({_RETRY_FACTOR} * if(is_full, 1, span), {_MOST_ATTEMPTS})"),
+        "tries": F.expr(f"{_RETRY_FACTOR} * if(is_full, 1, {enough})"),
         "growth": F.expr("growth + if(is_full, 1, 0)"),
         "seed": F.lit(""),
     }
-    moved = waiting.join(never_broadcast(stored(full)), _FORMAT, "left").withColumns(steps)
+    moved = waiting.join(never_broadcast(stored(formats)), _FORMAT, "left").withColumns(steps)
     return moved.withColumn("format", drawn).select(waiting.columns)

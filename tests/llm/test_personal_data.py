@@ -5,11 +5,12 @@ from itertools import cycle, product
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from areacast.llm import queries, surrogates
+from areacast.llm import personal_data, queries, surrogates
 from areacast.llm.names import HAN, SCRIPTS
 from areacast.llm.personal_data import replace_personal_data
-from areacast.llm.tables import read_corpus_table
+from areacast.llm.tables import read_corpus_table, stored
 from tests.llm.corpus import ODD_TEXTS, by_id, clashes_survive, documents, with_clashes
 from tests.support import shuffled
 
@@ -179,6 +180,19 @@ def test_a_crowded_format_is_assigned_as_a_plain_loop_does_and_never_left(spark)
     assert all(re.fullmatch(r"\d(\.\d){3}", address) for address in expected.values())
 
 
+def test_draws_stay_bounded_where_entities_need_every_free_value(spark, monkeypatch):
+    def bounded(rows):
+        table = stored(rows)
+        if "tries" in rows.columns:
+            assert table.selectExpr("nvl(sum(tries), 0)").first()[0] < 200 * 1_000
+        return table
+
+    monkeypatch.setattr(personal_data, "stored", bounded)
+    real = spark.range(500).selectExpr("'pin' AS scope", "string(id) AS value", "'pin' AS kind")
+    assigned = personal_data._assign(real, "one", F.expr("string(pmod(xxhash64(seed), 1000))"))
+    assert sorted(int(row.surrogate) for row in assigned.collect()) == list(range(500, 1_000))
+
+
 def test_nearly_all_names_that_are_in_no_list_are_replaced(spark):
     given = "Aiko Bjørn Chidi Dmitri Esther Farid Gwen Hiroshi Ingrid Jamal Keira Li Mateo".split()
     family = "Abara Cohen D'Souza Eriksen Fleming García-Ruiz Kowalski McAllister Park West".split()
