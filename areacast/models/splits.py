@@ -4,6 +4,7 @@ Histograms and areas' sums hold whole numbers, so a split doesn't depend on wher
 they were summed.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,7 +14,7 @@ import pyarrow as pa
 
 from areacast.columns import PREDICTORS
 from areacast.models.binning import BINS
-from areacast.models.trees import AREA, ForestSettings
+from areacast.models.trees import AREA, ForestSettings, bins_at, child_means
 from areacast.operators.summaries import Batches
 
 # Rows go left if their bin of the feature is at most ``last_left``. ``gain`` is the fall in summed
@@ -31,9 +32,16 @@ Nodes = dict[tuple[int, int], np.ndarray]
 
 # With so many samples for every feature, the working arrays stay in the CPU's cache.
 _SAMPLES_IN_CACHE = 768
+_SAMPLES_IN_LANES = 3_072
 
-# Numpy takes longer to start on a row of fewer values than to sort it or add it up.
-_SHORT_ROW = 10
+# Numpy takes longer to start sorting fewer values than to swap neighbours until they are in order.
+_FEW_VALUES = 17
+
+# The draws of a node with fewer samples than bins fit so many bits.
+_DRAW_BITS = 12
+
+# In single precision, a cut that scores this near the best may really be the best.
+_NEARLY = np.float32(1 - 1e-5)
 
 _FEATURES = len(PREDICTORS)
 _FIRST_CELLS = np.arange(_FEATURES, dtype=np.uint16) * BINS
@@ -50,6 +58,17 @@ class _Cuts(NamedTuple):
     left_sum: np.ndarray
 
 
+class _Table(NamedTuple):
+    """A node's ``_weights`` by feature and bin, and in order the cells that may be occupied."""
+
+    weights: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> "_Table":
+        return cls(weights, np.flatnonzero(weights.real > 0))
+
+
 def histogram(samples: np.ndarray) -> np.ndarray:
     """The draws and the sums of one node's samples, each by feature and bin."""
     table = _tabulated(samples["bins"], _weights(samples))
@@ -62,7 +81,7 @@ def split_of_histogram(table: np.ndarray, areas: np.ndarray | None) -> dict[str,
     Ties go to the first feature, then to the lowest bin, and only then to the lowest area.
     """
     draws, sums = table[:, :1].sum(axis=2).astype(float)
-    return _described(_cuts_of_tables([table[0] + 1j * table[1]]), draws, sums, areas)
+    return _described(_cuts_of_tables([_Table.of(table[0] + 1j * table[1])]), draws, sums, areas)
 
 
 def area_sums(samples: np.ndarray) -> np.ndarray:
@@ -89,12 +108,17 @@ def subtree_splits(nodes: Nodes, settings: ForestSettings) -> Batches:
         frontier.descend(splits)
 
 
+def joined(pieces: Sequence[np.ndarray]) -> np.ndarray:
+    """Records end to end, copied as bytes and not field by field."""
+    return np.concatenate([piece.view(np.uint8) for piece in pieces]).view(pieces[0].dtype)
+
+
 def children(
     splits: dict[str, np.ndarray], owners: np.ndarray, rows: np.ndarray, places: np.ndarray
 ) -> np.ndarray:
     """For the ``rows`` at these places: twice their node's place, plus 1 if they go right."""
-    feature, last_left = splits["feature"][owners], splits["last_left"][owners]
-    goes_right = rows["bins"][places, feature] > last_left
+    feature, last_left = splits["feature"].take(owners), splits["last_left"].take(owners)
+    goes_right = bins_at(rows.view(np.uint8).reshape(len(rows), -1), places, feature) > last_left
     by_area = np.flatnonzero(feature == AREA)
     goes_right[by_area] = rows["zip"][places[by_area]] == last_left[by_area]
     return 2 * owners + goes_right
@@ -110,7 +134,7 @@ class Frontier:
     def __init__(self, nodes: Nodes, settings: ForestSettings):
         keys = sorted(nodes, key=lambda key: len(nodes[key]))
         self.tree, self.node = np.array(keys).T
-        self._settings, self._samples = settings, np.concatenate([nodes[key] for key in keys])
+        self._settings, self._samples = settings, joined([nodes[key] for key in keys])
         self._bins, self._est = self._samples["bins"].copy(), self._samples["est"].copy()
         self._draws = self._samples["draws"].astype(np.int64)
         self._weights = _weights(self._samples)
@@ -122,10 +146,11 @@ class Frontier:
 
     def splits(self) -> dict[str, np.ndarray]:
         """Each node's split, by the rule of ``split_of_histogram``."""
-        own, est, areas = self._draws[self._order], self._est[self._order], None
+        own, est, areas = self._draws.take(self._order), self._est.take(self._order), None
         draws, sums = (np.add.reduceat(values, self._starts) for values in (own, own * est))
+        small = slice(self._tabled.start)
+        cuts = [self._sorted_cuts(own, est, draws[small], sums[small])] if small.stop else []
         draws, sums = draws.astype(float), sums.astype(float)
-        cuts = list(self._sorted_cuts(own, est, draws, sums))
         cuts += [_cuts_of_tables(self._tables)] if self._tables else []
         if self._settings.area_indicators:
             areas = _area_sums(self._owners, own, est, self._samples["zip"][self._order])
@@ -136,9 +161,10 @@ class Frontier:
     ) -> np.ndarray:
         """Go on to the wanted ``children`` that may be split. Gives each child's place, or -1."""
         child = children(splits, self._owners, self._samples, self._order)
-        means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
+        means = child_means(splits)
         sizes = np.bincount(child, minlength=len(means))
-        is_mixed = np.bincount(child, self._est[self._order] != means[child], len(means)) > 0
+        on_mean = child.compress(self._est.take(self._order) == means.take(child))
+        is_mixed = np.bincount(on_mean, minlength=len(means)) < sizes
         may_split = (splits["gain"] > 0) & (self.node < 2 ** (self._settings.max_depth - 1))
         kept = np.flatnonzero(is_mixed & may_split.repeat(2) & wanted)
         kept = kept[np.argsort(sizes[kept])]
@@ -147,10 +173,10 @@ class Frontier:
         places = np.full(len(means), -1)
         places[kept] = np.arange(len(kept))
         # Unsigned, -1 sorts last. Narrow numbers are sorted by counting.
-        owners = places.astype(np.min_scalar_type(len(kept)))[child]
+        owners = places.astype(np.min_scalar_type(len(kept))).take(child)
         staying = np.argsort(owners, stable=True)[: sizes[kept].sum()]
         self.tree, self.node = self.tree[kept // 2], 2 * self.node[kept // 2] + kept % 2
-        self._arrange(self._order[staying], sizes[kept])
+        self._arrange(self._order.take(staying), sizes[kept])
         return places
 
     def _arrange(self, order: np.ndarray, sizes: np.ndarray) -> None:
@@ -162,8 +188,8 @@ class Frontier:
     def _span(self, at: int) -> slice:
         return slice(self._starts[at], self._starts[at] + self._sizes[at])
 
-    def _table(self, rows: np.ndarray) -> np.ndarray:
-        return _tabulated(self._bins.take(rows, 0), self._weights[rows])
+    def _table(self, rows: np.ndarray) -> _Table:
+        return _Table.of(_tabulated(self._bins.take(rows, 0), self._weights.take(rows)))
 
     def _child_tables(self, child: np.ndarray, sizes: np.ndarray, needed: list[int]) -> list:
         """Only the smaller child is summed up. The other gets the rest of their parent's table."""
@@ -174,21 +200,47 @@ class Frontier:
             rows, tables[smaller ^ 1] = self._order[span].compress(child[span] == smaller), rest
             if smaller in tables:
                 tables[smaller] = self._table(rows)
-                rest -= tables[smaller]
+                np.subtract(rest.weights, tables[smaller].weights, out=rest.weights)
             else:
-                _tabulated(self._bins.take(rows, 0), -self._weights[rows], rest)
+                _tabulated(self._bins.take(rows, 0), -self._weights[rows], rest.weights)
         return [tables[one] for one in needed]
 
-    def _sorted_cuts(self, own, est, draws, sums) -> Iterator[_Cuts]:
+    def _sorted_cuts(self, own, est, draws, sums) -> _Cuts:
+        """The nodes without a table. Only the cuts that lead by a rough score get an exact one.
+
+        Targets count from their node's ``base``, so that one short number holds draws and sum.
+        """
+        owners, (base, rest) = self._owners[: self._span(len(draws) - 1).stop], divmod(sums, draws)
+        own, est = own[: len(owners)], est[: len(owners)]
+        packed = own * (est - base.take(owners)) << _DRAW_BITS | own
+        leaders = zip(*self._leaders(packed, draws, rest), strict=True)
+        lane, below, above, running = map(np.concatenate, leaders)
+
+        node, left = lane // _FEATURES, running & (1 << _DRAW_BITS) - 1
+        left_sum = ((running >> _DRAW_BITS) + left * base.take(node)).astype(float)
+        totals = (values.astype(float).take(node) for values in (draws, sums))
+        scores, best = _scores(left, left_sum, *totals), np.zeros(len(draws))
+        np.maximum.at(best, node, scores)
+        tied, first = np.flatnonzero(scores == best.take(node)), np.full(len(draws), 2**62)
+        np.minimum.at(first, node.take(tied), lane.take(tied) << 32 | tied)
+        at = first & 2**32 - 1
+        bins = (values.take(at).astype(np.int64) for values in (below, above))
+        return _Cuts(lane[at] % _FEATURES, *bins, best, left[at].astype(float), left_sum[at])
+
+    def _leaders(self, packed, draws, rest) -> Iterator[tuple[np.ndarray, ...]]:
         """Nodes of like size are made equally long by repeating their last sample undrawn."""
-        sizes = self._sizes[: self._tabled.start]
-        portions = np.cumsum(sizes) // _SAMPLES_IN_CACHE + np.frexp(sizes - 1)[1]
+        sizes, starts = self._sizes[: len(draws)], self._starts[: len(draws)]
+        is_wide = np.add.reduceat(np.abs(packed), starts, dtype=float) >= 2**31
+        portions = np.cumsum(sizes) // _SAMPLES_IN_LANES + np.frexp(sizes - 1)[1]
         edges = [*np.flatnonzero(np.diff(portions, prepend=-1)), len(sizes)]
         for some in (slice(*ends) for ends in pairwise(edges)):
-            slots, last = np.arange(sizes[some.stop - 1]), sizes[some, None] - 1
-            at = self._starts[some, None] + np.minimum(slots, last)
-            bins, drawn = self._bins.take(self._order[at], 0), own[at] * (slots <= last)
-            yield _cuts_of_samples(bins, drawn, est[at], draws[some], sums[some])
+            slots, last = np.arange(sizes[some.stop - 1])[:, None], sizes[some] - 1
+            at = starts[some] + np.minimum(slots, last)
+            kind = np.int64 if is_wide[some].any() else np.int32
+            weights = (packed.take(at) * (slots <= last)).astype(kind)
+            bins = self._bins.take(self._order.take(at), 0)
+            lane, *cuts = _leading_cuts(bins, weights, draws[some], rest[some])
+            yield lane + some.start * _FEATURES, *cuts
 
 
 def _described(
@@ -217,16 +269,12 @@ def _described(
 
 def _scores(side: np.ndarray, side_sums: np.ndarray, draws: np.ndarray, sums: np.ndarray):
     """The gain of setting one side of a node apart, times the node's draws."""
-    excess = side_sums * draws
-    excess -= side * sums
-    return _scores_of_excess(side, excess, draws)
-
-
-def _scores_of_excess(side: np.ndarray, excess: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """``excess`` is how far a side's sum lies above its share of the node's, times the draws."""
-    scores, pairs = np.square(excess), draws - side
+    scores, pairs = side_sums * draws, side * sums
+    scores -= pairs
+    scores *= scores
+    np.subtract(draws, side, out=pairs)
     pairs *= side
-    scores /= np.maximum(pairs, 1, out=pairs)
+    scores /= np.maximum(pairs, np.ones(pairs.shape[-1], pairs.dtype), out=pairs)
     return scores
 
 
@@ -265,40 +313,62 @@ def _tabulated(bins: np.ndarray, weights: np.ndarray, table: np.ndarray | None =
     return table
 
 
-def _cuts_of_tables(tables: Sequence[np.ndarray]) -> _Cuts:
+def _cuts_of_tables(tables: Sequence[_Table]) -> _Cuts:
     """An empty bin scores like the occupied one before it, and so is never the first best."""
     cuts = []
-    for table in tables:
-        running = table.cumsum(axis=1)
-        left, total = running.real.copy(), running[0, -1]
+    for weights, cells in tables:
+        running, restarts = weights.take(cells), cells.searchsorted(_FIRST_CELLS[1:])
+        total = running[: restarts[0]].sum()
+        running[restarts] -= total
+        left = running.cumsum(out=running).real.copy()
         scores = _scores(left, running.imag, total.real, total.imag)
-        at = feature, _ = divmod(scores.argmax(), BINS)
-        above = left[feature].searchsorted(left[at], "right")
-        cuts.append((*at, above, scores[at], left[at], running[at].imag))
+        feature, below = divmod(cells[at := scores.argmax()], BINS)
+        above = weights[feature].real.cumsum().searchsorted(left[at], "right")
+        cuts.append((feature, below, above, scores[at], left[at], running[at].imag))
     return _Cuts(*map(np.array, zip(*cuts, strict=True)))
 
 
-def _cuts_of_samples(bins, own, est, draws, sums) -> _Cuts:
-    """From each sample's bins, ``own`` draws and target, in arrays with a row per node."""
-    count, width = own.shape
-    cells = np.ascontiguousarray((bins + _FIRST_CELLS).transpose(0, 2, 1), np.uint32)
-    cells <<= 16
-    cells |= np.arange(own.size, dtype=np.uint32).reshape(count, 1, width)
-    (cells.reshape(count, -1) if width < _SHORT_ROW else cells).sort()
-
-    weights = own * (1 + 1j * (est * draws[:, None] - sums[:, None]))
-    running = weights.take(cells & 0xFFFF, mode="clip")
-    if width < _SHORT_ROW:
-        for before, slot in pairwise(running.reshape(-1, width).T):
-            slot += before
-    else:
-        running.cumsum(axis=2, out=running)
-    running, cells = running.reshape(count, -1), cells.ravel() >> 16
-    scores = _scores_of_excess(running.real, running.imag, draws[:, None])
-    scores.ravel()[:-1] *= cells[:-1] != cells[1:]
-
-    at = scores.argmax(axis=1) + np.arange(0, scores.size, scores.shape[1])
-    feature, below = np.divmod(cells[at].astype(np.int64), BINS)
-    above = cells.take(at + 1, mode="clip") % BINS
-    left_sum = (own * est).sum(axis=1, where=bins[np.arange(count), :, feature] <= below[:, None])
-    return _Cuts(feature, below, above, scores.take(at), running.take(at).real, left_sum)
+def _leading_cuts(bins, weights, draws, sums) -> tuple[np.ndarray, ...]:
+    """The cuts that may be their node's best: the lane, both bins, and the weights to the left.
+
+    Arrays have a row per sample, and a *lane* per node and feature, so that every step runs over
+    long rows. Each node gets at least one cut, and those of a lane come in order.
+    """
+    width, count = weights.shape
+    keys = bins.reshape(width, -1).astype(np.uint16)
+    keys <<= 8
+    keys |= np.arange(width, dtype=np.uint16)[:, None]
+    _sort_lanes(keys)
+    places = keys & 0xFF
+    places += np.arange(0, weights.size, width, dtype=np.uint16).repeat(_FEATURES)
+    running = weights.T.take(places, mode="wrap")
+    _accumulate_lanes(running)
+    keys >>= 8
+
+    left = (running & (1 << _DRAW_BITS) - 1).astype(np.float32)
+    totals = (values.astype(np.float32).repeat(_FEATURES) for values in (draws, sums))
+    scores = _scores(left, (running >> _DRAW_BITS).astype(np.float32), *totals)
+    scores[:-1] *= (keys[:-1] != keys[1:]).view(np.uint8)
+
+    best = scores.max(axis=0).reshape(count, -1).max(axis=1)
+    leads = scores > (best * _NEARLY).repeat(_FEATURES)
+    leads[-1, ::_FEATURES] = best == 0
+    at, lanes = np.flatnonzero(leads), count * _FEATURES
+    return at % lanes, keys.take(at), keys.take(at + lanes, mode="clip"), running.take(at)
+
+
+def _sort_lanes(keys: np.ndarray) -> None:
+    if len(keys) >= _FEW_VALUES:
+        return keys.sort(axis=0)
+    for turn in range(len(keys)):
+        low, high = keys[turn % 2 : -1 : 2], keys[turn % 2 + 1 :: 2]
+        low[:], high[:] = np.minimum(low, high), np.maximum(low, high)
+
+
+def _accumulate_lanes(values: np.ndarray) -> None:
+    """Running sums within groups of rows, then across them. ``cumsum`` goes value by value."""
+    size = math.isqrt(len(values)) + 1
+    for row in range(1, size):
+        values[row::size] += values[row - 1 : -1 : size]
+    for row in range(size, len(values), size):
+        values[row : row + size] += values[row - 1]

@@ -70,6 +70,13 @@ def bootstrap(seeds: np.ndarray, tree: int) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, ((state ^ state >> 32) >> 11) / 2**53)
 
 
+def bins_at(bins: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """``bins[rows, features]``, several times faster, for a matrix in one piece of memory."""
+    cells = rows * bins.shape[1]
+    cells += features
+    return bins.take(cells)
+
+
 def by_tree(splits: pa.Table) -> dict[int, Tree]:
     """The trees of a table of splits that is sorted by tree and node."""
     columns = {name: splits[name].to_numpy() for name in splits.column_names}
@@ -80,6 +87,11 @@ def by_tree(splits: pa.Table) -> dict[int, Tree]:
     }
 
 
+def child_means(splits: Tree) -> np.ndarray:
+    """The left and the right mean of each split in turn."""
+    return np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()
+
+
 def walk(
     tree: Tree | None, nodes: np.ndarray, bins: np.ndarray, zips: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
