@@ -96,19 +96,25 @@ def walk(
     tree: Tree | None, nodes: np.ndarray, bins: np.ndarray, zips: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Move the rows' ``nodes`` down. Each step gives the rows that moved, by which splits, how."""
-    rows, current = np.arange(len(nodes)), nodes
-    while tree:
-        at = np.searchsorted(tree["node"], current)
-        is_split = tree["node"].take(at, mode="clip") == current
-        if not is_split.any():
-            return
-        rows, at = rows[is_split], at[is_split]
-        feature, last_left = tree["feature"][at], tree["last_left"][at]
-        goes_right = bins[rows, feature] > last_left
+    if not tree:
+        return
+    following = _splits_of(tree, (2 * tree["node"][:, None] + (0, 1)).ravel())
+    rows, at, bins = np.arange(len(nodes)), _splits_of(tree, nodes), np.ascontiguousarray(bins)
+    while len(moving := np.flatnonzero(at >= 0)):
+        rows, at = rows.take(moving), at.take(moving)
+        feature, last_left = tree["feature"].take(at), tree["last_left"].take(at)
+        goes_right = bins_at(bins, rows, feature) > last_left
         by_area = np.flatnonzero(feature == AREA)
         goes_right[by_area] = zips[rows[by_area]] == last_left[by_area]
-        nodes[rows] = current = 2 * tree["node"][at] + goes_right
+        nodes[rows] = 2 * tree["node"].take(at) + goes_right
         yield rows, at, goes_right
+        at = following.take(2 * at + goes_right)
+
+
+def _splits_of(tree: Tree, nodes: np.ndarray) -> np.ndarray:
+    """The place of each node among the tree's splits, or -1 for a leaf."""
+    at = np.searchsorted(tree["node"], nodes)
+    return np.where(tree["node"].take(at, mode="clip") == nodes, at, -1)
 
 
 def deal(
@@ -149,9 +155,12 @@ def mean_votes(
     votes = np.zeros((len(trees), len(depths), len(bins)))
     for tree, own in zip(trees.values(), votes, strict=True):
         steps = islice(walk(tree, np.ones(len(bins), np.int64), bins, zips), depths[-1])
+        means, so_far, done = child_means(tree), np.zeros(len(bins)), 0
         for depth, (rows, at, goes_right) in enumerate(steps, start=1):
-            means = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
-            own[np.searchsorted(depths, depth) :, rows] = means
+            so_far[rows] = means.take(2 * at + goes_right)
+            if depth == depths[done]:
+                own[done], done = so_far, done + 1
+        own[done:] = so_far
     if seeds is not None:
         drawn = np.array([bootstrap(seeds, number) > 0 for number in trees])
         votes = np.ma.array(votes, mask=drawn[:, None].repeat(len(depths), axis=1))

@@ -18,8 +18,17 @@ from areacast.columns import PREDICTORS
 from areacast.models import levels
 from areacast.models.binning import bin_matrix
 from areacast.models.branches import PACKED_SPLIT
-from areacast.models.splits import Frontier, Nodes, children
-from areacast.models.trees import SAMPLE, ForestSettings, Tree, bootstrap, by_tree, deal, walk
+from areacast.models.splits import Frontier, Nodes, children, joined
+from areacast.models.trees import (
+    SAMPLE,
+    ForestSettings,
+    Tree,
+    bootstrap,
+    by_tree,
+    child_means,
+    deal,
+    walk,
+)
 from areacast.operators.summaries import Batches
 
 PARCEL_SCHEMA = "tree bigint, node bigint, scored binary, votes array<double>"
@@ -106,7 +115,7 @@ def _ballots(follow: Callable, kind: np.dtype, depths: Sequence[int], batches: B
     held = []
     for nodes, arrived in _portions(kind, batches):
         keys, pieces, votes = zip(*arrived, strict=True)
-        rows, sizes = np.concatenate(pieces), list(map(len, pieces))
+        rows, sizes = joined(pieces), list(map(len, pieces))
         votes = np.repeat(np.transpose(votes), sizes, axis=1)
         if nodes:
             follow(nodes, keys, sizes, rows, dict(zip(depths, votes, strict=True)))
@@ -115,10 +124,10 @@ def _ballots(follow: Callable, kind: np.dtype, depths: Sequence[int], batches: B
         cast["tree"] = np.repeat([tree for tree, _ in keys], sizes)
         held.append(cast.compress(~np.isnan(votes[0])))
         if sum(map(len, held)) >= HELD_ROWS:
-            yield _by_block(np.concatenate(held))
+            yield _by_block(joined(held))
             held = []
     if any(map(len, held)):
-        yield _by_block(np.concatenate(held))
+        yield _by_block(joined(held))
 
 
 def _crown_votes(tree: Tree | None, node: int, depths: Sequence[int]) -> list[float]:
@@ -180,11 +189,15 @@ def _follow_splits(nodes, keys, sizes, rows, votes) -> None:
         order, own = np.argsort(nodes[key]["node"]), rows[first:end]
         tree = {name: nodes[key][name][order] for name in PACKED_SPLIT.names}
         steps = walk(tree, np.full(len(own), key[1]), own["bins"], own["zip"])
-        for level, (moved, at, goes_right) in enumerate(steps, start=key[1].bit_length()):
-            means = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
-            for depth in votes:
-                if level <= depth:
-                    votes[depth][first + moved] = means
+        means, so_far, top = child_means(tree), np.empty(len(own)), key[1].bit_length()
+        unreached = []
+        for level, (moved, at, goes_right) in enumerate(steps, start=top):
+            so_far[moved] = means.take(2 * at + goes_right)
+            if level in votes:
+                votes[level][first:end] = so_far
+            unreached = [depth for depth in votes if depth > level]
+        for depth in unreached:
+            votes[depth][first:end] = so_far
 
 
 def _by_block(cast: np.ndarray) -> pa.RecordBatch:

@@ -44,3 +44,13 @@ def test_few_cuts_of_a_small_node_need_an_exact_score(monkeypatch):
     monkeypatch.setattr(splits, "_scores", counted)
     splits.Frontier({(0, 1): random_samples(200, 2_000)}, ForestSettings()).splits()
     assert 0 < sum(exact) < len(PREDICTORS)
+
+
+def test_a_walk_searches_the_tree_twice_at_any_depth(monkeypatch):
+    samples, search, searches = random_samples(300, 2_000), np.searchsorted, []
+    tree, votes = trees.by_tree(grown(samples))[0], np.zeros(300)
+    monkeypatch.setattr(np, "searchsorted", lambda *given: searches.append(1) or search(*given))
+    steps = trees.walk(tree, np.ones(300, int), samples["bins"], samples["zip"])
+    for rows, at, goes_right in steps:
+        votes[rows] = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
+    assert votes.tolist() == samples["est"].tolist() and len(searches) == 2
