@@ -195,6 +195,8 @@ def blocks(batches: Batches) -> Batches:
 def _by_node(nodes: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
     """The wanted rows of each node, in their own order."""
     rows = np.flatnonzero(wanted)
+    if len(rows) and nodes.max() == 1:
+        return [rows]
     rows = rows[np.argsort(nodes[rows], kind="stable")]
     return np.split(rows, np.flatnonzero(np.diff(nodes[rows], prepend=0)))[1:]
 

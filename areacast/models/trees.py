@@ -51,7 +51,7 @@ class ForestSettings:
     trees: int = 50
     max_depth: int = 10
     seed: int = 42
-    gathered_draws: int = 16_384
+    gathered_draws: int = 65_536
     area_indicators: bool = False
 
     def __post_init__(self):
@@ -63,11 +63,24 @@ def bootstrap(seeds: np.ndarray, tree: int) -> np.ndarray:
     """Poisson draws from the XXH64 of the tree's number, so that a retry draws alike."""
     p1, p2, p3, p4, p5 = _PRIMES
     mixed = np.array([tree], np.uint64) * p2
-    state = (seeds.view(np.uint64) + (p5 + 8)) ^ ((mixed << 31 | mixed >> 33) * p1)
-    state = (state << 27 | state >> 37) * p1 + p4
-    state = (state ^ state >> 33) * p2
-    state = (state ^ state >> 29) * p3
-    return np.searchsorted(_POISSON_CDF, ((state ^ state >> 32) >> 11) / 2**53)
+    state = seeds.view(np.uint64) + (p5 + 8)
+    state ^= (mixed << 31 | mixed >> 33) * p1
+    high = state >> 37
+    state <<= 27
+    state |= high
+    state *= p1
+    state += p4
+    for shift, prime in (33, p2), (29, p3):
+        state ^= np.right_shift(state, shift, out=high)
+        state *= prime
+    state ^= np.right_shift(state, 32, out=high)
+    state >>= 11
+    draws = np.zeros(len(seeds), np.uint8)
+    for chance in _POISSON_CDF:
+        if not (more := state > int(chance * 2**53)).any():
+            break
+        draws += more.view(np.uint8)
+    return draws
 
 
 def bins_at(bins: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:

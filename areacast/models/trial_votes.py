@@ -167,16 +167,19 @@ def _grow_along(settings, nodes, keys, sizes, rows, votes) -> None:
     frontier = Frontier(nodes, settings)
     places = {key: at for at, key in enumerate(zip(frontier.tree, frontier.node, strict=True))}
     moving, owners = np.arange(len(rows)), np.repeat([places.get(key, -1) for key in keys], sizes)
+    limits, latest = [1 << depth for depth in votes], np.full((len(votes) + 1) * len(rows), np.nan)
     while frontier:
         moving, owners, splits = moving[owners >= 0], owners[owners >= 0], frontier.splits()
         child = children(splits, owners, rows, moving)
-        means = np.column_stack([splits["left_mean"], splits["right_mean"]]).ravel()[child]
-        for depth, own in votes.items():
-            if (within := frontier.node < 1 << depth).any():
-                counted = slice(None) if within.all() else within[owners]
-                own[moving[counted]] = means[counted]
+        means = child_means(splits).take(child)
+        first_depths = np.searchsorted(limits, frontier.node, "right")
+        latest[first_depths.take(owners) * len(rows) + moving] = means
         reached = np.bincount(child, minlength=2 * len(frontier)) > 0
-        owners = frontier.descend(splits, reached)[child]
+        owners = frontier.descend(splits, reached).take(child)
+    so_far = np.nan
+    for own, means in zip(votes.values(), latest.reshape(-1, len(rows))[:-1], strict=True):
+        so_far = np.where(np.isnan(means), so_far, means)
+        np.copyto(own, so_far, where=~np.isnan(so_far))
 
 
 def _follow_splits(nodes, keys, sizes, rows, votes) -> None:

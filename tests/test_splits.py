@@ -54,3 +54,10 @@ def test_a_walk_searches_the_tree_twice_at_any_depth(monkeypatch):
     for rows, at, goes_right in steps:
         votes[rows] = np.where(goes_right, tree["right_mean"][at], tree["left_mean"][at])
     assert votes.tolist() == samples["est"].tolist() and len(searches) == 2
+
+
+def test_draws_take_a_byte_each_and_follow_poissons_law():
+    draws = trees.bootstrap(np.arange(-100_000, 100_000), 3)
+    assert draws.itemsize == 1
+    shares = np.bincount(draws)[:5] / len(draws)
+    assert shares == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6, 24]), abs=0.003)
