@@ -141,6 +141,8 @@ class Recurrent(Network):
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
+        if not self._layers(weights)[1][0].any():
+            return self._first_gradient(weights, inputs, labels)
         outputs, by_year, terms = self._backward(weights, inputs, labels)
         joined, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
         to_gates = by_year.reshape(len(joined), -1)
@@ -154,6 +156,23 @@ class Recurrent(Network):
         outputs, by_year, _ = self._backward(weights, inputs, labels)
         return outputs, by_year.sum(axis=0)
 
+    def _first_gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Training starts with an output matrix of zeros, through which no error reaches a gate."""
+        steps, gradient = list(self._steps(weights, inputs)), np.zeros_like(weights)
+        outputs = np.stack([step.answer for step in steps[-labels.shape[1] :]], axis=1)
+        errors = list((2 * (outputs - labels) / np.square(np.float32(self.strides))).swapaxes(0, 1))
+        to_answer, terms, (_, slopes) = 0.0, [], self._unit_terms
+        for at, step in reversed(list(enumerate(steps))):
+            to_answer = to_answer + errors.pop() if errors else to_answer
+            terms.append((step.hidden, to_answer * step.output_unit))
+            to_answer = to_answer * (1 + step.output * slopes) if at >= inputs.shape[1] else 0.0
+        hidden, to_output = map(np.vstack, zip(*terms, strict=True))
+        matrix, bias = self._layers(gradient)[1]
+        matrix[:], bias[:] = hidden.T @ to_output, to_output.sum(0)
+        return outputs, gradient
+
     def _backward(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:

@@ -170,16 +170,18 @@ def _one_pass(
     shared = blocks.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def describe(batches: Batches) -> Iterator[tuple[str, np.ndarray | float]]:
+        total = np.zeros(len(shared.value))
         for batch in batches:
             for offsets, owners, inputs, labels in _blocks_of(batch, network):
                 own = network if offsets is None else replace(network, offsets=offsets[owners])
                 outputs, gradient = own.gradient(shared.value, inputs, labels)
                 found, truth = to_establishments(np.array([outputs[..., 0], labels[..., 0]], float))
-                yield "gradient", gradient.astype(float)
+                total += gradient
                 yield "error", network.squared_error(outputs, labels)
                 yield "labels", labels.size
                 yield "target_error", np.square(found - truth).sum()
                 yield "targets", truth.size
+        yield "gradient", total
 
     try:
         sums = summarize(blocks, describe, np.add)

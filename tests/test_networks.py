@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from areacast.columns import PANEL_NUMBERS
 from areacast.forecasts import outlook
-from areacast.models import neural, training
+from areacast.models import networks, neural, training
 from areacast.models.networks import FeedForward, Recurrent
 from areacast.models.neural import NetworkModel
 from areacast.preparation.scenarios import LONG, Scenario
@@ -228,3 +228,13 @@ def test_the_first_year_takes_no_product_with_the_recurrent_weights():
     expected = network.predict(weights, inputs)
     weights[3 * 16 : 7 * 16] = np.nan
     assert_array_equal(network.predict(weights, inputs), expected)
+
+
+@pytest.mark.parametrize("ahead", [0, 3])
+def test_an_untrained_lstm_gets_its_gradient_without_going_back_through_gates(monkeypatch, ahead):
+    rng, network = np.random.default_rng(3), Recurrent(3, 4, ahead)
+    weights, inputs = network.initial_weights(rng).astype(float), rng.normal(size=(6, 3, 3))
+    labels = rng.normal(size=network.predict(weights, inputs).shape)
+    expected = network.gradient(weights + 1e-12, inputs, labels)[1]
+    monkeypatch.delattr(networks, "_product")
+    assert_allclose(network.gradient(weights, inputs, labels)[1], expected, atol=1e-9)
