@@ -77,13 +77,16 @@ class Layout:
 
     def due_for_rewrite(self) -> tuple["Layout", "Layout"]:
         """The layers to be merged now, which may be none, and the layout to add the result to."""
-        total = sum(size for layers in self.layers.values() for _, size in layers)
-        if total > self.partitions * PARTITION_BYTES:
+        if (total := self.size) > self.partitions * PARTITION_BYTES:
             return self, Layout(self.key, self.spread_by, math.ceil(4 * total / PARTITION_BYTES))
         cuts = [(name, layers, _layers_to_keep(layers)) for name, layers in self.layers.items()]
         merged = self._with((name, layers[kept:]) for name, layers, kept in cuts)
         return merged, self._with((name, layers[:kept]) for name, layers, kept in cuts)
 
+    @property
+    def size(self) -> int:
+        return sum(size for layers in self.layers.values() for _, size in layers)
+
     @property
     def versions(self) -> set[int]:
         return {version for layers in self.layers.values() for version, _ in layers}

@@ -102,6 +102,10 @@ class Workspace:
         paired = rows.join(earlier, layout.key, "left").select(*schema.names, "previous")
         return paired.where(~whole_row.eqNullSafe(F.col("previous")))
 
+    def keyed_bytes(self, name: str) -> int:
+        """The size of a keyed table's layers; 0 if there is no such table."""
+        return sum(Layout(**own.layout).size for own in self._current(name) if own.layout)
+
     def attributes(self, name: str) -> dict:
         """The small values, such as a model's coefficients, that were written with a table."""
         return self._require(name)[0].attributes

@@ -10,7 +10,12 @@ from areacast.operators.rows import union_all
 from areacast.runtime import checkpoint
 from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
-from areacast.streaming.sinks import each_numeric_row_once, for_each_batch, look_up
+from areacast.streaming.sinks import (
+    each_numeric_row_once,
+    for_each_batch,
+    in_bounded_tasks,
+    look_up,
+)
 
 # Per area-year its ``sums`` by sector, and the last ``batch`` that they include.
 SECTOR_SUMS = "live/sums_by_sector"
@@ -30,12 +35,15 @@ def keep_sectors_current(
     unseen = each_numeric_row_once(parse_sector_rows(raw_detail).selectExpr(*columns))
 
     def store(rows: DataFrame, batch: int) -> None:
-        sums = checkpoint(_by_sector(rows.withColumn("row_count", F.lit(1))))
-        if workspace.has(SECTOR_SUMS):
-            stored = look_up(workspace, SECTOR_SUMS, sums.select(AREA_YEAR))
-            sums = checkpoint(_added_once(sums, stored, batch))
-        workspace.upsert(SECTOR_SUMS, sums.selectExpr("*", f"{batch}L AS batch"), AREA_YEAR)
-        workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(sums)), AREA_YEAR)
+        with in_bounded_tasks(rows, workspace, SECTOR_SUMS) as new:
+            sums = checkpoint(_by_sector(new.withColumn("row_count", F.lit(1))))
+            if workspace.has(SECTOR_SUMS):
+                # A scan is split by the settings of the session that opens the table.
+                in_session = Workspace(new.sparkSession, workspace.root)
+                stored = look_up(in_session, SECTOR_SUMS, sums.select(AREA_YEAR))
+                sums = checkpoint(_added_once(sums, stored, batch))
+            workspace.upsert(SECTOR_SUMS, sums.selectExpr("*", f"{batch}L AS batch"), AREA_YEAR)
+            workspace.upsert(SECTOR_TOTALS, regions.keep(_rolled_up(sums)), AREA_YEAR)
 
     return for_each_batch(unseen, store, workspace, SECTOR_TOTALS, every)
 

@@ -1,6 +1,8 @@
 """Starting a stream that writes into a workspace."""
 
+import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -11,12 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from areacast.operators.summaries import Batches
+from areacast.operators.working_tables import working_tables
 from areacast.runtime import unless_set
 from areacast.sources.workspace import Workspace
 
 # Up to this many keys of a batch become a filter in the scan of a stored table.
 PUSHED_KEYS = 1_000
 
+# A task gets about this many rows of a batch, or this much Parquet of the table that they change.
+ROWS_PER_TASK = 500_000
+STORED_BYTES_PER_TASK = 2 << 20
+
 _BLOCK_BITS = 14
 
 # State grows with every row ever seen, so it lives in RocksDB instead of on the executors' heap.
@@ -54,6 +61,33 @@ def for_each_batch(
         return updates.foreachBatch(apply).start()
 
 
+@contextmanager
+def in_bounded_tasks(rows: DataFrame, workspace: Workspace, table: str) -> Iterator[DataFrame]:
+    """A batch's rows, whose work within the block gets as many tasks as they and ``table`` need.
+
+    A stream with state keeps its first number of partitions for good and has no adaptive execution.
+    Once the rows have passed the state, its own session may be set otherwise until the next batch.
+    """
+    conf, partitions = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    with working_tables(rows.sparkSession) as store:
+        count = (rows := store(rows)).count()
+        by_size = count / ROWS_PER_TASK + workspace.keyed_bytes(table) / STORED_BYTES_PER_TASK
+        tasks = math.ceil(min(by_size, count / PUSHED_KEYS))
+        settings = {
+            partitions: max(tasks, int(conf.get(partitions))),
+            "spark.sql.files.maxPartitionBytes": STORED_BYTES_PER_TASK // 2,
+            "spark.sql.files.openCostInBytes": STORED_BYTES_PER_TASK // 128,
+        }
+        before = {key: conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                conf.set(key, value)
+            yield rows
+        finally:
+            for key, value in before.items():
+                conf.set(key, value)
+
+
 def look_up(workspace: Workspace, table: str, keys: DataFrame) -> DataFrame:
     """The rows of a keyed table that have one of the values by which it is spread.
 

@@ -9,7 +9,7 @@ from areacast.operators.rows import small_table
 from areacast.sources.regions import Regions
 from areacast.sources.tables import read_table, stream_table
 from areacast.sources.totals_files import bad_lines
-from areacast.streaming import deliveries, scores, sectors
+from areacast.streaming import deliveries, scores, sectors, sinks
 from areacast.streaming import totals as live_totals
 from areacast.streaming.sinks import look_up
 from tests import brute_force, made_up
@@ -165,6 +165,28 @@ def test_the_sectors_state_has_an_entry_per_block_of_ids_and_not_per_row(spark,
     assert [state.numRowsUpdated for state in started[-1].lastProgress.stateOperators] == [4]
 
 
+def test_a_large_batch_gets_more_tasks_than_the_state_has_partitions(spark, workspace, monkeypatch):
+    def upsert(name, rows, key):
+        tasks.append(rows.rdd.getNumPartitions())
+        store(name, rows, key)
+
+    store, tasks, inbox = workspace.upsert, [], f"{workspace.root}-inbox"
+    monkeypatch.setattr(workspace, "upsert", upsert)
+    for limit in ("ROWS_PER_TASK", "PUSHED_KEYS"):
+        monkeypatch.setattr(sinks, limit, 2, raising=False)
+    for ids in (range(24), range(20, 28)):
+        rows = [detail(row_id, str(row_id % 4), 2016, "44----", 2) for row_id in ids]
+        made_up.raw_table(spark, "industry_detail", rows).coalesce(1).write.parquet(inbox, "append")
+    lines = stream_table(spark, inbox, "industry_detail", maxFilesPerTrigger="1")
+    regions = made_up.regions(spark, ([0, 1, 2, 3], [2016]))
+    (stream := sectors.keep_sectors_current(lines, regions, workspace)).awaitTermination()
+
+    assert tasks == [12, 12, 8, 8]
+    assert [state.numShufflePartitions for state in stream.lastProgress.stateOperators] == [8]
+    expected = [(area, 2016, 7, 1, 14, "44", 1.0) for area in range(4)]
+    assert_same_rows(workspace.read(sectors.SECTOR_TOTALS), expected)
+
+
 def test_corrections_replace_and_withdraw_truths(spark, workspace):
     doubling = [(1, 2017, 1), (1, 2018, 2), (2, 2017, 2), (2, 2018, 4)]
     series = small_table(spark, doubling, "zip bigint, year int, est bigint")
