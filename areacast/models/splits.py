@@ -6,6 +6,7 @@ they were summed.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,12 +35,15 @@ Nodes = dict[tuple[int, int], np.ndarray]
 _SAMPLES_IN_CACHE = 768
 _SAMPLES_IN_LANES = 3_072
 
-# Numpy takes longer to start sorting fewer values than to swap neighbours until they are in order.
+# Numpy takes longer to start sorting fewer values than to swap pairs until they are in order.
 _FEW_VALUES = 17
 
 # The draws of a node with fewer samples than bins fit so many bits.
 _DRAW_BITS = 12
 
+# A sort key is a bin and a load of so many bits. Common CPUs sort 32 bits by vectors, but not 16.
+_LOAD_BITS = 24
+
 # In single precision, a cut that scores this near the best may really be the best.
 _NEARLY = np.float32(1 - 1e-5)
 
@@ -334,16 +338,8 @@ def _leading_cuts(bins, weights, draws, sums) -> tuple[np.ndarray, ...]:
     Arrays have a row per sample, and a *lane* per node and feature, so that every step runs over
     long rows. Each node gets at least one cut, and those of a lane come in order.
     """
-    width, count = weights.shape
-    keys = bins.reshape(width, -1).astype(np.uint16)
-    keys <<= 8
-    keys |= np.arange(width, dtype=np.uint16)[:, None]
-    _sort_lanes(keys)
-    places = keys & 0xFF
-    places += np.arange(0, weights.size, width, dtype=np.uint16).repeat(_FEATURES)
-    running = weights.T.take(places, mode="wrap")
+    (keys, running), count = _in_bin_order(bins, weights), len(draws)
     _accumulate_lanes(running)
-    keys >>= 8
 
     left = (running & (1 << _DRAW_BITS) - 1).astype(np.float32)
     totals = (values.astype(np.float32).repeat(_FEATURES) for values in (draws, sums))
@@ -357,12 +353,44 @@ def _leading_cuts(bins, weights, draws, sums) -> tuple[np.ndarray, ...]:
     return at % lanes, keys.take(at), keys.take(at + lanes, mode="clip"), running.take(at)
 
 
-def _sort_lanes(keys: np.ndarray) -> None:
+def _in_bin_order(bins: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each lane's bins and weights. Short weights ride in the sort key; others are looked up."""
+    are_short = weights.itemsize == 4 and np.abs(weights).max() < 1 << _LOAD_BITS - 1
+    loads = weights if are_short else np.arange(weights.size, dtype=np.int32)
+    keys = bins.reshape(len(weights), -1).astype(np.uint32)
+    keys <<= _LOAD_BITS
+    keys |= (loads.view(np.uint32) & (1 << _LOAD_BITS) - 1).repeat(_FEATURES).reshape(keys.shape)
+    keys = _sorted_lanes(keys)
+    ordered_bins, loads = (keys >> _LOAD_BITS).astype(np.uint8), keys.view(np.int32)
+    loads <<= 32 - _LOAD_BITS
+    loads >>= 32 - _LOAD_BITS
+    return ordered_bins, loads if are_short else weights.take(loads)
+
+
+def _sorted_lanes(keys: np.ndarray) -> np.ndarray:
     if len(keys) >= _FEW_VALUES:
-        return keys.sort(axis=0)
-    for turn in range(len(keys)):
-        low, high = keys[turn % 2 : -1 : 2], keys[turn % 2 + 1 :: 2]
-        low[:], high[:] = np.minimum(low, high), np.maximum(low, high)
+        keys.sort(axis=0)
+        return keys
+    rows, spare = list(keys), np.empty_like(keys[0])
+    for low, high in _swaps(len(rows)):
+        np.minimum(rows[low], rows[high], out=spare)
+        np.maximum(rows[low], rows[high], out=rows[high])
+        rows[low], spare = spare, rows[low]
+    return np.array(rows)
+
+
+@cache
+def _swaps(count: int) -> list[tuple[int, int]]:
+    """The pairs that Batcher's odd-even merge sort puts in order, one after the other."""
+    runs = [1 << power for power in range((count - 1).bit_length())]
+    return [
+        (low, low + gap)
+        for at, run in enumerate(runs)
+        for gap in runs[at::-1]
+        for first in range(gap % run, count - gap, 2 * gap)
+        for low in range(first, min(first + gap, count - gap))
+        if low // (2 * run) == (low + gap) // (2 * run)
+    ]
 
 
 def _accumulate_lanes(values: np.ndarray) -> None:

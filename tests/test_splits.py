@@ -61,3 +61,15 @@ def test_draws_take_a_byte_each_and_follow_poissons_law():
     assert draws.itemsize == 1
     shares = np.bincount(draws)[:5] / len(draws)
     assert shares == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6, 24]), abs=0.003)
+
+
+@pytest.mark.parametrize("largest", [2**23 - 1, 2**23, 2**60])
+def test_lanes_of_any_width_are_sorted_with_their_weights(largest):
+    rng, kind = np.random.default_rng(0), np.int32 if largest < 2**31 else np.int64
+    for width in [*range(1, 20), 255]:
+        bins = rng.random((256, 5, len(PREDICTORS))).argsort(axis=0)[:width].astype(np.uint8)
+        weights = rng.integers(-largest, largest, (width, 5), kind)
+        weights[0, :2] = -largest, largest
+        lanes, loads = bins.reshape(width, -1), weights.repeat(len(PREDICTORS), axis=1)
+        expected = [np.take_along_axis(own, lanes.argsort(axis=0), 0) for own in (lanes, loads)]
+        assert np.array_equal(splits._in_bin_order(bins, weights), expected)
