@@ -77,18 +77,27 @@ def train(
     if blocks is None:
         return Trained(start, [])
 
-    def evaluate(weights: np.ndarray) -> _Point:
-        error, gradient, rmse = _one_pass(blocks, network, weights, to_establishments)
+    def evaluate(weights: np.ndarray, backward: bool = True) -> _Point:
+        error, gradient, rmse = _one_pass(blocks, network, weights, to_establishments, backward)
         moved = weights - start
         penalty = weight_decay * _dot(moved, moved)
         return _Point(weights, error + penalty, gradient + 2 * weight_decay * moved, rmse)
 
+    def end_epoch(weights: np.ndarray) -> _Point:
+        """A gradient is two thirds of a pass, and no step follows that of the last epoch."""
+        if is_finished(losses + losses[-1:]):
+            last = evaluate(weights, backward=False)
+            if is_finished([*losses, last.rmse]):
+                return last
+        return evaluate(weights)
+
     point, history, losses = evaluate(start.astype(float)), deque(maxlen=_REMEMBERED_STEPS), []
     while not is_finished(losses):
-        point = _next_point(evaluate, point, history)
-        if area_indicators and (len(losses) + 1) % EPOCHS_PER_AREA_STEP == 0:
+        steps_areas = area_indicators and (len(losses) + 1) % EPOCHS_PER_AREA_STEP == 0
+        point = _next_point(evaluate if steps_areas else end_epoch, point, history)
+        if steps_areas:
             blocks = _step_areas(blocks, network, point.weights)
-            point = evaluate(point.weights)
+            point = end_epoch(point.weights)
         losses.append(point.rmse)
     trained = Trained(point.weights.astype(np.float32), losses)
     if not area_indicators:
@@ -165,8 +174,9 @@ def _one_pass(
     network: Network,
     weights: np.ndarray,
     to_establishments: Callable[[np.ndarray], np.ndarray],
+    backward: bool,
 ) -> tuple[float, np.ndarray, float]:
-    """The mean squared error of all windows, its gradient, and the target's RMSE."""
+    """All windows' mean squared error, its gradient (0 unless ``backward``), the target's RMSE."""
     shared = blocks.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def describe(batches: Batches) -> Iterator[tuple[str, np.ndarray | float]]:
@@ -174,9 +184,12 @@ def _one_pass(
         for batch in batches:
             for offsets, owners, inputs, labels in _blocks_of(batch, network):
                 own = network if offsets is None else replace(network, offsets=offsets[owners])
-                outputs, gradient = own.gradient(shared.value, inputs, labels)
+                if backward:
+                    outputs, gradient = own.gradient(shared.value, inputs, labels)
+                    total += gradient
+                else:
+                    outputs = own.predict(shared.value, inputs)[:, -labels.shape[1] :]
                 found, truth = to_establishments(np.array([outputs[..., 0], labels[..., 0]], float))
-                total += gradient
                 yield "error", network.squared_error(outputs, labels)
                 yield "labels", labels.size
                 yield "target_error", np.square(found - truth).sum()
