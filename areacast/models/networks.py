@@ -101,7 +101,6 @@ class FeedForward(Network):
 class _Step(NamedTuple):
     """One year in the LSTM, with what the backward pass needs of it."""
 
-    joined: np.ndarray
     gates: np.ndarray
     cell_before: np.ndarray
     squashed_cell: np.ndarray
@@ -111,6 +110,31 @@ class _Step(NamedTuple):
     answer: np.ndarray
 
 
+class _Tape(NamedTuple):
+    """Room for some years of the LSTM, the last year first. Further years write over these.
+
+    ``joined`` holds a year's inputs, the hidden state before it, and a 1 for the bias. ``gates``
+    has a spare first slot: going back, a year's signals take the slot in front of its gates.
+    """
+
+    joined: np.ndarray
+    gates: np.ndarray
+    cells: np.ndarray
+    squashed_cells: np.ndarray
+    hidden: np.ndarray
+
+    @classmethod
+    def blank(cls, years: int, inputs: np.ndarray, units: int) -> "_Tape":
+        """One piece of memory is handed on from block to block. Many would be mapped anew."""
+        windows, _, features = inputs.shape
+        shapes = [(years, windows, features + units + 1), (years + 1, windows, 4 * units)]
+        shapes += 3 * [(years, windows, units)]
+        ends = np.prod(shapes, axis=1).cumsum()
+        tape = cls(*map(np.reshape, np.split(np.empty(ends[-1], inputs.dtype), ends[:-1]), shapes))
+        tape.joined[-1], tape.joined[:, :, -1] = 0, 1
+        return tape
+
+
 @dataclass(frozen=True)
 class Recurrent(Network):
     """An LSTM with a linear output.
@@ -135,17 +159,16 @@ class Recurrent(Network):
         return [(self.features + self.units, 4 * self.units), (self.units, outputs)]
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        answers = [step.answer for step in self._steps(weights, inputs)]
-        return np.stack(answers[-self.ahead :], axis=1)
+        steps = self._steps(weights, inputs, _Tape.blank(1, inputs, self.units))
+        return np.stack([step.answer for step in steps][-self.ahead :], axis=1)
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         if not self._layers(weights)[1][0].any():
             return self._first_gradient(weights, inputs, labels)
-        outputs, by_year, terms = self._backward(weights, inputs, labels)
-        joined, hidden, to_output = map(np.vstack, zip(*terms, strict=True))
-        to_gates = by_year.reshape(len(joined), -1)
+        outputs, *by_year = self._backward(weights, inputs, labels)
+        to_gates, joined, hidden, to_output = (term.reshape(-1, term.shape[2]) for term in by_year)
         pieces = [joined.T @ to_gates, to_gates.sum(0), hidden.T @ to_output, to_output.sum(0)]
         return outputs, np.concatenate([piece.ravel() for piece in pieces])
 
@@ -153,14 +176,14 @@ class Recurrent(Network):
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The outputs, and the gradient of each window's error by its own ``offsets``."""
-        outputs, by_year, _ = self._backward(weights, inputs, labels)
+        outputs, by_year, *_ = self._backward(weights, inputs, labels)
         return outputs, by_year.sum(axis=0)
 
     def _first_gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Training starts with an output matrix of zeros, through which no error reaches a gate."""
-        steps, gradient = list(self._steps(weights, inputs)), np.zeros_like(weights)
+        (steps, _), gradient = self._recorded(weights, inputs), np.zeros_like(weights)
         outputs = np.stack([step.answer for step in steps[-labels.shape[1] :]], axis=1)
         errors = list((2 * (outputs - labels) / np.square(np.float32(self.strides))).swapaxes(0, 1))
         to_answer, terms, (_, slopes) = 0.0, [], self._unit_terms
@@ -175,27 +198,26 @@ class Recurrent(Network):
 
     def _backward(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+    ) -> tuple[np.ndarray, ...]:
         """The outputs, and by year the gates' signals, both layers' inputs and the output's."""
         (gate_matrix, _), (output_matrix, _) = self._layers(weights)
-        steps, strides = list(self._steps(weights, inputs)), np.float32(self.strides)
+        (steps, tape), strides = self._recorded(weights, inputs), np.float32(self.strides)
         first_label, (_, slopes) = len(steps) - labels.shape[1], self._unit_terms
         to_answer, to_hidden, to_cell = np.zeros_like(steps[0].answer), 0.0, 0.0
-        by_year, terms = np.empty((len(steps), len(inputs), 4 * self.units), to_answer.dtype), []
+        by_year, to_outputs = tape.gates[:-1], []
         for to_gates, (at, step) in zip(by_year, reversed(list(enumerate(steps))), strict=True):
             if at >= first_label:
                 error = step.answer - labels[:, at - first_label]
                 to_answer = to_answer + 2 * error / np.square(strides)
             admit, keep, emit, proposal = step.gates
-            to_output = to_answer * step.output_unit
-            to_hidden = to_hidden + to_output @ output_matrix.T
-            to_cell += _product(to_hidden, emit, 1 - np.square(step.squashed_cell))
             to_admit, to_keep, to_emit, to_proposal = np.hsplit(to_gates, 4)
+            to_outputs.append(to_answer * step.output_unit)
+            to_hidden = to_outputs[-1] @ output_matrix.T + to_hidden
+            to_emit[:] = _product(to_hidden, step.hidden, 1 - emit)
+            to_cell += _product(to_hidden, emit, _tanh_slope(step.squashed_cell))
             to_admit[:] = _product(to_cell, proposal, admit, 1 - admit)
+            to_proposal[:] = _product(to_cell, admit, _tanh_slope(proposal))
             to_keep[:] = _product(to_cell, step.cell_before, keep, 1 - keep) if at else 0
-            to_emit[:] = _product(to_hidden, step.hidden, 1 - emit)
-            to_proposal[:] = _product(to_cell, admit, 1 - np.square(proposal))
-            terms.append((step.joined, step.hidden, to_output))
             to_cell *= keep
             if at >= inputs.shape[1]:
                 to_input, to_hidden = np.hsplit(to_gates @ gate_matrix.T, [self.features])
@@ -203,43 +225,74 @@ class Recurrent(Network):
             elif at > 0:
                 to_hidden = to_gates @ gate_matrix[self.features :].T
                 to_answer = np.zeros_like(to_answer)
-        return np.stack([step.answer for step in steps[first_label:]], axis=1), by_year, terms
-
-    def _steps(self, weights: np.ndarray, inputs: np.ndarray) -> Iterator[_Step]:
-        (gate_matrix, gate_bias), (output_matrix, output_bias) = self._layers(weights)
-        gate_bias, (bases, slopes) = gate_bias + self.offsets, self._unit_terms
-        hidden = cell = np.zeros((len(inputs), self.units), inputs.dtype)
-        known, answer = inputs.shape[1], None
-        for at in range(known + max(self.ahead - 1, 0)):
-            current = inputs[:, at] if at < known else answer
-            joined = np.hstack([current, hidden])
+        outputs = np.stack([step.answer for step in steps[first_label:]], axis=1)
+        return outputs, by_year, tape.joined[:, :, :-1], tape.hidden, np.stack(to_outputs)
+
+    def _recorded(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[list[_Step], _Tape]:
+        tape = _Tape.blank(self._years(inputs), inputs, self.units)
+        return list(self._steps(weights, inputs, tape)), tape
+
+    def _steps(self, weights: np.ndarray, inputs: np.ndarray, tape: _Tape) -> Iterator[_Step]:
+        _, (output_matrix, output_bias) = self._layers(weights)
+        (matrices, biases), (bases, slopes) = self._by_gate(weights), self._unit_terms
+        answer, hidden, cell = None, 0.0, 0.0
+        for at in range(self._years(inputs)):
+            slot, cell_before = -1 - at % len(tape.hidden), cell
+            current = inputs[:, at] if at < inputs.shape[1] else answer
+            joined, gates = tape.joined[slot], tape.gates[slot].reshape(4, -1, self.units)
+            joined[:, : self.features], joined[:, self.features : -1] = current, hidden
             # In the first year the hidden state is all zeros.
-            logits = joined @ gate_matrix if at else current @ gate_matrix[: self.features]
-            logits += gate_bias
-            admit, keep, emit, proposal = gates = _gates(logits)
-            cell_before, cell = cell, keep * cell + admit * proposal
-            squashed_cell = np.tanh(cell)
-            hidden = emit * squashed_cell
+            used = slice(None) if at else [*range(self.features), -1]
+            _open_gates(joined[:, used], matrices[:, used], biases, gates)
+            admit, keep, emit, proposal = gates
+            cell = np.multiply(keep, cell_before, out=tape.cells[slot])
+            cell += np.multiply(admit, proposal, out=tape.squashed_cells[slot])
+            squashed_cell = np.tanh(cell, out=tape.squashed_cells[slot])
+            hidden = np.multiply(emit, squashed_cell, out=tape.hidden[slot])
             levels = current[:, : len(output_bias)]
             output, unit = hidden @ output_matrix + output_bias, bases + slopes * levels
             answer = levels + output * unit
-            yield _Step(joined, gates, cell_before, squashed_cell, hidden, output, unit, answer)
+            yield _Step(gates, cell_before, squashed_cell, hidden, output, unit, answer)
+
+    def _by_gate(self, weights: np.ndarray) -> tuple[np.ndarray, Sequence]:
+        """Each gate's matrix. Its last row is the bias, unless every window has its own."""
+        (matrix, bias), _ = self._layers(weights)
+        matrices = _gate_by_gate(weights[: matrix.size + bias.size].reshape(-1, bias.size))
+        if np.ndim(self.offsets) == 0 and not self.offsets:
+            return matrices, 4 * [None]
+        matrices[:, -1] = 0
+        return matrices, _gate_by_gate(np.atleast_2d(bias + self.offsets))
+
+    def _years(self, inputs: np.ndarray) -> int:
+        return inputs.shape[1] + max(self.ahead - 1, 0)
 
     @property
     def _unit_terms(self) -> np.ndarray:
         return np.float32(self.sizing).T * np.float32(self.strides)
 
 
-def _gates(logits: np.ndarray) -> np.ndarray:
-    """Three sigmoids and a tanh, each in one piece of memory and worked out in place."""
-    gates = logits.reshape(len(logits), 4, -1).swapaxes(0, 1).copy()
-    for gate in gates[:3]:
-        gate *= 0.5
+def _gate_by_gate(weights: np.ndarray) -> np.ndarray:
+    """Each gate's columns in one piece. A sigmoid is a tanh of half its input, so it gets half."""
+    pieces = weights.reshape(len(weights), 4, -1).swapaxes(0, 1).copy()
+    pieces[:3] *= 0.5
+    return pieces
+
+
+def _open_gates(joined: np.ndarray, matrices: np.ndarray, biases: Sequence, gates: np.ndarray):
+    """Three sigmoids and a tanh, each finished in place while it is in the CPU's cache."""
+    for number, (matrix, bias, gate) in enumerate(zip(matrices, biases, gates, strict=True)):
+        np.matmul(joined, matrix, out=gate)
+        if bias is not None:
+            gate += bias
         np.tanh(gate, out=gate)
-        gate *= 0.5
-        gate += 0.5
-    np.tanh(gates[3], out=gates[3])
-    return gates
+        if number < 3:
+            gate *= 0.5
+            gate += 0.5
+
+
+def _tanh_slope(values: np.ndarray) -> np.ndarray:
+    """The slope of the tanh where it has these values, which it takes the place of."""
+    return np.subtract(1, np.square(values, out=values), out=values)
 
 
 def _product(first: np.ndarray, second: np.ndarray, *others: np.ndarray) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import deque
 from dataclasses import replace
 from functools import partial
@@ -238,3 +239,15 @@ def test_an_untrained_lstm_gets_its_gradient_without_going_back_through_gates(mo
     expected = network.gradient(weights + 1e-12, inputs, labels)[1]
     monkeypatch.delattr(networks, "_product")
     assert_allclose(network.gradient(weights, inputs, labels)[1], expected, atol=1e-9)
+
+
+def test_an_lstms_gradient_keeps_its_signals_in_the_memory_of_its_gates():
+    rng, network = np.random.default_rng(4), Recurrent(3, 64)
+    weights = rng.normal(0, 0.1, len(network.initial_weights(rng)))
+    inputs, labels = rng.normal(size=(100, 20, 3)), rng.normal(size=(100, 20, 1))
+    tracemalloc.start()
+    network.gradient(weights, inputs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Per window, year and unit: four gates, two states of the cell and two hidden ones.
+    assert peak < 10 * labels.nbytes * network.units
