@@ -71,7 +71,8 @@ class Loader:
         if name != "industry_detail":
             return {processed_table(name): self.load(name)}
         classified = detail.classify_sector_rows(self.raw(name), self.regions.keep_early)
-        good, bad = detail.split_by_outcome(checkpoint(self.regions.keep_skewed(classified)))
+        stored = checkpoint if self.regions.are_few else self.regions.keep_skewed
+        good, bad = detail.split_by_outcome(stored(classified))
         return {processed_table(name): good, DETAIL_QUARANTINE: bad}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areacast.columns import AREA_YEAR
 from areacast.operators.bloom import BloomFilter
+from areacast.operators.working_tables import lasting_table
 from areacast.runtime import checkpoint
 from areacast.sources.tables import RAW_SCHEMAS, read_table
 
@@ -115,11 +116,23 @@ class Regions:
         return rows.join(listed.hint("merge"), AREA_YEAR, "left_semi").select(rows.columns)
 
     def keep_skewed(self, rows: DataFrame) -> DataFrame:
-        """``keep_late`` for a table, unique by ``row_id``, where one area may hold any share."""
+        """``keep_late`` for a table, unique by ``row_id``, where one area may hold any share.
+
+        Unless the listings ``are_few``, the rows are computed once and stored. Few of their areas
+        and years are unlisted as a rule, and then those are broadcast and no row is shuffled.
+        """
         if self.are_few:
             return rows
+        rows = lasting_table(rows)
+        # Without the checkpoints, Spark would look up every row and only then drop repeated keys.
+        pairs = checkpoint(rows.select(AREA_YEAR).distinct())
+        listings = self.listings().select(AREA_YEAR).distinct()
+        unlisted = checkpoint(pairs.join(listings.hint("merge"), AREA_YEAR, "anti"))
+        if unlisted.count() < self.broadcast_pairs:
+            kept = rows.dropna(subset=AREA_YEAR).join(F.broadcast(unlisted), AREA_YEAR, "anti")
+            return kept.select(rows.columns)
         block_key, blocked = [*AREA_YEAR, "block"], _in_blocks(rows, "row_id")
-        listed = self.keep_late(blocked.select(block_key).distinct())
+        listed = self.keep_late(checkpoint(blocked.select(block_key).distinct()))
         return blocked.join(listed.hint("merge"), block_key, "left_semi").select(rows.columns)
 
     @property

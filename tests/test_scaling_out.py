@@ -189,3 +189,25 @@ def test_results_come_out_alike_after_all_shuffle_output_is_lost(spark, odd_mast
     assert not spark.sparkContext._jsc.getPersistentRDDs()
     for result, rows in zip(results, before, strict=True):
         assert_same_rows(result, rows)
+
+
+@pytest.mark.parametrize("broadcast_pairs", [0, 5])
+def test_lists_too_long_to_broadcast_take_one_scan_of_the_detail(spark, workspace, broadcast_pairs):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    cells = (f"if(id < 4, '?', '1') AS {band}" for band in [*SIZE_BANDS, "n_lt_5"])
+    keys = "id AS row_id", "int(2015 + id % 2) AS year", "string(7 + id DIV 2 % 2) AS zip"
+    lines = spark.range(4_000).selectExpr(*keys, "'23----' AS naics", "1L AS est", *cells)
+    configs = made_up.regions(spark, ([1, 2, 7], [2015, 2016]), ([8], [2016])).configs
+    regions = Regions(configs, broadcast_pairs)
+    loader = Loader(lambda _: lines.mapInArrow(counted, lines.schema), regions)
+    moved = shuffled(spark, lambda: store_dataset(loader, workspace, "industry_detail"))
+    assert rows_read.value == 4_000 and moved.rows // 4_000 == (1 if broadcast_pairs else 2)
+    for folder, count in ("processed", 999), ("quarantine", 1):
+        found = workspace.read(f"{folder}/industry_detail").groupBy("zip", "year").count()
+        assert_same_rows(found, [(7, 2015, count), (7, 2016, count), (8, 2016, count)])
