@@ -20,6 +20,7 @@ from areacast.sources.regions import Regions
 from areacast.sources.workspace import Workspace
 
 AREA_OUTLOOK = "forecasts/area_outlook"
+LEVELS = ("area", "region", "panel")
 
 _KNOWN_YEARS = MULTI.input_width
 _PATH_SCHEMA = "zip bigint, counts array<bigint>, forecasts array<double>, origin int"
@@ -59,6 +60,12 @@ def outlook_by_level(
     return yearly(paths, "area", "zip").union(totals)
 
 
+def store_levels(levels: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace the stored ``outlook_by_level``, with a folder per level, and read it back."""
+    parts = {level: levels.where(F.col("level") == level) for level in LEVELS}
+    return workspace.write_parts(AREA_OUTLOOK, "level", parts)
+
+
 def region_outlook(
     master: DataFrame,
     regions: Regions,

@@ -85,4 +85,4 @@ def publish_area_outlook(
     master, regions = read_master_panel(spark, data_dir), Regions.from_table(spark, data_dir)
     workspace = workspace or Workspace.scratch(spark)
     levels = outlook.outlook_by_level(master, regions, workspace, through=through)
-    return workspace.write(outlook.AREA_OUTLOOK, levels, ["level"])
+    return outlook.store_levels(levels, workspace)

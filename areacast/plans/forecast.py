@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from areacast.cleaning.datasets import Loader
 from areacast.columns import AREA_YEAR
+from areacast.forecasts import outlook
 from areacast.forecasts.long_range import HORIZON_YEAR, INPUT_YEARS
-from areacast.forecasts.outlook import AREA_OUTLOOK, outlook_by_level, panel_outlook, region_outlook
+from areacast.forecasts.outlook import outlook_by_level, panel_outlook, region_outlook, store_levels
 from areacast.forecasts.reports import final_year_map
 from areacast.models import neural
 from areacast.models.design import complete_rows
@@ -26,6 +27,7 @@ FORECAST_TABLES = {name: f"forecasts/{published}" for name, published in PUBLISH
 MAP_FEED = "forecasts/map_feed"
 OUTLOOK = "forecasts/outlook"
 REGION_OUTLOOK = "forecasts/region_outlook"
+AREA_OUTLOOK = outlook.AREA_OUTLOOK
 
 
 class OutlookSettings(NamedTuple):
@@ -80,7 +82,7 @@ def run_outlook(
     if settings.by_region:
         workspace.write(REGION_OUTLOOK, region_outlook(master, loader.regions, workspace, *span))
         levels = outlook_by_level(master, loader.regions, workspace, *span)
-        workspace.write(AREA_OUTLOOK, levels, ["level"])
+        store_levels(levels, workspace)
     totals = panel_outlook(master, workspace, *span)
     return workspace.write(OUTLOOK, totals, attributes=settings._asdict())
 

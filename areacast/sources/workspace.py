@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areacast.operators.rows import union_all
-from areacast.runtime import scratch_folder
+from areacast.runtime import concurrently, scratch_folder
 from areacast.sources.buckets import read_buckets, write_buckets
 from areacast.sources.filesystem import FileSystem
 from areacast.sources.keyed import PARTITION, Layout
@@ -128,6 +128,21 @@ class Workspace:
         self._publish(name, rows, partition_by, buckets=buckets, attributes=attributes or {})
         return self.read(name)
 
+    def write_parts(self, name: str, column: str, parts: dict[str, DataFrame]) -> DataFrame:
+        """``write`` partitioned by ``column``, for rows that come apart by its values already.
+
+        The values are plain words. Each part is a job of its own, so no row has to be sorted.
+        """
+        version = _Version(self._next_number(name), union_all(parts.values()).schema.jsonValue())
+        folder = self._folder(name, version.number)
+
+        def store(value: str) -> None:
+            parts[value].drop(column).write.parquet(f"{folder}/{column}={value}")
+
+        concurrently(self.spark, store, parts)
+        self._finish(name, version)
+        return self.read(name)
+
     def write_year(self, name: str, rows: DataFrame, year: int) -> DataFrame:
         """Replace one year of the table, rewriting no other, and return that year as read back."""
         buckets = next((version.buckets for version in self._current(name)), None)

@@ -131,3 +131,18 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_table_written_in_parts_equals_a_partitioned_one(spark, workspace):
+    rows = spark.range(9).selectExpr("if(id < 7, 'area', 'panel') AS level", "id")
+    parts = {level: rows.where(f"level = '{level}'") for level in ("area", "region", "panel")}
+    expected = workspace.write("whole", rows, ["level"])
+    found = workspace.write_parts("parts", "level", parts)
+    assert found.schema == expected.schema
+    assert_same_rows(found, expected.collect())
+
+    broken = parts | {"panel": parts["panel"].where("raise_error('stopped') IS NULL")}
+    with pytest.raises(Exception, match="stopped"):
+        workspace.write_parts("parts", "level", broken)
+    assert_same_rows(workspace.read("parts"), expected.collect())
+    assert workspace.write_parts("parts", "level", {"region": parts["region"]}).count() == 0
