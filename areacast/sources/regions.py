@@ -128,7 +128,7 @@ class Regions:
         pairs = checkpoint(rows.select(AREA_YEAR).distinct())
         listings = self.listings().select(AREA_YEAR).distinct()
         unlisted = checkpoint(pairs.join(listings.hint("merge"), AREA_YEAR, "anti"))
-        if unlisted.count() < self.broadcast_pairs:
+        if unlisted.count() <= self.broadcast_pairs:
             kept = rows.dropna(subset=AREA_YEAR).join(F.broadcast(unlisted), AREA_YEAR, "anti")
             return kept.select(rows.columns)
         block_key, blocked = [*AREA_YEAR, "block"], _in_blocks(rows, "row_id")
