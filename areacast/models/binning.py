@@ -69,15 +69,20 @@ def _scales(extremes: Iterable[tuple[str, float, float, float, float]]) -> list[
 
 
 def binned(scales: list[Scale]) -> Column:
-    """A row's ``bins``, a byte for each scale. Values beyond a scale take its outer bins."""
-    bins = (
-        f"""if({s.feature} > {s.floor!r}D, least(greatest(
-            1.5D + (ln({s.feature} - ({s.floor!r}D)) - ({s.log_least!r}D)) / {s.log_step!r}D,
-            1D), {BINS - 1}D), 0D)"""
-        for s in scales
-    )
-    digits = f"transform(array({', '.join(bins)}), bin -> lpad(hex(bigint(bin)), 2, '0'))"
-    return F.expr(f"unhex(array_join({digits}, '')) AS bins")
+    """A row's ``bins``, a byte for each scale. Values beyond a scale take its outer bins.
+
+    As in Spark's order, null is the lowest value and NaN the highest. An SQL expression over all
+    features would be too long for the JVM to compile, and so much slower.
+    """
+
+    def to_bins(*columns: pa.Array) -> pa.Array:
+        doubles = [column.cast(pa.float64(), safe=False).fill_null(-np.inf) for column in columns]
+        values = np.fmin([column.to_numpy() for column in doubles], np.inf).T
+        packed = pa.py_buffer(held_bins(scales, values).tobytes())
+        by_row = pa.Array.from_buffers(pa.binary(len(scales)), len(values), [None, packed])
+        return by_row.cast(pa.binary())
+
+    return F.arrow_udf(to_bins, "binary")(*PREDICTORS).alias("bins")
 
 
 def held_bins(scales: list[Scale], values: np.ndarray) -> np.ndarray:

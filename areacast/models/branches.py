@@ -52,8 +52,10 @@ def _by_branch(crown: Broadcast, batches: Batches) -> Batches:
     """A split's branch starts at the highest node above it that isn't part of the crown."""
     upper = {number: tree["node"] for number, tree in by_tree(crown.value).items()}
     for number, splits in (own for batch in batches for own in _of_each_tree(batch)):
-        branch, above = splits["node"].to_numpy().copy(), np.append(0, upper.get(number, 0))
-        climbing = np.arange(len(branch))
+        own, above = splits["node"].to_numpy(), np.append(0, upper.get(number, 0))
+        # No branch starts more than one level below the crown, so the climb begins there.
+        deeper = 1 << np.arange(int(above[-1]).bit_length() + 1, 63)
+        branch, climbing = own >> deeper.searchsorted(own, "right"), np.arange(len(own))
         while len(climbing):
             parents = branch[climbing] // 2
             climbing = climbing[above.take(above.searchsorted(parents), mode="clip") != parents]

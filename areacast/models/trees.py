@@ -6,7 +6,7 @@ The root is node 1, and node ``n`` has the children ``2n`` and ``2n + 1``.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ IN_ORDER = [("tree", "ascending"), ("node", "ascending")]
 
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
 
+# Rows that have reached a leaf are set aside once in so many steps down a tree.
+_STEPS_AT_ONCE = 5
+
 # The five primes of the XXH64 hash.
 _PRIMES = (
     0x9E3779B185EBCA87,
@@ -124,6 +127,36 @@ def walk(
         at = following.take(2 * at + goes_right)
 
 
+def votes_after(
+    steps: Sequence[int], tree: Tree, start: int, bins: np.ndarray, zips: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The tree's votes after each number of ``steps`` from the split at the node ``start``.
+
+    A row is always at one *side* of a split, numbered like the ``child_means``. A side without a
+    further split leads back to itself, so a step needn't ask which rows still move.
+    """
+    following = _splits_of(tree, np.append(2 * tree["node"][:, None] + (0, 1), start))
+    goes_on, means, bins = following >= 0, child_means(tree), np.ascontiguousarray(bins)
+    left_sides = np.where(goes_on, 2 * following, np.arange(len(following)))
+    features = np.where(goes_on, tree["feature"].take(following), 0)
+    limits = np.where(goes_on, tree["last_left"].take(following), np.iinfo(bins.dtype).max)
+    rows, has_areas = np.arange(len(bins)), AREA in features
+    sides = reached = np.full(len(bins), len(means))
+    for done, goal in pairwise([0, *steps]):
+        while done < goal and len(rows):
+            first_cells = rows * bins.shape[1]
+            for _ in range(min(goal - done, _STEPS_AT_ONCE)):
+                feature, last_left = features.take(sides), limits.take(sides)
+                goes_right = bins.take(first_cells + feature) > last_left
+                if has_areas:
+                    by_area = np.flatnonzero(feature == AREA)
+                    goes_right[by_area] = zips[rows[by_area]] == last_left[by_area]
+                sides, done = left_sides.take(sides) + goes_right, done + 1
+            reached[rows], moving = sides, np.flatnonzero(goes_on.take(sides))
+            rows, sides = rows.take(moving), sides.take(moving)
+        yield means.take(reached)
+
+
 def _splits_of(tree: Tree, nodes: np.ndarray) -> np.ndarray:
     """The place of each node among the tree's splits, or -1 for a leaf."""
     at = np.searchsorted(tree["node"], nodes)
@@ -167,13 +200,7 @@ def mean_votes(
     depths = sorted({settings.max_depth for settings in smaller})
     votes = np.zeros((len(trees), len(depths), len(bins)))
     for tree, own in zip(trees.values(), votes, strict=True):
-        steps = islice(walk(tree, np.ones(len(bins), np.int64), bins, zips), depths[-1])
-        means, so_far, done = child_means(tree), np.zeros(len(bins)), 0
-        for depth, (rows, at, goes_right) in enumerate(steps, start=1):
-            so_far[rows] = means.take(2 * at + goes_right)
-            if depth == depths[done]:
-                own[done], done = so_far, done + 1
-        own[done:] = so_far
+        own[:] = list(votes_after(depths, tree, 1, bins, zips))
     if seeds is not None:
         drawn = np.array([bootstrap(seeds, number) > 0 for number in trees])
         votes = np.ma.array(votes, mask=drawn[:, None].repeat(len(depths), axis=1))

@@ -27,7 +27,7 @@ from areacast.models.trees import (
     by_tree,
     child_means,
     deal,
-    walk,
+    votes_after,
 )
 from areacast.operators.summaries import Batches
 
@@ -191,16 +191,11 @@ def _follow_splits(nodes, keys, sizes, rows, votes) -> None:
             continue
         order, own = np.argsort(nodes[key]["node"]), rows[first:end]
         tree = {name: nodes[key][name][order] for name in PACKED_SPLIT.names}
-        steps = walk(tree, np.full(len(own), key[1]), own["bins"], own["zip"])
-        means, so_far, top = child_means(tree), np.empty(len(own)), key[1].bit_length()
-        unreached = []
-        for level, (moved, at, goes_right) in enumerate(steps, start=top):
-            so_far[moved] = means.take(2 * at + goes_right)
-            if level in votes:
-                votes[level][first:end] = so_far
-            unreached = [depth for depth in votes if depth > level]
-        for depth in unreached:
-            votes[depth][first:end] = so_far
+        above = key[1].bit_length() - 1
+        steps = [depth - above for depth in votes if depth > above]
+        found = votes_after(steps, tree, key[1], own["bins"], own["zip"])
+        for step, means in zip(steps, found, strict=True):
+            votes[above + step][first:end] = means
 
 
 def _by_block(cast: np.ndarray) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from areacast.columns import PREDICTORS, SECTOR_SHARES
 from areacast.models import forest as forests
 from areacast.models import forest_search
-from areacast.models.binning import BINS, binned, fit_scales
+from areacast.models.binning import BINS, Scale, binned, fit_scales
 from areacast.models.forest import ForestSettings, fit_forest
 from areacast.models.saving import save_model
 from areacast.models.trees import AREA
@@ -60,6 +60,17 @@ def test_bins_keep_the_order_of_values_and_tell_large_ones_apart(spark):
     assert with_negatives == sorted(with_negatives) and with_negatives[1] > 0
 
 
+def test_rows_are_binned_in_batches_by_the_logarithmic_rule(spark):
+    values = [None, -math.inf, -3.0, *np.geomspace(1e-3, 1e9, 200).tolist(), math.inf, math.nan]
+    rows = spark.range(1).select(F.explode(F.lit(values)).alias("est"))
+    scales = [Scale(name, -2.0, 1.0, 0.05 + at / 100) for at, name in enumerate(PREDICTORS[::-1])]
+    rule = "if(est > -2, int(least(greatest(1.5 + (ln(est + 2) - 1) / {}D, 1), 255)), 0)".format
+    expected = F.array(*(F.expr(rule(scale.log_step)) for scale in scales))
+    found = rows.withColumns(dict.fromkeys(PREDICTORS, rows.est)).select(binned(scales), expected)
+    assert all(list(bins) == wanted for bins, wanted in found.collect())
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("constant", [["est"], PREDICTORS], ids=["target", "features"])
 def test_rows_that_cannot_be_told_apart_make_a_leaf(odd_rows, constant):
     rows = odd_rows.withColumns({name: 0 * F.col(name) + 5 for name in constant})

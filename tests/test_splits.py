@@ -56,6 +56,22 @@ def test_a_walk_searches_the_tree_twice_at_any_depth(monkeypatch):
     assert votes.tolist() == samples["est"].tolist() and len(searches) == 2
 
 
+def test_a_vote_does_not_look_for_finished_rows_at_every_level(monkeypatch):
+    samples, find, looks = random_samples(300, 2_000), np.flatnonzero, []
+    tree, expected = trees.by_tree(grown(samples))[0], np.zeros((300, 50))
+    steps = list(trees.walk(tree, np.ones(300, int), samples["bins"], samples["zip"]))
+    for level, (rows, at, goes_right) in enumerate(steps):
+        expected[rows, level:] = trees.child_means(tree)[2 * at + goes_right, None]
+
+    def votes(depths):
+        grid = [ForestSettings(1, depth) for depth in depths]
+        return trees.mean_votes({0: tree}, samples["bins"], samples["zip"], grid)
+
+    assert np.array_equal(votes(range(1, 51)), expected)
+    monkeypatch.setattr(np, "flatnonzero", lambda given: looks.append(1) or find(given))
+    assert np.array_equal(votes([7, 50]), expected[:, [6, 49]]) and len(looks) < len(steps) / 2
+
+
 def test_draws_take_a_byte_each_and_follow_poissons_law():
     draws = trees.bootstrap(np.arange(-100_000, 100_000), 3)
     assert draws.itemsize == 1
