@@ -82,10 +82,14 @@ def _by_forest(
         .where(F.col("feature").startswith(INDICATOR_PREFIX))
         .withColumn("zip", F.replace("feature", F.lit(INDICATOR_PREFIX)).try_cast("bigint"))
     )
-    anonymous = forest.predict(scored, anonymous=True)
+    # Only an area that some tree sets apart can take another path without its indicator. The
+    # trees' number and depth bound how many those are.
+    set_apart = F.broadcast(indicators.where("importance > 0").select("zip"))
+    anonymous = forest.predict(scored.join(set_apart, "zip", "semi"), anonymous=True)
     return (
         forest.predict(scored)
-        .join(anonymous.selectExpr(*AREA_YEAR, "est_pred AS est_anonymous"), AREA_YEAR)
+        .join(anonymous.selectExpr(*AREA_YEAR, "est_pred AS est_anonymous"), AREA_YEAR, "left")
+        .withColumn("est_anonymous", F.coalesce("est_anonymous", "est_pred"))
         .join(indicators.select("zip", "importance").hint("merge"), "zip", "left")
         .withColumn("seen", F.col("importance").isNotNull())
         .fillna(0.0, ["importance"])

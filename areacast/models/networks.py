@@ -212,7 +212,8 @@ class Recurrent(Network):
             admit, keep, emit, proposal = step.gates
             to_admit, to_keep, to_emit, to_proposal = np.hsplit(to_gates, 4)
             to_outputs.append(to_answer * step.output_unit)
-            to_hidden = to_outputs[-1] @ output_matrix.T + to_hidden
+            # With a single output, ``@`` would fall back to a slow loop.
+            to_hidden = np.dot(to_outputs[-1], output_matrix.T) + to_hidden
             to_emit[:] = _product(to_hidden, step.hidden, 1 - emit)
             to_cell += _product(to_hidden, emit, _tanh_slope(step.squashed_cell))
             to_admit[:] = _product(to_cell, proposal, admit, 1 - admit)

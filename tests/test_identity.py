@@ -8,6 +8,7 @@ from areacast.cleaning.datasets import Loader
 from areacast.columns import MEASURES, PREDICTORS
 from areacast.models import identity, neural, queries, saving
 from areacast.models.design import complete_rows
+from areacast.models.forest import Forest
 from areacast.panel.master import lagged_panel, unbalanced_panel
 from areacast.preparation.scenarios import LONG, Scenario
 from areacast.sources.workspace import Workspace
@@ -80,6 +81,24 @@ def test_the_forest_uses_indicators_where_no_feature_tells_areas_apart(odd_maste
     assert root_mean_square(own) < root_mean_square(anonymous)
 
 
+def test_only_areas_that_a_tree_sets_apart_are_scored_twice(odd_rows, workspace, monkeypatch):
+    est = F.expr("bigint(if(zip % 5 = 0, 100 + zip, 7))")
+    rows = odd_rows.withColumns({name: F.lit(1) for name in PREDICTORS if name != "year"})
+    rows, predict, calls = rows.withColumn("est", est), Forest.predict, {}
+
+    def recorded(forest, scored, anonymous=False):
+        calls[anonymous] = forest, scored
+        return predict(forest, scored, anonymous)
+
+    monkeypatch.setattr(Forest, "predict", recorded)
+    found = identity._by_forest(rows, rows, workspace, LONG)
+    forest, scored_twice = calls[True]
+    expected = predict(forest, rows, anonymous=True).collect()
+    assert_same_rows(found.select("zip", "year", "est_true", "est_anonymous"), expected)
+    set_apart = rows.join(LONG.train(rows).where("zip % 5 = 0"), "zip", "semi")
+    assert 0 < scored_twice.count() == set_apart.count() < rows.count()
+
+
 def test_a_second_run_loads_both_models(spark, small_dir, saved, effects, monkeypatch):
     monkeypatch.setattr(saving, "save_model", pytest.fail)
     again = queries.area_identity_effects(spark, small_dir, saved)
